@@ -9,7 +9,12 @@ from billflow.operators import dimensions, facts
 from billflow.operators.classify import classify_merchants
 from billflow.operators.joins import lookup
 from billflow.operators.ordering import highest_id
-from billflow.operators.records import INPUT_ORDER, first_per_transaction, last_label
+from billflow.operators.records import (
+    INPUT_ORDER,
+    distinct_records,
+    first_per_transaction,
+    last_label,
+)
 from billflow.plans import exports, load
 from billflow.queries.inputs import Inputs
 from billflow.schemas import CATEGORIES, FACTS, LOAD_LOG, MERCHANTS, Table
@@ -74,7 +79,7 @@ def upsert_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories after adding the labels that the records need, with their record counts."""
     inputs = Inputs(spark, data_dir)
-    names = _labelled_names(inputs.valid, inputs)
+    names = _labelled_names(distinct_records(inputs.valid, "arrived_at", "counterparty"), inputs)
     categories = dimensions.upsert_categories(inputs.categories, names)
     change = inputs.new_store().begin()
     change.append(CATEGORIES, categories.where("is_new"))
