@@ -15,8 +15,12 @@ _FULL_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z
 
 def parse_amount(text: Column) -> Column:
     """Yuan, rounded half away from zero to cents. Commas are ignored, currency signs are not."""
-    number = strip(F.replace(text, F.lit(",")))
-    return F.when(number.rlike(_PLAIN_NUMBER), number.try_cast("decimal(10,2)"))
+
+    def plain(number: Column) -> Column:
+        return F.when(number.rlike(_PLAIN_NUMBER), number.try_cast("decimal(10,2)"))
+
+    # Nearly all amounts need no tidying, which costs more than the parsing.
+    return F.coalesce(plain(text), plain(strip(F.replace(text, F.lit(",")))))
 
 
 def parse_time(text: Column) -> Column:

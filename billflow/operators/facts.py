@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billflow.functions.money import IS_EXPENSE, total
 from billflow.operators.classify import match_rules
-from billflow.operators.dimensions import join_categories, resolve_category, resolve_merchant
+from billflow.operators.dimensions import join_categories
 from billflow.operators.joins import lookup
 from billflow.operators.ordering import number_rows
 from billflow.operators.records import INPUT_ORDER, too_long
@@ -24,7 +24,7 @@ def facts_met_again(facts: DataFrame, transactions: DataFrame) -> DataFrame:
     History is the side that streams through this join: a load that is small enough to broadcast
     is matched against any amount of it without a shuffle.
     """
-    return lookup(facts, transactions, "trans_hash", "inner")
+    return facts.join(transactions, "trans_hash")
 
 
 def assign_transaction_category(facts: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -38,11 +38,6 @@ def append_new_transactions(transactions: DataFrame, stored: DataFrame, after: i
     return number_rows(unseen, INPUT_ORDER, "trans_id", after)
 
 
-def resolve_keys(transactions: DataFrame, merchants: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add `peer_id` for each transaction's counterparty and `category_id` for its label."""
-    return resolve_category(resolve_merchant(transactions, "counterparty", merchants), categories)
-
-
 def merchant_activity(facts: DataFrame) -> DataFrame:
     """Per `peer_id`, its number of `facts` and its `expense`."""
     return facts.groupBy("peer_id").agg(

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -142,7 +141,8 @@ def _local_paths(arcs: pa.Table) -> pa.RecordBatch:
     active = np.flatnonzero(cost != _UNREACHED)
     while len(active):
         degrees = first_arc[active + 1] - first_arc[active]
-        out = np.repeat(first_arc[active + 1] - degrees.cumsum(), degrees) + np.arange(degrees.sum())
+        shifts = np.repeat(first_arc[active + 1] - degrees.cumsum(), degrees)
+        out = shifts + np.arange(len(shifts))
         heads, offered = b[out], cost[a[out]] + hop
         active = np.unique(heads[offered < cost[heads]])
         np.minimum.at(cost, heads, offered)

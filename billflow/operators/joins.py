@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from billflow.workspace import estimated_bytes
 
-# Keys with more than this share of the rows are salted. There are at most 500 of them.
-HOT_SHARE = 0.002
+MAX_FREQUENT_KEYS = 1000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -17,16 +16,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
-def maybe_frequent(rows: DataFrame, key: str, share: float) -> Column:
-    """A test on `key` that holds for every value with more than `share` of the rows.
+def frequent_keys(rows: DataFrame, key: str, share: float) -> Column | None:
+    """A test on `key` for the values that have about `share` of the rows or more, if any do.
 
-    One pass with a frequent-items sketch finds at most `1 / share` hashes, so the test may also
-    hold for some rare values.
+    One pass with a frequent-items sketch counts hashes to within 0.05% of the rows, and at most
+    `MAX_FREQUENT_KEYS` of them are gathered.
     """
-    (hashes,) = rows.selectExpr(f"xxhash64({key}) AS hash").freqItems(["hash"], share).first()
-    if not hashes:
-        return F.lit(False)
-    return F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hashes)})")
+    sketch = f"approx_top_k(xxhash64({key}), {MAX_FREQUENT_KEYS}, {6 * MAX_FREQUENT_KEYS})"
+    top, count = rows.selectExpr(sketch, "count(*)").first()
+    hashes = ", ".join(f"{value}L" for value, estimate in top if estimate >= share * count)
+    return F.expr(f"xxhash64({key}) IN ({hashes})") if hashes else None
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -40,17 +39,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    is_hot = maybe_frequent(rows, key, HOT_SHARE)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A key is hot if it alone would fill a quarter of a partition.
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = frequent_keys(rows, key, 1 / salts)
+    if is_hot is None:
+        return rows.join(table, key, how)
+
     # A task that is run again must deal its rows out the same way, so nothing here is random.
-    # The partition id separates rows that are exact copies.
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *_cheap_columns(rows)), F.lit(salts))
-    salted = rows.withColumn("_salt", F.when(is_hot, dealt.cast("int")).otherwise(0))
+    # Ids tell rows apart without reading any text, and the partition separates exact copies.
+    ids = [name for name, sql_type in rows.dtypes if sql_type == "bigint"]
+    dealt = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(salts))
+    salted = rows.withColumn("_salt", F.when(is_hot, dealt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
-
-
-def _cheap_columns(rows: DataFrame) -> list[str]:
-    """The integer columns: ids tell rows apart without forcing text to be read or computed."""
-    return [name for name, sql_type in rows.dtypes if sql_type == "bigint"]

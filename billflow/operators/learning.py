@@ -44,7 +44,7 @@ def with_name_tokens(merchants: DataFrame, name: str = "original_name") -> DataF
 
 
 def with_payment_tokens(facts: DataFrame) -> DataFrame:
-    """Add `tokens` that describe how and when each fact was paid. Null is a value like any other."""
+    """Add `tokens` for how and when each fact was paid. Null is a value like any other."""
     size = "floor(2 * log2(1 + abs(amount)))"
     traits = {
         "kind": ("trade_type", "direction"),

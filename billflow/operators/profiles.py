@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from billflow.functions.calendar import month_of
 from billflow.functions.money import IS_EXPENSE
 from billflow.operators.dimensions import join_categories
-from billflow.operators.joins import maybe_frequent
+from billflow.operators.joins import frequent_keys
 
 # 2^15 registers give distinct counts a standard error of about 0.6%.
 _SKETCH_BITS = 15
@@ -52,7 +52,8 @@ def frequent_counterparties(bill: DataFrame, share: float = 0.005) -> DataFrame:
     A sketch narrows the names to a few hundred, and all the others are counted as one group.
     """
     named = bill.select("counterparty").where("counterparty != ''")
-    contender = F.when(maybe_frequent(named, "counterparty", share / 2), F.col("counterparty"))
+    is_contender = frequent_keys(named, "counterparty", share / 2)
+    contender = F.when(F.lit(False) if is_contender is None else is_contender, named.counterparty)
     return (
         named.groupBy(contender.alias("counterparty"))
         .agg(F.expr("count(*) AS records"))

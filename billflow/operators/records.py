@@ -16,6 +16,7 @@ from billflow.schemas import WIDTHS
 INPUT_ORDER = ("arrived_at", "file_id", "row_no")
 ARRIVAL = f"struct({', '.join(INPUT_ORDER)})"
 
+IS_BLANK = "trade_time_raw IS NULL OR trade_time_raw = ''"
 IS_VALID = "verdict = 'valid'"
 IS_REJECTED = "verdict NOT IN ('valid', 'blank')"
 
@@ -34,7 +35,7 @@ def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def drop_blank_rows(bill: DataFrame) -> DataFrame:
-    return bill.where("trade_time_raw != ''")
+    return bill.where(f"NOT ({IS_BLANK})")
 
 
 def mask_bill(bill: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def conform_transactions(bill: DataFrame, masked: bool = False) -> DataFrame:
     )
     verdict = f"""
         CASE
-            WHEN coalesce(trade_time_raw, '') = '' THEN 'blank'
+            WHEN {IS_BLANK} THEN 'blank'
             WHEN amount IS NULL THEN 'bad_amount'
             WHEN trade_time IS NULL THEN 'bad_time'
             WHEN coalesce(trans_no, '') = '' THEN 'no_number'
@@ -80,9 +81,18 @@ def conform_transactions(bill: DataFrame, masked: bool = False) -> DataFrame:
     return typed.withColumn("verdict", F.expr(verdict)).drop("trans_no")
 
 
+def only_valid(judged: DataFrame) -> DataFrame:
+    """Keep the valid rows of `conform_transactions`.
+
+    A plain filter would be pushed below the parsing and so parse every field twice. Filters do
+    not pass through `explode`.
+    """
+    return judged.withColumn("verdict", F.expr("explode(array(verdict))")).where(IS_VALID)
+
+
 def valid_records(bill: DataFrame) -> DataFrame:
     """The records of a raw bill that can be loaded, masked and typed."""
-    return conform_transactions(project_bill(bill)).where(IS_VALID)
+    return only_valid(conform_transactions(project_bill(bill)))
 
 
 def carry_direction(records: DataFrame) -> DataFrame:

@@ -112,10 +112,22 @@ def normalize_rules(
 
 
 def complete_taxonomy(spark: SparkSession, taxonomy: Taxonomy) -> DataFrame:
-    """The category headings of a rebuilt dictionary: every label, whether it has keywords or not."""
+    """The category headings of a rebuilt dictionary: every label, with keywords or not."""
     labels = F.posexplode(F.lit(taxonomy.labels).cast("array<string>"))
     return spark.range(1, numPartitions=1).select(
         labels.alias("place", "main_cat"),
         F.lit(REBUILT_SUB_CAT).alias("sub_cat"),
         F.lit(REBUILT_IS_ESSENTIAL).alias("is_essential"),
     )
+
+
+def rule_counts(rules: DataFrame, dropped: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Per label, empty ones included, its number of `keywords` and of `dropped` candidates."""
+    labels = complete_taxonomy(rules.sparkSession, taxonomy)
+    return (
+        labels.selectExpr("main_cat", "0 AS keywords", "0 AS dropped")
+        .union(rules.selectExpr("main_cat", "1", "0"))
+        .union(dropped.selectExpr("main_cat", "0", "1"))
+        .groupBy("main_cat")
+        .agg(F.expr("sum(keywords) AS keywords"), F.expr("sum(dropped) AS dropped"))
+    )

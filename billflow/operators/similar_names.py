@@ -14,7 +14,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billflow.functions.text import fragments
 from billflow.operators.joins import lookup
 from billflow.workspace import materialize, spread
 
@@ -24,11 +23,13 @@ _TILE = 1000
 
 def similar_names(merchants: DataFrame, threshold: float = 0.7) -> DataFrame:
     """All pairs `peer_id_a` < `peer_id_b` whose names have at least this `similarity`."""
+    points = "transform(regexp_extract_all(lower(original_name), '(?s).', 0), text -> ascii(text))"
+    grams = "transform(slice(points, 2, size(points)), (next, n) -> points[n] * 1114112L + next)"
     members = materialize(
-        merchants.selectExpr("peer_id", "lower(original_name) AS name")
-        .where("length(name) >= 2")
-        .select("peer_id", F.sort_array(fragments("name", 2, 2)).alias("grams"))
-    )
+        spread(merchants, "peer_id")
+        .selectExpr("peer_id", f"{points} AS points")
+        .selectExpr("peer_id", f"sort_array(array_distinct({grams})) AS grams")
+    ).where("size(grams) > 0")
     sets = materialize(
         members.groupBy("grams").agg(
             F.expr("min(peer_id) AS set_id"), F.expr("count(*) AS members")
@@ -39,19 +40,22 @@ def similar_names(merchants: DataFrame, threshold: float = 0.7) -> DataFrame:
     for side in "ab":
         described = sets.toDF(f"grams_{side}", f"set_{side}", f"members_{side}")
         pairs = lookup(pairs, described, f"set_{side}", "inner")
-    jaccard = "size(array_intersect(grams_a, grams_b)) / size(array_union(grams_a, grams_b))"
-    similar = pairs.withColumn("similarity", F.expr(jaccard)).where(F.col("similarity") >= threshold)
+    similar = (
+        pairs.selectExpr("*", "size(array_intersect(grams_a, grams_b)) AS shared")
+        .selectExpr("*", "shared / (size(grams_a) + size(grams_b) - shared) AS similarity")
+        .where(F.col("similarity") >= threshold)
+    )
     return _merchant_pairs(similar, lookup(members, sets, "grams", "inner"))
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set's hashed grams by rising frequency, and a 64-bit summary of them."""
+    """Each set's grams by rising frequency, and a 64-bit summary of them."""
     grams = sets.selectExpr("set_id", "explode(grams) AS gram")
     return (
         lookup(grams, grams.groupBy("gram").count(), "gram", "inner")
         .groupBy("set_id")
         .agg(
-            F.expr("sort_array(collect_list(struct(count, xxhash64(gram) AS hash))).hash AS grams"),
+            F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"),
             F.expr("bit_or(shiftleft(1L, pmod(hash(gram), 64))) AS bits"),
             F.expr("CAST(count(*) AS INT) AS size"),
         )

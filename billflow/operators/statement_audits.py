@@ -104,7 +104,8 @@ def coverage_gaps(valid: DataFrame) -> DataFrame:
         )
     """
     return (
-        periods.selectExpr("folder", f"{covered_until} + 1 AS gap_start", "first_day - 1 AS gap_end")
+        periods.withColumn("gap_start", F.expr(f"{covered_until} + 1"))
+        .selectExpr("folder", "gap_start", "first_day - 1 AS gap_end")
         .where("gap_start <= gap_end")
         .selectExpr("*", "datediff(gap_end, gap_start) + 1 AS days")
     )

@@ -74,7 +74,9 @@ def generate_rules(
     with scratch_scope():
         drafts = propose_rules(merchants, taxonomy, connect)
         proposals = drafts.unionByName(review_rules(drafts, taxonomy, connect, guidelines))
-        return regenerate_rules(spark, store_location, dictionary_location, proposals, pins, taxonomy)
+        return regenerate_rules(
+            spark, store_location, dictionary_location, proposals, pins, taxonomy
+        )
 
 
 def regenerate_rules(
@@ -93,9 +95,10 @@ def regenerate_rules(
     merchants = existing_store(spark, store_location).read(MERCHANTS)
     with scratch_scope():
         parsed = materialize(parse_proposals(proposals, taxonomy))
+        candidates = flatten_proposal(final_proposals(parsed))
         grounded, (batches, failed_batches), names = run_together(
             spark,
-            lambda: materialize(ground_keywords(flatten_proposal(final_proposals(parsed)), merchants)),
+            lambda: materialize(ground_keywords(candidates, merchants)),
             lambda: _count_batches(parsed),
             distinct_merchants(merchants).count,
         )
@@ -104,13 +107,15 @@ def regenerate_rules(
         def publish() -> None:
             if publishing:
                 rules = materialize(normalize_rules(grounded, merchants, pins, taxonomy))
-                write_rules(rules, dictionary_location, complete_taxonomy(spark, taxonomy), "keyword")
+                headings = complete_taxonomy(spark, taxonomy)
+                write_rules(rules, dictionary_location, headings, order="keyword")
 
         dropped = dropped_keywords(grounded)
         notes = findings(spark, dictionary_location).begin()
         notes.replace(UNUSABLE_REPLIES, parsed.where("outcome != 'usable'"))
         notes.replace(DROPPED_KEYWORDS, dropped)
-        sample, *_ = run_together(spark, dropped_keyword_sample(dropped).collect, notes.commit, publish)
+        first_dropped = dropped_keyword_sample(dropped)
+        sample, *_ = run_together(spark, first_dropped.collect, notes.commit, publish)
 
     result = Regeneration(
         published=publishing,

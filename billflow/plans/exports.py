@@ -16,13 +16,8 @@ from billflow.operators.records import conform_transactions, project_bill
 from billflow.plans.load import DEFAULT_OPTIONS, LoadOptions, RejectedInput, merge_records
 from billflow.plans.report import publish_report
 from billflow.schemas import BILL_FIELDS, LOAD_LOG, Table
-from billflow.sources.csv_statements import (
-    IS_DATA,
-    csv_records,
-    mask_records,
-    with_bill_fields,
-    write_csv_files,
-)
+from billflow.sources.csv_output import write_csv_files
+from billflow.sources.csv_statements import IS_DATA, csv_records, mask_records, with_bill_fields
 from billflow.sources.export_files import latest_export, read_exports, with_extension
 from billflow.sources.store import Change, Store
 from billflow.sources.workbooks import workbook_records
@@ -44,6 +39,11 @@ _REFUSAL = f"""
 """
 
 
+def convert_workbooks(spark: SparkSession, inbox: str, output: str) -> DataFrame:
+    """Write the active sheet of each workbook in `inbox` as a CSV file, like `mask_exports`."""
+    return write_csv_files(workbook_records(read_exports(spark, inbox)), output)
+
+
 def mask_exports(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """Write a masked copy of each readable CSV statement in `inbox` to the new folder `output`.
 
@@ -65,10 +65,8 @@ def load_exports(
     Files are committed in waves in order of arrival, together with their lines of the log. After
     a crash the same call skips the committed waves and does the rest, with the same result.
     """
-    store = Store(spark, store_location)
-    for wave in waves(unlogged(read_exports(spark, inbox), store), files_per_commit):
-        store = load_files(csv_records(wave), store, classifier, options)
-    return store
+    files, store = read_exports(spark, inbox), Store(spark, store_location)
+    return load_files(files, store, classifier, options, files_per_commit)
 
 
 def workbook_to_report(
@@ -120,13 +118,20 @@ def waves(files: DataFrame, size: int) -> Iterator[DataFrame]:
 
 
 def load_files(
-    records: DataFrame, store: Store, classifier: Classifier, options: LoadOptions = DEFAULT_OPTIONS
+    files: DataFrame,
+    store: Store,
+    classifier: Classifier,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    files_per_commit: int = FILES_PER_COMMIT,
 ) -> Store:
-    """Load unmasked file records with one commit."""
+    """`load_exports` for a table of files."""
     with scratch_scope():
-        change = store.begin()
-        stage_files(change, records, classifier, options)
-        return change.commit()
+        for wave in waves(unlogged(files, store), files_per_commit):
+            with scratch_scope():
+                change = store.begin()
+                stage_files(change, csv_records(wave), classifier, options)
+                store = change.commit()
+    return store
 
 
 def stage_files(
@@ -149,7 +154,7 @@ def stage_files(
     )
 
     committed = outcomes.where("outcome = 'committed'").select("file_id")
-    accepted = lookup(judged.where(IS_DATA).drop("fields"), committed, "file_id", "semi")
+    accepted = lookup(judged.where(IS_DATA).drop("record"), committed, "file_id", "semi")
     gains = (
         merge_records(change, accepted, classifier, options)
         .groupBy(F.expr("first_file_id AS file_id"))

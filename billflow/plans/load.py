@@ -10,15 +10,13 @@ from billflow.operators.classify import Classifier, classify_merchants
 from billflow.operators.dimensions import (
     assign_merchant_category,
     category_changes,
+    resolve_category,
+    resolve_merchant,
     spellings,
     upsert_categories,
     upsert_merchants,
 )
-from billflow.operators.facts import (
-    append_new_transactions,
-    assign_transaction_category,
-    resolve_keys,
-)
+from billflow.operators.facts import append_new_transactions, assign_transaction_category
 from billflow.operators.joins import lookup
 from billflow.operators.records import (
     IS_REJECTED,
@@ -34,15 +32,7 @@ from billflow.schemas import CATEGORIES, FACTS, MERCHANTS, QUARANTINE
 from billflow.sources.store import Change, Store
 from billflow.workspace import materialize, run_together, scratch_scope, spread
 
-FACT_FIELDS = (
-    "trade_time",
-    "trade_type",
-    "counterparty",
-    "amount",
-    "direction",
-    "payment_method",
-    "status",
-)
+FACT_FIELDS = ("trade_time", "trade_type", "amount", "direction", "payment_method", "status")
 
 
 @dataclass(frozen=True)
@@ -93,44 +83,53 @@ def merge_records(
     the last label that their records are given, and so does each merchant that the records name.
     Merging the same records again therefore changes nothing.
     """
-    spark, star = change.store.spark, change.store.star()
-    rejected = records.where(IS_REJECTED).select(*QUARANTINE.columns)
+    store = change.store
+    rejected = records.where(IS_REJECTED).select(*QUARANTINE.columns).distinct()
     if options.strict and (count := rejected.count()):
         raise RejectedInput(f"{count} records cannot be loaded")
+    change.append(QUARANTINE, rejected.join(store.read(QUARANTINE), ["file_id", "row_no"], "anti"))
     if options.carry_direction:
         records = materialize(carry_direction(drop_blank_rows(records).distinct()))
     valid = records.where(IS_VALID)
 
-    names, highest = run_together(
-        spark,
-        lambda: materialize(classify_merchants(spellings(valid), classifier)),
-        star.highest_ids,
+    # Everything about names is settled per spelling, and reaches the records with a single join.
+    names, highest, star, _ = run_together(
+        store.spark,
+        lambda: materialize(spellings(valid)),
+        store.highest_ids,
+        store.star,
+        change.write,
+    )
+    labelled, merchants = run_together(
+        store.spark,
+        lambda: classify_merchants(names, classifier),
+        lambda: upsert_merchants(star.merchants, names, highest.peer_id),
     )
+    resolved = materialize(resolve_merchant(labelled, "counterparty", merchants))
+
+    def write_dimensions() -> DataFrame:
+        categories = upsert_categories(star.categories, resolved, highest.category_id)
+        named = assign_merchant_category(merchants, resolved)
+        change.append(CATEGORIES, categories.where("is_new"))
+        change.append(MERCHANTS, merchants.where("is_new"))
+        change.update(MERCHANTS, "category_id", category_changes(named, categories))
+        change.write()
+        return categories
 
     def split_transactions() -> tuple[DataFrame, DataFrame]:
-        labelled = lookup(valid, names.select("counterparty", "main_cat"), "counterparty")
-        fields = FACT_FIELDS + (NOTE_FIELDS if options.keep_notes else ())
-        transactions = materialize(collapse_transactions(labelled, fields))
-        stored = star.facts.select("trans_id", "trans_hash", "category_id")
+        keys = resolved.select("counterparty", "peer_id", "main_cat")
+        keyed = lookup(valid, keys, "counterparty")
+        fields = ("peer_id", *FACT_FIELDS, *(NOTE_FIELDS if options.keep_notes else ()))
+        transactions = materialize(collapse_transactions(keyed, fields))
+        stored = star.facts.select("trans_id", "trans_hash")
         known = materialize(assign_transaction_category(stored, transactions))
         return known, append_new_transactions(transactions, known, highest.trans_id)
 
-    (known, unseen), merchants, categories = run_together(
-        spark,
-        split_transactions,
-        lambda: upsert_merchants(star.merchants, names, highest.peer_id),
-        lambda: upsert_categories(star.categories, names, highest.category_id),
-    )
-
-    new_facts = with_origin(resolve_keys(unseen, merchants, categories))
-    named = assign_merchant_category(merchants, names)
-    set_aside = change.store.read(QUARANTINE)
-    change.append(CATEGORIES, categories.where("is_new"))
-    change.append(MERCHANTS, merchants.where("is_new"))
+    categories, (known, unseen) = run_together(store.spark, write_dimensions, split_transactions)
+    new_facts = with_origin(resolve_category(unseen, categories))
+    relabelled = resolve_category(known.where("main_cat IS NOT NULL"), categories)
     change.append(FACTS, new_facts)
-    change.update(MERCHANTS, "category_id", category_changes(named, categories))
-    change.update(FACTS, "category_id", category_changes(known, categories))
-    change.append(QUARANTINE, rejected.distinct().join(set_aside, ["file_id", "row_no"], "anti"))
+    change.update(FACTS, "category_id", relabelled)
     return new_facts
 
 

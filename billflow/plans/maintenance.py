@@ -86,7 +86,7 @@ def reclassify_history(store: Store, rules: DataFrame) -> tuple[Store, DataFrame
     star = store.star()
     changed = materialize(reclassified_facts(*star, rules))
     needed = changed.selectExpr("main_cat", "rule_rank AS first_seen")
-    categories = upsert_categories(star.categories, needed, star.highest_ids().category_id)
+    categories = upsert_categories(star.categories, needed, store.highest_ids().category_id)
     change = store.begin()
     change.append(CATEGORIES, categories.where("is_new"))
     change.update(FACTS, "category_id", category_changes(changed, categories))

@@ -13,7 +13,7 @@ from billflow.operators.spending_report import report_dataset, report_rows
 from billflow.schemas import CATEGORIES, FACTS
 from billflow.sources.editions import publish_lines
 from billflow.sources.store import existing_store
-from billflow.workspace import materialize
+from billflow.workspace import materialize, spread
 
 
 def publish_report(
@@ -40,7 +40,8 @@ def publish_owner_reports(bill: DataFrame, classifier: Classifier, location: str
     folder reads a single row group, without a directory for each of millions of owners.
     """
     values = ("trade_time", "amount", "direction")
-    records = valid_records(bill).select(*INPUT_ORDER, *values, "folder", "trans_hash", "counterparty")
+    valid = valid_records(spread(bill, "file_id", "row_no"))
+    records = valid.select(*INPUT_ORDER, *values, "folder", "trans_hash", "counterparty")
     transactions = collapse_transactions(label_records(records, classifier), values, ["folder"])
     reports = owner_monthly_reports(transactions)
     reports.orderBy("folder", "trade_month").write.parquet(location)

@@ -3,3 +3,34 @@
 A query never changes that folder. One that writes, such as a load, starts a store of its own from
 the tables, in the shared workspace, and answers from there.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_AREAS = (
+    "files",
+    "records",
+    "loads",
+    "upkeep",
+    "classification",
+    "dictionary",
+    "reports",
+    "suggestions",
+    "streams",
+)
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name. They are the public functions of this package's modules."""
+    modules = (importlib.import_module(f"{__name__}.{area}") for area in _AREAS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billflow.operators import classify, rule_audits
-from billflow.operators.records import first_per_transaction
+from billflow.operators import classify, records, rule_audits
 from billflow.queries.inputs import Inputs
 from billflow.sources.chat import session_model
 
@@ -14,7 +13,8 @@ def match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored merchant with the first rule whose keyword occurs in its name."""
     inputs = Inputs(spark, data_dir)
     named = inputs.merchants.select("peer_id", "original_name")
-    return classify.match_rules(named, "original_name", inputs.rules).select(*named.columns, "rule.*")
+    matched = classify.match_rules(named, "original_name", inputs.rules)
+    return matched.select(*named.columns, "rule.*")
 
 
 def sanitize_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,14 @@ def classify_by_live_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.classify_merchants(_counterparties(inputs), classifier)
 
 
+def last_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label that each waiting transaction would be stored under: its records' last one."""
+    inputs = Inputs(spark, data_dir)
+    valid = inputs.valid.select(*records.INPUT_ORDER, "trans_hash", "counterparty")
+    labelled = classify.label_records(valid, inputs.classifier)
+    return labelled.groupBy("trans_hash").agg(records.last_label())
+
+
 def uncovered_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant names that no keyword covers, with the money at stake."""
     inputs = Inputs(spark, data_dir)
@@ -50,7 +58,7 @@ def classification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how much incoming spending the rules label, the model labels, or neither."""
     inputs = Inputs(spark, data_dir)
     values = ("trade_time", "counterparty", "amount", "direction")
-    transactions = first_per_transaction(inputs.valid, *values).select(*values)
+    transactions = records.first_per_transaction(inputs.valid, *values).select(*values)
     labelled = classify.label_records(transactions, inputs.classifier)
     return rule_audits.classification_coverage(labelled)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billflow.functions.keywords import place_in
-from billflow.operators import proposals, rule_audits, rules
+from billflow.operators import dimensions, proposals, rule_audits, rules
 from billflow.plans import dictionary
 from billflow.queries.inputs import Inputs
 from billflow.sources.chat import session_model
@@ -14,6 +14,11 @@ from billflow.sources.rule_files import scan_rules, write_rules
 from billflow.workspace import materialize, new_folder
 
 
+def distinct_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that a dictionary has to cover, each with the number of merchants that have it."""
+    return dimensions.distinct_merchants(Inputs(spark, data_dir).merchants)
+
+
 def batch_merchant_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the requests for drafting rules, and return each name's place in them."""
     inputs = Inputs(spark, data_dir)
@@ -96,6 +101,14 @@ def normalize_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.normalize_rules(grounded, inputs.merchants, inputs.pins, inputs.taxonomy)
 
 
+def rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every label, how many keywords the rebuilt dictionary has and how many were dropped."""
+    inputs = Inputs(spark, data_dir)
+    grounded = materialize(_final_candidates(inputs))
+    rebuilt = rules.normalize_rules(grounded, inputs.merchants, inputs.pins, inputs.taxonomy)
+    return rules.rule_counts(rebuilt, proposals.dropped_keywords(grounded), inputs.taxonomy)
+
+
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchants and spending that the rebuilt dictionary would move between categories."""
     inputs = Inputs(spark, data_dir)

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billflow.functions.csv_text import split_fields
 from billflow.plans.exports import mask_exports
 from billflow.queries.inputs import Inputs
 from billflow.schemas import BILL_FIELDS
 from billflow.sources import export_files
-from billflow.sources.csv_statements import (
-    read_csv_files,
-    scan_bill_csv,
-    unreadable_csv_files,
-    write_csv_files,
-)
+from billflow.sources.csv_output import read_csv_files, write_csv_files
+from billflow.sources.csv_statements import scan_bill_csv, unreadable_csv_files
 from billflow.sources.workbooks import scan_bill_xlsx, workbook_records
 from billflow.workspace import materialize, new_folder
 
@@ -43,4 +40,4 @@ def mask_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "masked")
     mask_exports(spark, Inputs(spark, data_dir).inbox, output)
     written = read_csv_files(spark, output).where("row_no IS NOT NULL")
-    return written.select("file_id", "row_no", "fields")
+    return written.select("file_id", "row_no", split_fields("record").alias("fields"))

@@ -12,7 +12,7 @@ from billflow.operators.records import valid_records
 from billflow.sources.store import Store, attach_star
 from billflow.sources.tables import read_table, table_path
 from billflow.taxonomy import Taxonomy
-from billflow.workspace import new_folder
+from billflow.workspace import new_folder, spread
 
 
 def _table(table: schemas.Table) -> cached_property[DataFrame]:
@@ -45,7 +45,7 @@ class Inputs:
 
     @cached_property
     def valid(self) -> DataFrame:
-        return valid_records(self.bill)
+        return valid_records(spread(self.bill, "file_id", "row_no"))
 
     @cached_property
     def taxonomy(self) -> Taxonomy:

@@ -30,6 +30,14 @@ def ingest_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.describe_facts(*store.star())
 
 
+def ingest_carrying_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`ingest_bills` with neutral records counted in the direction of the record above them."""
+    inputs = Inputs(spark, data_dir)
+    options = load.LoadOptions(carry_direction=True)
+    store = load.ingest_bills(inputs.bill, inputs.new_store(), inputs.classifier, options)
+    return facts.describe_facts(*store.star())
+
+
 def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV statements, each wholly or not at all, and return all facts afterwards."""
     inputs = Inputs(spark, data_dir)
@@ -93,8 +101,9 @@ def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the unseen transactions, uncategorised, and return them with their new ids."""
     inputs = Inputs(spark, data_dir)
-    valid = materialize(inputs.valid.select(*INPUT_ORDER, "trans_hash", *load.FACT_FIELDS))
-    firsts = first_per_transaction(valid, *load.FACT_FIELDS)
+    fields = ("counterparty", *load.FACT_FIELDS)
+    valid = materialize(inputs.valid.select(*INPUT_ORDER, "trans_hash", *fields))
+    firsts = first_per_transaction(valid, *fields)
     after = highest_id(inputs.facts, "trans_id")
     merchants, unseen = run_together(
         spark,
@@ -135,7 +144,9 @@ def _labelled_names(valid: DataFrame, inputs: Inputs) -> DataFrame:
     return materialize(classify_merchants(dimensions.spellings(valid), inputs.classifier))
 
 
-def _relabel(store: Store, table: Table, rows: DataFrame, names: DataFrame, *shown: str) -> DataFrame:
+def _relabel(
+    store: Store, table: Table, rows: DataFrame, names: DataFrame, *shown: str
+) -> DataFrame:
     """Store the `main_cat` of `rows`, and return their labels before and after."""
     stored = store.read(CATEGORIES)
     categories = dimensions.upsert_categories(stored, names)

@@ -28,14 +28,14 @@ def validate_bill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     judged = records.conform_transactions(records.project_bill(inputs.bill).distinct())
     change = inputs.empty_store().begin()
-    change.append(CLEAN_RECORDS, judged.where(records.IS_VALID))
+    change.append(CLEAN_RECORDS, records.only_valid(judged))
     change.append(QUARANTINE, judged.where(records.IS_REJECTED))
     store = change.commit()
 
     key, typed = ("file_id", "row_no"), ("trade_time", "amount", "direction", "trans_hash")
     valid = store.read(CLEAN_RECORDS).selectExpr(*key, "'valid' AS verdict", *typed)
     rejected = store.read(QUARANTINE).select(*key, "verdict")
-    blank = judged.where("verdict = 'blank'").select(*key, "verdict")
+    blank = records.distinct_records(inputs.bill.where(records.IS_BLANK)).selectExpr("*", "'blank'")
     return valid.unionByName(rejected.union(blank), allowMissingColumns=True)
 
 

@@ -34,6 +34,12 @@ def income_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.income_by_category(inputs.facts, inputs.categories)
 
 
+def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sum and number of expenses in each category, over all history."""
+    inputs = Inputs(spark, data_dir)
+    return reports.category_summary(inputs.facts, inputs.categories)
+
+
 def daily_expense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending per calendar day."""
     return reports.daily_expense(Inputs(spark, data_dir).facts)

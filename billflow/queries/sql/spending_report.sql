@@ -4,11 +4,12 @@ WITH expenses AS (FROM labelled_facts WHERE direction = 1), items AS (
         main_cat AS item, position, total
     FROM category_ranking WHERE direction IN (0, 1)
     UNION ALL
-    SELECT 'daily_expense', trade_date::VARCHAR, row_number() OVER (ORDER BY trade_date), sum(amount)
+    SELECT 'daily_expense', trade_date::VARCHAR, row_number() OVER (ORDER BY trade_date),
+        sum(amount)
     FROM expenses GROUP BY trade_date
     UNION ALL
-    SELECT 'night_expense', hour(trade_time)::VARCHAR, row_number() OVER (ORDER BY hour(trade_time)),
-        sum(amount)
+    SELECT 'night_expense', hour(trade_time)::VARCHAR,
+        row_number() OVER (ORDER BY hour(trade_time)), sum(amount)
     FROM expenses WHERE hour(trade_time) NOT BETWEEN 4 AND 21 GROUP BY hour(trade_time)
     UNION ALL
     SELECT 'summary', 'total_income', 1, sum(amount) FROM labelled_facts WHERE direction = 0

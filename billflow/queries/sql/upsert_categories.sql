@@ -11,6 +11,7 @@ SELECT category_id, main_cat, sub_cat, is_essential, false AS is_new,
 FROM dim_categories LEFT JOIN needed USING (main_cat)
 UNION ALL
 SELECT
-    (SELECT coalesce(max(category_id), 0) FROM dim_categories) + row_number() OVER (ORDER BY arrival),
+    (SELECT coalesce(max(category_id), 0) FROM dim_categories)
+        + row_number() OVER (ORDER BY arrival),
     main_cat, main_cat, 0, true, records
 FROM needed ANTI JOIN dim_categories USING (main_cat)

@@ -6,7 +6,7 @@ WITH found AS (
     GROUP BY plain_name
 )
 SELECT *,
-    (SELECT coalesce(max(trans_id), 0) FROM fact_transactions) + row_number() OVER (ORDER BY arrival)
-        AS trans_id
+    (SELECT coalesce(max(trans_id), 0) FROM fact_transactions)
+        + row_number() OVER (ORDER BY arrival) AS trans_id
 FROM first_records JOIN found ON plain_name = lower(strip_accents(counterparty))
 WHERE trans_hash NOT IN (SELECT trans_hash FROM fact_transactions)

@@ -14,7 +14,7 @@ WITH unquoted AS (
 )
 SELECT call_id, merchant_name,
     CASE WHEN reply IS NOT NULL THEN coalesce(t.main_cat, '其他') END AS main_cat,
-    CASE WHEN reply IS NULL THEN 'failed' WHEN t.main_cat IS NULL THEN 'fallback' ELSE 'accepted' END
-        AS outcome,
+    CASE WHEN reply IS NULL THEN 'failed' WHEN t.main_cat IS NULL THEN 'fallback'
+        ELSE 'accepted' END AS outcome,
     call_id = max(call_id) OVER (PARTITION BY merchant_name) AS is_latest
 FROM cut LEFT JOIN taxonomy t ON t.main_cat = stated

@@ -6,6 +6,6 @@ WITH ruled AS (
     GROUP BY counterparty
 )
 SELECT counterparty, coalesce(r.main_cat, a.main_cat) AS main_cat,
-    CASE WHEN r.main_cat IS NOT NULL THEN 'rule' WHEN a.main_cat IS NULL THEN 'none' ELSE 'model' END
-        AS source
+    CASE WHEN r.main_cat IS NOT NULL THEN 'rule' WHEN a.main_cat IS NULL THEN 'none'
+        ELSE 'model' END AS source
 FROM ruled r LEFT JOIN (FROM answers WHERE is_latest) a ON merchant_name = counterparty

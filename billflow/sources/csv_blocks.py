@@ -1,0 +1,85 @@
+"""Sharing a large CSV file among many tasks.
+
+Whether a line break ends a record depends on all the quotes before it, so a file cannot be cut
+just anywhere. A quick streaming pass finds cuts between records and counts the records before
+each; the blocks are then read and parsed in parallel. No task holds more than a block.
+"""
+
+from __future__ import annotations
+
+import codecs
+import re
+from collections.abc import Iterator
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from billflow.functions.csv_text import OUTSIDE_QUOTES, QUOTED_RUN
+from billflow.sources.export_files import FILE_COLUMNS, FILE_DDL
+from billflow.sources.filesystem import open_in_task
+
+BLOCK_BYTES = 4 * 2**20
+
+_BLOCKS = "ARRAY<STRUCT<start BIGINT, size BIGINT, rows_before BIGINT, problem STRING>>"
+
+
+def read_in_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
+    """The `text` of files in drop folders, block by block, with `rows_before` and `problem`."""
+
+    @F.udf(_BLOCKS, useArrow=True)
+    def blocks_of(uri: str) -> list[tuple]:
+        filesystem, path = open_in_task(uri)
+        with filesystem.open_input_file(path) as file:
+            return _find_blocks(file, block_bytes)
+
+    spark = files.sparkSession
+    return (
+        files.select(*FILE_COLUMNS, "uri", F.inline(blocks_of("uri")))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        .mapInArrow(_read_blocks, f"{FILE_DDL}, rows_before BIGINT, problem STRING, text BINARY")
+        .withColumn("text", F.expr("string(text)"))
+    )
+
+
+def _find_blocks(file: BinaryIO, block_bytes: int) -> list[tuple[int, int, int, str | None]]:
+    closed, quoted = re.compile(OUTSIDE_QUOTES.encode()), re.compile(QUOTED_RUN.encode())
+    start = len(codecs.BOM_UTF8) if file.read(3) == codecs.BOM_UTF8 else 0
+    file.seek(start)
+    blocks, rows, pending, more = [], 0, b"", True
+    while more:
+        more = file.read(block_bytes)
+        pending += more
+        cut = pending.rfind(b"\n") + 1 if more else len(pending)
+        has_quotes = b'"' in pending
+        while has_quotes and (opening := closed.match(pending, 0, cut).end()) < cut:
+            if not more:
+                return [(0, 0, 0, "open_quote")]
+            cut = pending.rfind(b"\n", 0, opening) + 1
+        block, pending = pending[:cut], pending[cut:]
+        if not _is_utf8(block):
+            return [(0, 0, 0, "not_utf8")]
+        if block:
+            blocks.append((start, cut, rows, None))
+        start += cut
+        rows += (quoted.sub(b"", block) if has_quotes else block).count(b"\n")
+    return blocks or [(0, 0, 0, None)]
+
+
+def _is_utf8(block: bytes) -> bool:
+    """Arrow checks this several times faster than `bytes.decode`."""
+    try:
+        pa.scalar(block).cast(pa.string())
+    except pa.ArrowInvalid:
+        return False
+    return True
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for place, block in enumerate(batch.select(["uri", "start", "size"]).to_pylist()):
+            filesystem, path = open_in_task(block["uri"])
+            with filesystem.open_input_file(path) as file:
+                text = pa.array([file.read_at(block["size"], block["start"])], pa.binary())
+            yield batch.slice(place, 1).drop_columns(list(block)).append_column("text", text)

@@ -1,180 +1,91 @@
-"""Reading, masking and writing CSV statements.
+"""Reading and masking CSV statements.
 
 Statements are positional: the data starts at the 19th record, however many of the first 18 are
 empty or span several lines. Spark's CSV reader drops empty lines and does not number records, so
-files are cut into records and fields with regular expressions instead, still inside the JVM.
+files are cut into records and fields by expressions instead.
 
-The functions here share one layout, *file records*: the columns that describe a file, then
-`problem`, `row_no` (from 1) and the array `fields`. A file without records has a single row with
-null `row_no`, and `problem` says why if the file is unreadable.
+Statement files of every kind share one layout, *file records*: the columns that describe a file,
+then `problem`, `row_no` (from 1) and the `record` as CSV text. A file without records has a single
+row with null `row_no`, and `problem` says why if the file is unreadable.
 """
 
 from __future__ import annotations
 
-import itertools
-import uuid
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billflow.functions.csv_text import (
+    ends_inside_quotes,
+    field_value,
+    leading_fields,
+    split_fields,
+    split_records,
+)
 from billflow.functions.masking import mask_identifier
 from billflow.schemas import BILL_FIELDS, LEADING_RECORDS
-from billflow.sources.export_files import FILE_COLUMNS, read_exports, with_extension
-from billflow.sources.filesystem import Location
+from billflow.sources.csv_blocks import BLOCK_BYTES, read_in_blocks
+from billflow.sources.export_files import FILE_COLUMNS, with_extension
 from billflow.workspace import spread
 
 IS_DATA = f"row_no > {LEADING_RECORDS}"
 
-# A quote opens a quoted run only at the start of a field. All repetition is possessive, so
-# matching never backtracks and needs no stack however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_QUOTE = rf'(?<![^,\n]){_QUOTED}|(?<=[^,\n])"'
-_QUOTES_CLOSED = rf'\A(?:[^"]++|{_QUOTE})*+\z'
-_RECORD = rf'\G(?!\z)((?:[^"\r\n]++|{_QUOTE}|\r(?!\n))*+)(?:\r?\n|\z)'
-_FIELD = rf"\G((?:{_QUOTED})?+[^,]*+),"
-_QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
-_NEEDS_QUOTES = r'[",\r\n\x{FEFF}]'
-
-_PROBLEM = f"""
-    CASE
-        WHEN text IS NULL THEN 'no_content'
-        WHEN NOT is_valid_utf8(text) THEN 'not_utf8'
-        WHEN text NOT RLIKE r'{_QUOTES_CLOSED}' THEN 'open_quote'
-    END AS problem
-"""
-
-_FIELDS = f"""
-    IF(
-        contains(record, '"'),
-        transform(
-            regexp_extract_all(record || ',', r'{_FIELD}', 1),
-            field -> IF(
-                startswith(field, '"'),
-                replace(regexp_extract(field, r'{_QUOTED_FIELD}', 1), '""', '"')
-                    || regexp_extract(field, r'{_QUOTED_FIELD}', 2),
-                field
-            )
-        ),
-        split(record, ',')
-    ) AS fields
-"""
-
-_LINE = f"""
-    array_join(
-        transform(
-            fields,
-            field -> IF(field RLIKE r'{_NEEDS_QUOTES}', '"' || replace(field, '"', '""') || '"', field)
-        ),
-        ','
-    ) || '\\n'
-"""
 
-_INDEX = "file_id BIGINT, folder STRING, file_name STRING, problem STRING, path STRING"
+def csv_records(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The file records of the `.csv` files among `files`, preamble and header included."""
+    return (
+        _texts(files, block_bytes)
+        .withColumn("records", F.when(F.expr("problem IS NULL"), split_records("text")))
+        .selectExpr("*", "posexplode_outer(records) AS (place, record)")
+        .selectExpr(*FILE_COLUMNS, "problem", "rows_before + place + 1 AS row_no", "record")
+    )
 
 
-def _decoded(files: DataFrame) -> DataFrame:
-    unmarked = "IF(startswith(content, X'EFBBBF'), substring(content, 4), content)"
-    texts = with_extension(files, ".csv").selectExpr(*FILE_COLUMNS, f"string({unmarked}) AS text")
-    return texts.selectExpr("*", _PROBLEM)
+def unreadable_csv_files(files: DataFrame) -> DataFrame:
+    """The `.csv` files that cannot be read, with their `problem`."""
+    return _texts(files, BLOCK_BYTES).where("problem IS NOT NULL").select(*FILE_COLUMNS, "problem")
 
 
-def unreadable_csv_files(files: DataFrame) -> DataFrame:
-    """The `.csv` files that give no records, with their `problem`."""
-    return _decoded(files).where("problem IS NOT NULL").drop("text")
+def _texts(files: DataFrame, block_bytes: int) -> DataFrame:
+    """One `text` for each file, or one for each block of a large file in a drop folder."""
+    statements = with_extension(files, ".csv")
+    if "length" not in files.columns:
+        return _whole_texts(spread(statements, "file_id", core_megabytes=128))
+    small, large = (statements.where(f"length {test} {block_bytes:d}") for test in ("<=", ">"))
+    return _whole_texts(small).unionByName(read_in_blocks(large, block_bytes))
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """The file records of the `.csv` files among `files`, preamble and header included."""
-    records = f"IF(problem IS NULL, regexp_extract_all(text, r'{_RECORD}', 1), NULL)"
-    lines = _decoded(files).selectExpr(
-        *FILE_COLUMNS, "problem", f"posexplode_outer({records}) AS (place, record)"
-    )
-    return spread(lines, "file_id", F.expr("place DIV 4096"), source=files).selectExpr(
-        *FILE_COLUMNS, "problem", "place + 1L AS row_no", _FIELDS
+def _whole_texts(files: DataFrame) -> DataFrame:
+    unmarked = "IF(startswith(content, X'EFBBBF'), substring(content, 4), content)"
+    problem = (
+        F.when(F.expr("text IS NULL"), "no_content")
+        .when(F.expr("NOT is_valid_utf8(text)"), "not_utf8")
+        .when(ends_inside_quotes("text"), "open_quote")
     )
+    texts = files.selectExpr(*FILE_COLUMNS, "0L AS rows_before", f"string({unmarked}) AS text")
+    return texts.withColumn("problem", problem)
 
 
 def with_bill_fields(records: DataFrame) -> DataFrame:
     """Add `field_count` and the eleven named fields to file records; missing ones are empty."""
     named = (f"coalesce(get(fields, {n}), '') AS {name}" for n, name in enumerate(BILL_FIELDS))
-    return records.selectExpr("*", "size(fields) AS field_count", *named)
+    return records.withColumn("fields", split_fields("record")).selectExpr(
+        *records.columns, "size(fields) AS field_count", *named
+    )
 
 
 def scan_bill_csv(files: DataFrame) -> DataFrame:
     """The data records of the `.csv` files among `files`, as a raw bill."""
-    return with_bill_fields(csv_records(files).where(IS_DATA)).drop("problem", "fields")
+    return with_bill_fields(csv_records(files).where(IS_DATA)).drop("problem", "record")
 
 
 def mask_records(records: DataFrame) -> DataFrame:
-    """Mask the transaction number in file records and leave everything else as it is."""
-    place = BILL_FIELDS.index("trans_no")
-    number = F.get("fields", place)
-    masked = F.concat(
-        F.slice("fields", 1, place),
-        F.array(mask_identifier(number)),
-        F.slice("fields", place + 2, F.size("fields")),
-    )
-    is_masked = F.expr(IS_DATA) & (number != "")
-    return records.withColumn("fields", F.when(is_masked, masked).otherwise(F.col("fields")))
-
-
-def write_csv_files(records: DataFrame, folder: str) -> DataFrame:
-    """Write file records as one UTF-8 file `<file_id>.csv` each, under the new `folder`.
-
-    Returns the table `<folder>/index`, which lists each file's `path` or `problem` and whose
-    presence marks the folder as complete. Spark's writers cannot name files, so the tasks write
-    them directly. Each file appears by a rename, and a repeated task writes the same bytes again.
-    """
-    spark = records.sparkSession
-    target = Location(spark, folder)
-    if target.exists():
-        raise FileExistsError(folder)
-    root = target.uri.replace("s3a://", "s3://", 1)
-
-    described = ("file_id", "folder", "file_name", "problem")
-    (
-        records.selectExpr(*described, "row_no", f"binary(coalesce({_LINE}, '')) AS line")
-        .repartition("file_id")
-        .sortWithinPartitions("file_id", "row_no")
-        .mapInArrow(lambda batches: _write_partition(batches, root), _INDEX)
-        .write.parquet(f"{folder}/index")
+    """Mask the transaction number in file records, and leave every other character as it is."""
+    mask = mask_identifier(field_value("number"))
+    masked = F.concat("before", F.lit(","), mask, F.expr("substr(rest, length(number) + 1)"))
+    return (
+        records.withColumn("before", leading_fields("record", BILL_FIELDS.index("trans_no")))
+        .withColumn("rest", F.expr("substr(record, length(before) + 2)"))
+        .withColumn("number", leading_fields("rest", 1))
+        .withColumn("record", F.coalesce(F.when(F.expr(IS_DATA), masked), "record"))
+        .drop("before", "rest", "number")
     )
-    return spark.read.schema(_INDEX).parquet(f"{folder}/index")
-
-
-def _write_partition(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    filesystem, base = FileSystem.from_uri(root)
-    shelf = f"part-{TaskContext.get().partitionId():05d}"
-    filesystem.create_dir(f"{base}/{shelf}")
-    draft = f"{base}/{shelf}/_draft-{uuid.uuid4().hex}"
-    index = []
-    for file, runs in itertools.groupby(_runs_by_file(batches), key=lambda run: run[0]):
-        path = None if file["problem"] else f"{shelf}/{file['file_id']}.csv"
-        if path:
-            with filesystem.open_output_stream(draft) as output:
-                for _, text in runs:
-                    output.write(text)
-            filesystem.move(draft, f"{base}/{path}")
-        index.append({**file, "path": path})
-    text_columns = dict.fromkeys(["folder", "file_name", "problem", "path"], pa.string())
-    yield pa.RecordBatch.from_pylist(index, pa.schema({"file_id": pa.int64(), **text_columns}))
-
-
-def _runs_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
-    """Each stretch of lines that belong to one file, with that file's description."""
-    for batch in batches:
-        _, starts = np.unique(batch["file_id"], return_index=True)
-        files = batch.drop_columns(["row_no", "line"]).take(starts).to_pylist()
-        lines = batch["line"].to_numpy(zero_copy_only=False)
-        yield from zip(files, map(b"".join, np.split(lines, starts[1:])))
-
-
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The file records of what `write_csv_files` wrote, under the ids that the files had then."""
-    original_id = F.expr("try_cast(substring_index(file_name, '.', 1) AS BIGINT)")
-    return csv_records(read_exports(spark, folder).withColumn("file_id", original_id))

@@ -17,14 +17,17 @@ from billflow.sources.tables import read_parquet
 STATEMENT_PREFIX = "微信支付账单"
 
 FILE_COLUMNS = ("file_id", "folder", "file_name", "arrived_at")
+FILE_DDL = ", ".join(f"{column} {EXPORT_FILES.columns[column]}" for column in FILE_COLUMNS)
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def read_exports(spark: SparkSession, location: str) -> DataFrame:
+    """The files at `location`. Those in drop folders also have a `length` and a `uri`."""
     if _is_archive(location):
         return read_parquet(spark, location, EXPORT_FILES)
-    return _as_exports(spark.read.load(location, "binaryFile", recursiveFileLookup=True))
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    return _as_exports(files, "_metadata.file_size AS length", "_metadata.file_path AS uri")
 
 
 def stream_exports(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
@@ -32,7 +35,10 @@ def stream_exports(spark: SparkSession, location: str, files_per_batch: int) ->
 
     Spark takes each path once, so producers should move complete files in under fresh names.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    # By default Spark would skip a file that was last changed a week before the newest one.
+    reader = spark.readStream.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="100000d"
+    )
     if _is_archive(location):
         return reader.schema(EXPORT_FILES.ddl).parquet(location)
     return _as_exports(reader.load(location, "binaryFile", _BINARY_FILE))
@@ -42,7 +48,7 @@ def _is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _as_exports(files: DataFrame) -> DataFrame:
+def _as_exports(files: DataFrame, *extra: str) -> DataFrame:
     """A file that is saved again gets a new id. Arrival is its modification time in UTC."""
     since_epoch = "INTERVAL 1 MICROSECOND * unix_micros(modificationTime)"
     return files.selectExpr(
@@ -51,6 +57,7 @@ def _as_exports(files: DataFrame) -> DataFrame:
         "substring_index(path, '/', -1) AS file_name",
         f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch} AS arrived_at",
         "content",
+        *extra,
     )
 
 

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path behind a URI from Spark, for Python workers, which have no JVM."""
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="%/:@"))
+
+
 class Location:
     """A file or folder that Spark can reach. Table data never passes through this class."""
 
@@ -15,7 +23,12 @@ class Location:
 
     @property
     def uri(self) -> str:
-        """The absolute form, with its scheme."""
+        """The absolute form with its scheme, escaped for `open_in_task`."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
+    @property
+    def absolute(self) -> str:
+        """The absolute form with its scheme, as Spark's readers take it."""
         return self._fs.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
@@ -46,9 +59,9 @@ class Location:
         """Move to `target`, which must be free: nothing is ever overwritten."""
         destination = Location(self._spark, target)
         if destination.exists():
-            raise FileExistsError(target)
+            raise FileExistsError(f"{target} exists already")
         if not self._fs.rename(self._path, destination._path):
-            raise OSError(f"cannot move {self.uri} to {target}")
+            raise OSError(f"cannot move {self.absolute} to {target}")
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

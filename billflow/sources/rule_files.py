@@ -67,8 +67,8 @@ def write_rules(
     frames = categories.selectExpr(
         "1 AS section", "place", f"stack(2, 0, {heading}, 2, {closing}) AS (part, line)"
     )
-    keywords = lookup(rules, categories.select("main_cat", "place", "last_entry"), "main_cat", "inner")
-    entries = keywords.selectExpr(
+    places = categories.select("main_cat", "place", "last_entry")
+    entries = lookup(rules, places, "main_cat", "inner").selectExpr(
         "1 AS section",
         "place",
         "1 AS part",
@@ -77,7 +77,8 @@ def write_rules(
     )
     braces = rules.sparkSession.sql("VALUES (0, '{'), (2, '}') AS braces(section, line)")
     lines = entries.unionByName(frames, True).unionByName(braces, True)
-    return publish_lines(lines.orderBy("section", "place", "part", "entry").select("line"), location)
+    document = lines.orderBy("section", "place", "part", "entry").select("line")
+    return publish_lines(document, location)
 
 
 def scan_rules(spark: SparkSession, location: str) -> DataFrame:

@@ -39,16 +39,6 @@ class Star(NamedTuple):
     merchants: DataFrame
     categories: DataFrame
 
-    def highest_ids(self) -> Row:
-        """The highest `trans_id`, `peer_id` and `category_id` that is used anywhere, or 0.
-
-        Dangling references count too. Otherwise a new merchant or category could take such an id
-        and adopt facts that have nothing to do with it.
-        """
-        ids = (table.key for table in STAR_TABLES)
-        used = self.facts.unionByName(self.merchants, True).unionByName(self.categories, True)
-        return used.selectExpr(*(f"coalesce(max({name}), 0) AS {name}" for name in ids)).first()
-
 
 @dataclass
 class _Parts:
@@ -81,35 +71,31 @@ class Store:
         return Star(*(self.read(table) for table in STAR_TABLES))
 
     def read(self, table: Table, months: Sequence[str] | None = None) -> DataFrame:
-        """A table's rows. For facts, `months` (yyyy-MM) opens only those months' folders."""
-        parts = self.parts.get(table.name, _Parts())
-        pieces = []
-        if parts.attached:
-            attached = read_parquet(self.spark, parts.attached, table)
-            if months is not None:
-                attached = attached.where(month_of("trade_time").isin(list(months)))
-            pieces.append(attached)
-        if parts.folders:
-            own = self._scan(table, parts.folders)
-            if months is not None:
-                own = own.where(F.col("trade_month").isin(list(months)))
-            pieces.append(own.selectExpr(*table.columns))
-        if not pieces:
-            return empty_table(self.spark, table)
-
-        rows = reduce(DataFrame.union, pieces)
-        for column in parts.updates:
-            newer = self.updates(table, column).selectExpr(table.key, f"struct({column}) AS newer")
-            value = F.expr(f"IF(newer IS NULL, {column}, newer.{column})")
-            rows = rows.join(newer, table.key, "left").withColumn(column, value).drop("newer")
+        """A table's rows. For facts, `months` (yyyy-MM) opens only those months' folders.
+
+        Spark drops the join with a column's updates from any query that does not use the column.
+        """
+        rows = self._as_written(table, months)
+        for column, folders in self.parts.get(table.name, _Parts()).updates.items():
+            newest = F.expr(f"max_by({column}, version) AS _value"), F.expr("true AS _updated")
+            updates = self._scan(_update_log(table, column), folders)
+            rows = (
+                rows.join(updates.groupBy(table.key).agg(*newest), table.key, "left")
+                .withColumn(column, F.expr(f"IF(_updated, _value, {column})"))
+                .drop("_updated", "_value")
+            )
         return rows
 
-    def updates(self, table: Table, column: str) -> DataFrame:
-        """The key and latest value of each row whose `column` was updated since compaction."""
-        log = _update_log(table, column)
-        folders = self.parts.get(table.name, _Parts()).updates.get(column)
-        rows = self._scan(log, folders) if folders else empty_table(self.spark, log)
-        return rows.groupBy(table.key).agg(F.expr(f"max_by({column}, version) AS {column}"))
+    def highest_ids(self) -> Row:
+        """The highest `trans_id`, `peer_id` and `category_id` in the star schema, or 0.
+
+        Dangling references count too. Otherwise a new merchant or category could take such an id
+        and adopt facts that have nothing to do with it.
+        """
+        facts, merchants, categories = (self._as_written(table) for table in STAR_TABLES)
+        used = facts.unionByName(merchants, True).unionByName(categories, True)
+        keys = (table.key for table in STAR_TABLES)
+        return used.selectExpr(*(f"coalesce(max({key}), 0) AS {key}" for key in keys)).first()
 
     def compact(self, *tables: Table) -> Store:
         """Rewrite tables as one folder each, with their updates folded in."""
@@ -123,6 +109,21 @@ class Store:
         for table in STAR_TABLES:
             self.read(table).createOrReplaceTempView(table.name)
 
+    def _as_written(self, table: Table, months: Sequence[str] | None = None) -> DataFrame:
+        parts = self.parts.get(table.name, _Parts())
+        pieces = []
+        if parts.attached:
+            attached = read_parquet(self.spark, parts.attached, table)
+            if months is not None:
+                attached = attached.where(month_of("trade_time").isin(list(months)))
+            pieces.append(attached)
+        if parts.folders:
+            own = self._scan(table, parts.folders)
+            if months is not None:
+                own = own.where(F.col("trade_month").isin(list(months)))
+            pieces.append(own.selectExpr(*table.columns))
+        return reduce(DataFrame.union, pieces) if pieces else empty_table(self.spark, table)
+
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         root = f"{self.location}/{table.name}"
         month = ", trade_month STRING" if table.by_month else ""
@@ -141,7 +142,7 @@ class Change:
 
     def attach(self, table: Table, path: str) -> None:
         """Start a table from existing Parquet files, which are neither copied nor changed."""
-        self._parts[table.name] = _Parts(attached=Location(self.store.spark, path).uri)
+        self._parts[table.name] = _Parts(attached=Location(self.store.spark, path).absolute)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Columns that the table lacks are left out; those that `rows` lacks are null."""
@@ -209,6 +210,8 @@ def write_star(star: Star, location: str) -> Store:
 def attach_star(spark: SparkSession, data_dir: str, location: str) -> Store:
     """Start a store at `location` from the three tables in `data_dir`, without copying them."""
     change = Store(spark, location).begin()
+    if change.store.version:
+        raise FileExistsError(f"there is a store at {location} already")
     for table in STAR_TABLES:
         change.attach(table, table_path(data_dir, table))
     return change.commit()

@@ -14,10 +14,12 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from billflow.schemas import BILL_FIELDS, EXPORT_FILES
+from billflow.functions.csv_text import join_fields
+from billflow.schemas import BILL_FIELDS
 from billflow.sources.csv_statements import IS_DATA, with_bill_fields
-from billflow.sources.export_files import FILE_COLUMNS, with_extension
+from billflow.sources.export_files import FILE_COLUMNS, FILE_DDL, with_extension
 from billflow.workspace import spread
 
 # The built-in number formats that show a date or time, and a sheet's limits (ECMA-376).
@@ -44,20 +46,21 @@ def workbook_records(files: DataFrame) -> DataFrame:
     There is a record of at least eleven fields for every sheet row up to the last, absent ones
     included, so `row_no` is the row's number both in the sheet and in a CSV written from it.
     """
-    described = ", ".join(f"{name} {EXPORT_FILES.columns[name]}" for name in FILE_COLUMNS)
     workbooks = with_extension(files, ".xlsx").select(*FILE_COLUMNS, "content")
     return (
-        spread(workbooks, "file_id")
-        .mapInArrow(_decode, f"{described}, problem STRING, sheet ARRAY<ARRAY<STRING>>")
-        .selectExpr(*FILE_COLUMNS, "problem", "posexplode_outer(sheet) AS (place, fields)")
-        .selectExpr(*FILE_COLUMNS, "problem", "place + 1L AS row_no", "fields")
+        spread(workbooks, "file_id", core_megabytes=128)
+        .mapInArrow(_decode, f"{FILE_DDL}, problem STRING, sheet ARRAY<ARRAY<STRING>>")
+        .selectExpr(*FILE_COLUMNS, "problem", "posexplode_outer(sheet) AS (place, cells)")
+        .withColumns({"row_no": F.expr("place + 1L"), "record": join_fields("cells")})
+        .drop("place", "cells")
     )
 
 
 def scan_bill_xlsx(records: DataFrame) -> DataFrame:
     """The data rows of `workbook_records` that have anything in columns A to K, as a raw bill."""
-    bill = with_bill_fields(records.where(IS_DATA)).where(f"concat({', '.join(BILL_FIELDS)}) != ''")
-    return bill.drop("problem", "fields", "field_count")
+    all_empty = f"startswith(record || ',', '{',' * len(BILL_FIELDS)}')"
+    bill = with_bill_fields(records.where(f"{IS_DATA} AND NOT {all_empty}"))
+    return bill.drop("problem", "record", "field_count")
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +102,8 @@ class _Workbook:
         by_kind = {link["Type"].rpartition("/")[2]: link["Target"] for link in links}
 
         views = book.findall("{*}bookViews/{*}workbookView")
-        active = book.findall("{*}sheets/{*}sheet")[int(views[0].get("activeTab", 0)) if views else 0]
+        tab = int(views[0].get("activeTab", 0)) if views else 0
+        active = book.findall("{*}sheets/{*}sheet")[tab]
         (link_id,) = (value for name, value in active.items() if name.endswith("}id"))
         self.sheet = part(by_id[link_id])
         self.ns = self.sheet.tag.removesuffix("worksheet")

@@ -12,7 +12,7 @@ from billflow.schemas import Table
 from billflow.sources.filesystem import Location
 from billflow.sources.store import Store
 from billflow.streaming.sink import Destination
-from billflow.workspace import new_folder
+from billflow.workspace import new_folder, scratch_folder, spread
 
 
 def backfill(
@@ -28,14 +28,15 @@ def backfill(
     instalment and resumes from its checkpoint every time. Returns the store afterwards.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "backfill")
+    folder = scratch_folder(spark)
     feed = f"{folder}/feed.parquet"
-    destination = Destination(store.location, f"{folder}/checkpoint", until_idle=True)
+    destination = Destination(store.location, new_folder(spark, "checkpoint"), until_idle=True)
 
-    shares = [number / instalments for number in range(1, instalments + 1)]
-    cuts = rows.select(F.approx_percentile(F.expr(order), shares)).scalar()
-    passed = f"size(filter(slice(cuts, 1, {instalments - 1:d}), cut -> cut < {order}))"
-    placed = rows.withColumn("cuts", cuts).selectExpr(*rows.columns, f"{passed} AS instalment")
+    shares = [number / instalments for number in range(1, instalments)]
+    cuts = rows.select(F.approx_percentile(F.expr(order), [*shares, 1.0], 1000)).scalar()
+    passed = " + ".join(["0", *(f"int({order} > cuts[{n}])" for n in range(len(shares)))])
+    placed = spread(rows, rows.columns[0]).withColumn("cuts", cuts)
+    placed = placed.selectExpr(*rows.columns, f"{passed} AS instalment")
     placed.write.partitionBy("instalment").parquet(f"{folder}/waiting")
 
     Location(spark, feed).make_folder()

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from billflow.plans.maintenance import stage_fixes
-from billflow.schemas import FIXES
+from billflow.operators.corrections import correct_facts, correct_merchants
+from billflow.operators.joins import lookup
+from billflow.plans.maintenance import stage_refused
+from billflow.schemas import CATEGORIES, FACTS, FIXES, MERCHANTS
 from billflow.sources.store import Change
 from billflow.streaming.sink import Destination, feed_store
 from billflow.workspace import materialize
@@ -15,13 +18,20 @@ from billflow.workspace import materialize
 def follow_fixes(fixes: DataFrame, destination: Destination) -> StreamingQuery:
     """Correct the store after each batch of fixes.
 
-    The store keeps all fixes received so far, and each batch is judged together with them, so a
-    late fix with a lower id undoes nothing.
+    The store keeps all fixes received so far. A row is updated only where a fix of the batch
+    beats all of those, so a late fix with a lower id undoes nothing.
     """
 
     def stage(change: Change, batch: DataFrame) -> None:
-        arrived = materialize(batch)
+        store, arrived = change.store, materialize(batch)
+        received = store.read(FIXES).unionByName(arrived)
+        for table, correct in [(MERCHANTS, correct_merchants), (FACTS, correct_facts)]:
+            # The stored categories decide nothing here, and reading them would cost a join.
+            targets = store.read(table).withColumn("category_id", F.expr("bigint(NULL)"))
+            reached = correct(targets, received, store.read(CATEGORIES)).where("fix_id IS NOT NULL")
+            won = lookup(reached, arrived.select("fix_id"), "fix_id", "semi")
+            change.update(table, "category_id", won)
         change.append(FIXES, arrived)
-        stage_fixes(change, change.store.read(FIXES).unionByName(arrived))
+        stage_refused(change, arrived)
 
     return feed_store(fixes, destination, stage)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from billflow.sources.store import Change, Store
 from billflow.workspace import scratch_scope
@@ -23,6 +23,11 @@ class Destination:
     checkpoint: str
     until_idle: bool = False
 
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        if self.until_idle:
+            writer = writer.trigger(availableNow=True)
+        return writer.start(checkpointLocation=self.checkpoint)
+
 
 def feed_store(
     stream: DataFrame,
@@ -49,7 +54,4 @@ def feed_store(
             change.mark_batch(stream_id, batch_id)
             change.commit()
 
-    writer = stream.writeStream.foreachBatch(commit_batch).outputMode(output_mode)
-    if destination.until_idle:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=destination.checkpoint)
+    return destination.start(stream.writeStream.foreachBatch(commit_batch).outputMode(output_mode))

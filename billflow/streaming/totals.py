@@ -90,7 +90,8 @@ def track_category_totals(
             )
         )
         change.append(_LEDGER, changed)
-        moves = changed.selectExpr(*values, "stack(2, main_cat, 1, former_cat, -1) (main_cat, sign)")
+        into_and_out_of = "stack(2, main_cat, 1, former_cat, -1) AS (main_cat, sign)"
+        moves = changed.selectExpr(*values, into_and_out_of)
         _adjust(change, CATEGORY_TOTALS, moves.where("main_cat IS NOT NULL"))
 
     records = with_month(valid_records(bill))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from billflow.operators.classify import Classifier
-from billflow.plans.exports import stage_files, unlogged
+from billflow.plans.exports import load_files, stage_files, unlogged
 from billflow.plans.load import DEFAULT_OPTIONS, LoadOptions
 from billflow.sources.csv_statements import csv_records
-from billflow.sources.export_files import stream_exports
-from billflow.sources.store import Change
+from billflow.sources.export_files import read_exports, stream_exports
+from billflow.sources.store import Change, Store
 from billflow.streaming.sink import Destination, feed_store
 
 FILES_PER_BATCH = 100_000
@@ -35,3 +37,27 @@ def watch_exports(
         stage_files(change, csv_records(unlogged(files, change.store)), classifier, options)
 
     return feed_store(stream_exports(spark, watched, files_per_batch), destination, stage)
+
+
+def poll_exports(
+    spark: SparkSession,
+    watched: str,
+    destination: Destination,
+    classifier: Classifier,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    seconds: int = 60,
+) -> StreamingQuery:
+    """Like `watch_exports`, for folders in which files are written in place or saved again.
+
+    Every `seconds` the folders are compared with the load log, and each version of a file that
+    has been left alone for that long is loaded as an arrival of its own.
+    """
+
+    def load_settled(tick: DataFrame, tick_id: int) -> None:
+        settled = datetime.now(UTC).replace(tzinfo=None) - timedelta(seconds=seconds)
+        files = read_exports(spark, watched).where(f"arrived_at <= TIMESTAMP_NTZ '{settled}'")
+        load_files(files, Store(spark, destination.store), classifier, options)
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    writer = ticks.writeStream.foreachBatch(load_settled)
+    return destination.start(writer.trigger(processingTime=f"{seconds:d} seconds"))

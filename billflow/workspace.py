@@ -40,27 +40,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/billflow/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A `new_folder` that lasts until the enclosing `scratch_scope`, or the application, ends."""
+    folder = new_folder(spark, "scratch")
+    made, location = _scope.get(), Location(spark, folder)
+    if made is None:
+        location.make_folder()
+        location.remove_at_exit()
+    else:
+        made.append(location)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table under the shared root and read it back.
+    """Compute `rows` once into a Parquet table in a `scratch_folder`, and read it back.
 
     This cuts lineage in a way that outlives any executor, freezes results that must not be
-    computed twice, and gives later joins a measured size instead of an estimate. The table is
-    removed at the end of the enclosing `scratch_scope`, or else when the application exits.
+    computed twice, and gives later joins a measured size instead of an estimate. Unlike a
+    checkpoint, the table also lets each later step read only the columns that it needs.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    made = _scope.get()
-    if made is None:
-        Location(spark, folder).remove_at_exit()
-    else:
-        made.append(Location(spark, folder))
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables materialized inside the block, so long-running jobs do not pile them up."""
+    """Remove the scratch folders made inside the block, so that long jobs do not pile them up."""
     made: list[Location] = []
     token = _scope.set(made)
     try:
@@ -76,15 +83,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame, *keys: Column | str, source: DataFrame | None = None) -> DataFrame:
+def spread(
+    rows: DataFrame, *keys: Column | str, source: DataFrame | None = None, core_megabytes: int = 16
+) -> DataFrame:
     """Deal rows out to all cores by `keys` if their `source` is too small to keep them busy.
 
-    A large source already has more splits than there are cores and is not shuffled.
+    Small means under `core_megabytes` per core. A larger source has splits enough and is not
+    shuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if estimated_bytes(rows if source is None else source) >= cores * split_bytes:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows if source is None else source) >= cores * core_megabytes * 2**20:
         return rows
     return rows.repartition(cores, *keys)
 

@@ -14,13 +14,17 @@ from billflow import schemas
 from billflow.taxonomy import DEFAULT_TAXONOMY
 from tests.helpers import csv_statement, record, write_table, xlsx_statement
 
+WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
+
 NAMES = [
-    *("北门面馆", "北门面馆二店", "北门面馆&晨光超市", "晨光超市", " 晨光超市", "晨光超市　"),
-    *("Café Été", "cafe ete", "CAFÉ ÉTÉ", "Café Ete", "Café  Été", "Café\xa0Été"),
-    *("青丝造型会员店", "同学银行", "云海酒店", "云海酒店(南)", "云海酒店（南）", "无名小铺", "飞驰单车"),
+    *("北门面馆", "北门面馆二店", "北门面馆&晨光超市"),
+    *("晨光超市", " 晨光超市", f"晨光超市{WIDE_SPACE}"),
+    *("Café Été", "cafe ete", "CAFÉ ÉTÉ", "Cafe\N{COMBINING ACUTE ACCENT} Ete"),
+    *("Café  Été", "Café\xa0Été", "青丝造型会员店", "同学银行"),
+    *("云海酒店", "云海酒店(南)", "云海酒店（南）", "无名小铺", "飞驰单车"),
     *("100%_[a-z]*\\", '老"铺",总店', "🌙夜市🏮", "🌙夜市🏮分店", "two\nlines", "aaaa", "aaaaaaa"),
     *("", " ", "/", "ab", "a*", "a.", "面", "...", "abc", "none", "长" * 128, "🌙" * 128),
-    *(f"{stem}{kind}" for stem in ("青禾", "Ôrvel", "ORVEL") for kind in ("", " Inn", "书屋", "车行")),
+    *(stem + kind for stem in ("青禾", "Ôrvel", "ORVEL") for kind in ("", " Inn", "书屋", "车行")),
 ]
 LABELS = [*DEFAULT_TAXONOMY.labels, "医疗"]
 NUMBERS = [f"{n:028d}" for n in range(150)]
@@ -28,11 +32,12 @@ NUMBERS = [f"{n:028d}" for n in range(150)]
 ODD_TIMES = [None, "", " ", "2025", "2025-02-29 10:00:00", "2025-01-01 24:00:00"]
 ODD_TIMES += ["2025-01-01T10:00:00", "2025-01-01 10:00:00\n", "0000-01-01 00:00:00"]
 ODD_TIMES += ["2024-02-29 23:59:59", "2025-09-07 00:30:00", "２０２５-01-01 10:00:00"]
-GOOD_AMOUNTS = ["5", "5.00", "9.5", "1,234.50", "+.005", "-2.675", "7.", "　 0\t", "99999999.99"]
+GOOD_AMOUNTS = ["5", "5.00", "9.5", "1,234.50", "+.005", "-2.675", "7."]
+GOOD_AMOUNTS += [f"{WIDE_SPACE} 0\t", "99999999.99"]
 BAD_AMOUNTS = [None, "", "¥10", "1e3", "NaN", ".", "1.2.3", "- 1", "99999999.995", "１２", "1 0"]
 
-REPLIES = [None, "", " 餐饮\n", '"交通"', '" 餐饮 "', '" 购物 "，因为', "分类：餐饮", "餐饮.", "医疗"]
-REPLIES += ["住宿：宾馆。", "理财　,x\ny", "其他"]
+REPLIES = [None, "", " 餐饮\n", '"交通"', '" 餐饮 "', '" 购物 "，因为', "分类：餐饮", "餐饮."]
+REPLIES += ["医疗", "住宿：宾馆。", f"理财{WIDE_SPACE},x\ny", "其他"]
 
 BROKEN_PROPOSALS = [None, "", "```", "```json {} ```", "[]", "null", "{'餐饮': {}}", '{"a": 1,}']
 BROKEN_PROPOSALS += ['{"a": NaN}', "{} and more", '{"餐饮": {"keywords": null}}', '{"餐饮": {"keyw']
@@ -102,7 +107,8 @@ class _Draws(random.Random):
             rows.append((file_id, 19, "inbox/sparse", self.arrival(), *fields))
         for n, second in enumerate([0, 0, 0, 60, 121, 180]):
             time = datetime(2025, 9, 6, 23, 59, 30) + timedelta(seconds=second)
-            rows.append((50, 19 + n, "inbox/burst", datetime(2026, 1, 1), *record(f"8{n}", time=str(time))))
+            fields = record(f"8{n}", time=str(time))
+            rows.append((50, 19 + n, "inbox/burst", datetime(2026, 1, 1), *fields))
         return rows + self.choices(rows, k=60)
 
     def export_files(self):
@@ -118,7 +124,7 @@ class _Draws(random.Random):
                 content = self.choice([content, content.rstrip(), b"\xef\xbb\xbf" + content])
             # Damaged on purpose: missing, empty, not UTF-8, and cut off inside a quoted field.
             content = self.mostly([content], [None, b"", b"\xff\xfe", content[:16]], 0.2)
-            name = self.mostly(["微信支付账单(1)", "微信支付账单(2)", "微信支付账单🌙"], ["~$微信支付账单"])
+            name = self.mostly([f"微信支付账单{n}" for n in "1２🌙"], ["~$微信支付账单"])
             folder = f"inbox/{self.randrange(14)}"
             files.append((file_id, folder, name + extension, self.arrival(), content))
         return files
@@ -160,10 +166,12 @@ class _Draws(random.Random):
         return [(3 * n, *self.fact_values(masked(number))) for n, number in enumerate(numbers)]
 
     def curated(self):
+        faults = [(0, None), (2, None), (6, None), (6, "x" * 33), (9, "x" * 257)]
         entries = []
         for entry_id in range(80):
-            values = self.fact_values(self.choice([masked(self.choice(NUMBERS)), "a", "A", "a ", ""]))
-            place, odd = self.choice([(0, None), (2, None), (6, None), (6, "x" * 33), (9, "x" * 257)])
+            hashes = [masked(self.choice(NUMBERS)), "a", "A", "a ", ""]
+            values = self.fact_values(self.choice(hashes))
+            place, odd = self.choice(faults)
             values[place] = self.mostly([values[place]], [odd], 0.2)
             entries.append((entry_id, *values))
         return entries
@@ -183,11 +191,12 @@ class _Draws(random.Random):
         ]
 
     def rules(self):
-        keywords = ["北门面馆", "面馆", "超市", "Café", "cafe ete", "%_[", ".*", "🌙夜", "aaaaa", "酒"]
-        keywords += ["云海酒店(南)", "同学银行", "造型会员", '"铺",', "\\", "o\nl", "Ôrvel Inn", "a ]"]
+        keywords = ["北门面馆", "面馆", "超市", "Café", "cafe ete", "%_[", ".*", "🌙夜", "aaaaa"]
+        keywords += ["酒", "云海酒店(南)", "同学银行", "造型会员", '"铺",', "\\", "o\nl"]
+        keywords += ["Ôrvel Inn", "a\N{LINE SEPARATOR}]"]
         chosen = keywords + self.choices(keywords, k=8)
         return [
-            (rank, keyword, self.choice(LABELS), self.choice([None, "综合"]), self.choice([None, 1]))
+            (rank, keyword, *map(self.choice, [LABELS, [None, "综合"], [None, 1]]))
             for rank, keyword in zip(self.sample(range(-20, 99), len(chosen)), chosen)
         ]
 
@@ -200,7 +209,7 @@ class _Draws(random.Random):
         for label in self.choices(LABELS, k=5):
             entry = self.mostly([{"keywords": self.choices(keywords, k=4) * 2}], [{}, [], "x"])
             members.append(json.dumps({label: entry}, ensure_ascii=self.random() < 0.5)[1:-1])
-        wrapping = self.choice(["{}", "　{}\n", "```json\n{}\n``` thanks", " ```\n{}"])
+        wrapping = self.choice(["{}", WIDE_SPACE + "{}\n", "```json\n{}\n``` thanks", " ```\n{}"])
         return wrapping.format("{" + ", ".join(members) + "}")
 
     def proposals(self):

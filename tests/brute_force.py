@@ -169,7 +169,8 @@ class Proposals:
         claims = defaultdict(list)
         for _, label, _, keyword, verdict in self.screened(self.final):
             if verdict == "kept":
-                claims[keyword].append(((3, self.taxonomy[label]["conflict_rank"]), label, "proposal"))
+                rank = (3, self.taxonomy[label]["conflict_rank"])
+                claims[keyword].append((rank, label, "proposal"))
         for pin in self.pins:
             if pin["main_cat"] in self.taxonomy:
                 claims[pin["keyword"]].append(((2, -pin["pin_id"]), pin["main_cat"], "pin"))

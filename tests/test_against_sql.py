@@ -1,11 +1,8 @@
 """Every query that has a plain SQL statement returns exactly what that statement does."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-from billflow import queries
+from billflow.queries import named_queries
 from billflow.queries.sql import plain_sql, stated_in_sql
 from tests.helpers import assert_same_rows, duck
 
@@ -20,18 +17,10 @@ SIZE_DEPENDENT = [
 ]
 
 
-def find_query(name):
-    listed = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    modules = (importlib.import_module(module.name) for module in listed)
-    found = ((module.__name__, getattr(module, name, None)) for module in modules)
-    (query,) = (query for home, query in found if query and query.__module__ == home)
-    return query
-
-
 def check(spark, name, data_dir):
     connection = duck(data_dir)
     expected = connection.sql(plain_sql(name))
-    result = find_query(name)(spark, data_dir)
+    result = named_queries()[name](spark, data_dir)
     assert result.columns == expected.columns
     rows = expected.fetchall()
     assert rows, "the tables give this query nothing to show"

@@ -65,6 +65,14 @@ def test_normalize_rules(spark, data_dir, proposals):
     assert_same_rows(dictionary.normalize_rules(spark, data_dir), expected)
 
 
+def test_rule_counts(spark, data_dir, proposals):
+    kept = Counter(label for label, _ in proposals.dictionary().values())
+    screened = proposals.screened(proposals.final)
+    dropped = Counter(row[1] for row in screened if row[-1] in ("noise", "not_merchant"))
+    expected = [(label, kept[label], dropped[label]) for label in proposals.taxonomy]
+    assert_same_rows(dictionary.rule_counts(spark, data_dir), expected)
+
+
 def test_regenerate_rules(spark, data_dir, proposals):
     assert len(proposals.final) == len(proposals.batches)
     expected = [
@@ -82,7 +90,7 @@ def test_rule_change_impact(spark, data_dir, proposals, rules):
     )
     moves = {
         merchant["peer_id"]: tuple(
-            next((label for keyword, label in listed if keyword in merchant["original_name"]), "none")
+            next((label for text, label in listed if text in merchant["original_name"]), "none")
             for listed in (old, new)
         )
         for merchant in read_rows(data_dir, MERCHANTS)
@@ -99,8 +107,8 @@ def test_rules_file_round_trip(spark, data_dir, rules):
     for rule in rules:
         by_label.setdefault(rule["main_cat"], []).append(rule)
     entries = [
-        (category_pos, place, label, listed[0]["sub_cat"], listed[0]["is_essential"], rule["keyword"])
-        for category_pos, (label, listed) in enumerate(by_label.items(), start=1)
+        (n, place, label, listed[0]["sub_cat"], listed[0]["is_essential"], rule["keyword"])
+        for n, (label, listed) in enumerate(by_label.items(), start=1)
         for place, rule in enumerate(listed, start=1)
     ]
     expected = [(rank, *entry) for rank, entry in enumerate(entries, start=1)]
