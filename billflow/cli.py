@@ -184,8 +184,8 @@ def _merge_merchants(spark: SparkSession, args: Namespace) -> None:
 
 @_command("compact", "store")
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the star schema with its updates folded in, which makes reading it cheaper."""
-    existing_store(spark, args.store).compact(*STAR_TABLES)
+    """Rewrite the tables with their updates folded in, which makes reading them cheaper."""
+    existing_store(spark, args.store).compact(*STAR_TABLES, schemas.LOAD_LOG, schemas.QUARANTINE)
 
 
 @_command("query", "name", "tables", "--save")

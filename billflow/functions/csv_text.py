@@ -18,7 +18,7 @@ _QUOTE = rf'{QUOTED_RUN}|(?<=[^,\n])"'
 OUTSIDE_QUOTES = rf'(?:[^"]++|{_QUOTE})*+'
 
 _RECORD = rf'\G(?!\z)((?:[^"\r\n]++|{_QUOTE}|\r(?!\n))*+)(?:\r?\n|\z)'
-_FIELD = rf"(?:{QUOTED_RUN})?+[^,]*+"
+_FIELD = rf"\G((?:{QUOTED_RUN})?+[^,]*+),"
 _QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
 _NEEDS_QUOTES = r'[",\r\n]'
 
@@ -42,16 +42,14 @@ def split_records(text: str) -> Column:
 
 def split_fields(record: str) -> Column:
     """The values of a record's fields."""
-    written = rf"regexp_extract_all({record} || ',', r'\G({_FIELD}),', 1)"
-    values = f"transform({written}, field -> {_value('field')})"
+    values = f"transform({_as_written(record)}, field -> {_value('field')})"
     return F.expr(f"""IF(contains({record}, '"'), {values}, split({record}, ','))""")
 
 
-def leading_fields(record: str, count: int) -> Column:
-    """The start of a record up to the end of its field number `count`, or all of a shorter one."""
-    with_quotes = rf"regexp_extract({record}, r'\A{_FIELD}(?:,{_FIELD}){{0,{count - 1}}}+', 0)"
-    without = f"substring_index({record}, ',', {count})"
-    return F.expr(f"""IF(contains({record}, '"'), {with_quotes}, {without})""")
+def cut_at_fields(record: str, count: int) -> Column:
+    """Pieces that commas join back into the record; the first `count` are its fields as written."""
+    plain = f"split({record}, ',', {count + 1})"
+    return F.expr(f"""IF(contains({record}, '"'), {_as_written(record)}, {plain})""")
 
 
 def field_value(field: str) -> Column:
@@ -73,6 +71,10 @@ def join_fields(values: str) -> Column:
     )
 
 
+def _as_written(record: str) -> str:
+    return f"regexp_extract_all({record} || ',', r'{_FIELD}', 1)"
+
+
 def _value(field: str) -> str:
     inside, after = (f"regexp_extract({field}, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
     return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"') || {after}, {field})"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billflow.workspace import estimated_bytes
+from billflow.workspace import estimated_bytes, id_columns
 
 MAX_FREQUENT_KEYS = 1000
 
@@ -46,9 +46,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
         return rows.join(table, key, how)
 
     # A task that is run again must deal its rows out the same way, so nothing here is random.
-    # Ids tell rows apart without reading any text, and the partition separates exact copies.
-    ids = [name for name, sql_type in rows.dtypes if sql_type == "bigint"]
-    dealt = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(salts))
+    # The partition separates rows that are exact copies.
+    dealt = F.pmod(F.hash(F.spark_partition_id(), *id_columns(rows)), F.lit(salts))
     salted = rows.withColumn("_salt", F.when(is_hot, dealt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

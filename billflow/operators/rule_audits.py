@@ -15,7 +15,7 @@ from billflow.operators.joins import lookup
 from billflow.operators.reports import with_month
 from billflow.operators.rules import uncovered_merchants
 from billflow.operators.substrings import find_keywords
-from billflow.taxonomy import CATCH_ALL, Taxonomy
+from billflow.taxonomy import Taxonomy
 from billflow.workspace import materialize, spread
 
 
@@ -87,7 +87,7 @@ def rule_change_impact(
     taxonomy: Taxonomy,
 ) -> DataFrame:
     """Merchants and spending by their label now and under a rebuilt dictionary."""
-    place = place_in(F.col("main_cat"), [*taxonomy.labels, CATCH_ALL])
+    place = place_in(F.col("main_cat"), taxonomy.dictionary_labels)
     columns = ("rule_rank", "keyword", "main_cat")
     old = old_rules.selectExpr(*columns, "false AS is_new")
     new = new_rules.withColumn("rule_rank", place).selectExpr(*columns, "true AS is_new")
@@ -169,7 +169,7 @@ def mine_keyword_fragments(
 ) -> DataFrame:
     """Name fragments of 2 to 4 code points that nearly always mean one category."""
     return (
-        join_categories(spread(merchants, "peer_id"), categories)
+        join_categories(spread(merchants), categories)
         .select("main_cat", F.explode(fragments("original_name", 2, 4)).alias("fragment"))
         .groupBy("fragment", "main_cat")
         .agg(F.expr("count(*) AS hits"))

@@ -113,7 +113,7 @@ def normalize_rules(
 
 def complete_taxonomy(spark: SparkSession, taxonomy: Taxonomy) -> DataFrame:
     """The category headings of a rebuilt dictionary: every label, with keywords or not."""
-    labels = F.posexplode(F.lit(taxonomy.labels).cast("array<string>"))
+    labels = F.posexplode(F.lit(taxonomy.dictionary_labels))
     return spark.range(1, numPartitions=1).select(
         labels.alias("place", "main_cat"),
         F.lit(REBUILT_SUB_CAT).alias("sub_cat"),

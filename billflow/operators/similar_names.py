@@ -26,7 +26,7 @@ def similar_names(merchants: DataFrame, threshold: float = 0.7) -> DataFrame:
     points = "transform(regexp_extract_all(lower(original_name), '(?s).', 0), text -> ascii(text))"
     grams = "transform(slice(points, 2, size(points)), (next, n) -> points[n] * 1114112L + next)"
     members = materialize(
-        spread(merchants, "peer_id")
+        spread(merchants)
         .selectExpr("peer_id", f"{points} AS points")
         .selectExpr("peer_id", f"sort_array(array_distinct({grams})) AS grams")
     ).where("size(grams) > 0")
@@ -77,7 +77,7 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
         wanted = f"CASE WHEN {size} <= 16 THEN 3 WHEN {size} <= 48 THEN 2 ELSE 1 END"
         return f"least({wanted}, {_at_least(with_larger, size)})"
 
-    sets = spread(sets, "set_id")
+    sets = spread(sets)
     partner_sizes = f"sequence({_at_least(with_any, 'size')}, size)"
     partner_depths = f"explode(array_distinct(transform({partner_sizes}, n -> {depth('n')})))"
     larger = _keys(sets, partner_depths, with_any, "a")

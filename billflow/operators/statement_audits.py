@@ -29,12 +29,15 @@ _SAME_CHARGE = ("folder", "counterparty", "amount")
 def ingest_counts(records: DataFrame, facts: DataFrame) -> DataFrame:
     """Account for each file's judged records as blank, rejected, stored, repeated or new."""
     once = materialize(distinct_records(records, "arrived_at", "verdict", "trans_hash"))
-    stored = facts.selectExpr("trans_hash", "true AS stored").distinct()
-    marked = lookup(once, stored, "trans_hash")
-    firsts = first_per_transaction(marked.where(f"{IS_VALID} AND stored IS NULL"))
-    # The first records join the count as extra rows without a verdict.
+    firsts = materialize(
+        first_per_transaction(once.where(IS_VALID))
+        .join(facts.selectExpr("trans_hash", "true AS stored").distinct(), "trans_hash", "left")
+        .select("trans_hash", "file_id", "stored")
+    )
+    # The first records of new transactions join the count as extra rows without a verdict.
     return (
-        marked.unionByName(firsts, allowMissingColumns=True)
+        lookup(once, firsts.where("stored").drop("file_id"), "trans_hash")
+        .unionByName(firsts.where("stored IS NULL"), allowMissingColumns=True)
         .groupBy("file_id")
         .agg(
             F.expr("count(verdict) AS processed"),

@@ -57,9 +57,11 @@ def _find_by_shuffle(rows: DataFrame, text: str, keywords: DataFrame) -> DataFra
     index = materialize(_index(keywords))
     widths = [width for (width,) in index.selectExpr("length(_anchor)").distinct().collect()]
     hashed = rows.withColumn("_row", F.xxhash64(*rows.columns))
-    positions = _anchors(hashed, text, [width for width in widths if width])
+    anchors = _anchors(hashed, text, [width for width in widths if width])
+    # Spark would size the positions by the rows they come from, and might broadcast them.
+    positions = anchors.select("_row", "_start", "_anchor").hint("merge")
     pieces = (
-        lookup(positions.select("_row", "_start", "_anchor"), index, "_anchor", "inner")
+        lookup(positions, index, "_anchor", "inner")
         .join(hashed, "_row")
         .selectExpr("*", "explode(_lengths) AS _length")
         .where(f"_start + _length - 1 <= length({text})")

@@ -30,6 +30,8 @@ from billflow.workspace import materialize, run_together, scratch_scope
 
 log = logging.getLogger(__name__)
 
+KNOWN_NAMES = Table("known_names", {"original_name": "STRING", "merchants": "BIGINT"})
+
 UNUSABLE_REPLIES = Table("unusable_replies", {**PROPOSALS.columns, "outcome": "STRING"})
 
 DROPPED_KEYWORDS = Table(
@@ -56,7 +58,7 @@ class Regeneration:
 
 
 def findings(spark: SparkSession, dictionary_location: str) -> Store:
-    """Where the latest run left its `UNUSABLE_REPLIES` and `DROPPED_KEYWORDS`."""
+    """Where the latest run left its `KNOWN_NAMES`, `UNUSABLE_REPLIES` and `DROPPED_KEYWORDS`."""
     return Store(spark, f"{dictionary_location}/findings")
 
 
@@ -112,6 +114,7 @@ def regenerate_rules(
 
         dropped = dropped_keywords(grounded)
         notes = findings(spark, dictionary_location).begin()
+        notes.replace(KNOWN_NAMES, distinct_merchants(merchants))
         notes.replace(UNUSABLE_REPLIES, parsed.where("outcome != 'usable'"))
         notes.replace(DROPPED_KEYWORDS, dropped)
         first_dropped = dropped_keyword_sample(dropped)

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from billflow.functions.money import total
@@ -104,17 +103,35 @@ def unlogged(files: DataFrame, store: Store) -> DataFrame:
     return with_extension(files, ".csv").join(store.read(LOAD_LOG), "file_id", "anti")
 
 
-def waves(files: DataFrame, size: int) -> Iterator[DataFrame]:
-    """Cut files into groups of at most `size`, in order of arrival."""
-    count = files.count()
-    if count <= size:
-        yield from [files] if count else []
-        return
+def waves(files: DataFrame, size: int) -> list[DataFrame]:
+    """Cut files into groups of at most `size`, in order of arrival.
+
+    A wave is a range of arrivals, so the content of earlier and later files is not even read.
+    """
     order = ["arrived_at", "file_id"]
-    numbered = number_rows(files.select(*order), order, "place")
-    for done in range(0, count, size):
-        wave = numbered.where(f"place BETWEEN {done + 1} AND {done + size}")
-        yield files.join(wave, "file_id", "semi")
+    arrival = f"struct({', '.join(order)})"
+    ends = [
+        F.expr(f"struct(string({end}({arrival}).arrived_at), {end}({arrival}).file_id)")
+        for end in ("min", "max")
+    ]
+    count, *whole = files.agg(F.count("*"), *ends).first()
+    ranges = [whole] if count else []
+    if count > size:
+        numbered = number_rows(files.select(*order), order, "place", after=-1)
+        by_wave = numbered.groupBy(F.expr(f"place DIV {size:d}")).agg(*ends)
+        ranges = [wave[1:] for wave in sorted(by_wave.collect())]
+
+    def arriving(first: Row, last: Row) -> DataFrame:
+        since, until = (f"TIMESTAMP_NTZ '{time}'" for time, _ in (first, last))
+        return files.where(
+            f"""
+            arrived_at BETWEEN {since} AND {until}
+            AND (arrived_at > {since} OR file_id >= {first[1]}L)
+            AND (arrived_at < {until} OR file_id <= {last[1]}L)
+            """
+        )
+
+    return [arriving(first, last) for first, last in ranges]
 
 
 def load_files(

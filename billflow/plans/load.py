@@ -64,7 +64,7 @@ def ingest_bills(
 
     Numbers are masked before anything is written, intermediate tables included.
     """
-    raw = spread(project_bill(bill, options.keep_notes), "file_id", "row_no")
+    raw = spread(project_bill(bill, options.keep_notes))
     with scratch_scope():
         change = store.begin()
         merge_records(change, materialize(conform_transactions(raw)), classifier, options)

@@ -40,7 +40,7 @@ def publish_owner_reports(bill: DataFrame, classifier: Classifier, location: str
     folder reads a single row group, without a directory for each of millions of owners.
     """
     values = ("trade_time", "amount", "direction")
-    valid = valid_records(spread(bill, "file_id", "row_no"))
+    valid = valid_records(spread(bill))
     records = valid.select(*INPUT_ORDER, *values, "folder", "trans_hash", "counterparty")
     transactions = collapse_transactions(label_records(records, classifier), values, ["folder"])
     reports = owner_monthly_reports(transactions)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.ml import PipelineModel
@@ -16,33 +17,40 @@ from billflow.operators.learning import (
     with_payment_tokens,
     with_roles,
 )
+from billflow.sources.filesystem import Location
 from billflow.workspace import materialize, run_together, spread
 
 log = logging.getLogger(__name__)
 
 
 def learn_merchant_categories(
-    merchants: DataFrame, categories: DataFrame, model_location: str
+    merchants: DataFrame, categories: DataFrame, output: str
 ) -> DataFrame:
-    """Learn categories from names, save the model to a new folder, and score every merchant."""
-    named = spread(merchants.select("peer_id", "original_name", "category_id"), "peer_id")
+    """Learn categories from names and score every merchant.
+
+    The new folder `output` receives the `model` and its accuracy on the held-out merchants.
+    """
+    named = spread(merchants.select("peer_id", "original_name", "category_id"))
     rows = with_name_tokens(with_roles(named, "peer_id", categories))
     model = train(rows)
     predicted = predict(rows.select("peer_id", "role", "known_cat", "tokens"), model)
-    saving = [] if model is None else [lambda: model.save(model_location)]
-    return run_together(merchants.sparkSession, lambda: _evaluated(predicted, "names"), *saving)[0]
+    saving = [] if model is None else [lambda: model.save(f"{output}/model")]
+    return run_together(merchants.sparkSession, lambda: _evaluated(predicted, output), *saving)[0]
+
 
+def learn_transaction_categories(facts: DataFrame, categories: DataFrame, output: str) -> DataFrame:
+    """Learn categories from how facts were paid, and score the held-out and uncategorised ones.
 
-def learn_transaction_categories(facts: DataFrame, categories: DataFrame) -> DataFrame:
-    """Learn categories from how facts were paid, and score the held-out and uncategorised ones."""
-    rows = with_payment_tokens(with_roles(facts, "trans_id", categories))
+    The new folder `output` receives the accuracy on the held-out facts.
+    """
+    rows = with_payment_tokens(with_roles(spread(facts), "trans_id", categories))
     unseen = rows.where("role != 'train'").select("trans_id", "role", "known_cat", "tokens")
-    return _evaluated(predict(unseen, train(rows)).drop("confidence"), "payments")
+    return _evaluated(predict(unseen, train(rows)).drop("confidence"), output)
 
 
-def saved_model(model_location: str) -> Model:
+def saved_model(location: str) -> Model:
     """A saved name classifier as the model that a load consults where no rule matches."""
-    model = PipelineModel.load(model_location)
+    model = PipelineModel.load(f"{location}/model")
 
     def answer(names: DataFrame) -> DataFrame:
         predicted = predict(with_name_tokens(names, "counterparty"), model)
@@ -51,8 +59,9 @@ def saved_model(model_location: str) -> Model:
     return answer
 
 
-def _evaluated(predicted: DataFrame, learned_from: str) -> DataFrame:
+def _evaluated(predicted: DataFrame, output: str) -> DataFrame:
     predicted = materialize(predicted)
-    test_rows, accuracy = held_out_accuracy(predicted).first()
-    log.info("categories from %s: accuracy %s on %d test rows", learned_from, accuracy, test_rows)
+    accuracy = json.dumps(held_out_accuracy(predicted).first().asDict())
+    Location(predicted.sparkSession, f"{output}/accuracy.json").write_text(accuracy)
+    log.info("held-out accuracy: %s", accuracy)
     return predicted

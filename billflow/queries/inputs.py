@@ -45,7 +45,7 @@ class Inputs:
 
     @cached_property
     def valid(self) -> DataFrame:
-        return valid_records(spread(self.bill, "file_id", "row_no"))
+        return valid_records(spread(self.bill))
 
     @cached_property
     def taxonomy(self) -> Taxonomy:

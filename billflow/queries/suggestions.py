@@ -43,7 +43,8 @@ def learn_merchant_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_transaction_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for each uncategorised or held-out fact, from how and when it was paid."""
     inputs = Inputs(spark, data_dir)
-    return learn_transaction_categories(inputs.facts, inputs.categories)
+    location = new_folder(spark, "payment-model")
+    return learn_transaction_categories(inputs.facts, inputs.categories, location)
 
 
 def suggest_display_names(spark: SparkSession, data_dir: str) -> DataFrame:

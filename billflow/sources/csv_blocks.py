@@ -2,7 +2,7 @@
 
 Whether a line break ends a record depends on all the quotes before it, so a file cannot be cut
 just anywhere. A quick streaming pass finds cuts between records and counts the records before
-each; the blocks are then read and parsed in parallel. No task holds more than a block.
+each; the blocks are then read and parsed in parallel.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def _find_blocks(file: BinaryIO, block_bytes: int) -> list[tuple[int, int, int,
     file.seek(start)
     blocks, rows, pending, more = [], 0, b"", True
     while more:
-        more = file.read(block_bytes)
+        more = file.read(max(block_bytes, len(pending)))
         pending += more
         cut = pending.rfind(b"\n") + 1 if more else len(pending)
         has_quotes = b'"' in pending
@@ -63,7 +64,8 @@ def _find_blocks(file: BinaryIO, block_bytes: int) -> list[tuple[int, int, int,
         if block:
             blocks.append((start, cut, rows, None))
         start += cut
-        rows += (quoted.sub(b"", block) if has_quotes else block).count(b"\n")
+        unquoted = quoted.sub(b"", block) if has_quotes else block
+        rows += int(np.count_nonzero(np.frombuffer(unquoted, np.uint8) == ord("\n")))
     return blocks or [(0, 0, 0, None)]
 
 

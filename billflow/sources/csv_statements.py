@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billflow.functions.csv_text import (
+    cut_at_fields,
     ends_inside_quotes,
     field_value,
-    leading_fields,
     split_fields,
     split_records,
 )
@@ -49,7 +49,7 @@ def _texts(files: DataFrame, block_bytes: int) -> DataFrame:
     """One `text` for each file, or one for each block of a large file in a drop folder."""
     statements = with_extension(files, ".csv")
     if "length" not in files.columns:
-        return _whole_texts(spread(statements, "file_id", core_megabytes=128))
+        return _whole_texts(spread(statements, core_megabytes=128))
     small, large = (statements.where(f"length {test} {block_bytes:d}") for test in ("<=", ">"))
     return _whole_texts(small).unionByName(read_in_blocks(large, block_bytes))
 
@@ -80,12 +80,13 @@ def scan_bill_csv(files: DataFrame) -> DataFrame:
 
 def mask_records(records: DataFrame) -> DataFrame:
     """Mask the transaction number in file records, and leave every other character as it is."""
-    mask = mask_identifier(field_value("number"))
-    masked = F.concat("before", F.lit(","), mask, F.expr("substr(rest, length(number) + 1)"))
+    place = BILL_FIELDS.index("trans_no")
+    mask = F.when(F.expr(IS_DATA), mask_identifier(field_value(f"get(pieces, {place})")))
+    before, after = f"slice(pieces, 1, {place})", f"slice(pieces, {place + 2}, size(pieces))"
+    masked = f"IF(mask IS NULL, record, concat_ws(',', {before}, mask, {after}))"
     return (
-        records.withColumn("before", leading_fields("record", BILL_FIELDS.index("trans_no")))
-        .withColumn("rest", F.expr("substr(record, length(before) + 2)"))
-        .withColumn("number", leading_fields("rest", 1))
-        .withColumn("record", F.coalesce(F.when(F.expr(IS_DATA), masked), "record"))
-        .drop("before", "rest", "number")
+        records.withColumn("pieces", cut_at_fields("record", place + 1))
+        .withColumn("mask", mask)
+        .withColumn("record", F.expr(masked))
+        .drop("pieces", "mask")
     )

@@ -59,10 +59,10 @@ def publish_lines(lines: DataFrame, location: str) -> str:
     One file has one writer, but it streams the lines and never holds the document in memory.
     """
     spark = lines.sparkSession
-    draft = f"{location}/draft-{uuid.uuid4().hex}"
+    draft = f"{location}/_draft-{uuid.uuid4().hex}"
     lines.coalesce(1).write.text(draft, compression="none")
-    (written,) = spark.read.text(draft).inputFiles()
+    (written,) = (name for name in Location(spark, draft).names() if name.startswith("part-"))
     path = edition_path(location, latest_edition(spark, location) + 1)
-    Location(spark, f"{draft}/{written.rpartition('/')[2]}").rename(path)
+    Location(spark, f"{draft}/{written}").rename(path)
     Location(spark, draft).remove()
     return path

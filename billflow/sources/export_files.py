@@ -50,7 +50,8 @@ def _is_archive(location: str) -> bool:
 
 def _as_exports(files: DataFrame, *extra: str) -> DataFrame:
     """A file that is saved again gets a new id. Arrival is its modification time in UTC."""
-    since_epoch = "INTERVAL 1 MICROSECOND * unix_micros(modificationTime)"
+    # Filters on `_metadata` take effect before a file is opened.
+    since_epoch = "INTERVAL 1 MICROSECOND * unix_micros(_metadata.file_modification_time)"
     return files.selectExpr(
         "xxhash64(path, modificationTime, length) AS file_id",
         "regexp_extract(path, '(?s)(.*)/') AS folder",

@@ -37,6 +37,10 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
+    def names(self) -> list[str]:
+        """The names in a small folder."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -48,7 +48,7 @@ def workbook_records(files: DataFrame) -> DataFrame:
     """
     workbooks = with_extension(files, ".xlsx").select(*FILE_COLUMNS, "content")
     return (
-        spread(workbooks, "file_id", core_megabytes=128)
+        spread(workbooks, core_megabytes=128)
         .mapInArrow(_decode, f"{FILE_DDL}, problem STRING, sheet ARRAY<ARRAY<STRING>>")
         .selectExpr(*FILE_COLUMNS, "problem", "posexplode_outer(sheet) AS (place, cells)")
         .withColumns({"row_no": F.expr("place + 1L"), "record": join_fields("cells")})

@@ -35,7 +35,7 @@ def backfill(
     shares = [number / instalments for number in range(1, instalments)]
     cuts = rows.select(F.approx_percentile(F.expr(order), [*shares, 1.0], 1000)).scalar()
     passed = " + ".join(["0", *(f"int({order} > cuts[{n}])" for n in range(len(shares)))])
-    placed = spread(rows, rows.columns[0]).withColumn("cuts", cuts)
+    placed = spread(rows).withColumn("cuts", cuts)
     placed = placed.selectExpr(*rows.columns, f"{passed} AS instalment")
     placed.write.partitionBy("instalment").parquet(f"{folder}/waiting")
 

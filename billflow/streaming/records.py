@@ -24,7 +24,12 @@ from billflow.sources.store import Change, Store
 from billflow.streaming.sink import Destination, feed_store
 from billflow.workspace import materialize
 
-BLANK_COUNTS = Table("blank_counts", {"folder": "STRING", "records": "BIGINT"})
+_BLANKS = Table(
+    "blank_records",
+    {"file_id": "BIGINT", "row_no": "BIGINT", "folder": "STRING", "verdict": "STRING"},
+)
+
+_SHELVES = [(CLEAN_RECORDS, IS_VALID), (QUARANTINE, IS_REJECTED), (_BLANKS, "verdict = 'blank'")]
 
 MERCHANT_QUEUE = Table(
     "merchant_queue",
@@ -40,32 +45,29 @@ MERCHANT_QUEUE = Table(
 def mask_and_validate(bill: DataFrame, destination: Destination) -> StreamingQuery:
     """Append valid records to the clean table and rejected ones to the quarantine, both masked.
 
-    A copy of a record is dropped however late it comes, so the state holds every record's key.
-    Large streams should keep that state in RocksDB.
+    A copy of a record is dropped however late it comes. The tables themselves are the memory for
+    that, so there is no stream state to grow, and a flood of copies is reduced before any shuffle.
     """
+    key = ["file_id", "row_no"]
 
     def stage(change: Change, batch: DataFrame) -> None:
-        records = materialize(batch)
-        blanks = records.where("verdict = 'blank'").groupBy("folder")
-        change.append(CLEAN_RECORDS, records.where(IS_VALID))
-        change.append(QUARANTINE, records.where(IS_REJECTED))
-        change.append(BLANK_COUNTS, blanks.agg(F.expr("count(*) AS records")))
+        records = materialize(batch.distinct())
+        late_copies = materialize(_received(change.store).select(*key).join(records, key, "semi"))
+        for table, belongs in _SHELVES:
+            change.append(table, records.where(belongs).join(late_copies, key, "anti"))
 
-    once = project_bill(bill).dropDuplicates(["file_id", "row_no"])
-    return feed_store(conform_transactions(once), destination, stage)
+    return feed_store(conform_transactions(project_bill(bill)), destination, stage)
 
 
 def verdict_counts(store: Store) -> DataFrame:
-    """What `mask_and_validate` has seen so far, per folder and verdict."""
-    clean = store.read(CLEAN_RECORDS).selectExpr("folder", "'valid' verdict", "1 records", "amount")
-    rejected = store.read(QUARANTINE).selectExpr("folder", "verdict", "1", "NULL")
-    blank = store.read(BLANK_COUNTS).selectExpr("folder", "'blank'", "records", "NULL")
-    return (
-        clean.union(rejected)
-        .union(blank)
-        .groupBy("folder", "verdict")
-        .agg(F.expr("sum(records) AS records"), F.expr(f"CAST(sum(amount) AS {MONEY}) AS amount"))
-    )
+    """What `mask_and_validate` has received so far, per folder and verdict."""
+    amount = F.expr(f"CAST(sum(amount) AS {MONEY}) AS amount")
+    return _received(store).groupBy("folder", "verdict").agg(F.expr("count(*) AS records"), amount)
+
+
+def _received(store: Store) -> DataFrame:
+    clean = store.read(CLEAN_RECORDS).selectExpr("*", "'valid' AS verdict")
+    return clean.unionByName(store.read(QUARANTINE), True).unionByName(store.read(_BLANKS), True)
 
 
 def queue_new_merchants(

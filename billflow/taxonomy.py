@@ -56,6 +56,11 @@ class Taxonomy:
     def labels(self) -> list[str]:
         return [category.main_cat for category in self.categories]
 
+    @property
+    def dictionary_labels(self) -> list[str]:
+        """The categories of a rebuilt dictionary, which always has the catch-all."""
+        return list(dict.fromkeys([*self.labels, CATCH_ALL]))
+
     @property
     def labels_by_conflict_rank(self) -> list[str]:
         ranked = sorted(self.categories, key=lambda c: (c.conflict_rank, c.main_cat))

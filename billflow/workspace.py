@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextvars
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -11,7 +12,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from billflow.sources.filesystem import Location
 
@@ -36,13 +37,19 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared root that nothing has used yet."""
+    """An unused path under the shared root, for a result that is kept. The path is logged."""
+    folder = _unused_path(spark, purpose)
+    logging.getLogger(__name__).info("%s: %s", purpose, folder)
+    return folder
+
+
+def _unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/billflow/{purpose}-{uuid.uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A `new_folder` that lasts until the enclosing `scratch_scope`, or the application, ends."""
-    folder = new_folder(spark, "scratch")
+    """A shared folder that lasts until the enclosing `scratch_scope`, or the application, ends."""
+    folder = _unused_path(spark, "scratch")
     made, location = _scope.get(), Location(spark, folder)
     if made is None:
         location.make_folder()
@@ -83,18 +90,21 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(
-    rows: DataFrame, *keys: Column | str, source: DataFrame | None = None, core_megabytes: int = 16
-) -> DataFrame:
-    """Deal rows out to all cores by `keys` if their `source` is too small to keep them busy.
+def id_columns(rows: DataFrame) -> list[str]:
+    """The 64-bit integer columns, which tell rows apart without any text having to be read."""
+    return [name for name, sql_type in rows.dtypes if sql_type == "bigint"]
+
+
+def spread(rows: DataFrame, core_megabytes: int = 16) -> DataFrame:
+    """Deal a scan's rows out to all cores if it is too small to keep them busy by itself.
 
-    Small means under `core_megabytes` per core. A larger source has splits enough and is not
+    Small means under `core_megabytes` per core. A larger scan has splits enough and is not
     shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows if source is None else source) >= cores * core_megabytes * 2**20:
+    if estimated_bytes(rows) >= cores * core_megabytes * 2**20:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores, *id_columns(rows))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

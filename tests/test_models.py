@@ -12,13 +12,7 @@ from billflow.operators.proposals import batch_names, build_prompts, review_rule
 from billflow.queries import classification, dictionary
 from billflow.queries.sql import plain_sql
 from billflow.schemas import MERCHANTS, PROPOSALS
-from billflow.sources.chat import (
-    KEY_VARIABLE,
-    NAME_SETTING,
-    URL_SETTING,
-    ChatEndpoint,
-    session_model,
-)
+from billflow.sources.chat import KEY_VARIABLE, NAME_SETTING, URL_SETTING, ChatEndpoint
 from billflow.taxonomy import DEFAULT_TAXONOMY
 from tests.helpers import assert_same_rows, duck, frame, rules_of, settings, tuples
 
@@ -67,9 +61,20 @@ def test_nothing_is_labelled_or_proposed_without_an_endpoint(spark, awkward_dir)
         assert set(tuples(query(spark, awkward_dir), "outcome")) == {("no_reply",)}
 
 
-def test_the_session_names_the_endpoint(spark):
-    with settings(spark, {URL_SETTING: "https://model.invalid/v1", NAME_SETTING: "small"}):
-        assert session_model(spark) == ChatEndpoint("https://model.invalid/v1", "small")
+def test_executors_ask_the_endpoint_that_the_session_names(spark, awkward_dir, tmp_path):
+    def answering(content):
+        """A file stands in for the server: every request to it gets the same answer."""
+        (tmp_path / "chat").mkdir(exist_ok=True)
+        answer = {"choices": [{"message": {"content": content}}]}
+        (tmp_path / "chat" / "completions").write_text(json.dumps(answer))
+        return settings(spark, {URL_SETTING: tmp_path.as_uri(), NAME_SETTING: "small"})
+
+    with answering("教育。"):
+        labelled = classification.classify_by_live_model(spark, awkward_dir)
+    assert set(tuples(labelled.where("source != 'rule'"), "main_cat")) == {("教育",)}
+    with answering("{}"):
+        for query in (dictionary.propose_rules_by_model, dictionary.review_rules_by_model):
+            assert set(tuples(query(spark, awkward_dir), "outcome")) == {("usable",)}
 
 
 @pytest.fixture
