@@ -27,6 +27,12 @@ def ends_inside_quotes(text: str) -> Column:
     return F.expr(rf"""contains({text}, '"') AND {text} NOT RLIKE r'\A{OUTSIDE_QUOTES}\z'""")
 
 
+def split_blocks(text: str, records: int) -> Column:
+    """A text in pieces of this many whole records each."""
+    block = rf'\G(?!\z)(?:(?:[^"\n]++|{_QUOTE})*+(?:\n|\z)){{1,{records:d}}}+'
+    return F.expr(f"regexp_extract_all({text}, r'{block}', 0)")
+
+
 def split_records(text: str) -> Column:
     """The records of a text as written, without their line ends."""
     return F.expr(

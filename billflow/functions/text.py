@@ -34,13 +34,13 @@ def _accent_table() -> tuple[str, str]:
 
 
 def name_key(name: Column | str) -> Column:
-    """A key that is equal for names that differ only in case or accents.
+    """A key that is equal for names that differ only in case or accents. Null is the empty name.
 
     The `UNICODE_CI_AI` collation would also equate different kinds of white space and full-width
     with half-width forms, which tell merchants apart here.
     """
     accented, plain = _accent_table()
-    return F.translate(F.lower(name), accented + _ACCENTS, plain)
+    return F.translate(F.lower(F.coalesce(name, F.lit(""))), accented + _ACCENTS, plain)
 
 
 def fragments(text: str, shortest: int, longest: int) -> Column:

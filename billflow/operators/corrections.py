@@ -29,8 +29,8 @@ def refused_fixes(fixes: DataFrame, categories: DataFrame) -> DataFrame:
 def correct_merchants(merchants: DataFrame, fixes: DataFrame, categories: DataFrame) -> DataFrame:
     """Apply the `merchant` fixes. Names compare ignoring case and accents."""
     key = name_key("original_name")
-    accepted = _accepted(fixes, "merchant", categories).withColumn("name_key", key)
-    winners = _winners(accepted, "name_key", "fix")
+    accepted = _accepted(fixes.where("original_name IS NOT NULL"), "merchant", categories)
+    winners = _winners(accepted.withColumn("name_key", key), "name_key", "fix")
     reached = lookup(merchants.withColumn("name_key", key), winners, "name_key")
     return _settle(reached, merchants, "fix")
 

@@ -47,6 +47,13 @@ def resolve_merchant(rows: DataFrame, name: str, merchants: DataFrame) -> DataFr
     return lookup(rows.withColumn("name_key", name_key(name)), ids, "name_key").drop("name_key")
 
 
+def merchants_met_again(merchants: DataFrame, names: DataFrame) -> DataFrame:
+    """The stored merchants that any of the `spellings` refers to."""
+    keys = names.select(name_key("counterparty").alias("name_key")).distinct()
+    keyed = merchants.withColumn("name_key", name_key("original_name"))
+    return lookup(keyed, keys, "name_key", "semi").drop("name_key")
+
+
 def category_changes(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """The rows whose `main_cat` stands for another `category_id` than they have, with that id."""
     resolved = resolve_category(rows.withColumnRenamed("category_id", "stored_id"), categories)

@@ -21,6 +21,9 @@ from billflow.workspace import materialize
 # The most links that a task holds in memory at once.
 _CHUNK_ROWS = 2_000_000
 
+# Few paths are longer than this many passes cover, so only then is it worth looking for chains.
+_PASSES_BEFORE_REGROUPING = 3
+
 _UNREACHED = np.iinfo(np.int64).max
 
 
@@ -35,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     for seed in itertools.count():
         arcs = _both_ways(links).selectExpr(
-            "a", "b", f"xxhash64(a, {seed}) AS hash_a", f"xxhash64(b, {seed}) AS hash_b"
+            "*", f"xxhash64(a, {seed}) AS hash_a", f"xxhash64(b, {seed}) AS hash_b"
         )
         merged = materialize(
             _combine_in_tasks(arcs, _local_components, "node BIGINT, root BIGINT, hash BIGINT")
@@ -61,7 +64,14 @@ def nearest_sources(links: DataFrame, starts: DataFrame) -> DataFrame:
     """
     arcs = materialize(_both_ways(links))
     best = materialize(starts.selectExpr("node", "hops", "source", "true AS improved"))
-    while not (frontier := best.where("improved")).isEmpty():
+    for passes in itertools.count():
+        frontier = best.where("improved")
+        if frontier.isEmpty():
+            break
+        if passes == _PASSES_BEFORE_REGROUPING:
+            # A task that holds a whole component walks a chain of any length in one pass.
+            parties = connected_components(links).toDF("a", "party")
+            arcs = materialize(lookup(arcs.drop("party"), parties, "a"))
         reached = lookup(arcs, frontier.selectExpr("node AS a", "hops", "source"), "a")
         offers = _combine_in_tasks(reached, _local_paths, "node BIGINT, hops INT, source BIGINT")
         # On a tie the known path wins, because false sorts first.
@@ -76,7 +86,8 @@ def nearest_sources(links: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    """The arcs of the links. Arcs with the same `party` go to the same task where they fit."""
+    return links.selectExpr("stack(2, a, b, b, a) AS (a, b)").selectExpr("*", "a AS party")
 
 
 def _rename(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
@@ -89,7 +100,7 @@ def _rename(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
 def _combine_in_tasks(
     arcs: DataFrame, combine: Callable[[pa.Table], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Apply `combine` to bounded chunks of arcs. A node's arcs stay together unless it is a hub."""
+    """Apply `combine` to bounded chunks of arcs. Rebalancing splits an oversized party."""
 
     def combine_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
@@ -101,7 +112,7 @@ def _combine_in_tasks(
         if chunk:
             yield combine(pa.Table.from_batches(chunk))
 
-    return arcs.hint("rebalance", "a").mapInArrow(combine_chunks, schema)
+    return arcs.hint("rebalance", "party").mapInArrow(combine_chunks, schema)
 
 
 def _local_components(arcs: pa.Table) -> pa.RecordBatch:

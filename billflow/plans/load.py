@@ -10,6 +10,7 @@ from billflow.operators.classify import Classifier, classify_merchants
 from billflow.operators.dimensions import (
     assign_merchant_category,
     category_changes,
+    merchants_met_again,
     resolve_category,
     resolve_merchant,
     spellings,
@@ -84,15 +85,7 @@ def merge_records(
     Merging the same records again therefore changes nothing.
     """
     store = change.store
-    rejected = records.where(IS_REJECTED).select(*QUARANTINE.columns).distinct()
-    if options.strict and (count := rejected.count()):
-        raise RejectedInput(f"{count} records cannot be loaded")
-    change.append(QUARANTINE, rejected.join(store.read(QUARANTINE), ["file_id", "row_no"], "anti"))
-    if options.carry_direction:
-        records = materialize(carry_direction(drop_blank_rows(records).distinct()))
-    valid = records.where(IS_VALID)
-
-    # Everything about names is settled per spelling, and reaches the records with a single join.
+    valid = _set_rejects_aside(change, records, options)
     names, highest, star, _ = run_together(
         store.spark,
         lambda: materialize(spellings(valid)),
@@ -100,32 +93,13 @@ def merge_records(
         store.star,
         change.write,
     )
-    labelled, merchants = run_together(
+    names, merchants = _resolve_names(names, star.merchants, classifier, highest.peer_id)
+    categories, (known, unseen) = run_together(
         store.spark,
-        lambda: classify_merchants(names, classifier),
-        lambda: upsert_merchants(star.merchants, names, highest.peer_id),
+        lambda: _write_dimensions(change, names, merchants, star.categories, highest.category_id),
+        lambda: _split_transactions(valid, names, star.facts, highest.trans_id),
     )
-    resolved = materialize(resolve_merchant(labelled, "counterparty", merchants))
-
-    def write_dimensions() -> DataFrame:
-        categories = upsert_categories(star.categories, resolved, highest.category_id)
-        named = assign_merchant_category(merchants, resolved)
-        change.append(CATEGORIES, categories.where("is_new"))
-        change.append(MERCHANTS, merchants.where("is_new"))
-        change.update(MERCHANTS, "category_id", category_changes(named, categories))
-        change.write()
-        return categories
-
-    def split_transactions() -> tuple[DataFrame, DataFrame]:
-        keys = resolved.select("counterparty", "peer_id", "main_cat")
-        keyed = lookup(valid, keys, "counterparty")
-        fields = ("peer_id", *FACT_FIELDS, *(NOTE_FIELDS if options.keep_notes else ()))
-        transactions = materialize(collapse_transactions(keyed, fields))
-        stored = star.facts.select("trans_id", "trans_hash")
-        known = materialize(assign_transaction_category(stored, transactions))
-        return known, append_new_transactions(transactions, known, highest.trans_id)
-
-    categories, (known, unseen) = run_together(store.spark, write_dimensions, split_transactions)
+
     new_facts = with_origin(resolve_category(unseen, categories))
     relabelled = resolve_category(known.where("main_cat IS NOT NULL"), categories)
     change.append(FACTS, new_facts)
@@ -136,3 +110,54 @@ def merge_records(
 def with_origin(new_facts: DataFrame) -> DataFrame:
     """Name the record that supplied each new fact the way the fact table does."""
     return new_facts.withColumnsRenamed({"file_id": "first_file_id", "row_no": "first_row_no"})
+
+
+def _set_rejects_aside(change: Change, records: DataFrame, options: LoadOptions) -> DataFrame:
+    """Quarantine each rejected record once, and return the valid ones."""
+    rejected = records.where(IS_REJECTED).select(*QUARANTINE.columns).distinct()
+    if options.strict and (count := rejected.count()):
+        raise RejectedInput(f"{count} records cannot be loaded")
+    listed = change.store.read(QUARANTINE)
+    change.append(QUARANTINE, rejected.join(listed, ["file_id", "row_no"], "anti"))
+    if options.carry_direction:
+        records = materialize(carry_direction(drop_blank_rows(records).distinct()))
+    return records.where(IS_VALID)
+
+
+def _resolve_names(
+    names: DataFrame, stored: DataFrame, classifier: Classifier, highest_id: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each spelling with its `main_cat` and `peer_id`, and the old and new merchants concerned."""
+
+    def merchants_concerned() -> DataFrame:
+        return upsert_merchants(materialize(merchants_met_again(stored, names)), names, highest_id)
+
+    labelled, merchants = run_together(
+        names.sparkSession, lambda: classify_merchants(names, classifier), merchants_concerned
+    )
+    return materialize(resolve_merchant(labelled, "counterparty", merchants)), merchants
+
+
+def _write_dimensions(
+    change: Change, names: DataFrame, merchants: DataFrame, stored: DataFrame, highest_id: int
+) -> DataFrame:
+    """Write new categories, new merchants and the merchants' labels; return all categories."""
+    categories = upsert_categories(stored, names, highest_id)
+    labelled = assign_merchant_category(merchants, names)
+    change.append(CATEGORIES, categories.where("is_new"))
+    change.append(MERCHANTS, merchants.where("is_new"))
+    change.update(MERCHANTS, "category_id", category_changes(labelled, categories))
+    change.write()
+    return categories
+
+
+def _split_transactions(
+    valid: DataFrame, names: DataFrame, facts: DataFrame, highest_id: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stored facts that the records repeat, and the unseen transactions with their ids."""
+    keyed = lookup(valid, names.select("counterparty", "peer_id", "main_cat"), "counterparty")
+    notes = [field for field in NOTE_FIELDS if field in valid.columns]
+    transactions = materialize(collapse_transactions(keyed, ["peer_id", *FACT_FIELDS, *notes]))
+    stored = facts.select("trans_id", "trans_hash")
+    known = materialize(assign_transaction_category(stored, transactions))
+    return known, append_new_transactions(transactions, known, highest_id)

@@ -3,6 +3,8 @@
 Spark's writers cannot name files, and would need every file's records gathered in one task. Here
 each task writes the stretches of records that it already holds, so only the list of those pieces
 is shuffled. A file then appears by a rename, and repeating either step does no harm.
+
+On a file system that PyArrow cannot reach, Spark's text writer does the work after all.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from billflow.sources.csv_statements import csv_records
 from billflow.sources.export_files import read_exports
 from billflow.sources.filesystem import Location, open_in_task
+from billflow.workspace import materialize
 
 # A reader takes CR before LF for part of the line end, and U+FEFF at the start of a file for a
 # byte order mark. Where a record has them as its own text, they are doubled.
@@ -29,7 +32,7 @@ _LINE = r"""
     concat(
         IF(row_no = 1 AND startswith(record, '\uFEFF'), '\uFEFF', ''),
         record,
-        IF(endswith(record, '\r'), '\r\n', '\n')
+        IF(endswith(record, '\r'), '\r', '')
     )
 """
 
@@ -37,7 +40,7 @@ _DESCRIPTION = ("folder", "file_name", "problem")
 
 
 def write_csv_files(records: DataFrame, folder: str) -> DataFrame:
-    """Write file records as UTF-8 files named `<file_id>.csv`, under the new `folder`.
+    """Write file records as one UTF-8 file for each `file_id`, under the new `folder`.
 
     Returns the table `<folder>/index`, which gives each file's `path` or `problem`, and whose
     presence marks the folder as complete.
@@ -46,35 +49,53 @@ def write_csv_files(records: DataFrame, folder: str) -> DataFrame:
     target = Location(spark, folder)
     if target.exists():
         raise FileExistsError(f"{folder} exists already")
-    root = target.uri
+    if target.open_to_tasks:
+        index = _write_in_place(records, target.uri)
+    else:
+        index = _write_gathered(materialize(records), folder)
+    index.write.parquet(f"{folder}/index")
+    return spark.read.schema(index.schema).parquet(f"{folder}/index")
+
+
+def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The file records of what `write_csv_files` wrote, under the ids that the files had then."""
+    in_path = r"[/=](-?[0-9]+)(?:\.csv|/part-[^/]+\.txt)\z"
+    file_id = f"try_cast(regexp_extract(folder || '/' || file_name, r'{in_path}') AS BIGINT)"
+    files = read_exports(spark, folder).withColumn("file_id", F.expr(file_id))
+    return csv_records(files.withColumn("file_name", F.expr("file_id || '.csv'")))
+
+
+def _write_gathered(records: DataFrame, folder: str) -> DataFrame:
+    """Write each file that has records into a folder `file_id=<id>`; return the index."""
+    lines = records.where("row_no IS NOT NULL").selectExpr("file_id", "row_no", f"{_LINE} AS line")
+    gathered = lines.repartition("file_id").sortWithinPartitions("file_id", "row_no")
+    gathered.drop("row_no").write.partitionBy("file_id").text(folder, compression="none")
+    path = F.expr("IF(count(row_no) > 0, 'file_id=' || file_id, NULL) AS path")
+    return records.groupBy("file_id", *_DESCRIPTION).agg(path)
+
+
+def _write_in_place(records: DataFrame, root: str) -> DataFrame:
+    """The index, whose computation writes each file as `<id>.csv`."""
 
     @F.udf("string", useArrow=True)
     def assemble(file_id: int, pieces: list[str]) -> str | None:
         return _assemble(*open_in_task(root), file_id, pieces) if len(pieces) else None
 
-    described = ", ".join(f"{column} STRING" for column in _DESCRIPTION)
     lines = records.selectExpr(
         "file_id",
         "coalesce(row_no, 1) AS row_no",
         *(f"IF(row_no > 1, NULL, {column}) AS {column}" for column in _DESCRIPTION),
-        f"binary(coalesce({_LINE}, '')) AS line",
+        rf"binary(coalesce({_LINE} || '\n', '')) AS line",
     )
+    described = ", ".join(f"{column} STRING" for column in _DESCRIPTION)
     written = f"file_id BIGINT, row_no BIGINT, {described}, piece STRING"
     in_order = "array_compact(sort_array(collect_list(struct(row_no, piece))).piece) AS pieces"
-    index = (
+    return (
         lines.mapInArrow(partial(_write_pieces, root), written)
         .groupBy("file_id")
         .agg(*(F.max(column).alias(column) for column in _DESCRIPTION), F.expr(in_order))
         .select("file_id", *_DESCRIPTION, assemble("file_id", "pieces").alias("path"))
     )
-    index.write.parquet(f"{folder}/index")
-    return spark.read.schema(index.schema).parquet(f"{folder}/index")
-
-
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The file records of what `write_csv_files` wrote, under the ids that the files had then."""
-    original_id = F.expr("try_cast(substring_index(file_name, '.', 1) AS BIGINT)")
-    return csv_records(read_exports(spark, folder).withColumn("file_id", original_id))
 
 
 def _write_pieces(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from billflow.functions.csv_text import (
     cut_at_fields,
     ends_inside_quotes,
     field_value,
+    split_blocks,
     split_fields,
     split_records,
 )
@@ -29,11 +30,13 @@ from billflow.workspace import spread
 
 IS_DATA = f"row_no > {LEADING_RECORDS}"
 
+_USUAL_RECORD_BYTES = 200
+
 
 def csv_records(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The file records of the `.csv` files among `files`, preamble and header included."""
     return (
-        _texts(files, block_bytes)
+        _blocks(files, block_bytes)
         .withColumn("records", F.when(F.expr("problem IS NULL"), split_records("text")))
         .selectExpr("*", "posexplode_outer(records) AS (place, record)")
         .selectExpr(*FILE_COLUMNS, "problem", "rows_before + place + 1 AS row_no", "record")
@@ -42,27 +45,35 @@ def csv_records(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
 def unreadable_csv_files(files: DataFrame) -> DataFrame:
     """The `.csv` files that cannot be read, with their `problem`."""
-    return _texts(files, BLOCK_BYTES).where("problem IS NOT NULL").select(*FILE_COLUMNS, "problem")
+    blocks = _blocks(files, BLOCK_BYTES)
+    return blocks.where("problem IS NOT NULL").select(*FILE_COLUMNS, "problem")
 
 
-def _texts(files: DataFrame, block_bytes: int) -> DataFrame:
-    """One `text` for each file, or one for each block of a large file in a drop folder."""
+def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
+    """Each file's `problem` and its `text`, in several rows with `rows_before` if it is large."""
     statements = with_extension(files, ".csv")
-    if "length" not in files.columns:
-        return _whole_texts(spread(statements, core_megabytes=128))
+    if "uri" not in files.columns:
+        return spread(_cut_content(statements, block_bytes), core_megabytes=128)
     small, large = (statements.where(f"length {test} {block_bytes:d}") for test in ("<=", ">"))
-    return _whole_texts(small).unionByName(read_in_blocks(large, block_bytes))
+    return _cut_content(small, block_bytes).unionByName(read_in_blocks(large, block_bytes))
 
 
-def _whole_texts(files: DataFrame) -> DataFrame:
+def _cut_content(files: DataFrame, block_bytes: int) -> DataFrame:
     unmarked = "IF(startswith(content, X'EFBBBF'), substring(content, 4), content)"
     problem = (
         F.when(F.expr("text IS NULL"), "no_content")
         .when(F.expr("NOT is_valid_utf8(text)"), "not_utf8")
         .when(ends_inside_quotes("text"), "open_quote")
     )
-    texts = files.selectExpr(*FILE_COLUMNS, "0L AS rows_before", f"string({unmarked}) AS text")
-    return texts.withColumn("problem", problem)
+    records = max(block_bytes // _USUAL_RECORD_BYTES, 2)
+    is_large = F.expr(f"problem IS NULL AND octet_length(text) > {block_bytes:d}")
+    blocks = F.when(is_large, split_blocks("text", records)).otherwise(F.array("text"))
+    return (
+        files.selectExpr(*FILE_COLUMNS, f"string({unmarked}) AS text")
+        .withColumn("problem", problem)
+        .select(*FILE_COLUMNS, "problem", F.posexplode(blocks).alias("block", "text"))
+        .selectExpr(*FILE_COLUMNS, "problem", f"block * {records}L AS rows_before", "text")
+    )
 
 
 def with_bill_fields(records: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A location is either a tree of drop folders or, if its name ends in `.parquet`, an archive that
 already holds one file per row. Archives spare a large installation from listing and opening
-millions of small files; everything downstream is the same for both.
+millions of small files; everything downstream is the same for both. In drop folders, Spark does
+not list empty files or names that start with `_` or `.`.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billflow.schemas import EXPORT_FILES
+from billflow.sources.filesystem import Location
 from billflow.sources.tables import read_parquet
 
 # How the wallet names its statement exports.
@@ -23,10 +25,15 @@ _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content
 
 
 def read_exports(spark: SparkSession, location: str) -> DataFrame:
-    """The files at `location`. Those in drop folders also have a `length` and a `uri`."""
+    """The files at `location`. Those that tasks can open also have a `length` and a `uri`."""
+    place = Location(spark, location)
+    if not place.exists():
+        raise FileNotFoundError(f"there are no exports at {location}")
     if _is_archive(location):
         return read_parquet(spark, location, EXPORT_FILES)
     files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    if not place.open_to_tasks:
+        return _as_exports(files)
     return _as_exports(files, "_metadata.file_size AS length", "_metadata.file_path AS uri")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from urllib.parse import quote
 
+from pyarrow import ArrowException
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,15 @@ class Location:
         """The absolute form with its scheme, as Spark's readers take it."""
         return self._fs.makeQualified(self._path).toString()
 
+    @property
+    def open_to_tasks(self) -> bool:
+        """Whether `open_in_task` supports this file system here."""
+        try:
+            open_in_task(self.uri)
+        except (ArrowException, OSError):
+            return False
+        return True
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

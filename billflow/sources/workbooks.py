@@ -81,9 +81,9 @@ def _read_workbook(content: bytes | None) -> tuple[str | None, list[list[str]]]:
         return "no_content", []
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            if archive.testzip():
-                raise zipfile.BadZipFile("a part fails its checksum")
-            return None, _Workbook(archive).active_rows()
+            # Reading every part checks every checksum.
+            parts = {name: archive.read(name) for name in archive.namelist()}
+        return None, _Workbook(parts).active_rows()
     except _DAMAGE:
         return "not_a_workbook", []
 
@@ -91,10 +91,10 @@ def _read_workbook(content: bytes | None) -> tuple[str | None, list[list[str]]]:
 class _Workbook:
     """Just enough of the xlsx format to show the active sheet's cells as text."""
 
-    def __init__(self, archive: zipfile.ZipFile) -> None:
+    def __init__(self, parts: dict[str, bytes]) -> None:
         def part(target: str) -> ElementTree.Element:
             path = posixpath.normpath(posixpath.join("/xl", target))
-            return ElementTree.fromstring(archive.read(path.lstrip("/")))
+            return ElementTree.fromstring(parts[path.lstrip("/")])
 
         book = part("workbook.xml")
         links = [link.attrib for link in part("_rels/workbook.xml.rels")]
@@ -122,11 +122,11 @@ class _Workbook:
             fields, column = rows.setdefault(number, empty.copy()), 0
             for cell in row.iter(f"{self.ns}c"):
                 column = _column_number(cell.get("r", "")) or column + 1
-                if number > _MAX_ROWS or column > _MAX_COLUMNS:
-                    raise ValueError("a cell lies outside the sheet")
-                fields.extend([""] * (column - len(fields)))
+                if column > len(fields):
+                    fields += [""] * (_within(column, _MAX_COLUMNS) - len(fields))
                 fields[column - 1] = self._cell_text(cell)
-        return [rows.get(number, empty) for number in range(1, max(rows, default=0) + 1)]
+        last = _within(max(rows, default=0), _MAX_ROWS)
+        return [rows.get(number, empty) for number in range(1, last + 1)]
 
     def _cell_text(self, cell: ElementTree.Element) -> str:
         kind, value = cell.get("t", "n"), cell.findtext(f"{self.ns}v")
@@ -151,8 +151,10 @@ class _Workbook:
 
     def _joined_runs(self, item: ElementTree.Element) -> str:
         """A string's text across its formatted runs, without pronunciation guides."""
-        pieces = (piece for piece in item if piece.tag != f"{self.ns}rPh")
-        return "".join(text.text or "" for piece in pieces for text in piece.iter(f"{self.ns}t"))
+        text = item.findtext(f"{self.ns}t", "")
+        for run in item.iter(f"{self.ns}r"):
+            text += run.findtext(f"{self.ns}t", "")
+        return text
 
 
 def _date_styles(styles: ElementTree.Element) -> set[int]:
@@ -165,6 +167,12 @@ def _date_styles(styles: ElementTree.Element) -> set[int]:
     return {style for style, number_format in enumerate(formats) if is_date.get(number_format)}
 
 
+def _within(place: int, limit: int) -> int:
+    if place > limit:
+        raise ValueError("a cell lies outside the sheet")
+    return place
+
+
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789").upper():

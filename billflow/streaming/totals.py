@@ -23,6 +23,7 @@ from billflow.operators.records import (
 )
 from billflow.operators.reports import filter_hours, with_month
 from billflow.schemas import Table
+from billflow.session import settings
 from billflow.sources.store import Change
 from billflow.streaming.sink import Destination, feed_store
 from billflow.workspace import materialize
@@ -114,7 +115,9 @@ def track_night_spending(facts: DataFrame, destination: Destination) -> Streamin
     def stage(change: Change, totals: DataFrame) -> None:
         change.replace(NIGHT_TOTALS, totals)
 
-    return feed_store(nights, destination, stage, output_mode="complete")
+    # A stream copies the settings when it starts. So little state needs few partitions.
+    with settings(facts.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
+        return feed_store(nights, destination, stage, output_mode="complete")
 
 
 def _adjust(change: Change, totals: Table, transactions: DataFrame) -> None:

@@ -1,12 +1,13 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from billflow.session import build_session
+from billflow.queries import named_queries
+from billflow.session import build_session, settings
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import settings
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +20,8 @@ def spark():
             "spark.default.parallelism": "2",
             # A zone whose clocks jump at midnight shows up any use of it on wall-clock times.
             "spark.sql.session.timeZone": "America/Santiago",
+            # The tests are thousands of tiny jobs, too short for the optimizing compiler to help.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.log.level": "ERROR",
         }
     )
@@ -41,6 +44,24 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def query_runs(request, spark, data_dir):
+    """The named queries that the selected tests ask for, run side by side to save time."""
+    names = {mark.args[0] for test in request.session.items for mark in test.iter_markers("query")}
+
+    def run(name):
+        return named_queries()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names, reverse=True)}
+
+
+@pytest.fixture
+def result(request, query_runs):
+    """The Arrow table returned by the query that the test is marked with."""
+    return query_runs[request.node.get_closest_marker("query").args[0]].result()
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Plan small inputs like large ones: no broadcasts, and partitions that stay apart."""

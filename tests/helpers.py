@@ -4,7 +4,6 @@ import csv
 import io
 import zipfile
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -54,9 +53,10 @@ def read_rows(data_dir, table):
 
 
 def tuples(result, *columns):
-    """The rows of a DataFrame, or of some of its columns, in the order returned."""
-    chosen = result.select(*columns) if columns else result
-    return [tuple(row.values()) for row in chosen.toArrow().to_pylist()]
+    """The rows of a DataFrame or Arrow table, or of some of its columns, in their order."""
+    chosen = result.select(list(columns)) if columns else result
+    table = chosen if isinstance(chosen, pa.Table) else chosen.toArrow()
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def assert_same_rows(result, expected):
@@ -84,18 +84,6 @@ def duck(data_dir, **replacements):
     return connection
 
 
-@contextmanager
-def settings(spark, changed):
-    before = {key: spark.conf.get(key, None) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def record(number, name="北门面馆", amount="10.00", time="2026-04-10 12:00:00", **others):
     """The eleven fields of a payment that is made up for the test."""
     values = [time, "商户消费", name, "/", "支出", amount, "零钱", "支付成功", number, "/", "/"]

@@ -4,7 +4,7 @@ import pytest
 
 from billflow.queries import named_queries
 from billflow.queries.sql import plain_sql, stated_in_sql
-from tests.helpers import assert_same_rows, duck
+from tests.helpers import assert_same_rows, duck, tuples
 
 # Between them, these take every join that changes its method with the size of its inputs.
 SIZE_DEPENDENT = [
@@ -17,21 +17,22 @@ SIZE_DEPENDENT = [
 ]
 
 
-def check(spark, name, data_dir):
+def check(result, name, data_dir):
     connection = duck(data_dir)
-    expected = connection.sql(plain_sql(name))
-    result = named_queries()[name](spark, data_dir)
-    assert result.columns == expected.columns
-    rows = expected.fetchall()
-    assert rows, "the tables give this query nothing to show"
-    assert_same_rows(result, rows)
+    expected = connection.sql(plain_sql(name)).to_arrow_table()
+    assert expected.num_rows, "the tables give this query nothing to show"
+    assert result.schema.names == expected.schema.names
+    assert connection.from_arrow(result).types == connection.from_arrow(expected).types
+    assert_same_rows(result, tuples(expected))
 
 
-@pytest.mark.parametrize("name", stated_in_sql())
-def test_query_equals_its_sql(spark, name, data_dir):
-    check(spark, name, data_dir)
+@pytest.mark.parametrize(
+    "name", [pytest.param(name, marks=pytest.mark.query(name)) for name in stated_in_sql()]
+)
+def test_query_equals_its_sql(result, name, data_dir):
+    check(result, name, data_dir)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_query_equals_its_sql_without_broadcasts(spark, name, awkward_dir, as_if_large):
-    check(spark, name, awkward_dir)
+    check(named_queries()[name](spark, awkward_dir).toArrow(), name, awkward_dir)

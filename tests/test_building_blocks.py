@@ -84,10 +84,10 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark, any_size):
 
 
 def test_the_lowest_of_the_nearest_sources_wins(spark, any_size):
-    links = frame(spark, "a BIGINT, b BIGINT", [*zip(range(8), range(1, 9)), (20, 21)])
-    given = [(0, 1, 70), (8, 1, 60), (30, 1, 5)]
+    links = frame(spark, "a BIGINT, b BIGINT", [*zip(range(200), range(1, 201)), (300, 301)])
+    given = [(0, 1, 70), (200, 1, 60), (400, 1, 5)]
     starts = frame(spark, "node BIGINT, hops INT, source BIGINT", given)
-    expected = [(n, 1 + min(n, 8 - n), 70 if n < 4 else 60) for n in range(9)] + [(30, 1, 5)]
+    expected = [(n, 1 + min(n, 200 - n), 70 if n < 100 else 60) for n in range(201)] + given[2:]
     assert_same_rows(nearest_sources(links, starts), expected)
 
 

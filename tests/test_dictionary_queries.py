@@ -4,7 +4,6 @@ from collections import Counter
 
 import pytest
 
-from billflow.queries import dictionary
 from billflow.schemas import FACTS, MERCHANTS, RULES
 from tests.brute_force import Proposals
 from tests.helpers import assert_same_rows, read_rows
@@ -20,18 +19,21 @@ def rules(data_dir):
     return sorted(read_rows(data_dir, RULES), key=lambda rule: rule["rule_rank"])
 
 
-def test_parse_proposals(spark, data_dir, proposals):
+@pytest.mark.query("parse_proposals")
+def test_parse_proposals(result, proposals):
     counts = {n: len(found) for n, found in proposals.candidates.items()}
     expected = [(n, outcome, counts.get(n)) for n, outcome in proposals.outcomes.items()]
-    assert_same_rows(dictionary.parse_proposals(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_screen_keywords(spark, data_dir, proposals):
+@pytest.mark.query("screen_keywords")
+def test_screen_keywords(result, proposals):
     expected = proposals.screened(proposals.candidates)
-    assert_same_rows(dictionary.screen_keywords(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_dropped_keyword_report(spark, data_dir, proposals):
+@pytest.mark.query("dropped_keyword_report")
+def test_dropped_keyword_report(result, proposals):
     dropped = [
         (proposal_id, label, keyword)
         for proposal_id, label, _, keyword, verdict in proposals.screened(proposals.final)
@@ -39,10 +41,11 @@ def test_dropped_keyword_report(spark, data_dir, proposals):
     ]
     counts = (len(dropped), max(len(dropped) - 20, 0))
     expected = [(n, *row, *counts) for n, row in enumerate(dropped[:20], start=1)]
-    assert_same_rows(dictionary.dropped_keyword_report(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_review_changes(spark, data_dir, proposals):
+@pytest.mark.query("review_changes")
+def test_review_changes(result, proposals):
     expected = []
     for batch in proposals.batches:
         ids = [proposals.latest.get((batch, stage)) for stage in ("draft", "review")]
@@ -57,32 +60,38 @@ def test_review_changes(spark, data_dir, proposals):
             if before != after:
                 change = "moved" if before and after else "added" if after else "removed"
                 expected.append((batch, keyword, before, after, change))
-    assert_same_rows(dictionary.review_changes(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_normalize_rules(spark, data_dir, proposals):
+@pytest.mark.query("normalize_rules")
+def test_normalize_rules(result, proposals):
     expected = [(keyword, *entry) for keyword, entry in proposals.dictionary().items()]
-    assert_same_rows(dictionary.normalize_rules(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_rule_counts(spark, data_dir, proposals):
+@pytest.mark.query("rule_counts")
+def test_rule_counts(result, proposals):
     kept = Counter(label for label, _ in proposals.dictionary().values())
     screened = proposals.screened(proposals.final)
     dropped = Counter(row[1] for row in screened if row[-1] in ("noise", "not_merchant"))
     expected = [(label, kept[label], dropped[label]) for label in proposals.taxonomy]
-    assert_same_rows(dictionary.rule_counts(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_regenerate_rules(spark, data_dir, proposals):
-    assert len(proposals.final) == len(proposals.batches)
-    expected = [
-        (label, keyword, proposals.taxonomy[label]["match_rank"], "综合", 1, True)
-        for keyword, (label, _) in proposals.dictionary().items()
-    ]
-    assert_same_rows(dictionary.regenerate_rules(spark, data_dir), expected)
+@pytest.mark.query("regenerate_rules")
+def test_regenerate_rules(result, proposals, rules):
+    if len(proposals.final) == len(proposals.batches):
+        expected = [
+            (label, keyword, proposals.taxonomy[label]["match_rank"], "综合", 1, True)
+            for keyword, (label, _) in proposals.dictionary().items()
+        ]
+    else:
+        expected = {(rule["main_cat"], rule["keyword"], None, None, None, False) for rule in rules}
+    assert_same_rows(result, expected)
 
 
-def test_rule_change_impact(spark, data_dir, proposals, rules):
+@pytest.mark.query("rule_change_impact")
+def test_rule_change_impact(result, data_dir, proposals, rules):
     old = [(rule["keyword"], rule["main_cat"]) for rule in rules]
     new = sorted(
         ((keyword, label) for keyword, (label, _) in proposals.dictionary().items()),
@@ -99,10 +108,11 @@ def test_rule_change_impact(spark, data_dir, proposals, rules):
     for fact in read_rows(data_dir, FACTS):
         spent[moves.get(fact["peer_id"])] += fact["amount"] if fact["direction"] == 1 else 0
     expected = [(*move, count, spent[move]) for move, count in Counter(moves.values()).items()]
-    assert_same_rows(dictionary.rule_change_impact(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_rules_file_round_trip(spark, data_dir, rules):
+@pytest.mark.query("rules_file_round_trip")
+def test_rules_file_round_trip(result, rules):
     by_label = {}
     for rule in rules:
         by_label.setdefault(rule["main_cat"], []).append(rule)
@@ -112,4 +122,4 @@ def test_rules_file_round_trip(spark, data_dir, rules):
         for place, rule in enumerate(listed, start=1)
     ]
     expected = [(rank, *entry) for rank, entry in enumerate(entries, start=1)]
-    assert_same_rows(dictionary.rules_file_round_trip(spark, data_dir), expected)
+    assert_same_rows(result, expected)

@@ -5,12 +5,11 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 
-from billflow.queries import files, loads, streams
 from billflow.queries.sql import plain_sql
 from billflow.schemas import EXPORT_FILES
 from tests import brute_force
 from tests.awkward_tables import masked
-from tests.helpers import assert_same_rows, duck, read_rows
+from tests.helpers import assert_same_rows, duck, read_rows, tuples
 
 
 @pytest.fixture(scope="session")
@@ -18,30 +17,29 @@ def csv_load(data_dir):
     return brute_force.load_files(data_dir, brute_force.statements(data_dir, ".csv"))
 
 
-def rows_of(table):
-    return [tuple(row.values()) for row in table.to_pylist()]
-
-
-def test_scan_csv_exports(spark, data_dir):
+@pytest.mark.query("scan_csv_exports")
+def test_scan_csv_exports(result, data_dir):
     expected = [
         (file["file_id"], row_no, len(fields), *brute_force.eleven(fields))
         for file, records in brute_force.statements(data_dir, ".csv")
         for row_no, fields in (records or {}).items()
     ]
-    assert_same_rows(files.scan_csv_exports(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_scan_workbooks(spark, data_dir):
+@pytest.mark.query("scan_workbooks")
+def test_scan_workbooks(result, data_dir):
     expected = [
         (file["file_id"], row_no, *fields)
         for file, records in brute_force.statements(data_dir, ".xlsx")
         for row_no, fields in (records or {}).items()
         if any(fields)
     ]
-    assert_same_rows(files.scan_workbooks(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_mask_csv_exports(spark, data_dir):
+@pytest.mark.query("mask_csv_exports")
+def test_mask_csv_exports(result, data_dir):
     expected = []
     for file in read_rows(data_dir, EXPORT_FILES):
         records = file["file_name"].endswith(".csv") and brute_force.csv_records(file["content"])
@@ -49,33 +47,37 @@ def test_mask_csv_exports(spark, data_dir):
             if row_no > 18 and any(fields[8:9]):
                 fields[8] = masked(fields[8])
             expected.append((file["file_id"], row_no, fields))
-    assert_same_rows(files.mask_csv_exports(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_ingest_csv_exports(spark, data_dir, csv_load):
+@pytest.mark.query("ingest_csv_exports")
+def test_ingest_csv_exports(result, csv_load):
     facts, outcomes = csv_load
     assert set(outcomes.values()) == {"committed", "refused", "unreadable"}
-    assert_same_rows(loads.ingest_csv_exports(spark, data_dir), rows_of(facts))
+    assert_same_rows(result, tuples(facts))
 
 
-def test_watching_gives_the_same_store_as_one_load(spark, data_dir, csv_load):
+@pytest.mark.query("watch_and_ingest")
+def test_watching_gives_the_same_store_as_one_load(result, csv_load):
     facts, _ = csv_load
-    assert_same_rows(streams.watch_and_ingest(spark, data_dir), rows_of(facts))
+    assert_same_rows(result, tuples(facts))
 
 
-def test_resumed_load_logs_every_file_once(spark, data_dir, csv_load):
+@pytest.mark.query("resume_interrupted_load")
+def test_resumed_load_logs_every_file_once(result, data_dir, csv_load):
     facts, outcomes = csv_load
-    supplied = rows_of(facts.select(["first_file_id", "amount"]))
+    supplied = tuples(facts.select(["first_file_id", "amount"]))
     expected = []
     for file, records in brute_force.statements(data_dir, ".csv"):
         file_id = file["file_id"]
         amounts = [amount for source, amount in supplied if source == file_id]
         counts = (len(records or {}), len(amounts), sum(amounts, Decimal(0)))
         expected.append((file_id, outcomes[file_id], *counts))
-    assert_same_rows(loads.resume_interrupted_load(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_workbook_to_report(spark, data_dir):
+@pytest.mark.query("workbook_to_report")
+def test_workbook_to_report(result, data_dir):
     picked = {row[1] for row in duck(data_dir).execute(plain_sql("latest_export")).fetchall()}
     workbooks = brute_force.statements(data_dir, ".xlsx")
     facts, _ = brute_force.load_files(data_dir, [w for w in workbooks if w[0]["file_id"] in picked])
@@ -87,4 +89,4 @@ def test_workbook_to_report(spark, data_dir):
         dim_categories=pa.table(dict.fromkeys(["category_id", "main_cat", "is_essential"], labels)),
     )
     expected = loaded.execute(plain_sql("spending_report")).fetchall()
-    assert_same_rows(loads.workbook_to_report(spark, data_dir), expected)
+    assert_same_rows(result, expected)

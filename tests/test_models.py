@@ -12,9 +12,10 @@ from billflow.operators.proposals import batch_names, build_prompts, review_rule
 from billflow.queries import classification, dictionary
 from billflow.queries.sql import plain_sql
 from billflow.schemas import MERCHANTS, PROPOSALS
+from billflow.session import settings
 from billflow.sources.chat import KEY_VARIABLE, NAME_SETTING, URL_SETTING, ChatEndpoint
 from billflow.taxonomy import DEFAULT_TAXONOMY
-from tests.helpers import assert_same_rows, duck, frame, rules_of, settings, tuples
+from tests.helpers import assert_same_rows, duck, frame, rules_of, tuples
 
 
 def test_the_model_is_asked_once_and_only_where_no_rule_matches(spark, tmp_path):

@@ -45,10 +45,12 @@ def fields_by_file(records):
     return found
 
 
-@pytest.mark.parametrize("block_bytes", [5, 2**20])
-def test_files_are_cut_like_a_character_by_character_reader_does(spark, jumbles, block_bytes):
+@pytest.mark.parametrize("block_bytes, archived", [(2**20, False), (5, False), (5, True)])
+def test_files_are_cut_as_by_reading_each_character(spark, jumbles, block_bytes, archived):
     expected = {file.name: brute_force.csv_records(file.read_bytes()) for file in jumbles.iterdir()}
-    assert fields_by_file(csv_records(read_exports(spark, str(jumbles)), block_bytes)) == expected
+    files = read_exports(spark, str(jumbles))
+    files = files.select(*EXPORT_FILES.columns) if archived else files
+    assert fields_by_file(csv_records(files, block_bytes)) == expected
 
 
 def test_written_files_hold_the_same_records_however_those_were_scattered(spark, jumbles, tmp_path):
@@ -65,6 +67,16 @@ def test_written_files_hold_the_same_records_however_those_were_scattered(spark,
     assert not list(output.rglob("_piece*"))
 
 
+def test_copies_can_be_written_where_only_hadoop_reaches(spark, jumbles, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.mounted.link./data", tmp_path.as_uri())
+    records, output = csv_records(read_exports(spark, str(jumbles))), "viewfs://mounted/data/out"
+    assert csv_output.write_csv_files(records, output).count() == 120
+    shown = ("file_id", "row_no", "record")
+    read_back = csv_output.read_csv_files(spark, output).select(*shown)
+    assert_same_rows(read_back, tuples(records.where("row_no IS NOT NULL"), *shown))
+
+
 @pytest.mark.parametrize("pieces", [["a"], ["a", "b"]])
 def test_assembling_a_file_can_be_repeated(tmp_path, pieces):
     (tmp_path / "part").mkdir()
