@@ -11,7 +11,7 @@ from billflow.operators.dimensions import join_categories
 from billflow.operators.joins import lookup
 from billflow.operators.ordering import number_rows
 from billflow.operators.records import INPUT_ORDER, too_long
-from billflow.workspace import materialize
+from billflow.workspace import materialize, spread
 
 MISSING_VALUE = "trade_time IS NULL OR amount IS NULL OR trans_hash IS NULL"
 
@@ -87,7 +87,8 @@ def reclassified_facts(
     facts: DataFrame, merchants: DataFrame, categories: DataFrame, rules: DataFrame
 ) -> DataFrame:
     """The facts whose `old_main_cat` differs from the `main_cat` that the rules give today."""
-    matched = match_rules(merchants.select("peer_id", "original_name"), "original_name", rules)
+    named = spread(merchants.select("peer_id", "original_name"))
+    matched = match_rules(named, "original_name", rules)
     labels = matched.where("rule IS NOT NULL").select("peer_id", "rule.main_cat", "rule.rule_rank")
     stored = facts.select("trans_id", "peer_id", "category_id")
     relabelled = lookup(stored, materialize(labels), "peer_id", "inner")

@@ -10,7 +10,7 @@ from billflow.operators.dimensions import join_categories
 from billflow.operators.graphs import connected_components, nearest_sources
 from billflow.operators.joins import lookup
 from billflow.operators.substrings import find_keywords
-from billflow.workspace import materialize
+from billflow.workspace import materialize, spread
 
 # Shorter names occur inside unrelated ones by chance, so they link nothing.
 SHORTEST_LINKING_NAME = 3
@@ -102,7 +102,7 @@ def _name_nodes(merchants: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def _name_links(names: DataFrame) -> DataFrame:
-    outer = names.selectExpr("node AS a", "original_name")
+    outer = spread(names.selectExpr("node AS a", "original_name"))
     inner = names.selectExpr("original_name AS keyword", "node AS b")
     return find_keywords(outer, "original_name", inner).where("a != b").select("a", "b")
 

@@ -1,14 +1,17 @@
-"""The star schema's constraints as a data-quality query, since Parquet enforces none."""
+"""Data-quality queries on the star schema, since Parquet enforces no constraints."""
 
 from __future__ import annotations
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from billflow.functions.money import total
 from billflow.functions.text import name_key
-from billflow.operators.facts import MISSING_VALUE
+from billflow.operators.facts import MISSING_VALUE, flag_unknown
 from billflow.operators.joins import lookup
+from billflow.operators.reports import with_month
 from billflow.schemas import CATEGORIES, CURATED, FACTS, MERCHANTS, Table
 
 
@@ -45,6 +48,33 @@ def check_integrity(
     return reduce(DataFrame.union, listed)
 
 
+def monthly_inventory(facts: DataFrame, merchants: DataFrame, categories: DataFrame) -> DataFrame:
+    """Control totals per month, which touch all three tables and so show if a copy is complete."""
+    by_merchant = (
+        with_month(flag_unknown(facts, categories, "category_id", "orphaned"))
+        .groupBy("trade_month", "peer_id")
+        .agg(
+            F.expr("count(*) AS facts"),
+            total().alias("amount"),
+            F.expr("count_if(category_id IS NOT NULL AND NOT orphaned) AS categorised"),
+            F.expr("min(trade_time) AS first_time"),
+            F.expr("max(trade_time) AS last_time"),
+        )
+    )
+    return (
+        by_merchant.join(merchants.selectExpr("peer_id", "true AS known"), "peer_id", "left")
+        .groupBy("trade_month")
+        .agg(
+            F.expr("sum(facts) AS facts"),
+            total().alias("total_amount"),
+            F.expr("count(known) AS merchants"),
+            F.expr("sum(categorised) AS categorised"),
+            F.expr("min(first_time) AS first_time"),
+            F.expr("max(last_time) AS last_time"),
+        )
+    )
+
+
 def _identified(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr("*", f"'{table.name}' AS table_name", f"{table.key} AS row_id")
 

@@ -22,7 +22,10 @@ from billflow.taxonomy import MAX_LABELS
 # Every fifth labelled row is held out to measure accuracy.
 HOLD_OUT_EVERY = 5
 
-_FEATURES = 1 << 15
+# Hash buckets for each kind of token. Smoothing adds to every bucket, used or not, so it is light.
+NAME_BUCKETS = 1 << 16
+PAYMENT_BUCKETS = 1 << 11
+_SMOOTHING = 0.2
 
 
 def with_roles(rows: DataFrame, key: str, categories: DataFrame) -> DataFrame:
@@ -38,9 +41,12 @@ def with_roles(rows: DataFrame, key: str, categories: DataFrame) -> DataFrame:
 
 
 def with_name_tokens(merchants: DataFrame, name: str = "original_name") -> DataFrame:
-    """Add `tokens`: the short fragments of a name, ignoring case and accents."""
-    keyed = merchants.withColumn("tokens", name_key(name))
-    return keyed.withColumn("tokens", fragments("tokens", 1, 2))
+    """Add `tokens`: the short fragments of a name, ignoring case and accents.
+
+    The end of the name is marked, because that is where the kind of business usually stands.
+    """
+    keyed = merchants.withColumn("tokens", F.concat(name_key(name), F.lit("\n")))
+    return keyed.withColumn("tokens", fragments("tokens", 2, 3))
 
 
 def with_payment_tokens(facts: DataFrame) -> DataFrame:
@@ -62,7 +68,7 @@ def _token(name: str, values: tuple[str, ...]) -> Column:
     return F.expr(f"concat_ws('|', '{name}', {texts})")
 
 
-def train(rows: DataFrame) -> PipelineModel | None:
+def train(rows: DataFrame, buckets: int) -> PipelineModel | None:
     """Learn `known_cat` from the `tokens` of the train rows; None if there are none."""
     examples = rows.where("role = 'train'")
     found = examples.select("known_cat").distinct().take(MAX_LABELS + 1)
@@ -71,9 +77,9 @@ def train(rows: DataFrame) -> PipelineModel | None:
     if not found:
         return None
     labels = sorted(label for (label,) in found)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets)
     numbered = examples.withColumn("label", place_in(F.col("known_cat"), labels) - 1)
-    bayes = NaiveBayes().fit(hashing.transform(numbered))
+    bayes = NaiveBayes(smoothing=_SMOOTHING).fit(hashing.transform(numbered))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_cat", labels=labels)
     return PipelineModel([hashing, bayes, naming])
 

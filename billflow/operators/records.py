@@ -51,7 +51,7 @@ def project_bill(bill: DataFrame, keep_notes: bool = False) -> DataFrame:
 
 
 def conform_transactions(bill: DataFrame, masked: bool = False) -> DataFrame:
-    """Type each record and judge it against the store's schema.
+    """Type each record and check it against the store's schema.
 
     Adds `trade_time`, `amount` and `direction`, replaces `trans_no` by `trans_hash`, and turns
     null text into empty text. `verdict` is the first that applies of blank, bad_amount, bad_time,

@@ -67,7 +67,7 @@ def shadowed_rules(rules: DataFrame) -> DataFrame:
     """The rules that can never fire, because an earlier keyword lies inside theirs."""
     own = rules.selectExpr("rule_rank AS own_rank", "keyword AS text", "main_cat AS own_cat")
     return (
-        match_rules(own, "text", rules.select("rule_rank", "keyword", "main_cat"))
+        match_rules(spread(own), "text", rules.select("rule_rank", "keyword", "main_cat"))
         .where("rule.rule_rank < own_rank")
         .selectExpr(
             "own_rank AS rule_rank",

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billflow.operators.joins import fits_broadcast, lookup
-from billflow.workspace import materialize
+from billflow.workspace import materialize, spread
 
 _ANCHOR_WIDTHS = (1, 2, 4)
 
@@ -54,14 +54,14 @@ def _find_by_shuffle(rows: DataFrame, text: str, keywords: DataFrame) -> DataFra
 
     A collision of these hashes only adds pieces that the second join rejects.
     """
-    index = materialize(_index(keywords))
-    widths = [width for (width,) in index.selectExpr("length(_anchor)").distinct().collect()]
-    hashed = rows.withColumn("_row", F.xxhash64(*rows.columns))
-    anchors = _anchors(hashed, text, [width for width in widths if width])
-    # Spark would size the positions by the rows they come from, and might broadcast them.
-    positions = anchors.select("_row", "_start", "_anchor").hint("merge")
+    hashed = spread(rows).withColumn("_row", F.xxhash64(*rows.columns))
+    # Short keywords are few, so their index can usually be broadcast when the other cannot.
+    short, long = (
+        _promising(hashed, text, keywords.where(f"length(keyword) {test} {_ANCHOR_WIDTHS[-1]}"))
+        for test in ("<", ">=")
+    )
     pieces = (
-        lookup(positions, index, "_anchor", "inner")
+        short.union(long)
         .join(hashed, "_row")
         .selectExpr("*", "explode(_lengths) AS _length")
         .where(f"_start + _length - 1 <= length({text})")
@@ -71,6 +71,16 @@ def _find_by_shuffle(rows: DataFrame, text: str, keywords: DataFrame) -> DataFra
     return rows.unionByName(found, allowMissingColumns=True)
 
 
+def _promising(hashed: DataFrame, text: str, keywords: DataFrame) -> DataFrame:
+    """The positions at which the anchor of any of the keywords stands."""
+    index = materialize(_index(keywords))
+    widths = [width for (width,) in index.selectExpr("length(_anchor)").distinct().collect()]
+    anchors = _anchors(hashed, text, [width for width in widths if width])
+    # Spark would size the positions by the rows they come from, and might broadcast them.
+    positions = anchors.select("_row", "_start", "_anchor").hint("merge")
+    return lookup(positions.where(F.length("_anchor").isin(widths)), index, "_anchor", "inner")
+
+
 def _index(keywords: DataFrame) -> DataFrame:
     """The keyword lengths behind each anchor."""
     anchor = "substr(keyword, 1, IF(length(keyword) = 3, 2, 4)) AS _anchor"

@@ -20,6 +20,7 @@ from billflow.operators.dimensions import (
 from billflow.operators.facts import append_new_transactions, assign_transaction_category
 from billflow.operators.joins import lookup
 from billflow.operators.records import (
+    INPUT_ORDER,
     IS_REJECTED,
     IS_VALID,
     NOTE_FIELDS,
@@ -118,7 +119,7 @@ def _set_rejects_aside(change: Change, records: DataFrame, options: LoadOptions)
     if options.strict and (count := rejected.count()):
         raise RejectedInput(f"{count} records cannot be loaded")
     listed = change.store.read(QUARANTINE)
-    change.append(QUARANTINE, rejected.join(listed, ["file_id", "row_no"], "anti"))
+    change.append(QUARANTINE, rejected.join(listed, ["folder", *INPUT_ORDER], "anti"))
     if options.carry_direction:
         records = materialize(carry_direction(drop_blank_rows(records).distinct()))
     return records.where(IS_VALID)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from billflow.operators.classify import Model
 from billflow.operators.learning import (
+    NAME_BUCKETS,
+    PAYMENT_BUCKETS,
     held_out_accuracy,
     predict,
     train,
@@ -32,7 +34,7 @@ def learn_merchant_categories(
     """
     named = spread(merchants.select("peer_id", "original_name", "category_id"))
     rows = with_name_tokens(with_roles(named, "peer_id", categories))
-    model = train(rows)
+    model = train(rows, NAME_BUCKETS)
     predicted = predict(rows.select("peer_id", "role", "known_cat", "tokens"), model)
     saving = [] if model is None else [lambda: model.save(f"{output}/model")]
     return run_together(merchants.sparkSession, lambda: _evaluated(predicted, output), *saving)[0]
@@ -45,7 +47,7 @@ def learn_transaction_categories(facts: DataFrame, categories: DataFrame, output
     """
     rows = with_payment_tokens(with_roles(spread(facts), "trans_id", categories))
     unseen = rows.where("role != 'train'").select("trans_id", "role", "known_cat", "tokens")
-    return _evaluated(predict(unseen, train(rows)).drop("confidence"), output)
+    return _evaluated(predict(unseen, train(rows, PAYMENT_BUCKETS)).drop("confidence"), output)
 
 
 def saved_model(location: str) -> Model:

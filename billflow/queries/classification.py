@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from billflow.operators import classify, records, rule_audits
 from billflow.queries.inputs import Inputs
 from billflow.sources.chat import session_model
+from billflow.workspace import spread
 
 
 def match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored merchant with the first rule whose keyword occurs in its name."""
     inputs = Inputs(spark, data_dir)
-    named = inputs.merchants.select("peer_id", "original_name")
+    named = spread(inputs.merchants.select("peer_id", "original_name"))
     matched = classify.match_rules(named, "original_name", inputs.rules)
     return matched.select(*named.columns, "rule.*")
 

@@ -7,10 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billflow.functions.money import total
 from billflow.operators import corrections, integrity, reports, statement_audits
 from billflow.operators.classify import label_records
-from billflow.operators.facts import flag_unknown, merchant_activity
+from billflow.operators.facts import merchant_activity
 from billflow.operators.records import INPUT_ORDER
 from billflow.plans import maintenance
 from billflow.queries.inputs import Inputs
@@ -21,30 +20,7 @@ from billflow.workspace import new_folder
 
 def publish_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the star schema to a new store, and summarise each month from what was written."""
-    facts, merchants, categories = _copy_of_star(Inputs(spark, data_dir)).star()
-    by_merchant = (
-        reports.with_month(flag_unknown(facts, categories, "category_id", "orphaned"))
-        .groupBy("trade_month", "peer_id")
-        .agg(
-            F.expr("count(*) AS facts"),
-            total().alias("amount"),
-            F.expr("count_if(category_id IS NOT NULL AND NOT orphaned) AS categorised"),
-            F.expr("min(trade_time) AS first_time"),
-            F.expr("max(trade_time) AS last_time"),
-        )
-    )
-    return (
-        by_merchant.join(merchants.selectExpr("peer_id", "true AS known"), "peer_id", "left")
-        .groupBy("trade_month")
-        .agg(
-            F.expr("sum(facts) AS facts"),
-            total().alias("total_amount"),
-            F.expr("count(known) AS merchants"),
-            F.expr("sum(categorised) AS categorised"),
-            F.expr("min(first_time) AS first_time"),
-            F.expr("max(last_time) AS last_time"),
-        )
-    )
+    return integrity.monthly_inventory(*_copy_of_star(Inputs(spark, data_dir)).star())
 
 
 def load_curated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ class Store:
     def highest_ids(self) -> Row:
         """The highest `trans_id`, `peer_id` and `category_id` in the star schema, or 0.
 
-        Dangling references count too. Otherwise a new merchant or category could take such an id
+        Dangling ids count too. Otherwise a new merchant or category could take such an id
         and adopt facts that have nothing to do with it.
         """
         facts, merchants, categories = (self._as_written(table) for table in STAR_TABLES)

@@ -5,11 +5,14 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 
+from billflow.operators.facts import describe_facts
+from billflow.plans.exports import load_exports
+from billflow.queries.inputs import Inputs
 from billflow.queries.sql import plain_sql
 from billflow.schemas import EXPORT_FILES
 from tests import brute_force
 from tests.awkward_tables import masked
-from tests.helpers import assert_same_rows, duck, read_rows, tuples
+from tests.helpers import assert_same_rows, drop_files, duck, read_rows, tuples
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +60,18 @@ def test_ingest_csv_exports(result, csv_load):
     assert_same_rows(result, tuples(facts))
 
 
+def test_drop_folders_load_like_the_archive_that_they_were_unpacked_from(
+    spark, data_dir, csv_load, tmp_path
+):
+    files = sorted(read_rows(data_dir, EXPORT_FILES), key=lambda f: (f["arrived_at"], f["file_id"]))
+    unpacked = {"{folder}/{file_id}/{file_name}".format(**f): f["content"] or b"" for f in files}
+    inbox = drop_files(tmp_path / "inbox", unpacked)
+    inputs = Inputs(spark, data_dir)
+    store = load_exports(spark, inbox, inputs.new_store().location, inputs.classifier)
+    expected = csv_load[0].drop_columns("first_file_id")
+    assert_same_rows(describe_facts(*store.star()).drop("first_file_id"), tuples(expected))
+
+
 @pytest.mark.query("watch_and_ingest")
 def test_watching_gives_the_same_store_as_one_load(result, csv_load):
     facts, _ = csv_load

@@ -1,6 +1,5 @@
 """What a load writes, and how it behaves when it is repeated or fails."""
 
-import os
 from decimal import Decimal
 from pathlib import Path
 
@@ -22,6 +21,7 @@ from tests.helpers import (
     assert_same_rows,
     bill_rows,
     csv_statement,
+    drop_files,
     frame,
     record,
     rules_of,
@@ -46,16 +46,6 @@ def load(spark, classifier, tmp_path):
     return load_records
 
 
-def drop_files(folder, files):
-    """Put files into a drop folder so that they arrive in the order given."""
-    for arrival, (name, content) in enumerate(files.items()):
-        path = folder / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content)
-        os.utime(path, (0, 1_700_000_000 + arrival))
-    return str(folder)
-
-
 def contents(store):
     tables = (FACTS, MERCHANTS, CATEGORIES, QUARANTINE, LOAD_LOG)
     return [sorted(tuples(store.read(table).drop("created_at"))) for table in tables]
