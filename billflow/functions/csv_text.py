@@ -24,7 +24,7 @@ _NEEDS_QUOTES = r'[",\r\n]'
 
 
 def ends_inside_quotes(text: str) -> Column:
-    return F.expr(rf"""contains({text}, '"') AND {text} NOT RLIKE r'\A{OUTSIDE_QUOTES}\z'""")
+    return F.expr(rf"{_has_quote(text)} AND {text} NOT RLIKE r'\A{OUTSIDE_QUOTES}\z'")
 
 
 def split_blocks(text: str, records: int) -> Column:
@@ -38,7 +38,7 @@ def split_records(text: str) -> Column:
     return F.expr(
         rf"""
         IF(
-            contains({text}, '"') OR contains({text}, '\r') OR NOT endswith({text}, '\n'),
+            {_has_quote(text)} OR contains(binary({text}), X'0D') OR NOT endswith({text}, '\n'),
             regexp_extract_all({text}, r'{_RECORD}', 1),
             transform(array(split({text}, '\n')), lines -> slice(lines, 1, size(lines) - 1))[0]
         )
@@ -49,13 +49,13 @@ def split_records(text: str) -> Column:
 def split_fields(record: str) -> Column:
     """The values of a record's fields."""
     values = f"transform({_as_written(record)}, field -> {_value('field')})"
-    return F.expr(f"""IF(contains({record}, '"'), {values}, split({record}, ','))""")
+    return F.expr(f"IF({_has_quote(record)}, {values}, split({record}, ','))")
 
 
 def cut_at_fields(record: str, count: int) -> Column:
     """Pieces that commas join back into the record; the first `count` are its fields as written."""
     plain = f"split({record}, ',', {count + 1})"
-    return F.expr(f"""IF(contains({record}, '"'), {_as_written(record)}, {plain})""")
+    return F.expr(f"IF({_has_quote(record)}, {_as_written(record)}, {plain})")
 
 
 def field_value(field: str) -> Column:
@@ -77,6 +77,11 @@ def join_fields(values: str) -> Column:
     )
 
 
+def _has_quote(text: str) -> str:
+    """Spark searches bytes faster than it searches strings."""
+    return f"contains(binary({text}), X'22')"
+
+
 def _as_written(record: str) -> str:
     return f"regexp_extract_all({record} || ',', r'{_FIELD}', 1)"
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Iterator
-from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,10 @@ from billflow.functions.csv_text import OUTSIDE_QUOTES, QUOTED_RUN
 from billflow.sources.export_files import FILE_COLUMNS, FILE_DDL
 from billflow.sources.filesystem import open_in_task
 
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2**20
+
+_OUTSIDE_QUOTES = re.compile(OUTSIDE_QUOTES.encode())
+_QUOTED_RUN = re.compile(QUOTED_RUN.encode())
 
 _BLOCKS = "ARRAY<STRUCT<start BIGINT, size BIGINT, rows_before BIGINT, problem STRING>>"
 
@@ -44,35 +46,39 @@ def read_in_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _find_blocks(file: BinaryIO, block_bytes: int) -> list[tuple[int, int, int, str | None]]:
-    closed, quoted = re.compile(OUTSIDE_QUOTES.encode()), re.compile(QUOTED_RUN.encode())
+def _find_blocks(file: pa.NativeFile, block_bytes: int) -> list[tuple[int, int, int, str | None]]:
     start = len(codecs.BOM_UTF8) if file.read(3) == codecs.BOM_UTF8 else 0
-    file.seek(start)
-    blocks, rows, pending, more = [], 0, b"", True
-    while more:
-        more = file.read(max(block_bytes, len(pending)))
-        pending += more
-        cut = pending.rfind(b"\n") + 1 if more else len(pending)
-        has_quotes = b'"' in pending
-        while has_quotes and (opening := closed.match(pending, 0, cut).end()) < cut:
-            if not more:
-                return [(0, 0, 0, "open_quote")]
-            cut = pending.rfind(b"\n", 0, opening) + 1
-        block, pending = pending[:cut], pending[cut:]
-        if not _is_utf8(block):
+    blocks, rows, wanted = [], 0, block_bytes
+    while data := file.read_at(wanted, start):
+        is_last = len(data) < wanted
+        size, records = _whole_records(data, is_last)
+        if is_last and size < len(data):
+            return [(0, 0, 0, "open_quote")]
+        if not _is_utf8(data, size):
             return [(0, 0, 0, "not_utf8")]
-        if block:
-            blocks.append((start, cut, rows, None))
-        start += cut
-        unquoted = quoted.sub(b"", block) if has_quotes else block
-        rows += int(np.count_nonzero(np.frombuffer(unquoted, np.uint8) == ord("\n")))
+        if size:
+            blocks.append((start, size, rows, None))
+        start, rows = start + size, rows + records
+        wanted = block_bytes if size else 2 * wanted
     return blocks or [(0, 0, 0, None)]
 
 
-def _is_utf8(block: bytes) -> bool:
-    """Arrow checks this several times faster than `bytes.decode`."""
+def _whole_records(data: bytes, is_last: bool) -> tuple[int, int]:
+    """How many leading bytes are whole records, and how many line ends lie between those."""
+    size = len(data) if is_last else data.rfind(b"\n") + 1
+    unquoted = memoryview(data)[:size]
+    if b'"' in data:
+        while (opening := _OUTSIDE_QUOTES.match(data, 0, size).end()) < size:
+            size = data.rfind(b"\n", 0, opening) + 1
+        unquoted = _QUOTED_RUN.sub(b"", data[:size])
+    return size, int(np.count_nonzero(np.frombuffer(unquoted, np.uint8) == ord("\n")))
+
+
+def _is_utf8(data: bytes, size: int) -> bool:
+    """Arrow checks the leading bytes in place, several times faster than `bytes.decode`."""
+    offsets = pa.py_buffer(np.array([0, size], np.int64))
     try:
-        pa.scalar(block).cast(pa.string())
+        pa.LargeStringArray.from_buffers(1, offsets, pa.py_buffer(data)).validate(full=True)
     except pa.ArrowInvalid:
         return False
     return True

@@ -9,7 +9,6 @@ On a file system that PyArrow cannot reach, Spark's text writer does the work af
 
 from __future__ import annotations
 
-import shutil
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -137,6 +136,6 @@ def _concatenate(filesystem: FileSystem, paths: list[str]) -> str:
     whole = f"{paths[0]}-{uuid.uuid4().hex}"
     with filesystem.open_output_stream(whole) as output:
         for path in paths:
-            with filesystem.open_input_stream(path) as piece:
-                shutil.copyfileobj(piece, output, 2**20)
+            with filesystem.open_input_file(path) as piece:
+                output.write(piece.read_buffer())
     return whole

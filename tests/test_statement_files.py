@@ -11,12 +11,21 @@ from billflow.functions.csv_text import join_fields, split_fields
 from billflow.plans.exports import convert_workbooks, mask_exports
 from billflow.schemas import EXPORT_FILES
 from billflow.sources import csv_output
+from billflow.sources.csv_blocks import BLOCK_BYTES
 from billflow.sources.csv_statements import csv_records, mask_records, unreadable_csv_files
 from billflow.sources.export_files import read_exports
 from billflow.sources.workbooks import scan_bill_xlsx, workbook_records
 from tests import brute_force
 from tests.awkward_tables import masked
-from tests.helpers import assert_same_rows, csv_statement, frame, record, tuples, workbook
+from tests.helpers import (
+    assert_same_rows,
+    csv_statement,
+    drop_files,
+    frame,
+    record,
+    tuples,
+    workbook,
+)
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -129,6 +138,17 @@ def test_masked_copies_keep_namesakes_apart_and_never_overwrite(spark, tmp_path)
         mask_exports(spark, inbox, str(output))
 
 
+def test_a_statement_of_many_blocks_is_masked_into_one_file(spark, tmp_path):
+    def statement(shown):
+        notes = ['two\nlines, "quoted"'] * 10_000 + ["/"] * 30_000
+        return csv_statement([record(shown(str(n)), raw_note=note) for n, note in enumerate(notes)])
+
+    inbox = drop_files(tmp_path / "inbox", {"large.csv": statement(str)})
+    assert os.path.getsize(f"{inbox}/large.csv") > 3 * BLOCK_BYTES
+    ((path,),) = tuples(mask_exports(spark, inbox, str(tmp_path / "masked")), "path")
+    assert (tmp_path / "masked" / path).read_bytes() == statement(masked)
+
+
 def test_a_file_saved_again_is_a_new_arrival(spark, tmp_path):
     seen = []
     for day in (1, 2):
