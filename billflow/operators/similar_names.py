@@ -24,7 +24,9 @@ _TILE = 1000
 def similar_names(merchants: DataFrame, threshold: float = 0.7) -> DataFrame:
     """All pairs `peer_id_a` < `peer_id_b` whose names have at least this `similarity`."""
     points = "transform(regexp_extract_all(lower(original_name), '(?s).', 0), text -> ascii(text))"
-    grams = "transform(slice(points, 2, size(points)), (next, n) -> points[n] * 1114112L + next)"
+    # A code point fits in 21 bits, so a gram is exactly one integer.
+    gram = "(next, n) -> shiftleft(bigint(points[n]), 21) + next"
+    grams = f"transform(slice(points, 2, size(points)), {gram})"
     members = materialize(
         spread(merchants)
         .selectExpr("peer_id", f"{points} AS points")

@@ -22,6 +22,7 @@ from billflow.operators.joins import fits_broadcast, lookup
 from billflow.workspace import materialize, spread
 
 _ANCHOR_WIDTHS = (1, 2, 4)
+_STRETCH = 32
 
 
 def find_keywords(rows: DataFrame, text: str, keywords: DataFrame) -> DataFrame:
@@ -88,8 +89,21 @@ def _index(keywords: DataFrame) -> DataFrame:
 
 
 def _anchors(rows: DataFrame, text: str, widths: Sequence[int]) -> DataFrame:
-    """The possible anchors at each position. Position 0 has the null and the empty anchor."""
-    here = ", ".join(f"substr({text}, _start, {width})" for width in widths)
-    return rows.selectExpr(
-        "*", f"explode(sequence(0, coalesce(length({text}), 0))) AS _start"
-    ).selectExpr("*", f"explode(IF(_start = 0, array(NULL, ''), array({here}))) AS _anchor")
+    """The possible anchors at each position. Position 0 has the null and the empty anchor.
+
+    `substr` walks a text from its start, so a long text is first cut into overlapping stretches.
+    """
+    overlapping = f"(?s)(?=(.{{1,{_STRETCH + _ANCHOR_WIDTHS[-1]}}})).{{1,{_STRETCH}}}"
+    cut = f"regexp_extract_all({text}, '{overlapping}', 1)"
+    offsets = f"sequence(least(_before, 1), least(coalesce(length(_stretch), 0), {_STRETCH}))"
+    here = ", ".join(f"substr(_stretch, _offset, {width})" for width in widths)
+    stretches = f"IF(length({text}) > {_STRETCH}, {cut}, array({text}))"
+    return (
+        rows.selectExpr("*", f"posexplode({stretches}) AS (_before, _stretch)")
+        .selectExpr("*", f"explode({offsets}) AS _offset")
+        .selectExpr(
+            *rows.columns,
+            f"_before * {_STRETCH} + _offset AS _start",
+            f"explode(IF(_offset = 0, array(NULL, ''), array({here}))) AS _anchor",
+        )
+    )

@@ -62,7 +62,7 @@ def test_keywords_are_found_exactly_where_they_occur(spark, any_size):
     def words(count, longest):
         return {"".join(draw.choices("aA店🌙%", k=draw.randint(0, longest))) for _ in range(count)}
 
-    texts = words(150, 12) | {"", "a" * 3000 + "the end"}
+    texts = words(150, 12) | words(60, 150) | {"", "a" * 3000 + "the end"}
     keywords = words(120, 6) | {"", "the end", "a" * 2999}
     found = find_keywords(
         frame(spark, "text STRING", [(text,) for text in [*texts, None]]),
