@@ -13,14 +13,17 @@ SEPARATORS = ["\n", "，", ",", "。", ":", "："]
 
 FENCE = "```"
 
+# The information separators, which count as white space around a label.
+_CONTROLS = "\x1c\x1d\x1e\x1f"
+
 
 def stated_label(reply: Column) -> Column:
     """What a reply says before any explanation, without double quotes."""
     return F.aggregate(
         F.lit(SEPARATORS),
-        F.replace(strip(reply), F.lit('"')),
+        F.replace(strip(reply, _CONTROLS), F.lit('"')),
         lambda text, separator: F.when(
-            text.contains(separator), strip(F.split_part(text, separator, F.lit(1)))
+            text.contains(separator), strip(F.split_part(text, separator, F.lit(1)), _CONTROLS)
         ).otherwise(text),
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -15,20 +16,23 @@ WHITE_SPACE = (
 )
 
 _ACCENTS = "".join(map(chr, range(0x0300, 0x0370)))
+_STROKED = "LATIN SMALL LETTER (.) WITH (?:STROKE|MIDDLE DOT)"
 
 
-def strip(text: Column | str) -> Column:
-    """Remove outer Unicode white space. Spark's `trim` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(text: Column | str, also: str = "") -> Column:
+    """Remove outer Unicode white space, and `also` these characters. `trim` removes only spaces."""
+    return F.btrim(text, F.lit(WHITE_SPACE + also))
 
 
 @functools.cache
 def _accent_table() -> tuple[str, str]:
-    """Accented lower-case Latin, Greek and Cyrillic letters, and the letters beneath them."""
+    """Lower-case Latin, Greek and Cyrillic letters with accents or strokes, and those beneath."""
     plain = {"ς": "σ"}
-    for letter in map(chr, range(0x00C0, 0x2000)):
+    for letter in filter(str.islower, map(chr, range(0x00C0, 0x2000))):
         base, *marks = unicodedata.normalize("NFD", letter)
-        if letter.islower() and marks and all(mark in _ACCENTS for mark in marks):
+        if stroked := re.fullmatch(_STROKED, unicodedata.name(base, "")):
+            base = stroked[1].lower()
+        if base != letter and all(mark in _ACCENTS for mark in marks):
             plain[letter] = base
     return "".join(plain), "".join(plain.values())
 
@@ -36,11 +40,13 @@ def _accent_table() -> tuple[str, str]:
 def name_key(name: Column | str) -> Column:
     """A key that is equal for names that differ only in case or accents. Null is the empty name.
 
-    The `UNICODE_CI_AI` collation would also equate different kinds of white space and full-width
-    with half-width forms, which tell merchants apart here.
+    Going through upper case spells out letters such as ß, and a stroke counts as an accent. The
+    `UNICODE_CI_AI` collation would also equate different kinds of white space and full-width with
+    half-width forms, which tell merchants apart here.
     """
     accented, plain = _accent_table()
-    return F.translate(F.lower(F.coalesce(name, F.lit(""))), accented + _ACCENTS, plain)
+    folded = F.lower(F.replace(F.upper(F.coalesce(name, F.lit(""))), F.lit("ẞ"), F.lit("SS")))
+    return F.translate(folded, accented + _ACCENTS, plain)
 
 
 def fragments(text: str, shortest: int, longest: int) -> Column:

@@ -47,7 +47,11 @@ def learn_cuts(merchants: DataFrame) -> DataFrame:
 
 
 def shorten_names(merchants: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Each merchant with a `suggested_name`, and whether a learned cut `shortened` it."""
+    """Each merchant with a `suggested_name`, and whether a learned cut `shortened` it.
+
+    A name of white space alone gets no suggestion. One that is wider than the store's column is
+    left whole and flagged as `too_long`.
+    """
     leads = (
         "lead_in AND startswith(original_name, keyword) "
         f"AND length(original_name) - length(keyword) >= {_SHORTEST_NAME}"
@@ -65,9 +69,11 @@ def shorten_names(merchants: DataFrame, cuts: DataFrame) -> DataFrame:
         .withColumn("kept", F.expr(f"array_min(array_remove({ends}, -1))"))
         .select(
             *named.columns,
-            strip(F.expr(f"left(rest, least(kept, {DISPLAY_WIDTH}))")).alias("suggested_name"),
+            strip(F.expr("coalesce(left(rest, kept), rest)")).alias("suggested_name"),
             F.expr("skipped > 0 OR kept IS NOT NULL AS shortened"),
         )
+        .withColumn("too_long", F.length("suggested_name") > DISPLAY_WIDTH)
+        .withColumn("suggested_name", F.expr("nullif(suggested_name, '')"))
     )
 
 

@@ -68,12 +68,15 @@ def _token(name: str, values: tuple[str, ...]) -> Column:
     return F.expr(f"concat_ws('|', '{name}', {texts})")
 
 
-def train(rows: DataFrame, buckets: int) -> PipelineModel | None:
-    """Learn `known_cat` from the `tokens` of the train rows; None if there are none."""
+def train(rows: DataFrame, buckets: int, max_labels: int = MAX_LABELS) -> PipelineModel | None:
+    """Learn `known_cat` from the `tokens` of the train rows; None if there are none.
+
+    The model holds a number per label and bucket, so more than `max_labels` labels are an error.
+    """
     examples = rows.where("role = 'train'")
-    found = examples.select("known_cat").distinct().take(MAX_LABELS + 1)
-    if len(found) > MAX_LABELS:
-        raise ValueError(f"cannot learn more than {MAX_LABELS} labels")
+    found = examples.select("known_cat").distinct().take(max_labels + 1)
+    if len(found) > max_labels:
+        raise ValueError(f"the rows have more than max_labels = {max_labels} labels")
     if not found:
         return None
     labels = sorted(label for (label,) in found)

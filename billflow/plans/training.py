@@ -20,13 +20,14 @@ from billflow.operators.learning import (
     with_roles,
 )
 from billflow.sources.filesystem import Location
+from billflow.taxonomy import MAX_LABELS
 from billflow.workspace import materialize, run_together, spread
 
 log = logging.getLogger(__name__)
 
 
 def learn_merchant_categories(
-    merchants: DataFrame, categories: DataFrame, output: str
+    merchants: DataFrame, categories: DataFrame, output: str, max_labels: int = MAX_LABELS
 ) -> DataFrame:
     """Learn categories from names and score every merchant.
 
@@ -34,20 +35,23 @@ def learn_merchant_categories(
     """
     named = spread(merchants.select("peer_id", "original_name", "category_id"))
     rows = with_name_tokens(with_roles(named, "peer_id", categories))
-    model = train(rows, NAME_BUCKETS)
+    model = train(rows, NAME_BUCKETS, max_labels)
     predicted = predict(rows.select("peer_id", "role", "known_cat", "tokens"), model)
     saving = [] if model is None else [lambda: model.save(f"{output}/model")]
     return run_together(merchants.sparkSession, lambda: _evaluated(predicted, output), *saving)[0]
 
 
-def learn_transaction_categories(facts: DataFrame, categories: DataFrame, output: str) -> DataFrame:
+def learn_transaction_categories(
+    facts: DataFrame, categories: DataFrame, output: str, max_labels: int = MAX_LABELS
+) -> DataFrame:
     """Learn categories from how facts were paid, and score the held-out and uncategorised ones.
 
     The new folder `output` receives the accuracy on the held-out facts.
     """
     rows = with_payment_tokens(with_roles(spread(facts), "trans_id", categories))
     unseen = rows.where("role != 'train'").select("trans_id", "role", "known_cat", "tokens")
-    return _evaluated(predict(unseen, train(rows, PAYMENT_BUCKETS)).drop("confidence"), output)
+    model = train(rows, PAYMENT_BUCKETS, max_labels)
+    return _evaluated(predict(unseen, model).drop("confidence"), output)
 
 
 def saved_model(location: str) -> Model:

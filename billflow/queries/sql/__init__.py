@@ -2,14 +2,17 @@
 
 Each `<query>.sql` is a brute-force statement over the input tables. Definitions that several of
 them share are in `views/`, and a first line `-- uses: a, b` names those that a file needs.
+`name_key(column)` stands for a name without its case and accents.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 _USES = "-- uses:"
+_NAME_KEY = r"translate(replace(lower(strip_accents(\1)), 'ß', 'ss'), 'đħłøŧ', 'dhlot')"
 
 
 def stated_in_sql() -> list[str]:
@@ -21,7 +24,8 @@ def plain_sql(query: str) -> str:
     """A query's statement, together with the views that it needs."""
     statement = (_HERE / f"{query}.sql").read_text(encoding="utf-8")
     views = ",\n".join(f"{name} AS (\n{text})" for name, text in _views_of(statement).items())
-    return f"WITH {views}\nFROM (\n{statement})" if views else statement
+    whole = f"WITH {views}\nFROM (\n{statement})" if views else statement
+    return re.sub(r"name_key\(([\w.]+)\)", _NAME_KEY, whole)
 
 
 def _views_of(statement: str) -> dict[str, str]:

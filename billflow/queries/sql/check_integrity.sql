@@ -19,7 +19,7 @@ SELECT 'dim_merchants', peer_id, 'unknown_category'
 FROM dim_merchants ANTI JOIN dim_categories USING (category_id) WHERE category_id IS NOT NULL
 UNION ALL
 SELECT 'dim_merchants', peer_id, 'duplicate_name'
-FROM dim_merchants QUALIFY count(*) OVER (PARTITION BY lower(strip_accents(original_name))) > 1
+FROM dim_merchants QUALIFY count(*) OVER (PARTITION BY name_key(original_name)) > 1
 UNION ALL
 SELECT 'dim_categories', category_id, 'duplicate_label'
 FROM dim_categories QUALIFY count(*) OVER (PARTITION BY main_cat) > 1

@@ -6,4 +6,4 @@ WITH counted AS (
 SELECT peer_id, min(peer_id) OVER namesakes AS survivor_id, facts_before,
     if(peer_id = survivor_id, sum(facts_before) OVER namesakes, 0)::BIGINT AS facts_after
 FROM counted
-WINDOW namesakes AS (PARTITION BY lower(strip_accents(original_name)))
+WINDOW namesakes AS (PARTITION BY name_key(original_name))

@@ -1,13 +1,11 @@
 WITH unquoted AS (
-    SELECT *,
-        replace(regexp_replace(reply, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), '"', '') AS text
+    SELECT *, '^[\s\v\x1c-\x1f\x85\pZ]+|[\s\v\x1c-\x1f\x85\pZ]+$' AS outer_space,
+        replace(regexp_replace(reply, outer_space, '', 'g'), '"', '') AS text
     FROM model_replies
 ), cut AS (
     SELECT *,
         CASE WHEN regexp_matches(text, '[\n，,。:：]')
-            THEN regexp_replace(
-                regexp_extract(text, '^[^\n，,。:：]*'), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'
-            )
+            THEN regexp_replace(regexp_extract(text, '^[^\n，,。:：]*'), outer_space, '', 'g')
             ELSE text
         END AS stated
     FROM unquoted

@@ -6,5 +6,5 @@ SELECT
         + row_number() OVER (ORDER BY min(arrival)),
     arg_min(counterparty, arrival), NULL, NULL, true
 FROM valid_records
-ANTI JOIN dim_merchants ON lower(strip_accents(counterparty)) = lower(strip_accents(original_name))
-GROUP BY lower(strip_accents(counterparty))
+ANTI JOIN dim_merchants ON name_key(counterparty) = name_key(original_name)
+GROUP BY name_key(counterparty)

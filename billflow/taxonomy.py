@@ -37,10 +37,11 @@ class Taxonomy:
         )
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> Taxonomy:
-        rows = table.take(MAX_LABELS + 1)
-        if len(rows) > MAX_LABELS:
-            raise ValueError(f"a taxonomy may have at most {MAX_LABELS} labels")
+    def from_table(cls, table: DataFrame, max_labels: int = MAX_LABELS) -> Taxonomy:
+        """The table is gathered, so more than `max_labels` rows are taken for a mistake."""
+        rows = table.take(max_labels + 1)
+        if len(rows) > max_labels:
+            raise ValueError(f"the taxonomy has more than max_labels = {max_labels} labels")
         return cls(
             Category(
                 row.main_cat,
