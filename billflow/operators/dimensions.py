@@ -44,14 +44,15 @@ def resolve_merchant(rows: DataFrame, name: str, merchants: DataFrame) -> DataFr
     ids = merchants.groupBy(name_key("original_name").alias("name_key")).agg(
         F.expr("min(peer_id) AS peer_id")
     )
-    return lookup(rows.withColumn("name_key", name_key(name)), ids, "name_key").drop("name_key")
+    keyed = rows.withColumn("name_key", name_key(name))
+    return keyed.join(ids, "name_key", "left").drop("name_key")
 
 
 def merchants_met_again(merchants: DataFrame, names: DataFrame) -> DataFrame:
     """The stored merchants that any of the `spellings` refers to."""
     keys = names.select(name_key("counterparty").alias("name_key")).distinct()
     keyed = merchants.withColumn("name_key", name_key("original_name"))
-    return lookup(keyed, keys, "name_key", "semi").drop("name_key")
+    return keyed.join(keys, "name_key", "semi").drop("name_key")
 
 
 def category_changes(rows: DataFrame, categories: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def assign_merchant_category(merchants: DataFrame, labelled_names: DataFrame) ->
         last_label("last_seen")
     )
     keyed = merchants.withColumn("name_key", name_key("original_name"))
-    return lookup(keyed, labels, "name_key").drop("name_key")
+    return keyed.join(labels, "name_key", "left").drop("name_key")
 
 
 def distinct_merchants(merchants: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ links. Every pass is written to the shared workspace, and passes go on until not
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Callable, Iterator
 
@@ -22,7 +23,7 @@ from billflow.workspace import materialize
 _CHUNK_ROWS = 2_000_000
 
 # Few paths are longer than this many passes cover, so only then is it worth looking for chains.
-_PASSES_BEFORE_REGROUPING = 3
+_PASSES_BEFORE_REGROUPING = 4
 
 _UNREACHED = np.iinfo(np.int64).max
 
@@ -64,15 +65,26 @@ def nearest_sources(links: DataFrame, starts: DataFrame) -> DataFrame:
     """
     arcs = materialize(_both_ways(links))
     best = materialize(starts.selectExpr("node", "hops", "source", "true AS improved"))
+    settled = []
     for passes in itertools.count():
-        frontier = best.where("improved")
+        frontier = best.where("improved").selectExpr("node AS a", "hops", "source")
         if frontier.isEmpty():
             break
         if passes == _PASSES_BEFORE_REGROUPING:
             # A task that holds a whole component walks a chain of any length in one pass.
             parties = connected_components(links).toDF("a", "party")
             arcs = materialize(lookup(arcs.drop("party"), parties, "a"))
-        reached = lookup(arcs, frontier.selectExpr("node AS a", "hops", "source"), "a")
+        if passes >= _PASSES_BEFORE_REGROUPING:
+            # A component without a frontier is finished, and takes no part in later passes.
+            active = materialize(parties.join(frontier, "a", "semi").select("party").distinct())
+            arcs = materialize(lookup(arcs, active, "party", "semi"))
+            parties = materialize(lookup(parties, active, "party", "semi"))
+            unfinished = parties.selectExpr("a AS node")
+            settled.append(materialize(best.join(unfinished, "node", "anti")))
+            best = best.join(unfinished, "node", "semi")
+        # After the first pass the frontier is small, and until regrouping only its own arcs move.
+        only_own_arcs = 0 < passes < _PASSES_BEFORE_REGROUPING
+        reached = lookup(arcs, frontier, "a", "inner" if only_own_arcs else "left")
         offers = _combine_in_tasks(reached, _local_paths, "node BIGINT, hops INT, source BIGINT")
         # On a tie the known path wins, because false sorts first.
         best = materialize(
@@ -82,7 +94,7 @@ def nearest_sources(links: DataFrame, starts: DataFrame) -> DataFrame:
             .agg(F.expr("min(struct(hops, source, improved)) AS path"))
             .select("node", "path.*")
         )
-    return best.drop("improved")
+    return functools.reduce(DataFrame.union, settled, best).drop("improved")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billflow.session import KEYS_PER_FILTER
 from billflow.workspace import estimated_bytes, id_columns
 
-MAX_FREQUENT_KEYS = 1000
+# With 16 / share counters the sketch errs by under a fifth of the share. Spark allows a million.
+_COUNTERS_PER_SHARE = 16
+SMALLEST_SKETCHED_SHARE = _COUNTERS_PER_SHARE / 1_000_000
+
+_MOST_LISTED_KEYS = 2000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -19,17 +26,18 @@ def fits_broadcast(table: DataFrame) -> bool:
 def frequent_keys(rows: DataFrame, key: str, share: float) -> Column | None:
     """A test on `key` for the values that have about `share` of the rows or more, if any do.
 
-    One pass with a frequent-items sketch counts hashes to within 0.05% of the rows, and at most
-    `MAX_FREQUENT_KEYS` of them are gathered.
+    One pass counts hashes with a frequent-items sketch that is sized by the share, which must be
+    at least `SMALLEST_SKETCHED_SHARE`. At most 2 / share of them are gathered.
     """
-    sketch = f"approx_top_k(xxhash64({key}), {MAX_FREQUENT_KEYS}, {6 * MAX_FREQUENT_KEYS})"
+    counters = round(_COUNTERS_PER_SHARE / share)
+    sketch = f"approx_top_k(xxhash64({key}), {math.ceil(2 / share)}, {counters})"
     top, count = rows.selectExpr(sketch, "count(*)").first()
     hashes = ", ".join(f"{value}L" for value, estimate in top if estimate >= share * count)
     return F.expr(f"xxhash64({key}) IN ({hashes})") if hashes else None
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` that has at most one row per `key`.
+    """Join `rows` to a `table` that has at most a few rows per `key`.
 
     `how` is left, inner, semi or anti. A table that passes the size check is broadcast.
     Otherwise both sides are shuffled, with the rows of each hot key dealt out over all
@@ -41,9 +49,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
 
     # A key is hot if it alone would fill a quarter of a partition.
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = frequent_keys(rows, key, 1 / salts)
+    is_hot = frequent_keys(rows, key, max(1 / salts, SMALLEST_SKETCHED_SHARE))
     if is_hot is None:
-        return rows.join(table, key, how)
+        return lookup_in_one_pass(rows, table, key, how)
 
     # A task that is run again must deal its rows out the same way, so nothing here is random.
     # The partition separates rows that are exact copies.
@@ -52,3 +60,24 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def lookup_in_one_pass(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """`lookup` for rows that are costly to compute. Hot keys are left to Spark's skew join."""
+    # Spark sizes exploded rows by the rows that they come from, and might broadcast them.
+    return rows.join(table.hint("broadcast" if fits_broadcast(table) else "merge"), key, how)
+
+
+def narrowed(scan: DataFrame, keys: DataFrame) -> DataFrame:
+    """Prepare a large `scan` for a join with the distinct `keys`, a frame of one of its columns.
+
+    A few keys become a filter, with which Parquet skips the row groups and pages that cannot hold
+    them. Many keys would skip nothing, so then the scan stays as it is. No match is ever lost.
+    """
+    (key,) = keys.columns
+    found = sorted(value for (value,) in keys.dropna().take(_MOST_LISTED_KEYS + 1))
+    if len(found) > _MOST_LISTED_KEYS:
+        return scan
+    values = [f"string(X'{v.encode().hex()}')" if isinstance(v, str) else f"{v:d}L" for v in found]
+    lists = (values[n : n + KEYS_PER_FILTER] for n in range(0, len(values), KEYS_PER_FILTER))
+    return scan.where(" OR ".join(f"{key} IN ({', '.join(some)})" for some in lists) or "false")

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billflow.workspace import materialize
@@ -38,6 +38,32 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     return ranged.withColumn(name, F.expr(f"array({starts})[{range_no}] + {place}"))
 
 
+def running_totals(
+    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add, for each of the integer `amounts`, its sum over all rows up to this one in the order.
+
+    The rows are sorted into ranges, and each range is summed on its own, starting from the total
+    of the ranges before it. Only those totals, one row per partition, are gathered. The added
+    column `position` increases in the given order.
+    """
+    ranged = rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id())
+    range_no = F.shiftright("position", _PLACE_BITS).cast("int")
+    ranged = materialize(ranged).withColumn("_range", range_no)
+    sums = ranged.groupBy("_range").agg(*(F.sum(c).alias(name) for name, c in amounts.items()))
+    totals = {row["_range"]: row for row in sums.collect()}
+    in_range = Window.partitionBy("_range").orderBy("position")
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, 0)
+
+    def before_range(name: str) -> Column:
+        earlier = (totals[n][name] if n in totals else 0 for n in range(max(totals, default=0)))
+        starts = ", ".join(f"{n}L" for n in itertools.accumulate(earlier, initial=0))
+        return F.expr(f"array({starts})[_range]")
+
+    running = {name: before_range(name) + F.sum(c).over(so_far) for name, c in amounts.items()}
+    return ranged.withColumns(running).drop("_range")
+
+
 def with_previous(rows: DataFrame, order: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add the struct `previous`: the row just before in an order without ties, or null.
 

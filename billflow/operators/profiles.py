@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from billflow.functions.calendar import month_of
 from billflow.functions.money import IS_EXPENSE
 from billflow.operators.dimensions import join_categories
-from billflow.operators.joins import frequent_keys
+from billflow.operators.joins import SMALLEST_SKETCHED_SHARE, frequent_keys
 
 # 2^15 registers give distinct counts a standard error of about 0.6%.
 _SKETCH_BITS = 15
@@ -49,14 +49,15 @@ def expense_quantiles(facts: DataFrame, categories: DataFrame) -> DataFrame:
 def frequent_counterparties(bill: DataFrame, share: float = 0.005) -> DataFrame:
     """The names in at least `share` of the records that have one, with exact counts.
 
-    A sketch narrows the names to a few hundred, and all the others are counted as one group.
+    A sketch narrows the names to the contenders, unless the share is too small for any sketch.
     """
-    named = bill.select("counterparty").where("counterparty != ''")
-    is_contender = frequent_keys(named, "counterparty", share / 2)
-    contender = F.when(F.lit(False) if is_contender is None else is_contender, named.counterparty)
+    named = contenders = bill.select("counterparty").where("counterparty != ''")
+    if share / 2 >= SMALLEST_SKETCHED_SHARE:
+        is_contender = frequent_keys(named, "counterparty", share / 2)
+        contenders = named.where(F.lit(False) if is_contender is None else is_contender)
     return (
-        named.groupBy(contender.alias("counterparty"))
+        contenders.groupBy("counterparty")
         .agg(F.expr("count(*) AS records"))
-        .withColumn("total_records", F.expr("sum(records) OVER ()"))
-        .where(f"counterparty IS NOT NULL AND records >= total_records * {share:.12f}")
+        .withColumn("total_records", named.selectExpr("count(*)").scalar())
+        .where(f"records >= total_records * {share:.12f}")
     )

@@ -14,12 +14,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billflow.operators.joins import lookup
+from billflow.operators.joins import lookup, lookup_in_one_pass
 from billflow.workspace import materialize, spread
 
 # Merchants with equal sets are paired up in tiles of about this many by this many.
 _TILE = 1000
 
+# Sets that share a key are compared in tiles of about this many sets.
+_KEY_TILE = 512
+
 
 def similar_names(merchants: DataFrame, threshold: float = 0.7) -> DataFrame:
     """All pairs `peer_id_a` < `peer_id_b` whose names have at least this `similarity`."""
@@ -82,8 +85,9 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     sets = spread(sets)
     partner_sizes = f"sequence({_at_least(with_any, 'size')}, size)"
     partner_depths = f"explode(array_distinct(transform({partner_sizes}, n -> {depth('n')})))"
-    larger = _keys(sets, partner_depths, with_any, "a")
-    smaller = _keys(sets, depth("size"), with_larger, "b")
+    larger, smaller = _tiled(
+        _keys(sets, partner_depths, with_any, "a"), _keys(sets, depth("size"), with_larger, "b")
+    )
 
     overlap = _at_least(threshold / (1 + threshold), "size_a + size_b")
     plausible = f"""
@@ -97,6 +101,25 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return joined.select("set_a", "set_b").distinct()
 
 
+def _tiled(larger: DataFrame, smaller: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Turn each crowded key into a grid of keys, in one of which any two of its sets meet."""
+    keys = larger.selectExpr("key_a AS key").union(smaller.select("key_b"))
+    crowded = keys.groupBy("key").count().where(f"count > {_KEY_TILE}")
+    grids = materialize(crowded.selectExpr("key", f"int(ceil(count / {_KEY_TILE})) AS grid"))
+
+    def tiled(keyed: DataFrame, side: str, cell: str) -> DataFrame:
+        key = f"key_{side}"
+        return (
+            lookup_in_one_pass(keyed, grids.toDF(key, "grid"), key)
+            .withColumn("own", F.expr(f"pmod(hash(set_{side}), coalesce(grid, 1))"))
+            .withColumn("other", F.expr("explode(sequence(0, coalesce(grid, 1) - 1))"))
+            .withColumn(key, F.expr(f"xxhash64({key}, {cell})"))
+            .select(*keyed.columns)
+        )
+
+    return tiled(larger, "a", "own, other"), tiled(smaller, "b", "other, own")
+
+
 def _keys(sets: DataFrame, depth: str, shared: Fraction, side: str) -> DataFrame:
     """Every choice of `depth` grams that could be the first that a set shares with a partner."""
     return (

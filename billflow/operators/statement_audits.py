@@ -10,7 +10,7 @@ from billflow.functions.money import IS_EXPENSE
 from billflow.functions.text import strip
 from billflow.operators.dimensions import join_categories
 from billflow.operators.facts import facts_met_again
-from billflow.operators.joins import lookup
+from billflow.operators.joins import lookup, lookup_in_one_pass
 from billflow.operators.ordering import with_previous
 from billflow.operators.records import (
     IS_REJECTED,
@@ -129,7 +129,7 @@ def masking_leaks(bill: DataFrame) -> DataFrame:
         .where(F.array_contains(lengths, F.length("number")))
     )
     return (
-        lookup(quoted, known.distinct(), "number", "inner")
+        lookup_in_one_pass(quoted, known.distinct(), "number", "inner")
         .groupBy("file_id", "row_no", "field")
         .agg(
             F.expr("CAST(size(collect_set(number)) AS BIGINT) AS leaks"),

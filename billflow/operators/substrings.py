@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billflow.operators.joins import fits_broadcast, lookup
+from billflow.operators.joins import fits_broadcast, lookup, lookup_in_one_pass
 from billflow.workspace import materialize, spread
 
 _ANCHOR_WIDTHS = (1, 2, 4)
@@ -77,9 +77,8 @@ def _promising(hashed: DataFrame, text: str, keywords: DataFrame) -> DataFrame:
     index = materialize(_index(keywords))
     widths = [width for (width,) in index.selectExpr("length(_anchor)").distinct().collect()]
     anchors = _anchors(hashed, text, [width for width in widths if width])
-    # Spark would size the positions by the rows they come from, and might broadcast them.
-    positions = anchors.select("_row", "_start", "_anchor").hint("merge")
-    return lookup(positions.where(F.length("_anchor").isin(widths)), index, "_anchor", "inner")
+    positions = anchors.select("_row", "_start", "_anchor").where(F.length("_anchor").isin(widths))
+    return lookup_in_one_pass(positions, index, "_anchor", "inner")
 
 
 def _index(keywords: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Parquet is handed each value of a list of this length, and only the range of a longer one.
+KEYS_PER_FILTER = 100
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -15,6 +18,9 @@ RECOMMENDED_SETTINGS = {
     # A load has more generated stages than the default cache of 100 holds, and a stream runs
     # the same stages for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_FILTER),
+    # Listing many small folders would otherwise take a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -3,6 +3,8 @@
 import bisect
 from collections import defaultdict
 
+import pytest
+
 from billflow.operators.profiles import frequent_counterparties, monthly_distincts
 from billflow.queries import records, reports
 from billflow.schemas import BILL_ROWS, CATEGORIES, FACTS
@@ -48,3 +50,9 @@ def test_a_name_right_at_the_threshold_is_found_among_many_rare_ones(spark):
     bill = spark.range(100_000, numPartitions=7).selectExpr(f"{name} AS counterparty")
     expected = [("hot", 50_000, 100_000), ("just", 500, 100_000)]
     assert_same_rows(frequent_counterparties(bill), expected)
+
+
+@pytest.mark.parametrize("share", [0.0004, 0.000001])
+def test_every_frequent_name_is_found_however_small_the_share(spark, share):
+    bill = spark.range(20_000).selectExpr("string(id % 2000) AS counterparty")
+    assert frequent_counterparties(bill, share).count() == 2000
