@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billflow.llm.frames import running_totals, unwrap, wrap
+from billflow.llm.frames import unwrap, wrap
+from billflow.operators.ordering import running_totals
 from billflow.workspace import materialize
 
 

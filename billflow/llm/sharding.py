@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billflow.llm.frames import literal, running_totals, unwrap, wrap
-from billflow.operators.ordering import number_rows
+from billflow.llm.frames import literal, unwrap, wrap
+from billflow.operators.ordering import number_rows, running_totals
 from billflow.workspace import materialize
 
 
