@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from billflow import schemas
 from billflow.operators.classify import Classifier, live_model, recorded_model
 from billflow.operators.integrity import check_integrity
-from billflow.plans import dictionary, exports, maintenance, training
+from billflow.operators.versions import statement_versions
+from billflow.plans import dictionary, exports, maintenance, training, withdrawal
 from billflow.plans.load import LoadOptions, RejectedInput, ingest_bills
 from billflow.plans.report import publish_report
 from billflow.queries import named_queries
@@ -20,10 +21,11 @@ from billflow.session import build_session
 from billflow.sources.chat import session_model
 from billflow.sources.editions import current_document
 from billflow.sources.rule_files import scan_rules
-from billflow.sources.store import STAR_TABLES, Store, attach_star, existing_store
+from billflow.sources.saved_replies import remembering
+from billflow.sources.store import Store, attach_star, existing_store
 from billflow.sources.tables import empty_table, read_parquet
 from billflow.streaming.sink import Destination
-from billflow.streaming.watch import poll_exports, watch_exports
+from billflow.streaming.watch import PAUSE_SECONDS, SETTLE_SECONDS, watch_exports
 from billflow.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 from billflow.workspace import materialize
 
@@ -36,6 +38,8 @@ _FLAG = {"action": "store_true"}
 
 _ARGUMENTS = {
     "inbox": {"help": "tree of drop folders, or a .parquet archive of exported files"},
+    "copies": {"help": "folder of masked copies, as written by `mask`"},
+    "file_id": {"help": "id of a statement, as in the load log", "type": int, "nargs": "+"},
     "store": {"help": "location of the store"},
     "report": {"help": "folder that holds the editions of the report"},
     "dictionary": {"help": "folder that holds the editions of the keyword dictionary"},
@@ -52,8 +56,11 @@ _ARGUMENTS = {
     "--carry-direction": {**_FLAG, "help": "let a record without a direction inherit one"},
     "--keep-notes": {**_FLAG, "help": "also load product descriptions and notes"},
     "--strict": {**_FLAG, "help": "fail instead of setting bad input aside"},
+    "--keep-history": {**_FLAG, "help": "keep what `withdraw` and `versions` need"},
+    "--log-as": {"metavar": "NAME", "help": "list the restated months in the change log"},
     "--until-idle": {**_FLAG, "help": "stop once all waiting files are loaded"},
-    "--poll": {"type": int, "metavar": "SECONDS", "help": "also notice files that are saved again"},
+    "--pause": {"type": int, "default": PAUSE_SECONDS, "help": "seconds between looks"},
+    "--settle": {"type": float, "default": SETTLE_SECONDS, "help": "seconds a file must rest"},
     "--month": {"action": "append", "help": "cover only this month, yyyy-MM (repeatable)"},
     "--proposals": {"help": "use this Parquet table of recorded replies instead of asking a model"},
     "--pins": {"help": "Parquet table of keywords to force into categories"},
@@ -61,7 +68,8 @@ _ARGUMENTS = {
     "--save": {"help": "write the result to this new Parquet table instead of showing it"},
 }
 _MODELS = ("--replies", "--local-model", "--ask-model")
-_LOADING = ("--rules", "--taxonomy", *_MODELS, "--carry-direction", "--keep-notes", "--strict")
+_OPTIONS = ("--carry-direction", "--keep-notes", "--strict", "--keep-history", "--log-as")
+_LOADING = ("--rules", "--taxonomy", *_MODELS, *_OPTIONS)
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
@@ -105,13 +113,33 @@ def _load_records(spark: SparkSession, args: Namespace) -> None:
     ingest_bills(bill, Store(spark, args.store), *_loading(spark, args))
 
 
-@_command("watch", "inbox", "store", "checkpoint", "--until-idle", "--poll", *_LOADING)
+@_command("watch", "inbox", "store", "checkpoint", "--until-idle", "--pause", "--settle", *_LOADING)
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Load CSV statements as they arrive."""
+    """Load CSV statements as they arrive or are saved again."""
     destination = Destination(args.store, args.checkpoint, args.until_idle)
     job = (spark, args.inbox, destination, *_loading(spark, args))
-    query = watch_exports(*job) if args.poll is None else poll_exports(*job, args.poll)
-    query.awaitTermination()
+    watch_exports(*job, args.pause, args.settle).awaitTermination()
+
+
+@_command("versions", "store", "--save")
+def _versions(spark: SparkSession, args: Namespace) -> None:
+    """Show what each save of a statement added, dropped or altered."""
+    store = withdrawal.store_with_history(spark, args.store)
+    history = store.read(schemas.LOAD_LOG), store.read(schemas.LOADED_RECORDS)
+    _deliver(statement_versions(*history), args.save)
+
+
+@_command("withdraw", "store", "file_id")
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take statements back out of the store, as if they had never arrived."""
+    statements = spark.createDataFrame(zip(args.file_id), "file_id BIGINT")
+    withdrawal.withdraw_statements(spark, args.store, statements)
+
+
+@_command("rebuild", "copies", "store", *_LOADING)
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Build a new store from masked copies, without the raw statements."""
+    exports.rebuild_store(spark, args.copies, args.store, *_loading(spark, args))
 
 
 @_command("run", "inbox", "store", "report", *_LOADING)
@@ -184,8 +212,8 @@ def _merge_merchants(spark: SparkSession, args: Namespace) -> None:
 
 @_command("compact", "store")
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the tables with their updates folded in, which makes reading them cheaper."""
-    existing_store(spark, args.store).compact(*STAR_TABLES, schemas.LOAD_LOG, schemas.QUARANTINE)
+    """Rewrite every table as one folder, with its updates folded in."""
+    existing_store(spark, args.store).compact()
 
 
 @_command("query", "name", "tables", "--save")
@@ -201,8 +229,10 @@ def _loading(spark: SparkSession, args: Namespace) -> tuple[Classifier, LoadOpti
     elif args.local_model:
         model = training.saved_model(args.local_model)
     elif args.ask_model:
-        model = live_model(session_model(spark), taxonomy)
-    options = LoadOptions(args.carry_direction, args.keep_notes, args.strict)
+        model = remembering(live_model(session_model(spark), taxonomy), f"{args.store}/replies")
+    options = LoadOptions(
+        args.carry_direction, args.keep_notes, args.strict, args.keep_history, args.log_as
+    )
     return Classifier(_rules(spark, args.rules), taxonomy, model), options
 
 

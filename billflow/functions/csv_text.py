@@ -1,4 +1,4 @@
-"""CSV syntax as SQL expressions over the named columns.
+"""CSV syntax as column expressions.
 
 Records end at LF or CRLF and fields at commas. A double quote at the start of a field opens a run
 that may hold commas, line breaks and doubled quotes; anywhere else it is an ordinary character.
@@ -10,21 +10,23 @@ long a field is. Text without any quote takes cheaper string functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-QUOTED_RUN = r'(?<![^,\n])"(?:[^"]++|"")*+"'
-_QUOTE = rf'{QUOTED_RUN}|(?<=[^,\n])"'
-OUTSIDE_QUOTES = rf'(?:[^"]++|{_QUOTE})*+'
+_QUOTED_RUN = r'(?<![^,\n])"(?:[^"]++|"")*+"'
+_QUOTE = rf'{_QUOTED_RUN}|(?<=[^,\n])"'
+_OUTSIDE_QUOTES = rf'(?:[^"]++|{_QUOTE})*+'
 
 _RECORD = rf'\G(?!\z)((?:[^"\r\n]++|{_QUOTE}|\r(?!\n))*+)(?:\r?\n|\z)'
-_FIELD = rf"\G((?:{QUOTED_RUN})?+[^,]*+),"
+_FIELD = rf"\G((?:{_QUOTED_RUN})?+[^,]*+),"
 _QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
 _NEEDS_QUOTES = r'[",\r\n]'
 
 
 def ends_inside_quotes(text: str) -> Column:
-    return F.expr(rf"{_has_quote(text)} AND {text} NOT RLIKE r'\A{OUTSIDE_QUOTES}\z'")
+    return F.expr(rf"{_has_quote(text)} AND {text} NOT RLIKE r'\A{_OUTSIDE_QUOTES}\z'")
 
 
 def split_blocks(text: str, records: int) -> Column:
@@ -48,19 +50,38 @@ def split_records(text: str) -> Column:
 
 def split_fields(record: str) -> Column:
     """The values of a record's fields."""
-    values = f"transform({_as_written(record)}, field -> {_value('field')})"
-    return F.expr(f"IF({_has_quote(record)}, {values}, split({record}, ','))")
+    values = F.transform(_as_written(F.col(record)), _value)
+    return F.when(F.expr(_has_quote(record)), values).otherwise(F.split(record, ","))
+
+
+def replace_field(record: Column, place: int, replace: Callable[[Column], Column]) -> Column:
+    """The record with `replace` applied to the value of one field, counted from 0.
+
+    The replacement must need no quotes. Where it is null, the record stays as it is.
+    """
+
+    def rebuilt(pieces: Column) -> Column:
+        before = F.concat_ws(",", F.slice(pieces, 1, place), F.lit(""))
+        after = F.concat_ws(",", F.lit(""), F.slice(pieces, place + 2, F.size(pieces)))
+        return F.coalesce(F.concat(before, replace(_value(F.get(pieces, place))), after), record)
+
+    has_quote = F.contains(record.cast("binary"), F.lit(b'"'))
+    pieces = F.when(has_quote, _as_written(record)).otherwise(F.split(record, ",", place + 2))
+    return F.transform(F.array(pieces), rebuilt)[0]
+
 
+def as_line(record: Column, row_no: Column) -> Column:
+    """What to write for a record, before the line end.
 
-def cut_at_fields(record: str, count: int) -> Column:
-    """Pieces that commas join back into the record; the first `count` are its fields as written."""
-    plain = f"split({record}, ',', {count + 1})"
-    return F.expr(f"IF({_has_quote(record)}, {_as_written(record)}, {plain})")
+    A reader takes CR before LF for part of the line end, and U+FEFF at the start of a file for a
+    byte order mark. Where a record has them as its own text, they are doubled.
+    """
 
+    def protected(text: Column) -> Column:
+        mark = F.when((row_no == 1) & text.startswith("\ufeff"), "\ufeff").otherwise("")
+        return F.concat(mark, text, F.when(text.endswith("\r"), "\r").otherwise(""))
 
-def field_value(field: str) -> Column:
-    """What a field as written stands for."""
-    return F.expr(_value(field))
+    return F.transform(F.array(record), protected)[0]
 
 
 def join_fields(values: str) -> Column:
@@ -82,10 +103,11 @@ def _has_quote(text: str) -> str:
     return f"contains(binary({text}), X'22')"
 
 
-def _as_written(record: str) -> str:
-    return f"regexp_extract_all({record} || ',', r'{_FIELD}', 1)"
+def _as_written(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
 
 
-def _value(field: str) -> str:
-    inside, after = (f"regexp_extract({field}, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
-    return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"') || {after}, {field})"""
+def _value(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billflow.functions.money import IS_EXPENSE, total
+from billflow.functions.money import IS_EXPENSE, IS_INCOME, total
 from billflow.operators.classify import match_rules
 from billflow.operators.dimensions import join_categories
 from billflow.operators.joins import lookup
@@ -45,6 +45,22 @@ def merchant_activity(facts: DataFrame) -> DataFrame:
     )
 
 
+def merchant_directory(facts: DataFrame, merchants: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every merchant with its label, its `facts`, their sums and the hash of the latest one."""
+    activity = facts.groupBy("peer_id").agg(
+        F.expr("count(*) AS facts"),
+        total(where=IS_EXPENSE).alias("expense"),
+        total(where=IS_INCOME).alias("income"),
+        F.expr("max(struct(trade_time, trans_hash)).trans_hash AS last_trans_hash"),
+    )
+    return (
+        join_categories(merchants, categories, how="left")
+        .join(activity, "peer_id", "left")
+        .fillna(0, ["facts", "expense", "income"])
+        .select("original_name", "peer_id", "main_cat", *activity.columns[1:])
+    )
+
+
 def flag_unknown(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the column `flag`: whether `key` is set to an id that the dimension lacks."""
     found = lookup(rows, dimension.selectExpr(key, f"false AS {flag}"), key)
@@ -90,7 +106,7 @@ def reclassified_facts(
     named = spread(merchants.select("peer_id", "original_name"))
     matched = match_rules(named, "original_name", rules)
     labels = matched.where("rule IS NOT NULL").select("peer_id", "rule.main_cat", "rule.rule_rank")
-    stored = facts.select("trans_id", "peer_id", "category_id")
+    stored = facts.select("trans_id", "trade_time", "peer_id", "category_id")
     relabelled = lookup(stored, materialize(labels), "peer_id", "inner")
     compared = join_categories(relabelled, categories, "old_main_cat", "left")
     return compared.where("NOT main_cat <=> old_main_cat")

@@ -45,6 +45,11 @@ def mask_bill(bill: DataFrame) -> DataFrame:
     return masked.withColumnsRenamed(names)
 
 
+def mask_numbers(bill: DataFrame) -> DataFrame:
+    """Put masks into `trans_no`, before any shuffle can write the numbers to a local disk."""
+    return bill.withColumn("trans_no", mask_identifier(F.col("trans_no")))
+
+
 def project_bill(bill: DataFrame, keep_notes: bool = False) -> DataFrame:
     """Leave out the free-text fields, which are not loaded and may quote numbers in clear."""
     return bill.drop("merchant_order_no", *(() if keep_notes else NOTE_FIELDS))
@@ -90,9 +95,9 @@ def only_valid(judged: DataFrame) -> DataFrame:
     return judged.withColumn("verdict", F.expr("explode(array(verdict))")).where(IS_VALID)
 
 
-def valid_records(bill: DataFrame) -> DataFrame:
+def valid_records(bill: DataFrame, masked: bool = False) -> DataFrame:
     """The records of a raw bill that can be loaded, masked and typed."""
-    return only_valid(conform_transactions(project_bill(bill)))
+    return only_valid(conform_transactions(project_bill(bill), masked))
 
 
 def carry_direction(records: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billflow.operators.classify import Classifier
 from billflow.operators.dimensions import distinct_merchants
 from billflow.operators.inference import Connect
 from billflow.operators.proposals import (
@@ -22,9 +23,11 @@ from billflow.operators.proposals import (
     review_rules,
 )
 from billflow.operators.rules import complete_taxonomy, normalize_rules
-from billflow.schemas import MERCHANTS, PROPOSALS, Table
-from billflow.sources.rule_files import write_rules
+from billflow.plans.load import DEFAULT_OPTIONS, LoadOptions, ingest_bills
+from billflow.schemas import BILL_ROWS, MERCHANTS, PROPOSALS, Table
+from billflow.sources.rule_files import scan_rules, write_rules
 from billflow.sources.store import Store, existing_store
+from billflow.sources.tables import read_parquet
 from billflow.taxonomy import Taxonomy
 from billflow.workspace import materialize, run_together, scratch_scope
 
@@ -131,6 +134,29 @@ def regenerate_rules(
     return result
 
 
+def refresh_and_load(
+    spark: SparkSession,
+    records_location: str,
+    store_location: str,
+    dictionary_location: str,
+    proposals: DataFrame,
+    pins: DataFrame,
+    classifier: Classifier,
+    options: LoadOptions = DEFAULT_OPTIONS,
+) -> Store:
+    """`regenerate_rules`, then load a table of raw records with the rules in the published file.
+
+    If nothing is published, the classifier's own rules stay in force.
+    """
+    locations = (spark, store_location, dictionary_location)
+    with scratch_scope():
+        if regenerate_rules(*locations, proposals, pins, classifier.taxonomy).published:
+            published = materialize(scan_rules(spark, dictionary_location))
+            classifier = replace(classifier, rules=published)
+        bill = read_parquet(spark, records_location, BILL_ROWS)
+        return ingest_bills(bill, Store(spark, store_location), classifier, options)
+
+
 def _count_batches(parsed: DataFrame) -> tuple[int, int]:
     """How many batches there are, and how many of them have no usable review."""
     reviewed = F.expr("bool_or(stage = 'review' AND outcome = 'usable') AS reviewed")

@@ -4,28 +4,39 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billflow.functions.money import total
 from billflow.operators.classify import Classifier
 from billflow.operators.joins import lookup
-from billflow.operators.ordering import number_rows
 from billflow.operators.records import conform_transactions, project_bill
 from billflow.plans.load import DEFAULT_OPTIONS, LoadOptions, RejectedInput, merge_records
 from billflow.plans.report import publish_report
 from billflow.schemas import BILL_FIELDS, LOAD_LOG, Table
-from billflow.sources.csv_output import write_csv_files
-from billflow.sources.csv_statements import IS_DATA, csv_records, mask_records, with_bill_fields
-from billflow.sources.export_files import latest_export, read_exports, with_extension
-from billflow.sources.store import Change, Store
+from billflow.sources.csv_output import open_copies, write_csv_files, write_csv_text
+from billflow.sources.csv_statements import (
+    IS_DATA,
+    csv_records,
+    mask_records,
+    masked_text,
+    with_bill_fields,
+)
+from billflow.sources.export_files import (
+    FILE_COLUMNS,
+    Inbox,
+    WaveSize,
+    latest_export,
+    open_inbox,
+    read_exports,
+    with_extension,
+)
+from billflow.sources.store import Change, Store, create_store
 from billflow.sources.workbooks import workbook_records
 from billflow.workspace import materialize, run_together, scratch_scope
 
 log = logging.getLogger(__name__)
 
-FILES_PER_COMMIT = 10_000_000
-
 EMPTY_FOLDERS = Table("folders_without_workbook", {"folder": "STRING"})
 
 # A record that is cut short before its number, or has no usable amount, discredits its file.
@@ -40,7 +51,8 @@ _REFUSAL = f"""
 
 def convert_workbooks(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """Write the active sheet of each workbook in `inbox` as a CSV file, like `mask_exports`."""
-    return write_csv_files(workbook_records(read_exports(spark, inbox)), output)
+    with scratch_scope():
+        return write_csv_files(workbook_records(read_exports(spark, inbox)), output)
 
 
 def mask_exports(spark: SparkSession, inbox: str, output: str) -> DataFrame:
@@ -48,7 +60,8 @@ def mask_exports(spark: SparkSession, inbox: str, output: str) -> DataFrame:
 
     Returns the index written with them, which gives each file's copy or its problem.
     """
-    return write_csv_files(mask_records(csv_records(read_exports(spark, inbox))), output)
+    with scratch_scope():
+        return write_csv_text(masked_text(read_exports(spark, inbox)), output)
 
 
 def load_exports(
@@ -57,15 +70,27 @@ def load_exports(
     store_location: str,
     classifier: Classifier,
     options: LoadOptions = DEFAULT_OPTIONS,
-    files_per_commit: int = FILES_PER_COMMIT,
+    wave_size: WaveSize = WaveSize(),
 ) -> Store:
     """Load the CSV statements in `inbox` that the store's load log does not list yet.
 
     Files are committed in waves in order of arrival, together with their lines of the log. After
     a crash the same call skips the committed waves and does the rest, with the same result.
     """
-    files, store = read_exports(spark, inbox), Store(spark, store_location)
-    return load_files(files, store, classifier, options, files_per_commit)
+    store = Store(spark, store_location)
+    return load_files(open_inbox(spark, inbox), store, classifier, options, wave_size)
+
+
+def rebuild_store(
+    spark: SparkSession,
+    copies: str,
+    store_location: str,
+    classifier: Classifier,
+    options: LoadOptions = DEFAULT_OPTIONS,
+) -> Store:
+    """Build a new store from nothing but the `copies` that `mask_exports` wrote."""
+    inbox = open_copies(spark, copies)
+    return load_files(inbox, create_store(spark, store_location), classifier, options, masked=True)
 
 
 def workbook_to_report(
@@ -81,72 +106,51 @@ def workbook_to_report(
     A workbook that cannot be loaded is logged and not replaced by an older one. Folders without
     a workbook are listed in the store. The report is published whatever became of the loads.
     """
-    store = Store(spark, store_location)
-    files = read_exports(spark, inbox)
+    store, files = Store(spark, store_location), open_inbox(spark, inbox)
     with scratch_scope():
-        picks = materialize(latest_export(files))
-        waiting = picks.join(store.read(LOAD_LOG), "file_id", "anti")
-        records = materialize(workbook_records(files.join(waiting, "file_id", "semi")))
+        picks = materialize(latest_export(files.listing))
+        picked = files.listing.join(picks, "file_id", "semi")
+        for wave in files.waves(unlogged(picked, store, ".xlsx")):
+            store = _load_workbooks(wave, store, classifier, options)
         change = store.begin()
-        run_together(
-            spark,
-            lambda: write_csv_files(records, change.new_folder("converted")),
-            lambda: stage_files(change, records, classifier, options),
-        )
         change.replace(EMPTY_FOLDERS, picks.where("file_id IS NULL"))
         change.commit()
     return publish_report(spark, store_location, report_location)
 
 
-def unlogged(files: DataFrame, store: Store) -> DataFrame:
-    """The CSV statements among `files` that no commit has dealt with."""
-    return with_extension(files, ".csv").join(store.read(LOAD_LOG), "file_id", "anti")
-
-
-def waves(files: DataFrame, size: int) -> list[DataFrame]:
-    """Cut files into groups of at most `size`, in order of arrival.
-
-    A wave is a range of arrivals, so the content of earlier and later files is not even read.
-    """
-    order = ["arrived_at", "file_id"]
-    arrival = f"struct({', '.join(order)})"
-    ends = [
-        F.expr(f"struct(string({end}({arrival}).arrived_at), {end}({arrival}).file_id)")
-        for end in ("min", "max")
-    ]
-    count, *whole = files.agg(F.count("*"), *ends).first()
-    ranges = [whole] if count else []
-    if count > size:
-        numbered = number_rows(files.select(*order), order, "place", after=-1)
-        by_wave = numbered.groupBy(F.expr(f"place DIV {size:d}")).agg(*ends)
-        ranges = [wave[1:] for wave in sorted(by_wave.collect())]
-
-    def arriving(first: Row, last: Row) -> DataFrame:
-        since, until = (f"TIMESTAMP_NTZ '{time}'" for time, _ in (first, last))
-        return files.where(
-            f"""
-            arrived_at BETWEEN {since} AND {until}
-            AND (arrived_at > {since} OR file_id >= {first[1]}L)
-            AND (arrived_at < {until} OR file_id <= {last[1]}L)
-            """
+def _load_workbooks(
+    files: DataFrame, store: Store, classifier: Classifier, options: LoadOptions
+) -> Store:
+    with scratch_scope():
+        records, change = materialize(workbook_records(files)), store.begin()
+        run_together(
+            store.spark,
+            lambda: write_csv_files(records, change.new_folder("converted")),
+            lambda: stage_files(change, mask_records(records), classifier, options),
         )
+        return change.commit()
+
 
-    return [arriving(first, last) for first, last in ranges]
+def unlogged(listing: DataFrame, store: Store, extension: str = ".csv") -> DataFrame:
+    """The statements in a listing that no commit has dealt with."""
+    return with_extension(listing, extension).join(store.read(LOAD_LOG), "file_id", "anti")
 
 
 def load_files(
-    files: DataFrame,
+    inbox: Inbox,
     store: Store,
     classifier: Classifier,
     options: LoadOptions = DEFAULT_OPTIONS,
-    files_per_commit: int = FILES_PER_COMMIT,
+    wave_size: WaveSize = WaveSize(),
+    masked: bool = False,
 ) -> Store:
-    """`load_exports` for a table of files."""
+    """`load_exports` for an open inbox. Pass `masked` if its files hold masks already."""
     with scratch_scope():
-        for wave in waves(unlogged(files, store), files_per_commit):
+        for wave in inbox.waves(unlogged(inbox.listing, store), wave_size):
+            records = csv_records(wave) if masked else mask_records(csv_records(wave))
             with scratch_scope():
                 change = store.begin()
-                stage_files(change, csv_records(wave), classifier, options)
+                stage_files(change, records, classifier, options)
                 store = change.commit()
     return store
 
@@ -157,12 +161,12 @@ def stage_files(
     classifier: Classifier,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> None:
-    """Write masked copies of unmasked file records, and add their load and log to `change`.
+    """Write copies of masked file records, and add their load and log to `change`.
 
     An unreadable or refused file gets a line in the log and changes nothing else. The invalid
     records of the other files go to the quarantine.
     """
-    masked = project_bill(with_bill_fields(mask_records(records)), options.keep_notes)
+    masked = project_bill(with_bill_fields(records), options.keep_notes)
     judged = materialize(conform_transactions(masked, masked=True))
     _, outcomes = run_together(
         change.store.spark,
@@ -191,7 +195,7 @@ def _judge_files(judged: DataFrame, options: LoadOptions) -> DataFrame:
     """
     outcomes = materialize(
         judged.withColumn("refusal", F.expr(_REFUSAL))
-        .groupBy("file_id", "folder", "file_name")
+        .groupBy(*FILE_COLUMNS)
         .agg(
             F.expr(outcome),
             F.expr("coalesce(max(problem), max(refusal)) AS problem"),

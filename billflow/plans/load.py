@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from billflow.functions.calendar import month_of
+from billflow.functions.money import IS_EXPENSE, total
 from billflow.operators.classify import Classifier, classify_merchants
 from billflow.operators.dimensions import (
     assign_merchant_category,
     category_changes,
+    join_categories,
     merchants_met_again,
     resolve_category,
     resolve_merchant,
@@ -18,7 +23,7 @@ from billflow.operators.dimensions import (
     upsert_merchants,
 )
 from billflow.operators.facts import append_new_transactions, assign_transaction_category
-from billflow.operators.joins import lookup
+from billflow.operators.joins import lookup, narrowed
 from billflow.operators.records import (
     INPUT_ORDER,
     IS_REJECTED,
@@ -28,10 +33,21 @@ from billflow.operators.records import (
     collapse_transactions,
     conform_transactions,
     drop_blank_rows,
+    mask_numbers,
     project_bill,
 )
-from billflow.schemas import CATEGORIES, FACTS, MERCHANTS, QUARANTINE
-from billflow.sources.store import Change, Store
+from billflow.schemas import (
+    CATEGORIES,
+    CHANGE_LOG,
+    FACT_KEYS,
+    FACTS,
+    LOADED_RECORDS,
+    MERCHANTS,
+    QUARANTINE,
+    UNDO_LOG,
+    Table,
+)
+from billflow.sources.store import Change, Store, months_of
 from billflow.workspace import materialize, run_together, scratch_scope, spread
 
 FACT_FIELDS = ("trade_time", "trade_type", "amount", "direction", "payment_method", "status")
@@ -45,11 +61,16 @@ class LoadOptions:
         above it, instead of counting in neither total.
     keep_notes: load product descriptions and notes, which may quote numbers in clear.
     strict: fail without loading anything if a record is rejected, instead of setting it aside.
+    keep_history: also store the valid records, masked, and the categories that they overwrite, so
+        that statements can be withdrawn and their versions compared.
+    name: list under this name, in the store's change log, the months that the load restates.
     """
 
     carry_direction: bool = False
     keep_notes: bool = False
     strict: bool = False
+    keep_history: bool = False
+    name: str | None = None
 
 
 DEFAULT_OPTIONS = LoadOptions()
@@ -64,12 +85,13 @@ def ingest_bills(
 ) -> Store:
     """Mask, validate, classify and load raw records with one commit.
 
-    Numbers are masked before anything is written, intermediate tables included.
+    Numbers are masked before anything is written, intermediate tables and shuffles included.
     """
-    raw = spread(project_bill(bill, options.keep_notes))
+    masked = spread(mask_numbers(project_bill(bill, options.keep_notes)))
     with scratch_scope():
         change = store.begin()
-        merge_records(change, materialize(conform_transactions(raw)), classifier, options)
+        judged = materialize(conform_transactions(masked, masked=True))
+        merge_records(change, judged, classifier, options)
         return change.commit()
 
 
@@ -86,25 +108,42 @@ def merge_records(
     Merging the same records again therefore changes nothing.
     """
     store = change.store
-    valid = _set_rejects_aside(change, records, options)
-    names, highest, star, _ = run_together(
+    rejected = records.where(IS_REJECTED).select(*QUARANTINE.columns).distinct()
+    if options.strict and (count := rejected.count()):
+        raise RejectedInput(f"{count} records cannot be loaded")
+    if options.carry_direction:
+        records = materialize(carry_direction(drop_blank_rows(records).distinct()))
+    valid = records.where(IS_VALID)
+
+    (names, merchants), _ = run_together(
         store.spark,
-        lambda: materialize(spellings(valid)),
-        store.highest_ids,
-        store.star,
-        change.write,
+        lambda: _resolve_names(valid, store, classifier),
+        lambda: _quarantine(change, rejected),
     )
-    names, merchants = _resolve_names(names, star.merchants, classifier, highest.peer_id)
-    categories, (known, unseen) = run_together(
+    resolved = names.select("counterparty", "peer_id", "main_cat", "source")
+    labelled = lookup(valid, resolved, "counterparty")
+    (categories, moved_merchants), (known, unseen) = run_together(
         store.spark,
-        lambda: _write_dimensions(change, names, merchants, star.categories, highest.category_id),
-        lambda: _split_transactions(valid, names, star.facts, highest.trans_id),
+        lambda: _write_dimensions(change, names, merchants),
+        lambda: _split_transactions(labelled, store),
     )
 
     new_facts = with_origin(resolve_category(unseen, categories))
-    relabelled = resolve_category(known.where("main_cat IS NOT NULL"), categories)
+    moved_facts = category_changes(known, categories)
     change.append(FACTS, new_facts)
-    change.update(FACTS, "category_id", relabelled)
+    change.update(FACTS, "category_id", moved_facts)
+    if options.name is not None:
+        restated = _restated_months(store, new_facts, moved_facts, categories)
+        change.append(CHANGE_LOG, restated.withColumn("load_name", F.lit(options.name)))
+    if options.keep_history:
+        undo = [
+            _undo_entries(FACTS, moved_facts, existed=True),
+            _undo_entries(MERCHANTS, moved_merchants, existed=True),
+            _undo_entries(MERCHANTS, merchants.where("is_new"), existed=False),
+            _undo_entries(CATEGORIES, categories.where("is_new"), existed=False),
+        ]
+        for table, rows in [(LOADED_RECORDS, labelled), (UNDO_LOG, reduce(DataFrame.union, undo))]:
+            change.append(table, rows.withColumn("load_no", F.lit(store.version + 1)))
     return new_facts
 
 
@@ -113,52 +152,98 @@ def with_origin(new_facts: DataFrame) -> DataFrame:
     return new_facts.withColumnsRenamed({"file_id": "first_file_id", "row_no": "first_row_no"})
 
 
-def _set_rejects_aside(change: Change, records: DataFrame, options: LoadOptions) -> DataFrame:
-    """Quarantine each rejected record once, and return the valid ones."""
-    rejected = records.where(IS_REJECTED).select(*QUARANTINE.columns).distinct()
-    if options.strict and (count := rejected.count()):
-        raise RejectedInput(f"{count} records cannot be loaded")
-    listed = change.store.read(QUARANTINE)
-    change.append(QUARANTINE, rejected.join(listed, ["folder", *INPUT_ORDER], "anti"))
-    if options.carry_direction:
-        records = materialize(carry_direction(drop_blank_rows(records).distinct()))
-    return records.where(IS_VALID)
+def _quarantine(change: Change, rejected: DataFrame) -> None:
+    """Write those of the rejected records that the quarantine does not list yet."""
+    if QUARANTINE.name in change.store.parts:
+        listed = narrowed(change.store.read(QUARANTINE), rejected.select("file_id").distinct())
+        rejected = rejected.join(listed, ["folder", *INPUT_ORDER], "anti")
+    change.append(QUARANTINE, rejected)
+    change.write()
 
 
 def _resolve_names(
-    names: DataFrame, stored: DataFrame, classifier: Classifier, highest_id: int
+    valid: DataFrame, store: Store, classifier: Classifier
 ) -> tuple[DataFrame, DataFrame]:
     """Each spelling with its `main_cat` and `peer_id`, and the old and new merchants concerned."""
+    names, highest = run_together(
+        store.spark, lambda: materialize(spellings(valid)), store.highest_ids
+    )
 
     def merchants_concerned() -> DataFrame:
-        return upsert_merchants(materialize(merchants_met_again(stored, names)), names, highest_id)
+        stored = materialize(merchants_met_again(store.read(MERCHANTS), names))
+        return upsert_merchants(stored, names, highest.peer_id)
 
     labelled, merchants = run_together(
-        names.sparkSession, lambda: classify_merchants(names, classifier), merchants_concerned
+        store.spark, lambda: classify_merchants(names, classifier), merchants_concerned
     )
     return materialize(resolve_merchant(labelled, "counterparty", merchants)), merchants
 
 
 def _write_dimensions(
-    change: Change, names: DataFrame, merchants: DataFrame, stored: DataFrame, highest_id: int
-) -> DataFrame:
-    """Write new categories, new merchants and the merchants' labels; return all categories."""
-    categories = upsert_categories(stored, names, highest_id)
-    labelled = assign_merchant_category(merchants, names)
+    change: Change, names: DataFrame, merchants: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Write new categories and merchants; return all categories and the relabelled merchants."""
+    store = change.store
+    categories = upsert_categories(store.read(CATEGORIES), names, store.highest_ids().category_id)
+    moved = category_changes(assign_merchant_category(merchants, names), categories)
     change.append(CATEGORIES, categories.where("is_new"))
     change.append(MERCHANTS, merchants.where("is_new"))
-    change.update(MERCHANTS, "category_id", category_changes(labelled, categories))
+    change.update(MERCHANTS, "category_id", moved)
     change.write()
-    return categories
+    return categories, moved
 
 
-def _split_transactions(
-    valid: DataFrame, names: DataFrame, facts: DataFrame, highest_id: int
-) -> tuple[DataFrame, DataFrame]:
-    """The stored facts that the records repeat, and the unseen transactions with their ids."""
-    keyed = lookup(valid, names.select("counterparty", "peer_id", "main_cat"), "counterparty")
-    notes = [field for field in NOTE_FIELDS if field in valid.columns]
-    transactions = materialize(collapse_transactions(keyed, ["peer_id", *FACT_FIELDS, *notes]))
-    stored = facts.select("trans_id", "trans_hash")
-    known = materialize(assign_transaction_category(stored, transactions))
-    return known, append_new_transactions(transactions, known, highest_id)
+def _split_transactions(labelled: DataFrame, store: Store) -> list[DataFrame]:
+    """The stored facts that the records give a label, and the unseen transactions with their ids.
+
+    The sorted table of keys tells which transactions are stored, and in which months. Of the facts
+    themselves, only those months are opened.
+    """
+    notes = [field for field in NOTE_FIELDS if field in labelled.columns]
+    transactions = materialize(collapse_transactions(labelled, ["peer_id", *FACT_FIELDS, *notes]))
+    keys = narrowed(store.read(FACT_KEYS), transactions.select("trans_hash"))
+    known = materialize(assign_transaction_category(keys, transactions))
+
+    def with_stored_category() -> DataFrame:
+        given = known.where("main_cat IS NOT NULL")
+        facts = narrowed(store.read(FACTS, months_of(given)), given.select("trans_id"))
+        return materialize(facts.select("trans_id", "category_id").join(given, "trans_id"))
+
+    def unseen() -> DataFrame:
+        return append_new_transactions(transactions, known, store.highest_ids().trans_id)
+
+    return run_together(store.spark, with_stored_category, unseen)
+
+
+def _restated_months(
+    store: Store, new_facts: DataFrame, moved: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """What a load adds to each month or relabels in it, and the month's totals afterwards."""
+    before = moved.selectExpr("trade_time", "main_cat", "stored_id AS category_id")
+    compared = join_categories(before, categories, "old_main_cat", "left")
+    relabelled = compared.where("NOT main_cat <=> old_main_cat")
+    values = ("trade_time", "amount", "direction")
+    events = new_facts.selectExpr(*values, "'new' AS event").unionByName(
+        relabelled.selectExpr("trade_time", "'relabelled' AS event"), allowMissingColumns=True
+    )
+    stored = store.read(FACTS, months_of(events)).selectExpr(*values, "'stored' AS event")
+    return (
+        events.union(stored)
+        .groupBy(month_of("trade_time").alias("trade_month"))
+        .agg(
+            F.expr("count_if(event = 'new') AS new_facts"),
+            total(where=f"event = 'new' AND {IS_EXPENSE}").alias("new_expense"),
+            F.expr("count_if(event = 'relabelled') AS relabelled"),
+            F.expr("count_if(event != 'relabelled') AS facts_after"),
+            total(where=IS_EXPENSE).alias("expense_after"),
+        )
+    )
+
+
+def _undo_entries(table: Table, rows: DataFrame, existed: bool) -> DataFrame:
+    return rows.select(
+        F.lit(table.name).alias("table_name"),
+        F.col(table.key).alias("row_id"),
+        F.lit(existed).alias("existed"),
+        F.expr("stored_id" if existed else "bigint(NULL)").alias("category_id"),
+    )

@@ -13,7 +13,7 @@ from billflow.operators.corrections import (
 from billflow.operators.dimensions import category_changes, surviving_merchants, upsert_categories
 from billflow.operators.facts import judge_entries, reclassified_facts
 from billflow.operators.joins import lookup
-from billflow.operators.ordering import highest_id, number_rows
+from billflow.operators.ordering import number_rows
 from billflow.schemas import CATEGORIES, FACTS, MERCHANTS, REFUSED_ENTRIES, REFUSED_FIXES, Table
 from billflow.sources.store import Change, Store
 from billflow.workspace import materialize, scratch_scope
@@ -25,7 +25,7 @@ def load_curated(entries: DataFrame, store: Store) -> Store:
     with scratch_scope():
         judged = materialize(judge_entries(entries, *star))
         accepted = judged.where("outcome = 'loaded'")
-        after = highest_id(star.facts, "trans_id")
+        after = store.highest_ids().trans_id
         change = store.begin()
         change.append(FACTS, number_rows(accepted, ["entry_id"], "trans_id", after))
         change.append(REFUSED_ENTRIES, judged.where("outcome != 'loaded'"))
@@ -46,7 +46,7 @@ def apply_fixes(fixes: DataFrame, store: Store) -> Store:
 def stage_fixes(change: Change, fixes: DataFrame) -> None:
     """Add to `change` everything that applying `fixes` does."""
     facts, merchants, categories = change.store.star()
-    facts = facts.select("trans_id", "peer_id", "category_id")
+    facts = facts.select("trans_id", "trade_time", "peer_id", "category_id")
     stage_corrected(change, MERCHANTS, correct_merchants(merchants, fixes, categories))
     stage_corrected(change, FACTS, correct_facts(facts, fixes, categories))
     stage_refused(change, fixes)
@@ -71,10 +71,10 @@ def merge_duplicate_merchants(store: Store) -> tuple[Store, DataFrame]:
     facts, merchants, _ = store.star()
     survivors = materialize(surviving_merchants(merchants))
     merged = survivors.where("peer_id != survivor_id")
-    moved = lookup(facts.select("trans_id", "peer_id"), merged, "peer_id", "inner")
+    moved = lookup(facts.select("trans_id", "trade_time", "peer_id"), merged, "peer_id", "inner")
     change = store.begin()
     change.replace(MERCHANTS, merchants.join(merged, "peer_id", "anti"))
-    change.update(FACTS, "peer_id", moved.selectExpr("trans_id", "survivor_id AS peer_id"))
+    change.update(FACTS, "peer_id", moved.withColumn("peer_id", moved.survivor_id))
     return change.commit(), survivors
 
 

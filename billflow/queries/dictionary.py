@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from billflow.functions.keywords import place_in
 from billflow.operators import dimensions, proposals, rule_audits, rules
 from billflow.plans import dictionary
 from billflow.queries.inputs import Inputs
@@ -131,15 +129,8 @@ def regenerate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         old = inputs.rules.select("main_cat", "keyword").distinct()
         return old.selectExpr("*", *unknown, "false AS published")
 
-    ranks = F.lit([category.match_rank for category in taxonomy.categories]).cast("array<int>")
-    match_rank = F.element_at(ranks, place_in(F.col("main_cat"), taxonomy.labels).cast("int"))
-    return scan_rules(spark, location).select(
-        "main_cat",
-        "keyword",
-        match_rank.alias("category_pos"),
-        "sub_cat",
-        "is_essential",
-        F.lit(True).alias("published"),
+    return scan_rules(spark, location).selectExpr(
+        "main_cat", "keyword", "category_pos", "sub_cat", "is_essential", "true AS published"
     )
 
 

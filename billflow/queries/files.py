@@ -9,23 +9,24 @@ from billflow.plans.exports import mask_exports
 from billflow.queries.inputs import Inputs
 from billflow.schemas import BILL_FIELDS
 from billflow.sources import export_files
-from billflow.sources.csv_output import read_csv_files, write_csv_files
-from billflow.sources.csv_statements import scan_bill_csv, unreadable_csv_files
+from billflow.sources.csv_output import open_copies, write_csv_files
+from billflow.sources.csv_statements import csv_records, scan_bill_csv, unreadable_files
 from billflow.sources.workbooks import scan_bill_xlsx, workbook_records
-from billflow.workspace import materialize, new_folder
+from billflow.workspace import materialize, new_folder, spread
 
 
 def scan_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all CSV statements as eleven text fields; unreadable files are listed."""
     files = export_files.read_exports(spark, Inputs(spark, data_dir).inbox)
-    unreadable_csv_files(files).write.parquet(new_folder(spark, "unreadable-files"))
-    return scan_bill_csv(files).select("file_id", "row_no", "field_count", *BILL_FIELDS)
+    records = materialize(csv_records(files))
+    unreadable_files(records).write.parquet(new_folder(spark, "unreadable-files"))
+    return scan_bill_csv(records).select("file_id", "row_no", "field_count", *BILL_FIELDS)
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data rows of every workbook's active sheet, which is also written out as a CSV file."""
     files = export_files.read_exports(spark, Inputs(spark, data_dir).inbox)
-    records = materialize(workbook_records(files))
+    records = materialize(workbook_records(spread(files, core_megabytes=128)))
     write_csv_files(records, new_folder(spark, "converted"))
     return scan_bill_xlsx(records).select("file_id", "row_no", *BILL_FIELDS)
 
@@ -39,5 +40,5 @@ def mask_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a masked copy of every readable CSV statement, and return the copies' records."""
     output = new_folder(spark, "masked")
     mask_exports(spark, Inputs(spark, data_dir).inbox, output)
-    written = read_csv_files(spark, output).where("row_no IS NOT NULL")
+    written = csv_records(open_copies(spark, output).read_all()).where("row_no IS NOT NULL")
     return written.select("file_id", "row_no", split_fields("record").alias("fields"))

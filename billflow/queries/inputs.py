@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billflow import schemas
 from billflow.operators.classify import Classifier, recorded_model
-from billflow.operators.records import valid_records
+from billflow.operators.records import mask_numbers, valid_records
 from billflow.sources.store import Store, attach_star
 from billflow.sources.tables import read_table, table_path
 from billflow.taxonomy import Taxonomy
@@ -45,7 +45,7 @@ class Inputs:
 
     @cached_property
     def valid(self) -> DataFrame:
-        return valid_records(spread(self.bill))
+        return valid_records(spread(mask_numbers(self.bill)), masked=True)
 
     @cached_property
     def taxonomy(self) -> Taxonomy:

@@ -10,18 +10,34 @@ from billflow.operators.classify import classify_merchants
 from billflow.operators.joins import lookup
 from billflow.operators.ordering import highest_id
 from billflow.operators.records import (
+    ARRIVAL,
     INPUT_ORDER,
     distinct_records,
     first_per_transaction,
     last_label,
 )
-from billflow.plans import exports, load
+from billflow.operators.versions import fact_differences
+from billflow.plans import dictionary, exports, load, withdrawal
 from billflow.queries.inputs import Inputs
-from billflow.schemas import CATEGORIES, FACTS, LOAD_LOG, MERCHANTS, Table
-from billflow.sources.csv_statements import csv_records
+from billflow.schemas import (
+    BILL_ROWS,
+    CATEGORIES,
+    CHANGE_LOG,
+    FACTS,
+    LOAD_LOG,
+    LOADED_RECORDS,
+    MERCHANTS,
+    QUARANTINE,
+    Table,
+)
+from billflow.sources.csv_statements import csv_records, mask_records
+from billflow.sources.export_files import WaveSize, open_inbox
 from billflow.sources.store import Store
+from billflow.sources.tables import table_path
 from billflow.workspace import materialize, new_folder, run_together, scratch_scope
 
+_WITH_HISTORY = load.LoadOptions(keep_history=True)
+
 
 def ingest_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the backlog of records into the star schema, and return all facts afterwards."""
@@ -38,6 +54,50 @@ def ingest_carrying_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.describe_facts(*store.star())
 
 
+def successive_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the backlog a quarter of arrivals at a time, compact, and return the change log."""
+    inputs = Inputs(spark, data_dir)
+    store = inputs.new_store()
+    quarters = inputs.bill.selectExpr("year(arrived_at)", "quarter(arrived_at)").distinct()
+    for year, quarter in sorted(quarters.collect()):
+        start = f"make_timestamp_ntz({year}, {3 * quarter - 2}, 1, 0, 0, 0)"
+        arrived = f"arrived_at >= {start} AND arrived_at < {start} + INTERVAL 3 MONTHS"
+        options = load.LoadOptions(name=f"{year:04d}-Q{quarter}")
+        store = load.ingest_bills(inputs.bill.where(arrived), store, inputs.classifier, options)
+    return store.compact().read(CHANGE_LOG).withColumnRenamed("load_name", "load_quarter")
+
+
+def refresh_rules_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a new dictionary, load the backlog with it, and show what decided each label."""
+    inputs = Inputs(spark, data_dir)
+    locations = (
+        table_path(data_dir, BILL_ROWS),
+        inputs.new_store().location,
+        new_folder(spark, "dictionary"),
+    )
+    store = dictionary.refresh_and_load(
+        spark, *locations, inputs.proposals, inputs.pins, inputs.classifier, _WITH_HISTORY
+    )
+    source = f"coalesce(max_by(source, IF(main_cat IS NULL, NULL, {ARRIVAL})), 'none') AS source"
+    sources = store.read(LOADED_RECORDS).groupBy("trans_hash").agg(F.expr(source))
+    before = dimensions.join_categories(inputs.facts, inputs.categories, "old_main_cat", "left")
+    after = dimensions.join_categories(store.read(FACTS), store.read(CATEGORIES), how="left")
+    return (
+        sources.join(after.select("trans_hash", "main_cat"), "trans_hash")
+        .join(before.select("trans_hash", "trans_id", "old_main_cat"), "trans_hash", "left")
+        .selectExpr("trans_hash", "isnull(trans_id) is_new", "old_main_cat", "main_cat", "source")
+    )
+
+
+def withdraw_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the backlog, withdraw the statements with a bad amount, and list the changed facts."""
+    inputs = Inputs(spark, data_dir)
+    loaded = load.ingest_bills(inputs.bill, inputs.new_store(), inputs.classifier, _WITH_HISTORY)
+    damaged = loaded.read(QUARANTINE).where("verdict = 'bad_amount'")
+    restored = withdrawal.withdraw_statements(spark, loaded.location, damaged)
+    return fact_differences(*(facts.describe_facts(*store.star()) for store in (loaded, restored)))
+
+
 def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV statements, each wholly or not at all, and return all facts afterwards."""
     inputs = Inputs(spark, data_dir)
@@ -46,6 +106,15 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.describe_facts(*store.star())
 
 
+def rebuild_from_masked_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mask the CSV statements, build a store from the copies alone, and list its merchants."""
+    inputs = Inputs(spark, data_dir)
+    copies = new_folder(spark, "masked")
+    exports.mask_exports(spark, inputs.inbox, copies)
+    store = exports.rebuild_store(spark, copies, new_folder(spark, "store"), inputs.classifier)
+    return facts.merchant_directory(*store.star())
+
+
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: break off a load of the CSV statements, resume it, and return its log.
 
@@ -53,18 +122,18 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     is the state that a crash leaves behind.
     """
     inputs = Inputs(spark, data_dir)
-    store = inputs.new_store()
-    waiting = exports.unlogged(inputs.files, store)
-    half = max((waiting.count() + 1) // 2, 1)
-    for number, wave in enumerate(exports.waves(waiting, half)):
+    store, inbox = inputs.new_store(), open_inbox(spark, inputs.inbox)
+    waiting = exports.unlogged(inbox.listing, store)
+    half = WaveSize(files=max((waiting.count() + 1) // 2, 1))
+    for number, wave in enumerate(inbox.waves(waiting, half)):
         with scratch_scope():
             change = store.begin()
-            exports.stage_files(change, csv_records(wave), inputs.classifier)
+            exports.stage_files(change, mask_records(csv_records(wave)), inputs.classifier)
             change.write()
             if number == 0:
                 store = change.commit()
     resumed = exports.load_exports(spark, inputs.inbox, store.location, inputs.classifier)
-    return resumed.read(LOAD_LOG).drop("folder", "file_name", "problem")
+    return resumed.read(LOAD_LOG).drop("folder", "file_name", "arrived_at", "problem")
 
 
 def workbook_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +205,7 @@ def assign_transaction_category(spark: SparkSession, data_dir: str) -> DataFrame
     shown = ("trans_id", "amount", "peer_id")
     known = facts.assign_transaction_category(
         inputs.facts, labelled.groupBy("trans_hash").agg(last_label())
-    ).select(*shown, "category_id", "main_cat")
+    ).select(*shown, "trade_time", "category_id", "main_cat")
     return _relabel(inputs.new_store(), FACTS, materialize(known), names, *shown)
 
 
@@ -149,7 +218,7 @@ def _relabel(
 ) -> DataFrame:
     """Store the `main_cat` of `rows`, and return their labels before and after."""
     stored = store.read(CATEGORIES)
-    categories = dimensions.upsert_categories(stored, names)
+    categories = dimensions.upsert_categories(stored, names, store.highest_ids().category_id)
     change = store.begin()
     change.append(CATEGORIES, categories.where("is_new"))
     change.update(table, "category_id", dimensions.category_changes(rows, categories))

@@ -9,7 +9,7 @@ from billflow.functions.parsing import encode_direction
 from billflow.operators import families, profiles, records, statement_audits
 from billflow.queries.inputs import Inputs
 from billflow.schemas import CLEAN_RECORDS, QUARANTINE
-from billflow.workspace import new_folder
+from billflow.workspace import materialize, new_folder
 
 
 def mask_bill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,16 +26,17 @@ def mask_bill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_bill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's verdict. Valid ones go to a typed table and rejected ones to a quarantine."""
     inputs = Inputs(spark, data_dir)
-    judged = records.conform_transactions(records.project_bill(inputs.bill).distinct())
+    masked = records.mask_numbers(records.project_bill(inputs.bill)).distinct()
+    judged = materialize(records.conform_transactions(masked, masked=True))
     change = inputs.empty_store().begin()
-    change.append(CLEAN_RECORDS, records.only_valid(judged))
+    change.append(CLEAN_RECORDS, judged.where(records.IS_VALID))
     change.append(QUARANTINE, judged.where(records.IS_REJECTED))
     store = change.commit()
 
     key, typed = ("file_id", "row_no"), ("trade_time", "amount", "direction", "trans_hash")
     valid = store.read(CLEAN_RECORDS).selectExpr(*key, "'valid' AS verdict", *typed)
     rejected = store.read(QUARANTINE).select(*key, "verdict")
-    blank = records.distinct_records(inputs.bill.where(records.IS_BLANK)).selectExpr("*", "'blank'")
+    blank = judged.where("verdict = 'blank'").select(*key, "verdict")
     return valid.unionByName(rejected.union(blank), allowMissingColumns=True)
 
 

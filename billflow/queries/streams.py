@@ -7,27 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from billflow.operators.corrections import correct_facts
-from billflow.operators.facts import describe_facts
+from billflow.operators.records import ARRIVAL
 from billflow.queries.inputs import Inputs
-from billflow.schemas import BILL_ROWS, FACTS, FIXES
+from billflow.schemas import FACTS, FIXES
 from billflow.streaming import records, totals
-from billflow.streaming.backfill import backfill, backfill_table
+from billflow.streaming.backfill import backfill
 from billflow.streaming.fixes import follow_fixes
-from billflow.streaming.watch import watch_exports
-
-
-def watch_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV statements as they arrive, and return all facts afterwards."""
-    inputs = Inputs(spark, data_dir)
-    watch = partial(watch_exports, spark, classifier=inputs.classifier)
-    return describe_facts(*backfill(inputs.files, "arrived_at", inputs.new_store(), watch).star())
 
 
 def stream_mask_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask and check records as they arrive, and count them by folder and verdict."""
     inputs = Inputs(spark, data_dir)
     job = records.mask_and_validate
-    store = backfill_table(inputs.bill, BILL_ROWS, "arrived_at", inputs.empty_store(), job)
+    store = backfill(inputs.bill, ARRIVAL, inputs.empty_store(), job)
     return records.verdict_counts(store)
 
 
@@ -35,7 +27,7 @@ def stream_daily_expense(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily spending series, kept current as overlapping statements arrive."""
     inputs = Inputs(spark, data_dir)
     job = totals.track_daily_expense
-    store = backfill_table(inputs.bill, BILL_ROWS, "arrived_at", inputs.empty_store(), job)
+    store = backfill(inputs.bill, ARRIVAL, inputs.empty_store(), job)
     return store.read(totals.DAILY_TOTALS)
 
 
@@ -43,7 +35,7 @@ def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly category totals, kept current as later exports relabel transactions."""
     inputs = Inputs(spark, data_dir)
     job = partial(totals.track_category_totals, classifier=inputs.classifier)
-    store = backfill_table(inputs.bill, BILL_ROWS, "arrived_at", inputs.empty_store(), job)
+    store = backfill(inputs.bill, ARRIVAL, inputs.empty_store(), job)
     return store.read(totals.CATEGORY_TOTALS)
 
 
@@ -51,7 +43,7 @@ def stream_new_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of arriving merchants that neither the store nor the rules know."""
     inputs = Inputs(spark, data_dir)
     job = partial(records.queue_new_merchants, merchants=inputs.merchants, rules=inputs.rules)
-    store = backfill_table(inputs.bill, BILL_ROWS, "arrived_at", inputs.empty_store(), job)
+    store = backfill(inputs.bill, ARRIVAL, inputs.empty_store(), job)
     return store.read(records.MERCHANT_QUEUE)
 
 
@@ -59,14 +51,14 @@ def stream_night_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending per night, kept current as facts are loaded."""
     inputs = Inputs(spark, data_dir)
     job = totals.track_night_spending
-    store = backfill_table(inputs.facts, FACTS, "trans_id", inputs.empty_store(), job)
+    store = backfill(inputs.facts, "trans_id", inputs.empty_store(), job)
     return store.read(totals.NIGHT_TOTALS)
 
 
 def stream_category_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply corrections that arrive out of order, and return the facts that they reached."""
     inputs = Inputs(spark, data_dir)
-    store = backfill_table(inputs.fixes, FIXES, "hash(fix_id)", inputs.new_store(), follow_fixes)
+    store = backfill(inputs.fixes, "hash(fix_id)", inputs.new_store(), follow_fixes)
     reached = correct_facts(inputs.facts, store.read(FIXES), inputs.categories)
     before = reached.where("fix_id IS NOT NULL").select("trans_id", "fix_id", "old_category_id")
     return before.join(store.read(FACTS).select("trans_id", "category_id"), "trans_id")

@@ -8,11 +8,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and its columns with their SQL types."""
+    """A table's name and its columns with their SQL types.
+
+    A store keeps a table `by_month` in a folder per month of `trade_time`. It sorts one `by_key`,
+    so that looking up a few keys reads only a few Parquet pages.
+    """
 
     name: str
     columns: Mapping[str, str]
     by_month: bool = False
+    by_key: bool = False
 
     @property
     def key(self) -> str:
@@ -85,6 +90,13 @@ FACTS = Table(
     by_month=True,
 )
 
+# What a load needs to recognise a transaction. The store keeps it in step with the facts.
+FACT_KEYS = Table(
+    "fact_keys",
+    {"trans_hash": "STRING", "trans_id": "BIGINT", "trade_time": "TIMESTAMP_NTZ"},
+    by_key=True,
+)
+
 MERCHANTS = Table(
     "dim_merchants",
     {
@@ -208,6 +220,7 @@ LOAD_LOG = Table(
         "file_id": "BIGINT",
         "folder": "STRING",
         "file_name": "STRING",
+        "arrived_at": "TIMESTAMP_NTZ",
         "outcome": "STRING",
         "problem": "STRING",
         "processed": "BIGINT",
@@ -216,6 +229,42 @@ LOAD_LOG = Table(
     },
 )
 
+CHANGE_LOG = Table(
+    "change_log",
+    {
+        "load_name": "STRING",
+        "trade_month": "STRING",
+        "new_facts": "BIGINT",
+        "new_expense": "DECIMAL(20,2)",
+        "relabelled": "BIGINT",
+        "facts_after": "BIGINT",
+        "expense_after": "DECIMAL(20,2)",
+    },
+)
+
+# The history that a load keeps on request. `load_no` is the number of its commit.
+
+LOADED_RECORDS = Table(
+    "loaded_records",
+    {
+        **CLEAN_RECORDS.columns,
+        **dict.fromkeys(["product_desc", "raw_note", "main_cat", "source"], "STRING"),
+        "load_no": "BIGINT",
+    },
+)
+
+# Each row of the star schema that a load made or relabelled, with the category that it had.
+UNDO_LOG = Table(
+    "undo_log",
+    {
+        "table_name": "STRING",
+        "row_id": "BIGINT",
+        "existed": "BOOLEAN",
+        "category_id": "BIGINT",
+        "load_no": "BIGINT",
+    },
+)
+
 REFUSED_ENTRIES = Table("refused_entries", {**CURATED.columns, "outcome": "STRING"})
 
 REFUSED_FIXES = Table("refused_fixes", FIXES.columns)

@@ -1,141 +1,80 @@
-"""Writing file records back out as one CSV file each.
+"""Copies of statement files, written by Spark's text writer with a single commit.
 
-Spark's writers cannot name files, and would need every file's records gathered in one task. Here
-each task writes the stretches of records that it already holds, so only the list of those pieces
-is shuffled. A file then appears by a rename, and repeating either step does no harm.
-
-On a file system that PyArrow cannot reach, Spark's text writer does the work after all.
+A folder of copies holds the CSV text of each readable file as the only part in `file=<id>/`. In
+`file=index/` it has a JSON line per file, with its name, its arrival, and its `path` or `problem`.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billflow.sources.csv_statements import csv_records
-from billflow.sources.export_files import read_exports
-from billflow.sources.filesystem import Location, open_in_task
-from billflow.workspace import materialize
-
-# A reader takes CR before LF for part of the line end, and U+FEFF at the start of a file for a
-# byte order mark. Where a record has them as its own text, they are doubled.
-_LINE = r"""
-    concat(
-        IF(row_no = 1 AND startswith(record, '\uFEFF'), '\uFEFF', ''),
-        record,
-        IF(endswith(record, '\r'), '\r', '')
-    )
-"""
-
-_DESCRIPTION = ("folder", "file_name", "problem")
+from billflow.functions.csv_text import as_line
+from billflow.operators.joins import lookup_in_one_pass
+from billflow.schemas import BILL_FIELDS
+from billflow.sources.export_files import FILE_COLUMNS, FILE_DDL, Inbox
+from billflow.sources.filesystem import Location
 
 
 def write_csv_files(records: DataFrame, folder: str) -> DataFrame:
-    """Write file records as one UTF-8 file for each `file_id`, under the new `folder`.
+    """Write file records as copies in the new `folder`, and return its index.
 
-    Returns the table `<folder>/index`, which gives each file's `path` or `problem`, and whose
-    presence marks the folder as complete.
+    Absent rows become records of empty fields, so that every record keeps its number.
     """
-    spark = records.sparkSession
-    target = Location(spark, folder)
-    if target.exists():
-        raise FileExistsError(f"{folder} exists already")
-    if target.open_to_tasks:
-        index = _write_in_place(records, target.uri)
-    else:
-        index = _write_gathered(materialize(records), folder)
-    index.write.parquet(f"{folder}/index")
-    return spark.read.schema(index.schema).parquet(f"{folder}/index")
-
-
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The file records of what `write_csv_files` wrote, under the ids that the files had then."""
-    in_path = r"[/=](-?[0-9]+)(?:\.csv|/part-[^/]+\.txt)\z"
-    file_id = f"try_cast(regexp_extract(folder || '/' || file_name, r'{in_path}') AS BIGINT)"
-    files = read_exports(spark, folder).withColumn("file_id", F.expr(file_id))
-    return csv_records(files.withColumn("file_name", F.expr("file_id || '.csv'")))
-
+    padding = F.repeat(F.lit("," * (len(BILL_FIELDS) - 1) + "\n"), "absent_before")
+    text = F.concat(padding, as_line(F.col("record"), F.col("row_no"))).alias("text")
+    rows_before = F.expr("coalesce(row_no - absent_before - 1, 0) AS rows_before")
+    return write_csv_text(records.select(*FILE_COLUMNS, "problem", rows_before, text), folder)
 
-def _write_gathered(records: DataFrame, folder: str) -> DataFrame:
-    """Write each file that has records into a folder `file_id=<id>`; return the index."""
-    lines = records.where("row_no IS NOT NULL").selectExpr("file_id", "row_no", f"{_LINE} AS line")
-    gathered = lines.repartition("file_id").sortWithinPartitions("file_id", "row_no")
-    gathered.drop("row_no").write.partitionBy("file_id").text(folder, compression="none")
-    path = F.expr("IF(count(row_no) > 0, 'file_id=' || file_id, NULL) AS path")
-    return records.groupBy("file_id", *_DESCRIPTION).agg(path)
 
-
-def _write_in_place(records: DataFrame, root: str) -> DataFrame:
-    """The index, whose computation writes each file as `<id>.csv`."""
-
-    @F.udf("string", useArrow=True)
-    def assemble(file_id: int, pieces: list[str]) -> str | None:
-        return _assemble(*open_in_task(root), file_id, pieces) if len(pieces) else None
-
-    lines = records.selectExpr(
-        "file_id",
-        "coalesce(row_no, 1) AS row_no",
-        *(f"IF(row_no > 1, NULL, {column}) AS {column}" for column in _DESCRIPTION),
-        rf"binary(coalesce({_LINE} || '\n', '')) AS line",
-    )
-    described = ", ".join(f"{column} STRING" for column in _DESCRIPTION)
-    written = f"file_id BIGINT, row_no BIGINT, {described}, piece STRING"
-    in_order = "array_compact(sort_array(collect_list(struct(row_no, piece))).piece) AS pieces"
-    return (
-        lines.mapInArrow(partial(_write_pieces, root), written)
-        .groupBy("file_id")
-        .agg(*(F.max(column).alias(column) for column in _DESCRIPTION), F.expr(in_order))
-        .select("file_id", *_DESCRIPTION, assemble("file_id", "pieces").alias("path"))
+def write_csv_text(pieces: DataFrame, folder: str) -> DataFrame:
+    """`write_csv_files` for pieces of `text`, each of whole lines without the last line end."""
+    spark = pieces.sparkSession
+    if Location(spark, folder).exists():
+        raise FileExistsError(f"{folder} exists already")
+    entry = """
+        to_json(struct(
+            file_id, folder, file_name, string(arrived_at) AS arrived_at, problem,
+            IF(problem IS NULL, 'file=' || file_id, NULL) AS path,
+            problem IS NULL AND text IS NULL AS is_empty
+        ))
+    """
+    outputs = f"stack(2, string(file_id), text, 'index', IF(rows_before = 0, {entry}, NULL))"
+    (
+        pieces.selectExpr("file_id", "rows_before", f"{outputs} AS (file, line)")
+        .where("line IS NOT NULL")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_id")
+        .sortWithinPartitions("file", "rows_before")
+        .select("file", "line")
+        .write.partitionBy("file")
+        .text(folder, compression="none")
     )
 
-
-def _write_pieces(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each stretch of consecutive lines to a hidden file, and list the stretches."""
-    filesystem, base = open_in_task(root)
-    shelf = f"part-{TaskContext.get().partitionId():05d}"
-    for batch in batches:
-        filesystem.create_dir(f"{base}/{shelf}")
-        breaks = (np.diff(batch["file_id"]) != 0) | (np.diff(batch["row_no"]) != 1)
-        cuts = np.flatnonzero(breaks) + 1
-        firsts = batch.drop_columns("line").take([0, *cuts])
-        stretches = np.split(batch["line"].to_numpy(zero_copy_only=False), cuts)
-        pieces = []
-        for problem, lines in zip(firsts["problem"].to_pylist(), stretches):
-            pieces.append(None if problem else f"{shelf}/_piece-{uuid.uuid4().hex}")
-            if not problem:
-                with filesystem.open_output_stream(f"{base}/{pieces[-1]}") as output:
-                    output.write(b"".join(lines))
-        yield firsts.append_column("piece", pa.array(pieces, pa.string()))
-
-
-def _assemble(filesystem: FileSystem, base: str, file_id: int, pieces: list[str]) -> str:
-    """Turn the pieces that this run wrote into a file, and return its path below `base`."""
-    name = f"{pieces[0].partition('/')[0]}/{file_id}.csv"
-    paths = [f"{base}/{piece}" for piece in pieces]
-    try:
-        whole = paths.pop() if len(paths) == 1 else _concatenate(filesystem, paths)
-        filesystem.move(whole, f"{base}/{name}")
-        for path in paths:
-            filesystem.delete_file(path)
-    except FileNotFoundError:
-        # The pieces are gone only if an earlier attempt of this task has finished the file.
-        if not filesystem.get_file_info(f"{base}/{name}").is_file:
-            raise
-    return name
+    # Spark makes no file for no rows.
+    Location(spark, f"{folder}/file=index").make_folder()
+    index = _index(spark, folder)
+    for (path,) in index.where("is_empty").select("path").hint("rebalance").toLocalIterator():
+        Location(spark, f"{folder}/{path}/part-00000.txt").write_text("")
+    return index
+
+
+def open_copies(spark: SparkSession, folder: str) -> Inbox:
+    """The copies in `folder` as CSV files, under the ids, folders and arrivals of the originals."""
+    if not Location(spark, f"{folder}/file=index").exists():
+        raise FileNotFoundError(f"there are no copies of statements at {folder}")
+    as_csv = F.expr("IF(endswith(file_name, '.csv'), file_name, file_name || '.csv')")
+    index = _index(spark, folder).withColumn("file_name", as_csv)
+    written = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "try_cast(substr(split_part(_metadata.file_path, '/', -2), 6) AS BIGINT) AS file_id",
+        "content",
+        "_metadata.file_size AS length",
+    )
+    copies = lookup_in_one_pass(written, index.select(*FILE_COLUMNS), "file_id", "inner")
+    empty = index.where("is_empty").selectExpr(*FILE_COLUMNS, "X'' AS content", "0L AS length")
+    return Inbox(copies.unionByName(empty))
 
 
-def _concatenate(filesystem: FileSystem, paths: list[str]) -> str:
-    whole = f"{paths[0]}-{uuid.uuid4().hex}"
-    with filesystem.open_output_stream(whole) as output:
-        for path in paths:
-            with filesystem.open_input_file(path) as piece:
-                output.write(piece.read_buffer())
-    return whole
+def _index(spark: SparkSession, folder: str) -> DataFrame:
+    schema = f"{FILE_DDL}, problem STRING, path STRING, is_empty BOOLEAN"
+    index = spark.read.json(f"{folder}/file=index", schema.replace("TIMESTAMP_NTZ", "STRING"))
+    return index.withColumn("arrived_at", F.expr("CAST(arrived_at AS TIMESTAMP_NTZ)"))

@@ -5,60 +5,102 @@ empty or span several lines. Spark's CSV reader drops empty lines and does not n
 files are cut into records and fields by expressions instead.
 
 Statement files of every kind share one layout, *file records*: the columns that describe a file,
-then `problem`, `row_no` (from 1) and the `record` as CSV text. A file without records has a single
-row with null `row_no`, and `problem` says why if the file is unreadable.
+then `problem`, `row_no` (from 1), the `record` as CSV text, and how many rows are `absent_before`
+it, which only a workbook has. A file without records has a single row with null `row_no`, and
+`problem` says why if the file is unreadable.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billflow.functions.csv_text import (
-    cut_at_fields,
+    as_line,
     ends_inside_quotes,
-    field_value,
+    replace_field,
     split_blocks,
     split_fields,
     split_records,
 )
 from billflow.functions.masking import mask_identifier
 from billflow.schemas import BILL_FIELDS, LEADING_RECORDS
-from billflow.sources.csv_blocks import BLOCK_BYTES, read_in_blocks
 from billflow.sources.export_files import FILE_COLUMNS, with_extension
-from billflow.workspace import spread
 
 IS_DATA = f"row_no > {LEADING_RECORDS}"
 
+BLOCK_BYTES = 2**20
+
 _USUAL_RECORD_BYTES = 200
 
 
 def csv_records(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The file records of the `.csv` files among `files`, preamble and header included."""
+    numbers = "rows_before + place + 1 AS row_no", "0 AS absent_before"
     return (
         _blocks(files, block_bytes)
-        .withColumn("records", F.when(F.expr("problem IS NULL"), split_records("text")))
         .selectExpr("*", "posexplode_outer(records) AS (place, record)")
-        .selectExpr(*FILE_COLUMNS, "problem", "rows_before + place + 1 AS row_no", "record")
+        .selectExpr(*FILE_COLUMNS, "problem", *numbers, "record")
     )
 
 
-def unreadable_csv_files(files: DataFrame) -> DataFrame:
-    """The `.csv` files that cannot be read, with their `problem`."""
-    blocks = _blocks(files, BLOCK_BYTES)
-    return blocks.where("problem IS NOT NULL").select(*FILE_COLUMNS, "problem")
+def masked_text(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The masked `.csv` files for `write_csv_text`, in far fewer rows than they have records."""
+
+    def line(record: Column, place: Column) -> Column:
+        row_no = F.col("rows_before") + place + 1
+        return as_line(_masked(record, row_no), row_no)
+
+    lines = F.when(F.size("records") > 0, F.transform("records", line))
+    text = F.array_join(lines, "\n").alias("text")
+    return _blocks(files, block_bytes).select(*FILE_COLUMNS, "problem", "rows_before", text)
+
+
+def with_bill_fields(records: DataFrame) -> DataFrame:
+    """Add `field_count` and the eleven named fields to file records; missing ones are empty."""
+    named = (f"coalesce(get(fields, {n}), '') AS {name}" for n, name in enumerate(BILL_FIELDS))
+    return records.withColumn("fields", split_fields("record")).selectExpr(
+        *records.columns, "size(fields) AS field_count", *named
+    )
+
+
+def scan_bill_csv(records: DataFrame) -> DataFrame:
+    """The data among `csv_records`, as a raw bill."""
+    return with_bill_fields(records.where(IS_DATA)).drop("problem", "absent_before", "record")
+
+
+def unreadable_files(records: DataFrame) -> DataFrame:
+    """The files among file records that cannot be read, with their `problem`."""
+    return records.where("problem IS NOT NULL").select(*FILE_COLUMNS, "problem")
+
+
+def mask_records(records: DataFrame) -> DataFrame:
+    """Mask the transaction number in file records, and leave every other character as it is."""
+    return records.withColumn("record", _masked(F.col("record"), F.col("row_no")))
+
+
+def _masked(record: Column, row_no: Column) -> Column:
+    masked = replace_field(record, BILL_FIELDS.index("trans_no"), mask_identifier)
+    return F.when(row_no > LEADING_RECORDS, masked).otherwise(record)
 
 
 def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
-    """Each file's `problem` and its `text`, in several rows with `rows_before` if it is large."""
+    """Each file's `problem` and its `records`, in several rows with `rows_before` if it is long.
+
+    The blocks of files with a `length` of several are dealt out, so that all cores parse them.
+    """
     statements = with_extension(files, ".csv")
-    if "uri" not in files.columns:
-        return spread(_cut_content(statements, block_bytes), core_megabytes=128)
-    small, large = (statements.where(f"length {test} {block_bytes:d}") for test in ("<=", ">"))
-    return _cut_content(small, block_bytes).unionByName(read_in_blocks(large, block_bytes))
+    is_long = F.col("length") > 3 * block_bytes if "length" in files.columns else F.lit(False)
+    if statements.where(is_long).isEmpty():
+        blocks = _cut(statements, block_bytes)
+    else:
+        tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = _cut(statements.where(is_long), block_bytes).repartition(tasks)
+        blocks = _cut(statements.where(~is_long), block_bytes).union(dealt)
+    return blocks.withColumn("records", F.when(F.expr("problem IS NULL"), split_records("text")))
 
 
-def _cut_content(files: DataFrame, block_bytes: int) -> DataFrame:
+def _cut(files: DataFrame, block_bytes: int) -> DataFrame:
     unmarked = "IF(startswith(content, X'EFBBBF'), substring(content, 4), content)"
     problem = (
         F.when(F.expr("text IS NULL"), "no_content")
@@ -71,33 +113,6 @@ def _cut_content(files: DataFrame, block_bytes: int) -> DataFrame:
     return (
         files.selectExpr(*FILE_COLUMNS, f"string({unmarked}) AS text")
         .withColumn("problem", problem)
-        .select(*FILE_COLUMNS, "problem", F.posexplode(blocks).alias("block", "text"))
+        .select(*FILE_COLUMNS, "problem", F.posexplode_outer(blocks).alias("block", "text"))
         .selectExpr(*FILE_COLUMNS, "problem", f"block * {records}L AS rows_before", "text")
     )
-
-
-def with_bill_fields(records: DataFrame) -> DataFrame:
-    """Add `field_count` and the eleven named fields to file records; missing ones are empty."""
-    named = (f"coalesce(get(fields, {n}), '') AS {name}" for n, name in enumerate(BILL_FIELDS))
-    return records.withColumn("fields", split_fields("record")).selectExpr(
-        *records.columns, "size(fields) AS field_count", *named
-    )
-
-
-def scan_bill_csv(files: DataFrame) -> DataFrame:
-    """The data records of the `.csv` files among `files`, as a raw bill."""
-    return with_bill_fields(csv_records(files).where(IS_DATA)).drop("problem", "record")
-
-
-def mask_records(records: DataFrame) -> DataFrame:
-    """Mask the transaction number in file records, and leave every other character as it is."""
-    place = BILL_FIELDS.index("trans_no")
-    mask = F.when(F.expr(IS_DATA), mask_identifier(field_value(f"get(pieces, {place})")))
-    before, after = f"slice(pieces, 1, {place})", f"slice(pieces, {place + 2}, size(pieces))"
-    masked = f"IF(mask IS NULL, record, concat_ws(',', {before}, mask, {after}))"
-    return (
-        records.withColumn("pieces", cut_at_fields("record", place + 1))
-        .withColumn("mask", mask)
-        .withColumn("record", F.expr(masked))
-        .drop("pieces", "mask")
-    )

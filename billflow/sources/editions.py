@@ -56,13 +56,16 @@ def publish_text(spark: SparkSession, text: str, location: str, number: int) ->
 def publish_lines(lines: DataFrame, location: str) -> str:
     """Publish the rows of a one-column frame, in order, as the next edition; return its path.
 
-    One file has one writer, but it streams the lines and never holds the document in memory.
+    Each partition is computed and written by its own task, and the parts are then strung together.
     """
     spark = lines.sparkSession
     draft = f"{location}/_draft-{uuid.uuid4().hex}"
-    lines.coalesce(1).write.text(draft, compression="none")
-    (written,) = (name for name in Location(spark, draft).names() if name.startswith("part-"))
+    lines.write.text(draft, compression="none")
+    parts = [name for name in Location(spark, draft).names() if name.startswith("part-")]
+    parts.sort(key=lambda name: (int(name.split("-")[1]), name))
+    whole = Location(spark, f"{draft}/whole")
+    whole.write_files(f"{draft}/{name}" for name in parts)
     path = edition_path(location, latest_edition(spark, location) + 1)
-    Location(spark, f"{draft}/{written}").rename(path)
+    whole.rename(path)
     Location(spark, draft).remove()
     return path

@@ -2,18 +2,30 @@
 
 A location is either a tree of drop folders or, if its name ends in `.parquet`, an archive that
 already holds one file per row. Archives spare a large installation from listing and opening
-millions of small files; everything downstream is the same for both. In drop folders, Spark does
-not list empty files or names that start with `_` or `.`.
+millions of small files; everything downstream is the same for both.
+
+In drop folders an arrival is a path with its time and size, so a file that is saved again gets a
+new id. Every file is listed, whatever its name or size.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import datetime, timedelta
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billflow.operators.joins import narrowed
+from billflow.operators.ordering import running_totals
 from billflow.schemas import EXPORT_FILES
-from billflow.sources.filesystem import Location
+from billflow.sources.filesystem import FileEntry, Location
 from billflow.sources.tables import read_parquet
+from billflow.workspace import estimated_bytes, materialize, scratch_folder
 
 # How the wallet names its statement exports.
 STATEMENT_PREFIX = "微信支付账单"
@@ -21,54 +33,142 @@ STATEMENT_PREFIX = "微信支付账单"
 FILE_COLUMNS = ("file_id", "folder", "file_name", "arrived_at")
 FILE_DDL = ", ".join(f"{column} {EXPORT_FILES.columns[column]}" for column in FILE_COLUMNS)
 
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# Spark's readers pass over empty files, and over paths in which a name starts like this.
+_HIDDEN = r"/[_.]"
 
 
-def read_exports(spark: SparkSession, location: str) -> DataFrame:
-    """The files at `location`. Those that tasks can open also have a `length` and a `uri`."""
+@dataclass(frozen=True)
+class WaveSize:
+    """The most that one commit takes, and so the most that a crash undoes.
+
+    The ids of a wave's `files` are broadcast. Its last file may take it beyond its `bytes`.
+    """
+
+    files: int = 2_000_000
+    bytes: int = 64 * 2**30
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """The `files` at a location, with their `length`. Content is read only for those chosen.
+
+    `hidden` gives by id the paths of those that Spark will not open under their own names.
+    """
+
+    files: DataFrame
+    hidden: Mapping[int, str] = field(default_factory=dict)
+
+    @property
+    def listing(self) -> DataFrame:
+        return self.files.drop("content")
+
+    def read_all(self) -> DataFrame:
+        return self._with_hidden_content(self.files, self.listing)
+
+    def waves(self, chosen: DataFrame, size: WaveSize = WaveSize()) -> Iterator[DataFrame]:
+        """The `chosen` rows of the listing with their content, in groups by order of arrival."""
+        chosen = materialize(chosen)
+        period = F.expr("string(min(arrived_at))"), F.expr("string(max(arrived_at))")
+        count, length, *whole = chosen.agg(F.count("*"), F.sum("length"), *period).first()
+        if count and count <= size.files and length <= size.bytes:
+            yield self._read(chosen, *whole)
+        elif count:
+            amounts = {"files": F.lit(1), "bytes": F.col("length")}
+            wave = f"(files - 1) DIV {size.files:d} + (bytes - length) DIV {size.bytes:d} AS wave"
+            placed = running_totals(chosen, ["arrived_at", "file_id"], amounts)
+            placed = materialize(placed.selectExpr(*chosen.columns, wave))
+            for number, since, until in sorted(placed.groupBy("wave").agg(*period).collect()):
+                yield self._read(placed.where(F.col("wave") == number).drop("wave"), since, until)
+
+    def _read(self, wave: DataFrame, since: str, until: str) -> DataFrame:
+        """The filters keep other files from being opened, and content is never shuffled."""
+        ids = wave.select("file_id")
+        period = f"arrived_at BETWEEN TIMESTAMP_NTZ '{since}' AND TIMESTAMP_NTZ '{until}'"
+        files = narrowed(self.files.where(period), ids).join(F.broadcast(ids), "file_id", "semi")
+        return self._with_hidden_content(files, wave)
+
+    def _with_hidden_content(self, files: DataFrame, listed: DataFrame) -> DataFrame:
+        """Give the hidden statements among `files` their content, from copies with plain names."""
+        if not self.hidden:
+            return files
+        spark = files.sparkSession
+        ids = ", ".join(f"{file_id}L" for file_id in self.hidden)
+        is_hidden = rf"file_id IN ({ids}) AND file_name RLIKE r'\.(csv|xlsx)\z'"
+        wanted = listed.where(is_hidden).toArrow()
+        if not len(wanted):
+            return files
+        folder = scratch_folder(spark)
+        for file_id in wanted["file_id"].to_pylist():
+            Location(spark, f"{folder}/{file_id}").write_files([self.hidden[file_id]])
+        copies = spark.read.load(folder, "binaryFile")
+        read = copies.selectExpr("bigint(_metadata.file_name) AS file_id", "content")
+        described = read.join(F.broadcast(spark.createDataFrame(wanted, listed.schema)), "file_id")
+        return files.where(f"NOT ({is_hidden})").unionByName(described)
+
+
+def open_inbox(spark: SparkSession, location: str) -> Inbox:
+    """List the files at `location`. In an archive, `length` is the mean over its files."""
     place = Location(spark, location)
     if not place.exists():
         raise FileNotFoundError(f"there are no exports at {location}")
-    if _is_archive(location):
-        return read_parquet(spark, location, EXPORT_FILES)
-    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-    if not place.open_to_tasks:
-        return _as_exports(files)
-    return _as_exports(files, "_metadata.file_size AS length", "_metadata.file_path AS uri")
+    if location.rstrip("/").endswith(".parquet"):
+        archive = read_parquet(spark, location, EXPORT_FILES)
+        mean = estimated_bytes(archive) // max(archive.count(), 1)
+        return Inbox(archive.withColumn("length", F.lit(mean).cast("long")))
 
+    def is_hidden(entry: FileEntry) -> bool:
+        return bool(re.search(_HIDDEN, entry.path.removeprefix(root)))
 
-def stream_exports(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
-    """The files at `location` as a stream, oldest first, those already there included.
-
-    Spark takes each path once, so producers should move complete files in under fresh names.
-    """
-    # By default Spark would skip a file that was last changed a week before the newest one.
-    reader = spark.readStream.options(
-        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="100000d"
-    )
-    if _is_archive(location):
-        return reader.schema(EXPORT_FILES.ddl).parquet(location)
-    return _as_exports(reader.load(location, "binaryFile", _BINARY_FILE))
+    root = place.absolute
+    files = _visible_files(spark, root)
+    overlooked = [entry for entry in place.walk() if not entry.length or is_hidden(entry)]
+    if overlooked:
+        files = files.unionByName(spark.createDataFrame(_listed(overlooked), files.schema))
+    return Inbox(files, {_arrival_id(entry): entry.path for entry in overlooked if entry.length})
 
 
-def _is_archive(location: str) -> bool:
-    return location.rstrip("/").endswith(".parquet")
+def read_exports(spark: SparkSession, location: str) -> DataFrame:
+    """All the files at `location`, with their content."""
+    return open_inbox(spark, location).read_all()
 
 
-def _as_exports(files: DataFrame, *extra: str) -> DataFrame:
-    """A file that is saved again gets a new id. Arrival is its modification time in UTC."""
+def _visible_files(spark: SparkSession, root: str) -> DataFrame:
+    """What Spark's own reader finds. Arrival is the modification time in UTC."""
+    literally = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)
+    files = spark.read.load(literally, "binaryFile", recursiveFileLookup=True)
     # Filters on `_metadata` take effect before a file is opened.
-    since_epoch = "INTERVAL 1 MICROSECOND * unix_micros(_metadata.file_modification_time)"
-    return files.selectExpr(
-        "xxhash64(path, modificationTime, length) AS file_id",
+    modified, length = "_metadata.file_modification_time", "_metadata.file_size"
+    since_epoch = f"INTERVAL 1 MICROSECOND * unix_micros({modified})"
+    return files.where(f"substr(path, {len(root) + 1}) NOT RLIKE r'{_HIDDEN}'").selectExpr(
+        f"xxhash64(_metadata.file_path, {modified}, {length}) AS file_id",
         "regexp_extract(path, '(?s)(.*)/') AS folder",
         "substring_index(path, '/', -1) AS file_name",
         f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch} AS arrived_at",
         "content",
-        *extra,
+        f"{length} AS length",
     )
 
 
+def _listed(entries: Sequence[FileEntry]) -> pa.Table:
+    rows = [
+        {
+            "file_id": _arrival_id(entry),
+            "folder": entry.path.rpartition("/")[0],
+            "file_name": entry.path.rpartition("/")[2],
+            "arrived_at": datetime(1970, 1, 1) + timedelta(milliseconds=entry.modified_millis),
+            "content": None if entry.length else b"",
+            "length": entry.length,
+        }
+        for entry in entries
+    ]
+    return pa.Table.from_pylist(rows)
+
+
+def _arrival_id(entry: FileEntry) -> int:
+    digest = hashlib.sha256(f"{entry.length} {entry.modified_millis} {entry.path}".encode())
+    return int.from_bytes(digest.digest()[:8], signed=True)
+
+
 def with_extension(files: DataFrame, extension: str) -> DataFrame:
     """The files whose name ends in `extension`; case matters."""
     return files.where(F.col("file_name").endswith(extension))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from urllib.parse import quote
+from collections.abc import Iterable, Iterator
+from contextlib import closing
+from typing import NamedTuple
 
-from pyarrow import ArrowException
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
-def open_in_task(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path behind a URI from Spark, for Python workers, which have no JVM."""
-    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="%/:@"))
+class FileEntry(NamedTuple):
+    """One version of a file."""
+
+    path: str
+    length: int
+    modified_millis: int
 
 
 class Location:
@@ -22,25 +25,11 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @property
-    def uri(self) -> str:
-        """The absolute form with its scheme, escaped for `open_in_task`."""
-        return self._fs.makeQualified(self._path).toUri().toString()
-
     @property
     def absolute(self) -> str:
         """The absolute form with its scheme, as Spark's readers take it."""
         return self._fs.makeQualified(self._path).toString()
 
-    @property
-    def open_to_tasks(self) -> bool:
-        """Whether `open_in_task` supports this file system here."""
-        try:
-            open_in_task(self.uri)
-        except (ArrowException, OSError):
-            return False
-        return True
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -51,23 +40,40 @@ class Location:
         """The names in a small folder."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def walk(self) -> Iterator[FileEntry]:
+        """Every file at or below this path, including those that Spark's readers pass over."""
+        folders = [self._path]
+        while folders:
+            for status in self._fs.listStatus(folders.pop()):
+                path = status.getPath()
+                if status.isDirectory():
+                    folders.append(path)
+                else:
+                    yield FileEntry(path.toString(), status.getLen(), status.getModificationTime())
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Create the file. Fails if it exists."""
-        stream = self._fs.create(self._path, False)
-        try:
+        with closing(self._fs.create(self._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+
+    def write_files(self, paths: Iterable[str]) -> None:
+        """Create the file from the bytes of others, streamed in turn. Fails if it exists."""
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        with closing(self._fs.create(self._path, False)) as output:
+            for source in (Location(self._spark, path) for path in paths):
+                with closing(source._fs.open(source._path)) as stream:
+                    copy(stream, output, self._fs.getConf(), False)
 
     def rename(self, target: str) -> None:
         """Move to `target`, which must be free: nothing is ever overwritten."""

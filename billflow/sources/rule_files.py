@@ -1,14 +1,19 @@
 """The keyword dictionary as an ordered JSON document.
 
     {
-      "<label>": {"main_cat": "<label>", "sub_cat": "...", "is_essential": 1, "keywords": [
-        "<keyword>",
-        "<keyword>"
-      ]}
+      "<label>": {
+        "main_cat": "<label>",
+        "sub_cat": "...",
+        "is_essential": 1,
+        "keywords": [
+          "<keyword>",
+          "<keyword>"
+        ]
+      }
     }
 
 The order of categories and keywords decides which rule wins. The dictionary grows with the
-merchants, so it is written with a line for each keyword and read back line by line in parallel.
+merchants, so the lines that hold one keyword each are sorted, written and read in parallel.
 """
 
 from __future__ import annotations
@@ -16,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billflow.operators.joins import lookup
-from billflow.operators.ordering import fill_down, number_rows
+from billflow.operators.joins import lookup, lookup_in_one_pass
+from billflow.operators.ordering import BLOCK_ROWS, number_rows
 from billflow.sources.editions import current_document, publish_lines
 from billflow.workspace import materialize
 
@@ -25,10 +30,10 @@ _DOCUMENT = "MAP<STRING, STRUCT<{}>>".format(
     "main_cat STRING, sub_cat STRING, is_essential INT, keywords ARRAY<STRING>"
 )
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_IS_KEYWORD = rf"value RLIKE r'\A    {_STRING},?\z'"
-_IS_HEADING = rf"value RLIKE r'\A  {_STRING}: \{{(?:{_STRING}|[\w:, -])*+\[\z'"
-_IS_BRACKET = "value IN ('{', '  ]},', '  ]}', '}')"
+_IS_LISTED = r"""value RLIKE r'\A\s*+"(?:[^"\\]++|\\.)*+"\s*+,\s*+\z'"""
+
+# In the outline of a document, this and two line numbers stand for a run of listed keywords.
+_RUN = "\N{OBJECT REPLACEMENT CHARACTER}\N{INVISIBLE SEPARATOR}lines "
 
 
 def _json(value: str) -> str:
@@ -57,13 +62,17 @@ def write_rules(
         headings.join(ends, "main_cat", "left").selectExpr("*", "max(place) OVER () AS last_place")
     )
 
-    heading = f"""
-        format_string(
-            '  %1$s: {{"main_cat": %1$s, "sub_cat": %2$s, "is_essential": %3$s, "keywords": [',
-            {_json("main_cat")}, {_json("sub_cat")}, {_json("is_essential")}
+    heading = rf"""
+        concat_ws(
+            '\n',
+            '  ' || {_json("main_cat")} || ': {{',
+            '    "main_cat": ' || {_json("main_cat")} || ',',
+            '    "sub_cat": ' || {_json("sub_cat")} || ',',
+            '    "is_essential": ' || {_json("is_essential")} || ',',
+            '    "keywords": [' || IF(last_entry IS NULL, ']', '')
         )
     """
-    closing = "IF(place = last_place, '  ]}', '  ]},')"
+    closing = r"IF(last_entry IS NULL, '', '    ]\n') || IF(place = last_place, '  }', '  },')"
     frames = categories.selectExpr(
         "1 AS section", "place", f"stack(2, 0, {heading}, 2, {closing}) AS (part, line)"
     )
@@ -73,7 +82,7 @@ def write_rules(
         "place",
         "1 AS part",
         f"{order} AS entry",
-        f"'    ' || {_json('keyword')} || IF({order} = last_entry, '', ',') AS line",
+        f"'      ' || {_json('keyword')} || IF({order} = last_entry, '', ',') AS line",
     )
     braces = rules.sparkSession.sql("VALUES (0, '{'), (2, '}') AS braces(section, line)")
     lines = entries.unionByName(frames, True).unionByName(braces, True)
@@ -84,63 +93,79 @@ def write_rules(
 def scan_rules(spark: SparkSession, location: str) -> DataFrame:
     """Read a dictionary file, or the edition in force at `location`, as a table of rules.
 
-    `rule_rank`, `category_pos` and `keyword_pos` count from 1 in document order. A document in any
-    other layout than the one above, such as a hand-written one, is parsed in one piece.
-    """
-    path = current_document(spark, location)
-    lines = spark.read.text(path)
-    (line_by_line,) = lines.selectExpr(
-        f"every({_IS_KEYWORD} OR {_IS_HEADING} OR {_IS_BRACKET}) AND count_if(value = '}}') = 1"
-    ).first()
-    entries = _by_line(lines) if line_by_line else _in_one_piece(spark.read.text(path, True))
-    return entries.selectExpr(
-        "rule_rank",
-        "keyword",
-        "coalesce(category.value.main_cat, category.key) AS main_cat",
-        "category.value.sub_cat",
-        "category.value.is_essential",
-        "category_pos",
-        "keyword_pos",
-    )
-
+    `rule_rank`, `category_pos` and `keyword_pos` count from 1 in document order. A repeated
+    category keeps its first place and its last value.
 
-def _by_line(lines: DataFrame) -> DataFrame:
-    placed = lines.where(f"NOT {_IS_BRACKET}").selectExpr(
-        "value", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place"
-    )
-    numbered = number_rows(placed, ["block", "place"], "line_no")
-    closed_heading = _parsed("'{' || value || ']}}'", _DOCUMENT)
-    listed_keyword = _parsed("'[' || btrim(value, ',') || ']'", "ARRAY<STRING>")
-    category = f"map_entries({closed_heading})[0] AS category"
-    # The window sees one line per category.
-    headings = numbered.where("NOT startswith(value, '    ')").selectExpr(
-        "line_no",
-        f"struct(line_no, row_number() OVER (ORDER BY line_no) AS pos, {category}) AS heading",
+    Lines that hold just a keyword and a comma, at any indentation, are read in parallel. One task
+    parses what is left: a few lines per category, or everything if there are no such lines.
+    """
+    lines = spark.read.text(current_document(spark, location))
+    # After a line that ends in a colon, a string could be a member's value instead of a keyword.
+    regular = lines.where(r"value RLIKE r':\s*+\z'").isEmpty()
+    placed = lines.selectExpr(
+        "value",
+        f"{regular} AND {_IS_LISTED} AS is_listed",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
     )
-    keywords = numbered.where("startswith(value, '    ')").selectExpr(
-        "line_no", f"{listed_keyword}[0] AS keyword"
+    numbered = number_rows(placed, ["block", "place"], "line_no").drop("block", "place")
+    entries = materialize(_entries(_outline(numbered.where("NOT is_listed"))))
+
+    blocks = f"explode(sequence(first_line DIV {BLOCK_ROWS}, last_line DIV {BLOCK_ROWS})) AS block"
+    runs = entries.where("first_line IS NOT NULL").drop("keyword").selectExpr("*", blocks)
+    keyword = _parsed("'[' || value || 'null]'", "ARRAY<STRING>")
+    listed = numbered.where("is_listed").selectExpr(
+        "line_no", f"line_no DIV {BLOCK_ROWS} AS block", f"{keyword}[0] AS keyword"
     )
     return (
-        fill_down(keywords.unionByName(headings, True), "heading", "line_no")
-        .where("line_no > heading.line_no")
+        lookup_in_one_pass(listed, runs, "block", "inner")
+        .where("line_no BETWEEN first_line AND last_line")
+        .unionByName(entries.where("first_line IS NULL"), allowMissingColumns=True)
         .selectExpr(
-            "line_no - heading.pos AS rule_rank",
+            "rule_rank + coalesce(line_no - first_line, 0) AS rule_rank",
             "keyword",
-            "heading.category",
-            "heading.pos AS category_pos",
-            "line_no - heading.line_no AS keyword_pos",
+            "main_cat",
+            "sub_cat",
+            "is_essential",
+            "category_pos",
+            "keyword_pos + coalesce(line_no - first_line, 0) AS keyword_pos",
         )
     )
 
 
-def _in_one_piece(document: DataFrame) -> DataFrame:
-    entries = (
-        document.selectExpr(f"posexplode({_parsed('value', _DOCUMENT)})")
-        .select(
-            F.struct("key", F.col("value").dropFields("keywords").alias("value")).alias("category"),
-            F.expr("pos + 1 AS category_pos"),
-            F.posexplode("value.keywords").alias("place", "keyword"),
+def _outline(other_lines: DataFrame) -> DataFrame:
+    """The `document` with each run of listed keywords replaced by one that names their lines."""
+    run = f"""IF(gap < line_no, format_string('"{_RUN}%d %d",', gap, line_no - 1), '')"""
+    return (
+        other_lines.withColumn("gap", F.expr("lag(line_no, 1, 0) OVER (ORDER BY line_no) + 1"))
+        .selectExpr(f"sort_array(collect_list(struct(line_no, {run} || value AS text))) AS lines")
+        .selectExpr(r"array_join(lines.text, '\n') AS document")
+    )
+
+
+def _entries(outline: DataFrame) -> DataFrame:
+    """The keywords of an outline with their places. A run has a `first_line` and a `last_line`."""
+    categories = (
+        outline.selectExpr(f"posexplode({_parsed('document', _DOCUMENT)})")
+        .groupBy("key")
+        .agg(F.expr("min(pos) AS first_pos"), F.expr("max_by(value, pos) AS value"))
+        .withColumn("category_pos", F.expr("row_number() OVER (ORDER BY first_pos)"))
+    )
+    line = f"IF(startswith(keyword, '{_RUN}'), bigint(split_part(keyword, ' ', {{}})), NULL)"
+    before = "sum(size) OVER ({} ORDER BY category_pos, place) - size"
+    return (
+        categories.selectExpr(
+            "coalesce(value.main_cat, key) AS main_cat",
+            "value.sub_cat",
+            "value.is_essential",
+            "category_pos",
+            "posexplode(value.keywords) AS (place, keyword)",
+        )
+        .selectExpr("*", f"{line.format(2)} AS first_line", f"{line.format(3)} AS last_line")
+        .selectExpr("*", "coalesce(last_line - first_line + 1, 1) AS size")
+        .selectExpr(
+            "*",
+            f"{before.format('')} + 1 AS rule_rank",
+            f"{before.format('PARTITION BY category_pos')} + 1 AS keyword_pos",
         )
-        .withColumn("keyword_pos", F.expr("place + 1L"))
     )
-    return number_rows(entries, ["category_pos", "keyword_pos"], "rule_rank")

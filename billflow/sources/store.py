@@ -2,16 +2,18 @@
 
 Every write goes to a new folder. A commit publishes a short JSON list of the folders that make up
 each table, and readers follow the latest list, so an unfinished write is invisible and can simply
-be done again. Nothing is overwritten or removed.
+be done again. Nothing is overwritten or removed. A store has one writer at a time; a second one
+fails at its commit.
 
 Changing one column of a few rows does not rewrite their table. The new values are written by key
-and joined in on reading, until `compact` folds them into the table. A store has one writer at a
-time; a second one fails at its commit.
+and joined in on reading. A commit folds them into the months that they touch as soon as they are
+too many to broadcast, and merges a table's small folders, so reads do not slow down with age.
 """
 
 from __future__ import annotations
 
 import copy
+import itertools
 import json
 import uuid
 from collections.abc import Callable, Sequence
@@ -19,11 +21,12 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billflow.functions.calendar import month_of
-from billflow.schemas import CATEGORIES, FACTS, MERCHANTS, Table
+from billflow.operators.joins import fits_broadcast
+from billflow.schemas import CATEGORIES, FACT_KEYS, FACTS, MERCHANTS, Table
 from billflow.sources.editions import edition_path, latest_edition, publish_text
 from billflow.sources.filesystem import Location
 from billflow.sources.tables import empty_table, read_parquet, table_path
@@ -31,6 +34,10 @@ from billflow.workspace import run_together
 
 STAR_TABLES = (FACTS, MERCHANTS, CATEGORIES)
 
+MOST_FOLDERS = 16
+
+_ATTACHED = "attached"
+
 
 class Star(NamedTuple):
     """The fact table and its two dimensions."""
@@ -40,13 +47,39 @@ class Star(NamedTuple):
     categories: DataFrame
 
 
+class HighestIds(NamedTuple):
+    """The highest ids that the star schema has ever held, or 0.
+
+    Dangling ids count too. Otherwise a new merchant or category could take such an id and adopt
+    facts that have nothing to do with it.
+    """
+
+    trans_id: int = 0
+    peer_id: int = 0
+    category_id: int = 0
+
+    def raised_by(self, tables: Sequence[DataFrame]) -> HighestIds:
+        used = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+        keys = [key for key in self._fields if key in used.columns]
+        found = used.selectExpr(*(f"greatest(max({k}), {getattr(self, k)}L) AS {k}" for k in keys))
+        return self._replace(**found.first().asDict())
+
+
 @dataclass
 class _Parts:
-    """Where a table's rows are: a path outside the store, own folders, and updates by column."""
+    """Where a table's rows are: a path outside the store, own folders, and updates by column.
+
+    `outdated` gives for some of those places the months that a later folder holds anew.
+    """
 
+    definition: dict | None = None
     attached: str | None = None
     folders: list[str] = field(default_factory=list)
     updates: dict[str, list[str]] = field(default_factory=dict)
+    outdated: dict[str, list[str]] = field(default_factory=dict)
+
+    def places(self) -> list[str]:
+        return [_ATTACHED, *self.folders, *itertools.chain(*self.updates.values())]
 
 
 class Store:
@@ -57,12 +90,13 @@ class Store:
         self.location = location.rstrip("/")
         self.commits = f"{self.location}/_commits"
         self.version = latest_edition(spark, self.commits)
-        listing = {"tables": {}, "batches": {}}
+        listing = {"tables": {}, "batches": {}, "highest": HighestIds()._asdict()}
         if self.version:
             commit = Location(spark, edition_path(self.commits, self.version))
             listing = json.loads(commit.read_text())
         self.parts = {name: _Parts(**parts) for name, parts in listing["tables"].items()}
         self.last_batches: dict[str, int] = listing["batches"]
+        self._highest = listing.get("highest") and HighestIds(**listing["highest"])
 
     def begin(self) -> Change:
         return Change(self)
@@ -75,10 +109,12 @@ class Store:
 
         Spark drops the join with a column's updates from any query that does not use the column.
         """
-        rows = self._as_written(table, months)
-        for column, folders in self.parts.get(table.name, _Parts()).updates.items():
+        if table == FACT_KEYS and table.name not in self.parts:
+            return self._as_written(FACTS).select(*table.columns)
+        rows, parts = self._as_written(table, months), self.parts.get(table.name, _Parts())
+        for column, folders in parts.updates.items():
             newest = F.expr(f"max_by({column}, version) AS _value"), F.expr("true AS _updated")
-            updates = self._scan(_update_log(table, column), folders)
+            updates = _current(self._scan(_update_log(table, column), folders), parts, months)
             rows = (
                 rows.join(updates.groupBy(table.key).agg(*newest), table.key, "left")
                 .withColumn(column, F.expr(f"IF(_updated, _value, {column})"))
@@ -86,21 +122,17 @@ class Store:
             )
         return rows
 
-    def highest_ids(self) -> Row:
-        """The highest `trans_id`, `peer_id` and `category_id` in the star schema, or 0.
-
-        Dangling ids count too. Otherwise a new merchant or category could take such an id
-        and adopt facts that have nothing to do with it.
-        """
-        facts, merchants, categories = (self._as_written(table) for table in STAR_TABLES)
-        used = facts.unionByName(merchants, True).unionByName(categories, True)
-        keys = (table.key for table in STAR_TABLES)
-        return used.selectExpr(*(f"coalesce(max({key}), 0) AS {key}" for key in keys)).first()
+    def highest_ids(self) -> HighestIds:
+        """They are kept in the commit, so only tables that were attached have to be scanned."""
+        if self._highest is None:
+            self._highest = HighestIds().raised_by([self._as_written(t) for t in STAR_TABLES])
+        return self._highest
 
     def compact(self, *tables: Table) -> Store:
-        """Rewrite tables as one folder each, with their updates folded in."""
+        """Rewrite the tables, by default all, as one folder each, with their updates folded in."""
+        written = (Table(**parts.definition) for parts in self.parts.values() if parts.definition)
         change = self.begin()
-        for table in tables:
+        for table in tables or (table for table in written if table != FACT_KEYS):
             change.replace(table, self.read(table))
         return change.commit()
 
@@ -114,14 +146,11 @@ class Store:
         pieces = []
         if parts.attached:
             attached = read_parquet(self.spark, parts.attached, table)
-            if months is not None:
-                attached = attached.where(month_of("trade_time").isin(list(months)))
-            pieces.append(attached)
+            place = {"write": F.lit(_ATTACHED), "trade_month": month_of("trade_time")}
+            pieces.append(attached.withColumns(place) if table.by_month else attached)
         if parts.folders:
-            own = self._scan(table, parts.folders)
-            if months is not None:
-                own = own.where(F.col("trade_month").isin(list(months)))
-            pieces.append(own.selectExpr(*table.columns))
+            pieces.append(self._scan(table, parts.folders))
+        pieces = [_current(piece, parts, months).selectExpr(*table.columns) for piece in pieces]
         return reduce(DataFrame.union, pieces) if pieces else empty_table(self.spark, table)
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
@@ -136,26 +165,46 @@ class Change:
 
     def __init__(self, store: Store) -> None:
         self.store = store
-        self._parts = copy.deepcopy(store.parts)
+        self._staged = copy.copy(store)
+        self._staged.parts = copy.deepcopy(store.parts)
         self._last_batches = dict(store.last_batches)
+        self._touched: dict[str, Table] = {}
+        self._star_folders: list[tuple[Table, str]] = []
+        self._attaching = False
         self._pending: list[Callable[[], None]] = []
 
     def attach(self, table: Table, path: str) -> None:
         """Start a table from existing Parquet files, which are neither copied nor changed."""
-        self._parts[table.name] = _Parts(attached=Location(self.store.spark, path).absolute)
+        self._parts(table).attached = Location(self.store.spark, path).absolute
+        self._attaching = True
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Columns that the table lacks are left out; those that `rows` lacks are null."""
-        self._parts.setdefault(table.name, _Parts()).folders.append(self._queue(table, rows))
+        if table == FACTS and FACT_KEYS.name in self._staged.parts:
+            self.append(FACT_KEYS, rows)
+        elif table == FACTS:
+            self.append(FACT_KEYS, self._staged.read(FACT_KEYS).unionByName(rows, True))
+        self._parts(table).folders.append(self._queue(table, rows))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._parts[table.name] = _Parts(folders=[self._queue(table, rows)])
+        for emptied in (table, FACT_KEYS) if table == FACTS else (table,):
+            self._staged.parts.pop(emptied.name, None)
+        self.append(table, rows)
+
+    def replace_facts(self, months: Sequence[str], rows: DataFrame) -> None:
+        """Replace the stored facts of some months by `rows`, and leave the other months alone."""
+        others = self.store.read(FACT_KEYS).where(~month_of("trade_time").isin(list(months)))
+        self.replace(FACT_KEYS, others.unionByName(rows, allowMissingColumns=True))
+        self._rewrite_months(FACTS, months, rows)
 
     def update(self, table: Table, column: str, rows: DataFrame) -> None:
-        """Set `column` from `rows`, which hold it and the table's key, each key at most once."""
+        """Set `column` from `rows`, which hold it and the table's key, each key at most once.
+
+        Updates of facts also need their `trade_time`, as they are kept by month like the facts.
+        """
         stamped = rows.withColumn("version", F.lit(self.store.version + 1))
         folder = self._queue(_update_log(table, column), stamped)
-        self._parts.setdefault(table.name, _Parts()).updates.setdefault(column, []).append(folder)
+        self._parts(table).updates.setdefault(column, []).append(folder)
 
     def new_folder(self, name: str) -> str:
         """An unused path in the store for files that go with this change but are not a table."""
@@ -173,30 +222,102 @@ class Change:
     def commit(self) -> Store:
         """Finish the writes, publish them together and return the store as it then stands."""
         self.write()
+        store, highest = self.store, None if self._attaching else self.store._highest
+        if highest and self._star_folders:
+            highest = highest.raised_by([store._scan(t, [name]) for t, name in self._star_folders])
+        for tidy in (self._fold_updates, self._merge_folders):
+            for table in list(self._touched.values()):
+                tidy(table)
+            self.write()
         listing = {
-            "tables": {name: asdict(parts) for name, parts in self._parts.items()},
+            "tables": {name: asdict(parts) for name, parts in self._staged.parts.items()},
             "batches": self._last_batches,
+            "highest": highest and highest._asdict(),
         }
-        store = self.store
         publish_text(store.spark, json.dumps(listing, indent=1), store.commits, store.version + 1)
         return Store(store.spark, store.location)
 
+    def _parts(self, table: Table) -> _Parts:
+        self._touched[table.name] = table
+        parts = self._staged.parts.setdefault(table.name, _Parts())
+        parts.definition = asdict(table)
+        return parts
+
     def _queue(self, table: Table, rows: DataFrame) -> str:
         folder = f"write={uuid.uuid4().hex}"
         given = [name for name in table.columns if name in rows.columns]
-        typed = rows.selectExpr(*(f"CAST({name} AS {table.columns[name]})" for name in given))
-        writer = typed.write
+        typed = [f"CAST({name} AS {table.columns[name]})" for name in given]
         if table.by_month:
             # Rebalancing gathers a small month into one file and splits a large one.
-            monthly = typed.withColumn("trade_month", month_of("trade_time"))
-            writer = monthly.hint("rebalance", "trade_month").write.partitionBy("trade_month")
+            monthly = rows.withColumn("trade_month", month_of("trade_time"))
+            balanced = monthly.selectExpr(*typed, "trade_month").hint("rebalance", "trade_month")
+            writer = balanced.write.partitionBy("trade_month")
+        elif table.by_key:
+            writer = rows.selectExpr(*typed).orderBy(table.key).write
+        else:
+            writer = rows.selectExpr(*typed).write
+        if table in STAR_TABLES:
+            self._star_folders.append((table, folder))
         self._pending.append(lambda: writer.parquet(f"{self.store.location}/{table.name}/{folder}"))
         return folder
 
+    def _rewrite_months(self, table: Table, months: Sequence[str], rows: DataFrame) -> None:
+        parts = self._parts(table)
+        parts.outdated = {p: sorted({*parts.outdated.get(p, ()), *months}) for p in parts.places()}
+        parts.folders.append(self._queue(table, rows))
+
+    def _fold_updates(self, table: Table) -> None:
+        """Rewrite what the updates touch, if reading them would otherwise shuffle the table."""
+        staged, parts = self._staged, self._parts(table)
+        logs = [staged._scan(_update_log(table, c), names) for c, names in parts.updates.items()]
+        if all(map(fits_broadcast, logs)):
+            return
+        if table.by_month:
+            touched = reduce(DataFrame.union, (log.select("trade_month") for log in logs))
+            if months := [month for (month,) in touched.distinct().collect()]:
+                self._rewrite_months(table, months, staged.read(table, months))
+        elif not all(log.isEmpty() for log in logs):
+            self.replace(table, staged.read(table))
+        parts.updates.clear()
+
+    def _merge_folders(self, table: Table) -> None:
+        """Merge the smallest of too many folders.
+
+        A row moves only into a folder at least twice the size of its own, and so only a
+        logarithmic number of times.
+        """
+        store, parts = self.store, self._parts(table)
+        logs = [(_update_log(table, column), names) for column, names in parts.updates.items()]
+        for kind, folders in [(table, parts.folders), *logs]:
+            if len(folders) <= MOST_FOLDERS:
+                continue
+            root = f"{store.location}/{kind.name}"
+            sizes = {name: Location(store.spark, f"{root}/{name}").size() for name in folders}
+            folders.sort(key=sizes.get)
+            totals = enumerate(itertools.accumulate(map(sizes.get, folders)))
+            small = [n + 1 for n, total in totals if total >= 2 * sizes[folders[n]]]
+            if small:
+                rows = _current(store._scan(kind, folders[: small[-1]]), parts)
+                folders[: small[-1]] = [self._queue(kind, rows)]
+
+
+def _current(rows: DataFrame, parts: _Parts, months: Sequence[str] | None = None) -> DataFrame:
+    """The rows that are not outdated, in the given months. Whole folders are skipped unopened."""
+    for place, outdated in parts.outdated.items():
+        listed = ", ".join(f"'{month}'" for month in outdated) or "''"
+        rows = rows.where(f"write != '{place.rpartition('=')[2]}' OR trade_month NOT IN ({listed})")
+    return rows if months is None else rows.where(F.col("trade_month").isin(list(months)))
+
 
 def _update_log(table: Table, column: str) -> Table:
-    columns = {name: table.columns[name] for name in (table.key, column)}
-    return Table(f"{table.name}.{column}", {**columns, "version": "BIGINT"})
+    names = (table.key, column, "trade_time") if table.by_month else (table.key, column)
+    columns = {**{name: table.columns[name] for name in names}, "version": "BIGINT"}
+    return Table(f"{table.name}.{column}", columns, table.by_month)
+
+
+def months_of(rows: DataFrame) -> list[str]:
+    """The months in which the `trade_time` of any of the rows lies."""
+    return [month for (month,) in rows.select(month_of("trade_time")).distinct().collect()]
 
 
 def write_star(star: Star, location: str) -> Store:
@@ -209,17 +330,30 @@ def write_star(star: Star, location: str) -> Store:
 
 def attach_star(spark: SparkSession, data_dir: str, location: str) -> Store:
     """Start a store at `location` from the three tables in `data_dir`, without copying them."""
-    change = Store(spark, location).begin()
-    if change.store.version:
-        raise FileExistsError(f"there is a store at {location} already")
+    change = _first_change(spark, location)
     for table in STAR_TABLES:
         change.attach(table, table_path(data_dir, table))
     return change.commit()
 
 
+def create_store(spark: SparkSession, location: str) -> Store:
+    """Start a store at `location` with the three tables of the star schema, all empty."""
+    change = _first_change(spark, location)
+    for table in STAR_TABLES:
+        change.append(table, empty_table(spark, table))
+    return change.commit()
+
+
 def existing_store(spark: SparkSession, location: str) -> Store:
     """Open a store for a job that would take a mistyped location for an empty store."""
     store = Store(spark, location)
     if not store.version:
         raise FileNotFoundError(f"there is no store at {location}")
     return store
+
+
+def _first_change(spark: SparkSession, location: str) -> Change:
+    store = Store(spark, location)
+    if store.version:
+        raise FileExistsError(f"there is a store at {location} already")
+    return store.begin()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import itertools
 import posixpath
 import re
 import zipfile
@@ -10,6 +11,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -20,13 +22,14 @@ from billflow.functions.csv_text import join_fields
 from billflow.schemas import BILL_FIELDS
 from billflow.sources.csv_statements import IS_DATA, with_bill_fields
 from billflow.sources.export_files import FILE_COLUMNS, FILE_DDL, with_extension
-from billflow.workspace import spread
 
 # The built-in number formats that show a date or time, and a sheet's limits (ECMA-376).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _MAX_ROWS = 1_048_576
 _MAX_COLUMNS = 16_384
 
+_ROWS_AT_ONCE = 10_000
+
 _DAMAGE = (
     ArithmeticError,
     ElementTree.ParseError,
@@ -43,16 +46,16 @@ _DAMAGE = (
 def workbook_records(files: DataFrame) -> DataFrame:
     """The file records (see `csv_statements`) of the `.xlsx` files among `files`.
 
-    There is a record of at least eleven fields for every sheet row up to the last, absent ones
-    included, so `row_no` is the row's number both in the sheet and in a CSV written from it.
+    There is a record of at least eleven fields for every sheet row that holds anything, and
+    `row_no` is the row's number in the sheet.
     """
-    workbooks = with_extension(files, ".xlsx").select(*FILE_COLUMNS, "content")
+    rows = "problem STRING, row_no BIGINT, absent_before INT, cells ARRAY<STRING>"
     return (
-        spread(workbooks, core_megabytes=128)
-        .mapInArrow(_decode, f"{FILE_DDL}, problem STRING, sheet ARRAY<ARRAY<STRING>>")
-        .selectExpr(*FILE_COLUMNS, "problem", "posexplode_outer(sheet) AS (place, cells)")
-        .withColumns({"row_no": F.expr("place + 1L"), "record": join_fields("cells")})
-        .drop("place", "cells")
+        with_extension(files, ".xlsx")
+        .select(*FILE_COLUMNS, "content")
+        .mapInArrow(_decode, f"{FILE_DDL}, {rows}")
+        .withColumn("record", join_fields("cells"))
+        .drop("cells")
     )
 
 
@@ -60,42 +63,59 @@ def scan_bill_xlsx(records: DataFrame) -> DataFrame:
     """The data rows of `workbook_records` that have anything in columns A to K, as a raw bill."""
     all_empty = f"startswith(record || ',', '{',' * len(BILL_FIELDS)}')"
     bill = with_bill_fields(records.where(f"{IS_DATA} AND NOT {all_empty}"))
-    return bill.drop("problem", "record", "field_count")
+    return bill.drop("problem", "absent_before", "record", "field_count")
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Workbooks are compressed, so only a few at a time are held in decoded form."""
+    types = {
+        "problem": pa.string(),
+        "row_no": pa.int64(),
+        "absent_before": pa.int32(),
+        "cells": pa.list_(pa.string()),
+    }
     for batch in batches:
-        for start in range(0, len(batch), 32):
-            files = batch.slice(start, 32)
-            problems, sheets = zip(*map(_read_workbook, files["content"].to_pylist()))
-            yield (
-                files.drop_columns("content")
-                .append_column("problem", pa.array(problems, pa.string()))
-                .append_column("sheet", pa.array(sheets, pa.list_(pa.list_(pa.string()))))
-            )
-
-
-def _read_workbook(content: bytes | None) -> tuple[str | None, list[list[str]]]:
-    if content is None:
-        return "no_content", []
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            # Reading every part checks every checksum.
-            parts = {name: archive.read(name) for name in archive.namelist()}
-        return None, _Workbook(parts).active_rows()
-    except _DAMAGE:
-        return "not_a_workbook", []
+        contents = enumerate(batch["content"])
+        rows = ((place, *row) for place, data in contents for row in _read_workbook(data.as_py()))
+        while some := list(itertools.islice(rows, _ROWS_AT_ONCE)):
+            places, *columns = zip(*some)
+            decoded = batch.drop_columns("content").take(pa.array(places))
+            for (name, arrow_type), values in zip(types.items(), columns):
+                decoded = decoded.append_column(name, pa.array(values, arrow_type))
+            yield decoded
+
+
+def _read_workbook(content: bytes | None) -> Iterator[tuple]:
+    """The `problem`, `row_no`, `absent_before` and `cells` of each row.
+
+    Damage anywhere voids all rows, so a sheet too long to hold is read through once beforehand.
+    """
+    problem, rows = "no_content", []
+    if content is not None:
+        try:
+            workbook = _Workbook(zipfile.ZipFile(io.BytesIO(content)))
+            reading = workbook.active_rows()
+            first = list(itertools.islice(reading, _ROWS_AT_ONCE))
+            problem, rows = None, workbook.active_rows() if sum(1 for _ in reading) else first
+        except _DAMAGE:
+            problem = "not_a_workbook"
+    previous = 0
+    for number, cells in rows:
+        yield None, number, number - previous - 1, cells
+        previous = number
+    if not previous:
+        yield problem, None, 0, None
 
 
 class _Workbook:
     """Just enough of the xlsx format to show the active sheet's cells as text."""
 
-    def __init__(self, parts: dict[str, bytes]) -> None:
+    def __init__(self, archive: zipfile.ZipFile) -> None:
         def part(target: str) -> ElementTree.Element:
-            path = posixpath.normpath(posixpath.join("/xl", target))
-            return ElementTree.fromstring(parts[path.lstrip("/")])
+            return ElementTree.parse(self._open(target)).getroot()
 
+        self.archive = archive
+        if archive.testzip() is not None:
+            raise ValueError("a part does not match its checksum")
         book = part("workbook.xml")
         links = [link.attrib for link in part("_rels/workbook.xml.rels")]
         by_id = {link["Id"]: link["Target"] for link in links}
@@ -105,28 +125,44 @@ class _Workbook:
         tab = int(views[0].get("activeTab", 0)) if views else 0
         active = book.findall("{*}sheets/{*}sheet")[tab]
         (link_id,) = (value for name, value in active.items() if name.endswith("}id"))
-        self.sheet = part(by_id[link_id])
-        self.ns = self.sheet.tag.removesuffix("worksheet")
+        self.sheet = by_id[link_id]
+        self.ns = book.tag.removesuffix("workbook")
 
-        shared = part(by_kind["sharedStrings"]) if "sharedStrings" in by_kind else ()
-        self.strings = [self._joined_runs(item) for item in shared]
+        shared = by_kind.get("sharedStrings")
+        items = self._children(shared, "sst") if shared else ()
+        self.strings = [self._joined_runs(item) for item in items]
         self.date_styles = _date_styles(part(by_kind["styles"])) if "styles" in by_kind else set()
         from_1904 = any(p.get("date1904") in ("1", "true") for p in book.findall("{*}workbookPr"))
         self.epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
-    def active_rows(self) -> list[list[str]]:
-        empty = [""] * len(BILL_FIELDS)
-        rows, number = {}, 0
-        for row in self.sheet.iter(f"{self.ns}row"):
-            number = int(row.get("r", number + 1))
-            fields, column = rows.setdefault(number, empty.copy()), 0
+    def active_rows(self) -> Iterator[tuple[int, list[str]]]:
+        """The number and the fields of each row that holds anything, one row at a time."""
+        previous = 0
+        for row in self._children(self.sheet, "sheetData"):
+            number = _within(int(row.get("r", previous + 1)), _MAX_ROWS)
+            if number <= previous:
+                raise ValueError("the rows are out of order")
+            previous, fields, column = number, [""] * len(BILL_FIELDS), 0
             for cell in row.iter(f"{self.ns}c"):
                 column = _column_number(cell.get("r", "")) or column + 1
-                if column > len(fields):
+                if text := self._cell_text(cell):
                     fields += [""] * (_within(column, _MAX_COLUMNS) - len(fields))
-                fields[column - 1] = self._cell_text(cell)
-        last = _within(max(rows, default=0), _MAX_ROWS)
-        return [rows.get(number, empty) for number in range(1, last + 1)]
+                    fields[column - 1] = text
+            if any(fields):
+                yield number, fields
+
+    def _open(self, target: str) -> IO[bytes]:
+        return self.archive.open(posixpath.normpath(posixpath.join("/xl", target)).lstrip("/"))
+
+    def _children(self, target: str, tag: str) -> Iterator[ElementTree.Element]:
+        """Stream the children of a part's element with this tag, forgetting each after its turn."""
+        parent, tag = None, self.ns + tag
+        for event, element in ElementTree.iterparse(self._open(target), ("start", "end")):
+            if element.tag == tag:
+                parent = element
+            elif event == "end" and parent is not None and len(parent) and element is parent[0]:
+                yield element
+                del parent[0]
 
     def _cell_text(self, cell: ElementTree.Element) -> str:
         kind, value = cell.get("t", "n"), cell.findtext(f"{self.ns}v")

@@ -8,53 +8,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from billflow.schemas import Table
 from billflow.sources.filesystem import Location
 from billflow.sources.store import Store
 from billflow.streaming.sink import Destination
 from billflow.workspace import new_folder, scratch_folder, spread
 
+# The cuts between instalments are placed by looking at this many rows, chosen by hash.
+_CUT_SAMPLE = 1000
+
 
 def backfill(
     rows: DataFrame,
     order: str,
     store: Store,
-    start: Callable[[str, Destination], StreamingQuery],
+    job: Callable[[DataFrame, Destination], StreamingQuery],
     instalments: int = 3,
 ) -> Store:
-    """Hand `rows` to a stream in instalments that follow the SQL expression `order`.
+    """Hand all `rows` to a streaming job in instalments that follow the SQL expression `order`.
 
-    `start` is given the folder to read and its destination. It is run until idle once for each
-    instalment and resumes from its checkpoint every time. Returns the store afterwards.
+    The job is run until idle once for each instalment and resumes from its checkpoint every time.
+    Returns the store afterwards.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    feed = f"{folder}/feed.parquet"
     destination = Destination(store.location, new_folder(spark, "checkpoint"), until_idle=True)
 
-    shares = [number / instalments for number in range(1, instalments)]
-    cuts = rows.select(F.approx_percentile(F.expr(order), [*shares, 1.0], 1000)).scalar()
-    passed = " + ".join(["0", *(f"int({order} > cuts[{n}])" for n in range(len(shares)))])
+    sample = rows.selectExpr(f"{order} AS place").orderBy(F.xxhash64("place")).limit(_CUT_SAMPLE)
+    places = sample.selectExpr("sort_array(collect_set(place)) AS places")
+    firsts = (f"get(places, int(size(places) * {n} / {instalments}))" for n in range(instalments))
+    cuts = places.selectExpr(f"array({', '.join(firsts)})").scalar()
+    passed = " + ".join(["0", *(f"int({order} >= cuts[{n}])" for n in range(1, instalments))])
     placed = spread(rows).withColumn("cuts", cuts)
     placed = placed.selectExpr(*rows.columns, f"{passed} AS instalment")
     placed.write.partitionBy("instalment").parquet(f"{folder}/waiting")
 
-    Location(spark, feed).make_folder()
+    Location(spark, f"{folder}/feed").make_folder()
+    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     for number in range(instalments):
         instalment = Location(spark, f"{folder}/waiting/instalment={number}")
         if instalment.exists():
-            instalment.rename(f"{feed}/{number}")
-            start(feed, destination).awaitTermination()
+            instalment.rename(f"{folder}/feed/{number}")
+            job(reader.parquet(f"{folder}/feed"), destination).awaitTermination()
     return Store(spark, store.location)
-
-
-def backfill_table(
-    rows: DataFrame,
-    table: Table,
-    order: str,
-    store: Store,
-    job: Callable[[DataFrame, Destination], StreamingQuery],
-) -> Store:
-    """`backfill` for a job that takes a stream of the table's rows."""
-    reader = rows.sparkSession.readStream.schema(table.ddl).option("recursiveFileLookup", True)
-    return backfill(rows, order, store, lambda feed, target: job(reader.parquet(feed), target))

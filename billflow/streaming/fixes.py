@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from billflow.functions.text import name_key
 from billflow.operators.corrections import correct_facts, correct_merchants
-from billflow.operators.joins import lookup
-from billflow.plans.maintenance import stage_refused
+from billflow.operators.joins import lookup, lookup_in_one_pass, narrowed
+from billflow.plans.maintenance import stage_corrected, stage_refused
 from billflow.schemas import CATEGORIES, FACTS, FIXES, MERCHANTS
-from billflow.sources.store import Change
+from billflow.sources.store import Change, Store
 from billflow.streaming.sink import Destination, feed_store
 from billflow.workspace import materialize
 
@@ -19,19 +19,55 @@ def follow_fixes(fixes: DataFrame, destination: Destination) -> StreamingQuery:
     """Correct the store after each batch of fixes.
 
     The store keeps all fixes received so far. A row is updated only where a fix of the batch
-    beats all of those, so a late fix with a lower id undoes nothing.
+    beats all of those, so a late fix with a lower id undoes nothing. Only the batch's targets and
+    the fixes that compete for them are joined.
     """
 
     def stage(change: Change, batch: DataFrame) -> None:
         store, arrived = change.store, materialize(batch)
         received = store.read(FIXES).unionByName(arrived)
-        for table, correct in [(MERCHANTS, correct_merchants), (FACTS, correct_facts)]:
-            # The stored categories decide nothing here, and reading them would cost a join.
-            targets = store.read(table).withColumn("category_id", F.expr("bigint(NULL)"))
-            reached = correct(targets, received, store.read(CATEGORIES)).where("fix_id IS NOT NULL")
-            won = lookup(reached, arrived.select("fix_id"), "fix_id", "semi")
-            change.update(table, "category_id", won)
+        for table, aimed_at, correct in [
+            (MERCHANTS, _merchants_aimed_at, correct_merchants),
+            (FACTS, _facts_aimed_at, correct_facts),
+        ]:
+            reached = correct(*aimed_at(store, arrived, received), store.read(CATEGORIES))
+            won = lookup_in_one_pass(reached, arrived.select("fix_id"), "fix_id", "semi")
+            stage_corrected(change, table, won)
         change.append(FIXES, arrived)
         stage_refused(change, arrived)
 
     return feed_store(fixes, destination, stage)
+
+
+def _merchants_aimed_at(
+    store: Store, arrived: DataFrame, received: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The merchants that the arrived fixes name, and all received fixes that name them."""
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("name_key", name_key("original_name"))
+
+    names = keyed(arrived.where("fix_kind = 'merchant'")).select("name_key").distinct()
+    merchants, rivals = (
+        keyed(rows).join(names, "name_key", "semi").drop("name_key")
+        for rows in (store.read(MERCHANTS), received.where("fix_kind = 'merchant'"))
+    )
+    return merchants, rivals
+
+
+def _facts_aimed_at(
+    store: Store, arrived: DataFrame, received: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The facts that the arrived fixes reach, and all received fixes that reach them."""
+
+    def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+        keys = others.select(key).distinct()
+        return lookup(narrowed(rows, keys), keys, key, "semi").select(*rows.columns)
+
+    stored = store.read(FACTS).select("trans_id", "trade_time", "peer_id", "category_id")
+    by_merchant, by_id = "fix_kind = 'merchant_facts'", "fix_kind = 'transaction'"
+    of_merchants = matching(stored, arrived.where(by_merchant), "peer_id")
+    singles = matching(stored, arrived.where(by_id), "trans_id")
+    facts = materialize(of_merchants.union(singles).distinct())
+    rivals = matching(received.where(by_merchant), facts, "peer_id")
+    return facts, materialize(rivals.union(matching(received.where(by_id), facts, "trans_id")))

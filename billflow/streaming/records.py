@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from billflow.functions.money import MONEY
 from billflow.functions.text import name_key
-from billflow.operators.joins import lookup
+from billflow.operators.joins import narrowed
 from billflow.operators.records import (
     INPUT_ORDER,
     IS_REJECTED,
@@ -52,7 +52,8 @@ def mask_and_validate(bill: DataFrame, destination: Destination) -> StreamingQue
 
     def stage(change: Change, batch: DataFrame) -> None:
         records = materialize(batch.distinct())
-        late_copies = materialize(_received(change.store).select(*key).join(records, key, "semi"))
+        earlier = narrowed(_received(change.store), records.select("file_id").distinct())
+        late_copies = materialize(earlier.select(*key).join(records, key, "semi"))
         for table, belongs in _SHELVES:
             change.append(table, records.where(belongs).join(late_copies, key, "anti"))
 
@@ -81,7 +82,7 @@ def queue_new_merchants(
         keyed = uncovered.withColumn("name_key", name_key("original_name"))
         names = materialize(first_record(keyed, ["name_key"], ["original_name"]))
         queued = change.store.read(MERCHANT_QUEUE).select(name_key("counterparty"))
-        known = lookup(stored.union(queued), names.select("name_key"), "name_key", "semi")
+        known = stored.union(queued).join(names.select("name_key"), "name_key", "semi")
         unknown = names.join(known.distinct(), "name_key", "anti")
         change.append(MERCHANT_QUEUE, unknown.withColumnRenamed("original_name", "counterparty"))
 

@@ -15,6 +15,7 @@ from billflow.functions.calendar import day_of, night_of
 from billflow.functions.money import IS_EXPENSE, MONEY, total
 from billflow.operators.classify import Classifier, label_records
 from billflow.operators.facts import facts_met_again
+from billflow.operators.joins import narrowed
 from billflow.operators.records import (
     INPUT_ORDER,
     collapse_transactions,
@@ -23,7 +24,6 @@ from billflow.operators.records import (
 )
 from billflow.operators.reports import filter_hours, with_month
 from billflow.schemas import Table
-from billflow.session import settings
 from billflow.sources.store import Change
 from billflow.streaming.sink import Destination, feed_store
 from billflow.workspace import materialize
@@ -34,7 +34,7 @@ DAILY_TOTALS = Table("daily_totals", {"trade_date": "DATE", **_SUMS})
 CATEGORY_TOTALS = Table("category_totals", {"trade_month": "STRING", "main_cat": "STRING", **_SUMS})
 NIGHT_TOTALS = Table("night_totals", {"night_date": "DATE", **_SUMS, "largest": "DECIMAL(10,2)"})
 
-_SEEN = Table("seen_transactions", {"trans_hash": "STRING"})
+_SEEN = Table("seen_transactions", {"trans_hash": "STRING"}, by_key=True)
 
 # A transaction gets another row, with a higher version, each time that its label changes.
 _LEDGER = Table(
@@ -47,6 +47,7 @@ _LEDGER = Table(
         "direction": "INT",
         "main_cat": "STRING",
     },
+    by_key=True,
 )
 
 
@@ -56,8 +57,7 @@ def track_daily_expense(bill: DataFrame, destination: Destination) -> StreamingQ
 
     def stage(change: Change, batch: DataFrame) -> None:
         firsts = materialize(first_per_transaction(batch, *values))
-        seen = facts_met_again(change.store.read(_SEEN), firsts.select("trans_hash"))
-        unseen = firsts.join(seen, "trans_hash", "anti")
+        unseen = materialize(firsts.join(_recall(change, _SEEN, firsts), "trans_hash", "anti"))
         change.append(_SEEN, unseen)
         gains = unseen.withColumns({"trade_date": day_of("trade_time"), "sign": F.lit(1)})
         _adjust(change, DAILY_TOTALS, gains)
@@ -75,7 +75,7 @@ def track_category_totals(
     def stage(change: Change, batch: DataFrame) -> None:
         arrived = materialize(collapse_transactions(label_records(batch, classifier), values))
         remembered = (
-            facts_met_again(change.store.read(_LEDGER), arrived.select("trans_hash"))
+            _recall(change, _LEDGER, arrived)
             .groupBy("trans_hash")
             .agg(F.expr(f"max(struct(version, main_cat, {', '.join(values)})) AS before"))
         )
@@ -101,23 +101,23 @@ def track_category_totals(
 
 
 def track_night_spending(facts: DataFrame, destination: Destination) -> StreamingQuery:
-    """Keep `NIGHT_TOTALS` current from a stream of facts. The state is one row per night."""
-    nights = (
-        filter_hours(facts.where(IS_EXPENSE))
-        .groupBy(night_of("trade_time").alias("night_date"))
-        .agg(
-            total().alias("total"),
-            F.expr("count(*) AS transaction_count"),
-            F.expr("max(amount) AS largest"),
-        )
-    )
+    """Keep `NIGHT_TOTALS` current from a stream of facts, by adding each batch to them."""
 
-    def stage(change: Change, totals: DataFrame) -> None:
+    def stage(change: Change, batch: DataFrame) -> None:
+        nights = change.store.read(NIGHT_TOTALS).union(batch).groupBy("night_date")
+        count, largest = "sum(transaction_count) AS transaction_count", "max(largest) AS largest"
+        totals = nights.agg(total("total").alias("total"), F.expr(count), F.expr(largest))
         change.replace(NIGHT_TOTALS, totals)
 
-    # A stream copies the settings when it starts. So little state needs few partitions.
-    with settings(facts.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
-        return feed_store(nights, destination, stage, output_mode="complete")
+    expenses = filter_hours(facts.where(IS_EXPENSE))
+    payments = expenses.select(night_of("trade_time"), "amount", F.lit(1), "amount")
+    return feed_store(payments.toDF(*NIGHT_TOTALS.columns), destination, stage)
+
+
+def _recall(change: Change, ledger: Table, transactions: DataFrame) -> DataFrame:
+    """A ledger's rows for a batch's transactions. A small batch reads only a few of its pages."""
+    hashes = transactions.select("trans_hash")
+    return facts_met_again(narrowed(change.store.read(ledger), hashes), hashes)
 
 
 def _adjust(change: Change, totals: Table, transactions: DataFrame) -> None:

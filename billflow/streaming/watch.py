@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+import time
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from billflow.operators.classify import Classifier
-from billflow.plans.exports import load_files, stage_files, unlogged
+from billflow.plans.exports import load_files
 from billflow.plans.load import DEFAULT_OPTIONS, LoadOptions
-from billflow.sources.csv_statements import csv_records
-from billflow.sources.export_files import read_exports, stream_exports
-from billflow.sources.store import Change, Store
-from billflow.streaming.sink import Destination, feed_store
+from billflow.sources.export_files import Inbox, open_inbox
+from billflow.sources.store import Store
+from billflow.streaming.sink import Destination
 
-FILES_PER_BATCH = 100_000
+PAUSE_SECONDS = 10
+SETTLE_SECONDS = 1.0
 
 
 def watch_exports(
@@ -24,40 +25,32 @@ def watch_exports(
     destination: Destination,
     classifier: Classifier,
     options: LoadOptions = DEFAULT_OPTIONS,
-    files_per_batch: int = FILES_PER_BATCH,
+    pause_seconds: int = PAUSE_SECONDS,
+    settle_seconds: float = SETTLE_SECONDS,
 ) -> StreamingQuery:
-    """Mask and load every CSV statement that arrives at `watched`.
+    """Mask and load every CSV statement that arrives at `watched`, or is saved there again.
+
+    Spark's file source takes a path only once. Each batch therefore compares the folders with the
+    load log, which is committed with the facts, so a restart neither loses nor repeats an arrival.
+    A file that changes while the batch waits for `settle_seconds` is left for the next one.
 
     A bad file is listed in the load log and does not stop the stream. Transactions are recognised
-    against the fact table rather than stream state, and there is no watermark: uploading a
-    statement that is months old is normal use.
+    against the store rather than stream state, and there is no watermark: uploading a statement
+    that is months old is normal use.
     """
 
-    def stage(change: Change, files: DataFrame) -> None:
-        stage_files(change, csv_records(unlogged(files, change.store)), classifier, options)
-
-    return feed_store(stream_exports(spark, watched, files_per_batch), destination, stage)
+    def load_arrivals(tick: DataFrame, tick_id: int) -> None:
+        since = _now()
+        time.sleep(settle_seconds)
+        inbox = open_inbox(spark, watched)
+        settled = inbox.files.where(f"arrived_at NOT BETWEEN {since} AND {_now()}")
+        store = Store(spark, destination.store)
+        load_files(Inbox(settled, inbox.hidden), store, classifier, options)
 
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    writer = ticks.writeStream.foreachBatch(load_arrivals)
+    return destination.start(writer.trigger(processingTime=f"{pause_seconds:d} seconds"))
 
-def poll_exports(
-    spark: SparkSession,
-    watched: str,
-    destination: Destination,
-    classifier: Classifier,
-    options: LoadOptions = DEFAULT_OPTIONS,
-    seconds: int = 60,
-) -> StreamingQuery:
-    """Like `watch_exports`, for folders in which files are written in place or saved again.
-
-    Every `seconds` the folders are compared with the load log, and each version of a file that
-    has been left alone for that long is loaded as an arrival of its own.
-    """
-
-    def load_settled(tick: DataFrame, tick_id: int) -> None:
-        settled = datetime.now(UTC).replace(tzinfo=None) - timedelta(seconds=seconds)
-        files = read_exports(spark, watched).where(f"arrived_at <= TIMESTAMP_NTZ '{settled}'")
-        load_files(files, Store(spark, destination.store), classifier, options)
 
-    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    writer = ticks.writeStream.foreachBatch(load_settled)
-    return destination.start(writer.trigger(processingTime=f"{seconds:d} seconds"))
+def _now() -> str:
+    return f"TIMESTAMP_NTZ '{datetime.now(UTC).replace(tzinfo=None)}'"

@@ -7,6 +7,10 @@ import re
 import zipfile
 from collections import defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from billflow import schemas
 from billflow.queries.sql import plain_sql
@@ -106,6 +110,18 @@ def load_files(data_dir, files):
     return facts, outcomes | dict.fromkeys(refused, "refused")
 
 
+def with_tables(data_dir, folder, replaced):
+    """Fill `folder` with the tables of `data_dir`, some of them with other rows, and return it."""
+    Path(folder).mkdir(exist_ok=True)
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in replaced:
+            rows = pa.Table.from_pylist(replaced[path.stem], pq.read_schema(path))
+            pq.write_table(rows, Path(folder, path.name))
+        else:
+            Path(folder, path.name).symlink_to(path)
+    return str(folder)
+
+
 def is_noise(keyword):
     return len(keyword) < 2 or keyword == "..." or bool(re.fullmatch(r"(?a)[\w*-]{2}", keyword))
 

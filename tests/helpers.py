@@ -119,6 +119,20 @@ def drop_files(folder, files):
     return str(folder)
 
 
+def copy_at(folder, path):
+    """The bytes of the copy that a folder's index lists under `path`."""
+    (part,) = Path(folder, path).glob("part-*")
+    return part.read_bytes()
+
+
+def copies_below(folder):
+    return [part for part in Path(folder).rglob("part-*") if part.parent.name != "file=index"]
+
+
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def workbook(sheets, active=0, strings="", styles="", properties=""):
     """An xlsx file from the XML inside each sheet's `sheetData` and inside the other parts."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'

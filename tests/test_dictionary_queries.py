@@ -81,8 +81,10 @@ def test_rule_counts(result, proposals):
 @pytest.mark.query("regenerate_rules")
 def test_regenerate_rules(result, proposals, rules):
     if len(proposals.final) == len(proposals.batches):
+        ranks = {n: (c["match_rank"], c["conflict_rank"]) for n, c in proposals.taxonomy.items()}
+        order = sorted(ranks, key=ranks.get)
         expected = [
-            (label, keyword, proposals.taxonomy[label]["match_rank"], "综合", 1, True)
+            (label, keyword, order.index(label) + 1, "综合", 1, True)
             for keyword, (label, _) in proposals.dictionary().items()
         ]
     else:

@@ -1,5 +1,6 @@
 """The queries on exported files, compared with reading and loading the files one by one."""
 
+from collections import defaultdict
 from decimal import Decimal
 
 import pyarrow as pa
@@ -9,7 +10,9 @@ from billflow.operators.facts import describe_facts
 from billflow.plans.exports import load_exports
 from billflow.queries.inputs import Inputs
 from billflow.queries.sql import plain_sql
-from billflow.schemas import EXPORT_FILES
+from billflow.schemas import EXPORT_FILES, LOAD_LOG
+from billflow.sources.export_files import latest_export, read_exports
+from billflow.sources.store import STAR_TABLES
 from tests import brute_force
 from tests.awkward_tables import masked
 from tests.helpers import assert_same_rows, drop_files, duck, read_rows, tuples
@@ -71,11 +74,40 @@ def test_drop_folders_load_like_the_archive_that_they_were_unpacked_from(
     expected = csv_load[0].drop_columns("first_file_id")
     assert_same_rows(describe_facts(*store.star()).drop("first_file_id"), tuples(expected))
 
+    # A file on disk cannot lack content, so those became empty files, which are committed.
+    emptied = {f["file_id"]: "committed" for f in files if f["content"] is None}
+    log = tuples(store.read(LOAD_LOG), "folder", "outcome")
+    assert {int(folder.rpartition("/")[2]): outcome for folder, outcome in log} == {
+        file_id: emptied.get(file_id, outcome) for file_id, outcome in csv_load[1].items()
+    }
+
+    overwritten = {"{folder}/{file_name}".format(**f): f["content"] or b"" for f in files}
+    folders = drop_files(tmp_path / "overwritten", overwritten)
+    picks = tuples(latest_export(inputs.files), "folder", "file_name")
+    assert_same_rows(
+        latest_export(read_exports(spark, folders)).select("folder", "file_name"),
+        [(f"file:{folders}/{folder}", name) for folder, name in picks],
+    )
 
-@pytest.mark.query("watch_and_ingest")
-def test_watching_gives_the_same_store_as_one_load(result, csv_load):
-    facts, _ = csv_load
-    assert_same_rows(result, tuples(facts))
+
+@pytest.mark.query("rebuild_from_masked_copies")
+def test_a_store_rebuilt_from_masked_copies_equals_one_loaded_from_the_files(
+    result, data_dir, tmp_path
+):
+    tables = brute_force.with_tables(data_dir, tmp_path, {table.name: [] for table in STAR_TABLES})
+    facts, _ = brute_force.load_files(tables, brute_force.statements(data_dir, ".csv"))
+    by_merchant = defaultdict(list)
+    for fact in sorted(facts.to_pylist(), key=lambda f: (f["trade_time"], f["trans_hash"])):
+        by_merchant[fact["merchant_name"]].append(fact)
+
+    directory = {row["original_name"]: row for row in result.to_pylist()}
+    assert len({row["peer_id"] for row in directory.values()} - {None}) == len(result)
+    assert directory.keys() >= by_merchant.keys()
+    for name, row in directory.items():
+        own = by_merchant[name]
+        sums = [sum(f["amount"] for f in own if f["direction"] == flow) for flow in (1, 0)]
+        assert [row["facts"], row["expense"], row["income"]] == [len(own), *sums]
+        assert row["last_trans_hash"] == (own[-1]["trans_hash"] if own else None)
 
 
 @pytest.mark.query("resume_interrupted_load")

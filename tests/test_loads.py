@@ -7,12 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from billflow.operators.classify import Classifier
-from billflow.operators.facts import describe_facts
+from billflow.operators.facts import describe_facts, merchant_directory
 from billflow.operators.integrity import check_integrity
-from billflow.plans.exports import EMPTY_FOLDERS, load_exports, workbook_to_report
+from billflow.plans.exports import (
+    EMPTY_FOLDERS,
+    load_exports,
+    mask_exports,
+    rebuild_store,
+    workbook_to_report,
+)
 from billflow.plans.load import LoadOptions, RejectedInput, ingest_bills
 from billflow.schemas import BILL_ROWS, CATEGORIES, FACTS, LOAD_LOG, MERCHANTS, QUARANTINE
 from billflow.sources import store as store_module
+from billflow.sources.export_files import WaveSize
 from billflow.sources.filesystem import Location
 from billflow.sources.store import Store
 from billflow.workspace import shared_root
@@ -20,6 +27,7 @@ from tests.awkward_tables import masked
 from tests.helpers import (
     assert_same_rows,
     bill_rows,
+    copies_below,
     csv_statement,
     drop_files,
     frame,
@@ -74,6 +82,24 @@ def test_a_repeat_keeps_the_first_values_but_takes_the_last_label(load):
     assert contents(load(1, records)) == contents(store)
 
 
+def test_only_facts_whose_category_changes_get_an_update(load, tmp_path):
+    def updates_written():
+        files = tmp_path.glob("fact_transactions.category_id/**/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    load(1, [record("1"), record("2")])
+    load(2, [record("1"), record("2")])
+    assert updates_written() == 0
+    load(3, [record("1"), record("2", "飞驰单车")])
+    assert updates_written() == 1
+
+
+def test_names_that_differ_in_strokes_or_sharp_s_are_one_merchant(load):
+    names = ["Łódź", "Lodz", "Straße", "STRASSE", "Smørrebrød", "Smorrebrod", "Đà Nẵng", "Da Nang"]
+    store = load(1, [record(str(n), name) for n, name in enumerate([*names, "Da  Nang"])])
+    assert_same_rows(store.read(MERCHANTS).select("original_name"), zip([*names[::2], "Da  Nang"]))
+
+
 def test_directions_can_be_carried_and_notes_kept(load):
     directions = ["/", "支出", "/", "收入", "/"]
     records = [record(str(n), direction_raw=d, raw_note="note") for n, d in enumerate(directions)]
@@ -118,7 +144,7 @@ def test_a_crashed_load_resumes_to_the_same_store(spark, classifier, tmp_path, m
     inbox = drop_files(tmp_path / "inbox", STATEMENTS)
     whole = load_exports(spark, inbox, str(tmp_path / "whole"), classifier)
     assert_same_rows(
-        whole.read(LOAD_LOG).drop("file_id", "folder"),
+        whole.read(LOAD_LOG).drop("file_id", "folder", "arrived_at"),
         [
             ("1.csv", "committed", None, 3, 1, 10),
             ("1.csv", "refused", "bad_amount", 2, 0, 0),
@@ -128,7 +154,7 @@ def test_a_crashed_load_resumes_to_the_same_store(spark, classifier, tmp_path, m
         ],
     )
     assert tuples(whole.read(QUARANTINE), "verdict") == [("bad_time",)]
-    assert len(list((tmp_path / "whole" / "masked").rglob("*.csv"))) == 4
+    assert len(copies_below(tmp_path / "whole" / "masked")) == 4
 
     def crash_at_second_commit(spark, text, location, number):
         if number == 2:
@@ -138,7 +164,7 @@ def test_a_crashed_load_resumes_to_the_same_store(spark, classifier, tmp_path, m
     location, publish = str(tmp_path / "resumed"), store_module.publish_text
     with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
         patch.setattr(store_module, "publish_text", crash_at_second_commit)
-        load_exports(spark, inbox, location, classifier, files_per_commit=3)
+        load_exports(spark, inbox, location, classifier, wave_size=WaveSize(files=3))
     assert tuples(Store(spark, location).read(FACTS), "trans_hash") == [(masked("1"),)]
 
     resumed = load_exports(spark, inbox, location, classifier)
@@ -146,6 +172,39 @@ def test_a_crashed_load_resumes_to_the_same_store(spark, classifier, tmp_path, m
     assert load_exports(spark, inbox, location, classifier).version == resumed.version
 
 
+def test_empty_files_and_hidden_names_are_loaded_like_any_other(spark, classifier, tmp_path):
+    names = ["bob/a.csv", "_amy/a.csv", "bob/_b.csv", "bob/.c.csv", "_x=1/[d].csv"]
+    files = {name: csv_statement([record(name)]) for name in names}
+    inbox = drop_files(tmp_path / "_in [1]", files | {"bob/empty.csv": b"", "bob/.other": b"x"})
+    for _ in range(2):
+        store = load_exports(spark, inbox, str(tmp_path / "store"), classifier)
+    logged = [(name.rpartition("/")[2], "committed", 1) for name in names]
+    log = store.read(LOAD_LOG).select("file_name", "outcome", "new_facts")
+    assert_same_rows(log, [*logged, ("empty.csv", "committed", 0)])
+    facts = store.read(FACTS).select("trans_id", "trans_hash")
+    assert_same_rows(facts, enumerate(map(masked, names), start=1))
+    assert store.version == 1
+
+
+def test_masked_copies_rebuild_the_same_store(spark, classifier, tmp_path):
+    inbox = drop_files(tmp_path / "inbox", STATEMENTS)
+    loaded = load_exports(spark, inbox, str(tmp_path / "loaded"), classifier)
+    mask_exports(spark, inbox, str(tmp_path / "copies"))
+    arguments = (spark, str(tmp_path / "copies"), str(tmp_path / "rebuilt"), classifier)
+    rebuilt = rebuild_store(*arguments)
+    assert contents(rebuilt)[:-1] == contents(loaded)[:-1]
+    assert_same_rows(
+        merchant_directory(*rebuilt.star()),
+        [
+            ("北门面馆", 1, "餐饮", 1, 10, 0, masked("1")),
+            ("飞驰单车", 2, "交通", 0, 0, 0, None),
+            ("新店", 3, None, 1, Decimal("2.50"), 0, masked("8")),
+        ],
+    )
+    with pytest.raises(FileExistsError):
+        rebuild_store(*arguments)
+
+
 def test_only_the_latest_workbook_of_a_folder_is_loaded(spark, classifier, tmp_path):
     files = {
         "a/微信支付账单(2).xlsx": xlsx_statement([record("1", amount="3")]),
@@ -153,6 +212,8 @@ def test_only_the_latest_workbook_of_a_folder_is_loaded(spark, classifier, tmp_p
         "b/微信支付账单(1).xlsx": xlsx_statement([record("3")]),
         "b/微信支付账单(2).xlsx": xlsx_statement([record("4"), record("5", amount="x")]),
         "c/预算表.xlsx": xlsx_statement([record("6")]),
+        "d/微信支付账单(1).xlsx": xlsx_statement([record("7")]),
+        "d/微信支付账单(2).xlsx": b"",
     }
     inbox, location = drop_files(tmp_path / "inbox", files), str(tmp_path / "store")
     for _ in range(2):
@@ -160,7 +221,8 @@ def test_only_the_latest_workbook_of_a_folder_is_loaded(spark, classifier, tmp_p
         assert tuples(report.where("item = 'total_expense'"), "total") == [(3,)]
 
     store = Store(spark, location)
-    assert_same_rows(store.read(LOAD_LOG).select("outcome"), [("committed",), ("refused",)])
+    outcomes = [("committed",), ("refused",), ("unreadable",)]
+    assert_same_rows(store.read(LOAD_LOG).select("outcome"), outcomes)
     assert tuples(store.read(EMPTY_FOLDERS)) == [(f"file:{inbox}/c",)]
     for copies in ("converted", "masked"):
-        assert len(list((tmp_path / "store" / copies).rglob("*.csv"))) == 2
+        assert len(copies_below(tmp_path / "store" / copies)) == 2

@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from billflow.operators.facts import facts_met_again
-from billflow.plans.exports import waves
+from billflow.operators.proposals import flatten_proposal, ground_keywords, parse_proposals
+from billflow.plans.exports import unlogged
 from billflow.queries import named_queries
 from billflow.queries.inputs import Inputs
 from billflow.sources.csv_statements import csv_records, mask_records
+from billflow.sources.export_files import WaveSize, open_inbox
+from billflow.sources.workbooks import workbook_records
 from billflow.workspace import spread
 
 
@@ -61,11 +65,31 @@ def test_archived_statements_are_cut_and_masked_inside_the_jvm(spark, sample_dir
 
 
 def test_waves_are_ranges_of_arrivals_that_reach_the_scan(spark, awkward_dir, plan_of):
-    files = Inputs(spark, awkward_dir).files.select("arrived_at", "file_id")
-    cut = waves(files, 15)
-    assert [wave.count() for wave in cut] == [15, 15, 10]
-    assert [file for wave in cut for file in sorted(wave.collect())] == sorted(files.collect())
-    assert "GreaterThanOrEqual(arrived_at" in plan_of(cut[1])
+    inbox, order = open_inbox(spark, Inputs(spark, awkward_dir).inbox), ["arrived_at", "file_id"]
+    length = inbox.listing.first().length
+    for size in (WaveSize(files=15), WaveSize(bytes=15 * length)):
+        cut = [wave.select(order) for wave in inbox.waves(inbox.listing, size)]
+        arrivals = [sorted(wave.collect()) for wave in cut]
+        assert list(map(len, arrivals)) == [15, 15, 10]
+        assert sum(arrivals, []) == sorted(inbox.listing.select(order).collect())
+        assert "GreaterThanOrEqual(arrived_at" in plan_of(cut[1])
+
+
+@pytest.mark.parametrize("extension, decode", [(".csv", csv_records), (".xlsx", workbook_records)])
+def test_files_are_chosen_by_name_and_their_content_is_not_shuffled(
+    spark, awkward_dir, plan_of, as_if_large, extension, decode
+):
+    inputs = Inputs(spark, awkward_dir)
+    inbox = open_inbox(spark, inputs.inbox)
+    (wave,) = inbox.waves(unlogged(inbox.listing, inputs.empty_store(), extension))
+    assert ") Exchange" not in plan_of(decode(wave))
+
+
+def test_proposals_are_parsed_once_without_broadcasts(spark, awkward_dir, plan_of, as_if_large):
+    inputs = Inputs(spark, awkward_dir)
+    unread = inputs.proposals.withColumn("reply", F.expr("string(raise_error('read too early'))"))
+    candidates = flatten_proposal(parse_proposals(unread, inputs.taxonomy))
+    assert plan_of(ground_keywords(candidates, inputs.merchants)).count(") ArrowEvalPython") == 1
 
 
 def test_a_small_load_meets_a_large_history_without_shuffling_it(spark, plan_of):

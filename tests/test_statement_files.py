@@ -5,20 +5,26 @@ import random
 from datetime import UTC, datetime
 
 import pytest
-from pyarrow.fs import LocalFileSystem
+from pyspark.sql import functions as F
 
 from billflow.functions.csv_text import join_fields, split_fields
 from billflow.plans.exports import convert_workbooks, mask_exports
 from billflow.schemas import EXPORT_FILES
 from billflow.sources import csv_output
-from billflow.sources.csv_blocks import BLOCK_BYTES
-from billflow.sources.csv_statements import csv_records, mask_records, unreadable_csv_files
+from billflow.sources.csv_statements import (
+    BLOCK_BYTES,
+    csv_records,
+    mask_records,
+    unreadable_files,
+)
 from billflow.sources.export_files import read_exports
 from billflow.sources.workbooks import scan_bill_xlsx, workbook_records
 from tests import brute_force
 from tests.awkward_tables import masked
 from tests.helpers import (
     assert_same_rows,
+    copies_below,
+    copy_at,
     csv_statement,
     drop_files,
     frame,
@@ -72,8 +78,8 @@ def test_written_files_hold_the_same_records_however_those_were_scattered(spark,
         original = brute_force.csv_records((jumbles / name).read_bytes())
         assert (problem is None) == (path is not None) == (original is not None)
         if path:
-            assert brute_force.csv_records((output / path).read_bytes()) == original
-    assert not list(output.rglob("_piece*"))
+            assert brute_force.csv_records(copy_at(output, path)) == original
+    assert len(copies_below(output)) == sum(path is not None for *_, path in listed)
 
 
 def test_copies_can_be_written_where_only_hadoop_reaches(spark, jumbles, tmp_path):
@@ -82,19 +88,16 @@ def test_copies_can_be_written_where_only_hadoop_reaches(spark, jumbles, tmp_pat
     records, output = csv_records(read_exports(spark, str(jumbles))), "viewfs://mounted/data/out"
     assert csv_output.write_csv_files(records, output).count() == 120
     shown = ("file_id", "row_no", "record")
-    read_back = csv_output.read_csv_files(spark, output).select(*shown)
-    assert_same_rows(read_back, tuples(records.where("row_no IS NOT NULL"), *shown))
+    read_back = csv_records(csv_output.open_copies(spark, output).read_all()).select(*shown)
+    assert_same_rows(read_back, tuples(records.where("problem IS NULL"), *shown))
 
 
-@pytest.mark.parametrize("pieces", [["a"], ["a", "b"]])
-def test_assembling_a_file_can_be_repeated(tmp_path, pieces):
-    (tmp_path / "part").mkdir()
-    for piece in pieces:
-        (tmp_path / "part" / piece).write_text(piece)
-    paths = [f"part/{piece}" for piece in pieces]
-    for _ in range(2):
-        name = csv_output._assemble(LocalFileSystem(), str(tmp_path), 7, paths)
-        assert (tmp_path / name).read_text() == "".join(pieces)
+def test_a_failed_write_leaves_no_file_behind(spark, jumbles, tmp_path):
+    records = csv_records(read_exports(spark, str(jumbles)))
+    failing = F.expr("IF(row_no = 3, raise_error('made-up failure'), record)")
+    with pytest.raises(Exception, match="made-up failure"):
+        csv_output.write_csv_files(records.withColumn("record", failing), str(tmp_path / "out"))
+    assert not [path for path in tmp_path.rglob("*") if path.is_file()]
 
 
 def test_only_the_ninth_field_is_masked_whatever_stands_around_it(spark):
@@ -119,7 +122,8 @@ def test_very_long_quoted_fields_survive_a_round_trip(spark):
 def test_unreadable_files_are_told_apart(spark):
     contents = {"no_content": None, "not_utf8": b"\xff", "open_quote": b'a,"b', "fine": b'a"b'}
     rows = [(0, "inbox", f"{n}.csv", datetime(2026, 1, 1), data) for n, data in contents.items()]
-    found = unreadable_csv_files(frame(spark, EXPORT_FILES, rows)).select("file_name", "problem")
+    records = csv_records(frame(spark, EXPORT_FILES, rows))
+    found = unreadable_files(records).select("file_name", "problem")
     assert_same_rows(found, [(f"{name}.csv", name) for name in contents if name != "fine"])
 
 
@@ -133,7 +137,7 @@ def test_masked_copies_keep_namesakes_apart_and_never_overwrite(spark, tmp_path)
     assert len(copies) == 2
     for folder, path in copies.items():
         expected = csv_statement([record(masked(f"42{folder[-1]}"), amount="1,234.50")])
-        assert (output / path).read_bytes() == expected
+        assert copy_at(output, path) == expected
     with pytest.raises(FileExistsError):
         mask_exports(spark, inbox, str(output))
 
@@ -146,7 +150,7 @@ def test_a_statement_of_many_blocks_is_masked_into_one_file(spark, tmp_path):
     inbox = drop_files(tmp_path / "inbox", {"large.csv": statement(str)})
     assert os.path.getsize(f"{inbox}/large.csv") > 3 * BLOCK_BYTES
     ((path,),) = tuples(mask_exports(spark, inbox, str(tmp_path / "masked")), "path")
-    assert (tmp_path / "masked" / path).read_bytes() == statement(masked)
+    assert copy_at(tmp_path / "masked", path) == statement(masked)
 
 
 def test_a_file_saved_again_is_a_new_arrival(spark, tmp_path):
@@ -209,5 +213,20 @@ def test_conversion_keeps_row_numbers_and_lists_damaged_workbooks(spark, tmp_pat
 
     problems = dict(tuples(index, "file_name", "problem"))
     assert problems == {"intact.xlsx": None, **dict.fromkeys(damaged, "not_a_workbook")}
-    (written,) = (tmp_path / "out").rglob("*.csv")
+    (written,) = copies_below(tmp_path / "out")
     assert written.read_text().splitlines() == ["," * 10] * 2 + [",1904-01-02 00:00:00" + "," * 9]
+
+
+def test_only_the_rows_that_hold_something_are_decoded(spark, tmp_path):
+    def numbers(*rows):
+        return "".join(f'<row r="{n}"><c><v>{n}</v></c></row>' for n in rows)
+
+    long = range(1, 50_000, 2)
+    files = {
+        "sparse.xlsx": workbook([numbers(20) + '<row r="1048576"><c r="XFD1048576"/></row>']),
+        "long.xlsx": workbook([numbers(*long)]),
+        "damaged_late.xlsx": workbook([numbers(*long) + '<row><c t="s"><v>3</v></c></row>']),
+    }
+    records = workbook_records(read_exports(spark, drop_files(tmp_path, files)))
+    expected = [("sparse.xlsx", 20), ("damaged_late.xlsx", None), *(("long.xlsx", n) for n in long)]
+    assert_same_rows(records.select("file_name", "row_no"), expected)

@@ -6,10 +6,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from billflow.schemas import CATEGORIES, FACTS, MERCHANTS
+from billflow.operators.joins import narrowed
+from billflow.operators.reports import expense_by_category
+from billflow.schemas import CATEGORIES, FACT_KEYS, FACTS, MERCHANTS, Table
+from billflow.sources import store as store_module
 from billflow.sources.store import STAR_TABLES, Star, Store, attach_star, existing_store, write_star
 from billflow.sources.tables import read_table
-from tests.helpers import assert_same_rows, frame, tuples
+from tests.helpers import assert_same_rows, frame, physical_plan, tuples
 
 
 @pytest.fixture
@@ -26,10 +29,17 @@ def store(spark, tmp_path):
 def recategorize(store, *pairs):
     change = store.begin()
     rows = frame(store.spark, "trans_id BIGINT, category_id BIGINT", pairs)
-    change.update(FACTS, "category_id", rows)
+    month = F.expr("make_timestamp_ntz(2026, trans_id, 1, 0, 0, 0)")
+    change.update(FACTS, "category_id", rows.withColumn("trade_time", month))
     return change.commit()
 
 
+def corrupt(files):
+    """Damage files on purpose, so that opening one of them fails."""
+    for file in files:
+        file.write_bytes(b"not parquet")
+
+
 def test_a_written_star_reads_back_unchanged(spark, awkward_dir, tmp_path):
     star = Star(*(read_table(spark, awkward_dir, table) for table in STAR_TABLES))
     for _ in range(2):
@@ -76,11 +86,54 @@ def test_updates_cost_nothing_where_their_column_is_unused(store):
     assert not [path for path in ids.inputFiles() if "category_id" in path]
 
 
-def test_one_month_is_read_without_opening_the_others(store, tmp_path):
-    # The other months' files are corrupted on purpose.
-    for file in tmp_path.glob("store/*/*/trade_month=2026-0[13]/*.parquet"):
-        file.write_bytes(b"not parquet")
-    assert tuples(store.read(FACTS, ["2026-02"]), "trans_id") == [(2,)]
+def test_one_month_is_read_without_opening_the_others_or_their_updates(store, tmp_path):
+    updated = recategorize(store, (1, 5), (2, 6))
+    corrupt(tmp_path.glob("store/*/*/trade_month=2026-0[13]/*.parquet"))
+    assert tuples(updated.read(FACTS, ["2026-02"]), "trans_id", "category_id") == [(2, 6)]
+
+
+def test_updates_too_large_to_broadcast_are_folded_into_their_months(store, tmp_path, as_if_large):
+    folded = recategorize(recategorize(store, (1, 5), (2, 5)), (2, None))
+    facts = folded.read(FACTS).select("trans_id", "category_id")
+    assert_same_rows(facts, [(1, 5), (2, None), (3, 1)])
+    assert len(list(tmp_path.glob("store/fact_transactions/*/trade_month=2026-03"))) == 1
+    report = expense_by_category(folded.read(FACTS), folded.read(CATEGORIES))
+    assert "hashpartitioning(trans_id" not in physical_plan(report)
+
+
+def test_small_folders_are_merged_without_changing_a_row(spark, store, monkeypatch, any_size):
+    monkeypatch.setattr(store_module, "MOST_FOLDERS", 2)
+    ledger = Table("ledger", {"id": "BIGINT"}, by_key=True)
+    for n in range(4):
+        change = recategorize(store, (1 + n % 2, n)).begin()
+        change.append(ledger, spark.range(n, n + 1))
+        store = change.commit()
+    for version, most in [(store, 2), (store.compact(), 1)]:
+        assert max(len(parts.folders) for parts in version.parts.values()) == most
+        assert_same_rows(version.read(ledger), zip(range(4)))
+        facts = version.read(FACTS).select("trans_id", "category_id")
+        assert_same_rows(facts, [(1, 2), (2, 3), (3, 1)])
+
+
+def test_the_highest_ids_come_from_the_commit(spark, store, tmp_path):
+    change = store.begin()
+    change.append(MERCHANTS, frame(spark, MERCHANTS, [(8, "晨光超市", None, 4)]))
+    change.commit()
+    corrupt(tmp_path.rglob("*.parquet"))
+    assert Store(spark, store.location).highest_ids() == (3, 8, 4)
+
+
+def test_a_few_transactions_are_recognised_from_a_small_part_of_the_keys(spark, store):
+    def transactions(*ids):
+        columns = "id trans_id", "md5(string(id)) trans_hash", "TIMESTAMP_NTZ '2026' trade_time"
+        return spark.range(*ids).selectExpr(*columns)
+
+    change = store.begin()
+    change.append(FACTS, transactions(10, 400_010))
+    found = narrowed(change.commit().read(FACT_KEYS), transactions(8, 12).select("trans_hash"))
+    assert sorted(row.trans_id for row in found.collect()) == [10, 11]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 400_000 / 5
 
 
 def test_the_star_can_be_queried_in_sql(spark, store):

@@ -10,12 +10,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from billflow.operators.classify import Classifier
-from billflow.schemas import BILL_ROWS, CATEGORIES, FACTS, FIXES, LOAD_LOG, MERCHANTS, REFUSED_FIXES
+from billflow.operators.records import ARRIVAL
+from billflow.operators.versions import statement_versions
+from billflow.plans.load import LoadOptions
+from billflow.schemas import (
+    BILL_ROWS,
+    CATEGORIES,
+    FACTS,
+    FIXES,
+    LOAD_LOG,
+    LOADED_RECORDS,
+    MERCHANTS,
+    REFUSED_FIXES,
+)
 from billflow.sources.store import Change, Star, Store, write_star
 from billflow.streaming import records, totals
+from billflow.streaming.backfill import backfill
 from billflow.streaming.fixes import follow_fixes
 from billflow.streaming.sink import Destination
-from billflow.streaming.watch import poll_exports, watch_exports
+from billflow.streaming.watch import watch_exports
 from tests.helpers import (
     arrow_table,
     assert_same_rows,
@@ -103,11 +116,39 @@ def test_a_late_fix_with_a_lower_id_undoes_nothing(spark, destination, deliver):
     assert tuples(store.read(REFUSED_FIXES), "fix_id") == [(9,)]
 
 
-@pytest.mark.parametrize(
-    "watch, second_name", [(watch_exports, "new.csv"), (partial(poll_exports, seconds=1), "a.csv")]
-)
+def test_records_that_arrived_together_still_come_in_several_batches(spark, destination):
+    bill = frame(spark, BILL_ROWS, bill_rows(1, [record(str(n)) for n in range(9)]))
+    store = backfill(bill, ARRIVAL, Store(spark, destination.store), totals.track_daily_expense)
+    assert store.version == 3
+    assert tuples(store.read(totals.DAILY_TOTALS)) == [(date(2026, 4, 10), 90, 9)]
+
+
+def test_every_save_of_a_path_is_loaded_and_compared_with_the_last_good_one(
+    spark, destination, tmp_path
+):
+    first = csv_statement([record("1"), record("2"), record("3"), record("1", amount="7")])
+    later = csv_statement([record("1", amount="10"), record("2", status="已退款"), record("4")])
+    job = (spark, str(tmp_path / "feed"), destination, Classifier(rules_of(spark)))
+    for content in [first, b'"made-up damage', later, later, b""]:
+        (tmp_path / "feed" / "_latest.csv").write_bytes(content)
+        watch_exports(*job, LoadOptions(keep_history=True), settle_seconds=0).awaitTermination()
+
+    store = Store(spark, destination.store)
+    versions = statement_versions(store.read(LOAD_LOG), store.read(LOADED_RECORDS))
+    expected = [
+        (1, "committed", 3, 3, 0, 0),
+        (2, "unreadable", None, None, None, None),
+        (3, "committed", 3, 1, 1, 1),
+        (4, "committed", 3, 0, 0, 0),
+        (5, "committed", 0, 0, 3, 0),
+    ]
+    assert_same_rows(versions.drop("folder", "file_name"), expected)
+    assert store.read(FACTS).count() == 4
+
+
+@pytest.mark.parametrize("second_name", ["new.csv", "a.csv"])
 def test_watching_a_folder_survives_bad_files_and_restarts(
-    spark, destination, tmp_path, watch, second_name
+    spark, destination, tmp_path, second_name
 ):
     arrivals = [
         {"a.csv": csv_statement([record("1")]), "b.csv": b'"made-up damage', "c.txt": b"other"},
@@ -117,8 +158,8 @@ def test_watching_a_folder_survives_bad_files_and_restarts(
         for name, content in files.items():
             (tmp_path / "feed" / name).write_bytes(content)
             os.utime(tmp_path / "feed" / name, (0, 1_700_000_000 - number * 10**8))
-        query = watch(spark, str(tmp_path / "feed"), destination, Classifier(rules_of(spark)))
-        query.awaitTermination()
+        job = (spark, str(tmp_path / "feed"), destination, Classifier(rules_of(spark)))
+        watch_exports(*job).awaitTermination()
 
     store = Store(spark, destination.store)
     assert dict(tuples(store.read(FACTS), "trans_id", "amount")) == {1: 10, 2: 5}
