@@ -3,36 +3,56 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from billflow.operators.ordering import number_rows
 from billflow.workspace import materialize
 
-# Answers a prompt with at most so many tokens (None: no limit), or raises.
+# Answers a prompt with at most so many tokens (None: no limit), or raises. Several threads call it.
 Chat = Callable[[str, int | None], str | None]
 
 # Opens a chat. It is pickled and called once per task, so the client need not be picklable.
 Connect = Callable[[], Chat]
 
+PROMPTS_PER_TASK = 256
+CALLS_PER_TASK = 4
 
-def ask(prompts: DataFrame, connect: Connect, max_tokens: int | None = None) -> DataFrame:
+
+def ask(
+    prompts: DataFrame,
+    connect: Connect,
+    max_tokens: int | None = None,
+    prompts_per_task: int = PROMPTS_PER_TASK,
+    calls_per_task: int = CALLS_PER_TASK,
+) -> DataFrame:
     """Replace the `prompt` column by the model's `reply`, which is null where the call failed.
 
-    The replies are materialized, so each is paid for once and every later step sees the same.
+    A task takes at most `prompts_per_task`, which bounds the paid calls that losing it repeats,
+    and has up to `calls_per_task` of them under way at once. The replies are materialized, so
+    every later step sees the same.
     """
     kept = prompts.drop("prompt").schema.fields
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chat = connect()
-        for batch in batches:
-            replies = [_reply(chat, text, max_tokens) for text in batch["prompt"].to_pylist()]
-            yield batch.drop_columns("prompt").append_column("reply", pa.array(replies, "string"))
+        answer = partial(_reply, connect(), max_tokens=max_tokens)
+        with ThreadPoolExecutor(calls_per_task) as pool:
+            for batch in batches:
+                replies = pa.array(pool.map(answer, batch["prompt"].to_pylist()), "string")
+                yield batch.drop_columns("prompt").append_column("reply", replies)
 
     # Prompts are few bytes but much waiting, so they are spread by count and not by size.
-    spread = prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism)
+    numbered = number_rows(materialize(prompts), ["prompt"], "_place")
+    count, cores = numbered.count(), prompts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, count // calls_per_task), math.ceil(count / prompts_per_task))
+    spread = numbered.repartitionById(tasks, F.expr(f"int(_place % {tasks})")).drop("_place")
     schema = StructType([*kept, StructField("reply", StringType())])
     return materialize(spread.mapInArrow(answer_batches, schema))
 

@@ -2,18 +2,23 @@
 
 import io
 import json
+import threading
 import urllib.error
 import urllib.request
+from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 from billflow.operators.classify import Classifier, classify_merchants, live_model
+from billflow.operators.inference import ask
 from billflow.operators.proposals import batch_names, build_prompts, review_rules
 from billflow.queries import classification, dictionary
 from billflow.queries.sql import plain_sql
 from billflow.schemas import MERCHANTS, PROPOSALS
 from billflow.session import settings
 from billflow.sources.chat import KEY_VARIABLE, NAME_SETTING, URL_SETTING, ChatEndpoint
+from billflow.sources.saved_replies import remembering
 from billflow.taxonomy import DEFAULT_TAXONOMY
 from tests.helpers import assert_same_rows, duck, frame, rules_of, tuples
 
@@ -35,6 +40,32 @@ def test_the_model_is_asked_once_and_only_where_no_rule_matches(spark, tmp_path)
     assert calls == dict.fromkeys(names[1:], "16;")
 
 
+def test_calls_overlap_and_a_task_takes_a_bounded_number_of_them(spark):
+    def connect():
+        meeting = threading.Barrier(3, timeout=20)
+
+        def chat(prompt, max_tokens):
+            meeting.wait()
+            return str(TaskContext.get().partitionId())
+
+        return chat
+
+    prompts = spark.range(30).selectExpr("string(id) AS prompt")
+    replies = ask(prompts, connect, prompts_per_task=6, calls_per_task=3)
+    assert Counter(tuples(replies)) == dict.fromkeys(zip("01234"), 6)
+
+
+def test_saved_replies_are_reused_and_failed_calls_made_again(spark, tmp_path):
+    def labels(answers):
+        live = live_model(lambda: lambda prompt, _: answers[prompt.splitlines()[-1]])
+        classifier = Classifier(rules_of(spark), model=remembering(live, str(tmp_path)))
+        names = frame(spark, "counterparty STRING", zip(["飞驰单车", "云海酒店"]))
+        return dict(tuples(classify_merchants(names, classifier), "counterparty", "main_cat"))
+
+    assert labels({"飞驰单车": "交通"}) == {"飞驰单车": "交通", "云海酒店": None}
+    assert labels({"飞驰单车": "娱乐", "云海酒店": "住宿"}) == {"飞驰单车": "交通", "云海酒店": "住宿"}
+
+
 def test_drafting_prompts_hold_the_names_the_labels_and_the_answer_form(spark):
     merchants = frame(spark, MERCHANTS, enumerate(["丙店", "甲店", "乙店", "甲店"]))
     prompts = dict(tuples(build_prompts(batch_names(merchants, size=2), DEFAULT_TAXONOMY)))
