@@ -27,6 +27,7 @@ from billflow.llm.text_arrays import (
     ngram_hashes,
 )
 from billflow.operators.joins import lookup
+from billflow.operators.ordering import number_rows
 from billflow.workspace import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -59,13 +60,14 @@ def find_contamination(
 
     An n-gram of `seed_words` words is rare if the frequencies of its words in the whole corpus
     give it at most `max_seed_chance` per position. Unlike the n-gram's own count, that hardly
-    grows when an item has leaked into thousands of documents.
+    grows when an item has leaked into thousands of documents. However common its words are, an
+    exact copy of a whole item, or of `min_copied_words` words of one, is always found.
 
     Null and empty texts are clean. An item that is null or shorter than a seed matches nothing.
     Repeated rows stay and get equal results, and a null `doc_id` or `item_id` is like any other.
     """
-    items = materialize(_items(benchmark, seed_words))
-    seeds = materialize(rare_seeds(items, docs, seed_words, max_seed_chance))
+    items = _items(benchmark, seed_words)
+    seeds = materialize(_seeds(items, docs, seed_words, max_seed_chance, min_copied_words))
     # An alignment that scores at all spans less than three times its item's words.
     reach = 3 * items.selectExpr("coalesce(max(size(item_words)), 1)").first()[0]
     passages = materialize(_seeded_passages(docs, seeds, seed_words, reach))
@@ -122,8 +124,40 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return score, len(passage) - from_end, end
 
 
-def rare_seeds(items: DataFrame, docs: DataFrame, n: int, max_chance: float) -> DataFrame:
-    """The distinct `gram` and `item_no` of the n-grams that are worth following up."""
+def _seeds(items: DataFrame, docs: DataFrame, n: int, max_chance: float, run: int) -> DataFrame:
+    """The distinct `gram` and `item_no` of the n-grams that are worth following up.
+
+    Those are the rare ones, each item's rarest, and the rarest of every `run` words in a row. A
+    run that is part of a template needs only one of its items, as it scores alike with all.
+    """
+    grams = materialize(_gram_chances(items, docs, n))
+    sharing = materialize(
+        grams.groupBy("gram").agg(
+            F.count_distinct("item_no").alias("sharers"), F.min("item_no").alias("first_sharer")
+        )
+    )
+    templated = F.col("sharers") > _MOST_ITEMS_PER_SEED
+    rarity = F.struct(F.when(templated, F.col("sharers")), "chance", "gram")
+    in_item = Window.partitionBy("item_no")
+    further = max(run - n, 0)
+    run_from_here = in_item.orderBy("place").rangeBetween(0, further)
+    runs_through_here = in_item.orderBy("place").rangeBetween(-further, 0)
+    is_whole_run = F.count("*").over(run_from_here) > further
+    ranked = (
+        lookup(grams, sharing, "gram")
+        .withColumn("rank", F.dense_rank().over(in_item.orderBy(rarity)))
+        .withColumn("pick", F.when(is_whole_run, F.min(rarity).over(run_from_here)["gram"]))
+        .withColumn("picks", F.collect_list("pick").over(runs_through_here))
+    )
+    rare = (F.col("chance") <= max_chance) | (F.col("rank") <= _FEWEST_SEEDS)
+    picked = F.array_contains("picks", F.col("gram"))
+    stands_for_template = picked & (F.col("item_no") == F.col("first_sharer"))
+    is_seed = F.when(templated, stands_for_template).otherwise(rare | picked) | (F.col("rank") == 1)
+    return ranked.where(is_seed).select("gram", "item_no").distinct()
+
+
+def _gram_chances(items: DataFrame, docs: DataFrame, n: int) -> DataFrame:
+    """Each n-gram of an item whose words all occur in the corpus, with its `place` and `chance`."""
     placed = items.select(
         "item_no", F.posexplode(F.arrays_zip("item_words", "grams")).alias("place", "at")
     ).selectExpr("item_no", "place", "at.item_words AS word", "at.grams AS gram")
@@ -138,23 +172,10 @@ def rare_seeds(items: DataFrame, docs: DataFrame, n: int, max_chance: float) ->
 
     own_words = Window.partitionBy("item_no").orderBy("place").rowsBetween(0, n - 1)
     chance = F.product(F.coalesce("uses", F.lit(0)) / total).over(own_words)
-    grams = materialize(
+    return (
         lookup(placed, counts, "word")
-        .select("item_no", "gram", chance.alias("chance"))
+        .select("item_no", "place", "gram", chance.alias("chance"))
         .where("gram IS NOT NULL AND chance > 0")
-        .distinct()
-    )
-    sharers = materialize(grams.groupBy("gram").agg(F.count("*").alias("sharers")))
-    templated = F.col("sharers") > _MOST_ITEMS_PER_SEED
-    rarest_first = Window.partitionBy("item_no").orderBy(
-        F.when(templated, F.col("sharers")).asc_nulls_first(), "chance", "gram"
-    )
-    rare = (F.col("chance") <= max_chance) | (F.col("rank") <= _FEWEST_SEEDS)
-    return (
-        lookup(grams, sharers, "gram")
-        .withColumn("rank", F.row_number().over(rarest_first))
-        .where(rare & ~templated | (F.col("rank") == 1))
-        .select("gram", "item_no")
     )
 
 
@@ -178,12 +199,9 @@ def _items(benchmark: DataFrame, n: int) -> DataFrame:
             )
 
     id_type = benchmark.schema["item_id"].dataType.simpleString()
-    return (
-        benchmark.groupBy("text")
-        .agg(F.min("item_id").alias("item_id"))
-        .mapInArrow(split, f"item_id {id_type}, item_words array<long>, grams array<long>")
-        .withColumn("item_no", F.monotonically_increasing_id())
-    )
+    distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    schema = f"item_id {id_type}, item_words array<long>, grams array<long>"
+    return number_rows(distinct.mapInArrow(split, schema), ["item_id", "item_words"], "item_no")
 
 
 def _membership_filter(rows: DataFrame, column: str) -> Broadcast:

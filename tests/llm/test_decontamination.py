@@ -82,6 +82,20 @@ def test_an_item_in_most_documents_and_items_of_one_template_are_still_found(spa
     assert [(row.doc_id, row.Score) for row in kept.collect()] == [(-1, "Score")]
 
 
+def test_every_exact_run_is_found_even_if_no_ngram_is_rare(spark):
+    template = prose(104, 20)
+    items = [(0, LONG_ITEM), *((n, f"{template} {prose(n, 30)}") for n in range(1, 30))]
+    runs = [
+        words[start : start + length]
+        for words in (LONG_ITEM.split(), items[9][1].split())
+        for length in (12, 13)
+        for start in range(len(words) - length + 1)
+    ]
+    docs = documents(spark, [(len(run), " ".join(run)) for run in runs])
+    marked = find_contamination(docs, benchmark(spark, items), max_seed_chance=0)
+    assert set(marked.select("doc_id", "contaminated").collect()) == {(12, False), (13, True)}
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, [])).count() == 1
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, ITEM)])).count() == 0
