@@ -113,8 +113,8 @@ def secret_spans(
 
     def random_looking(chars: CharacterClass) -> Column:
         def is_secret(candidate: Column) -> Column:
-            random = peak_entropy(candidate, chars.alphabet, chars.window) >= chars.min_bits
-            return ~candidate.rlike(allowed) & random
+            peak = peak_entropy(candidate, chars.alphabet, chars.window, enough=chars.min_bits)
+            return ~candidate.rlike(allowed) & (peak >= chars.min_bits)
 
         member = _character_set(chars.alphabet)
         return _spans(text, f"(?<!{member}){member}{{{chars.window},}}+", 0, is_secret)
@@ -146,16 +146,20 @@ def secret_spans(
     return let(ordered, without_repeats)
 
 
-def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(candidate: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits per character, of any `window` of a candidate.
 
     With counts c, the entropy is log2(window) - sum(c * log2(c)) / window. A step of the window
     changes two counts, so the sum is updated from a table instead of being computed again. The
     candidate consists of `alphabet`; if it is shorter than the window, the result is null.
+    Counting stops at the first window that has `enough` bits, which spares most of a long blob.
     """
     weights = [count * math.log2(max(count, 1)) for count in range(window + 1)]
     gain = literal([high - low for low, high in zip(weights, weights[1:])], "array<double>")
 
+    def bits(state: Column) -> Column:
+        return math.log2(window) - state["lowest"] / window
+
     def slide(symbols: Column) -> Column:
         def step(state: Column, place: Column) -> Column:
             counts = state["counts"]
@@ -175,7 +179,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
                 )
 
             leaves = F.coalesce(F.get(symbols, place - window), F.lit(-1))
-            return let(_struct(enters=symbols[place], leaves=leaves), moved)
+            slid = let(_struct(enters=symbols[place], leaves=leaves), moved)
+            return F.when(bits(state) >= enough, state).otherwise(slid)
 
         empty = _struct(
             counts=literal([0] * len(alphabet), "array<int>"),
@@ -183,7 +188,7 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
             lowest=F.lit(None).cast("double"),
         )
         places = F.transform(symbols, lambda _, place: place)
-        return F.round(math.log2(window) - F.aggregate(places, empty, step)["lowest"] / window, 9)
+        return F.aggregate(places, empty, step, bits)
 
     symbols = F.transform(F.split(candidate, ""), lambda c: F.position(c, F.lit(alphabet)) - 1)
     return let(symbols, slide)
