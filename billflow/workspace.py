@@ -92,7 +92,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def id_columns(rows: DataFrame) -> list[str]:
     """The 64-bit integer columns, which tell rows apart without any text having to be read."""
-    return [name for name, sql_type in rows.dtypes if sql_type == "bigint"]
+    names = (name.replace("`", "``") for name, sql_type in rows.dtypes if sql_type == "bigint")
+    return [f"`{name}`" for name in names]
 
 
 def spread(rows: DataFrame, core_megabytes: int = 16) -> DataFrame:
