@@ -22,6 +22,7 @@ _FORM_TERMS = 256
 TERMS = _WORD_TERMS + _FORM_TERMS
 
 _PRODUCTS_AT_ONCE = 1 << 20
+_EXAMPLES_AT_ONCE = 512
 
 
 class QualityModel(NamedTuple):
@@ -38,7 +39,7 @@ def fit_quality_model(
     """Fit on the documents that `labels` (`doc_id`, `quality` 0 or 1) covers.
 
     At most `max_examples` of them are used, chosen by a hash of the id, which bounds what is
-    gathered (4 KB each) and broadcast. Null labels, null ids, labels of absent documents and texts
+    gathered (2 KB each) and broadcast. Null labels, null ids, labels of absent documents and texts
     without words teach nothing. A document labelled several times has the mean of its labels, and
     of several texts under one id the first in binary order counts.
     """
@@ -50,26 +51,26 @@ def fit_quality_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    as_rows = text_function(lambda texts: pa.array(list(term_weights(texts))), "array<float>")
+    as_rows = text_function(lambda texts: pa.array(map(bytes, term_weights(texts))), "binary")
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
         .select("doc_id", "label", as_rows("text").alias("terms"))
-        .toArrow()
-        .sort_by("doc_id")
+        .collect()
     )
-    terms = np.asarray(sample["terms"].combine_chunks().flatten()).reshape(-1, TERMS)
-    worded = terms.any(axis=1)
-    terms = terms[worded]
+    worded = sorted(row for row in sample if any(row.terms))
+    terms = np.frombuffer(b"".join(row.terms for row in worded), np.float16).reshape(-1, TERMS)
+    blocks = np.array_split(terms, 1 + len(terms) // _EXAMPLES_AT_ONCE)
 
     rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)), dtype=np.float32)
-    weighted = _unit_rows(terms * rarity)
-    strengths, directions = np.linalg.eigh(weighted.T @ weighted)
+    weighted = (_unit_rows(block * rarity) for block in blocks)
+    strengths, directions = np.linalg.eigh(sum(block.T @ block for block in weighted))
     kept = np.flatnonzero(strengths > 1e-6 * strengths[-1])[-dimensions:]
     projection = rarity[:, None] * directions[:, kept]
-    return QualityModel(projection, embed(terms, projection), np.asarray(sample["label"])[worded])
+    examples = np.concatenate([embed(block, projection) for block in blocks])
+    return QualityModel(projection, examples, np.array([row.label for row in worded]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) -> DataFrame:
@@ -105,7 +106,7 @@ def term_weights(texts: pa.Array) -> np.ndarray:
 
     terms = np.stack([words.hashes % _WORD_TERMS, _WORD_TERMS + forms % _FORM_TERMS])
     counts = np.bincount((text_no * TERMS + terms).ravel(), minlength=len(texts) * TERMS)
-    return np.sqrt(counts, dtype=np.float32).reshape(-1, TERMS)
+    return np.sqrt(counts).astype(np.float16).reshape(-1, TERMS)
 
 
 def embed(terms: np.ndarray, projection: np.ndarray) -> np.ndarray:
