@@ -123,7 +123,7 @@ def count_vocabulary(docs: DataFrame, symbols: int, common_words: int = 1 << 18)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = (spaced_words(characters(b["text"])).hashes for b in chunked_batches(batches))
-        while some := list(itertools.islice(hashes, 32)):
+        while some := list(itertools.islice(hashes, _CHUNKS_COUNTED_TOGETHER)):
             words, uses = np.unique(np.concatenate(some), return_counts=True)
             yield pa.record_batch({"word": words, "uses": uses})
 

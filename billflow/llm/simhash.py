@@ -163,10 +163,9 @@ def link_fingerprints(
     """
     spark, parts = fingerprints.sparkSession, covers(max_distance)
     replicas = sum(max(map(len, cover.flips())) for cover in parts)
-    tasks = max(
-        spark.sparkContext.defaultParallelism,
-        math.ceil(fingerprints.count() * replicas / _VISITS_PER_TASK),
-    )
+    wanted = math.ceil(fingerprints.count() * replicas / _VISITS_PER_TASK)
+    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(spark.sparkContext.defaultParallelism, min(wanted, allowed))
 
     def visits(rows: DataFrame) -> DataFrame:
         return functools.reduce(DataFrame.union, (cover.visits(rows) for cover in parts))

@@ -91,9 +91,8 @@ def test_an_untrained_model_gives_corpus_frequencies_whatever_is_broadcast(spark
 
 def test_odd_rows_are_scored_alike_in_any_partitioning(spark):
     rows = odd_rows()
-    first, second = (
-        sorted(score_pseudo_likelihood(documents(spark, rows, n)).collect(), key=str) for n in (1, 4)
-    )
+    scored = (score_pseudo_likelihood(documents(spark, rows, partitions)) for partitions in (1, 4))
+    first, second = (sorted(result.collect(), key=str) for result in scored)
     tokens = [(doc_id, len((text or "").encode().split())) for doc_id, text in rows]
     assert sorted((row[:2] for row in first), key=str) == sorted(tokens, key=str)
     for row, again in zip(first, second):

@@ -80,7 +80,8 @@ def test_empty_tables(spark, training):
 
 def test_held_out_sample_labels_are_predicted_and_never_read(spark, sample_dir, tmp_path):
     marks = sample(sample_dir, "labels")
-    held_out = {m["doc_id"]: m["quality"] for m in marks if zlib.crc32(b"%d" % m["doc_id"]) % 5 == 0}
+    unseen = (mark for mark in marks if zlib.crc32(b"%d" % mark["doc_id"]) % 5 == 0)
+    held_out = {mark["doc_id"]: mark["quality"] for mark in unseen}
     found = {row.doc_id: row for row in queries.quality_scores(spark, sample_dir).collect()}
     assert all(found[m["doc_id"]].held_out == (m["doc_id"] in held_out) for m in marks)
     for label in (0, 1):

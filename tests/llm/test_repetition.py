@@ -3,6 +3,7 @@
 import os
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 from hypothesis import given
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from billflow.llm import queries
 from billflow.llm.repetition import apply_quality_rules, maximal_repeats, suffix_array
-from tests.llm.corpora import documents, odd_rows, prose, sample
+from tests.llm.corpora import documents, odd_rows, sample
 
 
 def repeated_places(words, n):
@@ -40,7 +41,7 @@ def test_suffixes_are_sorted_with_their_common_prefixes(symbols):
     order, common = suffix_array(np.array(symbols))
     suffixes = [symbols[start:] for start in order]
     assert suffixes == sorted(symbols[start:] for start in range(len(symbols)))
-    assert common[:-1].tolist() == [len(os.path.commonprefix(p)) for p in zip(suffixes, suffixes[1:])]
+    assert common[:-1].tolist() == [len(os.path.commonprefix(pair)) for pair in pairwise(suffixes)]
 
 
 def test_only_maximal_repeats_are_listed():
@@ -58,8 +59,8 @@ def test_odd_rows_are_measured(spark):
 
 def test_each_limit_passes_what_equals_it(spark):
     def twice(repeated, others):
-        block, filler = ([f"{c}{n:04d}" for n in range(k)] for c, k in zip("ab", (repeated, others)))
-        return " ".join([*block, *filler, *block])
+        block = [f"a{n:04d}" for n in range(repeated)]
+        return " ".join([*block, *(f"b{n:04d}" for n in range(others)), *block])
 
     shapes = [(0, 50), (0, 49), (15, 70), (15, 69), (200, 2000), (201, 2000), (25, 50), (25, 49)]
     found = apply_quality_rules(documents(spark, enumerate(twice(*shape) for shape in shapes)))

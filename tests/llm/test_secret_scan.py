@@ -20,8 +20,8 @@ from billflow.llm.secret_scan import (
 )
 from tests.llm.corpora import documents, odd_rows, sample
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-KNOWN = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+KNOWN = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
 MIXED, HEX = "q7Zp2Lx9Vb4Kt1Wm8Rd5Hc3Ny6Gs", "9f3b7c1e5a0d48629f3b7c1e5a0d4862"
 
 
