@@ -32,7 +32,8 @@ def ends_inside_quotes(text: str) -> Column:
 def split_blocks(text: str, records: int) -> Column:
     """A text in pieces of this many whole records each."""
     block = rf'\G(?!\z)(?:(?:[^"\n]++|{_QUOTE})*+(?:\n|\z)){{1,{records:d}}}+'
-    return F.expr(f"regexp_extract_all({text}, r'{block}', 0)")
+    lines = rf"(?d)\G(?!\z)(?:.*\n?){{1,{records:d}}}+"
+    return F.expr(f"regexp_extract_all({text}, IF({_has_quote(text)}, r'{block}', r'{lines}'), 0)")
 
 
 def split_records(text: str) -> Column:
@@ -60,28 +61,32 @@ def replace_field(record: Column, place: int, replace: Callable[[Column], Column
     The replacement must need no quotes. Where it is null, the record stays as it is.
     """
 
-    def rebuilt(pieces: Column) -> Column:
-        before = F.concat_ws(",", F.slice(pieces, 1, place), F.lit(""))
-        after = F.concat_ws(",", F.lit(""), F.slice(pieces, place + 2, F.size(pieces)))
-        return F.coalesce(F.concat(before, replace(_value(F.get(pieces, place))), after), record)
+    def from_fields(fields: Column) -> Column:
+        before = F.concat_ws(",", F.slice(fields, 1, place), F.lit(""))
+        after = F.concat_ws(",", F.lit(""), F.slice(fields, place + 2, F.size(fields)))
+        return F.concat(before, replace(_value(F.get(fields, place))), after)
 
+    def from_head(head: Column) -> Column:
+        before = F.substring_index(head, ",", place)
+        after = F.substr(record.cast("binary"), F.octet_length(head) + 1).cast("string")
+        new = F.when(head != before, replace(F.substring_index(head, ",", -1)))
+        return F.concat(before, F.lit("," if place else ""), new, after)
+
+    quoted = F.transform(F.array(_as_written(record)), from_fields)[0]
+    plain = F.transform(F.array(F.substring_index(record, ",", place + 1)), from_head)[0]
     has_quote = F.contains(record.cast("binary"), F.lit(b'"'))
-    pieces = F.when(has_quote, _as_written(record)).otherwise(F.split(record, ",", place + 2))
-    return F.transform(F.array(pieces), rebuilt)[0]
+    return F.coalesce(F.when(has_quote, quoted).otherwise(plain), record)
 
 
-def as_line(record: Column, row_no: Column) -> Column:
-    """What to write for a record, before the line end.
+def as_line(record: Column, row_no: Column, edited: Column | None = None) -> Column:
+    """What to write, before the line end, for a record or for an `edited` form of it.
 
     A reader takes CR before LF for part of the line end, and U+FEFF at the start of a file for a
     byte order mark. Where a record has them as its own text, they are doubled.
     """
-
-    def protected(text: Column) -> Column:
-        mark = F.when((row_no == 1) & text.startswith("\ufeff"), "\ufeff").otherwise("")
-        return F.concat(mark, text, F.when(text.endswith("\r"), "\r").otherwise(""))
-
-    return F.transform(F.array(record), protected)[0]
+    mark = F.when(record.startswith("\ufeff") & (row_no == 1), "\ufeff").otherwise("")
+    extra_return = F.when(record.endswith("\r"), "\r").otherwise("")
+    return F.concat(mark, record if edited is None else edited, extra_return)
 
 
 def join_fields(values: str) -> Column:

@@ -72,8 +72,10 @@ def narrowed(scan: DataFrame, keys: DataFrame) -> DataFrame:
     """Prepare a large `scan` for a join with the distinct `keys`, a frame of one of its columns.
 
     A few keys become a filter, with which Parquet skips the row groups and pages that cannot hold
-    them. Many keys would skip nothing, so then the scan stays as it is. No match is ever lost.
+    them. A small scan, or one for many keys, stays as it is. No match is ever lost.
     """
+    if fits_broadcast(scan):
+        return scan
     (key,) = keys.columns
     found = sorted(value for (value,) in keys.dropna().take(_MOST_LISTED_KEYS + 1))
     if len(found) > _MOST_LISTED_KEYS:

@@ -15,6 +15,12 @@ from billflow.schemas import BILL_FIELDS
 from billflow.sources.export_files import FILE_COLUMNS, FILE_DDL, Inbox
 from billflow.sources.filesystem import Location
 
+# On a local disk, Hadoop would otherwise put a checksum file beside every copy.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def write_csv_files(records: DataFrame, folder: str) -> DataFrame:
     """Write file records as copies in the new `folder`, and return its index.
@@ -46,7 +52,8 @@ def write_csv_text(pieces: DataFrame, folder: str) -> DataFrame:
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_id")
         .sortWithinPartitions("file", "rows_before")
         .select("file", "line")
-        .write.partitionBy("file")
+        .write.options(**_NO_CHECKSUM_FILES)
+        .partitionBy("file")
         .text(folder, compression="none")
     )
 

@@ -49,7 +49,7 @@ def masked_text(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
     def line(record: Column, place: Column) -> Column:
         row_no = F.col("rows_before") + place + 1
-        return as_line(_masked(record, row_no), row_no)
+        return as_line(record, row_no, _masked(record, row_no))
 
     lines = F.when(F.size("records") > 0, F.transform("records", line))
     text = F.array_join(lines, "\n").alias("text")
@@ -95,8 +95,8 @@ def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
         blocks = _cut(statements, block_bytes)
     else:
         tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        dealt = _cut(statements.where(is_long), block_bytes).repartition(tasks)
-        blocks = _cut(statements.where(~is_long), block_bytes).union(dealt)
+        short, long = (_cut(statements.where(test), block_bytes) for test in (~is_long, is_long))
+        blocks = short.union(long.repartition(tasks, "file_id", "rows_before"))
     return blocks.withColumn("records", F.when(F.expr("problem IS NULL"), split_records("text")))
 
 

@@ -52,7 +52,7 @@ class WaveSize:
 class Inbox:
     """The `files` at a location, with their `length`. Content is read only for those chosen.
 
-    `hidden` gives by id the paths of those that Spark will not open under their own names.
+    `hidden` gives by id the paths of the statements that Spark will not open under their names.
     """
 
     files: DataFrame
@@ -92,8 +92,7 @@ class Inbox:
         if not self.hidden:
             return files
         spark = files.sparkSession
-        ids = ", ".join(f"{file_id}L" for file_id in self.hidden)
-        is_hidden = rf"file_id IN ({ids}) AND file_name RLIKE r'\.(csv|xlsx)\z'"
+        is_hidden = f"file_id IN ({', '.join(f'{file_id}L' for file_id in self.hidden)})"
         wanted = listed.where(is_hidden).toArrow()
         if not len(wanted):
             return files
@@ -116,15 +115,18 @@ def open_inbox(spark: SparkSession, location: str) -> Inbox:
         mean = estimated_bytes(archive) // max(archive.count(), 1)
         return Inbox(archive.withColumn("length", F.lit(mean).cast("long")))
 
-    def is_hidden(entry: FileEntry) -> bool:
-        return bool(re.search(_HIDDEN, entry.path.removeprefix(root)))
-
-    root = place.absolute
-    files = _visible_files(spark, root)
-    overlooked = [entry for entry in place.walk() if not entry.length or is_hidden(entry)]
+    root = place.absolute.rpartition("/")[0] if place.is_file() else place.absolute
+    is_visible = f"substr(folder || '/' || file_name, {len(root) + 1}) NOT RLIKE r'{_HIDDEN}'"
+    files = _binary_files(spark, place.absolute).where(is_visible)
+    overlooked = [
+        entry
+        for entry in place.walk()
+        if not entry.length or re.search(_HIDDEN, entry.path.removeprefix(root))
+    ]
     if overlooked:
         files = files.unionByName(spark.createDataFrame(_listed(overlooked), files.schema))
-    return Inbox(files, {_arrival_id(entry): entry.path for entry in overlooked if entry.length})
+    statements = (e for e in overlooked if e.length and e.path.endswith((".csv", ".xlsx")))
+    return Inbox(files, {_arrival_id(entry): entry.path for entry in statements})
 
 
 def read_exports(spark: SparkSession, location: str) -> DataFrame:
@@ -132,14 +134,14 @@ def read_exports(spark: SparkSession, location: str) -> DataFrame:
     return open_inbox(spark, location).read_all()
 
 
-def _visible_files(spark: SparkSession, root: str) -> DataFrame:
+def _binary_files(spark: SparkSession, location: str) -> DataFrame:
     """What Spark's own reader finds. Arrival is the modification time in UTC."""
-    literally = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)
+    literally = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
     files = spark.read.load(literally, "binaryFile", recursiveFileLookup=True)
     # Filters on `_metadata` take effect before a file is opened.
     modified, length = "_metadata.file_modification_time", "_metadata.file_size"
     since_epoch = f"INTERVAL 1 MICROSECOND * unix_micros({modified})"
-    return files.where(f"substr(path, {len(root) + 1}) NOT RLIKE r'{_HIDDEN}'").selectExpr(
+    return files.selectExpr(
         f"xxhash64(_metadata.file_path, {modified}, {length}) AS file_id",
         "regexp_extract(path, '(?s)(.*)/') AS folder",
         "substring_index(path, '/', -1) AS file_name",

@@ -16,7 +16,6 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from billflow.functions.csv_text import join_fields
 from billflow.schemas import BILL_FIELDS

@@ -30,10 +30,7 @@ class Destination:
 
 
 def feed_store(
-    stream: DataFrame,
-    destination: Destination,
-    stage: Callable[[Change, DataFrame], None],
-    output_mode: str = "append",
+    stream: DataFrame, destination: Destination, stage: Callable[[Change, DataFrame], None]
 ) -> StreamingQuery:
     """Start a query that lets `stage` turn each batch into a change, and commits it.
 
@@ -45,8 +42,6 @@ def feed_store(
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         store = Store(spark, destination.store)
         if batch_id <= store.last_batches.get(stream_id, -1):
-            # Stateful steps still have to see the batch to bring their state up to date.
-            batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
             change = store.begin()
@@ -54,4 +49,4 @@ def feed_store(
             change.mark_batch(stream_id, batch_id)
             change.commit()
 
-    return destination.start(stream.writeStream.foreachBatch(commit_batch).outputMode(output_mode))
+    return destination.start(stream.writeStream.foreachBatch(commit_batch))

@@ -79,7 +79,8 @@ def test_a_load_after_a_refresh_uses_the_published_rules(result, data_dir):
         rules["keyword_rules"] = arrow_table(RULES, [(n, *e) for n, e in enumerate(entries)])
     records, stored = read_rows(data_dir, BILL_ROWS), facts_after(data_dir, [])
     after = facts_after(data_dir, records, **rules)
-    source = {r["counterparty"]: r["source"] for r in by_sql(data_dir, "classify_merchants", **rules)}
+    names = by_sql(data_dir, "classify_merchants", **rules)
+    source = {name["counterparty"]: name["source"] for name in names}
     valid = (row for row in by_sql(data_dir, "validate_bill_rows") if row["trans_hash"])
     hashes = {(row["file_id"], row["row_no"]): row["trans_hash"] for row in valid}
 

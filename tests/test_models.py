@@ -63,7 +63,8 @@ def test_saved_replies_are_reused_and_failed_calls_made_again(spark, tmp_path):
         return dict(tuples(classify_merchants(names, classifier), "counterparty", "main_cat"))
 
     assert labels({"飞驰单车": "交通"}) == {"飞驰单车": "交通", "云海酒店": None}
-    assert labels({"飞驰单车": "娱乐", "云海酒店": "住宿"}) == {"飞驰单车": "交通", "云海酒店": "住宿"}
+    later = labels({"飞驰单车": "娱乐", "云海酒店": "住宿"})
+    assert later == {"飞驰单车": "交通", "云海酒店": "住宿"}
 
 
 def test_drafting_prompts_hold_the_names_the_labels_and_the_answer_form(spark):

@@ -153,6 +153,12 @@ def test_a_statement_of_many_blocks_is_masked_into_one_file(spark, tmp_path):
     assert copy_at(tmp_path / "masked", path) == statement(masked)
 
 
+@pytest.mark.parametrize("name", ["bill.csv", "_bill.csv"])
+def test_a_single_file_serves_as_an_inbox(spark, tmp_path, name):
+    (tmp_path / name).write_text("a,b")
+    assert tuples(csv_records(read_exports(spark, str(tmp_path / name))), "record") == [("a,b",)]
+
+
 def test_a_file_saved_again_is_a_new_arrival(spark, tmp_path):
     seen = []
     for day in (1, 2):

@@ -83,7 +83,7 @@ def test_the_reports_on_four_expenses_and_their_order(run, as_if_large):
 
 def test_days_and_night_hours_come_in_rising_order(run, as_if_large):
     facts = [fact(n, f"2026-03-{28 - n:02d} {(7 * n) % 24:02d}:00:00", "1") for n in range(24)]
-    assert tuples(run("night_expense", facts=facts), "trade_hour") == list(zip([0, 1, 2, 3, 22, 23]))
+    assert run("night_expense", facts=facts)["trade_hour"].to_pylist() == [0, 1, 2, 3, 22, 23]
     assert [day.day for day, *_ in tuples(run("daily_expense", facts=facts))] == list(range(5, 29))
 
 
@@ -177,8 +177,8 @@ def test_a_load_undoes_the_corrections_that_it_labels_differently(run):
 
 
 def test_a_rule_is_shadowed_by_the_first_earlier_keyword_inside_it(run):
-    rules = [(1, "北门面馆", "餐饮"), (2, "面馆", "餐饮"), (3, "面馆", "其他"), (4, "北门面馆二", "餐饮")]
-    rules += [(5, "Inn", "住宿"), (6, "inn", "住宿")]
+    rules = [(1, "北门面馆", "餐饮"), (2, "面馆", "餐饮"), (3, "面馆", "其他")]
+    rules += [(4, "北门面馆二", "餐饮"), (5, "Inn", "住宿"), (6, "inn", "住宿")]
     expected = [(3, "面馆", 2, "面馆", True), (4, "北门面馆二", 1, "北门面馆", False)]
     assert_same_rows(run("shadowed_rules", rules=rules), expected)
 
