@@ -21,7 +21,12 @@ from billflow.llm.text_arrays import characters, chunked_batches, mix, owners, t
 
 UNDETERMINED = "und"
 
-_GRAMS_AT_ONCE = 1024
+# Vectors are kept as bits, and spelled out as signs in tiles that fit the processor's cache.
+_GRAMS_AT_ONCE, _DIMENSIONS_AT_ONCE = 512, 512
+_SIGNS = 1 - 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
+
+# An n-gram in fewer of a chunk's texts is added to each alone, not multiplied with all of them.
+_FEWEST_SHARERS = 4
 
 
 @dataclass(frozen=True)
@@ -38,17 +43,11 @@ class Encoder:
 
     def letter_vectors(self, codes: np.ndarray) -> np.ndarray:
         """A row of signs per code point. It comes from a hash, so any alphabet is covered."""
-        states = mix(codes.astype(np.int64) + (self.seed << 21))
-        bits = mix(states[:, None] + np.arange(self.dimensions // 64)).view(np.uint8)
-        return 1 - 2 * np.unpackbits(bits, axis=1).view(np.int8)
+        return _signs(self._letter_bits(codes))
 
     def bind(self, grams: np.ndarray) -> np.ndarray:
         """The vector of each n-gram, given as a row of code points."""
-        bound = np.ones((len(grams), self.dimensions), np.int8)
-        for place, codes in enumerate(grams.T):
-            alphabet, letters = np.unique(codes, return_inverse=True)
-            bound *= np.roll(self.letter_vectors(alphabet), place, axis=1)[letters]
-        return bound
+        return _signs(self._bound_bits(grams))
 
     def bundle(self, texts: pa.Array, groups: np.ndarray) -> np.ndarray:
         """For each group number, the sum of the n-gram vectors of its texts.
@@ -57,15 +56,38 @@ class Encoder:
         repeated a thousand times does not drown the rest.
         """
         grams, gram_no, text_no, counts = self._count_grams(texts)
-        weights, size = np.frexp(counts)[1], groups.max() + 1
-        bundles = np.zeros((size, self.dimensions))
-        for first in range(0, len(grams), _GRAMS_AT_ONCE):
-            vectors = self.bind(grams[first : first + _GRAMS_AT_ONCE]).astype(np.float32)
-            own = slice(*np.searchsorted(gram_no, [first, first + _GRAMS_AT_ONCE]))
-            cells = groups[text_no[own]] * len(vectors) + gram_no[own] - first
-            table = np.bincount(cells, weights[own], size * len(vectors)).reshape(size, -1)
-            bundles += table.astype(np.float32) @ vectors
-        return bundles
+        is_shared = np.bincount(gram_no)[gram_no] >= _FEWEST_SHARERS
+        group = groups[text_no]
+        order = np.argsort(np.where(is_shared, -1, group), kind="stable")
+        gram_no, group, weights = gram_no[order], group[order], np.frexp(counts[order])[1]
+        opens_column = np.diff(gram_no, prepend=-1) != 0
+        columns, column_no = grams[gram_no[opens_column]], opens_column.cumsum() - 1
+
+        bundles = np.zeros((groups.max() + 1, self.dimensions), np.float32)
+        for first in range(0, len(columns), _GRAMS_AT_ONCE):
+            bits = self._bound_bits(columns[first : first + _GRAMS_AT_ONCE])
+            own = slice(*np.searchsorted(column_no, [first, first + _GRAMS_AT_ONCE]))
+            low, high = group[own].min(), group[own].max() + 1
+            cells = (group[own] - low) * len(bits) + column_no[own] - first
+            table = np.bincount(cells, weights[own], (high - low) * len(bits))
+            table = table.astype(np.float32).reshape(high - low, -1)
+            for start in range(0, self.dimensions, _DIMENSIONS_AT_ONCE):
+                end = start + _DIMENSIONS_AT_ONCE
+                bundles[low:high, start:end] += table @ _signs(bits[:, start // 8 : end // 8])
+        return bundles.astype(np.float64)
+
+    def _letter_bits(self, codes: np.ndarray) -> np.ndarray:
+        states = mix(codes.astype(np.int64) + (self.seed << 21))
+        return mix(states[:, None] + np.arange(self.dimensions // 64)).view(np.uint8)
+
+    def _bound_bits(self, grams: np.ndarray) -> np.ndarray:
+        """A product of signs is the XOR of their bits."""
+        bound = np.zeros((len(grams), self.dimensions // 8), np.uint8)
+        alphabet, letters = np.unique(grams, return_inverse=True)
+        bits = np.unpackbits(self._letter_bits(alphabet), axis=1)
+        for place, column in enumerate(letters.T):
+            bound ^= np.packbits(np.roll(bits, place, axis=1), axis=1)[column]
+        return bound
 
     def _count_grams(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """The distinct n-grams, and sorted by n-gram: its number, a text's number and the count.
@@ -164,5 +186,10 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
 
+def _signs(bits: np.ndarray) -> np.ndarray:
+    """-1 for each set bit of rows of bytes, and 1 for each clear one."""
+    return _SIGNS.take(bits, axis=0).reshape(len(bits), -1)
+
+
 def _renumber(values: np.ndarray) -> np.ndarray:
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
