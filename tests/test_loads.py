@@ -1,11 +1,11 @@
 """What a load writes, and how it behaves when it is repeated or fails."""
 
 from decimal import Decimal
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from billflow import workspace
 from billflow.operators.classify import Classifier
 from billflow.operators.facts import describe_facts, merchant_directory
 from billflow.operators.integrity import check_integrity
@@ -22,7 +22,6 @@ from billflow.sources import store as store_module
 from billflow.sources.export_files import WaveSize
 from billflow.sources.filesystem import Location
 from billflow.sources.store import Store
-from billflow.workspace import shared_root
 from tests.awkward_tables import masked
 from tests.helpers import (
     assert_same_rows,
@@ -116,16 +115,13 @@ def test_a_strict_load_fails_without_committing(spark, load, tmp_path):
 
 def test_no_clear_number_is_ever_written(spark, load, tmp_path, monkeypatch):
     monkeypatch.setattr(Location, "remove", Location.remove_at_exit)
-    scratch = Path(shared_root(spark).removeprefix("file:"))
-    earlier = set(scratch.glob("billflow/scratch-*"))
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path / "shared"))
     number = "4200000000000000000000000777"
     quoted = dict.fromkeys(["product_desc", "merchant_order_no", "raw_note"], number)
     load(1, [record(number, **quoted), record(number, time="never", **quoted)])
 
-    folders = [tmp_path, *(set(scratch.glob("billflow/scratch-*")) - earlier)]
-    files = [file for folder in folders for file in folder.rglob("*.parquet")]
-    written = str([pq.ParquetFile(file).read().to_pylist() for file in files])
-    assert len(folders) > 1
+    written = str([pq.ParquetFile(file).read().to_pylist() for file in tmp_path.rglob("*.parquet")])
+    assert any(tmp_path.glob("shared/billflow/scratch-*/*.parquet"))
     assert masked(number) in written
     assert number not in written
 

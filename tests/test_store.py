@@ -123,7 +123,7 @@ def test_the_highest_ids_come_from_the_commit(spark, store, tmp_path):
     assert Store(spark, store.location).highest_ids() == (3, 8, 4)
 
 
-def test_a_few_transactions_are_recognised_from_a_small_part_of_the_keys(spark, store):
+def test_a_few_transactions_are_recognised_from_a_small_part_of_the_keys(spark, store, as_if_large):
     def transactions(*ids):
         columns = "id trans_id", "md5(string(id)) trans_hash", "TIMESTAMP_NTZ '2026' trade_time"
         return spark.range(*ids).selectExpr(*columns)
