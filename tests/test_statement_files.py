@@ -68,6 +68,15 @@ def test_files_are_cut_as_by_reading_each_character(spark, jumbles, block_bytes,
     assert fields_by_file(csv_records(files, block_bytes)) == expected
 
 
+@pytest.mark.parametrize("block_bytes", [1, 4, 30])
+def test_files_without_quotes_are_cut_between_lines_only(spark, block_bytes):
+    draw, tokens = random.Random(5), [*",\n\n\ra店🌙", "\r\n", "long line" * 5]
+    contents = {f"{n}.csv": "".join(draw.choices(tokens, k=n)).encode() for n in range(150)}
+    rows = [(0, "inbox", name, datetime(2026, 1, 1), data) for name, data in contents.items()]
+    found = fields_by_file(csv_records(frame(spark, EXPORT_FILES, rows), block_bytes))
+    assert found == {name: brute_force.csv_records(data) for name, data in contents.items()}
+
+
 def test_written_files_hold_the_same_records_however_those_were_scattered(spark, jumbles, tmp_path):
     records = csv_records(read_exports(spark, str(jumbles))).repartition(3)
     output = tmp_path / "副本 1"
