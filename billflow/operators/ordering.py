@@ -21,7 +21,9 @@ def highest_id(table: DataFrame, column: str) -> int:
     return table.selectExpr(f"coalesce(max({column}), 0)").first()[0]
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
+) -> DataFrame:
     """Add the column `name`, counting from `after + 1` without gaps in an order without ties.
 
     The rows are sorted into ranges and counted per range. Only those counts, one per partition,
