@@ -11,11 +11,11 @@ from __future__ import annotations
 import functools
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billflow.llm.frames import unwrap, wrap
-from billflow.operators.ordering import running_totals
+from billflow.llm.frames import literal, unwrap, wrap
+from billflow.operators.ordering import number_rows
 from billflow.workspace import materialize
 
 
@@ -40,15 +40,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     sequences = 0
     while (census := _census(state, capacity))[0].any():
         waiting, gaps = census
-        shortest, longest = map(int, np.flatnonzero(waiting)[[0, -1]])
         opened = _sequences_needed(waiting, gaps)
         fresh = spark.range(sequences, sequences + opened).selectExpr(
             "true AS is_gap", "id", "id AS rank", f"{capacity:d}L AS size"
         )
         sequences += opened
-        most_turns = -(-int(waiting.sum()) // (int(gaps[longest:].sum()) + opened))
+        gaps[capacity] += opened
+        shortest = int(np.flatnonzero(waiting)[0])
         entries = state.where(F.col("size") >= shortest).union(fresh)
-        swept = materialize(_sweep(entries, longest, most_turns))
+        swept = materialize(_sweep(entries, waiting, gaps))
         placed.append(swept.where("sequence_id IS NOT NULL"))
         state = swept.where("sequence_id IS NULL").drop("sequence_id")
 
@@ -79,37 +79,63 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(entries: DataFrame, longest: int, most_turns: int) -> DataFrame:
+def _sweep(entries: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> DataFrame:
     """One round: pieces that found a gap get its `sequence_id`, and gaps shrink by what they took.
 
     Going from large to small, a gap is pushed on a stack and a piece pops the top one, which is
-    its successor: the smallest free gap that holds it. The height of that stack is a running total,
-    and a piece pops the gap that came last on its own level, so no task walks the whole order. A
-    level is crossed at most twice per size, which bounds the windows however many pieces tie.
+    its successor: the smallest free gap that holds it. An entry's level in that stack follows from
+    its place in the order and the counts by size, and a piece pops the gap that came last on its
+    own level, so no task walks the whole order. A level is crossed at most twice per size, which
+    bounds the windows however many pieces tie.
 
     A gap that holds several of the longest pieces enters several times, as it cannot overflow.
+    Sizes that find no partner in this round pass through without being shuffled.
     """
-    turns = F.greatest(F.lit(1), F.least(F.expr(f"size DIV {longest:d}"), F.lit(most_turns)))
-    offered = entries.withColumn("turn", F.explode(F.sequence(F.lit(1), turns))).drop("turn")
-    order = [F.desc("size"), F.desc("is_gap"), "rank", "id"]
-    stacked = running_totals(offered, order, {"height": F.expr("if(is_gap, 1, -1)")})
-
-    level = Window.partitionBy(F.expr("if(is_gap, height, height + 1)")).orderBy("position")
+    longest = np.flatnonzero(waiting)[-1]
+    turns = (np.arange(len(gaps)) // longest).clip(1, -(-waiting.sum() // gaps[longest:].sum()))
+    pops, pushes = _with_partners(waiting, gaps * turns)
+    takes_part = _by_size(pops, pushes) > 0
+
+    each_turn = F.explode(F.sequence(F.lit(1), _by_size(turns, turns)))
+    offered = entries.where(takes_part).withColumn("turn", each_turn).drop("turn")
+    stacked = number_rows(offered, [F.desc("size"), F.desc("is_gap"), "rank", "id"], "place")
+
+    # A level is the pushes so far less the pops so far, and the place is their sum.
+    origin = _by_size(2 * _at_least(pushes) + 1, -2 * (_at_least(pops) - pops))
+    level = Window.partitionBy(origin + F.expr("if(is_gap, place, -place)")).orderBy("place")
     partner = F.when(F.col("is_gap"), F.lead("size", 1, 0).over(level)).otherwise(
         F.lag("id").over(level)
     )
-    return (
-        stacked.withColumn("partner", partner)
-        .groupBy("is_gap", "id", "rank", "size")
-        .agg(F.sum("partner").alias("partner"))
-        .selectExpr(
-            "is_gap",
-            "id",
-            "rank",
-            "if(is_gap, size - partner, size) AS size",
-            "if(is_gap, NULL, partner) AS sequence_id",
-        )
-    )
+    matched = stacked.withColumn("partner", partner)
+    if (pushes > gaps).any():
+        matched = matched.groupBy(*entries.columns).agg(F.sum("partner").alias("partner"))
+    return matched.selectExpr(
+        "is_gap",
+        "id",
+        "rank",
+        "if(is_gap, size - partner, size) AS size",
+        "if(is_gap, NULL, partner) AS sequence_id",
+    ).unionByName(entries.where(~takes_part), allowMissingColumns=True)
+
+
+def _with_partners(pops: np.ndarray, pushes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The counts, but 0 for sizes whose pieces all meet an empty stack or whose gaps all stay."""
+    after_pops = _at_least(pushes - pops)
+    before_pops = after_pops + pops
+    lowest_before = np.minimum.accumulate(np.append(after_pops[1:], 0)[::-1])[::-1]
+    lowest_after = np.minimum.accumulate(after_pops)
+    return pops * (before_pops > lowest_before), pushes * (before_pops > lowest_after)
+
+
+def _by_size(for_pieces: np.ndarray, for_gaps: np.ndarray) -> Column:
+    """The value that these tables hold for an entry's kind and size."""
+    tables = literal([for_pieces.tolist(), for_gaps.tolist()], "array<array<bigint>>")
+    return tables[F.col("is_gap").cast("int")][F.col("size").cast("int")]
+
+
+def _at_least(amounts: np.ndarray) -> np.ndarray:
+    """For each size, the sum of the amounts of that size and all larger ones."""
+    return amounts[::-1].cumsum()[::-1]
 
 
 def _census(state: DataFrame, capacity: int) -> np.ndarray:
@@ -128,9 +154,7 @@ def _sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
     classes are the pieces of which a sequence holds one, two or three, and then ever wider ranges.
     """
     capacity, sizes = len(waiting) - 1, np.arange(len(waiting))
-    pieces, tokens, holes, room = (
-        counts[::-1].cumsum()[::-1] for counts in (waiting, waiting * sizes, gaps, gaps * sizes)
-    )
+    pieces, tokens, holes, room = map(_at_least, (waiting, waiting * sizes, gaps, gaps * sizes))
     present = np.flatnonzero(waiting)
     fitting = capacity // present
     needed = 0

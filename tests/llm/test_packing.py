@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from billflow.llm import queries
-from billflow.llm.packing import assemble_sequences, pack_pieces
+from billflow.llm.packing import _with_partners, assemble_sequences, pack_pieces
 from billflow.llm.tokenization import TextEncoder, tokenize_pieces
 from tests.llm.corpora import documents, odd_rows, sample, table
 
@@ -79,6 +79,17 @@ def test_each_piece_takes_the_tightest_gap(spark):
     assert sequences_of(packed, 20) == [[17, 3], [15, 5], [12, 7]]
 
 
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 3)), min_size=1, max_size=10))
+def test_a_round_leaves_out_exactly_the_sizes_without_a_partner(counts):
+    pops, pushes = np.array(counts).T
+    stack, partnered = [], np.zeros((2, len(counts)), bool)
+    for size in reversed(range(len(counts))):
+        stack += [size] * pushes[size]
+        for _ in range(min(pops[size], len(stack))):
+            partnered[0, size] = partnered[1, stack.pop()] = True
+    assert np.array_equal(_with_partners(pops, pushes), partnered * [pops, pushes])
+
+
 @pytest.mark.parametrize("shape", ["uniform", "mostly short", "a third alike"])
 def test_about_as_few_sequences_as_sequential_best_fit(spark, shape):
     rng = random.Random(0)
