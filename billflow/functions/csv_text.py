@@ -24,16 +24,24 @@ _FIELD = rf"\G((?:{_QUOTED_RUN})?+[^,]*+),"
 _QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
 _NEEDS_QUOTES = r'[",\r\n]'
 
+_USUAL_RECORD_BYTES = 200
+
 
 def ends_inside_quotes(text: str) -> Column:
     return F.expr(rf"{_has_quote(text)} AND {text} NOT RLIKE r'\A{_OUTSIDE_QUOTES}\z'")
 
 
-def split_blocks(text: str, records: int) -> Column:
-    """A text in pieces of this many whole records each."""
+def split_blocks(text: str, size: int) -> Column:
+    """A text in blocks of whole records and about `size` bytes: `rows_before` and their `text`."""
+    records = max(size // _USUAL_RECORD_BYTES, 2)
     block = rf'\G(?!\z)(?:(?:[^"\n]++|{_QUOTE})*+(?:\n|\z)){{1,{records:d}}}+'
-    lines = rf"(?d)\G(?!\z)(?:.*\n?){{1,{records:d}}}+"
-    return F.expr(f"regexp_extract_all({text}, IF({_has_quote(text)}, r'{block}', r'{lines}'), 0)")
+    by_records = f"""
+        transform(
+            regexp_extract_all({text}, r'{block}', 0),
+            (block, n) -> named_struct('rows_before', n * {records:d}L, 'text', block)
+        )
+    """
+    return F.expr(f"IF({_has_quote(text)}, {by_records}, {_blocks_of_lines(text, size)})")
 
 
 def split_records(text: str) -> Column:
@@ -103,6 +111,36 @@ def join_fields(values: str) -> Column:
     )
 
 
+def _blocks_of_lines(text: str, size: int) -> str:
+    """Cut after the last line end of every `size` bytes, without decoding them."""
+    cut = _let(
+        "piece",
+        f"string(substring(bytes, start + 1, {size:d}))",
+        r"""named_struct(
+            'lines', octet_length(piece) - octet_length(replace(piece, '\n')),
+            'stop', start + octet_length(piece) - octet_length(substring_index(piece, '\n', -1))
+        )""",
+    )
+    starts = f"sequence(0, length(bytes), {size:d})"
+    cuts = f"filter(transform({starts}, start -> {cut}), cut -> cut.lines > 0)"
+    blocks = """
+        transform(
+            filter(array(0) || cuts.stop, start -> start < length(bytes)),
+            (start, n) -> named_struct(
+                'rows_before', aggregate(slice(cuts.lines, 1, n), 0L, (a, b) -> a + b),
+                'text',
+                string(substring(bytes, start + 1, nvl(get(cuts, n).stop, length(bytes)) - start))
+            )
+        )
+    """
+    return _let("bytes", f"binary({text})", _let("cuts", cuts, blocks))
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """`body` with `value` computed once as `name`. Unlike `transform`, this copies nothing."""
+    return f"aggregate(array(), {value}, (same, unused) -> same, {name} -> {body})"
+
+
 def _has_quote(text: str) -> str:
     """Spark searches bytes faster than it searches strings."""
     return f"contains(binary({text}), X'22')"

@@ -31,8 +31,6 @@ IS_DATA = f"row_no > {LEADING_RECORDS}"
 
 BLOCK_BYTES = 2**20
 
-_USUAL_RECORD_BYTES = 200
-
 
 def csv_records(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The file records of the `.csv` files among `files`, preamble and header included."""
@@ -107,12 +105,11 @@ def _cut(files: DataFrame, block_bytes: int) -> DataFrame:
         .when(F.expr("NOT is_valid_utf8(text)"), "not_utf8")
         .when(ends_inside_quotes("text"), "open_quote")
     )
-    records = max(block_bytes // _USUAL_RECORD_BYTES, 2)
     is_large = F.expr(f"problem IS NULL AND octet_length(text) > {block_bytes:d}")
-    blocks = F.when(is_large, split_blocks("text", records)).otherwise(F.array("text"))
+    whole = F.expr("array(struct(0L AS rows_before, text))")
+    blocks = F.when(is_large, split_blocks("text", block_bytes)).otherwise(whole)
     return (
         files.selectExpr(*FILE_COLUMNS, f"string({unmarked}) AS text")
         .withColumn("problem", problem)
-        .select(*FILE_COLUMNS, "problem", F.posexplode_outer(blocks).alias("block", "text"))
-        .selectExpr(*FILE_COLUMNS, "problem", f"block * {records}L AS rows_before", "text")
+        .select(*FILE_COLUMNS, "problem", F.inline(blocks))
     )
