@@ -65,10 +65,12 @@ _ARGUMENTS = {
     "--proposals": {"help": "use this Parquet table of recorded replies instead of asking a model"},
     "--pins": {"help": "Parquet table of keywords to force into categories"},
     "--guideline": {"action": "append", "help": "extra guideline for the review (repeatable)"},
+    "--resume": {**_FLAG, "help": "ask only about batches without a usable review in the last run"},
     "--save": {"help": "write the result to this new Parquet table instead of showing it"},
 }
 _MODELS = ("--replies", "--local-model", "--ask-model")
 _OPTIONS = ("--carry-direction", "--keep-notes", "--strict", "--keep-history", "--log-as")
+_REVIEWING = ("--guideline", "--resume")
 _LOADING = ("--rules", "--taxonomy", *_MODELS, *_OPTIONS)
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -170,7 +172,7 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
     maintenance.apply_fixes(fixes, existing_store(spark, args.store))
 
 
-@_command("rules", "store", "dictionary", "--proposals", "--pins", "--taxonomy", "--guideline")
+@_command("rules", "store", "dictionary", "--proposals", "--pins", "--taxonomy", *_REVIEWING)
 def _rebuild_rules(spark: SparkSession, args: Namespace) -> bool:
     """Rebuild the keyword dictionary from the stored merchants; fails if the old one stays."""
     locations = (spark, args.store, args.dictionary)
@@ -178,8 +180,8 @@ def _rebuild_rules(spark: SparkSession, args: Namespace) -> bool:
     if args.proposals:
         proposals = read_parquet(spark, args.proposals, schemas.PROPOSALS)
         return not dictionary.regenerate_rules(*locations, proposals, *choices).published
-    model, guidelines = session_model(spark), args.guideline or ()
-    return not dictionary.generate_rules(*locations, model, *choices, guidelines).published
+    model, reviewing = session_model(spark), (args.guideline or (), args.resume)
+    return not dictionary.generate_rules(*locations, model, *choices, *reviewing).published
 
 
 @_command("reclassify", "store", "dictionary")

@@ -51,7 +51,12 @@ def build_prompts(batched: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
 def propose_rules(merchants: DataFrame, taxonomy: Taxonomy, connect: Connect) -> DataFrame:
     """Have the model draft a dictionary for each batch of names; returns `draft` proposals."""
-    replies = ask(build_prompts(batch_names(merchants), taxonomy), connect)
+    return draft_rules(build_prompts(batch_names(merchants), taxonomy), connect)
+
+
+def draft_rules(prompts: DataFrame, connect: Connect) -> DataFrame:
+    """`propose_rules` for some rows of `build_prompts`."""
+    replies = ask(prompts.select("batch_id", "prompt"), connect)
     return replies.selectExpr("batch_id AS proposal_id", "batch_id", "'draft' AS stage", "reply")
 
 

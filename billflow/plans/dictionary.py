@@ -9,17 +9,20 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billflow.functions.prompts import review_prompt
 from billflow.operators.classify import Classifier
 from billflow.operators.dimensions import distinct_merchants
 from billflow.operators.inference import Connect
 from billflow.operators.proposals import (
+    batch_names,
+    build_prompts,
+    draft_rules,
     dropped_keyword_sample,
     dropped_keywords,
     final_proposals,
     flatten_proposal,
     ground_keywords,
     parse_proposals,
-    propose_rules,
     review_rules,
 )
 from billflow.operators.rules import complete_taxonomy, normalize_rules
@@ -37,6 +40,9 @@ KNOWN_NAMES = Table("known_names", {"original_name": "STRING", "merchants": "BIG
 
 UNUSABLE_REPLIES = Table("unusable_replies", {**PROPOSALS.columns, "outcome": "STRING"})
 
+# A `request` is a digest of all that the model is told about a batch: names, labels and guidelines.
+SAVED_REVIEWS = Table("saved_reviews", {"request": "STRING", "reply": "STRING"})
+
 DROPPED_KEYWORDS = Table(
     "dropped_keywords",
     {
@@ -73,12 +79,33 @@ def generate_rules(
     pins: DataFrame,
     taxonomy: Taxonomy,
     guidelines: Sequence[str] = (),
+    resume: bool = False,
 ) -> Regeneration:
-    """Have a model draft and review rules for all stored merchants, then `regenerate_rules`."""
+    """Have a model draft and review rules for all stored merchants, then `regenerate_rules`.
+
+    The reviews are saved. With `resume`, a batch whose request got a usable review in the last run
+    is not asked about again, so a few failed calls do not cost a whole new run.
+    """
     merchants = existing_store(spark, store_location).read(MERCHANTS)
+    last_run = findings(spark, dictionary_location)
     with scratch_scope():
-        drafts = propose_rules(merchants, taxonomy, connect)
-        proposals = drafts.unionByName(review_rules(drafts, taxonomy, connect, guidelines))
+        prompts = build_prompts(batch_names(merchants), taxonomy)
+        digest = F.sha2(review_prompt(F.col("prompt"), taxonomy, guidelines), 256)
+        requests = materialize(prompts.withColumn("request", digest))
+        review_id = f"batch_id + {requests.count():d}L AS proposal_id"
+        expected = requests.selectExpr(review_id, "batch_id", "'review' AS stage", "request")
+
+        saved = expected.join(last_run.read(SAVED_REVIEWS).where(F.lit(resume)), "request")
+        usable = parse_proposals(saved, taxonomy).where("outcome = 'usable'")
+        reused = materialize(usable.select("batch_id", "reply"))
+        drafts = draft_rules(requests.join(reused, "batch_id", "anti"), connect)
+        fresh = review_rules(drafts, taxonomy, connect, guidelines).select("batch_id", "reply")
+        reviews = expected.join(reused.union(fresh), "batch_id")
+
+        notes = last_run.begin()
+        notes.replace(SAVED_REVIEWS, reviews)
+        notes.commit()
+        proposals = drafts.unionByName(reviews.drop("request"))
         return regenerate_rules(
             spark, store_location, dictionary_location, proposals, pins, taxonomy
         )
