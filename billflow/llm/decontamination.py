@@ -9,7 +9,7 @@ in lower case, so changes of case, punctuation and spacing hide nothing.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +38,10 @@ _FEWEST_SEEDS = 3
 _MOST_ITEMS_PER_SEED = 16
 # In a smaller corpus, chance matches are too few to matter, so it counts as this large.
 _FEWEST_CORPUS_WORDS = 10_000_000
-# The size of the filter that keeps most words and n-grams of the corpus from being shuffled.
+# The Bloom filter that keeps most words and n-grams of the corpus from being shuffled. With three
+# million members, it lets one in 18,000 of the others pass.
 _FILTER_BITS = 1 << 27
+_FILTER_PROBES = 4
 
 
 def find_contamination(
@@ -69,13 +71,13 @@ def find_contamination(
     items = _items(benchmark, seed_words)
     seeds = materialize(_seeds(items, docs, seed_words, max_seed_chance, min_copied_words))
     # An alignment that scores at all spans less than three times its item's words.
-    reach = 3 * items.selectExpr("coalesce(max(size(item_words)), 1)").first()[0]
-    passages = materialize(_seeded_passages(docs, seeds, seed_words, reach))
+    reaches = items.where("size(grams) > 0").groupBy("tier").agg(3 * F.max(F.size("item_words")))
+    passages = materialize(_seeded_passages(docs, seeds, seed_words, dict(reaches.collect())))
 
-    hits = passages.select("passage_no", F.explode("grams").alias("gram"))
-    candidates = lookup(hits, seeds, "gram", "inner").select("passage_no", "item_no").distinct()
+    hits = passages.select("passage_no", F.explode("seeds").alias("seed"))
+    candidates = lookup(hits, seeds, "seed", "inner").select("passage_no", "item_no").distinct()
     pairs = lookup(materialize(candidates), items.drop("grams"), "item_no", "inner").join(
-        passages.drop("grams"), "passage_no"
+        passages.drop("seeds"), "passage_no"
     )
     align = F.arrow_udf(_align_all, "score long, start long, end long")
     aligned = pairs.withColumn("found", align("item_words", "words")).select(
@@ -125,10 +127,11 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
 
 
 def _seeds(items: DataFrame, docs: DataFrame, n: int, max_chance: float, run: int) -> DataFrame:
-    """The distinct `gram` and `item_no` of the n-grams that are worth following up.
+    """The distinct `seed` and `item_no` of the n-grams that are worth following up.
 
     Those are the rare ones, each item's rarest, and the rarest of every `run` words in a row. A
-    run that is part of a template needs only one of its items, as it scores alike with all.
+    run that is part of a template needs only one of its items, as it scores alike with all. A
+    seed is the n-gram's hash XOR its item's tier, so it meets only passages cut for that tier.
     """
     grams = materialize(_gram_chances(items, docs, n))
     sharing = materialize(
@@ -153,14 +156,14 @@ def _seeds(items: DataFrame, docs: DataFrame, n: int, max_chance: float, run: in
     picked = F.array_contains("picks", F.col("gram"))
     stands_for_template = picked & (F.col("item_no") == F.col("first_sharer"))
     is_seed = F.when(templated, stands_for_template).otherwise(rare | picked) | (F.col("rank") == 1)
-    return ranked.where(is_seed).select("gram", "item_no").distinct()
+    return ranked.where(is_seed).selectExpr("gram ^ tier AS seed", "item_no").distinct()
 
 
 def _gram_chances(items: DataFrame, docs: DataFrame, n: int) -> DataFrame:
     """Each n-gram of an item whose words all occur in the corpus, with its `place` and `chance`."""
     placed = items.select(
-        "item_no", F.posexplode(F.arrays_zip("item_words", "grams")).alias("place", "at")
-    ).selectExpr("item_no", "place", "at.item_words AS word", "at.grams AS gram")
+        "item_no", "tier", F.posexplode(F.arrays_zip("item_words", "grams")).alias("place", "at")
+    ).selectExpr("item_no", "tier", "place", "at.item_words AS word", "at.grams AS gram")
     count = functools.partial(_count_words, wanted=_membership_filter(placed, "word"))
     counts = materialize(
         docs.select("text")
@@ -174,7 +177,7 @@ def _gram_chances(items: DataFrame, docs: DataFrame, n: int) -> DataFrame:
     chance = F.product(F.coalesce("uses", F.lit(0)) / total).over(own_words)
     return (
         lookup(placed, counts, "word")
-        .select("item_no", "place", "gram", chance.alias("chance"))
+        .select("item_no", "tier", "place", "gram", chance.alias("chance"))
         .where("gram IS NOT NULL AND chance > 0")
     )
 
@@ -184,7 +187,11 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _items(benchmark: DataFrame, n: int) -> DataFrame:
-    """The distinct items: `item_no`, lowest `item_id`, and hashes of `item_words` and `grams`."""
+    """The distinct items: `item_no`, lowest `item_id`, and hashes of `item_words` and `grams`.
+
+    Items of one `tier` are within a factor of two in length. Passages are cut for each tier, so a
+    few long items do not widen the passages that all the short ones are aligned with.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked_batches(batches):
@@ -201,14 +208,18 @@ def _items(benchmark: DataFrame, n: int) -> DataFrame:
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     schema = f"item_id {id_type}, item_words array<long>, grams array<long>"
-    return number_rows(distinct.mapInArrow(split, schema), ["item_id", "item_words"], "item_no")
+    items = number_rows(distinct.mapInArrow(split, schema), ["item_id", "item_words"], "item_no")
+    return items.withColumn("tier", F.length(F.bin(F.size("item_words"))))
 
 
 def _membership_filter(rows: DataFrame, column: str) -> Broadcast:
-    """A bit set of fixed size with the bit of every hash in `column` set, for `_may_hold`."""
-    bit = F.col(column).bitwiseAND(_FILTER_BITS - 1) + 1
-    pages = rows.groupBy(F.bitmap_bucket_number(bit)).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit))
+    """A Bloom filter of fixed size that holds every hash in `column`, for `_may_hold`."""
+    start, stride = F.col(column).bitwiseAND(_FILTER_BITS - 1), F.shiftright(column, 32)
+    probed = [(start + n * stride).bitwiseAND(_FILTER_BITS - 1) + 1 for n in range(_FILTER_PROBES)]
+    pages = (
+        rows.select(F.explode(F.array(probed)).alias("bit"))
+        .groupBy(F.bitmap_bucket_number("bit"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")))
     )
     bits = np.zeros(_FILTER_BITS // 8, np.uint8)
     for number, page in pages.collect():
@@ -217,8 +228,12 @@ def _membership_filter(rows: DataFrame, column: str) -> Broadcast:
 
 
 def _may_hold(members: Broadcast, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes & (_FILTER_BITS - 1)
-    return (members.value[bit >> 3] >> (bit & 7) & 1).astype(bool)
+    held = np.ones(len(hashes), bool)
+    for probe in range(_FILTER_PROBES):
+        left = np.flatnonzero(held)
+        bit = (hashes[left] + probe * (hashes[left] >> 32)) & (_FILTER_BITS - 1)
+        held[left] = members.value[bit >> 3] >> (bit & 7) & 1
+    return held
 
 
 def _count_words(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -229,39 +244,46 @@ def _count_words(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterat
         yield pa.record_batch({"word": words, "uses": uses})
 
 
-def _seeded_passages(docs: DataFrame, seeds: DataFrame, n: int, reach: int) -> DataFrame:
-    """The stretches of `reach` words that may hold a seed, with as many words on either side."""
-    members = _membership_filter(seeds, "gram")
+def _seeded_passages(
+    docs: DataFrame, seeds: DataFrame, n: int, reaches: Mapping[int, int]
+) -> DataFrame:
+    """For each tier, the stretches of its reach that may hold a seed, with as much on each side."""
+    members = _membership_filter(seeds, "seed")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked_batches(batches):
             words = _words(batch["text"])
             places, grams = ngram_hashes(words, n)
-            hit = _may_hold(members, grams)
-            places, grams = places[hit], grams[hit]
-            doc = np.searchsorted(words.bounds, places, "right") - 1
-            stretch = places - (places - words.bounds[doc]) % reach
-            bounds = np.flatnonzero(np.diff(stretch, prepend=-1, append=-1))
-            if not len(bounds):
-                continue
-            doc = doc[bounds[:-1]]
-            starts = np.maximum(places[bounds[:-1]] - reach, words.bounds[doc])
-            ends = np.minimum(places[bounds[1:] - 1] + reach, words.bounds[doc + 1])
-            yield pa.record_batch(
-                {
-                    "key": batch["key"].take(doc),
-                    "first_word": starts - words.bounds[doc],
-                    "words": pa.array([words.hashes[a:b] for a, b in zip(starts, ends)]),
-                    "grams": list_column(grams, bounds),
-                }
-            )
+            for tier, reach in reaches.items():
+                hit = _may_hold(members, grams ^ tier)
+                if hit.any():
+                    yield _passages(batch["key"], words, places[hit], grams[hit] ^ tier, reach)
 
     keyed = docs.select(document_key().alias("key"), "text")
     key_type = keyed.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, first_word long, words array<long>, grams array<long>"
+    schema = f"key {key_type}, first_word long, words array<long>, seeds array<long>"
     return keyed.mapInArrow(cut, schema).withColumn("passage_no", F.monotonically_increasing_id())
 
 
+def _passages(
+    keys: pa.Array, words: Words, places: np.ndarray, seeds: np.ndarray, reach: int
+) -> pa.RecordBatch:
+    doc = np.searchsorted(words.bounds, places, "right") - 1
+    stretch = places - (places - words.bounds[doc]) % reach
+    bounds = np.flatnonzero(np.diff(stretch, prepend=-1, append=-1))
+    doc = doc[bounds[:-1]]
+    starts = np.maximum(places[bounds[:-1]] - reach, words.bounds[doc])
+    ends = np.minimum(places[bounds[1:] - 1] + reach, words.bounds[doc + 1])
+    return pa.record_batch(
+        {
+            "key": keys.take(doc),
+            "first_word": starts - words.bounds[doc],
+            "words": pa.array([words.hashes[a:b] for a, b in zip(starts, ends)]),
+            "seeds": list_column(seeds, bounds),
+        }
+    )
+
+
 def _align_all(items: pa.Array, passages: pa.Array) -> pa.Array:
     found = [
         smith_waterman(item.values.to_numpy(), passage.values.to_numpy())

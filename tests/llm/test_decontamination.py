@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from billflow.llm import queries
+from billflow.llm import decontamination, queries
 from billflow.llm.decontamination import drop_contaminated, find_contamination, smith_waterman
 from tests.llm.corpora import documents, odd_rows, prose, sample, table
 
@@ -96,6 +96,30 @@ def test_every_exact_run_is_found_even_if_no_ngram_is_rare(spark):
     assert set(marked.select("doc_id", "contaminated").collect()) == {(12, False), (13, True)}
 
 
+def test_a_long_item_is_found_and_does_not_widen_the_passages_of_short_ones(spark, monkeypatch):
+    cut, made = decontamination._seeded_passages, []
+
+    def recording(*arguments):
+        made.append(cut(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(decontamination, "_seeded_passages", recording)
+    essay = prose(105, 3000, "go hi ju ko wa xe yo qu")
+    docs = documents(spark, [(1, inside([ITEM], before=5000)), (2, inside([essay]))])
+    marked = find_contamination(docs, benchmark(spark, [(1, ITEM), (2, essay)]))
+    found = marked.select("doc_id", "item_id", "start_word", "end_word").collect()
+    assert sorted(found) == [(1, 1, 5000, 5030), (2, 2, 40, 3040)]
+    assert max(len(row.words) for row in made[0].where("key.doc_id = 1").collect()) <= 9 * 30
+
+
+def test_the_filter_holds_a_large_benchmark_and_lets_few_other_ngrams_pass(spark):
+    hashes = spark.range(2_000_000).selectExpr("xxhash64(id) AS seed", "id % 2 = 0 AS is_member")
+    members = decontamination._membership_filter(hashes.where("is_member"), "seed")
+    seeds, is_member = map(np.asarray, hashes.toArrow().columns)
+    held = decontamination._may_hold(members, seeds)
+    assert held[is_member].all() and held[~is_member].sum() < 10
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, [])).count() == 1
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, ITEM)])).count() == 0
