@@ -29,6 +29,7 @@ from billflow.llm.text_arrays import (
     text_function,
 )
 from billflow.llm.window_network import WindowNetwork
+from billflow.operators.joins import lookup
 from billflow.workspace import materialize
 
 _CHUNKS_COUNTED_TOGETHER = 32
@@ -99,13 +100,11 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel | None = None) -
     encoded = materialize(_encode(docs, vocabulary))
     parameters = (model or _train(encoded, vocabulary, network, Training())).parameters
 
-    # Words outside the common ones are rare by definition, so this join has no hot key.
-    rare = (
-        encoded.select("row_no", F.explode("rare_words").alias("word"))
-        .join(vocabulary.counts.where("uses > 1"), "word")
-        .groupBy("row_no")
-        .agg(F.sum(F.log("uses")).alias("rare_part"))
-    )
+    words = encoded.select("row_no", F.explode("rare_words").alias("word"))
+    repeated = vocabulary.counts.where("uses > 1")
+    # A word that is rare in the training corpus can be a hot key only in other documents.
+    counted = lookup(words, repeated, "word", "inner") if model else words.join(repeated, "word")
+    rare = counted.groupBy("row_no").agg(F.sum(F.log("uses")).alias("rare_part"))
     in_window = text_function(
         lambda texts: pa.array(network.log_likelihoods(parameters, texts.to_pylist())), "double"
     )
