@@ -9,12 +9,13 @@ in lower case, so changes of case, punctuation and spacing hide nothing.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator, Mapping
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billflow.llm.frames import document_key, unwrap, wrap
@@ -34,8 +35,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 # An item keeps this many of its rarest n-grams as seeds, however common they are.
 _FEWEST_SEEDS = 3
-# An n-gram in more items than this is part of a template, and tells nothing about any of them.
-_MOST_ITEMS_PER_SEED = 16
+# A passage meets its items in tiles of this many, so that many items are shared out among tasks.
+_ITEMS_PER_TILE = 1024
 # In a smaller corpus, chance matches are too few to matter, so it counts as this large.
 _FEWEST_CORPUS_WORDS = 10_000_000
 # The Bloom filter that keeps most words and n-grams of the corpus from being shuffled. With three
@@ -63,7 +64,8 @@ def find_contamination(
     An n-gram of `seed_words` words is rare if the frequencies of its words in the whole corpus
     give it at most `max_seed_chance` per position. Unlike the n-gram's own count, that hardly
     grows when an item has leaked into thousands of documents. However common its words are, an
-    exact copy of a whole item, or of `min_copied_words` words of one, is always found.
+    exact copy of a whole item, or of `min_copied_words` words of one, is always found. A rare
+    n-gram is a seed for every item that holds it, however many do.
 
     Null and empty texts are clean. An item that is null or shorter than a seed matches nothing.
     Repeated rows stay and get equal results, and a null `doc_id` or `item_id` is like any other.
@@ -74,25 +76,21 @@ def find_contamination(
     reaches = items.where("size(grams) > 0").groupBy("tier").agg(3 * F.max(F.size("item_words")))
     passages = materialize(_seeded_passages(docs, seeds, seed_words, dict(reaches.collect())))
 
-    hits = passages.select("passage_no", F.explode("seeds").alias("seed"))
-    candidates = lookup(hits, seeds, "seed", "inner").select("passage_no", "item_no").distinct()
-    pairs = lookup(materialize(candidates), items.drop("grams"), "item_no", "inner").join(
-        passages.drop("seeds"), "passage_no"
-    )
-    align = F.arrow_udf(_align_all, "score long, start long, end long")
-    aligned = pairs.withColumn("found", align("item_words", "words")).select(
-        "key",
-        "item_id",
-        "found.score",
-        (F.col("found.score") / (MATCH * F.size("item_words"))).alias("similarity"),
-        (F.col("first_word") + F.col("found.start")).alias("start_word"),
-        (F.col("first_word") + F.col("found.end")).alias("end_word"),
-    )
+    def is_copy(score: Column | int, length: Column | int) -> Column | bool:
+        return (score / (MATCH * length) >= min_similarity) | (score >= MATCH * min_copied_words)
 
-    copied = (F.col("similarity") >= min_similarity) | (F.col("score") >= MATCH * min_copied_words)
+    distinct = materialize(passages.select("passage", "words", "seeds").dropDuplicates(["passage"]))
+    aligned = _alignments(_candidates(distinct, seeds), distinct, items, is_copy)
     details = ("item_id", "score", "similarity", "start_word", "end_word")
-    best = F.min(F.when(copied, F.struct((-F.col("score")).alias("rank"), *details))).alias("best")
-    leaks = materialize(aligned.groupBy("key").agg(best).where("best IS NOT NULL"))
+    ranked = F.struct((-F.col("score")).alias("rank"), *details)
+    best = F.min(F.when(F.col("copied"), ranked)).alias("best")
+    copies = materialize(aligned.groupBy("passage").agg(best).where("best IS NOT NULL"))
+    placed = (
+        lookup(passages.select("key", "first_word", "passage"), copies, "passage", "inner")
+        .select("key", "first_word", "best.*")
+        .withColumns({end: F.col("first_word") + F.col(end) for end in ("start_word", "end_word")})
+    )
+    leaks = materialize(placed.groupBy("key").agg(F.min(ranked).alias("best")))
     marked = wrap(docs, key=document_key()).join(leaks, "key", "left")
     marked = marked.select("*", F.col("best").isNotNull().alias("contaminated"), "best.*")
     return unwrap(marked, "contaminated", *details)
@@ -129,18 +127,13 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
 def _seeds(items: DataFrame, docs: DataFrame, n: int, max_chance: float, run: int) -> DataFrame:
     """The distinct `seed` and `item_no` of the n-grams that are worth following up.
 
-    Those are the rare ones, each item's rarest, and the rarest of every `run` words in a row. A
-    run that is part of a template needs only one of its items, as it scores alike with all. A
-    seed is the n-gram's hash XOR its item's tier, so it meets only passages cut for that tier.
+    Those are the rare ones, each item's rarest and least shared, and the rarest of every `run`
+    words in a row. A seed is the n-gram's hash XOR its item's tier, so it meets only passages cut
+    for that tier.
     """
     grams = materialize(_gram_chances(items, docs, n))
-    sharing = materialize(
-        grams.groupBy("gram").agg(
-            F.count_distinct("item_no").alias("sharers"), F.min("item_no").alias("first_sharer")
-        )
-    )
-    templated = F.col("sharers") > _MOST_ITEMS_PER_SEED
-    rarity = F.struct(F.when(templated, F.col("sharers")), "chance", "gram")
+    sharing = materialize(grams.groupBy("gram").agg(F.count_distinct("item_no").alias("sharers")))
+    rarity = F.struct("chance", "gram")
     in_item = Window.partitionBy("item_no")
     further = max(run - n, 0)
     run_from_here = in_item.orderBy("place").rangeBetween(0, further)
@@ -149,13 +142,12 @@ def _seeds(items: DataFrame, docs: DataFrame, n: int, max_chance: float, run: in
     ranked = (
         lookup(grams, sharing, "gram")
         .withColumn("rank", F.dense_rank().over(in_item.orderBy(rarity)))
+        .withColumn("own_rank", F.dense_rank().over(in_item.orderBy("sharers", rarity)))
         .withColumn("pick", F.when(is_whole_run, F.min(rarity).over(run_from_here)["gram"]))
         .withColumn("picks", F.collect_list("pick").over(runs_through_here))
     )
-    rare = (F.col("chance") <= max_chance) | (F.col("rank") <= _FEWEST_SEEDS)
-    picked = F.array_contains("picks", F.col("gram"))
-    stands_for_template = picked & (F.col("item_no") == F.col("first_sharer"))
-    is_seed = F.when(templated, stands_for_template).otherwise(rare | picked) | (F.col("rank") == 1)
+    rare = (F.col("chance") <= max_chance) | (F.least("rank", "own_rank") <= _FEWEST_SEEDS)
+    is_seed = rare | F.array_contains("picks", F.col("gram"))
     return ranked.where(is_seed).selectExpr("gram ^ tier AS seed", "item_no").distinct()
 
 
@@ -247,7 +239,10 @@ def _count_words(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterat
 def _seeded_passages(
     docs: DataFrame, seeds: DataFrame, n: int, reaches: Mapping[int, int]
 ) -> DataFrame:
-    """For each tier, the stretches of its reach that may hold a seed, with as much on each side."""
+    """For each tier, the stretches of its reach that may hold a seed, with as much on each side.
+
+    Those with equal words and seeds have the same `passage`, a hash of 128 bits.
+    """
     members = _membership_filter(seeds, "seed")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,7 +257,8 @@ def _seeded_passages(
     keyed = docs.select(document_key().alias("key"), "text")
     key_type = keyed.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, first_word long, words array<long>, seeds array<long>"
-    return keyed.mapInArrow(cut, schema).withColumn("passage_no", F.monotonically_increasing_id())
+    passage = F.struct(F.xxhash64("words").alias("high"), F.xxhash64("seeds", "words").alias("low"))
+    return keyed.mapInArrow(cut, schema).withColumn("passage", passage)
 
 
 def _passages(
@@ -284,10 +280,80 @@ def _passages(
     )
 
 
-def _align_all(items: pa.Array, passages: pa.Array) -> pa.Array:
-    found = [
-        smith_waterman(item.values.to_numpy(), passage.values.to_numpy())
-        for item, passage in zip(items, passages)
-    ]
-    columns = np.array(found, np.int64).reshape(-1, 3).T
-    return pa.StructArray.from_arrays(list(columns), ["score", "start", "end"])
+def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """For each `passage`, by `tile`, all the `item_nos` that have a seed in common with it.
+
+    Seeds of the same items form a `family`, so a passage meets the items that share a text once,
+    not once per seed of that text. Families with equal hashes would only add candidates.
+    """
+    family = F.bit_xor(F.xxhash64("item_no")).alias("family")
+    families = materialize(seeds.groupBy("seed").agg(family))
+    members = materialize(lookup(seeds, families, "seed", "inner").drop("seed").distinct())
+    hits = passages.select("passage", F.explode("seeds").alias("seed"))
+    met = materialize(lookup(hits, families, "seed", "inner").drop("seed").distinct())
+    pairs = lookup(met, members, "family", "inner")
+    tiles = pairs.groupBy("passage", F.expr(f"item_no DIV {_ITEMS_PER_TILE}").alias("tile"))
+    return materialize(tiles.agg(F.collect_set("item_no").alias("item_nos")))
+
+
+def _alignments(
+    tiles: DataFrame, passages: DataFrame, items: DataFrame, is_copy: Callable
+) -> DataFrame:
+    """Whether each candidate is `copied`, and if so its score and its place in the passage."""
+
+    def align(item_words: pa.Array, passage_words: pa.Array) -> pa.Array:
+        found = []
+        for passage, pairs in itertools.groupby(zip(item_words, passage_words), lambda p: p[1]):
+            own = (item.values.to_numpy() for item, _ in pairs)
+            found += _align_items(own, passage.values.to_numpy(), is_copy)
+        columns = np.array(found, np.int64).reshape(-1, 3).T
+        return pa.StructArray.from_arrays(list(columns), ["score", "start", "end"])
+
+    # Tiles are few bytes but much work, so their partitions must not be merged by size.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (
+        lookup(tiles, passages.drop("seeds"), "passage", "inner")
+        .repartition(tasks, "passage", "tile")
+        .select("passage", "words", F.explode("item_nos").alias("item_no"))
+    )
+    found = F.arrow_udf(align, "score long, start long, end long")("item_words", "words")
+    score, length = F.col("found.score"), F.size("item_words")
+    return (
+        lookup(pairs, items.drop("grams"), "item_no", "inner")
+        .withColumn("found", found)
+        .select(
+            "passage",
+            "item_id",
+            score,
+            is_copy(score, length).alias("copied"),
+            (score / (MATCH * length)).alias("similarity"),
+            F.col("found.start").alias("start_word"),
+            F.col("found.end").alias("end_word"),
+        )
+    )
+
+
+def _align_items(
+    items: Iterable[np.ndarray], passage: np.ndarray, is_copy: Callable
+) -> Iterator[tuple[int, int, int]]:
+    """`smith_waterman` of each item with one passage, or zeros if it cannot score as a copy.
+
+    No alignment beats the item's best stretch with every word matched that the passage has. Words
+    that it lacks all act alike, and add nothing at either end, so items that differ only in those
+    are aligned once.
+    """
+    vocabulary, coded = np.unique(passage, return_inverse=True)
+    known = {}
+    for item in items:
+        codes = vocabulary.searchsorted(item)
+        present = vocabulary.take(codes, mode="clip") == item
+        totals = np.where(present, MATCH, max(MISMATCH, GAP)).cumsum()
+        ceiling = int((totals - np.minimum.accumulate(np.minimum(totals, 0))).max())
+        if not ceiling or not is_copy(ceiling, len(item)):
+            yield 0, 0, 0
+            continue
+        first, last = np.flatnonzero(present)[[0, -1]]
+        shared = np.where(present, codes, -1)[first : last + 1]
+        if (key := shared.tobytes()) not in known:
+            known[key] = smith_waterman(shared, coded)
+        yield known[key]

@@ -82,6 +82,40 @@ def test_an_item_in_most_documents_and_items_of_one_template_are_still_found(spa
     assert [(row.doc_id, row.Score) for row in kept.collect()] == [(-1, "Score")]
 
 
+def test_edited_copies_of_a_text_that_many_items_share_are_found(spark, any_size):
+    items, rows, expected = [], [], []
+    for sharers in (16, 17, 1500):
+        stem, first = prose(sharers, 30).split(), 10_000 * sharers
+        items += [(n, " ".join([*stem, f"a{n} b{n} c{n}"])) for n in range(first, first + sharers)]
+        # Each copy keeps another n-gram of the stem, and ends in one word of the last item.
+        last = first + sharers - 1
+        for kept in range(len(stem) - 2):
+            changed = {*range(kept - 1, -1, -3), *range(kept + 3, len(stem), 3)}
+            copy = [*("other" if i in changed else w for i, w in enumerate(stem)), f"a{last}"]
+            scores = {n: plain_score([*stem, f"a{n}"], copy) for n in (first, last)}
+            best = max(scores, key=scores.get)
+            rows.append((first + kept, " ".join(copy)))
+            expected.append((first + kept, best, scores[best]))
+    marked = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert sorted(marked.select("doc_id", "item_id", "score").collect()) == expected
+
+
+def test_equal_passages_keep_their_own_places(spark):
+    rows = [(before, " ".join(["filler"] * before + [ITEM])) for before in (180, 270, 900)]
+    marked = find_contamination(documents(spark, rows), benchmark(spark, [(1, ITEM)]))
+    found = marked.select("doc_id", "start_word", "end_word").collect()
+    assert sorted(found) == [(before, before, before + 30) for before, _ in rows]
+
+
+@given(st.lists(st.lists(st.integers(0, 6), min_size=1, max_size=14)), WORDS, st.integers(1, 12))
+def test_aligning_items_together_changes_no_copy(items, passage, least):
+    items, passage = list(map(np.array, items)), np.array([0, *passage])
+    together = decontamination._align_items(items, passage, lambda score, _: score >= least)
+    for item, found in zip(items, together, strict=True):
+        alone = smith_waterman(item, passage)
+        assert found == alone or (found == (0, 0, 0) and alone[0] < least)
+
+
 def test_every_exact_run_is_found_even_if_no_ngram_is_rare(spark):
     template = prose(104, 20)
     items = [(0, LONG_ITEM), *((n, f"{template} {prose(n, 30)}") for n in range(1, 30))]
