@@ -47,11 +47,13 @@ SHAPES = (
     Shape("hex", "[0-9a-f]{32,}"),
 )
 
-# Random windows of these classes have about 3.5, 3.9 and 4.25 bits per character.
+# Random windows of these classes have about 3.5, 3.9, 4.25, 3.9 and 4.05 bits per character.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 24, 3.1),
     CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 20, 3.7),
     CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 24, 4.1),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 20, 3.5),
+    CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 20, 3.8),
 )
 
 # Whole candidates that are harmless however high their entropy is.

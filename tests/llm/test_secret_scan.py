@@ -70,7 +70,7 @@ def test_spans_match_plain_regular_expressions(spark):
     assert len(found) == len(rows)
     for row in found:
         assert list(map(tuple, row.secrets)) == plain_spans(row.text), row.text
-    assert len({span.kind for row in found for span in row.secrets}) == 6
+    assert len({span.kind for row in found for span in row.secrets}) == 7
 
 
 def test_redaction_hides_the_spans_and_nothing_else(spark):
@@ -94,6 +94,21 @@ def test_a_window_finds_what_the_whole_string_would_hide(spark):
     assert found == [(2, "entropy_mixed", 2 + len(padded))]
 
 
+def test_bare_lower_case_and_short_mixed_tokens_are_redacted(spark):
+    # Random tokens, made up for the test.
+    lower, mixed = string.ascii_lowercase + string.digits, string.ascii_letters + string.digits
+    forms = [(lower, 20), (lower, 24), (lower, 32), (lower, 40), (mixed, 20), (mixed, 22)]
+    rng = random.Random(2)
+    rows = [
+        (form, f"use {''.join(rng.choices(alphabet, k=length))} here")
+        for form, (alphabet, length) in enumerate(forms)
+        for _ in range(300)
+    ]
+    redacted = redact_secrets(documents(spark, rows)).collect()
+    hidden = Counter(row.doc_id for row in redacted if row.text == "use [SECRET] here")
+    assert min(hidden[form] for form in range(len(forms))) >= 270, hidden
+
+
 def test_the_allow_list_spares_harmless_strings_but_no_known_shape(spark):
     harmless = [
         "docs/quick-brown-fox/jumps_over/v2",
