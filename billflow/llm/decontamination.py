@@ -67,6 +67,9 @@ def find_contamination(
     exact copy of a whole item, or of `min_copied_words` words of one, is always found. A rare
     n-gram is a seed for every item that holds it, however many do.
 
+    Frequencies are taken over at least ten million words, since in a tiny corpus no word would be
+    rare. That only adds seeds.
+
     Null and empty texts are clean. An item that is null or shorter than a seed matches nothing.
     Repeated rows stay and get equal results, and a null `doc_id` or `item_id` is like any other.
     """

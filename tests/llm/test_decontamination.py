@@ -100,6 +100,17 @@ def test_edited_copies_of_a_text_that_many_items_share_are_found(spark, any_size
     assert sorted(marked.select("doc_id", "item_id", "score").collect()) == expected
 
 
+def test_edited_copies_are_found_without_the_floor_on_the_corpus_size(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_FEWEST_CORPUS_WORDS", 1)
+    words, rows = ITEM.split(), [(-1, prose(106, 100_000))]
+    # Edits made up for the test: each copy keeps just one n-gram of the item.
+    for kept in range(len(words) - 2):
+        changed = {*range(kept - 1, -1, -3), *range(kept + 3, len(words), 3)}
+        rows.append((kept, " ".join("other" if i in changed else w for i, w in enumerate(words))))
+    clean = drop_contaminated(documents(spark, rows), benchmark(spark, [(1, ITEM)]))
+    assert [row.doc_id for row in clean.collect()] == [-1]
+
+
 def test_equal_passages_keep_their_own_places(spark):
     rows = [(before, " ".join(["filler"] * before + [ITEM])) for before in (180, 270, 900)]
     marked = find_contamination(documents(spark, rows), benchmark(spark, [(1, ITEM)]))
