@@ -18,7 +18,10 @@ class FileEntry(NamedTuple):
 
 
 class Location:
-    """A file or folder that Spark can reach. Table data never passes through this class."""
+    """A file or folder that Spark can reach.
+
+    Only `write_files` moves bulk data, through a fixed buffer in the application's own JVM.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
