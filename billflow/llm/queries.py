@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billflow.llm.bpe import Codec, decode_ids, encode_texts
 from billflow.llm.decontamination import find_contamination
 from billflow.llm.language_id import identify_language, learn_profiles
 from billflow.llm.packing import pack_pieces
@@ -42,9 +43,9 @@ def busy(docs: DataFrame) -> DataFrame:
     return spread(docs, core_megabytes=4)
 
 
-def tokenizer_file() -> str:
-    """The vocabulary of the training sequences, in the folder that `TOKENIZER_DIR` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that `TOKENIZER_DIR` names; by default that of the sequences."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +160,17 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of the text they decode to."""
+    codec = Codec(tokenizer_file("word_bpe_49k.json"))
+    return decode_ids(encode_texts(_documents(spark, data_dir), codec), codec).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return busy(read(spark, data_dir, "documents"))
 
