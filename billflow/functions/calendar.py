@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 NIGHT_STARTS = 22
 NIGHT_ENDS = 4
 
+# Stands for the month of a record that has no valid time.
+UNDATED = "undated"
+
 
 def day_of(time: str) -> Column:
     return F.expr(f"CAST({time} AS DATE)")

@@ -6,7 +6,7 @@ import functools
 import re
 import unicodedata
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The characters with the Unicode White_Space property.
@@ -15,6 +15,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+NAME_KEY = "name_key"
+
 _ACCENTS = "".join(map(chr, range(0x0300, 0x0370)))
 _STROKED = "LATIN SMALL LETTER (.) WITH (?:STROKE|MIDDLE DOT)"
 
@@ -49,6 +51,11 @@ def name_key(name: Column | str) -> Column:
     return F.translate(folded, accented + _ACCENTS, plain)
 
 
+def with_name_key(rows: DataFrame, name: str) -> DataFrame:
+    """Add the `name_key` of the column `name`, unless the rows carry it already."""
+    return rows if NAME_KEY in rows.columns else rows.withColumn(NAME_KEY, name_key(name))
+
+
 def fragments(text: str, shortest: int, longest: int) -> Column:
     """The distinct runs of `shortest` to `longest` adjacent code points in the named column."""
     runs = ", ".join(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billflow.functions.text import name_key
+from billflow.functions.text import NAME_KEY, with_name_key
 from billflow.operators.dimensions import resolve_category
 from billflow.operators.joins import lookup
 
@@ -28,10 +28,9 @@ def refused_fixes(fixes: DataFrame, categories: DataFrame) -> DataFrame:
 
 def correct_merchants(merchants: DataFrame, fixes: DataFrame, categories: DataFrame) -> DataFrame:
     """Apply the `merchant` fixes. Names compare ignoring case and accents."""
-    key = name_key("original_name")
     accepted = _accepted(fixes.where("original_name IS NOT NULL"), "merchant", categories)
-    winners = _winners(accepted.withColumn("name_key", key), "name_key", "fix")
-    reached = lookup(merchants.withColumn("name_key", key), winners, "name_key")
+    winners = _winners(with_name_key(accepted, "original_name"), NAME_KEY, "fix")
+    reached = lookup(with_name_key(merchants, "original_name"), winners, NAME_KEY)
     return _settle(reached, merchants, "fix")
 
 

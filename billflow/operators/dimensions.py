@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billflow.functions.text import name_key
+from billflow.functions.text import NAME_KEY, with_name_key
 from billflow.operators.joins import lookup
 from billflow.operators.ordering import highest_id, number_rows
 from billflow.operators.records import ARRIVAL, last_label
@@ -41,18 +41,9 @@ def resolve_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
 
 def resolve_merchant(rows: DataFrame, name: str, merchants: DataFrame) -> DataFrame:
     """Add the lowest `peer_id` whose name equals the `name` column, ignoring case and accents."""
-    ids = merchants.groupBy(name_key("original_name").alias("name_key")).agg(
-        F.expr("min(peer_id) AS peer_id")
-    )
-    keyed = rows.withColumn("name_key", name_key(name))
-    return keyed.join(ids, "name_key", "left").drop("name_key")
-
-
-def merchants_met_again(merchants: DataFrame, names: DataFrame) -> DataFrame:
-    """The stored merchants that any of the `spellings` refers to."""
-    keys = names.select(name_key("counterparty").alias("name_key")).distinct()
-    keyed = merchants.withColumn("name_key", name_key("original_name"))
-    return keyed.join(keys, "name_key", "semi").drop("name_key")
+    keyed = with_name_key(merchants, "original_name")
+    ids = keyed.groupBy(NAME_KEY).agg(F.expr("min(peer_id) AS peer_id"))
+    return with_name_key(rows, name).join(ids, NAME_KEY, "left").select(*rows.columns, "peer_id")
 
 
 def category_changes(rows: DataFrame, categories: DataFrame) -> DataFrame:
@@ -94,15 +85,16 @@ def upsert_merchants(merchants: DataFrame, names: DataFrame, after: int | None =
     are numbered in that order, after the id `after` or else the highest stored one.
     """
     after = highest_id(merchants, "peer_id") if after is None else after
-    stored = merchants.select(name_key("original_name").alias("name_key")).distinct()
+    stored = with_name_key(merchants, "original_name").select(NAME_KEY).distinct()
     unknown = (
-        names.groupBy(name_key("counterparty").alias("name_key"))
+        with_name_key(names, "counterparty")
+        .groupBy(NAME_KEY)
         .agg(F.expr("min(struct(first_seen, counterparty AS original_name)) AS first"))
-        .join(stored, "name_key", "anti")
-        .select("first.*")
+        .join(stored, NAME_KEY, "anti")
+        .select(NAME_KEY, "first.*")
     )
     added = number_rows(unknown, ["first_seen"], "peer_id", after)
-    return _stored_and_new(merchants, added.drop("first_seen"))
+    return _stored_and_new(merchants, added).select(*merchants.columns, "is_new")
 
 
 def _stored_and_new(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -113,11 +105,10 @@ def _stored_and_new(stored: DataFrame, added: DataFrame) -> DataFrame:
 
 def assign_merchant_category(merchants: DataFrame, labelled_names: DataFrame) -> DataFrame:
     """Add to each merchant `main_cat`: the last label that any spelling of its name was given."""
-    labels = labelled_names.groupBy(name_key("counterparty").alias("name_key")).agg(
-        last_label("last_seen")
-    )
-    keyed = merchants.withColumn("name_key", name_key("original_name"))
-    return keyed.join(labels, "name_key", "left").drop("name_key")
+    spelled = with_name_key(labelled_names, "counterparty")
+    labels = spelled.groupBy(NAME_KEY).agg(last_label("last_seen"))
+    keyed = with_name_key(merchants, "original_name")
+    return keyed.join(labels, NAME_KEY, "left").select(*merchants.columns, "main_cat")
 
 
 def distinct_merchants(merchants: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billflow.session import KEYS_PER_FILTER
@@ -14,13 +15,17 @@ from billflow.workspace import estimated_bytes, id_columns
 _COUNTERS_PER_SHARE = 16
 SMALLEST_SKETCHED_SHARE = _COUNTERS_PER_SHARE / 1_000_000
 
-_MOST_LISTED_KEYS = 2000
+# A scan's filter lists at most this many keys. Parquet tries each on every row group.
+MOST_LISTED_KEYS = 2000
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def frequent_keys(rows: DataFrame, key: str, share: float) -> Column | None:
@@ -77,9 +82,18 @@ def narrowed(scan: DataFrame, keys: DataFrame) -> DataFrame:
     if fits_broadcast(scan):
         return scan
     (key,) = keys.columns
-    found = sorted(value for (value,) in keys.dropna().take(_MOST_LISTED_KEYS + 1))
-    if len(found) > _MOST_LISTED_KEYS:
-        return scan
-    values = [f"string(X'{v.encode().hex()}')" if isinstance(v, str) else f"{v:d}L" for v in found]
-    lists = (values[n : n + KEYS_PER_FILTER] for n in range(0, len(values), KEYS_PER_FILTER))
-    return scan.where(" OR ".join(f"{key} IN ({', '.join(some)})" for some in lists) or "false")
+    found = [value for (value,) in keys.dropna().take(MOST_LISTED_KEYS + 1)]
+    return scan if len(found) > MOST_LISTED_KEYS else scan.where(is_among(key, found))
+
+
+def is_among(key: str, values: Iterable[str | int]) -> str:
+    """SQL for `key IN values`, in lists that are short enough to reach Parquet value by value."""
+    listed = [_literal(value) for value in sorted(values)]
+    lists = (listed[n : n + KEYS_PER_FILTER] for n in range(0, len(listed), KEYS_PER_FILTER))
+    return " OR ".join(f"{key} IN ({', '.join(some)})" for some in lists) or "false"
+
+
+def _literal(value: str | int) -> str:
+    if isinstance(value, int):
+        return f"{value}L"
+    return f"'{value}'" if value.isalnum() else f"string(X'{value.encode().hex()}')"

@@ -60,8 +60,11 @@ def conform_transactions(bill: DataFrame, masked: bool = False) -> DataFrame:
 
     Adds `trade_time`, `amount` and `direction`, replaces `trans_no` by `trans_hash`, and turns
     null text into empty text. `verdict` is the first that applies of blank, bad_amount, bad_time,
-    no_number, too_long and valid. Pass `masked` if `trans_no` already holds masks.
+    no_number, too_long and valid. Pass `masked` if `trans_no` already holds masks. Records that
+    have `trans_hash` in its place, as after `mask_bill`, are never masked again.
     """
+    if "trans_no" not in bill.columns:
+        bill, masked = bill.withColumnRenamed("trans_hash", "trans_no"), True
     number = F.col("trans_no")
     key = F.when(number != "", transaction_key(number)) if masked else mask_identifier(number)
     typed = bill.withColumns(
@@ -150,5 +153,9 @@ def last_label(order: str = ARRIVAL) -> Column:
 def collapse_transactions(
     labelled: DataFrame, columns: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per transaction, with its first record's values and its records' last label."""
-    return first_record(labelled, [*within, "trans_hash"], columns, last_label())
+    """One row per transaction, with its first record's values and its records' last label.
+
+    `label_file_id` is the statement that gave that label.
+    """
+    giver = F.expr(f"max(IF(main_cat IS NULL, NULL, {ARRIVAL})).file_id AS label_file_id")
+    return first_record(labelled, [*within, "trans_hash"], columns, last_label(), giver)

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 
 from billflow.functions.calendar import month_of
 from billflow.functions.money import IS_EXPENSE, total
+from billflow.functions.text import NAME_KEY, with_name_key
 from billflow.operators.classify import Classifier, classify_merchants
 from billflow.operators.dimensions import (
     assign_merchant_category,
     category_changes,
     join_categories,
-    merchants_met_again,
     resolve_category,
     resolve_merchant,
     spellings,
     upsert_categories,
     upsert_merchants,
 )
-from billflow.operators.facts import append_new_transactions, assign_transaction_category
+from billflow.operators.facts import append_new_transactions
 from billflow.operators.joins import lookup, narrowed
 from billflow.operators.records import (
     INPUT_ORDER,
@@ -47,8 +47,8 @@ from billflow.schemas import (
     UNDO_LOG,
     Table,
 )
-from billflow.sources.store import Change, Store, months_of
-from billflow.workspace import materialize, run_together, scratch_scope, spread
+from billflow.sources.store import Change, Store
+from billflow.workspace import materialize, measure, run_together, scratch_scope, spread
 
 FACT_FIELDS = ("trade_time", "trade_type", "amount", "direction", "payment_method", "status")
 
@@ -147,6 +147,13 @@ def merge_records(
     return new_facts
 
 
+def find_transactions(store: Store, transactions: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The stored ones among distinct `transactions`, with their `trans_id`, and their months."""
+    keys = store.find(FACT_KEYS, transactions).withColumn("trade_month", month_of("trade_time"))
+    known, seen = measure(keys, months="collect_set(trade_month)")
+    return known.select("trans_id", *transactions.columns), seen["months"]
+
+
 def with_origin(new_facts: DataFrame) -> DataFrame:
     """Name the record that supplied each new fact the way the fact table does."""
     return new_facts.withColumnsRenamed({"file_id": "first_file_id", "row_no": "first_row_no"})
@@ -165,13 +172,11 @@ def _resolve_names(
     valid: DataFrame, store: Store, classifier: Classifier
 ) -> tuple[DataFrame, DataFrame]:
     """Each spelling with its `main_cat` and `peer_id`, and the old and new merchants concerned."""
-    names, highest = run_together(
-        store.spark, lambda: materialize(spellings(valid)), store.highest_ids
-    )
+    names = materialize(with_name_key(spellings(valid), "counterparty"))
 
     def merchants_concerned() -> DataFrame:
-        stored = materialize(merchants_met_again(store.read(MERCHANTS), names))
-        return upsert_merchants(stored, names, highest.peer_id)
+        stored = materialize(store.find(MERCHANTS, names.select(NAME_KEY).distinct()))
+        return upsert_merchants(stored, names, store.highest_ids().peer_id)
 
     labelled, merchants = run_together(
         store.spark, lambda: classify_merchants(names, classifier), merchants_concerned
@@ -196,18 +201,18 @@ def _write_dimensions(
 def _split_transactions(labelled: DataFrame, store: Store) -> list[DataFrame]:
     """The stored facts that the records give a label, and the unseen transactions with their ids.
 
-    The sorted table of keys tells which transactions are stored, and in which months. Of the facts
-    themselves, only those months are opened.
+    The table of keys tells which transactions are stored, and under which ids and months. Only
+    those are then looked up among the facts.
     """
     notes = [field for field in NOTE_FIELDS if field in labelled.columns]
     transactions = materialize(collapse_transactions(labelled, ["peer_id", *FACT_FIELDS, *notes]))
-    keys = narrowed(store.read(FACT_KEYS), transactions.select("trans_hash"))
-    known = materialize(assign_transaction_category(keys, transactions))
+    labels = ("main_cat", "label_file_id")
+    known, months = find_transactions(store, transactions.select("trans_hash", *labels))
 
     def with_stored_category() -> DataFrame:
-        given = known.where("main_cat IS NOT NULL")
-        facts = narrowed(store.read(FACTS, months_of(given)), given.select("trans_id"))
-        return materialize(facts.select("trans_id", "category_id").join(given, "trans_id"))
+        given = known.where("main_cat IS NOT NULL").select("trans_id", *labels)
+        facts = store.find(FACTS, given, months)
+        return materialize(facts.select("trans_id", "trade_time", "category_id", *labels))
 
     def unseen() -> DataFrame:
         return append_new_transactions(transactions, known, store.highest_ids().trans_id)
@@ -226,17 +231,16 @@ def _restated_months(
     events = new_facts.selectExpr(*values, "'new' AS event").unionByName(
         relabelled.selectExpr("trade_time", "'relabelled' AS event"), allowMissingColumns=True
     )
-    stored = store.read(FACTS, months_of(events)).selectExpr(*values, "'stored' AS event")
     return (
-        events.union(stored)
-        .groupBy(month_of("trade_time").alias("trade_month"))
+        events.groupBy(month_of("trade_time").alias("trade_month"))
         .agg(
             F.expr("count_if(event = 'new') AS new_facts"),
-            total(where=f"event = 'new' AND {IS_EXPENSE}").alias("new_expense"),
+            total(where=IS_EXPENSE).alias("new_expense"),
             F.expr("count_if(event = 'relabelled') AS relabelled"),
-            F.expr("count_if(event != 'relabelled') AS facts_after"),
-            total(where=IS_EXPENSE).alias("expense_after"),
         )
+        .join(store.monthly_totals(), "trade_month", "left")
+        .withColumn("facts_after", F.expr("coalesce(facts, 0) + new_facts"))
+        .withColumn("expense_after", F.expr("coalesce(expense, 0) + new_expense"))
     )
 
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billflow.functions.text import name_key
+from billflow.functions.text import NAME_KEY, with_name_key
 from billflow.operators.dimensions import resolve_category, resolve_merchant
 from billflow.operators.joins import lookup
 from billflow.operators.records import INPUT_ORDER, NOTE_FIELDS
-from billflow.plans.load import FACT_FIELDS
+from billflow.plans.load import FACT_FIELDS, find_transactions
 from billflow.schemas import (
     CATEGORIES,
+    CATEGORY_TRAIL,
     FACTS,
     LOAD_LOG,
     LOADED_RECORDS,
@@ -22,7 +24,7 @@ from billflow.schemas import (
     UNDO_LOG,
     Table,
 )
-from billflow.sources.store import Change, Store, existing_store, months_of
+from billflow.sources.store import Change, Store, existing_store
 from billflow.workspace import materialize, run_together, scratch_scope
 
 _LOAD_ORDER = ", ".join(["load_no", *INPUT_ORDER])
@@ -46,6 +48,8 @@ def withdraw_statements(spark: SparkSession, store_location: str, statements: Da
     that only they supplied goes. One that other records name too takes its values from the first
     of those and its label from the last, or else regains the category that it had before. Ids stay
     as they are, and withdrawing the same statements again changes nothing.
+
+    Only the folders that hold a row to be removed are rewritten. Everything else is an update.
     """
     store = store_with_history(spark, store_location)
     with scratch_scope():
@@ -62,11 +66,10 @@ def withdraw_statements(spark: SparkSession, store_location: str, statements: Da
         remaining = history.where("NOT withdrawn")
         _drop_unneeded_categories(change, remaining, facts_after, merchants_after)
 
-        outcome = F.expr("IF(withdrawn, 'withdrawn', outcome)")
-        log = store.read(LOAD_LOG).join(files, "file_id", "left").withColumn("outcome", outcome)
-        change.replace(LOAD_LOG, log)
-        change.replace(LOADED_RECORDS, remaining)
-        change.replace(QUARANTINE, lookup(store.read(QUARANTINE), files, "file_id", "anti"))
+        logged = store.read(LOAD_LOG).where("outcome != 'withdrawn'").join(files, "file_id", "semi")
+        change.update(LOAD_LOG, "outcome", logged.withColumn("outcome", F.lit("withdrawn")))
+        change.remove(LOADED_RECORDS, files)
+        change.remove(QUARANTINE, files)
         return change.commit()
 
 
@@ -95,8 +98,8 @@ def _affected(store: Store, history: DataFrame, key: str, values: Sequence[str])
             F.expr(f"max_by(main_cat, IF(withdrawn, NULL, {labelled_order})) AS main_cat"),
         )
     )
-    resolved = resolve_category(materialize(summary), store.read(CATEGORIES))
-    return resolved.withColumnRenamed("category_id", "label_id")
+    resolved = resolve_category(summary, store.read(CATEGORIES))
+    return materialize(resolved.withColumnRenamed("category_id", "label_id"))
 
 
 def _originals(store: Store, table: Table) -> DataFrame:
@@ -110,57 +113,61 @@ def _originals(store: Store, table: Table) -> DataFrame:
 
 
 def _affected_facts(store: Store, history: DataFrame) -> DataFrame:
+    known, months = find_transactions(store, _affected(store, history, "trans_hash", _SUPPLIED))
+    facts = store.find(FACTS, known.drop("trans_hash"), months)
     made_by_load = "first_file_id <=> opener.file_id AND first_row_no <=> opener.row_no"
-    return materialize(
-        store.read(FACTS)
-        .join(_affected(store, history, "trans_hash", _SUPPLIED), "trans_hash")
-        .join(_originals(store, FACTS), "trans_id", "left")
-        .withColumn("made_by_load", F.expr(made_by_load))
-        .withColumn("category_id", F.expr(_RESTORED_CATEGORY))
-    )
+    return _with_restored_category(store, FACTS, facts, made_by_load)
 
 
 def _affected_merchants(store: Store, history: DataFrame) -> DataFrame:
-    keyed = history.withColumn("name_key", name_key("counterparty"))
+    names = _affected(store, with_name_key(history, "counterparty"), NAME_KEY, ["counterparty"])
+    merchants = store.find(MERCHANTS, names)
+    return _with_restored_category(store, MERCHANTS, merchants, "original.existed <=> false")
+
+
+def _with_restored_category(
+    store: Store, table: Table, rows: DataFrame, made_by_load: str
+) -> DataFrame:
     return materialize(
-        store.read(MERCHANTS)
-        .withColumn("name_key", name_key("original_name"))
-        .join(_affected(store, keyed, "name_key", ["counterparty"]), "name_key")
-        .join(_originals(store, MERCHANTS), "peer_id", "left")
-        .withColumn("made_by_load", F.expr("original.existed <=> false"))
+        rows.join(_originals(store, table), table.key, "left")
+        .selectExpr("*", f"{made_by_load} AS made_by_load", "category_id AS stored_id")
         .withColumn("category_id", F.expr(_RESTORED_CATEGORY))
     )
 
 
 def _restore_facts(change: Change, affected: DataFrame) -> DataFrame:
-    """Rewrite the months of the affected facts, and return all facts as they will stand."""
-    store, orphaned = change.store, "made_by_load AND opener.withdrawn"
+    """Remove, resupply or relabel the affected facts, and return all facts as they will stand."""
+    orphaned = "made_by_load AND opener.withdrawn"
     inherited = {name: F.col(f"heir.{name}") for name in _SUPPLIED}
     origin = {"first_file_id": F.col("heir.file_id"), "first_row_no": F.col("heir.row_no")}
-    resupplied = affected.where(f"{orphaned} AND heir IS NOT NULL").withColumns(inherited | origin)
-    resupplied = resolve_merchant(resupplied.drop("peer_id"), "counterparty", store.read(MERCHANTS))
-    others = affected.where(f"NOT ({orphaned})").select(*FACTS.columns)
-    restored = materialize(resupplied.select(*FACTS.columns).union(others))
-
-    def afterwards(months: Sequence[str] | None) -> DataFrame:
-        untouched = store.read(FACTS, months).join(affected.select("trans_id"), "trans_id", "anti")
-        return untouched.unionByName(restored)
-
-    months = months_of(affected.select("trade_time").union(restored.select("trade_time")))
-    change.replace_facts(months, afterwards(months))
-    return afterwards(None)
+    heirs = affected.where(f"{orphaned} AND heir IS NOT NULL").withColumns(inherited | origin)
+    heirs = with_name_key(heirs.drop("peer_id"), "counterparty")
+    merchants = change.store.find(MERCHANTS, heirs.select(NAME_KEY).distinct())
+    resupplied = resolve_merchant(heirs, "counterparty", merchants)
+    return _restore(change, FACTS, affected, orphaned, resupplied)
 
 
 def _restore_merchants(change: Change, affected: DataFrame, facts: DataFrame) -> DataFrame:
-    """Rewrite and return the merchants. One that a fact still refers to is never removed."""
+    """The same for the merchants. One that a fact still refers to is never removed."""
     unnamed = affected.where("made_by_load AND heir IS NULL").select("peer_id")
-    removed = unnamed.subtract(lookup(facts.select("peer_id"), unnamed, "peer_id", "semi"))
-    name = "coalesce(IF(made_by_load, heir.counterparty, NULL), original_name)"
-    restored = affected.join(removed, "peer_id", "anti").withColumn("original_name", F.expr(name))
-    untouched = change.store.read(MERCHANTS).join(affected.select("peer_id"), "peer_id", "anti")
-    merchants = materialize(untouched.unionByName(restored.select(*MERCHANTS.columns)))
-    change.replace(MERCHANTS, merchants)
-    return merchants
+    unused = unnamed.subtract(lookup(facts.select("peer_id"), unnamed, "peer_id", "semi"))
+    judged = materialize(affected.join(unused.selectExpr("*", "true AS unused"), "peer_id", "left"))
+    is_respelled = "(made_by_load AND heir.counterparty != original_name) IS TRUE"
+    respelled = judged.where(is_respelled).withColumn("original_name", F.col("heir.counterparty"))
+    return _restore(change, MERCHANTS, judged, f"unused IS TRUE OR {is_respelled}", respelled)
+
+
+def _restore(
+    change: Change, table: Table, affected: DataFrame, goes: str, returning: DataFrame
+) -> DataFrame:
+    """Remove the affected rows where `goes` holds, add those `returning`, and relabel the rest."""
+    staying, returning = affected.where(f"NOT ({goes})"), materialize(returning)
+    change.remove(table, affected.where(goes))
+    change.append(table, returning)
+    change.update(table, "category_id", staying.where("NOT category_id <=> stored_id"))
+    untouched = change.store.read(table).join(affected.select(table.key), table.key, "anti")
+    after = (rows.select(*table.columns) for rows in (untouched, staying, returning))
+    return reduce(DataFrame.union, after)
 
 
 def _drop_unneeded_categories(
@@ -168,10 +175,11 @@ def _drop_unneeded_categories(
 ) -> None:
     """Remove the categories that a load made and that nothing refers to any longer."""
     categories = change.store.read(CATEGORIES)
-    used = facts.select("category_id").union(merchants.select("category_id")).distinct()
+    users = (facts, merchants, change.store.read(CATEGORY_TRAIL))
+    used = reduce(DataFrame.union, (rows.select("category_id") for rows in users)).distinct()
     unneeded = (
         categories.join(_originals(change.store, CATEGORIES), "category_id", "semi")
         .join(records.select("main_cat").distinct(), "main_cat", "anti")
         .join(used, "category_id", "anti")
     )
-    change.replace(CATEGORIES, categories.join(materialize(unneeded), "category_id", "anti"))
+    change.remove(CATEGORIES, unneeded)

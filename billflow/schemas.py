@@ -10,14 +10,14 @@ from dataclasses import dataclass
 class Table:
     """A table's name and its columns with their SQL types.
 
-    A store keeps a table `by_month` in a folder per month of `trade_time`. It sorts one `by_key`,
-    so that looking up a few keys reads only a few Parquet pages.
+    A store keeps a table `by_month` in a folder per month of `trade_time`. One that is
+    `bucketed_by` a column can be searched by that column without being read whole or shuffled.
     """
 
     name: str
     columns: Mapping[str, str]
     by_month: bool = False
-    by_key: bool = False
+    bucketed_by: str | None = None
 
     @property
     def key(self) -> str:
@@ -88,15 +88,17 @@ FACTS = Table(
     "fact_transactions",
     {"trans_id": "BIGINT", **_FACT_VALUES, "first_file_id": "BIGINT", "first_row_no": "BIGINT"},
     by_month=True,
+    bucketed_by="trans_id",
 )
 
 # What a load needs to recognise a transaction. The store keeps it in step with the facts.
 FACT_KEYS = Table(
     "fact_keys",
     {"trans_hash": "STRING", "trans_id": "BIGINT", "trade_time": "TIMESTAMP_NTZ"},
-    by_key=True,
+    bucketed_by="trans_hash",
 )
 
+# Loads find merchants by name, ignoring case and accents, so the store keeps that key with them.
 MERCHANTS = Table(
     "dim_merchants",
     {
@@ -105,6 +107,7 @@ MERCHANTS = Table(
         "refined_name": "STRING",
         "category_id": "BIGINT",
     },
+    bucketed_by="name_key",
 )
 
 CATEGORIES = Table(
@@ -265,6 +268,22 @@ UNDO_LOG = Table(
     },
 )
 
+# Each commit in which a fact came, went or changed its category, with the fix or the statement
+# that decided it. Only the row with which a fact comes is sure to have its hash.
+CATEGORY_TRAIL = Table(
+    "category_trail",
+    {
+        "trans_id": "BIGINT",
+        "trans_hash": "STRING",
+        "trade_time": "TIMESTAMP_NTZ",
+        "commit_no": "INT",
+        "category_id": "BIGINT",
+        "fix_id": "BIGINT",
+        "label_file_id": "BIGINT",
+        "is_removed": "BOOLEAN",
+    },
+)
+
 REFUSED_ENTRIES = Table("refused_entries", {**CURATED.columns, "outcome": "STRING"})
 
 REFUSED_FIXES = Table("refused_fixes", FIXES.columns)

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterable
 from contextlib import closing
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class FileEntry(NamedTuple):
-    """One version of a file."""
-
-    path: str
-    length: int
-    modified_millis: int
+def literal_path(path: str) -> str:
+    """The pattern that matches only this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 class Location:
@@ -43,20 +40,10 @@ class Location:
         """The names in a small folder."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def walk(self) -> Iterator[FileEntry]:
-        """Every file at or below this path, including those that Spark's readers pass over."""
-        folders = [self._path]
-        while folders:
-            for status in self._fs.listStatus(folders.pop()):
-                path = status.getPath()
-                if status.isDirectory():
-                    folders.append(path)
-                else:
-                    yield FileEntry(path.toString(), status.getLen(), status.getModificationTime())
-
-    def size(self) -> int:
-        """The bytes of all files at or below this path."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def length_and_time(self) -> tuple[int, int]:
+        """A file's bytes, and when it was last modified, in microseconds."""
+        status = self._fs.getFileStatus(self._path)
+        return status.getLen(), 1000 * status.getModificationTime()
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

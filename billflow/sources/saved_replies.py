@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from billflow.operators.classify import Model
-from billflow.operators.joins import narrowed
 from billflow.schemas import Table
 from billflow.sources.store import Store
 from billflow.workspace import materialize
 
-SAVED_REPLIES = Table("saved_replies", {"counterparty": "STRING", "reply": "STRING"}, by_key=True)
+SAVED_REPLIES = Table(
+    "saved_replies", {"counterparty": "STRING", "reply": "STRING"}, bucketed_by="counterparty"
+)
 
 
 def remembering(model: Model, location: str) -> Model:
@@ -22,8 +23,7 @@ def remembering(model: Model, location: str) -> Model:
 
     def answer(names: DataFrame) -> DataFrame:
         store = Store(names.sparkSession, location)
-        saved = narrowed(store.read(SAVED_REPLIES), names.select("counterparty"))
-        known = materialize(names.join(saved, "counterparty"))
+        known = materialize(store.find(SAVED_REPLIES, names))
         asked = materialize(model(names.join(known, "counterparty", "anti")))
         change = store.begin()
         change.append(SAVED_REPLIES, asked.where("reply IS NOT NULL"))

@@ -1,13 +1,13 @@
 """The store: Parquet tables that change together or not at all.
 
 Every write goes to a new folder. A commit publishes a short JSON list of the folders that make up
-each table, and readers follow the latest list, so an unfinished write is invisible and can simply
-be done again. Nothing is overwritten or removed. A store has one writer at a time; a second one
-fails at its commit.
+each table, and readers follow the latest list or an earlier one, so an unfinished write is
+invisible and can simply be done again. Nothing is overwritten or removed. A store has one writer
+at a time; a second one fails at its commit.
 
-Changing one column of a few rows does not rewrite their table. The new values are written by key
-and joined in on reading. A commit folds them into the months that they touch as soon as they are
-too many to broadcast, and merges a table's small folders, so reads do not slow down with age.
+Changing one column of a few rows does not rewrite their table. The new values are written by key,
+in the same months and buckets as their rows, and joined in on reading. A month is rewritten only
+once its updates have become a large share of it.
 """
 
 from __future__ import annotations
@@ -16,27 +16,50 @@ import copy
 import itertools
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billflow.functions.calendar import month_of
-from billflow.operators.joins import fits_broadcast
-from billflow.schemas import CATEGORIES, FACT_KEYS, FACTS, MERCHANTS, Table
+from billflow.functions.money import IS_EXPENSE, MONEY
+from billflow.operators.joins import broadcast_limit, lookup, narrowed
+from billflow.schemas import CATEGORIES, CATEGORY_TRAIL, FACT_KEYS, FACTS, MERCHANTS, Table
 from billflow.sources.editions import edition_path, latest_edition, publish_text
 from billflow.sources.filesystem import Location
+from billflow.sources.layout import (
+    WHOLE,
+    ListedKeys,
+    as_stored,
+    bucket_count,
+    listed_keys,
+    scan_folders,
+    stored_form,
+    stored_month,
+    write_folder,
+)
 from billflow.sources.tables import empty_table, read_parquet, table_path
-from billflow.workspace import run_together
+from billflow.workspace import estimated_bytes, materialize, run_together
 
 STAR_TABLES = (FACTS, MERCHANTS, CATEGORIES)
 
 MOST_FOLDERS = 16
 
+# A month is rewritten when it has this many updates per row, so an update costs at most four rows.
+FOLD_SHARE = 0.25
+
+_USUAL_ROW_BYTES = 64
+_MOST_HASHED_BYTES = 32 * 2**20
+
 _ATTACHED = "attached"
+_CENTS_SPENT = f"bigint(100 * coalesce(sum(amount) FILTER (WHERE {IS_EXPENSE}), 0)) AS cents"
+
+# By folder, the months that it holds and the number of rows in each.
+Folders = dict[str, dict[str, int]]
 
 
 class Star(NamedTuple):
@@ -58,82 +81,105 @@ class HighestIds(NamedTuple):
     peer_id: int = 0
     category_id: int = 0
 
-    def raised_by(self, tables: Sequence[DataFrame]) -> HighestIds:
-        used = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-        keys = [key for key in self._fields if key in used.columns]
-        found = used.selectExpr(*(f"greatest(max({k}), {getattr(self, k)}L) AS {k}" for k in keys))
-        return self._replace(**found.first().asDict())
-
 
 @dataclass
 class _Parts:
-    """Where a table's rows are: a path outside the store, own folders, and updates by column.
-
-    `outdated` gives for some of those places the months that a later folder holds anew.
-    """
+    """Where a table's rows are, and its updates by column. One folder may be an `attached` path."""
 
     definition: dict | None = None
+    buckets: int = 1
     attached: str | None = None
-    folders: list[str] = field(default_factory=list)
-    updates: dict[str, list[str]] = field(default_factory=dict)
-    outdated: dict[str, list[str]] = field(default_factory=dict)
-
-    def places(self) -> list[str]:
-        return [_ATTACHED, *self.folders, *itertools.chain(*self.updates.values())]
+    folders: Folders = field(default_factory=dict)
+    updates: dict[str, Folders] = field(default_factory=dict)
 
 
 class Store:
-    """The tables at `location` as of the latest commit at the time of opening."""
+    """The tables at `location` as of commit number `version`, by default the latest."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, version: int | None = None) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
         self.commits = f"{self.location}/_commits"
-        self.version = latest_edition(spark, self.commits)
-        listing = {"tables": {}, "batches": {}, "highest": HighestIds()._asdict()}
+        self.version = latest_edition(spark, self.commits) if version is None else version
+        listing = {"tables": {}, "batches": {}, "highest": {}, "cents_spent": {}}
         if self.version:
             commit = Location(spark, edition_path(self.commits, self.version))
+            if version and not commit.exists():
+                raise FileNotFoundError(f"the store at {location} has no commit {version}")
             listing = json.loads(commit.read_text())
         self.parts = {name: _Parts(**parts) for name, parts in listing["tables"].items()}
         self.last_batches: dict[str, int] = listing["batches"]
-        self._highest = listing.get("highest") and HighestIds(**listing["highest"])
+        self._highest = HighestIds(**listing["highest"])
+        self._cents_spent = Counter(listing["cents_spent"])
+        self._root = Location(spark, self.location).absolute
 
     def begin(self) -> Change:
         return Change(self)
 
+    def as_of(self, version: int) -> Store:
+        return Store(self.spark, self.location, version)
+
     def star(self) -> Star:
         return Star(*(self.read(table) for table in STAR_TABLES))
 
-    def read(self, table: Table, months: Sequence[str] | None = None) -> DataFrame:
+    def read(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
         """A table's rows. For facts, `months` (yyyy-MM) opens only those months' folders.
 
-        Spark drops the join with a column's updates from any query that does not use the column.
+        Updates that are too many to broadcast meet their rows bucket by bucket. Spark drops the
+        join with a column's updates from any query that does not use the column.
         """
-        if table == FACT_KEYS and table.name not in self.parts:
-            return self._as_written(FACTS).select(*table.columns)
-        rows, parts = self._as_written(table, months), self.parts.get(table.name, _Parts())
-        for column, folders in parts.updates.items():
-            newest = F.expr(f"max_by({column}, version) AS _value"), F.expr("true AS _updated")
-            updates = _current(self._scan(_update_log(table, column), folders), parts, months)
-            rows = (
-                rows.join(updates.groupBy(table.key).agg(*newest), table.key, "left")
-                .withColumn(column, F.expr(f"IF(_updated, _value, {column})"))
-                .drop("_updated", "_value")
-            )
-        return rows
+        logs = self._logs(table, months)
+        in_place = table.bucketed_by == table.key
+        in_place &= not all(self._is_small(folders, months) for _, folders in logs)
+        pieces = self._pieces(table, table, self._parts(table).folders, months, in_place)
+        if not in_place:
+            pieces = [reduce(DataFrame.union, pieces)]
+        for log, folders in logs:
+            updates = self._scan(table, log, folders, months, in_place)
+            pieces = [_updated(piece, log, updates, in_place) for piece in pieces]
+        return reduce(DataFrame.union, (piece.selectExpr(*table.columns) for piece in pieces))
+
+    def find(
+        self, table: Table, wanted: DataFrame, months: Collection[str] | None = None
+    ) -> DataFrame:
+        """Join `wanted` to a bucketed table, at a cost that follows `wanted` and not the table.
+
+        `wanted` is a scan or a materialized table that has each value of the bucket column at most
+        once. Few values become a filter with which Parquet skips nearly everything. Many are sent
+        to their buckets. Only if they outweigh the table are both sides shuffled.
+        """
+        key, parts, size = table.bucketed_by, self._parts(table), estimated_bytes(wanted)
+        listed, in_place = None, False
+        if not self._is_small(parts.folders, months) and size <= parts.buckets * _MOST_HASHED_BYTES:
+            stored_rows = _count(parts.folders, months).total()
+            listed = listed_keys(wanted.select(key), parts.buckets, stored_rows)
+            in_place = listed is None and size > broadcast_limit(self.spark)
+            wanted = wanted.hint("shuffle_hash" if in_place else "broadcast")
+
+        pieces = self._pieces(table, table, parts.folders, months, in_place, listed)
+        pieces = [piece.join(wanted, key) for piece in pieces]
+        for log, folders in self._logs(table, months):
+            updates = self._scan(table, log, folders, months, in_place, listed)
+            pieces = [_updated(piece, log, updates.join(wanted, key, "semi")) for piece in pieces]
+        return reduce(DataFrame.union, pieces)
 
     def highest_ids(self) -> HighestIds:
-        """They are kept in the commit, so only tables that were attached have to be scanned."""
-        if self._highest is None:
-            self._highest = HighestIds().raised_by([self._as_written(t) for t in STAR_TABLES])
         return self._highest
 
+    def monthly_totals(self) -> DataFrame:
+        """Each `trade_month` with its number of `facts` and its `expense`. No fact is read."""
+        facts = _count(self._parts(FACTS).folders)
+        columns = [list(facts), list(facts.values()), [self._cents_spent[m] for m in facts]]
+        schema = pa.schema({"trade_month": pa.string(), "facts": pa.int64(), "cents": pa.int64()})
+        return self.spark.createDataFrame(pa.table(columns, schema=schema)).selectExpr(
+            "trade_month", "facts", f"CAST(cents * 0.01 AS {MONEY}) AS expense"
+        )
+
     def compact(self, *tables: Table) -> Store:
         """Rewrite the tables, by default all, as one folder each, with their updates folded in."""
-        written = (Table(**parts.definition) for parts in self.parts.values() if parts.definition)
         change = self.begin()
-        for table in tables or (table for table in written if table != FACT_KEYS):
-            change.replace(table, self.read(table))
+        for table in tables or (Table(**parts.definition) for parts in self.parts.values()):
+            change.rewrite(table)
         return change.commit()
 
     def create_views(self) -> None:
@@ -141,70 +187,146 @@ class Store:
         for table in STAR_TABLES:
             self.read(table).createOrReplaceTempView(table.name)
 
-    def _as_written(self, table: Table, months: Sequence[str] | None = None) -> DataFrame:
-        parts = self.parts.get(table.name, _Parts())
-        pieces = []
-        if parts.attached:
-            attached = read_parquet(self.spark, parts.attached, table)
-            place = {"write": F.lit(_ATTACHED), "trade_month": month_of("trade_time")}
-            pieces.append(attached.withColumns(place) if table.by_month else attached)
-        if parts.folders:
-            pieces.append(self._scan(table, parts.folders))
-        pieces = [_current(piece, parts, months).selectExpr(*table.columns) for piece in pieces]
-        return reduce(DataFrame.union, pieces) if pieces else empty_table(self.spark, table)
-
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        root = f"{self.location}/{table.name}"
-        month = ", trade_month STRING" if table.by_month else ""
-        reader = self.spark.read.schema(f"{table.ddl}, write STRING{month}")
-        return reader.option("basePath", root).parquet(*(f"{root}/{name}" for name in folders))
+    def _parts(self, table: Table) -> _Parts:
+        return self.parts.get(table.name, _Parts())
+
+    def _logs(self, table: Table, months: Collection[str] | None) -> list[tuple[Table, Folders]]:
+        updates = self._parts(table).updates.items()
+        return [(_update_log(table, name), held) for name, held in updates if _count(held, months)]
+
+    def _is_small(self, folders: Folders, months: Collection[str] | None = None) -> bool:
+        return _count(folders, months).total() * _USUAL_ROW_BYTES <= broadcast_limit(self.spark)
+
+    def _pieces(
+        self,
+        table: Table,
+        kind: Table,
+        folders: Folders,
+        months: Collection[str] | None = None,
+        in_buckets: bool = False,
+        listed: ListedKeys | None = None,
+    ) -> list[DataFrame]:
+        """What some folders of a table, or of a `kind` of its updates, hold as it was written."""
+        parts, pieces, paths = self._parts(table), [], []
+        for name, held in folders.items():
+            chosen = list(_count({name: held}, months))
+            is_all = len(chosen) == len(held)
+            if name != _ATTACHED:
+                paths += [name] if is_all else [f"{name}/trade_month={month}" for month in chosen]
+            elif chosen:
+                rows = stored_form(kind, read_parquet(self.spark, parts.attached, kind))
+                rows = rows if is_all else rows.where(stored_month(kind).isin(chosen))
+                pieces.append(listed.among(rows) if listed else rows)
+        if paths:
+            root, buckets = f"{self._root}/{kind.name}", parts.buckets if in_buckets else None
+            rows = scan_folders(self.spark, kind, root, paths, buckets)
+            pieces.append(listed.in_buckets(rows) if listed else rows)
+        return pieces or [empty_table(self.spark, as_stored(kind))]
+
+    def _scan(self, *which: Any) -> DataFrame:
+        return reduce(DataFrame.union, self._pieces(*which))
 
 
 class Change:
-    """Writes to several tables of a store that become visible with one commit."""
+    """Writes to several tables of a store that become visible with one commit.
+
+    Whatever happens to the facts also happens to their keys, to the monthly totals and, if the
+    store keeps one, to the trail of their categories.
+    """
 
     def __init__(self, store: Store) -> None:
         self.store = store
         self._staged = copy.copy(store)
         self._staged.parts = copy.deepcopy(store.parts)
         self._last_batches = dict(store.last_batches)
+        self._highest = [store._highest._asdict()]
+        self._cents_spent = [store._cents_spent]
         self._touched: dict[str, Table] = {}
-        self._star_folders: list[tuple[Table, str]] = []
-        self._attaching = False
         self._pending: list[Callable[[], None]] = []
 
     def attach(self, table: Table, path: str) -> None:
-        """Start a table from existing Parquet files, which are neither copied nor changed."""
-        self._parts(table).attached = Location(self.store.spark, path).absolute
-        self._attaching = True
+        """Start a table from existing Parquet files, which are counted but left as they are."""
+        path = Location(self.store.spark, path).absolute
+        users = [(kind, self._parts(kind)) for kind in _with_keys(table)]
+        ids, money = _id_columns(table), [_CENTS_SPENT] if table == FACTS else []
+        measures = ["count(*) AS rows", *money, *(f"max({name}) AS {name}" for name in ids)]
+
+        def count() -> None:
+            by_month = read_parquet(self.store.spark, path, table).groupBy(stored_month(table))
+            months = {row[0]: row for row in by_month.agg(*map(F.expr, measures)).collect()}
+            rows = Counter({month: row.rows for month, row in months.items()})
+            for kind, parts in users:
+                parts.attached, parts.buckets = path, bucket_count(rows.total())
+                parts.folders[_ATTACHED] = dict(rows) if kind.by_month else {WHOLE: rows.total()}
+            self._highest += [row.asDict() for row in months.values()]
+            if money:
+                self._cents_spent.append({month: row.cents for month, row in months.items()})
+
+        self._pending.append(count)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. Columns that the table lacks are left out; those that `rows` lacks are null."""
-        if table == FACTS and FACT_KEYS.name in self._staged.parts:
-            self.append(FACT_KEYS, rows)
-        elif table == FACTS:
-            self.append(FACT_KEYS, self._staged.read(FACT_KEYS).unionByName(rows, True))
-        self._parts(table).folders.append(self._queue(table, rows))
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        for emptied in (table, FACT_KEYS) if table == FACTS else (table,):
-            self._staged.parts.pop(emptied.name, None)
-        self.append(table, rows)
+        """Add rows. Columns that the table lacks are left out; those that `rows` lacks are null.
 
-    def replace_facts(self, months: Sequence[str], rows: DataFrame) -> None:
-        """Replace the stored facts of some months by `rows`, and leave the other months alone."""
-        others = self.store.read(FACT_KEYS).where(~month_of("trade_time").isin(list(months)))
-        self.replace(FACT_KEYS, others.unionByName(rows, allowMissingColumns=True))
-        self._rewrite_months(FACTS, months, rows)
+        The first addition to attached keys or merchants also copies those into buckets.
+        """
+        is_first = table.bucketed_by and not any(_count(held) for _, held in self._kinds(table))
+        buckets = bucket_count(rows.count()) if is_first else 1
+        for kind in _with_keys(table):
+            parts = self._parts(kind)
+            parts.buckets = max(parts.buckets, buckets)
+            if kind.bucketed_by and not kind.by_month and _ATTACHED in parts.folders:
+                self._move(kind, kind, parts.folders, {_ATTACHED: [WHOLE]})
+            self._queue(kind, kind, parts.folders, rows)
+        if table == FACTS:
+            self._pending.append(lambda: self._add_spending(rows, 1))
+            self._extend_trail(rows)
 
     def update(self, table: Table, column: str, rows: DataFrame) -> None:
         """Set `column` from `rows`, which hold it and the table's key, each key at most once.
 
-        Updates of facts also need their `trade_time`, as they are kept by month like the facts.
+        Updates are laid out like their rows, so those of facts also need the `trade_time` and
+        those of merchants the name.
         """
+        if (table, column) == (FACTS, "category_id") and CATEGORY_TRAIL.name in self._staged.parts:
+            rows = materialize(rows)
+            self._extend_trail(rows)
         stamped = rows.withColumn("version", F.lit(self.store.version + 1))
-        folder = self._queue(_update_log(table, column), stamped)
-        self._parts(table).updates.setdefault(column, []).append(folder)
+        folders = self._parts(table).updates.setdefault(column, {})
+        self._queue(table, _update_log(table, column), folders, stamped)
+
+    def remove(self, table: Table, rows: DataFrame) -> None:
+        """Take out the stored rows that have the key of one of `rows`, along with their updates.
+
+        Only the months of the folders that hold such a row are rewritten. Facts must be given
+        whole and once each.
+        """
+        months = self._add_spending(rows, -1) if table == FACTS else None
+        for owner in _with_keys(table):
+            keys = materialize(rows.select(owner.key).distinct())
+            for kind, folders in self._kinds(owner):
+                self._remove(owner, kind, folders, keys, months if owner.by_month else None)
+        if table == FACTS:
+            self._extend_trail(rows.selectExpr("trans_id", "trade_time", "true AS is_removed"))
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        for kind in _with_keys(table):
+            self._staged.parts.pop(kind.name, None)
+        if table == FACTS:
+            self._cents_spent.clear()
+        self.append(table, rows)
+
+    def rewrite(self, table: Table) -> None:
+        """Write a table anew as it stands: one folder, no updates, and buckets to fit its size."""
+        rows, count = self._staged.read(table), _count(self._parts(table).folders).total()
+        self._staged.parts[table.name] = _Parts(buckets=bucket_count(count))
+        self._queue(table, table, self._parts(table).folders, rows)
+
+    def start_trail(self) -> None:
+        """From this commit on, record the category of every fact and each change to it."""
+        if CATEGORY_TRAIL.name not in self._staged.parts:
+            self.write()
+            self._parts(CATEGORY_TRAIL)
+            self._extend_trail(self._staged.read(FACTS))
 
     def new_folder(self, name: str) -> str:
         """An unused path in the store for files that go with this change but are not a table."""
@@ -222,20 +344,21 @@ class Change:
     def commit(self) -> Store:
         """Finish the writes, publish them together and return the store as it then stands."""
         self.write()
-        store, highest = self.store, None if self._attaching else self.store._highest
-        if highest and self._star_folders:
-            highest = highest.raised_by([store._scan(t, [name]) for t, name in self._star_folders])
-        for tidy in (self._fold_updates, self._merge_folders):
+        for tidy in (self._grow_buckets, self._fold_updates, self._merge_folders):
             for table in list(self._touched.values()):
                 tidy(table)
             self.write()
+        store, cents_spent = self.store, Counter()
+        for increments in self._cents_spent:
+            cents_spent.update(increments)
         listing = {
             "tables": {name: asdict(parts) for name, parts in self._staged.parts.items()},
             "batches": self._last_batches,
-            "highest": highest and highest._asdict(),
+            "highest": {k: max(s.get(k) or 0 for s in self._highest) for k in HighestIds._fields},
+            "cents_spent": cents_spent,
         }
         publish_text(store.spark, json.dumps(listing, indent=1), store.commits, store.version + 1)
-        return Store(store.spark, store.location)
+        return store.as_of(store.version + 1)
 
     def _parts(self, table: Table) -> _Parts:
         self._touched[table.name] = table
@@ -243,42 +366,83 @@ class Change:
         parts.definition = asdict(table)
         return parts
 
-    def _queue(self, table: Table, rows: DataFrame) -> str:
-        folder = f"write={uuid.uuid4().hex}"
-        given = [name for name in table.columns if name in rows.columns]
-        typed = [f"CAST({name} AS {table.columns[name]})" for name in given]
-        if table.by_month:
-            # Rebalancing gathers a small month into one file and splits a large one.
-            monthly = rows.withColumn("trade_month", month_of("trade_time"))
-            balanced = monthly.selectExpr(*typed, "trade_month").hint("rebalance", "trade_month")
-            writer = balanced.write.partitionBy("trade_month")
-        elif table.by_key:
-            writer = rows.selectExpr(*typed).orderBy(table.key).write
-        else:
-            writer = rows.selectExpr(*typed).write
-        if table in STAR_TABLES:
-            self._star_folders.append((table, folder))
-        self._pending.append(lambda: writer.parquet(f"{self.store.location}/{table.name}/{folder}"))
-        return folder
-
-    def _rewrite_months(self, table: Table, months: Sequence[str], rows: DataFrame) -> None:
+    def _kinds(self, table: Table) -> list[tuple[Table, Folders]]:
+        """The table and each log of its updates, with their folders."""
+        return [(table, self._parts(table).folders), *self._staged._logs(table, None)]
+
+    def _queue(self, table: Table, kind: Table, folders: Folders, rows: DataFrame) -> None:
+        parts, name = self._parts(table), f"write={uuid.uuid4().hex}"
+        path = f"{self.store._root}/{kind.name}/{name}"
+
+        def write() -> None:
+            written = write_folder(kind, rows, path, parts.buckets, _id_columns(kind))
+            self._highest.append(written.highest)
+            if written.rows:
+                folders[name] = written.rows
+
+        self._pending.append(write)
+
+    def _move(
+        self,
+        table: Table,
+        kind: Table,
+        folders: Folders,
+        places: dict[str, Collection[str]],
+        keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Write what `keep` leaves of some months of some folders into one new folder."""
+        taken = {name: _retire(folders, name, months) for name, months in places.items()}
+        self._queue(table, kind, folders, keep(self._staged._scan(table, kind, taken)))
+
+    def _remove(
+        self,
+        table: Table,
+        kind: Table,
+        folders: Folders,
+        keys: DataFrame,
+        months: Collection[str] | None,
+    ) -> None:
+        key = table.key
+
+        def located(name: str) -> DataFrame:
+            rows = self._staged._scan(table, kind, {name: folders[name]}, months)
+            return rows.select(key, F.lit(name), stored_month(kind)).toDF(key, "name", "month")
+
+        if folders:
+            stored = narrowed(reduce(DataFrame.union, map(located, folders)), keys)
+            hits = lookup(stored, keys, key, "semi").groupBy("name").agg(F.collect_set("month"))
+            if places := dict(hits.collect()):
+                self._move(table, kind, folders, places, lambda old: lookup(old, keys, key, "anti"))
+
+    def _add_spending(self, facts: DataFrame, sign: int) -> list[str]:
+        """Add facts to the monthly totals or take them out, and return their months."""
+        spent = stored_form(FACTS, facts).groupBy(stored_month(FACTS)).agg(F.expr(_CENTS_SPENT))
+        increments = {month: sign * cents for month, cents in spent.collect()}
+        self._cents_spent.append(increments)
+        return list(increments)
+
+    def _extend_trail(self, events: DataFrame) -> None:
+        if CATEGORY_TRAIL.name in self._staged.parts:
+            stamped = events.withColumn("commit_no", F.lit(self.store.version + 1))
+            self.append(CATEGORY_TRAIL, stamped)
+
+    def _grow_buckets(self, table: Table) -> None:
+        """Quadruple the buckets of a table that has grown eightfold, as a hash table would."""
         parts = self._parts(table)
-        parts.outdated = {p: sorted({*parts.outdated.get(p, ()), *months}) for p in parts.places()}
-        parts.folders.append(self._queue(table, rows))
+        if table.bucketed_by and bucket_count(_count(parts.folders).total()) >= 4 * parts.buckets:
+            self.rewrite(table)
 
     def _fold_updates(self, table: Table) -> None:
-        """Rewrite what the updates touch, if reading them would otherwise shuffle the table."""
-        staged, parts = self._staged, self._parts(table)
-        logs = [staged._scan(_update_log(table, c), names) for c, names in parts.updates.items()]
-        if all(map(fits_broadcast, logs)):
+        """Rewrite the months with many updates, unless all updates are few enough to broadcast."""
+        (_, stored), *logs = kinds = self._kinds(table)
+        if all(self._staged._is_small(folders) for _, folders in logs):
             return
-        if table.by_month:
-            touched = reduce(DataFrame.union, (log.select("trade_month") for log in logs))
-            if months := [month for (month,) in touched.distinct().collect()]:
-                self._rewrite_months(table, months, staged.read(table, months))
-        elif not all(log.isEmpty() for log in logs):
-            self.replace(table, staged.read(table))
-        parts.updates.clear()
+        rows, updates = _count(stored), sum((_count(folders) for _, folders in logs), Counter())
+        if due := [month for month, count in updates.items() if count >= FOLD_SHARE * rows[month]]:
+            self._queue(table, table, stored, self._staged.read(table, due))
+            for _, folders in kinds:
+                for name in list(folders):
+                    _retire(folders, name, due)
 
     def _merge_folders(self, table: Table) -> None:
         """Merge the smallest of too many folders.
@@ -286,38 +450,58 @@ class Change:
         A row moves only into a folder at least twice the size of its own, and so only a
         logarithmic number of times.
         """
-        store, parts = self.store, self._parts(table)
-        logs = [(_update_log(table, column), names) for column, names in parts.updates.items()]
-        for kind, folders in [(table, parts.folders), *logs]:
-            if len(folders) <= MOST_FOLDERS:
-                continue
-            root = f"{store.location}/{kind.name}"
-            sizes = {name: Location(store.spark, f"{root}/{name}").size() for name in folders}
-            folders.sort(key=sizes.get)
-            totals = enumerate(itertools.accumulate(map(sizes.get, folders)))
-            small = [n + 1 for n, total in totals if total >= 2 * sizes[folders[n]]]
-            if small:
-                rows = _current(store._scan(kind, folders[: small[-1]]), parts)
-                folders[: small[-1]] = [self._queue(kind, rows)]
-
-
-def _current(rows: DataFrame, parts: _Parts, months: Sequence[str] | None = None) -> DataFrame:
-    """The rows that are not outdated, in the given months. Whole folders are skipped unopened."""
-    for place, outdated in parts.outdated.items():
-        listed = ", ".join(f"'{month}'" for month in outdated) or "''"
-        rows = rows.where(f"write != '{place.rpartition('=')[2]}' OR trade_month NOT IN ({listed})")
-    return rows if months is None else rows.where(F.col("trade_month").isin(list(months)))
+        for kind, folders in self._kinds(table):
+            sizes = sorted((sum(held.values()), name) for name, held in folders.items())
+            totals = itertools.accumulate(size for size, _ in sizes)
+            small = [n + 1 for n, total in enumerate(totals) if total >= 2 * sizes[n][0]]
+            if small and len(sizes) > MOST_FOLDERS:
+                merged = {name: list(folders[name]) for _, name in sizes[: small[-1]]}
+                self._move(table, kind, folders, merged)
+
+
+def _count(folders: Folders, months: Collection[str] | None = None) -> Counter[str]:
+    """The rows of each month that has any, or of each of the given months that has."""
+    rows = sum(map(Counter, folders.values()), Counter())
+    return rows if months is None else +Counter({month: rows[month] for month in months})
+
+
+def _retire(folders: Folders, name: str, months: Collection[str]) -> dict[str, int]:
+    """Stop listing some months of a folder, and return the folder's entry for those months alone.
+
+    A month that is not in use keeps a count of 0, which tells readers to pick the others out.
+    """
+    held = folders.pop(name)
+    rest = {month: 0 if month in months else rows for month, rows in held.items()}
+    if any(rest.values()):
+        folders[name] = rest
+    return {month: rows - rest[month] for month, rows in held.items()}
+
+
+def _with_keys(table: Table) -> tuple[Table, ...]:
+    return (FACTS, FACT_KEYS) if table == FACTS else (table,)
+
+
+def _id_columns(table: Table) -> list[str]:
+    return [name for name in HighestIds._fields if name in table.columns and table in STAR_TABLES]
 
 
 def _update_log(table: Table, column: str) -> Table:
+    """The table of a column's updates. That column is its second."""
     names = (table.key, column, "trade_time") if table.by_month else (table.key, column)
     columns = {**{name: table.columns[name] for name in names}, "version": "BIGINT"}
-    return Table(f"{table.name}.{column}", columns, table.by_month)
+    return replace(table, name=f"{table.name}.{column}", columns=columns)
 
 
-def months_of(rows: DataFrame) -> list[str]:
-    """The months in which the `trade_time` of any of the rows lies."""
-    return [month for (month,) in rows.select(month_of("trade_time")).distinct().collect()]
+def _updated(rows: DataFrame, log: Table, updates: DataFrame, hashed: bool = False) -> DataFrame:
+    key, column, *_ = log.columns
+    newest = updates.groupBy(key).agg(
+        F.expr(f"max_by({column}, version) AS _value"), F.expr("true AS _updated")
+    )
+    return (
+        rows.join(newest.hint("shuffle_hash") if hashed else newest, key, "left")
+        .withColumn(column, F.expr(f"IF(_updated, _value, {column})"))
+        .drop("_updated", "_value")
+    )
 
 
 def write_star(star: Star, location: str) -> Store:
@@ -328,11 +512,16 @@ def write_star(star: Star, location: str) -> Store:
     return change.commit()
 
 
-def attach_star(spark: SparkSession, data_dir: str, location: str) -> Store:
-    """Start a store at `location` from the three tables in `data_dir`, without copying them."""
+def attach_star(spark: SparkSession, data_dir: str, location: str, trail: bool = False) -> Store:
+    """Start a store at `location` from the three tables in `data_dir`, without copying them.
+
+    With `trail`, it records every fact's categories from its first commit on.
+    """
     change = _first_change(spark, location)
     for table in STAR_TABLES:
         change.attach(table, table_path(data_dir, table))
+    if trail:
+        change.start_trail()
     return change.commit()
 
 
@@ -344,9 +533,9 @@ def create_store(spark: SparkSession, location: str) -> Store:
     return change.commit()
 
 
-def existing_store(spark: SparkSession, location: str) -> Store:
+def existing_store(spark: SparkSession, location: str, version: int | None = None) -> Store:
     """Open a store for a job that would take a mistyped location for an empty store."""
-    store = Store(spark, location)
+    store = Store(spark, location, version)
     if not store.version:
         raise FileNotFoundError(f"there is no store at {location}")
     return store

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from billflow.functions.text import name_key
+from billflow.functions.text import NAME_KEY, with_name_key
 from billflow.operators.corrections import correct_facts, correct_merchants
 from billflow.operators.joins import lookup, lookup_in_one_pass, narrowed
 from billflow.plans.maintenance import stage_corrected, stage_refused
@@ -43,16 +43,12 @@ def _merchants_aimed_at(
     store: Store, arrived: DataFrame, received: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The merchants that the arrived fixes name, and all received fixes that name them."""
-
-    def keyed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("name_key", name_key("original_name"))
-
-    names = keyed(arrived.where("fix_kind = 'merchant'")).select("name_key").distinct()
-    merchants, rivals = (
-        keyed(rows).join(names, "name_key", "semi").drop("name_key")
-        for rows in (store.read(MERCHANTS), received.where("fix_kind = 'merchant'"))
+    aimed, rivals = (
+        with_name_key(fixes.where("fix_kind = 'merchant'"), "original_name")
+        for fixes in (arrived, received)
     )
-    return merchants, rivals
+    names = aimed.select(NAME_KEY).distinct()
+    return store.find(MERCHANTS, names), rivals.join(names, NAME_KEY, "semi")
 
 
 def _facts_aimed_at(

@@ -14,8 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from billflow.functions.calendar import day_of, night_of
 from billflow.functions.money import IS_EXPENSE, MONEY, total
 from billflow.operators.classify import Classifier, label_records
-from billflow.operators.facts import facts_met_again
-from billflow.operators.joins import narrowed
 from billflow.operators.records import (
     INPUT_ORDER,
     collapse_transactions,
@@ -34,7 +32,7 @@ DAILY_TOTALS = Table("daily_totals", {"trade_date": "DATE", **_SUMS})
 CATEGORY_TOTALS = Table("category_totals", {"trade_month": "STRING", "main_cat": "STRING", **_SUMS})
 NIGHT_TOTALS = Table("night_totals", {"night_date": "DATE", **_SUMS, "largest": "DECIMAL(10,2)"})
 
-_SEEN = Table("seen_transactions", {"trans_hash": "STRING"}, by_key=True)
+_SEEN = Table("seen_transactions", {"trans_hash": "STRING"}, bucketed_by="trans_hash")
 
 # A transaction gets another row, with a higher version, each time that its label changes.
 _LEDGER = Table(
@@ -47,7 +45,7 @@ _LEDGER = Table(
         "direction": "INT",
         "main_cat": "STRING",
     },
-    by_key=True,
+    bucketed_by="trans_hash",
 )
 
 
@@ -115,9 +113,8 @@ def track_night_spending(facts: DataFrame, destination: Destination) -> Streamin
 
 
 def _recall(change: Change, ledger: Table, transactions: DataFrame) -> DataFrame:
-    """A ledger's rows for a batch's transactions. A small batch reads only a few of its pages."""
-    hashes = transactions.select("trans_hash")
-    return facts_met_again(narrowed(change.store.read(ledger), hashes), hashes)
+    """A ledger's rows for a batch's transactions, found at a cost that follows the batch."""
+    return change.store.find(ledger, transactions.select("trans_hash"))
 
 
 def _adjust(change: Change, totals: Table, transactions: DataFrame) -> None:

@@ -12,7 +12,8 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from billflow.sources.filesystem import Location
 
@@ -72,6 +73,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and the values of SQL aggregates over the rows, taken as they are written."""
+    seen = Observation()
+    metrics = (F.expr(aggregate).alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(seen, *metrics)), seen.get
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block, so that long jobs do not pile them up."""

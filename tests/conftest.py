@@ -11,7 +11,7 @@ from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
@@ -22,6 +22,10 @@ def spark():
             "spark.sql.session.timeZone": "America/Santiago",
             # The tests are thousands of tiny jobs, too short for the optimizing compiler to help.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Shuffle files stay readable and in a folder of their own, to be searched for numbers.
+            "spark.local.dir": str(tmp_path_factory.mktemp("local")),
+            "spark.shuffle.compress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.log.level": "ERROR",
         }
     )

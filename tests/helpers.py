@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from billflow.functions.csv_text import split_fields
 from billflow.schemas import BILL_FIELDS, LEADING_RECORDS, RULES, Table
 
 ARROW_TYPES = {
@@ -133,6 +134,33 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_nodes(result):
+    """Each operator of the plan as it ran, with the names of those above it from the top down."""
+    waiting = [(result._jdf.queryExecution().executedPlan(), [])]
+    while waiting:
+        node, above = waiting.pop()
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            waiting.append((node.executedPlan(), above))
+        elif name.endswith("QueryStage"):
+            waiting.append((node.plan(), above))
+        else:
+            yield node, above
+            waiting += ((children.apply(n), [*above, name]) for n in range(children.size()))
+
+
+def fields_by_file(records):
+    """Each file's records as lists of values, or None if the file is unreadable."""
+    rows = records.select("file_name", "problem", "row_no", split_fields("record"))
+    found = {}
+    for name, problem, row_no, fields in sorted(tuples(rows)):
+        listed = found.setdefault(name, None if problem else [])
+        if row_no:
+            assert row_no == len(listed) + 1
+            listed.append(fields)
+    return found
+
+
 def workbook(sheets, active=0, strings="", styles="", properties=""):
     """An xlsx file from the XML inside each sheet's `sheetData` and inside the other parts."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'

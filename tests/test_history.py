@@ -9,7 +9,7 @@ from billflow.operators.facts import describe_facts, merchant_directory
 from billflow.plans.load import LoadOptions, ingest_bills
 from billflow.plans.withdrawal import withdraw_statements
 from billflow.queries.sql import plain_sql
-from billflow.schemas import BILL_ROWS, CATEGORIES, QUARANTINE, RULES
+from billflow.schemas import BILL_ROWS, CATEGORIES, QUARANTINE, RULES, UNDO_LOG
 from billflow.sources.store import Store
 from tests.brute_force import Proposals
 from tests.helpers import (
@@ -122,3 +122,14 @@ def test_a_withdrawal_restores_facts_merchants_and_categories(spark, tmp_path):
 
     again = load(4, [record("2"), record("3")])
     assert sorted(tuples(again.star().facts, "trans_id")) == [(1,), (2,), (4,)]
+
+
+def test_a_withdrawal_leaves_the_folders_of_other_loads_alone(spark, tmp_path):
+    store, options = Store(spark, str(tmp_path)), LoadOptions(keep_history=True)
+    for file_id in (1, 2):
+        records = [record(f"{file_id}", f"面馆{file_id}"), record(f"bad {file_id}", amount="")]
+        bill = frame(spark, BILL_ROWS, bill_rows(file_id, records))
+        store = ingest_bills(bill, store, Classifier(rules_of(spark, ("面馆", "餐饮"))), options)
+    withdrawn = withdraw_statements(spark, store.location, frame(spark, "file_id BIGINT", [(2,)]))
+    for name, parts in store.as_of(1).parts.items():
+        assert withdrawn.parts[name].folders == parts.folders or name == UNDO_LOG.name

@@ -6,13 +6,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from billflow.operators.joins import narrowed
 from billflow.operators.reports import expense_by_category
 from billflow.schemas import CATEGORIES, FACT_KEYS, FACTS, MERCHANTS, Table
+from billflow.session import settings
 from billflow.sources import store as store_module
 from billflow.sources.store import STAR_TABLES, Star, Store, attach_star, existing_store, write_star
 from billflow.sources.tables import read_table
-from tests.helpers import assert_same_rows, frame, physical_plan, tuples
+from tests.helpers import assert_same_rows, frame, physical_plan, plan_nodes, tuples
 
 
 @pytest.fixture
@@ -92,7 +92,7 @@ def test_one_month_is_read_without_opening_the_others_or_their_updates(store, tm
     assert tuples(updated.read(FACTS, ["2026-02"]), "trans_id", "category_id") == [(2, 6)]
 
 
-def test_updates_too_large_to_broadcast_are_folded_into_their_months(store, tmp_path, as_if_large):
+def test_only_months_with_a_large_share_of_updates_are_rewritten(store, tmp_path, as_if_large):
     folded = recategorize(recategorize(store, (1, 5), (2, 5)), (2, None))
     facts = folded.read(FACTS).select("trans_id", "category_id")
     assert_same_rows(facts, [(1, 5), (2, None), (3, 1)])
@@ -103,7 +103,7 @@ def test_updates_too_large_to_broadcast_are_folded_into_their_months(store, tmp_
 
 def test_small_folders_are_merged_without_changing_a_row(spark, store, monkeypatch, any_size):
     monkeypatch.setattr(store_module, "MOST_FOLDERS", 2)
-    ledger = Table("ledger", {"id": "BIGINT"}, by_key=True)
+    ledger = Table("ledger", {"id": "BIGINT"}, bucketed_by="id")
     for n in range(4):
         change = recategorize(store, (1 + n % 2, n)).begin()
         change.append(ledger, spark.range(n, n + 1))
@@ -130,10 +130,67 @@ def test_a_few_transactions_are_recognised_from_a_small_part_of_the_keys(spark,
 
     change = store.begin()
     change.append(FACTS, transactions(10, 400_010))
-    found = narrowed(change.commit().read(FACT_KEYS), transactions(8, 12).select("trans_hash"))
+    grown = change.commit()
+    assert (store.parts[FACT_KEYS.name].buckets, grown.parts[FACT_KEYS.name].buckets) == (1, 4)
+    found = grown.find(FACT_KEYS, transactions(8, 12).select("trans_hash"))
     assert sorted(row.trans_id for row in found.collect()) == [10, 11]
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() <= 400_000 / 5
+    (scan,) = (node for node, _ in plan_nodes(found) if node.nodeName().startswith("Scan"))
+    assert scan.metrics().apply("numOutputRows").value() <= 400_000 / 100
+
+
+def test_found_rows_have_their_latest_values(spark, store, any_size):
+    change = recategorize(store, (1, 5)).begin()
+    change.append(MERCHANTS, frame(spark, MERCHANTS, [(n, f"Café {n % 9}") for n in range(2, 12)]))
+    change.update(MERCHANTS, "category_id", frame(spark, MERCHANTS, [(11, "Café 2", None, 7)]))
+    changed = change.commit()
+    names = frame(spark, "name_key STRING, note STRING", [("cafe 2", "a"), ("it's\\",), (None,)])
+    merchants = changed.find(MERCHANTS, names).select("peer_id", "category_id", "note")
+    assert_same_rows(merchants, [(2, None, "a"), (11, 7, "a")])
+    ids = frame(spark, "trans_id BIGINT", zip([1, 2, 3, 4]))
+    facts = changed.find(FACTS, ids, ["2026-01", "2026-03"]).select("trans_id", "category_id")
+    assert_same_rows(facts, [(1, 5), (3, 1)])
+
+
+def test_removed_facts_take_their_keys_updates_and_totals_along(spark, store, tmp_path, any_size):
+    spent = {"trans_id": 4, "trans_hash": "d", "amount": Decimal("2.25"), "direction": 1}
+    april = frame(spark, FACTS, [{**spent, "trade_time": datetime(2026, 4, 1)}])
+    change = store.begin()
+    change.append(FACTS, april)
+    grown = recategorize(change.commit(), (4, 9), (1, 9))
+    assert ("2026-04", 1, Decimal("2.25")) in tuples(grown.monthly_totals())
+
+    change = grown.begin()
+    change.remove(FACTS, april)
+    change.append(FACTS, frame(spark, FACTS, [{**spent, "trade_time": datetime(2026, 3, 1)}]))
+    moved = change.commit()
+    categories = dict(tuples(moved.read(FACTS), "trans_id", "category_id"))
+    assert categories == {1: 9, 2: 1, 3: 1, 4: None}
+    assert tuples(moved.read(FACT_KEYS).dropna()) == [("d", 4, datetime(2026, 3, 1))]
+    totals = [("2026-01", 1, 0), ("2026-02", 1, 0), ("2026-03", 2, Decimal("2.25"))]
+    assert_same_rows(moved.monthly_totals(), totals)
+    assert len(list(tmp_path.glob("store/fact_transactions/*/trade_month=2026-02"))) == 1
+    assert_same_rows(moved.compact().monthly_totals(), totals)
+
+
+def test_the_totals_of_attached_facts_are_those_of_the_facts(spark, awkward_dir, tmp_path):
+    store = attach_star(spark, awkward_dir, str(tmp_path / "it's 100% a store"))
+    months = "substr(string(trade_time), 1, 7)"
+    sums = F.count("*"), F.expr("sum(IF(direction = 1, amount, 0))")
+    expected = tuples(store.read(FACTS).groupBy(F.expr(months)).agg(*sums))
+    assert_same_rows(store.monthly_totals(), expected)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        keys = store.compact(FACT_KEYS).find(FACT_KEYS, store.read(FACTS).select("trans_hash"))
+        assert keys.count() == sum(facts for _, facts, _ in expected)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_an_earlier_commit_can_be_read_but_not_changed(store):
+    earlier = recategorize(store, (1, 5)).as_of(1)
+    assert set(tuples(earlier.read(FACTS), "category_id")) == {(1,)}
+    with pytest.raises(FileExistsError):
+        earlier.begin().commit()
+    with pytest.raises(FileNotFoundError, match="no commit 3"):
+        store.as_of(3)
 
 
 def test_the_star_can_be_queried_in_sql(spark, store):
