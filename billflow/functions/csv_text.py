@@ -15,7 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_RUN = r'(?<![^,\n])"(?:[^"]++|"")*+"'
+_REST_OF_RUN = r'(?:[^"]++|"")*+"'
+_QUOTED_RUN = rf'(?<![^,\n])"{_REST_OF_RUN}'
 _QUOTE = rf'{_QUOTED_RUN}|(?<=[^,\n])"'
 _OUTSIDE_QUOTES = rf'(?:[^"]++|{_QUOTE})*+'
 
@@ -24,24 +25,12 @@ _FIELD = rf"\G((?:{_QUOTED_RUN})?+[^,]*+),"
 _QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
 _NEEDS_QUOTES = r'[",\r\n]'
 
-_USUAL_RECORD_BYTES = 200
 
-
-def ends_inside_quotes(text: str) -> Column:
-    return F.expr(rf"{_has_quote(text)} AND {text} NOT RLIKE r'\A{_OUTSIDE_QUOTES}\z'")
-
-
-def split_blocks(text: str, size: int) -> Column:
-    """A text in blocks of whole records and about `size` bytes: `rows_before` and their `text`."""
-    records = max(size // _USUAL_RECORD_BYTES, 2)
-    block = rf'\G(?!\z)(?:(?:[^"\n]++|{_QUOTE})*+(?:\n|\z)){{1,{records:d}}}+'
-    by_records = f"""
-        transform(
-            regexp_extract_all({text}, r'{block}', 0),
-            (block, n) -> named_struct('rows_before', n * {records:d}L, 'text', block)
-        )
-    """
-    return F.expr(f"IF({_has_quote(text)}, {by_records}, {_blocks_of_lines(text, size)})")
+def ends_inside_quotes(text: str, starts_inside: bool = False) -> Column:
+    """Whether a quoted run is still open after a text, which may itself start inside one."""
+    closing = _REST_OF_RUN if starts_inside else ""
+    is_closed = rf"{text} RLIKE r'\A{closing}{_OUTSIDE_QUOTES}\z'"
+    return F.expr(f"IF({_has_quote(text)}, NOT {is_closed}, {starts_inside})")
 
 
 def split_records(text: str) -> Column:
@@ -86,15 +75,15 @@ def replace_field(record: Column, place: int, replace: Callable[[Column], Column
     return F.coalesce(F.when(has_quote, quoted).otherwise(plain), record)
 
 
-def as_line(record: Column, row_no: Column, edited: Column | None = None) -> Column:
-    """What to write, before the line end, for a record or for an `edited` form of it.
+def as_line(record: Column, row_no: Column) -> Column:
+    """What to write for a record, before the line end.
 
     A reader takes CR before LF for part of the line end, and U+FEFF at the start of a file for a
     byte order mark. Where a record has them as its own text, they are doubled.
     """
     mark = F.when(record.startswith("\ufeff") & (row_no == 1), "\ufeff").otherwise("")
     extra_return = F.when(record.endswith("\r"), "\r").otherwise("")
-    return F.concat(mark, record if edited is None else edited, extra_return)
+    return F.concat(mark, record, extra_return)
 
 
 def join_fields(values: str) -> Column:
@@ -111,36 +100,6 @@ def join_fields(values: str) -> Column:
     )
 
 
-def _blocks_of_lines(text: str, size: int) -> str:
-    """Cut after the last line end of every `size` bytes, without decoding them."""
-    cut = _let(
-        "piece",
-        f"string(substring(bytes, start + 1, {size:d}))",
-        r"""named_struct(
-            'lines', octet_length(piece) - octet_length(replace(piece, '\n')),
-            'stop', start + octet_length(piece) - octet_length(substring_index(piece, '\n', -1))
-        )""",
-    )
-    starts = f"sequence(0, length(bytes), {size:d})"
-    cuts = f"filter(transform({starts}, start -> {cut}), cut -> cut.lines > 0)"
-    blocks = """
-        transform(
-            filter(array(0) || cuts.stop, start -> start < length(bytes)),
-            (start, n) -> named_struct(
-                'rows_before', aggregate(slice(cuts.lines, 1, n), 0L, (a, b) -> a + b),
-                'text',
-                string(substring(bytes, start + 1, nvl(get(cuts, n).stop, length(bytes)) - start))
-            )
-        )
-    """
-    return _let("bytes", f"binary({text})", _let("cuts", cuts, blocks))
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """`body` with `value` computed once as `name`. Unlike `transform`, this copies nothing."""
-    return f"aggregate(array(), {value}, (same, unused) -> same, {name} -> {body})"
-
-
 def _has_quote(text: str) -> str:
     """Spark searches bytes faster than it searches strings."""
     return f"contains(binary({text}), X'22')"

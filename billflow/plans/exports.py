@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +18,21 @@ from billflow.operators.records import conform_transactions, project_bill
 from billflow.plans.load import DEFAULT_OPTIONS, LoadOptions, RejectedInput, merge_records
 from billflow.plans.report import publish_report
 from billflow.schemas import BILL_FIELDS, LOAD_LOG, Table
-from billflow.sources.csv_output import open_copies, write_csv_files, write_csv_text
+from billflow.sources.csv_output import open_copies, write_csv_blocks, write_csv_files
 from billflow.sources.csv_statements import (
     IS_DATA,
-    csv_records,
+    block_records,
+    csv_blocks,
+    mask_blocks,
     mask_records,
-    masked_text,
     with_bill_fields,
 )
 from billflow.sources.export_files import (
+    FAILURES,
     FILE_COLUMNS,
     Inbox,
     WaveSize,
+    is_archived,
     latest_export,
     open_inbox,
     read_exports,
@@ -33,7 +40,7 @@ from billflow.sources.export_files import (
 )
 from billflow.sources.store import Change, Store, create_store
 from billflow.sources.workbooks import workbook_records
-from billflow.workspace import materialize, run_together, scratch_scope
+from billflow.workspace import materialize, measure, run_together, scratch_scope, spread
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +59,7 @@ _REFUSAL = f"""
 def convert_workbooks(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """Write the active sheet of each workbook in `inbox` as a CSV file, like `mask_exports`."""
     with scratch_scope():
-        return write_csv_files(workbook_records(read_exports(spark, inbox)), output)
+        return write_csv_files(workbook_records(read_exports(spark, inbox, ".xlsx")), output)
 
 
 def mask_exports(spark: SparkSession, inbox: str, output: str) -> DataFrame:
@@ -61,7 +68,7 @@ def mask_exports(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     Returns the index written with them, which gives each file's copy or its problem.
     """
     with scratch_scope():
-        return write_csv_text(masked_text(read_exports(spark, inbox)), output)
+        return write_csv_blocks(_masked_blocks(read_exports(spark, inbox, ".csv")), output)
 
 
 def load_exports(
@@ -81,6 +88,14 @@ def load_exports(
     return load_files(open_inbox(spark, inbox), store, classifier, options, wave_size)
 
 
+def forget_failures(store: Store) -> Store:
+    """Strike the files whose outcome is `failed` from the log, so that loads try them again."""
+    with scratch_scope():
+        change = store.begin()
+        change.remove(LOAD_LOG, store.read(LOAD_LOG).where("outcome = 'failed'"))
+        return change.commit()
+
+
 def rebuild_store(
     spark: SparkSession,
     copies: str,
@@ -123,10 +138,11 @@ def _load_workbooks(
 ) -> Store:
     with scratch_scope():
         records, change = materialize(workbook_records(files)), store.begin()
+        masked = mask_records(records)
         run_together(
             store.spark,
             lambda: write_csv_files(records, change.new_folder("converted")),
-            lambda: stage_files(change, mask_records(records), classifier, options),
+            lambda: _stage(change, masked, partial(write_csv_files, masked), classifier, options),
         )
         return change.commit()
 
@@ -147,35 +163,63 @@ def load_files(
     """`load_exports` for an open inbox. Pass `masked` if its files hold masks already."""
     with scratch_scope():
         for wave in inbox.waves(unlogged(inbox.listing, store), wave_size):
-            records = csv_records(wave) if masked else mask_records(csv_records(wave))
             with scratch_scope():
                 change = store.begin()
-                stage_files(change, records, classifier, options)
+                stage_files(change, wave, classifier, options, masked)
                 store = change.commit()
     return store
 
 
 def stage_files(
     change: Change,
-    records: DataFrame,
+    files: DataFrame,
     classifier: Classifier,
     options: LoadOptions = DEFAULT_OPTIONS,
+    masked: bool = False,
 ) -> None:
-    """Write copies of masked file records, and add their load and log to `change`.
+    """Mask CSV files, write their copies, and add their load and their log to `change`.
 
-    An unreadable or refused file gets a line in the log and changes nothing else. The invalid
-    records of the other files go to the quarantine.
+    A file that fails, is unreadable or is refused gets a line in the log and changes nothing
+    else. The invalid records of the other files go to the quarantine.
     """
-    masked = project_bill(with_bill_fields(records), options.keep_notes)
-    judged = materialize(conform_transactions(masked, masked=True))
-    _, outcomes = run_together(
+    try:
+        blocks = materialize(_masked_blocks(files, masked))
+    except (Py4JJavaError, PySparkException):
+        # If a long file went or changed while tasks were reading it, the second look logs that.
+        log.warning("reading the statements failed, and is tried once more", exc_info=True)
+        blocks = materialize(_masked_blocks(files, masked))
+    _stage(change, block_records(blocks), partial(write_csv_blocks, blocks), classifier, options)
+
+
+def _masked_blocks(files: DataFrame, masked: bool = False) -> DataFrame:
+    """Loose files are read by all cores. Those of a small archive are dealt out once masked."""
+    blocks = csv_blocks(files) if masked else mask_blocks(csv_blocks(files))
+    return spread(blocks) if is_archived(files) else blocks
+
+
+def _stage(
+    change: Change,
+    records: DataFrame,
+    write_copies: Callable[[str], DataFrame],
+    classifier: Classifier,
+    options: LoadOptions,
+) -> None:
+    """The copies are written beside the load, and are whole before it can be committed."""
+    run_together(
         change.store.spark,
-        lambda: write_csv_files(judged, change.new_folder("masked")),
-        lambda: _judge_files(judged, options),
+        lambda: write_copies(change.new_folder("masked")),
+        lambda: _stage_records(change, records, classifier, options),
     )
 
+
+def _stage_records(
+    change: Change, records: DataFrame, classifier: Classifier, options: LoadOptions
+) -> None:
+    bill = project_bill(with_bill_fields(records), options.keep_notes).drop("record")
+    judged = materialize(conform_transactions(bill, masked=True))
+    outcomes = _judge_files(judged, options)
     committed = outcomes.where("outcome = 'committed'").select("file_id")
-    accepted = lookup(judged.where(IS_DATA).drop("record"), committed, "file_id", "semi")
+    accepted = lookup(judged.where(IS_DATA), committed, "file_id", "semi")
     gains = (
         merge_records(change, accepted, classifier, options)
         .groupBy(F.expr("first_file_id AS file_id"))
@@ -186,24 +230,26 @@ def stage_files(
 
 def _judge_files(judged: DataFrame, options: LoadOptions) -> DataFrame:
     """Each file's `outcome`, the `problem` behind it, and how many records it has."""
-    outcome = """
+    outcome = f"""
         CASE
+            WHEN max(problem) IN {FAILURES} THEN 'failed'
             WHEN max(problem) IS NOT NULL THEN 'unreadable'
             WHEN max(refusal) IS NOT NULL THEN 'refused'
             ELSE 'committed'
         END AS outcome
     """
-    outcomes = materialize(
+    outcomes, seen = measure(
         judged.withColumn("refusal", F.expr(_REFUSAL))
         .groupBy(*FILE_COLUMNS)
         .agg(
             F.expr(outcome),
             F.expr("coalesce(max(problem), max(refusal)) AS problem"),
             F.expr(f"count_if({IS_DATA}) AS processed"),
-        )
+        ),
+        left_out="count_if(outcome != 'committed')",
     )
-    if failed := outcomes.where("outcome != 'committed'").count():
+    if left_out := seen["left_out"]:
         if options.strict:
-            raise RejectedInput(f"{failed} files are unreadable or refused")
-        log.warning("%d files are unreadable or refused; the load log lists them", failed)
+            raise RejectedInput(f"{left_out} files cannot be loaded")
+        log.warning("%d files cannot be loaded; the load log lists them", left_out)
     return outcomes

@@ -14,7 +14,7 @@ from billflow.workspace import materialize, new_folder
 
 def mask_bill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records with both identifier columns masked, and return the masks."""
-    masked = records.mask_bill(Inputs(spark, data_dir).bill.distinct())
+    masked = records.mask_bill(Inputs(spark, data_dir).bill).distinct()
     output = new_folder(spark, "masked-records")
     masked.write.parquet(output)
     written = spark.read.schema(masked.schema).parquet(output)

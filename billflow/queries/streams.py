@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from billflow.operators.corrections import correct_facts
-from billflow.operators.records import ARRIVAL
+from billflow.operators.records import ARRIVAL, mask_bill, project_bill
 from billflow.queries.inputs import Inputs
 from billflow.schemas import FACTS, FIXES
 from billflow.streaming import records, totals
@@ -18,8 +18,8 @@ from billflow.streaming.fixes import follow_fixes
 def stream_mask_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask and check records as they arrive, and count them by folder and verdict."""
     inputs = Inputs(spark, data_dir)
-    job = records.mask_and_validate
-    store = backfill(inputs.bill, ARRIVAL, inputs.empty_store(), job)
+    job, raw = records.mask_and_validate, project_bill(inputs.bill)
+    store = backfill(raw, ARRIVAL, inputs.empty_store(), job, sealed=["trans_no"])
     return records.verdict_counts(store)
 
 
@@ -27,7 +27,7 @@ def stream_daily_expense(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily spending series, kept current as overlapping statements arrive."""
     inputs = Inputs(spark, data_dir)
     job = totals.track_daily_expense
-    store = backfill(inputs.bill, ARRIVAL, inputs.empty_store(), job)
+    store = backfill(_masked_bill(inputs), ARRIVAL, inputs.empty_store(), job)
     return store.read(totals.DAILY_TOTALS)
 
 
@@ -35,7 +35,7 @@ def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly category totals, kept current as later exports relabel transactions."""
     inputs = Inputs(spark, data_dir)
     job = partial(totals.track_category_totals, classifier=inputs.classifier)
-    store = backfill(inputs.bill, ARRIVAL, inputs.empty_store(), job)
+    store = backfill(_masked_bill(inputs), ARRIVAL, inputs.empty_store(), job)
     return store.read(totals.CATEGORY_TOTALS)
 
 
@@ -43,7 +43,7 @@ def stream_new_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of arriving merchants that neither the store nor the rules know."""
     inputs = Inputs(spark, data_dir)
     job = partial(records.queue_new_merchants, merchants=inputs.merchants, rules=inputs.rules)
-    store = backfill(inputs.bill, ARRIVAL, inputs.empty_store(), job)
+    store = backfill(_masked_bill(inputs), ARRIVAL, inputs.empty_store(), job)
     return store.read(records.MERCHANT_QUEUE)
 
 
@@ -62,3 +62,7 @@ def stream_category_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     reached = correct_facts(inputs.facts, store.read(FIXES), inputs.categories)
     before = reached.where("fix_id IS NOT NULL").select("trans_id", "fix_id", "old_category_id")
     return before.join(store.read(FACTS).select("trans_id", "category_id"), "trans_id")
+
+
+def _masked_bill(inputs: Inputs) -> DataFrame:
+    return project_bill(mask_bill(inputs.bill)).drop("order_hash")

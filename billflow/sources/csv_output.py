@@ -1,68 +1,62 @@
-"""Copies of statement files, written by Spark's text writer with a single commit.
+"""Copies of statement files, written by Spark's text writer.
 
 A folder of copies holds the CSV text of each readable file as the only part in `file=<id>/`. In
 `file=index/` it has a JSON line per file, with its name, its arrival, and its `path` or `problem`.
+The tasks commit their own copies into a draft of the folder, which gets its name once it is whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from billflow.functions.csv_text import as_line
 from billflow.operators.joins import lookup_in_one_pass
 from billflow.schemas import BILL_FIELDS
-from billflow.sources.export_files import FILE_COLUMNS, FILE_DDL, Inbox
-from billflow.sources.filesystem import Location
+from billflow.sources.export_files import FILE_COLUMNS, FILE_DDL, Inbox, most_whole_bytes
+from billflow.sources.filesystem import Location, literal_path
 
-# On a local disk, Hadoop would otherwise put a checksum file beside every copy.
-_NO_CHECKSUM_FILES = {
+_WRITING = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    # On a local disk, Hadoop would otherwise put a checksum file beside every copy.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
+    "compression": "none",
 }
 
+_IS_EMPTY = "problem IS NULL AND text IS NULL"
+_INDEX_ENTRY = f"""
+    to_json(struct(
+        file_id, folder, file_name, string(arrived_at) AS arrived_at, problem,
+        IF(problem IS NULL, 'file=' || file_id, NULL) AS path,
+        {_IS_EMPTY} AS is_empty
+    ))
+"""
 
-def write_csv_files(records: DataFrame, folder: str) -> DataFrame:
-    """Write file records as copies in the new `folder`, and return its index.
 
-    Absent rows become records of empty fields, so that every record keeps its number.
+def write_csv_blocks(blocks: DataFrame, folder: str) -> DataFrame:
+    """Write blocks of records as copies in the new `folder`, and return its index.
+
+    A file that is one block is written by the task that holds it. Only the others are shuffled.
     """
-    padding = F.repeat(F.lit("," * (len(BILL_FIELDS) - 1) + "\n"), "absent_before")
-    text = F.concat(padding, as_line(F.col("record"), F.col("row_no"))).alias("text")
-    rows_before = F.expr("coalesce(row_no - absent_before - 1, 0) AS rows_before")
-    return write_csv_text(records.select(*FILE_COLUMNS, "problem", rows_before, text), folder)
+    lines = F.transform("records", lambda record, n: as_line(record, F.col("rows_before") + n + 1))
+    pieces = blocks.withColumn("text", F.when(F.size("records") > 0, F.array_join(lines, "\n")))
+    whole, scattered = (_outputs(pieces.where(test)) for test in ("is_whole", "NOT is_whole"))
+    return _publish(whole.union(_gathered(scattered)), folder)
 
 
-def write_csv_text(pieces: DataFrame, folder: str) -> DataFrame:
-    """`write_csv_files` for pieces of `text`, each of whole lines without the last line end."""
-    spark = pieces.sparkSession
-    if Location(spark, folder).exists():
-        raise FileExistsError(f"{folder} exists already")
-    entry = """
-        to_json(struct(
-            file_id, folder, file_name, string(arrived_at) AS arrived_at, problem,
-            IF(problem IS NULL, 'file=' || file_id, NULL) AS path,
-            problem IS NULL AND text IS NULL AS is_empty
-        ))
-    """
-    outputs = f"stack(2, string(file_id), text, 'index', IF(rows_before = 0, {entry}, NULL))"
-    (
-        pieces.selectExpr("file_id", "rows_before", f"{outputs} AS (file, line)")
-        .where("line IS NOT NULL")
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_id")
-        .sortWithinPartitions("file", "rows_before")
-        .select("file", "line")
-        .write.options(**_NO_CHECKSUM_FILES)
-        .partitionBy("file")
-        .text(folder, compression="none")
-    )
+def write_csv_files(records: DataFrame, folder: str) -> DataFrame:
+    """`write_csv_blocks` for file records.
 
-    # Spark makes no file for no rows.
-    Location(spark, f"{folder}/file=index").make_folder()
-    index = _index(spark, folder)
-    for (path,) in index.where("is_empty").select("path").hint("rebalance").toLocalIterator():
-        Location(spark, f"{folder}/{path}/part-00000.txt").write_text("")
-    return index
+    Absent rows become records of empty fields, so that every record keeps its number.
+    """
+    padding = F.repeat(F.lit("," * (len(BILL_FIELDS) - 1) + "\n"), "absent_before")
+    text = F.concat(padding, as_line(F.col("record"), F.col("row_no")))
+    rows_before = F.expr("coalesce(row_no - absent_before - 1, 0)")
+    pieces = records.withColumns({"text": text, "rows_before": rows_before})
+    return _publish(_gathered(_outputs(pieces)), folder)
 
 
 def open_copies(spark: SparkSession, folder: str) -> Inbox:
@@ -71,17 +65,61 @@ def open_copies(spark: SparkSession, folder: str) -> Inbox:
         raise FileNotFoundError(f"there are no copies of statements at {folder}")
     as_csv = F.expr("IF(endswith(file_name, '.csv'), file_name, file_name || '.csv')")
     index = _index(spark, folder).withColumn("file_name", as_csv)
-    written = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(
+    parts = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
+    # Filters on `_metadata` take effect before a file is opened.
+    written = parts.selectExpr(
         "try_cast(substr(split_part(_metadata.file_path, '/', -2), 6) AS BIGINT) AS file_id",
-        "content",
         "_metadata.file_size AS length",
+        "string(NULL) AS failure",
+        "path",
+        "content",
     )
     copies = lookup_in_one_pass(written, index.select(*FILE_COLUMNS), "file_id", "inner")
+    is_long = F.col("length") > most_whole_bytes(spark, ".csv")
+    long = copies.where(is_long).drop("content").selectExpr("*", "true AS is_long")
     empty = index.where("is_empty").selectExpr(*FILE_COLUMNS, "X'' AS content", "0L AS length")
-    return Inbox(copies.unionByName(empty))
+    whole = copies.where(~is_long).unionByName(empty, True).selectExpr("*", "false AS is_long")
+    return Inbox(whole.unionByName(long, True))
+
+
+def _outputs(pieces: DataFrame) -> DataFrame:
+    """The `line` to write to each `file`: a piece's text, and for a first piece an index entry."""
+    both = f"stack(2, string(file_id), text, 'index', IF(rows_before = 0, {_INDEX_ENTRY}, NULL))"
+    kept = ("file_id", "rows_before", f"{_IS_EMPTY} AS is_empty")
+    return pieces.selectExpr(*kept, f"{both} AS (file, line)").where("line IS NOT NULL")
+
+
+def _gathered(outputs: DataFrame) -> DataFrame:
+    tasks = int(outputs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return outputs.repartition(tasks, "file_id")
+
+
+def _publish(outputs: DataFrame, folder: str) -> DataFrame:
+    spark, seen = outputs.sparkSession, Observation()
+    target = Location(spark, folder)
+    if target.exists():
+        raise FileExistsError(f"{folder} exists already")
+    draft = f"{target.absolute}.draft-{uuid.uuid4().hex}"
+    counted = outputs.observe(seen, F.count_if("is_empty").alias("empty"))
+    try:
+        _writer(counted.sortWithinPartitions("file", "rows_before")).text(draft)
+        Location(spark, f"{draft}/file=index").make_folder()
+        if seen.get["empty"]:
+            # Only the CSV writer can make an empty file, as it leaves out a row that is all null.
+            empty = _index(spark, draft).where("is_empty")
+            _writer(empty.selectExpr("file_id file", "string(NULL) line")).csv(draft, "append")
+        Location(spark, draft).rename(folder)
+    finally:
+        Location(spark, draft).remove()
+    return _index(spark, folder)
+
+
+def _writer(outputs: DataFrame) -> DataFrameWriter:
+    return outputs.select("file", "line").write.options(**_WRITING).partitionBy("file")
 
 
 def _index(spark: SparkSession, folder: str) -> DataFrame:
     schema = f"{FILE_DDL}, problem STRING, path STRING, is_empty BOOLEAN"
-    index = spark.read.json(f"{folder}/file=index", schema.replace("TIMESTAMP_NTZ", "STRING"))
+    path = f"{literal_path(folder)}/file=index"
+    index = spark.read.json(path, schema.replace("TIMESTAMP_NTZ", "STRING"))
     return index.withColumn("arrived_at", F.expr("CAST(arrived_at AS TIMESTAMP_NTZ)"))

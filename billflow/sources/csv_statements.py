@@ -2,12 +2,16 @@
 
 Statements are positional: the data starts at the 19th record, however many of the first 18 are
 empty or span several lines. Spark's CSV reader drops empty lines and does not number records, so
-files are cut into records and fields by expressions instead.
+a file that came as one value is cut by expressions, and a long one by `csv_splits`. Either way its
+records stay in the tasks that read them, where they can be masked before any shuffle or write.
 
-Statement files of every kind share one layout, *file records*: the columns that describe a file,
-then `problem`, `row_no` (from 1), the `record` as CSV text, and how many rows are `absent_before`
-it, which only a workbook has. A file without records has a single row with null `row_no`, and
-`problem` says why if the file is unreadable.
+Records first come in *blocks*: the columns that describe a file, then its `problem` if it is
+unreadable, an array of `records`, the `rows_before` those, and whether they are the file's only
+block, `is_whole`. A file without records has a single block.
+
+Statement files of every kind also share the layout of *file records*: the columns that describe a
+file, then `problem`, `row_no` (from 1), the `record` as CSV text, and how many rows are
+`absent_before` it, which only a workbook has. A file without records has a row with no `row_no`.
 """
 
 from __future__ import annotations
@@ -16,42 +20,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billflow.functions.csv_text import (
-    as_line,
     ends_inside_quotes,
     replace_field,
-    split_blocks,
     split_fields,
     split_records,
 )
 from billflow.functions.masking import mask_identifier
 from billflow.schemas import BILL_FIELDS, LEADING_RECORDS
-from billflow.sources.export_files import FILE_COLUMNS, with_extension
+from billflow.sources.csv_splits import scan_in_splits
+from billflow.sources.export_files import FILE_COLUMNS, failure_of, with_extension
 
 IS_DATA = f"row_no > {LEADING_RECORDS}"
 
-BLOCK_BYTES = 2**20
-
 
-def csv_records(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The file records of the `.csv` files among `files`, preamble and header included."""
-    numbers = "rows_before + place + 1 AS row_no", "0 AS absent_before"
-    return (
-        _blocks(files, block_bytes)
-        .selectExpr("*", "posexplode_outer(records) AS (place, record)")
-        .selectExpr(*FILE_COLUMNS, "problem", *numbers, "record")
+def csv_blocks(files: DataFrame) -> DataFrame:
+    """The blocks of the `.csv` files among `files`, preamble and header included."""
+    statements = with_extension(files, ".csv")
+    if "is_long" not in files.columns:
+        return _whole_files(statements)
+    return _whole_files(statements.where("NOT is_long")).unionByName(
+        long_file_blocks(statements.where("is_long"))
     )
 
 
-def masked_text(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The masked `.csv` files for `write_csv_text`, in far fewer rows than they have records."""
+def long_file_blocks(files: DataFrame) -> DataFrame:
+    """The blocks of files that are read by their `path`, each by many tasks."""
+    return scan_in_splits(files).withColumn("is_whole", F.lit(False))
 
-    def line(record: Column, place: Column) -> Column:
-        row_no = F.col("rows_before") + place + 1
-        return as_line(record, row_no, _masked(record, row_no))
 
-    lines = F.when(F.size("records") > 0, F.transform("records", line))
-    text = F.array_join(lines, "\n").alias("text")
-    return _blocks(files, block_bytes).select(*FILE_COLUMNS, "problem", "rows_before", text)
+def block_records(blocks: DataFrame) -> DataFrame:
+    """Blocks as file records."""
+    numbers = "rows_before + place + 1 AS row_no", "0 AS absent_before"
+    return blocks.selectExpr("*", "posexplode_outer(records) AS (place, record)").selectExpr(
+        *FILE_COLUMNS, "problem", *numbers, "record"
+    )
+
+
+def csv_records(files: DataFrame) -> DataFrame:
+    """The file records of the `.csv` files among `files`."""
+    return block_records(csv_blocks(files))
 
 
 def with_bill_fields(records: DataFrame) -> DataFrame:
@@ -77,39 +84,27 @@ def mask_records(records: DataFrame) -> DataFrame:
     return records.withColumn("record", _masked(F.col("record"), F.col("row_no")))
 
 
+def mask_blocks(blocks: DataFrame) -> DataFrame:
+    """`mask_records` for blocks."""
+    masked = F.transform("records", lambda record, n: _masked(record, F.col("rows_before") + n + 1))
+    return blocks.withColumn("records", masked)
+
+
 def _masked(record: Column, row_no: Column) -> Column:
     masked = replace_field(record, BILL_FIELDS.index("trans_no"), mask_identifier)
     return F.when(row_no > LEADING_RECORDS, masked).otherwise(record)
 
 
-def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
-    """Each file's `problem` and its `records`, in several rows with `rows_before` if it is long.
-
-    The blocks of files with a `length` of several are dealt out, so that all cores parse them.
-    """
-    statements = with_extension(files, ".csv")
-    is_long = F.col("length") > 3 * block_bytes if "length" in files.columns else F.lit(False)
-    if statements.where(is_long).isEmpty():
-        blocks = _cut(statements, block_bytes)
-    else:
-        tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        short, long = (_cut(statements.where(test), block_bytes) for test in (~is_long, is_long))
-        blocks = short.union(long.repartition(tasks, "file_id", "rows_before"))
-    return blocks.withColumn("records", F.when(F.expr("problem IS NULL"), split_records("text")))
-
-
-def _cut(files: DataFrame, block_bytes: int) -> DataFrame:
-    unmarked = "IF(startswith(content, X'EFBBBF'), substring(content, 4), content)"
+def _whole_files(files: DataFrame) -> DataFrame:
+    unmarked = "string(IF(startswith(content, X'EFBBBF'), substring(content, 4), content))"
     problem = (
-        F.when(F.expr("text IS NULL"), "no_content")
+        F.when(F.expr("text IS NULL"), F.expr("coalesce(failure, 'no_content')"))
         .when(F.expr("NOT is_valid_utf8(text)"), "not_utf8")
         .when(ends_inside_quotes("text"), "open_quote")
     )
-    is_large = F.expr(f"problem IS NULL AND octet_length(text) > {block_bytes:d}")
-    whole = F.expr("array(struct(0L AS rows_before, text))")
-    blocks = F.when(is_large, split_blocks("text", block_bytes)).otherwise(whole)
     return (
-        files.selectExpr(*FILE_COLUMNS, f"string({unmarked}) AS text")
+        files.selectExpr(*FILE_COLUMNS, failure_of(files), f"{unmarked} AS text")
         .withColumn("problem", problem)
-        .select(*FILE_COLUMNS, "problem", F.inline(blocks))
+        .withColumn("records", F.when(F.expr("problem IS NULL"), split_records("text")))
+        .selectExpr(*FILE_COLUMNS, "problem", "0L AS rows_before", "records", "true AS is_whole")
     )

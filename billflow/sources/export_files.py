@@ -5,16 +5,14 @@ already holds one file per row. Archives spare a large installation from listing
 millions of small files; everything downstream is the same for both.
 
 In drop folders an arrival is a path with its time and size, so a file that is saved again gets a
-new id. Every file is listed, whatever its name or size.
+new id. Every file is listed, whatever its name or size. Once opened it has no content if there is a
+`failure` (see `drop_folders`), or if it `is_long`: a CSV file that many tasks read by its `path`.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +21,10 @@ from pyspark.sql import functions as F
 from billflow.operators.joins import narrowed
 from billflow.operators.ordering import running_totals
 from billflow.schemas import EXPORT_FILES
-from billflow.sources.filesystem import FileEntry, Location
+from billflow.sources.drop_folders import list_files, open_files
+from billflow.sources.filesystem import Location
 from billflow.sources.tables import read_parquet
-from billflow.workspace import estimated_bytes, materialize, scratch_folder
+from billflow.workspace import estimated_bytes, materialize, measure
 
 # How the wallet names its statement exports.
 STATEMENT_PREFIX = "微信支付账单"
@@ -33,8 +32,11 @@ STATEMENT_PREFIX = "微信支付账单"
 FILE_COLUMNS = ("file_id", "folder", "file_name", "arrived_at")
 FILE_DDL = ", ".join(f"{column} {EXPORT_FILES.columns[column]}" for column in FILE_COLUMNS)
 
-# Spark's readers pass over empty files, and over paths in which a name starts like this.
-_HIDDEN = r"/[_.]"
+# The problems that say nothing about a file's content, so that trying it again may help.
+FAILURES = ("vanished", "changed", "cannot_open", "too_large", "incomplete")
+
+# A longer CSV file has several splits. A longer workbook fails, as it can only be read whole.
+_MOST_WHOLE_BYTES = {".csv": 4 * 2**20, ".xlsx": 2**30}
 
 
 @dataclass(frozen=True)
@@ -50,59 +52,39 @@ class WaveSize:
 
 @dataclass(frozen=True)
 class Inbox:
-    """The `files` at a location, with their `length`. Content is read only for those chosen.
-
-    `hidden` gives by id the paths of the statements that Spark will not open under their names.
-    """
+    """The `files` at a location, with their `length`. Content is read only for those chosen."""
 
     files: DataFrame
-    hidden: Mapping[int, str] = field(default_factory=dict)
 
     @property
     def listing(self) -> DataFrame:
         return self.files.drop("content")
 
     def read_all(self) -> DataFrame:
-        return self._with_hidden_content(self.files, self.listing)
+        return self.files if "content" in self.files.columns else _opened(self.files)
 
     def waves(self, chosen: DataFrame, size: WaveSize = WaveSize()) -> Iterator[DataFrame]:
         """The `chosen` rows of the listing with their content, in groups by order of arrival."""
-        chosen = materialize(chosen)
-        period = F.expr("string(min(arrived_at))"), F.expr("string(max(arrived_at))")
-        count, length, *whole = chosen.agg(F.count("*"), F.sum("length"), *period).first()
-        if count and count <= size.files and length <= size.bytes:
-            yield self._read(chosen, *whole)
-        elif count:
+        period = {"since": "string(min(arrived_at))", "until": "string(max(arrived_at))"}
+        chosen, seen = measure(chosen, files="count(*)", bytes="sum(length)", **period)
+        if seen["files"] and seen["files"] <= size.files and seen["bytes"] <= size.bytes:
+            yield self._read(chosen, seen["since"], seen["until"])
+        elif seen["files"]:
             amounts = {"files": F.lit(1), "bytes": F.col("length")}
             wave = f"(files - 1) DIV {size.files:d} + (bytes - length) DIV {size.bytes:d} AS wave"
             placed = running_totals(chosen, ["arrived_at", "file_id"], amounts)
             placed = materialize(placed.selectExpr(*chosen.columns, wave))
-            for number, since, until in sorted(placed.groupBy("wave").agg(*period).collect()):
+            periods = placed.groupBy("wave").agg(*map(F.expr, period.values()))
+            for number, since, until in sorted(periods.collect()):
                 yield self._read(placed.where(F.col("wave") == number).drop("wave"), since, until)
 
     def _read(self, wave: DataFrame, since: str, until: str) -> DataFrame:
-        """The filters keep other files from being opened, and content is never shuffled."""
+        """Other files are not opened, and content is never shuffled."""
+        if "content" not in self.files.columns:
+            return _opened(wave)
         ids = wave.select("file_id")
         period = f"arrived_at BETWEEN TIMESTAMP_NTZ '{since}' AND TIMESTAMP_NTZ '{until}'"
-        files = narrowed(self.files.where(period), ids).join(F.broadcast(ids), "file_id", "semi")
-        return self._with_hidden_content(files, wave)
-
-    def _with_hidden_content(self, files: DataFrame, listed: DataFrame) -> DataFrame:
-        """Give the hidden statements among `files` their content, from copies with plain names."""
-        if not self.hidden:
-            return files
-        spark = files.sparkSession
-        is_hidden = f"file_id IN ({', '.join(f'{file_id}L' for file_id in self.hidden)})"
-        wanted = listed.where(is_hidden).toArrow()
-        if not len(wanted):
-            return files
-        folder = scratch_folder(spark)
-        for file_id in wanted["file_id"].to_pylist():
-            Location(spark, f"{folder}/{file_id}").write_files([self.hidden[file_id]])
-        copies = spark.read.load(folder, "binaryFile")
-        read = copies.selectExpr("bigint(_metadata.file_name) AS file_id", "content")
-        described = read.join(F.broadcast(spark.createDataFrame(wanted, listed.schema)), "file_id")
-        return files.where(f"NOT ({is_hidden})").unionByName(described)
+        return narrowed(self.files.where(period), ids).join(F.broadcast(ids), "file_id", "semi")
 
 
 def open_inbox(spark: SparkSession, location: str) -> Inbox:
@@ -114,61 +96,58 @@ def open_inbox(spark: SparkSession, location: str) -> Inbox:
         archive = read_parquet(spark, location, EXPORT_FILES)
         mean = estimated_bytes(archive) // max(archive.count(), 1)
         return Inbox(archive.withColumn("length", F.lit(mean).cast("long")))
+    return Inbox(_described(list_files(spark, place.absolute)))
+
+
+def read_exports(spark: SparkSession, location: str, extension: str = "") -> DataFrame:
+    """The files at `location`, or those whose name ends in `extension`, with their content."""
+    return Inbox(with_extension(open_inbox(spark, location).files, extension)).read_all()
+
+
+def single_file(spark: SparkSession, path: str) -> DataFrame:
+    """One file of any name, on any file system that Spark reaches, to be read by its `path`."""
+    place = Location(spark, path)
+    if not place.is_file():
+        raise FileNotFoundError(f"there is no file at {path}")
+    entry = dict(zip(("path", "length", "modified"), (place.absolute, *place.length_and_time())))
+    listed = spark.createDataFrame(pa.Table.from_pylist([entry]))
+    return _described(listed).selectExpr("*", failure_of(listed))
+
+
+def most_whole_bytes(spark: SparkSession, extension: str) -> int:
+    """The length up to which a file is read as one value. Spark's own limit for that holds too."""
+    own_limit = int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    return min(_MOST_WHOLE_BYTES[extension], own_limit)
+
+
+def is_archived(files: DataFrame) -> bool:
+    return "path" not in files.columns
+
+
+def failure_of(files: DataFrame) -> str:
+    """SQL for the column `failure`, which archived files do not have."""
+    return "failure" if "failure" in files.columns else "string(NULL) AS failure"
+
 
-    root = place.absolute.rpartition("/")[0] if place.is_file() else place.absolute
-    is_visible = f"substr(folder || '/' || file_name, {len(root) + 1}) NOT RLIKE r'{_HIDDEN}'"
-    files = _binary_files(spark, place.absolute).where(is_visible)
-    overlooked = [
-        entry
-        for entry in place.walk()
-        if not entry.length or re.search(_HIDDEN, entry.path.removeprefix(root))
-    ]
-    if overlooked:
-        files = files.unionByName(spark.createDataFrame(_listed(overlooked), files.schema))
-    statements = (e for e in overlooked if e.length and e.path.endswith((".csv", ".xlsx")))
-    return Inbox(files, {_arrival_id(entry): entry.path for entry in statements})
-
-
-def read_exports(spark: SparkSession, location: str) -> DataFrame:
-    """All the files at `location`, with their content."""
-    return open_inbox(spark, location).read_all()
-
-
-def _binary_files(spark: SparkSession, location: str) -> DataFrame:
-    """What Spark's own reader finds. Arrival is the modification time in UTC."""
-    literally = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
-    files = spark.read.load(literally, "binaryFile", recursiveFileLookup=True)
-    # Filters on `_metadata` take effect before a file is opened.
-    modified, length = "_metadata.file_modification_time", "_metadata.file_size"
-    since_epoch = f"INTERVAL 1 MICROSECOND * unix_micros({modified})"
-    return files.selectExpr(
-        f"xxhash64(_metadata.file_path, {modified}, {length}) AS file_id",
+def _described(listed: DataFrame) -> DataFrame:
+    """Arrival is the modification time in UTC."""
+    return listed.selectExpr(
+        "xxhash64(path, modified, length) AS file_id",
         "regexp_extract(path, '(?s)(.*)/') AS folder",
         "substring_index(path, '/', -1) AS file_name",
-        f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch} AS arrived_at",
-        "content",
-        f"{length} AS length",
+        "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * modified AS arrived_at",
+        *listed.columns,
     )
 
 
-def _listed(entries: Sequence[FileEntry]) -> pa.Table:
-    rows = [
-        {
-            "file_id": _arrival_id(entry),
-            "folder": entry.path.rpartition("/")[0],
-            "file_name": entry.path.rpartition("/")[2],
-            "arrived_at": datetime(1970, 1, 1) + timedelta(milliseconds=entry.modified_millis),
-            "content": None if entry.length else b"",
-            "length": entry.length,
-        }
-        for entry in entries
-    ]
-    return pa.Table.from_pylist(rows)
-
-
-def _arrival_id(entry: FileEntry) -> int:
-    digest = hashlib.sha256(f"{entry.length} {entry.modified_millis} {entry.path}".encode())
-    return int.from_bytes(digest.digest()[:8], signed=True)
+def _opened(listed: DataFrame) -> DataFrame:
+    """Read the files, but for the long ones, which are only tried."""
+    spark, name = listed.sparkSession, F.col("file_name")
+    is_long = name.endswith(".csv") & (F.col("length") > most_whole_bytes(spark, ".csv"))
+    whole = open_files(listed.where(~is_long), most_whole_bytes(spark, ".xlsx"))
+    tried = open_files(listed.where(is_long), 0)
+    long = tried.withColumn("failure", F.expr("nullif(failure, 'too_large')"))
+    return whole.selectExpr("*", "false AS is_long").union(long.selectExpr("*", "true"))
 
 
 def with_extension(files: DataFrame, extension: str) -> DataFrame:

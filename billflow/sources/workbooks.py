@@ -16,11 +16,12 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from billflow.functions.csv_text import join_fields
 from billflow.schemas import BILL_FIELDS
 from billflow.sources.csv_statements import IS_DATA, with_bill_fields
-from billflow.sources.export_files import FILE_COLUMNS, FILE_DDL, with_extension
+from billflow.sources.export_files import FILE_COLUMNS, FILE_DDL, failure_of, with_extension
 
 # The built-in number formats that show a date or time, and a sheet's limits (ECMA-376).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -51,10 +52,10 @@ def workbook_records(files: DataFrame) -> DataFrame:
     rows = "problem STRING, row_no BIGINT, absent_before INT, cells ARRAY<STRING>"
     return (
         with_extension(files, ".xlsx")
-        .select(*FILE_COLUMNS, "content")
-        .mapInArrow(_decode, f"{FILE_DDL}, {rows}")
-        .withColumn("record", join_fields("cells"))
-        .drop("cells")
+        .selectExpr(*FILE_COLUMNS, failure_of(files), "content")
+        .mapInArrow(_decode, f"{FILE_DDL}, failure STRING, {rows}")
+        .withColumns({"record": join_fields("cells"), "problem": F.coalesce("failure", "problem")})
+        .drop("cells", "failure")
     )
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from billflow.functions.sealing import new_key, seal, unseal
 from billflow.sources.filesystem import Location
 from billflow.sources.store import Store
 from billflow.streaming.sink import Destination
@@ -23,11 +24,13 @@ def backfill(
     store: Store,
     job: Callable[[DataFrame, Destination], StreamingQuery],
     instalments: int = 3,
+    sealed: Sequence[str] = (),
 ) -> Store:
     """Hand all `rows` to a streaming job in instalments that follow the SQL expression `order`.
 
     The job is run until idle once for each instalment and resumes from its checkpoint every time.
-    Returns the store afterwards.
+    The instalments wait in scratch files, with the `sealed` columns encrypted. Returns the store
+    afterwards.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
@@ -38,7 +41,9 @@ def backfill(
     firsts = (f"get(places, int(size(places) * {n} / {instalments}))" for n in range(instalments))
     cuts = places.selectExpr(f"array({', '.join(firsts)})").scalar()
     passed = " + ".join(["0", *(f"int({order} >= cuts[{n}])" for n in range(1, instalments))])
-    placed = spread(rows).withColumn("cuts", cuts)
+    key = new_key(spark)
+    hidden = rows.withColumns({column: seal(column, key) for column in sealed})
+    placed = spread(hidden).withColumn("cuts", cuts)
     placed = placed.selectExpr(*rows.columns, f"{passed} AS instalment")
     placed.write.partitionBy("instalment").parquet(f"{folder}/waiting")
 
@@ -48,5 +53,7 @@ def backfill(
         instalment = Location(spark, f"{folder}/waiting/instalment={number}")
         if instalment.exists():
             instalment.rename(f"{folder}/feed/{number}")
-            job(reader.parquet(f"{folder}/feed"), destination).awaitTermination()
+            feed = reader.parquet(f"{folder}/feed")
+            feed = feed.withColumns({column: unseal(column, key) for column in sealed})
+            job(feed, destination).awaitTermination()
     return Store(spark, store.location)

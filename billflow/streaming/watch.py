@@ -34,7 +34,8 @@ def watch_exports(
     load log, which is committed with the facts, so a restart neither loses nor repeats an arrival.
     A file that changes while the batch waits for `settle_seconds` is left for the next one.
 
-    A bad file is listed in the load log and does not stop the stream. Transactions are recognised
+    Tasks list the folders and open the files. One that is damaged, too large, closed to us or gone
+    by then is listed in the load log and does not stop the stream. Transactions are recognised
     against the store rather than stream state, and there is no watermark: uploading a statement
     that is months old is normal use.
     """
@@ -45,7 +46,7 @@ def watch_exports(
         inbox = open_inbox(spark, watched)
         settled = inbox.files.where(f"arrived_at NOT BETWEEN {since} AND {_now()}")
         store = Store(spark, destination.store)
-        load_files(Inbox(settled, inbox.hidden), store, classifier, options)
+        load_files(Inbox(settled), store, classifier, options)
 
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     writer = ticks.writeStream.foreachBatch(load_arrivals)

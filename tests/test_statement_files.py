@@ -11,12 +11,7 @@ from billflow.functions.csv_text import join_fields, split_fields
 from billflow.plans.exports import convert_workbooks, mask_exports
 from billflow.schemas import EXPORT_FILES
 from billflow.sources import csv_output
-from billflow.sources.csv_statements import (
-    BLOCK_BYTES,
-    csv_records,
-    mask_records,
-    unreadable_files,
-)
+from billflow.sources.csv_statements import csv_records, mask_records, unreadable_files
 from billflow.sources.export_files import read_exports
 from billflow.sources.workbooks import scan_bill_xlsx, workbook_records
 from tests import brute_force
@@ -27,6 +22,7 @@ from tests.helpers import (
     copy_at,
     csv_statement,
     drop_files,
+    fields_by_file,
     frame,
     record,
     tuples,
@@ -48,32 +44,19 @@ def jumbles(tmp_path_factory):
     return folder
 
 
-def fields_by_file(records):
-    """Each file's records as lists of values, or None if the file is unreadable."""
-    rows = records.select("file_name", "problem", "row_no", split_fields("record"))
-    found = {}
-    for name, problem, row_no, fields in sorted(tuples(rows)):
-        listed = found.setdefault(name, None if problem else [])
-        if row_no:
-            assert row_no == len(listed) + 1
-            listed.append(fields)
-    return found
-
-
-@pytest.mark.parametrize("block_bytes, archived", [(2**20, False), (5, False), (5, True)])
-def test_files_are_cut_as_by_reading_each_character(spark, jumbles, block_bytes, archived):
+@pytest.mark.parametrize("archived", [False, True])
+def test_files_are_cut_as_by_reading_each_character(spark, jumbles, archived):
     expected = {file.name: brute_force.csv_records(file.read_bytes()) for file in jumbles.iterdir()}
     files = read_exports(spark, str(jumbles))
     files = files.select(*EXPORT_FILES.columns) if archived else files
-    assert fields_by_file(csv_records(files, block_bytes)) == expected
+    assert fields_by_file(csv_records(files)) == expected
 
 
-@pytest.mark.parametrize("block_bytes", [1, 4, 30])
-def test_files_without_quotes_are_cut_between_lines_only(spark, block_bytes):
+def test_files_without_quotes_are_cut_between_lines_only(spark):
     draw, tokens = random.Random(5), [*",\n\n\ra店🌙", "\r\n", "long line" * 5]
     contents = {f"{n}.csv": "".join(draw.choices(tokens, k=n)).encode() for n in range(150)}
     rows = [(0, "inbox", name, datetime(2026, 1, 1), data) for name, data in contents.items()]
-    found = fields_by_file(csv_records(frame(spark, EXPORT_FILES, rows), block_bytes))
+    found = fields_by_file(csv_records(frame(spark, EXPORT_FILES, rows)))
     assert found == {name: brute_force.csv_records(data) for name, data in contents.items()}
 
 
@@ -153,11 +136,11 @@ def test_masked_copies_keep_namesakes_apart_and_never_overwrite(spark, tmp_path)
 
 def test_a_statement_of_many_blocks_is_masked_into_one_file(spark, tmp_path):
     def statement(shown):
-        notes = ['two\nlines, "quoted"'] * 10_000 + ["/"] * 30_000
+        notes = ['two\nlines, "quoted"'] * 10_000 + ["/"] * 40_000
         return csv_statement([record(shown(str(n)), raw_note=note) for n, note in enumerate(notes)])
 
     inbox = drop_files(tmp_path / "inbox", {"large.csv": statement(str)})
-    assert os.path.getsize(f"{inbox}/large.csv") > 3 * BLOCK_BYTES
+    assert os.path.getsize(f"{inbox}/large.csv") > 4 * 2**20
     ((path,),) = tuples(mask_exports(spark, inbox, str(tmp_path / "masked")), "path")
     assert copy_at(tmp_path / "masked", path) == statement(masked)
 
