@@ -13,7 +13,7 @@
     }
 
 The order of categories and keywords decides which rule wins. The dictionary grows with the
-merchants, so the lines that hold one keyword each are sorted, written and read in parallel.
+merchants, so its keywords are sorted, written and read in parallel.
 """
 
 from __future__ import annotations
@@ -30,10 +30,15 @@ _DOCUMENT = "MAP<STRING, STRUCT<{}>>".format(
     "main_cat STRING, sub_cat STRING, is_essential INT, keywords ARRAY<STRING>"
 )
 
-_IS_LISTED = r"""value RLIKE r'\A\s*+"(?:[^"\\]++|\\.)*+"\s*+,\s*+\z'"""
+# A document is read in pieces that end at these two characters, so it needs no line breaks.
+_CUT = '",'
 
-# In the outline of a document, this and two line numbers stand for a run of listed keywords.
-_RUN = "\N{OBJECT REPLACEMENT CHARACTER}\N{INVISIBLE SEPARATOR}lines "
+# A piece that is a string but for its closing quote. What follows a closing quote cannot look like
+# one, since it starts with punctuation. So this string stands between two commas: it is in a list.
+_IS_LISTED = r"""value RLIKE r'\A\s*+"(?!\s*+[,:\]}])(?:[^"\\]++|\\.)*+\z'"""
+
+# In the outline of a document, this and two piece numbers stand for a run of listed keywords.
+_RUN = "\N{OBJECT REPLACEMENT CHARACTER}\N{INVISIBLE SEPARATOR}pieces "
 
 
 def _json(value: str) -> str:
@@ -96,62 +101,59 @@ def scan_rules(spark: SparkSession, location: str) -> DataFrame:
     `rule_rank`, `category_pos` and `keyword_pos` count from 1 in document order. A repeated
     category keeps its first place and its last value.
 
-    Lines that hold just a keyword and a comma, at any indentation, are read in parallel. One task
-    parses what is left: a few lines per category, or everything if there are no such lines.
+    The keywords between the first and the last of a list are read in parallel, however the
+    document is laid out. One task parses what is left, which is a few pieces per category.
     """
-    lines = spark.read.text(current_document(spark, location))
-    # After a line that ends in a colon, a string could be a member's value instead of a keyword.
-    regular = lines.where(r"value RLIKE r':\s*+\z'").isEmpty()
-    placed = lines.selectExpr(
+    pieces = spark.read.text(current_document(spark, location), lineSep=_CUT).selectExpr(
         "value",
-        f"{regular} AND {_IS_LISTED} AS is_listed",
+        f"{_IS_LISTED} AS is_listed",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
     )
-    numbered = number_rows(placed, ["block", "place"], "line_no").drop("block", "place")
+    numbered = number_rows(pieces, ["block", "place"], "piece_no").drop("block", "place")
     entries = materialize(_entries(_outline(numbered.where("NOT is_listed"))))
 
-    blocks = f"explode(sequence(first_line DIV {BLOCK_ROWS}, last_line DIV {BLOCK_ROWS})) AS block"
-    runs = entries.where("first_line IS NOT NULL").drop("keyword").selectExpr("*", blocks)
-    keyword = _parsed("'[' || value || 'null]'", "ARRAY<STRING>")
+    blocks = f"explode(sequence(first_piece DIV {BLOCK_ROWS}, last_piece DIV {BLOCK_ROWS})) block"
+    runs = entries.where("first_piece IS NOT NULL").drop("keyword").selectExpr("*", blocks)
+    keyword = _parsed("""'[' || value || '"]'""", "ARRAY<STRING>")
     listed = numbered.where("is_listed").selectExpr(
-        "line_no", f"line_no DIV {BLOCK_ROWS} AS block", f"{keyword}[0] AS keyword"
+        "piece_no", f"piece_no DIV {BLOCK_ROWS} AS block", f"{keyword}[0] AS keyword"
     )
     return (
         lookup_in_one_pass(listed, runs, "block", "inner")
-        .where("line_no BETWEEN first_line AND last_line")
-        .unionByName(entries.where("first_line IS NULL"), allowMissingColumns=True)
+        .where("piece_no BETWEEN first_piece AND last_piece")
+        .unionByName(entries.where("first_piece IS NULL"), allowMissingColumns=True)
         .selectExpr(
-            "rule_rank + coalesce(line_no - first_line, 0) AS rule_rank",
+            "rule_rank + coalesce(piece_no - first_piece, 0) AS rule_rank",
             "keyword",
             "main_cat",
             "sub_cat",
             "is_essential",
             "category_pos",
-            "keyword_pos + coalesce(line_no - first_line, 0) AS keyword_pos",
+            "keyword_pos + coalesce(piece_no - first_piece, 0) AS keyword_pos",
         )
     )
 
 
-def _outline(other_lines: DataFrame) -> DataFrame:
-    """The `document` with each run of listed keywords replaced by one that names their lines."""
-    run = f"""IF(gap < line_no, format_string('"{_RUN}%d %d",', gap, line_no - 1), '')"""
+def _outline(other_pieces: DataFrame) -> DataFrame:
+    """The `document` with each run of listed keywords replaced by one that names their pieces."""
+    run = f"""IF(gap < piece_no, format_string('"{_RUN}%d %d",', gap, piece_no - 1), '')"""
     return (
-        other_lines.withColumn("gap", F.expr("lag(line_no, 1, 0) OVER (ORDER BY line_no) + 1"))
-        .selectExpr(f"sort_array(collect_list(struct(line_no, {run} || value AS text))) AS lines")
-        .selectExpr(r"array_join(lines.text, '\n') AS document")
+        other_pieces.withColumn("gap", F.expr("lag(piece_no, 1, 0) OVER (ORDER BY piece_no) + 1"))
+        .selectExpr(f"sort_array(collect_list(struct(piece_no, {run} || value AS text))) AS parts")
+        .selectExpr(f"array_join(parts.text, '{_CUT}') AS document")
     )
 
 
 def _entries(outline: DataFrame) -> DataFrame:
-    """The keywords of an outline with their places. A run has a `first_line` and a `last_line`."""
+    """The keywords of an outline with their places. A run has a `first_piece` and `last_piece`."""
     categories = (
         outline.selectExpr(f"posexplode({_parsed('document', _DOCUMENT)})")
         .groupBy("key")
         .agg(F.expr("min(pos) AS first_pos"), F.expr("max_by(value, pos) AS value"))
         .withColumn("category_pos", F.expr("row_number() OVER (ORDER BY first_pos)"))
     )
-    line = f"IF(startswith(keyword, '{_RUN}'), bigint(split_part(keyword, ' ', {{}})), NULL)"
+    piece = f"IF(startswith(keyword, '{_RUN}'), bigint(split_part(keyword, ' ', {{}})), NULL)"
     before = "sum(size) OVER ({} ORDER BY category_pos, place) - size"
     return (
         categories.selectExpr(
@@ -161,8 +163,8 @@ def _entries(outline: DataFrame) -> DataFrame:
             "category_pos",
             "posexplode(value.keywords) AS (place, keyword)",
         )
-        .selectExpr("*", f"{line.format(2)} AS first_line", f"{line.format(3)} AS last_line")
-        .selectExpr("*", "coalesce(last_line - first_line + 1, 1) AS size")
+        .selectExpr("*", f"{piece.format(2)} AS first_piece", f"{piece.format(3)} AS last_piece")
+        .selectExpr("*", "coalesce(last_piece - first_piece + 1, 1) AS size")
         .selectExpr(
             "*",
             f"{before.format('')} + 1 AS rule_rank",
