@@ -7,14 +7,17 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billflow import schemas
 from billflow.operators.classify import Classifier, live_model, recorded_model
 from billflow.operators.integrity import check_integrity
 from billflow.operators.versions import statement_versions
-from billflow.plans import dictionary, exports, maintenance, training, withdrawal
+from billflow.plans import category_trail, dictionary, exports, maintenance, training, withdrawal
+from billflow.plans.archive import archive_export
 from billflow.plans.load import LoadOptions, RejectedInput, ingest_bills
+from billflow.plans.quarantine import REPAIRABLE_FIELDS, USUAL_REPAIRS, replay_quarantine
 from billflow.plans.report import publish_report
 from billflow.queries import named_queries
 from billflow.session import build_session
@@ -36,9 +39,19 @@ Handler = Callable[[SparkSession, Namespace], bool | None]
 
 _FLAG = {"action": "store_true"}
 
+
+def _repair(given: str) -> tuple[str, Callable[[Column], Column]]:
+    field, _, expression = given.partition("=")
+    if field not in REPAIRABLE_FIELDS:
+        raise argparse.ArgumentTypeError(f"FIELD must be one of {', '.join(REPAIRABLE_FIELDS)}")
+    return field, lambda _: F.expr(expression)
+
+
 _ARGUMENTS = {
     "inbox": {"help": "tree of drop folders, or a .parquet archive of exported files"},
-    "copies": {"help": "folder of masked copies, as written by `mask`"},
+    "copies": {"help": "folder of masked copies, as written by `mask` or `archive`"},
+    "export": {"help": "one CSV file of any length"},
+    "commit": {"help": "number of the commit that `correct` printed", "type": int},
     "file_id": {"help": "id of a statement, as in the load log", "type": int, "nargs": "+"},
     "store": {"help": "location of the store"},
     "report": {"help": "folder that holds the editions of the report"},
@@ -58,6 +71,14 @@ _ARGUMENTS = {
     "--strict": {**_FLAG, "help": "fail instead of setting bad input aside"},
     "--keep-history": {**_FLAG, "help": "keep what `withdraw` and `versions` need"},
     "--log-as": {"metavar": "NAME", "help": "list the restated months in the change log"},
+    "--retry-failed": {**_FLAG, "help": "try the files again that could not be opened before"},
+    "--repair": {
+        "action": "append",
+        "type": _repair,
+        "metavar": "FIELD=SQL",
+        "help": "give a text field this value (repeatable; default: mend amounts and times)",
+    },
+    "--as-of": {"type": int, "metavar": "COMMIT", "help": "use the store as of this commit"},
     "--until-idle": {**_FLAG, "help": "stop once all waiting files are loaded"},
     "--pause": {"type": int, "default": PAUSE_SECONDS, "help": "seconds between looks"},
     "--settle": {"type": float, "default": SETTLE_SECONDS, "help": "seconds a file must rest"},
@@ -102,9 +123,17 @@ def _mask(spark: SparkSession, args: Namespace) -> None:
     _show_problems(exports.mask_exports(spark, args.inbox, args.output))
 
 
-@_command("load", "inbox", "store", *_LOADING)
+@_command("archive", "export", "output")
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Turn one long CSV export into masked monthly statements."""
+    archive_export(spark, args.export, args.output)
+
+
+@_command("load", "inbox", "store", "--retry-failed", *_LOADING)
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load the CSV statements that are not loaded yet. This also resumes an interrupted load."""
+    if args.retry_failed:
+        exports.forget_failures(existing_store(spark, args.store))
     exports.load_exports(spark, args.inbox, args.store, *_loading(spark, args))
 
 
@@ -123,6 +152,15 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     watch_exports(*job, args.pause, args.settle).awaitTermination()
 
 
+@_command("replay", "store", "--repair", *_LOADING)
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Repair the records in the quarantine, and load those that are then valid."""
+    classifier, options = _loading(spark, args)
+    repairs = dict(args.repair or USUAL_REPAIRS)
+    _, replayed = replay_quarantine(spark, args.store, classifier, repairs, options)
+    replayed.groupBy("old_verdict", "verdict", "outcome").count().show()
+
+
 @_command("versions", "store", "--save")
 def _versions(spark: SparkSession, args: Namespace) -> None:
     """Show what each save of a statement added, dropped or altered."""
@@ -151,10 +189,10 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     print(current_document(spark, args.report))
 
 
-@_command("report", "store", "report", "--month")
+@_command("report", "store", "report", "--month", "--as-of")
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Publish the spending report."""
-    publish_report(spark, args.store, args.report, args.month)
+    publish_report(spark, args.store, args.report, args.month, args.as_of)
     print(current_document(spark, args.report))
 
 
@@ -167,9 +205,28 @@ def _enter(spark: SparkSession, args: Namespace) -> None:
 
 @_command("correct", "table", "store")
 def _correct(spark: SparkSession, args: Namespace) -> None:
-    """Apply a table of manual category corrections."""
+    """Apply a table of manual category corrections, and print the number of the commit."""
+    fixes = read_parquet(spark, args.table, schemas.FIXES)
+    print(maintenance.apply_fixes(fixes, existing_store(spark, args.store)).version)
+
+
+@_command("keep-trail", "store")
+def _keep_trail(spark: SparkSession, args: Namespace) -> None:
+    """From now on, record every change to a fact's category."""
+    category_trail.keep_category_trail(spark, args.store)
+
+
+@_command("history", "store", "--save")
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Show which label each fact had in which commits, and what gave it."""
+    _deliver(category_trail.category_history(spark, args.store), args.save)
+
+
+@_command("restore", "table", "store", "commit")
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Restore the corrections of one commit wherever later loads have undone them."""
     fixes = read_parquet(spark, args.table, schemas.FIXES)
-    maintenance.apply_fixes(fixes, existing_store(spark, args.store))
+    category_trail.restore_corrections(spark, args.store, fixes, args.commit)
 
 
 @_command("rules", "store", "dictionary", "--proposals", "--pins", "--taxonomy", *_REVIEWING)

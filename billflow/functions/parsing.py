@@ -11,6 +11,7 @@ from billflow.schemas import EXPENSE, INCOME
 # The casts alone would also take exponents, bare years, zones and the year 0.
 _PLAIN_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)\z"
 _FULL_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_SLASHED_TIME = r"\A([0-9]{4})/([0-9]{2})/([0-9]{2} [0-9]{2}:[0-9]{2})\z"
 
 
 def parse_amount(text: Column) -> Column:
@@ -28,6 +29,16 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_FULL_TIME), text.try_cast("timestamp_ntz"))
 
 
+def without_currency(amount: Column) -> Column:
+    """A repair: strip an amount, then drop one leading ¥ and one trailing 元 (yuan)."""
+    return F.regexp_replace(strip(amount), r"\A¥|元\z", "")
+
+
+def complete_time(time: Column) -> Column:
+    """A repair: give a time that is written exactly as `yyyy/MM/dd HH:mm` hyphens and seconds."""
+    return F.regexp_replace(time, _SLASHED_TIME, "$1-$2-$3:00")
+
+
 def encode_direction(text: Column) -> Column:
     """0 for 收入 (income) and 1 for 支出 (expense)."""
     return F.when(text == "收入", INCOME).when(text == "支出", EXPENSE)

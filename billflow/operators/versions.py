@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billflow.operators.dimensions import join_categories
 from billflow.operators.joins import lookup
 from billflow.operators.ordering import number_rows, with_previous
 from billflow.workspace import materialize
@@ -77,3 +78,29 @@ def fact_differences(before: DataFrame, after: DataFrame) -> DataFrame:
         .selectExpr("trans_hash", change, *former, *shown)
         .where("change IS NOT NULL")
     )
+
+
+def label_periods(trail: DataFrame, categories: DataFrame) -> DataFrame:
+    """One row per fact and longest run of commits in which it has one `main_cat`, or none.
+
+    The run starts with commit `valid_from`, and `valid_to` is the first commit after it or null.
+    `fix_id` is the correction that began it, and `file_id` the statement whose label did. A move
+    between categories of the same label is no change. A window holds one row per commit at most.
+    """
+    in_order = "OVER (PARTITION BY trans_id ORDER BY commit_no, is_removed DESC)"
+    # A fact that a commit removes and supplies anew has not been away.
+    states = join_categories(trail, categories, how="left").selectExpr(
+        *("trans_id", "commit_no", "is_removed", "main_cat", "fix_id", "label_file_id"),
+        f"max(trans_hash) {in_order} AS trans_hash",
+        f"lead(commit_no) {in_order} <=> commit_no AS is_superseded",
+    )
+    state = "struct(is_removed, main_cat)"
+    return (
+        states.where("NOT is_superseded")
+        .withColumn("is_change", F.expr(f"NOT {state} <=> lag({state}) {in_order}"))
+        .where("is_change")
+        .withColumn("valid_to", F.expr(f"lead(commit_no) {in_order}"))
+        .where("is_removed IS NOT TRUE")
+        .withColumnsRenamed({"commit_no": "valid_from", "label_file_id": "file_id"})
+        .select("trans_hash", "valid_from", "valid_to", "main_cat", "fix_id", "file_id")
+    )

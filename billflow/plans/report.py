@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from billflow.operators.classify import Classifier, label_records
-from billflow.operators.records import INPUT_ORDER, collapse_transactions, valid_records
+from billflow.operators.records import (
+    INPUT_ORDER,
+    collapse_transactions,
+    mask_numbers,
+    project_bill,
+    valid_records,
+)
 from billflow.operators.reports import owner_monthly_reports
 from billflow.operators.spending_report import report_dataset, report_rows
 from billflow.schemas import CATEGORIES, FACTS
@@ -21,12 +27,14 @@ def publish_report(
     store_location: str,
     report_location: str,
     months: Sequence[str] | None = None,
+    as_of: int | None = None,
 ) -> DataFrame:
     """Publish the spending report as a JSON document that replaces the previous one.
 
-    It covers all history unless `months` (yyyy-MM) are given. Returns the report's rows.
+    It covers all history unless `months` (yyyy-MM) are given, and shows the store as it stands,
+    or as it stood after commit number `as_of`. Returns the report's rows.
     """
-    store = existing_store(spark, store_location)
+    store = existing_store(spark, store_location, as_of)
     rows = materialize(report_rows(store.read(FACTS, months), store.read(CATEGORIES)))
     document = "to_json(struct(*), map('ignoreNullFields', 'false'))"
     publish_lines(report_dataset(rows).selectExpr(document), report_location)
@@ -40,7 +48,7 @@ def publish_owner_reports(bill: DataFrame, classifier: Classifier, location: str
     folder reads a single row group, without a directory for each of millions of owners.
     """
     values = ("trade_time", "amount", "direction")
-    valid = valid_records(spread(bill))
+    valid = valid_records(spread(mask_numbers(project_bill(bill))), masked=True)
     records = valid.select(*INPUT_ORDER, *values, "folder", "trans_hash", "counterparty")
     transactions = collapse_transactions(label_records(records, classifier), values, ["folder"])
     reports = owner_monthly_reports(transactions)

@@ -56,9 +56,9 @@ class Inputs:
         """The rules in force, with the recorded replies standing in for the model."""
         return Classifier(self.rules, self.taxonomy, recorded_model(self.replies))
 
-    def new_store(self) -> Store:
+    def new_store(self, trail: bool = False) -> Store:
         """A store that starts from the folder's star schema."""
-        return attach_star(self.spark, self.data_dir, new_folder(self.spark, "store"))
+        return attach_star(self.spark, self.data_dir, new_folder(self.spark, "store"), trail)
 
     def empty_store(self) -> Store:
         return Store(self.spark, new_folder(self.spark, "store"))

@@ -17,7 +17,7 @@ from billflow.operators.records import (
     last_label,
 )
 from billflow.operators.versions import fact_differences
-from billflow.plans import dictionary, exports, load, withdrawal
+from billflow.plans import dictionary, exports, load, quarantine, withdrawal
 from billflow.queries.inputs import Inputs
 from billflow.schemas import (
     BILL_ROWS,
@@ -30,7 +30,6 @@ from billflow.schemas import (
     QUARANTINE,
     Table,
 )
-from billflow.sources.csv_statements import csv_records, mask_records
 from billflow.sources.export_files import WaveSize, open_inbox
 from billflow.sources.store import Store
 from billflow.sources.tables import table_path
@@ -98,6 +97,20 @@ def withdraw_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_differences(*(facts.describe_facts(*store.star()) for store in (loaded, restored)))
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the backlog, then repair and load its rejected records; show what became of each."""
+    inputs = Inputs(spark, data_dir)
+    loaded = load.ingest_bills(inputs.bill, inputs.new_store(), inputs.classifier)
+    store, replayed = quarantine.replay_quarantine(spark, loaded.location, inputs.classifier)
+    replayed = materialize(replayed)
+    known, months = load.find_transactions(store, replayed.select("trans_hash").distinct())
+    found = materialize(store.find(FACTS, known.select("trans_id"), months))
+    described = facts.describe_facts(found, store.read(MERCHANTS), store.read(CATEGORIES))
+    shown = ("trade_time", "amount", "merchant_name", "main_cat")
+    values = materialize(described.select("trans_hash", *shown))
+    return lookup(replayed, values, "trans_hash").select(*replayed.columns, *shown)
+
+
 def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV statements, each wholly or not at all, and return all facts afterwards."""
     inputs = Inputs(spark, data_dir)
@@ -128,7 +141,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for number, wave in enumerate(inbox.waves(waiting, half)):
         with scratch_scope():
             change = store.begin()
-            exports.stage_files(change, mask_records(csv_records(wave)), inputs.classifier)
+            exports.stage_files(change, wave, inputs.classifier)
             change.write()
             if number == 0:
                 store = change.commit()

@@ -11,7 +11,7 @@ from billflow.operators import corrections, integrity, reports, statement_audits
 from billflow.operators.classify import label_records
 from billflow.operators.facts import merchant_activity
 from billflow.operators.records import INPUT_ORDER
-from billflow.plans import maintenance
+from billflow.plans import category_trail, load, maintenance
 from billflow.queries.inputs import Inputs
 from billflow.schemas import CATEGORIES, FACTS, MERCHANTS, REFUSED_ENTRIES, Table
 from billflow.sources.store import Star, Store, write_star
@@ -71,6 +71,21 @@ def corrections_undone_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def category_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact's labels through corrections, a load, and the restoring of those corrections.
+
+    These are commits 1 to 3, counted from the one that holds the stored tables.
+    """
+    inputs = Inputs(spark, data_dir)
+    start = inputs.new_store(trail=True)
+    corrected = maintenance.apply_fixes(inputs.fixes, start)
+    load.ingest_bills(inputs.bill, corrected, inputs.classifier)
+    category_trail.restore_corrections(spark, start.location, inputs.fixes, corrected.version)
+    history = category_trail.category_history(spark, start.location)
+    ends = ("valid_from", "valid_to")
+    return history.withColumns({end: F.col(end) - start.version for end in ends})
+
+
 def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and waiting rows that break a constraint or make a lookup ambiguous."""
     inputs = Inputs(spark, data_dir)
