@@ -4,13 +4,17 @@ Rare n-grams of the items are the seeds. Passages of the corpus that hold one ar
 items, and each such pair is scored by local alignment of their words (Smith and Waterman,
 "Identification of common molecular subsequences", 1981). Words are the runs of letters and digits
 in lower case, so changes of case, punctuation and spacing hide nothing.
+
+Regular edits can leave no n-gram whole, so seeds may have gaps. An item's may skip a word before
+its last. A document's may skip one or two there, or one between any two of its words. Edits that
+avoid all of these shapes, for trigrams, are too dense for a long copy to be half as good as exact.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +28,8 @@ from billflow.llm.text_arrays import (
     alphanumeric_words,
     characters,
     chunked_batches,
+    gapped_hashes,
     list_column,
-    ngram_hashes,
 )
 from billflow.operators.joins import lookup
 from billflow.operators.ordering import number_rows
@@ -70,14 +74,20 @@ def find_contamination(
     Frequencies are taken over at least ten million words, since in a tiny corpus no word would be
     rare. That only adds seeds.
 
-    Null and empty texts are clean. An item that is null or shorter than a seed matches nothing.
-    Repeated rows stay and get equal results, and a null `doc_id` or `item_id` is like any other.
+    An item shorter than a seed is its own seed if it is rare, and otherwise matches nothing, like
+    a null or empty one. Null and empty texts are clean, and long ones are searched whole. Repeated
+    rows stay and get equal results, a null `doc_id` or `item_id` is like any other, and an empty
+    table stays empty. Columns named like the results are replaced.
     """
     items = _items(benchmark, seed_words)
     seeds = materialize(_seeds(items, docs, seed_words, max_seed_chance, min_copied_words))
     # An alignment that scores at all spans less than three times its item's words.
-    reaches = items.where("size(grams) > 0").groupBy("tier").agg(3 * F.max(F.size("item_words")))
-    passages = materialize(_seeded_passages(docs, seeds, seed_words, dict(reaches.collect())))
+    sizes = items.where("size(grams) > 0").select("tier", F.size("item_words").alias("size"))
+    tiers = sizes.groupBy("tier").agg(3 * F.max("size"), F.min("size")).collect()
+    shortest = min((size for *_, size in tiers), default=seed_words)
+    shapes = [*_document_shapes(seed_words), *map(range, range(shortest, seed_words))]
+    reaches = {tier: reach for tier, reach, _ in tiers}
+    passages = materialize(_seeded_passages(docs, seeds, shapes, reaches))
 
     def is_copy(score: Column | int, length: Column | int) -> Column | bool:
         return (score / (MATCH * length) >= min_similarity) | (score >= MATCH * min_copied_words)
@@ -130,11 +140,12 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
 def _seeds(items: DataFrame, docs: DataFrame, n: int, max_chance: float, run: int) -> DataFrame:
     """The distinct `seed` and `item_no` of the n-grams that are worth following up.
 
-    Those are the rare ones, each item's rarest and least shared, and the rarest of every `run`
-    words in a row. A seed is the n-gram's hash XOR its item's tier, so it meets only passages cut
-    for that tier.
+    Those are the rare ones, with or without a gap, and among the whole ones of `n` words each
+    item's rarest and least shared, and the rarest of every `run` words in a row. A seed is the
+    n-gram's hash XOR its item's tier, so it meets only passages cut for that tier.
     """
-    grams = materialize(_gram_chances(items, docs, n))
+    every = materialize(_gram_chances(items, docs, n))
+    grams = every.where("is_whole")
     sharing = materialize(grams.groupBy("gram").agg(F.count_distinct("item_no").alias("sharers")))
     rarity = F.struct("chance", "gram")
     in_item = Window.partitionBy("item_no")
@@ -149,16 +160,20 @@ def _seeds(items: DataFrame, docs: DataFrame, n: int, max_chance: float, run: in
         .withColumn("pick", F.when(is_whole_run, F.min(rarity).over(run_from_here)["gram"]))
         .withColumn("picks", F.collect_list("pick").over(runs_through_here))
     )
-    rare = (F.col("chance") <= max_chance) | (F.least("rank", "own_rank") <= _FEWEST_SEEDS)
-    is_seed = rare | F.array_contains("picks", F.col("gram"))
-    return ranked.where(is_seed).selectExpr("gram ^ tier AS seed", "item_no").distinct()
+    is_needed = F.expr(f"least(rank, own_rank) <= {_FEWEST_SEEDS} OR array_contains(picks, gram)")
+    chosen = ranked.where(is_needed).select(*every.columns)
+    chosen = chosen.union(every.where(F.col("chance") <= max_chance))
+    return chosen.selectExpr("gram ^ tier AS seed", "item_no").distinct()
 
 
 def _gram_chances(items: DataFrame, docs: DataFrame, n: int) -> DataFrame:
-    """Each n-gram of an item whose words all occur in the corpus, with its `place` and `chance`."""
-    placed = items.select(
-        "item_no", "tier", F.posexplode(F.arrays_zip("item_words", "grams")).alias("place", "at")
-    ).selectExpr("item_no", "tier", "place", "at.item_words AS word", "at.grams AS gram")
+    """Each n-gram of an item whose words all occur in the corpus, with its `place` and `chance`.
+
+    It `is_whole` unless it has a gap or its item is shorter than `n`.
+    """
+    each = "posexplode(arrays_zip(item_words, grams, gapped)) AS (place, at)"
+    placed = items.selectExpr("item_no", "tier", f"size(item_words) >= {n:d} AS is_long", each)
+    placed = placed.withColumn("word", F.col("at.item_words"))
     count = functools.partial(_count_words, wanted=_membership_filter(placed, "word"))
     counts = materialize(
         docs.select("text")
@@ -168,21 +183,33 @@ def _gram_chances(items: DataFrame, docs: DataFrame, n: int) -> DataFrame:
     )
     total = max(counts.selectExpr("coalesce(sum(uses), 0)").first()[0], _FEWEST_CORPUS_WORDS)
 
-    own_words = Window.partitionBy("item_no").orderBy("place").rowsBetween(0, n - 1)
-    chance = F.product(F.coalesce("uses", F.lit(0)) / total).over(own_words)
+    in_item, share = Window.partitionBy("item_no").orderBy("place"), F.col("share")
+    opening = F.product(share).over(in_item.rowsBetween(0, n - 2)) if n > 1 else F.lit(1.0)
+    whole, gapped = (opening * F.lead(share, last, 1.0).over(in_item) for last in (n - 1, n))
+    both = "stack(2, at.grams, whole, is_long, at.gapped, gapped, false) (gram, chance, is_whole)"
     return (
         lookup(placed, counts, "word")
-        .select("item_no", "tier", "place", "gram", chance.alias("chance"))
+        .withColumn("share", F.coalesce("uses", F.lit(0)) / total)
+        .withColumns({"whole": whole, "gapped": gapped})
+        .selectExpr("item_no", "tier", "place", both)
         .where("gram IS NOT NULL AND chance > 0")
     )
 
 
+def _with_gap(n: int, skipped: int) -> tuple[int, ...]:
+    return (*range(n - 1), n - 1 + skipped) if n > 1 else (0,)
+
+
+def _document_shapes(n: int) -> list[tuple[int, ...]]:
+    return sorted({*(_with_gap(n, skipped) for skipped in range(3)), tuple(range(0, 2 * n, 2))})
+
+
 def _words(texts: pa.Array) -> Words:
     return alphanumeric_words(characters(texts, lower=True))
 
 
 def _items(benchmark: DataFrame, n: int) -> DataFrame:
-    """The distinct items: `item_no`, lowest `item_id`, and hashes of `item_words` and `grams`.
+    """The distinct items: `item_no`, lowest `item_id`, `item_words`, `grams` and `gapped` grams.
 
     Items of one `tier` are within a factor of two in length. Passages are cut for each tier, so a
     few long items do not widen the passages that all the short ones are aligned with.
@@ -191,22 +218,33 @@ def _items(benchmark: DataFrame, n: int) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked_batches(batches):
             words = _words(batch["text"])
-            firsts, grams = ngram_hashes(words, n)
-            yield pa.record_batch(
-                {
-                    "item_id": batch["item_id"],
-                    "item_words": list_column(words.hashes, words.bounds),
-                    "grams": list_column(grams, np.searchsorted(firsts, words.bounds)),
-                }
-            )
+            found = [gapped_hashes(words, range(n))]
+            for size in range(1, n):
+                firsts, grams = gapped_hashes(words, range(size))
+                is_all = np.isin(firsts, words.bounds[:-1][np.diff(words.bounds) == size])
+                found.append((firsts[is_all], grams[is_all]))
+            kinds = {"grams": _by_place(found), "gapped": gapped_hashes(words, _with_gap(n, 1))}
+            columns = {
+                name: list_column(grams, np.searchsorted(firsts, words.bounds))
+                for name, (firsts, grams) in kinds.items()
+            }
+            item_words = list_column(words.hashes, words.bounds)
+            yield pa.record_batch({"item_id": batch["item_id"], "item_words": item_words} | columns)
 
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    schema = f"item_id {id_type}, item_words array<long>, grams array<long>"
+    schema = f"item_id {id_type}, item_words array<long>, grams array<long>, gapped array<long>"
     items = number_rows(distinct.mapInArrow(split, schema), ["item_id", "item_words"], "item_no")
     return items.withColumn("tier", F.length(F.bin(F.size("item_words"))))
 
 
+def _by_place(found: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Merge several lists of places and hashes."""
+    places, hashes = map(np.concatenate, zip(*found))
+    order = np.argsort(places, kind="stable")
+    return places[order], hashes[order]
+
+
 def _membership_filter(rows: DataFrame, column: str) -> Broadcast:
     """A Bloom filter of fixed size that holds every hash in `column`, for `_may_hold`."""
     start, stride = F.col(column).bitwiseAND(_FILTER_BITS - 1), F.shiftright(column, 32)
@@ -223,11 +261,14 @@ def _membership_filter(rows: DataFrame, column: str) -> Broadcast:
 
 
 def _may_hold(members: Broadcast, hashes: np.ndarray) -> np.ndarray:
-    held = np.ones(len(hashes), bool)
-    for probe in range(_FILTER_PROBES):
+    def is_set(probed: np.ndarray) -> np.ndarray:
+        bits = members.value.take((probed & (_FILTER_BITS - 1)) >> 3)
+        return (bits >> (probed.astype(np.uint8) & 7) & 1).view(bool)
+
+    held = is_set(hashes)
+    for probe in range(1, _FILTER_PROBES):
         left = np.flatnonzero(held)
-        bit = (hashes[left] + probe * (hashes[left] >> 32)) & (_FILTER_BITS - 1)
-        held[left] = members.value[bit >> 3] >> (bit & 7) & 1
+        held[left] = is_set(hashes[left] + probe * (hashes[left] >> 32))
     return held
 
 
@@ -240,7 +281,7 @@ def _count_words(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterat
 
 
 def _seeded_passages(
-    docs: DataFrame, seeds: DataFrame, n: int, reaches: Mapping[int, int]
+    docs: DataFrame, seeds: DataFrame, shapes: Sequence[Sequence[int]], reaches: Mapping[int, int]
 ) -> DataFrame:
     """For each tier, the stretches of its reach that may hold a seed, with as much on each side.
 
@@ -251,11 +292,15 @@ def _seeded_passages(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked_batches(batches):
             words = _words(batch["text"])
-            places, grams = ngram_hashes(words, n)
-            for tier, reach in reaches.items():
-                hit = _may_hold(members, grams ^ tier)
-                if hit.any():
-                    yield _passages(batch["key"], words, places[hit], grams[hit] ^ tier, reach)
+            hits = {tier: [] for tier in reaches}
+            for places, grams in (gapped_hashes(words, shape) for shape in shapes):
+                for tier, found in hits.items():
+                    hit = _may_hold(members, grams ^ tier)
+                    found.append((places[hit], grams[hit] ^ tier))
+            for tier, found in hits.items():
+                places, met = _by_place(found)
+                if len(places):
+                    yield _passages(batch["key"], words, places, met, reaches[tier])
 
     keyed = docs.select(document_key().alias("key"), "text")
     key_type = keyed.schema["key"].dataType.simpleString()
@@ -322,7 +367,7 @@ def _alignments(
     found = F.arrow_udf(align, "score long, start long, end long")("item_words", "words")
     score, length = F.col("found.score"), F.size("item_words")
     return (
-        lookup(pairs, items.drop("grams"), "item_no", "inner")
+        lookup(pairs, items.drop("grams", "gapped"), "item_no", "inner")
         .withColumn("found", found)
         .select(
             "passage",

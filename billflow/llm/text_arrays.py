@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -125,12 +125,17 @@ def owners(bounds: np.ndarray) -> np.ndarray:
 
 def ngram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the hash of every run of `n` words that lies within one text."""
-    count = max(len(words.hashes) - n + 1, 0)
+    return gapped_hashes(words, range(n))
+
+
+def gapped_hashes(words: Words, shape: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """`ngram_hashes` for the words at these distances from a first. Gaps leave no trace in it."""
+    count = max(len(words.hashes) - shape[-1], 0)
     combined = np.zeros(count, np.uint64)
-    for step in range(n):
+    for step in shape:
         combined = combined * np.uint64(_BASE) + words.hashes[step : step + count].view(np.uint64)
     owner = owners(words.bounds)
-    firsts = np.flatnonzero(owner[:count] == owner[n - 1 :])
+    firsts = np.flatnonzero(owner[:count] == owner[shape[-1] :])
     return firsts, mix(combined[firsts])
 
 

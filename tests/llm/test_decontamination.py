@@ -1,6 +1,8 @@
 """Alignment against the textbook recurrence, and planted copies of made-up benchmark items."""
 
+import random
 import re
+from collections import Counter
 
 import numpy as np
 from hypothesis import given
@@ -66,11 +68,55 @@ def test_exact_edited_and_partial_copies_are_found_and_nothing_else(spark, any_s
         (104, 3, 40, 40, 60),
         (105, None, 12, 0, 6),
         (108, 8, 16, 2, 10),
+        (4, 7, 4, 0, 2),
         (None, 1, 60, 40, 70),
     ]
     assert sum(row.contaminated for row in marked) == len(found)
 
 
+def test_each_kind_of_edit_is_found_as_by_aligning_every_document_with_every_item(spark):
+    draw, common = random.Random(7), "the of and a to in is that".split()
+
+    def text(words):
+        rare = prose(draw.random(), words).split()
+        return [draw.choice(common) if draw.random() < 0.4 else word for word in rare]
+
+    edits = {
+        "random": lambda i, word: draw.choices([[word], ["x"], [], [word, "x"]], [15, 2, 1, 2])[0],
+        "every third replaced": lambda i, word: ["x" if i % 3 == 2 else word],
+        "every third deleted": lambda i, word: [word] * (i % 3 != 2),
+        "one after every word": lambda i, word: [word, "x"],
+        "one after every second": lambda i, word: [word, *"x" * (i % 2)],
+        "two after every second": lambda i, word: [word, *"xy" * (i % 2)],
+        "every second replaced": lambda i, word: ["x" if i % 2 else word],
+    }
+    items = [text(draw.randint(10, 40)) for _ in range(30)]
+    copies = [
+        (kind, [*text(15), *(new for pair in enumerate(item) for new in edit(*pair)), *text(9)])
+        for kind, edit in edits.items()
+        for item in items
+    ]
+
+    def is_copy(words):
+        scores = ((smith_waterman(np.array(i), np.array(words))[0], len(i)) for i in items)
+        return any(score >= min(length, 26) for score, length in scores)
+
+    docs = documents(spark, enumerate(" ".join(words) for _, words in copies))
+    marked = find_contamination(docs, benchmark(spark, enumerate(map(" ".join, items))))
+    found = {row.doc_id for row in marked.where("contaminated").collect()}
+    expected = {n for n, (_, words) in enumerate(copies) if is_copy(words)}
+    assert found == expected
+    kinds = Counter(copies[n][0] for n in expected)
+    assert [kinds[kind] > 15 for kind in edits] == [True] * 6 + [False]
+
+
+def test_a_short_item_is_found_only_if_it_is_rare(spark):
+    rows = [(1, inside(["Quantum chromodynamics!"])), (2, "quantum leap"), (3, "it is " * 5000)]
+    items = benchmark(spark, [(1, "quantum chromodynamics"), (2, "It is"), (3, "it")])
+    clean = drop_contaminated(documents(spark, rows), items)
+    assert {row.doc_id for row in clean.collect()} == {2, 3}
+
+
 def test_an_item_in_most_documents_and_items_of_one_template_are_still_found(spark):
     templated = [(n, f"which of the following is {prose(n, 12)}") for n in range(40)]
     leaked = [(n, f"{ITEM} {n}") for n in range(3000)]
