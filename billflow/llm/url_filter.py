@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from billflow.llm.frames import let, literal, unwrap, wrap
 from billflow.operators.joins import lookup
-from billflow.workspace import materialize
+from billflow.workspace import materialize, measure
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#\s"'<>]+)"""
 
+# The terms of the series are added up whenever there are this many, which keeps plans small.
+_MOST_TERMS = 16
+
 
 class Rule(NamedTuple):
     """A verdict for the URLs of a host and its subdomains whose path starts with `path`."""
@@ -34,7 +37,7 @@ def filter_urls(
     pages: DataFrame,
     rules: Sequence[Rule],
     damping: float = 0.85,
-    iterations: int = 20,
+    tolerance: float = 1e-4,
     min_distrust: float = 0.1,
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict`, `trust` and `distrust` to pages (`url`, `html`).
@@ -44,11 +47,13 @@ def filter_urls(
     fits, a page is blocked if its host has at least `min_distrust`, and more of it than of trust.
 
     A null URL, or one without `://`, has an empty host and path, takes no part in the graph and
-    is allowed. Null HTML has no links. Repeated rows stay, and each counts as a page of its host.
+    is allowed. Null HTML has no links, and long HTML is searched whole. Repeated rows stay, and
+    each counts as a page of its host. An empty table stays empty, and columns named like the
+    results are replaced.
     """
     located = wrap(pages, host=_lower_ascii(_url_part(1)), path=_url_part(2))
     ruled = located.withColumn("ruling", _best_rule(F.col("host"), F.col("path"), rules))
-    ranks = propagate(host_links(pages), _seed_hosts(ruled), damping, iterations)
+    ranks = propagate(host_links(pages), _seed_hosts(ruled), damping, tolerance)
     ranked = lookup(ruled, ranks, "host").fillna(0.0, ["trust", "distrust"])
     suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("ruling.verdict", F.when(suspect, "block").otherwise("allow"))
@@ -70,7 +75,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, iterations: int = 20
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4
 ) -> DataFrame:
     """Personalised PageRank from `seeds` (`host`, `trusted`): `host`, `trust` and `distrust`.
 
@@ -78,7 +83,11 @@ def propagate(
     received among its neighbours, and its rank is the sum of all that it receives. This is the
     power series of personalised PageRank up to a constant factor; leaving the factor out makes a
     threshold mean the same in a graph of any size. Hosts that nothing reaches are absent.
+
+    The iterations go on until all that could still arrive anywhere is within `tolerance`.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
     both = links.selectExpr(
         "stack(2, source, target, true, target, source, false) AS (a, b, trusted)"
     )
@@ -86,14 +95,20 @@ def propagate(
     degrees = materialize(arcs.groupBy("node").agg(F.count("*").alias("degree")))
     arcs = materialize(lookup(arcs, degrees, "node", "inner"))
 
-    received = [materialize(seeds.select(_node("host").alias("node"), F.lit(1.0).alias("mass")))]
-    while len(received) <= iterations and not received[-1].isEmpty():
-        passed_on = (
-            lookup(arcs, received[-1], "node", "inner")
+    arriving, received = seeds.select(_node("host").alias("node"), F.lit(1.0).alias("mass")), []
+    while True:
+        arrived, seen = measure(arriving, mass="coalesce(sum(mass), 0)")
+        received.append(arrived)
+        if seen["mass"] * damping / (1 - damping) <= tolerance:
+            break
+        if len(received) == _MOST_TERMS:
+            terms = functools.reduce(DataFrame.union, received)
+            received = [materialize(terms.groupBy("node").agg(F.sum("mass").alias("mass")))]
+        arriving = (
+            lookup(arcs, arrived, "node", "inner")
             .groupBy(F.col("neighbour").alias("node"))
             .agg(F.sum(damping * F.col("mass") / F.col("degree")).alias("mass"))
         )
-        received.append(materialize(passed_on))
 
     # Rounding keeps the order of summation from deciding a tie.
     return materialize(

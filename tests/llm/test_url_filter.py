@@ -64,6 +64,19 @@ def test_distrust_runs_against_links_and_trust_along_them(spark, any_size):
     assert (judged["vouched.io"].trust, judged["vouched.io"].distrust) == (0.85, 0.425)
 
 
+def test_links_decide_the_unruled_pages_around_a_hub(spark, as_if_large):
+    def host(n):
+        return f"site{n}.{('com', 'org', 'net')[n % 3]}"
+
+    rows = [(f"http://{host(n)}/fr/", linking(*map(host, (0, n // 5, n // 7)))) for n in range(600)]
+    judged = filter_urls(pages(spark, rows), queries.URL_RULES).collect()
+    unruled = [page for page in judged if page.rule is None]
+    assert {page.verdict for page in unruled} == {"allow", "block"}
+    for page in unruled:
+        assert (page.verdict == "block") == (page.distrust >= 0.1 and page.distrust > page.trust)
+    assert max(judged, key=lambda page: page.trust).host == host(0)
+
+
 def test_only_links_to_other_hosts_are_edges(spark):
     html = (
         "<A HREF=//b.io><a\nhref = 'HTTP://c.io?x'><a href='/d.io'><a href='mailto:e@e.io'>"
@@ -73,13 +86,25 @@ def test_only_links_to_other_hosts_are_edges(spark):
     assert sorted(edges) == [("a.io", "b.io"), ("a.io", "c.io")]
 
 
-def test_ranks_converge_to_personalised_pagerank(spark):
-    rng, hosts, damping = random.Random(0), 30, 0.3
-    edges = {tuple(rng.sample(range(hosts), 2)) for _ in range(70)} | {(n, 0) for n in range(1, 20)}
+def test_a_link_at_the_end_of_a_very_long_page_counts(spark):
+    html = '<a name="x">text ' * 200_000 + "<a " + "b " * 100_000 + linking("far.io")
+    assert host_links(pages(spark, [("http://a.io/", html)])).collect() == [("a.io", "far.io")]
+
+
+def hub_graph():
+    rng = random.Random(0)
+    return {tuple(rng.sample(range(30), 2)) for _ in range(70)} | {(n, 0) for n in range(1, 20)}
+
+
+@pytest.mark.parametrize(
+    "edges, damping", [(hub_graph(), 0.3), ({(n + 1, n) for n in range(40)}, 0.85)]
+)
+def test_ranks_converge_to_personalised_pagerank(spark, edges, damping):
+    hosts = max(map(max, edges)) + 1
     links = table(spark, [map(str, edge) for edge in edges], source="string", target="string")
     seeds = table(spark, [("0", False), ("1", True), ("2", True)], host="string", trusted="bool")
     found = np.zeros((2, hosts))
-    for host, trust, distrust in propagate(links, seeds, damping, iterations=8).collect():
+    for host, trust, distrust in propagate(links, seeds, damping).collect():
         found[:, int(host)] = trust, distrust
 
     adjacency = np.zeros((hosts, hosts))
