@@ -7,6 +7,7 @@ boundaries around each cut, which it fetches as it needs them, and its result is
 from __future__ import annotations
 
 import bisect
+import itertools
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -37,11 +38,13 @@ def assign_shards(
 
     Rows of equal `group` stay together. Shards are contiguous in the order of `group`, and slots
     follow `group` and then `order`. No other such partition has a smaller largest sum of `size`.
-    A shard is empty only if there are fewer groups than shards. Each step of the search gathers
-    about `fetch_rows` boundaries, however large the table is.
+    A group that outweighs a shard has one to itself, and the shards on each side of it are evened
+    out in the same way. A shard is empty only if there are fewer groups than shards. Each step of
+    the search gathers about `fetch_rows` boundaries, however large the table is.
 
     A null or negative size counts as 0. Null groups are one group, the first. Rows that tie in
-    `order`, such as repeated rows, take neighbouring slots. An empty table gives an empty result.
+    `order`, such as repeated rows, take neighbouring slots. An empty table gives an empty result,
+    no row is too large, and columns named like the results are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -72,20 +75,41 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def minimax_cuts(boundaries: DataFrame, shards: int, fetch_rows: int) -> list[Boundary]:
-    """Where each shard but the first begins, given the `Boundary` after every group.
+    """Where each shard but the first begins, given the `Boundary` after every group."""
+    last = boundaries.agg(*(F.coalesce(F.max(name), F.lit(0)) for name in Boundary._fields)).first()
+    return _edges(boundaries, Boundary(0, 0, 0), Boundary(*last), shards, fetch_rows)[1:-1]
+
+
+def _edges(
+    boundaries: DataFrame, first: Boundary, last: Boundary, shards: int, fetch_rows: int
+) -> list[Boundary]:
+    """The boundaries around the shards of a stretch, searched again beside oversized groups."""
+    capacity, cuts = _search(boundaries, first, last, shards, fetch_rows)
+    edges = [first, *cuts, last]
+    sizes = (end.size - start.size for start, end in itertools.pairwise(edges))
+    oversized = [shard for shard, size in enumerate(sizes) if size > capacity]
+    for before, after in itertools.pairwise([-1, *oversized, len(cuts) + 1]):
+        if oversized and after - before > 2:
+            side = edges[before + 1], edges[after], after - before - 1
+            edges[before + 1 : after + 1] = _edges(boundaries, *side, fetch_rows)
+    return edges
+
+
+def _search(
+    boundaries: DataFrame, first: Boundary, last: Boundary, shards: int, fetch_rows: int
+) -> tuple[int, list[Boundary]]:
+    """The smallest capacity that suffices if each larger group has its own shard, and the cuts.
 
     The greedy check pretends that it may cut anywhere between two known boundaries that are not
-    neighbours, so the smallest capacity that passes is a lower bound. Once no cut at that capacity
-    is pretended, it is the optimum. Until then, the stretches with pretended cuts are looked into.
+    neighbours. Once no cut at the smallest capacity that passes is pretended, that is the optimum.
+    Until then, the stretches with pretended cuts are looked into.
     """
-    last = boundaries.agg(*(F.coalesce(F.max(name), F.lit(0)) for name in Boundary._fields)).first()
-    known = [Boundary(0, 0, 0), Boundary(*last)]
-    groups, total = known[-1].groups, known[-1].size
-    shards = min(shards, groups)
+    known, total = [first, last], last.size - first.size
+    shards = min(shards, last.groups - first.groups)
     probes = max(2, fetch_rows // max(2 * shards, 1))
 
-    wanted = set(range(groups - shards + 1, groups))
-    places = []
+    wanted = set(range(last.groups - shards + 1, last.groups))
+    capacity, places = total, []
     while wanted:
         numbers = boundaries.sparkSession.tvf.explode(literal(sorted(wanted), "array<bigint>"))
         fetched = boundaries.join(F.broadcast(numbers.toDF("groups")), "groups")
@@ -99,20 +123,24 @@ def minimax_cuts(boundaries: DataFrame, shards: int, fetch_rows: int) -> list[Bo
             if _is_open(known, place):
                 low, high = known[place].groups, known[place + 1].groups
                 stride = -((low - high) // probes)
-                margin = probes // 2 * stride
-                wanted.update(range(max(low - margin, 1), high + margin, stride))
+                around = range(low - probes // 2 * stride, high + probes // 2 * stride, stride)
+                wanted.update(n for n in around if first.groups < n < last.groups)
 
     # Leaving a group for each later shard keeps every shard within the capacity.
     latest = known[len(known) - shards : -1]
-    return [min(known[place], limit) for place, limit in zip(places, latest)]
+    return capacity, [min(known[place], limit) for place, limit in zip(places, latest)]
 
 
 def _fill(known: list[Boundary], shards: int, capacity: int) -> list[int]:
     """Fill shards greedily. For each, the place in `known` of the last boundary that it reaches."""
-    places, filled = [], 0
+    places, filled = [], known[0].size
     for _ in range(shards):
         place = bisect.bisect_right(known, filled + capacity, key=lambda b: b.size) - 1
-        filled = filled + capacity if _is_open(known, place) else known[place].size
+        if _is_open(known, place):
+            filled += capacity
+        else:
+            place += known[place].size == filled and place + 1 < len(known)
+            filled = known[place].size
         places.append(place)
     return places
 

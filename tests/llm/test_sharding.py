@@ -59,6 +59,18 @@ def test_no_partition_has_a_smaller_largest_shard(spark, as_if_large, shape, sha
     assert_optimal(placed, shards)
 
 
+@pytest.mark.parametrize("hot", [[0], [130], [700], [1499], [300, 301, 1100]])
+def test_the_shards_beside_dominant_groups_are_even(spark, hot):
+    rng = random.Random(1)
+    sizes = [(n, 40_000 if n in hot else rng.randint(1, 99)) for n in range(1500)]
+    rows, size = table(spark, sizes, group="int64", size="int64"), F.col("size")
+    placed = assign_shards(rows, 16, size, F.col("group"), size, fetch_rows=1024).collect()
+    assert_optimal(placed, 16)
+    loads = np.bincount([row.shard for row in placed], [row.size for row in placed])
+    others = np.sort(loads)[: -len(hot)]
+    assert others[-1] <= 2 * others[0]
+
+
 def test_odd_rows_are_written_by_shard_and_slot(spark, tmp_path):
     docs = documents(spark, odd_rows()).withColumn("Shard", F.lit("old"))
     sharded = assign_shards(docs, 3, F.length("text"), F.col("text"), F.col("doc_id"))
