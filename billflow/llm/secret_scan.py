@@ -56,18 +56,28 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 20, 3.8),
 )
 
-# Whole candidates that are harmless however high their entropy is.
+_SYLLABLES = r"(?=[a-z]{0,4}[aeiouy])[a-z]{2,}+"
+_SHORT_WORD = r"(?:A[st]|By|I[dfns]|No|O[fnr]|To|Up)(?![a-z])"
+_ACRONYM = r"[A-Z]{1,6}(?![a-z])(?=[A-Z][a-z]|[^A-Z]|$)"
+_HUMP = rf"(?:[A-Z]{_SYLLABLES}|{_SHORT_WORD}|{_ACRONYM}|[0-9]{{1,4}}+(?![0-9]))"
+
+# Stretches of a candidate that are harmless however high their entropy is.
 ALLOW_LIST = (
-    # Words and numbers, alone or joined into slugs, constants and paths.
-    r"[+/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)[0-9]*+(?:[+/_-]++|$))++",
-    # Identifiers in camel case.
-    r"[a-z]*+(?:[A-Z][a-z]{2,}+)++[0-9]*+",
+    # Nothing but words and numbers, joined into slugs, constants and paths.
+    r"^[+/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)[0-9]*+(?:[+/_-]++|$))++$",
+    # A part between separators that is a word of some length.
+    rf"(?<![^/_-])[A-Z]?(?=[a-z]{{4}}){_SYLLABLES}(?![^/_-])",
+    # A part that is an identifier in camel case, with at least two words.
+    rf"(?<![^/_-])(?=(?:[A-Z0-9]*+[a-z]++){{2}})(?:{_SYLLABLES})?+{_HUMP}++(?![^/_-])",
     # UUIDs.
-    r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",
+    r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",
     # Placeholders and spelled-out alphabets.
-    r"(?i).*(?:example|placeholder|redacted|xxxxxx|abcdefgh|0123456789).*",
+    rf"(?i:example|placeholder|redacted|x{{6,}}|{string.ascii_lowercase}|abcdefgh|{string.digits})",
 )
 
+# A long candidate is looked at in blocks that hold this many windows.
+_BLOCK_WINDOWS = 32
+
 _SPANS = "array<struct<start: bigint, kind: string, end: bigint>>"
 
 
@@ -79,9 +89,13 @@ def scan_secrets(
 ) -> DataFrame:
     """Add `secrets`: the spans in the whole `text`, by start and then by kind as listed.
 
-    Spans of one kind do not overlap; those of different kinds may. The allow-list suppresses
-    entropy findings only, and an entropy finding that merely repeats the span of an earlier kind
-    is left out. A null or empty text has no spans, and each row is scanned on its own.
+    Spans of one kind do not overlap; those of different kinds may. The allow-list suppresses only
+    the entropy of the windows that overlap what it matches, so a token is still found next to a
+    placeholder or within a path. An entropy finding is its whole candidate, and is left out if it
+    merely repeats the span of an earlier kind.
+
+    A null or empty text has no spans, and a long one is scanned whole. Each row is scanned on its
+    own, an empty table stays empty, and a column named like the result is replaced.
     """
     return docs.withColumn("secrets", secret_spans(F.col("text"), shapes, classes, allow_list))
 
@@ -108,15 +122,29 @@ def secret_spans(
 ) -> Column:
     """The column behind `scan_secrets`."""
     text = F.coalesce(text, F.lit(""))
-    allowed = "|".join(f"^(?:{pattern})$" for pattern in allow_list) or "(?!)"
+    allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
 
     def shaped(shape: Shape) -> Column:
         return _spans(text, shape.pattern, shape.group, lambda s: F.length(s) >= shape.min_length)
 
     def random_looking(chars: CharacterClass) -> Column:
+        longest = chars.window + _BLOCK_WINDOWS - 1
+        block = f"(?s)(?=(.{{{chars.window},{longest}}})).{{1,{_BLOCK_WINDOWS}}}"
+
+        def is_random(some: Column) -> Column:
+            # No window has more bits than the logarithm of its number of different characters.
+            is_varied = F.size(F.array_distinct(F.split(some, ""))) >= 2**chars.min_bits
+            peak = peak_entropy(some, chars.alphabet, chars.window, enough=chars.min_bits)
+            return is_varied & (peak >= chars.min_bits)
+
+        def has_random_block(stretch: Column) -> Column:
+            blocks = F.regexp_extract_all(stretch, F.lit(block), 1)
+            return F.exists(F.array_distinct(blocks), is_random)
+
         def is_secret(candidate: Column) -> Column:
-            peak = peak_entropy(candidate, chars.alphabet, chars.window, enough=chars.min_bits)
-            return ~candidate.rlike(allowed) & (peak >= chars.min_bits)
+            # What the harmless stretches leave may in turn be nothing but short words.
+            left = F.transform(F.split(candidate, allowed), lambda rest: F.split(rest, allowed))
+            return F.exists(F.flatten(left), has_random_block)
 
         member = _character_set(chars.alphabet)
         return _spans(text, f"(?<!{member}){member}{{{chars.window},}}+", 0, is_secret)
@@ -144,8 +172,14 @@ def secret_spans(
             lambda s: _struct(start=s["start"], kind=kinds[s["rank"]], end=s["end"]),
         )
 
-    ordered = F.sort_array(F.concat(*(ranked(spans, rank) for rank, spans in enumerate(found))))
-    return let(ordered, without_repeats)
+    # Most texts have no candidate of any class, which one pass shows.
+    lists = [ranked(spans, rank) for rank, spans in enumerate(found)]
+    if classes:
+        member = _character_set("".join(chars.alphabet for chars in classes))
+        any_run = f"(?<!{member}){member}{{{min(chars.window for chars in classes)}}}"
+        by_entropy = F.concat(*lists[len(shapes) :])
+        lists[len(shapes) :] = [F.when(text.rlike(any_run), by_entropy).otherwise(F.array())]
+    return let(F.sort_array(F.concat(*lists)), without_repeats)
 
 
 def peak_entropy(candidate: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:

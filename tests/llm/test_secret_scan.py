@@ -5,6 +5,7 @@ import math
 import random
 import re
 import string
+import time
 from collections import Counter
 
 import pytest
@@ -41,9 +42,10 @@ def plain_spans(text, classes=CHARACTER_CLASSES):
     for kind, alphabet, window, min_bits in classes:
         taken = {(start, end) for start, _, end in spans}
         for match in re.finditer(f"[{re.escape(alphabet)}]{{{window},}}", text or ""):
-            if match.span() in taken or any(re.fullmatch(ok, match[0]) for ok in ALLOW_LIST):
-                continue
-            if plain_peak(match[0], window) >= min_bits:
+            allowed = re.compile("|".join(ALLOW_LIST))
+            left = (piece for rest in allowed.split(match[0]) for piece in allowed.split(rest))
+            peak = max(plain_peak(piece, window) or 0 for piece in left)
+            if match.span() not in taken and peak >= min_bits:
                 spans.append((match.start(), kind, match.end()))
     return sorted(spans, key=lambda span: span[0])
 
@@ -113,12 +115,29 @@ def test_the_allow_list_spares_harmless_strings_but_no_known_shape(spark):
     harmless = [
         "docs/quick-brown-fox/jumps_over/v2",
         "quickBrownFoxJumpsOverLazyDog",
-        MIXED + "EXAMPLE",
+        "convertUTF8ToBase64String",
+        "AFTSurvivalRegressionModel",
+        "org/apache/spark/sql/execution/HashAggregateExec",
+        "https://en.example.org/wiki/List_of_iPhone_models_by_McDonald_2nd",
+        f"{MIXED[:14]}EXAMPLE{MIXED[14:]}",
         string.ascii_letters,
     ]
     docs = documents(spark, enumerate([*harmless, "password: example-only"]))
     assert all(row.secrets for row in scan_secrets(docs, allow_list=()).collect())
-    assert [row.doc_id for row in scan_secrets(docs).collect() if row.secrets] == [4]
+    assert [row.doc_id for row in scan_secrets(docs).collect() if row.secrets] == [len(harmless)]
+
+
+def test_a_token_beside_a_placeholder_or_within_a_path_is_redacted(spark):
+    settings = ["example_{}", "/examples/{}", "{}EXAMPLE", "api/HashAggregateExec/{}/details"]
+    docs = documents(spark, enumerate(f"see {around.format(MIXED)} now" for around in settings))
+    assert {row.text for row in redact_secrets(docs).collect()} == {"see [SECRET] now"}
+
+
+def test_a_megabyte_of_low_entropy_is_quick_and_hides_nothing(spark):
+    rows, started = [(1, "a1" * 500_000), (2, "a1" * 500_000 + MIXED)], time.monotonic()
+    found = dict(scan_secrets(documents(spark, rows)).select("doc_id", "secrets.kind").collect())
+    assert found == {1: ["hex"], 2: ["hex", "entropy_mixed"]}
+    assert time.monotonic() - started < 60
 
 
 def test_no_documents(spark):
