@@ -41,7 +41,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker. Every row stays, and `n_chars` follows a changed text."""
+    """Replace credentials by a marker. Every row stays, and any `n_chars` follows its text."""
+    if "n_chars" not in docs.columns:
+        return redact_secrets(queries.busy(docs))
     text = F.col("text")
     wrapped = wrap(queries.busy(docs), text=text, original=text, n_chars=F.col("n_chars"))
     n_chars = F.expr("if(text <=> original, n_chars, length(text))")
