@@ -1,8 +1,11 @@
 """Copies of statement files, written by Spark's text writer.
 
-A folder of copies holds the CSV text of each readable file as the only part in `file=<id>/`. In
-`file=index/` it has a JSON line per file, with its name, its arrival, and its `path` or `problem`.
-The tasks commit their own copies into a draft of the folder, which gets its name once it is whole.
+A folder of copies holds the CSV text of each readable file as the only part in
+`batch=<n>/file=<id>/`. In `batch=index/` it has a JSON line per file, with its name, its arrival,
+and its `path` or `problem`.
+
+A batch is the work of one task, which commits all its copies with a single rename. Finishing the
+job then moves one folder per task, however many files there are.
 """
 
 from __future__ import annotations
@@ -19,21 +22,13 @@ from billflow.sources.export_files import FILE_COLUMNS, FILE_DDL, Inbox, most_wh
 from billflow.sources.filesystem import Location, literal_path
 
 _WRITING = {
-    "mapreduce.fileoutputcommitter.algorithm.version": "2",
     # On a local disk, Hadoop would otherwise put a checksum file beside every copy.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
     "compression": "none",
 }
 
-_IS_EMPTY = "problem IS NULL AND text IS NULL"
-_INDEX_ENTRY = f"""
-    to_json(struct(
-        file_id, folder, file_name, string(arrived_at) AS arrived_at, problem,
-        IF(problem IS NULL, 'file=' || file_id, NULL) AS path,
-        {_IS_EMPTY} AS is_empty
-    ))
-"""
+_INDEX = "batch=index/file=index"
 
 
 def write_csv_blocks(blocks: DataFrame, folder: str) -> DataFrame:
@@ -61,11 +56,11 @@ def write_csv_files(records: DataFrame, folder: str) -> DataFrame:
 
 def open_copies(spark: SparkSession, folder: str) -> Inbox:
     """The copies in `folder` as CSV files, under the ids, folders and arrivals of the originals."""
-    if not Location(spark, f"{folder}/file=index").exists():
+    if not Location(spark, f"{folder}/{_INDEX}").exists():
         raise FileNotFoundError(f"there are no copies of statements at {folder}")
     as_csv = F.expr("IF(endswith(file_name, '.csv'), file_name, file_name || '.csv')")
     index = _index(spark, folder).withColumn("file_name", as_csv)
-    parts = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
+    parts = spark.read.load(f"{literal_path(folder)}/*/*", "binaryFile", recursiveFileLookup=True)
     # Filters on `_metadata` take effect before a file is opened.
     written = parts.selectExpr(
         "try_cast(substr(split_part(_metadata.file_path, '/', -2), 6) AS BIGINT) AS file_id",
@@ -83,10 +78,15 @@ def open_copies(spark: SparkSession, folder: str) -> Inbox:
 
 
 def _outputs(pieces: DataFrame) -> DataFrame:
-    """The `line` to write to each `file`: a piece's text, and for a first piece an index entry."""
-    both = f"stack(2, string(file_id), text, 'index', IF(rows_before = 0, {_INDEX_ENTRY}, NULL))"
-    kept = ("file_id", "rows_before", f"{_IS_EMPTY} AS is_empty")
-    return pieces.selectExpr(*kept, f"{both} AS (file, line)").where("line IS NOT NULL")
+    """A row for each piece's `text`, and for each file's first piece one with its index `entry`."""
+    entry = """
+        struct(
+            file_id, folder, file_name, string(arrived_at) AS arrived_at, problem,
+            problem IS NULL AND text IS NULL AS is_empty
+        )
+    """
+    both = f"stack(2, text, NULL, NULL, IF(rows_before = 0, {entry}, NULL)) AS (text, entry)"
+    return pieces.selectExpr("file_id", "rows_before", both).dropna("all", subset=["text", "entry"])
 
 
 def _gathered(outputs: DataFrame) -> DataFrame:
@@ -100,26 +100,38 @@ def _publish(outputs: DataFrame, folder: str) -> DataFrame:
     if target.exists():
         raise FileExistsError(f"{folder} exists already")
     draft = f"{target.absolute}.draft-{uuid.uuid4().hex}"
-    counted = outputs.observe(seen, F.count_if("is_empty").alias("empty"))
+    path = F.expr("IF(entry.problem IS NULL, 'batch=' || task || '/file=' || file_id, NULL)")
+    lines = (
+        outputs.observe(seen, F.count_if("entry.is_empty").alias("empty"))
+        .withColumn("task", F.spark_partition_id())
+        .select(
+            F.expr("IF(entry IS NULL, string(task), 'index') AS batch"),
+            F.expr("IF(entry IS NULL, string(file_id), 'index') AS file"),
+            F.coalesce("text", F.to_json(F.col("entry").withField("path", path))).alias("line"),
+            "rows_before",
+        )
+    )
     try:
-        _writer(counted.sortWithinPartitions("file", "rows_before")).text(draft)
-        Location(spark, f"{draft}/file=index").make_folder()
+        _writer(lines.sortWithinPartitions("batch", "file", "rows_before")).text(draft)
+        Location(spark, f"{draft}/{_INDEX}").make_folder()
         if seen.get["empty"]:
             # Only the CSV writer can make an empty file, as it leaves out a row that is all null.
-            empty = _index(spark, draft).where("is_empty")
-            _writer(empty.selectExpr("file_id file", "string(NULL) line")).csv(draft, "append")
+            places = r"regexp_extract(path, r'(\d+)') AS batch", "file_id AS file"
+            empty = _index(spark, draft).where("is_empty").selectExpr(*places, "string(NULL) line")
+            _writer(empty).csv(draft, "append")
         Location(spark, draft).rename(folder)
     finally:
         Location(spark, draft).remove()
     return _index(spark, folder)
 
 
-def _writer(outputs: DataFrame) -> DataFrameWriter:
-    return outputs.select("file", "line").write.options(**_WRITING).partitionBy("file")
+def _writer(lines: DataFrame) -> DataFrameWriter:
+    writer = lines.select("batch", "file", "line").write.options(**_WRITING)
+    return writer.partitionBy("batch", "file")
 
 
 def _index(spark: SparkSession, folder: str) -> DataFrame:
     schema = f"{FILE_DDL}, problem STRING, path STRING, is_empty BOOLEAN"
-    path = f"{literal_path(folder)}/file=index"
+    path = f"{literal_path(folder)}/{_INDEX}"
     index = spark.read.json(path, schema.replace("TIMESTAMP_NTZ", "STRING"))
     return index.withColumn("arrived_at", F.expr("CAST(arrived_at AS TIMESTAMP_NTZ)"))

@@ -136,7 +136,9 @@ class Store:
             pieces = [reduce(DataFrame.union, pieces)]
         for log, folders in logs:
             updates = self._scan(table, log, folders, months, in_place)
-            pieces = [_updated(piece, log, updates, in_place) for piece in pieces]
+            large = "shuffle_hash" if in_place else None
+            method = "broadcast" if self._is_small(folders, months) else large
+            pieces = [_updated(piece, log, updates, method) for piece in pieces]
         return reduce(DataFrame.union, (piece.selectExpr(*table.columns) for piece in pieces))
 
     def find(
@@ -492,13 +494,13 @@ def _update_log(table: Table, column: str) -> Table:
     return replace(table, name=f"{table.name}.{column}", columns=columns)
 
 
-def _updated(rows: DataFrame, log: Table, updates: DataFrame, hashed: bool = False) -> DataFrame:
+def _updated(rows: DataFrame, log: Table, updates: DataFrame, hint: str | None = None) -> DataFrame:
     key, column, *_ = log.columns
     newest = updates.groupBy(key).agg(
         F.expr(f"max_by({column}, version) AS _value"), F.expr("true AS _updated")
     )
     return (
-        rows.join(newest.hint("shuffle_hash") if hashed else newest, key, "left")
+        rows.join(newest.hint(hint) if hint else newest, key, "left")
         .withColumn(column, F.expr(f"IF(_updated, _value, {column})"))
         .drop("_updated", "_value")
     )

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from billflow.operators.facts import facts_met_again
 from billflow.operators.proposals import flatten_proposal, ground_keywords, parse_proposals
-from billflow.plans.exports import unlogged
+from billflow.plans.exports import mask_exports, unlogged
 from billflow.queries import named_queries
 from billflow.queries.inputs import Inputs
+from billflow.sources import csv_output
 from billflow.sources.csv_statements import csv_records, mask_records
 from billflow.sources.export_files import WaveSize, open_inbox
 from billflow.sources.workbooks import workbook_records
 from billflow.workspace import spread
+from tests.helpers import drop_files, plan_nodes
 
 
 @pytest.fixture
@@ -64,6 +66,16 @@ def test_archived_statements_are_cut_and_masked_inside_the_jvm(spark, sample_dir
     assert not re.search("Python|Arrow|Window", plan_of(masked))
 
 
+def test_whole_files_are_masked_and_written_by_the_task_that_read_them(
+    spark, tmp_path, monkeypatch
+):
+    written = []
+    monkeypatch.setattr(csv_output, "_publish", lambda outputs, _: written.append(outputs))
+    mask_exports(spark, drop_files(tmp_path, {"a.csv": b"a,b"}), str(tmp_path / "unused"))
+    (above,) = (above for node, above in plan_nodes(written[0]) if node.nodeName() == "MapInArrow")
+    assert "Exchange" not in above
+
+
 def test_waves_are_ranges_of_arrivals_that_reach_the_scan(spark, awkward_dir, plan_of):
     inbox, order = open_inbox(spark, Inputs(spark, awkward_dir).inbox), ["arrived_at", "file_id"]
     length = inbox.listing.first().length

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from billflow import workspace
 from billflow.operators.classify import Classifier
 from billflow.operators.records import ARRIVAL
 from billflow.operators.versions import statement_versions
@@ -16,6 +17,7 @@ from billflow.plans.load import LoadOptions
 from billflow.schemas import (
     BILL_ROWS,
     CATEGORIES,
+    CLEAN_RECORDS,
     FACTS,
     FIXES,
     LOAD_LOG,
@@ -29,6 +31,7 @@ from billflow.streaming.backfill import backfill
 from billflow.streaming.fixes import follow_fixes
 from billflow.streaming.sink import Destination
 from billflow.streaming.watch import watch_exports
+from tests.awkward_tables import masked
 from tests.helpers import (
     arrow_table,
     assert_same_rows,
@@ -123,6 +126,16 @@ def test_records_that_arrived_together_still_come_in_several_batches(spark, dest
     assert tuples(store.read(totals.DAILY_TOTALS)) == [(date(2026, 4, 10), 90, 9)]
 
 
+def test_sealed_numbers_wait_encrypted_and_reach_the_job(spark, destination, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path / "shared"))
+    number, store = "4200000000000000000000000777", Store(spark, destination.store)
+    bill = frame(spark, BILL_ROWS, bill_rows(1, [record(number)]))
+    store = backfill(bill, ARRIVAL, store, records.mask_and_validate, sealed=["trans_no"])
+    assert tuples(store.read(CLEAN_RECORDS), "trans_hash") == [(masked(number),)]
+    (waiting,) = tmp_path.glob("shared/**/feed/*/*.parquet")
+    assert number not in str(pq.read_table(waiting).to_pydict())
+
+
 def test_every_save_of_a_path_is_loaded_and_compared_with_the_last_good_one(
     spark, destination, tmp_path
 ):
