@@ -6,13 +6,14 @@ from decimal import Decimal
 import pytest
 
 from billflow import schemas
+from billflow.operators.integrity import check_integrity
 from billflow.queries import named_queries
 from billflow.queries.inputs import Inputs
 from billflow.schemas import BILL_ROWS, CATEGORIES, FACTS, FIXES, MERCHANTS, MODEL_REPLIES, RULES
-from billflow.sources.store import Store, attach_star
+from billflow.sources.store import STAR_TABLES, Store, attach_star
 from billflow.taxonomy import DEFAULT_TAXONOMY
 from tests.awkward_tables import masked
-from tests.helpers import assert_same_rows, bill_rows, record, tuples, write_table
+from tests.helpers import assert_same_rows, bill_rows, frame, record, tuples, write_table
 
 LABELS = [(1, "餐饮", "", 1), (2, "交通", "", 1), (3, "娱乐", "", 0), (4, "教育", "", 1)]
 KEYWORDS = [(1, "面馆", "餐饮"), (2, "单车", "交通"), (3, "酒店", "住宿")]
@@ -233,3 +234,80 @@ def test_single_steps_leave_their_result_in_the_store(run, stored, name, table,
         ],
     )
     assert_same_rows(stored(table, table.key, column), expected.items())
+
+
+def test_statements_are_chained_through_exactly_equal_numbers(run):
+    numbers = {1: ["a", "b"], 2: ["c", "c"], 3: ["b", "c"], 4: ["a\t", ""], 5: ["", None]}
+    bill = [row for n, own in numbers.items() for row in bill_rows(n, map(record, own))]
+    expected = [(1, 1, 3, 3), (2, 1, 3, 3), (3, 1, 3, 3), (4, 4, 1, 1), (5, 5, 1, 0)]
+    assert_same_rows(run("statement_chains", bill), expected)
+
+
+def test_a_joint_name_unites_two_families_but_a_short_name_none(run):
+    names = ["北门面馆", "晨光超市", "北门面馆&晨光超市", "晨光超市二店", "面馆", "面馆", "abc", "ABC"]
+    families = run("merchant_families", merchants=list(enumerate(names, start=1)))
+    assert_same_rows(families, [(n, 1, 4) if n < 5 else (n, n, 1) for n in range(1, 9)])
+
+
+def test_a_fragment_needs_four_merchants_and_four_fifths_of_them(run):
+    labels = {"面馆": [1, 1, 1, 1, 2], "单车": [2, 2, 2, 1], "书屋": [4, 4, 4, None, 99]}
+    named = [(stem, category) for stem, own in labels.items() for category in own]
+    merchants = [(n, f"{stem}{chr(97 + n)}{stem}", None, c) for n, (stem, c) in enumerate(named)]
+    assert tuples(run("mine_keyword_fragments", merchants=merchants)) == [("面馆", "餐饮", 5, 4, 0.8)]
+
+
+def test_an_unknown_name_is_queued_once_as_first_spelled(run):
+    first = [record("1", "Ôrvel", amount="x"), record("2", "北门面馆"), record("3", "CAFE")]
+    later = [record("4", ""), record("5", "ORVEL"), record("6", "orvel"), record("7", "orvel ")]
+    bill = bill_rows(1, first) + bill_rows(2, later) + bill_rows(3, later)
+    queue = run("stream_new_merchants", bill, merchants=[(1, "Café")])
+    arrival = datetime(2026, 5, 2)
+    assert_same_rows(queue, [("ORVEL", 2, 20, arrival), ("orvel ", 2, 22, arrival)])
+
+
+def test_a_night_runs_from_ten_until_four(run):
+    nights = [(date(2026, 1, 31), 5, 2, 4), (date(2026, 2, 6), -12, 1, -12)]
+    assert_same_rows(run("stream_night_spending", facts=MIXED_FACTS), nights)
+
+
+def entry(entry_id, trans_hash, **others):
+    values = {"trade_time": datetime(2026, 1, 1), "amount": Decimal(1), "trans_hash": trans_hash}
+    return {"entry_id": entry_id, **values, **others}
+
+
+def test_each_hand_entered_fact_meets_its_first_fault(run, tmp_path):
+    fates = [
+        (entry(1, "x" * 33, amount=None), "missing_value", None),
+        (entry(2, "a", status="长" * 17, peer_id=9), "too_long", None),
+        (entry(3, "a", peer_id=9, category_id=9), "unknown_merchant", None),
+        (entry(4, "a", peer_id=1, category_id=9), "unknown_category", None),
+        (entry(5, "a", status="长" * 16), "loaded", 5),
+        (entry(6, "a"), "duplicate", None),
+        (entry(7, masked("1")), "duplicate", None),
+        (entry(8, "A", peer_id=1, category_id=1), "loaded", 6),
+    ]
+    write_table(tmp_path, schemas.CURATED, [given for given, *_ in fates])
+    result = run("load_curated_transactions", facts=FOUR_EXPENSES, merchants=[(1, "北门面馆")])
+    expected = [(given["entry_id"], *fate) for given, *fate in fates]
+    assert_same_rows(result.select(["entry_id", "outcome", "trans_id"]), expected)
+
+
+def test_every_kind_of_broken_constraint_is_listed(spark):
+    facts = [fact(1, "2026-01-01", "1", 1, 1), fact(2, "2026-01-01", "1", 9, 9)]
+    merchants = [(1, "Café"), (2, "CAFE", None, 9), (3, "Café ", None, 1)]
+    categories = [(1, "餐饮"), (2, "餐饮"), (3, "交通")]
+    entries = [entry(1, masked("1")), entry(2, None, amount=None), entry(3, None, peer_id=9)]
+    tables = zip([*STAR_TABLES, schemas.CURATED], [facts, merchants, categories, entries])
+    problems = {
+        FACTS.name: [(1, "duplicate_hash"), (2, "unknown_merchant"), (2, "unknown_category")],
+        MERCHANTS.name: [(1, "duplicate_name"), (2, "duplicate_name"), (2, "unknown_category")],
+        CATEGORIES.name: [(1, "duplicate_label"), (2, "duplicate_label")],
+        schemas.CURATED.name: [
+            (1, "duplicate_hash"),
+            (2, "missing_value"),
+            (3, "missing_value"),
+            (3, "unknown_merchant"),
+        ],
+    }
+    found = check_integrity(*(frame(spark, table, rows) for table, rows in tables))
+    assert_same_rows(found, [(name, *row) for name, rows in problems.items() for row in rows])
