@@ -2,9 +2,11 @@
 
 Each word is hidden in turn and predicted from both sides, and the log-probabilities are summed
 (Salazar et al., "Masked language model scoring", 2020). A word lies between ASCII white space. The
-commonest words are symbols of the network. The others share its remaining symbols by hash, and
-their corpus counts tell them apart: P(word | window) = P(symbol | window) * P(word | symbol). So
-every word of the corpus has a probability of its own, and the vocabulary is never cut.
+commonest words are symbols of the network. The others share its remaining symbols by their form,
+which is their last two characters and whether they start with a capital, so the network still sees
+and predicts their inflection and punctuation. Their corpus counts tell them apart:
+P(word | window) = P(symbol | window) * P(word | symbol). So every word of the corpus has a
+probability of its own, and the vocabulary is never cut.
 """
 
 from __future__ import annotations
@@ -21,9 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billflow.llm.text_arrays import (
+    Words,
     characters,
     chunked_batches,
     list_column,
+    mix,
     owners,
     spaced_words,
     text_function,
@@ -32,6 +36,8 @@ from billflow.llm.window_network import WindowNetwork
 from billflow.operators.joins import lookup
 from billflow.workspace import materialize
 
+FORMS = 1 << 12
+
 _CHUNKS_COUNTED_TOGETHER = 32
 _SMALLEST_BATCH, _LARGEST_BATCH = 256, 65_536
 
@@ -93,7 +99,8 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel | None = None) -
     that the model never saw counts as seen once.
 
     A null or empty text has no tokens, a likelihood of 0 and a null perplexity. Each row is a
-    document, whether its `doc_id` is null, repeated or unique.
+    document, whether its `doc_id` is null, repeated or unique, and however long its text. Other
+    columns are ignored whatever their names, and an empty table gives no rows.
     """
     network = model.network if model else WindowNetwork()
     vocabulary = model.vocabulary if model else count_vocabulary(docs, network.symbols)
@@ -117,11 +124,24 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel | None = None) -
     )
 
 
+def keyed_words(texts: pa.Array) -> Words:
+    """The words of some texts, with hashes whose remainder by `FORMS` stands for their form."""
+    text = characters(texts)
+    words = spaced_words(text)
+    first, last, before_last = (
+        text.codes[places]
+        for places in (words.starts, words.ends - 1, np.maximum(words.ends - 2, words.starts))
+    )
+    is_capital = np.strings.isupper(first.view("U1"))
+    forms = mix(before_last.astype(np.int64) << 22 | last << 1 | is_capital)
+    return words._replace(hashes=(words.hashes & -FORMS) | (forms & (FORMS - 1)))
+
+
 def count_vocabulary(docs: DataFrame, symbols: int, common_words: int = 1 << 18) -> Vocabulary:
     """Count every word. Only the `common_words` commonest, and a total per symbol, are gathered."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = (spaced_words(characters(b["text"])).hashes for b in chunked_batches(batches))
+        hashes = (keyed_words(b["text"]).hashes for b in chunked_batches(batches))
         while some := list(itertools.islice(hashes, _CHUNKS_COUNTED_TOGETHER)):
             words, uses = np.unique(np.concatenate(some), return_counts=True)
             yield pa.record_batch({"word": words, "uses": uses})
@@ -138,10 +158,11 @@ def count_vocabulary(docs: DataFrame, symbols: int, common_words: int = 1 << 18)
 
     shared_symbols = symbols - 1 - own_symbols
     symbol_uses = np.zeros(symbols, np.int64)
-    for place, uses in counts.groupBy(F.pmod("word", F.lit(shared_symbols))).sum("uses").collect():
+    by_form = counts.groupBy(F.expr(f"pmod(word, {FORMS}) % {shared_symbols:d}"))
+    for place, uses in by_form.sum("uses").collect():
         symbol_uses[1 + own_symbols + place] = uses
     own, own_uses = common[:own_symbols], common_uses[:own_symbols]
-    np.subtract.at(symbol_uses, 1 + own_symbols + own % shared_symbols, own_uses)
+    np.subtract.at(symbol_uses, 1 + own_symbols + own % FORMS % shared_symbols, own_uses)
     symbol_uses[1 : 1 + len(own)] = own_uses
     return Vocabulary(counts, common, common_uses, own_symbols, symbol_uses)
 
@@ -159,9 +180,9 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, log_uses = pd.Index(common.value[0]), common.value[1]
         for batch in chunked_batches(batches):
-            words = spaced_words(characters(batch["text"]))
+            words = keyed_words(batch["text"])
             place = index.get_indexer(words.hashes)
-            shared = own_symbols + words.hashes % shared_symbols
+            shared = own_symbols + words.hashes % FORMS % shared_symbols
             symbols = 1 + np.where((place >= 0) & (place < own_symbols), place, shared)
             logs = np.bincount(
                 owners(words.bounds), log_uses[place] - log_totals[symbols], len(batch)

@@ -1,17 +1,22 @@
 """The network against its formulas, and what the trained model knows of held-out text."""
 
 import dataclasses
+import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from billflow.llm import queries
 from billflow.llm.pseudo_likelihood import (
+    FORMS,
     Training,
     count_vocabulary,
     fit_masked_model,
+    keyed_words,
     score_pseudo_likelihood,
 )
 from billflow.llm.window_network import WindowNetwork
@@ -89,6 +94,37 @@ def test_an_untrained_model_gives_corpus_frequencies_whatever_is_broadcast(spark
     assert likelihoods(docs, few_common) == pytest.approx(expected, rel=1e-4)
 
 
+def test_the_returned_scores_of_a_trained_model_follow_from_its_formulas(spark):
+    texts = [" ".join(phrases(n)[: 2 * n]) for n in range(30)]
+    docs = documents(spark, enumerate(texts))
+    model, uses = fit_masked_model(docs, TINY), Counter(" ".join(texts).split())
+    keys = dict(zip(uses, keyed_words(pa.array(list(uses))).hashes.tolist()))
+    forms = {word: key % FORMS for word, key in keys.items()}
+    own = sorted(uses, key=lambda word: (-uses[word], keys[word]))[:6]
+    symbol = {word: 1 + own.index(word) if word in own else 7 + forms[word] % 2 for word in uses}
+    layers, expected = TINY.layers(model.parameters), {}
+    for n, words in enumerate(map(str.split, texts)):
+        padded, expected[n] = [0, 0, *map(symbol.get, words), 0, 0], 0
+        for i, word in enumerate(words):
+            window = padded[i : i + 2] + padded[i + 3 : i + 5]
+            alike = sum(count for other, count in uses.items() if symbol[other] == symbol[word])
+            expected[n] += plain_log_chance(layers, window, symbol[word])
+            expected[n] += math.log(uses[word] / alike)
+    assert likelihoods(docs, model) == pytest.approx(expected, rel=1e-4)
+
+
+def test_the_forms_of_words_that_were_never_seen_are_predicted(spark):
+    def sentences(seed):
+        forms = itertools.cycle(["A{}{}er", "b{}{}ed", "c{}{}ly", "d{}{}s."])
+        return [form.format(word, seed) for word, form in zip(prose(seed, 400).split(), forms)]
+
+    model = fit_masked_model(documents(spark, [(n, " ".join(sentences(n))) for n in range(200)]))
+    texts = [sentences(900), random.Random(0).sample(sentences(900), 400)]
+    scored = score_pseudo_likelihood(documents(spark, enumerate(map(" ".join, texts))), model)
+    in_order, in_disorder = (row.perplexity for row in sorted(scored.collect()))
+    assert in_order < in_disorder / 3
+
+
 def test_odd_rows_are_scored_alike_in_any_partitioning(spark):
     rows = odd_rows()
     scored = (score_pseudo_likelihood(documents(spark, rows, partitions)) for partitions in (1, 4))
