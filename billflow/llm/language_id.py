@@ -167,7 +167,9 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
 
     A negative cosine scores 0, and a tie goes to the first language in alphabetical order. A text
     that is null or has no letter is `und` with score 0, as is every text if nothing was learned.
-    Each row is judged on its own, by its text alone, and nothing is shuffled.
+    Each row is judged on its own, by its text alone, however long, and nothing is shuffled. An
+    empty table stays empty. Columns named like the results are replaced, so rename an earlier
+    operator's `score` to keep it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles.prototypes)
     encoder, names = profiles.encoder, pa.array([*profiles.languages, UNDETERMINED])

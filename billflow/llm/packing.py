@@ -26,7 +26,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     at most `capacity` tokens. Pieces of equal length are ranked by a hash of `doc_id` and `piece`,
     so the result does not depend on partitioning. Every row is placed, also if it is repeated or
     has a null id. An empty table gives an empty result. A length that is null, or not from 1 to
-    `capacity`, is an error; `tokenize_pieces` makes none such.
+    `capacity`, is an error; `tokenize_pieces` makes none such, however long a text is. Columns
+    named like the results are replaced.
     """
     spark = pieces.sparkSession
     ranked = wrap(pieces, rank=F.xxhash64("doc_id", "piece"), size=F.col("length").cast("long"))

@@ -78,7 +78,9 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) ->
 
     Examples that tie with the last of the `neighbours` vote too. A text that is null or has no
     words scores 0. One that resembles no example gets the mean label, or 0.5 if there are no
-    examples. Each row is scored on its own, by its whole text alone, and nothing is shuffled.
+    examples. Each row is scored on its own, by its whole text alone, however long, and nothing is
+    shuffled. An empty table stays empty. A column named like the result is replaced, so rename an
+    earlier operator's `score` to keep it.
     """
     return docs.withColumn("score", _score(docs, model, neighbours))
 

@@ -47,7 +47,8 @@ def apply_quality_rules(docs: DataFrame, limits: Limits = Limits()) -> DataFrame
     - `kept`: not `base_failed`, and both covered fraction and longest repeat within limits.
 
     A value equal to its limit passes. A null or empty text measures 0 throughout and is not kept.
-    Each row is judged on its own, and nothing is shuffled.
+    Each row is judged on its own, however long, and nothing is shuffled. An empty table stays
+    empty, and columns named like the results are replaced.
     """
     schema = ", ".join(f"{name} long" for name in _MEASURES)
     measure = text_function(functools.partial(_measure, limits=limits), schema)

@@ -67,7 +67,8 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most `max_distance` bits. `component_id` is the smallest
     `doc_id` that links lead to, and `is_first` marks that document. Null and empty texts share the
     fingerprint zero, so they form one group. Repeated rows stay and get equal results. A null
-    `doc_id` comes after all others, and names a group only if the group has no other.
+    `doc_id` comes after all others, and names a group only if the group has no other. Long texts
+    count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     signed = materialize(docs.select(document_key().alias("key"), fingerprint))

@@ -13,6 +13,7 @@ from billflow.llm.quality_classifier import (
     drop_low_quality,
     fit_quality_model,
     score_quality,
+    term_weights,
     vote,
 )
 from tests.llm.corpora import documents, odd_rows, prose, sample, table
@@ -93,3 +94,15 @@ def test_held_out_sample_labels_are_predicted_and_never_read(spark, sample_dir,
     pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet"), tmp_path / "documents.parquet")
     for row in queries.quality_scores(spark, str(tmp_path)).collect():
         assert row.score == pytest.approx(found[row.doc_id].score)
+
+
+def test_the_returned_scores_are_the_votes_of_the_nearest_examples(spark, training):
+    model = fit_quality_model(*training)
+    mixed = [(n, " ".join([prose(n, 3 * n), *shouted(n).split()[3 * n :]])) for n in range(21)]
+    found = score_quality(documents(spark, mixed), model, neighbours=15).collect()
+    for row in found:
+        vector = term_weights(pa.array([row.text]))[0].astype(float) @ model.projection
+        cosines = model.examples @ vector / np.linalg.norm(vector)
+        nearest = np.argsort(cosines)[-15:]
+        assert row.score == pytest.approx(np.average(model.labels[nearest], 0, cosines[nearest]))
+    assert any(0 < row.score < 1 for row in found)
