@@ -56,6 +56,7 @@ _USUAL_ROW_BYTES = 64
 _MOST_HASHED_BYTES = 32 * 2**20
 
 _ATTACHED = "attached"
+_REMOVAL = ("trans_id", "trade_time", "true AS is_removed")
 _CENTS_SPENT = f"bigint(100 * coalesce(sum(amount) FILTER (WHERE {IS_EXPENSE}), 0)) AS cents"
 
 # By folder, the months that it holds and the number of rows in each.
@@ -308,13 +309,14 @@ class Change:
             for kind, folders in self._kinds(owner):
                 self._remove(owner, kind, folders, keys, months if owner.by_month else None)
         if table == FACTS:
-            self._extend_trail(rows.selectExpr("trans_id", "trade_time", "true AS is_removed"))
+            self._extend_trail(rows.selectExpr(*_REMOVAL))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        for kind in _with_keys(table):
-            self._staged.parts.pop(kind.name, None)
         if table == FACTS:
+            self._extend_trail(self._staged.read(FACTS).selectExpr(*_REMOVAL))
             self._cents_spent.clear()
+        for kind in _with_keys(table):
+            self._staged.parts.pop(kind.name, None)
         self.append(table, rows)
 
     def rewrite(self, table: Table) -> None:

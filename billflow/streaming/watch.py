@@ -14,6 +14,7 @@ from billflow.plans.load import DEFAULT_OPTIONS, LoadOptions
 from billflow.sources.export_files import Inbox, open_inbox
 from billflow.sources.store import Store
 from billflow.streaming.sink import Destination
+from billflow.workspace import scratch_scope
 
 PAUSE_SECONDS = 10
 SETTLE_SECONDS = 1.0
@@ -43,10 +44,10 @@ def watch_exports(
     def load_arrivals(tick: DataFrame, tick_id: int) -> None:
         since = _now()
         time.sleep(settle_seconds)
-        inbox = open_inbox(spark, watched)
-        settled = inbox.files.where(f"arrived_at NOT BETWEEN {since} AND {_now()}")
-        store = Store(spark, destination.store)
-        load_files(Inbox(settled), store, classifier, options)
+        with scratch_scope():
+            inbox = open_inbox(spark, watched)
+            settled = inbox.files.where(f"arrived_at NOT BETWEEN {since} AND {_now()}")
+            load_files(Inbox(settled), Store(spark, destination.store), classifier, options)
 
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     writer = ticks.writeStream.foreachBatch(load_arrivals)

@@ -134,8 +134,8 @@ def test_a_few_transactions_are_recognised_from_a_small_part_of_the_keys(spark,
     assert (store.parts[FACT_KEYS.name].buckets, grown.parts[FACT_KEYS.name].buckets) == (1, 4)
     found = grown.find(FACT_KEYS, transactions(8, 12).select("trans_hash"))
     assert sorted(row.trans_id for row in found.collect()) == [10, 11]
-    (scan,) = (node for node, _ in plan_nodes(found) if node.nodeName().startswith("Scan"))
-    assert scan.metrics().apply("numOutputRows").value() <= 400_000 / 100
+    scans = (node for node, _ in plan_nodes(found) if node.nodeName().startswith("Scan"))
+    assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) <= 400_000 / 100
 
 
 def test_found_rows_have_their_latest_values(spark, store, any_size):
