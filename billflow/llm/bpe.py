@@ -33,6 +33,13 @@ _SHARED_BYTES = 8 << 20
 # The bytes with which a white-space character can start in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# The Latin, Greek and Cyrillic letters lie below this.
+_PROBED_CODE_POINTS = 0x530
+
+# A byte-level vocabulary spells printable bytes as themselves, and the others in turn from U+0100.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_SPELLING = dict(zip(_UNPRINTABLE, itertools.count(0x100)))
+
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_FLAGS = ("single_word", "lstrip", "rstrip")
 
@@ -70,6 +77,13 @@ class Codec:
         for content, letter in self._added.items():
             self._symbols[ord(letter)] = ids[content]
 
+        # Most stretches are a space and small letters that the tokenizer is seen to leave alone.
+        self._space = self._plain_words(" a")[-1].removesuffix("a")
+        small = filter(str.islower, map(chr, range(_PROBED_CODE_POINTS)))
+        probes = {letter: f" a{letter * 40}a" for letter in small}
+        inert = [c for c, word in probes.items() if self._plain_words(word) == self._one_word(word)]
+        self._inert_word = re.compile(f" [{''.join(inert)}]{{1,40}}" if inert else "(?!)")
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         stretches, bounds = _stretches(utf8(texts))
@@ -103,12 +117,18 @@ class Codec:
 
     def _words(self, text: str) -> list[str]:
         if not self._added_pattern.search(text):
-            return self._plain_words(text)
+            is_inert = self._inert_word.fullmatch(text)
+            return self._one_word(text) if is_inert else self._plain_words(text)
         words = []
         for place, part in enumerate(self._added_pattern.split(text)):
             words += self._added[part] if place % 2 else self._plain_words(part)
         return words
 
+    def _one_word(self, text: str) -> list[str]:
+        word = text[1:]
+        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_SPELLING)
+        return [self._space + spelled]
+
     def _plain_words(self, text: str) -> list[str]:
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)
