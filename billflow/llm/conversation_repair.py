@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from billflow.llm.edit_decoding import EMPTY, END, Costs, Crossing, EditDecoder
+from billflow.llm.frames import copies_apart
 from billflow.llm.text_arrays import CHUNK_ROWS, text_function
 from billflow.operators.joins import lookup
 from billflow.operators.ordering import running_totals
@@ -164,7 +165,7 @@ def _whole_segments(rows: DataFrame) -> DataFrame:
 
 def _cut_segments(rows: DataFrame, weight: Column, segment_bytes: int) -> DataFrame:
     """The segments of long conversations, cut after a range sort of all their rows."""
-    placed = running_totals(rows, ["conversation", *_ORDER], {"weight_so_far": weight})
+    placed = running_totals(rows, copies_apart("conversation", *_ORDER), {"weight_so_far": weight})
     firsts = (
         placed.groupBy("conversation", "role", F.sha2("text", 256))
         .agg(F.min("position").alias("position"))

@@ -29,6 +29,11 @@ def document_key() -> Column:
     return F.struct("doc_id", text_hash.alias("text_hash"))
 
 
+def copies_apart(*order: str) -> list[Column | str]:
+    """This order, refined so that a range sort can share very many equal rows among its tasks."""
+    return [*order, F.spark_partition_id()]
+
+
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     """Add the `working` columns, and rename the caller's own so that nothing clashes with them."""
     carried = (_CARRIED + quote(name).replace(".", "%2E") for name in rows.columns)

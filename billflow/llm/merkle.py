@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billflow.llm.frames import copies_apart
 from billflow.operators.joins import lookup
 from billflow.operators.ordering import number_rows
 from billflow.workspace import materialize
@@ -93,7 +94,7 @@ def build_manifest(rows: DataFrame, scheme: Scheme = Scheme()) -> Manifest:
         F.col(scheme.key).alias("key"),
         scheme.leaf().alias("leaf"),
     )
-    numbered = number_rows(materialize(hashed), ["group", "key", "leaf"], "position")
+    numbered = number_rows(materialize(hashed), copies_apart("group", "key", "leaf"), "position")
     extents = numbered.groupBy("group").agg(F.expr("min(position) first"), F.expr("count(*) width"))
     groups = number_rows(extents, ["first"], "tree", after=-1)
     trees, widest = groups.selectExpr("count(*)", "coalesce(max(width), 0)").first()

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billflow.llm.frames import unwrap, wrap
+from billflow.llm.frames import copies_apart, unwrap, wrap
 from billflow.llm.merkle import COORDINATES, TOP_TREE, Manifest
 from billflow.operators.joins import lookup
 from billflow.operators.ordering import number_rows
@@ -83,9 +83,8 @@ def prove_leaves(
     trees, fanout = manifest.trees, manifest.scheme.fanout
     needed = ("tree", "place", "width", "leaf")
     wrapped = wrap(leaves, **{name: F.col(name) for name in needed})
-    partitions = number_rows(wrapped, ["tree", "place"], "partition", after=-1).withColumn(
-        "partition", F.expr(f"partition DIV {partition_leaves:d}")
-    )
+    numbered = number_rows(wrapped, copies_apart("tree", "place"), "partition", after=-1)
+    partitions = numbered.withColumn("partition", F.expr(f"partition DIV {partition_leaves:d}"))
 
     def plan(partition: pa.Table) -> tuple[list[Node], Multiproof]:
         tree, place, width = (partition[name].to_pylist() for name in needed[:3])
