@@ -26,11 +26,11 @@ _QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
 _NEEDS_QUOTES = r'[",\r\n]'
 
 
-def ends_inside_quotes(text: str, starts_inside: bool = False) -> Column:
-    """Whether a quoted run is still open after a text, which may itself start inside one."""
+def ends_inside_quotes(text: str, starts_inside: bool = False) -> str:
+    """SQL for whether a quoted run is still open after a text, which may start inside one."""
     closing = _REST_OF_RUN if starts_inside else ""
     is_closed = rf"{text} RLIKE r'\A{closing}{_OUTSIDE_QUOTES}\z'"
-    return F.expr(f"IF({_has_quote(text)}, NOT {is_closed}, {starts_inside})")
+    return f"IF({_has_quote(text)}, NOT {is_closed}, {starts_inside})"
 
 
 def split_records(text: str) -> Column:
@@ -48,42 +48,44 @@ def split_records(text: str) -> Column:
 
 def split_fields(record: str) -> Column:
     """The values of a record's fields."""
-    values = F.transform(_as_written(F.col(record)), _value)
-    return F.when(F.expr(_has_quote(record)), values).otherwise(F.split(record, ","))
+    values = f"transform({_as_written(record)}, field -> {_value('field')})"
+    return F.expr(f"IF({_has_quote(record)}, {values}, split({record}, ','))")
 
 
-def replace_field(record: Column, place: int, replace: Callable[[Column], Column]) -> Column:
-    """The record with `replace` applied to the value of one field, counted from 0.
+def replace_field(record: str, place: int, replace: Callable[[str], str]) -> str:
+    """SQL for the record with the SQL `replace` applied to the value of one field, from 0.
 
     The replacement must need no quotes. Where it is null, the record stays as it is.
     """
-
-    def from_fields(fields: Column) -> Column:
-        before = F.concat_ws(",", F.slice(fields, 1, place), F.lit(""))
-        after = F.concat_ws(",", F.lit(""), F.slice(fields, place + 2, F.size(fields)))
-        return F.concat(before, replace(_value(F.get(fields, place))), after)
-
-    def from_head(head: Column) -> Column:
-        before = F.substring_index(head, ",", place)
-        after = F.substr(record.cast("binary"), F.octet_length(head) + 1).cast("string")
-        new = F.when(head != before, replace(F.substring_index(head, ",", -1)))
-        return F.concat(before, F.lit("," if place else ""), new, after)
-
-    quoted = F.transform(F.array(_as_written(record)), from_fields)[0]
-    plain = F.transform(F.array(F.substring_index(record, ",", place + 1)), from_head)[0]
-    has_quote = F.contains(record.cast("binary"), F.lit(b'"'))
-    return F.coalesce(F.when(has_quote, quoted).otherwise(plain), record)
+    from_fields = f"""
+        concat(
+            concat_ws(',', slice(fields, 1, {place:d}), ''),
+            {_let("value", _value(f"get(fields, {place:d})"), replace("value"))},
+            concat_ws(',', '', slice(fields, {place + 2:d}, size(fields)))
+        )
+    """
+    from_head = f"""
+        concat(
+            string(substr(binary(head), 1, octet_length(head) - octet_length(value))),
+            {replace("value")},
+            string(substr(binary({record}), octet_length(head) + 1))
+        )
+    """
+    is_plain = f"octet_length(head) < octet_length({record}) AND NOT {_has_quote('head')}"
+    plain = _let("value", "substring_index(head, ',', -1)", from_head)
+    either = f"IF({is_plain}, {plain}, {_let('fields', _as_written(record), from_fields)})"
+    head = f"substring_index({record}, ',', {place + 1:d})"
+    return f"coalesce({_let('head', head, either)}, {record})"
 
 
-def as_line(record: Column, row_no: Column) -> Column:
-    """What to write for a record, before the line end.
+def as_line(record: str, row_no: str) -> str:
+    """SQL for what to write for a record, before the line end.
 
     A reader takes CR before LF for part of the line end, and U+FEFF at the start of a file for a
     byte order mark. Where a record has them as its own text, they are doubled.
     """
-    mark = F.when(record.startswith("\ufeff") & (row_no == 1), "\ufeff").otherwise("")
-    extra_return = F.when(record.endswith("\r"), "\r").otherwise("")
-    return F.concat(mark, record, extra_return)
+    ended = rf"IF(endswith({record}, '\r'), {record} || '\r', {record})"
+    return rf"IF({row_no} = 1 AND startswith({record}, '\uFEFF'), '\uFEFF' || {ended}, {ended})"
 
 
 def join_fields(values: str) -> Column:
@@ -105,11 +107,15 @@ def _has_quote(text: str) -> str:
     return f"contains(binary({text}), X'22')"
 
 
-def _as_written(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+def _let(name: str, value: str, body: str) -> str:
+    """`body` with `value` computed once as `name`. Unlike `transform`, this copies nothing."""
+    return f"aggregate(array(), {value}, (same, unused) -> same, {name} -> {body})"
+
+
+def _as_written(record: str) -> str:
+    return f"regexp_extract_all({record} || ',', r'{_FIELD}', 1)"
 
 
-def _value(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+def _value(field: str) -> str:
+    inside, after = (f"regexp_extract({field}, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
+    return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"') || {after}, {field})"""

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from billflow.schemas import WIDTHS
 
 
-def mask_identifier(identifier: Column) -> Column:
-    """The first 32 hex digits of the SHA-256 of the untrimmed text; null if that is empty.
+def mask_identifier(identifier: str) -> str:
+    """SQL for the first 32 hex digits of the SHA-256 of the untrimmed text; null if that is empty.
 
     There is no salt, so that a number has the same mask in every statement and can serve as a
     key. That makes it a pseudonym: whoever knows a number can find its row.
     """
-    return F.when(identifier != "", transaction_key(F.sha2(identifier, 256)))
+    return f"IF({identifier} != '', {transaction_key(f'sha2({identifier}, 256)')}, NULL)"
 
 
-def transaction_key(masked: Column) -> Column:
-    """The part of a masked number that the store keeps as `trans_hash`."""
-    return F.substring(masked, 1, WIDTHS["trans_hash"])
+def transaction_key(masked: str) -> str:
+    """SQL for the part of a masked number that the store keeps as `trans_hash`."""
+    return f"substring({masked}, 1, {WIDTHS['trans_hash']})"

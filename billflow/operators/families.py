@@ -68,7 +68,7 @@ def statement_chains(bill: DataFrame) -> DataFrame:
     A file is linked only to the lowest file of each of its numbers, never to all the others.
     """
     # Records without a number are kept, so that a file with nothing else still has a chain.
-    held = materialize(bill.select("file_id", mask_identifier(F.col("trans_no")).alias("number")))
+    held = materialize(bill.selectExpr("file_id", f"{mask_identifier('trans_no')} AS number"))
     numbers = materialize(
         held.where("number IS NOT NULL")
         .groupBy("number")

@@ -41,13 +41,13 @@ def drop_blank_rows(bill: DataFrame) -> DataFrame:
 def mask_bill(bill: DataFrame) -> DataFrame:
     """Replace `trans_no` by `trans_hash` and `merchant_order_no` by `order_hash`."""
     names = {"trans_no": "trans_hash", "merchant_order_no": "order_hash"}
-    masked = bill.withColumns({clear: mask_identifier(F.col(clear)) for clear in names})
+    masked = bill.withColumns({clear: F.expr(mask_identifier(clear)) for clear in names})
     return masked.withColumnsRenamed(names)
 
 
 def mask_numbers(bill: DataFrame) -> DataFrame:
     """Put masks into `trans_no`, before any shuffle can write the numbers to a local disk."""
-    return bill.withColumn("trans_no", mask_identifier(F.col("trans_no")))
+    return bill.withColumn("trans_no", F.expr(mask_identifier("trans_no")))
 
 
 def project_bill(bill: DataFrame, keep_notes: bool = False) -> DataFrame:
@@ -65,15 +65,14 @@ def conform_transactions(bill: DataFrame, masked: bool = False) -> DataFrame:
     """
     if "trans_no" not in bill.columns:
         bill, masked = bill.withColumnRenamed("trans_hash", "trans_no"), True
-    number = F.col("trans_no")
-    key = F.when(number != "", transaction_key(number)) if masked else mask_identifier(number)
+    key = transaction_key("nullif(trans_no, '')") if masked else mask_identifier("trans_no")
     typed = bill.withColumns(
         {
             **{column: F.expr(f"coalesce({column}, '')") for column in _STORED_TEXT},
             "trade_time": parse_time(F.col("trade_time_raw")),
             "amount": parse_amount(F.col("amount_raw")),
             "direction": encode_direction(F.col("direction_raw")),
-            "trans_hash": key,
+            "trans_hash": F.expr(key),
         }
     )
     verdict = f"""

@@ -36,8 +36,9 @@ def write_csv_blocks(blocks: DataFrame, folder: str) -> DataFrame:
 
     A file that is one block is written by the task that holds it. Only the others are shuffled.
     """
-    lines = F.transform("records", lambda record, n: as_line(record, F.col("rows_before") + n + 1))
-    pieces = blocks.withColumn("text", F.when(F.size("records") > 0, F.array_join(lines, "\n")))
+    lines = f"transform(records, (record, n) -> {as_line('record', 'rows_before + n + 1')})"
+    text = F.expr(rf"IF(size(records) > 0, array_join({lines}, '\n'), NULL)")
+    pieces = blocks.withColumn("text", text)
     whole, scattered = (_outputs(pieces.where(test)) for test in ("is_whole", "NOT is_whole"))
     return _publish(whole.union(_gathered(scattered)), folder)
 
@@ -48,7 +49,7 @@ def write_csv_files(records: DataFrame, folder: str) -> DataFrame:
     Absent rows become records of empty fields, so that every record keeps its number.
     """
     padding = F.repeat(F.lit("," * (len(BILL_FIELDS) - 1) + "\n"), "absent_before")
-    text = F.concat(padding, as_line(F.col("record"), F.col("row_no")))
+    text = F.concat(padding, F.expr(as_line("record", "row_no")))
     rows_before = F.expr("coalesce(row_no - absent_before - 1, 0)")
     pieces = records.withColumns({"text": text, "rows_before": rows_before})
     return _publish(_gathered(_outputs(pieces)), folder)
@@ -71,10 +72,12 @@ def open_copies(spark: SparkSession, folder: str) -> Inbox:
     )
     copies = lookup_in_one_pass(written, index.select(*FILE_COLUMNS), "file_id", "inner")
     is_long = F.col("length") > most_whole_bytes(spark, ".csv")
-    long = copies.where(is_long).drop("content").selectExpr("*", "true AS is_long")
     empty = index.where("is_empty").selectExpr(*FILE_COLUMNS, "X'' AS content", "0L AS length")
-    whole = copies.where(~is_long).unionByName(empty, True).selectExpr("*", "false AS is_long")
-    return Inbox(whole.unionByName(long, True))
+    whole = copies.where(~is_long).unionByName(empty, allowMissingColumns=True)
+    if written.where(is_long).isEmpty():
+        return Inbox(whole)
+    long = copies.where(is_long).drop("content").selectExpr("*", "true AS is_long")
+    return Inbox(whole.selectExpr("*", "false AS is_long").unionByName(long, True))
 
 
 def _outputs(pieces: DataFrame) -> DataFrame:

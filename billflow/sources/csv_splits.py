@@ -18,7 +18,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from operator import itemgetter
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 import numpy as np
@@ -39,8 +39,16 @@ MOST_RECORD_BYTES = 256 * 2**20
 # Spark passes over names that start like this, and Hadoop takes a colon for the end of a scheme.
 _NOT_FOR_SPARK = re.compile(r"/[_.][^/]*\Z|(?<![:/])/.*:", re.DOTALL)
 
-_SUMMARY = "split BIGINT, file STRING, start BIGINT, lines BIGINT, bytes BIGINT, checksum BIGINT, "
-_SUMMARY += "is_utf8 BOOLEAN, ends_inside ARRAY<BOOLEAN>, records ARRAY<BIGINT>"
+# What is known of a line travels as one number, since handing a row to Python costs by the column.
+# From the lowest bit up: the line ends inside quotes if it starts outside, or if it starts inside;
+# it is not UTF-8; its length; and its checksum.
+_OPENS, _STAYS, _NOT_UTF8 = 1, 2, 4
+_LENGTH_BIT, _CHECKSUM_BIT = 3, 32
+
+_SUMMARY = """
+    split STRING, lines BIGINT, bytes BIGINT, checksum BIGINT, is_utf8 BOOLEAN,
+    ends_inside ARRAY<BOOLEAN>, records ARRAY<BIGINT>
+"""
 _BLOCK = "file_id BIGINT, rows_before BIGINT, piece BIGINT, records ARRAY<STRING>"
 
 
@@ -91,10 +99,10 @@ def scan_in_splits(files: DataFrame) -> DataFrame:
 
 
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every `line` with its `split`, and whether it ends inside quotes from outside and inside."""
+    """Every `line` with its `marks`, and the `file` and `start` of its split."""
     others = [path for path in paths if _NOT_FOR_SPARK.search(path)]
     usual = [literal_path(path) for path in paths if not _NOT_FOR_SPARK.search(path)]
-    scans = [spark.sql("SELECT '' AS file, 0L AS start, '' AS line WHERE false")]
+    scans = []
     if usual:
         reader = _with_steady_splits(spark).read.options(lineSep="\n", recursiveFileLookup=True)
         reader.option("mapreduce.input.linerecordreader.line.maxlength", MOST_RECORD_BYTES)
@@ -103,12 +111,14 @@ def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if others:
         streamed = read_lines(spark.createDataFrame(pa.table({"path": others})), MOST_RECORD_BYTES)
         scans.append(streamed.selectExpr("replace(path, '%', '%25')", "0L", "string(line)"))
-    return reduce(DataFrame.union, scans).select(
-        "*",
-        F.xxhash64("file", "start").alias("split"),
-        ends_inside_quotes("line").alias("opens"),
-        ends_inside_quotes("line", starts_inside=True).alias("stays"),
-    )
+    marks = f"""
+        IF({ends_inside_quotes("line")}, {_OPENS}, 0)
+        | IF({ends_inside_quotes("line", starts_inside=True)}, {_STAYS}, 0)
+        | shiftleft(bigint(octet_length(line)), {_LENGTH_BIT})
+        | shiftleft(crc32(line), {_CHECKSUM_BIT})
+    """
+    lines = reduce(DataFrame.union, scans).toDF("file", "start", "line")
+    return lines.withColumn("marks", F.expr(marks))
 
 
 def _with_steady_splits(spark: SparkSession) -> SparkSession:
@@ -125,33 +135,32 @@ def _plain(path: str) -> str:
 
 def _summaries(lines: DataFrame) -> dict[str, list[Row]]:
     """The first scan: by path, the summaries of a file's splits in order."""
-    measured = lines.selectExpr(
-        *("split", "file", "start", "opens", "stays"),
-        "octet_length(line) + 1L AS bytes",
-        "crc32(line) AS checksum",
-        "is_valid_utf8(line) AS is_utf8",
+    marks = f"marks | IF(is_valid_utf8(line), 0, {_NOT_UTF8}) AS marks"
+    found = (
+        lines.selectExpr("start || ' ' || file AS split", marks)
+        .mapInArrow(_sum_up, _SUMMARY)
+        .selectExpr("*", "bigint(split(split, ' ', 2)[0]) start", "split(split, ' ', 2)[1] file")
+        .withColumn("split", F.xxhash64("file", "start"))
+        .collect()
     )
-    found = measured.mapInArrow(_sum_up, _SUMMARY).collect()
     by_file = itertools.groupby(sorted(found, key=itemgetter("file", "start")), itemgetter("file"))
     return {_plain(unquote(file)): list(splits) for file, splits in by_file}
 
 
 def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, runs in _by_split(batches):
-        total = {"lines": 0, "bytes": 0, "checksum": 0, "is_utf8": True}
+    for split, runs in _by_split(batches):
+        total = {"split": split, "lines": 0, "bytes": 0, "checksum": 0, "is_utf8": True}
         inside, records = [False, True], [0, 0]
-        for run in runs:
-            total["lines"] += len(run)
-            total["is_utf8"] &= pc.all(run["is_utf8"]).as_py()
-            for amount in ("bytes", "checksum"):
-                total[amount] += pc.sum(run[amount]).as_py()
+        for marks in (run["marks"].to_numpy() for run in runs):
+            total["lines"] += len(marks)
+            total["bytes"] += len(marks) + int((marks.astype(np.uint32) >> _LENGTH_BIT).sum())
+            total["checksum"] += int((marks >> _CHECKSUM_BIT).sum())
+            total["is_utf8"] &= not (marks & _NOT_UTF8).any()
             for assumed in (0, 1):
-                states = _quote_states(run, inside[assumed])
+                states = _quote_states(marks, inside[assumed])
                 inside[assumed] = bool(states[-1])
                 records[assumed] += int(np.count_nonzero(~states))
-        (names,) = run.select(["split", "file", "start"])[:1].to_pylist()
-        summary = names | total | {"ends_inside": inside, "records": records}
-        yield pa.RecordBatch.from_pylist([summary])
+        yield pa.RecordBatch.from_pylist([total | {"ends_inside": inside, "records": records}])
 
 
 def _prefix_sum(file: Mapping, splits: Sequence[Row]) -> tuple[str | None, dict[int, _Start]]:
@@ -176,7 +185,7 @@ def _prefix_sum(file: Mapping, splits: Sequence[Row]) -> tuple[str | None, dict[
 
 def _blocks(lines: DataFrame, starts: Mapping[int, _Start]) -> DataFrame:
     """The second scan: `file_id`, `rows_before` and `records`."""
-    needed = lines.select("split", "line", "opens", "stays", F.crc32("line").alias("checksum"))
+    needed = lines.selectExpr("xxhash64(file, start) AS split", "line", "marks")
     joined = needed.mapInArrow(partial(_join_lines, starts=starts), _BLOCK)
     whole = joined.where("piece IS NULL").drop("piece")
     if not any(start.inside_quotes for start in starts.values()):
@@ -221,9 +230,10 @@ def _records_of_split(
     rows, inside = start.rows_before, start.inside_quotes
     unfinished, lines_seen, checksum = [], 0, 0
     for run in runs:
-        lines_seen += len(run)
-        checksum += pc.sum(run["checksum"]).as_py()
-        states = _quote_states(run, inside)
+        marks = run["marks"].to_numpy()
+        lines_seen += len(marks)
+        checksum += int((marks >> _CHECKSUM_BIT).sum())
+        states = _quote_states(marks, inside)
         inside, ends = states[-1], np.flatnonzero(~states) + 1 + sum(map(len, unfinished))
         unfinished.append(run["line"])
         if not len(ends):
@@ -253,25 +263,25 @@ def _joined(lines: pa.Array, ends: Sequence[int]) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(bounds, lines), "\n")
 
 
-def _quote_states(run: pa.RecordBatch, inside: bool) -> np.ndarray:
+def _quote_states(marks: np.ndarray, inside: bool) -> np.ndarray:
     """After each line of a run, whether the text is inside quotes.
 
     A line either sets that state whatever it was, or keeps it, or flips it. So the state is what
     the last line of the first kind set, with the flips since then.
     """
-    opens, stays = (run[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays"))
+    opens, stays = marks & _OPENS > 0, marks & _STAYS > 0
     values, sets = np.append(inside, opens), np.append(True, opens == stays)
     flipped = np.logical_xor.accumulate(values & ~sets)
     setter = np.maximum.accumulate(np.arange(len(sets)) * sets)
     return (values[setter] ^ flipped[setter] ^ flipped)[1:]
 
 
-def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Any, Iterator[pa.RecordBatch]]]:
     """A task's lines as runs, grouped by split. A task reads its splits one after another."""
 
     def runs() -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            changes = np.flatnonzero(np.diff(batch["split"].to_numpy())) + 1
-            yield from (batch[a:b] for a, b in itertools.pairwise([0, *changes, len(batch)]))
+            ends = pc.run_end_encode(batch["split"]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in itertools.pairwise([0, *ends]))
 
     return itertools.groupby(runs(), lambda run: run["split"][0].as_py())

@@ -16,7 +16,7 @@ file, then `problem`, `row_no` (from 1), the `record` as CSV text, and how many
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billflow.functions.csv_text import (
@@ -81,30 +81,32 @@ def unreadable_files(records: DataFrame) -> DataFrame:
 
 def mask_records(records: DataFrame) -> DataFrame:
     """Mask the transaction number in file records, and leave every other character as it is."""
-    return records.withColumn("record", _masked(F.col("record"), F.col("row_no")))
+    return records.withColumn("record", F.expr(_masked("record", "row_no")))
 
 
 def mask_blocks(blocks: DataFrame) -> DataFrame:
     """`mask_records` for blocks."""
-    masked = F.transform("records", lambda record, n: _masked(record, F.col("rows_before") + n + 1))
-    return blocks.withColumn("records", masked)
+    masked = f"transform(records, (record, n) -> {_masked('record', 'rows_before + n + 1')})"
+    return blocks.withColumn("records", F.expr(masked))
 
 
-def _masked(record: Column, row_no: Column) -> Column:
+def _masked(record: str, row_no: str) -> str:
     masked = replace_field(record, BILL_FIELDS.index("trans_no"), mask_identifier)
-    return F.when(row_no > LEADING_RECORDS, masked).otherwise(record)
+    return f"IF({row_no} > {LEADING_RECORDS}, {masked}, {record})"
 
 
 def _whole_files(files: DataFrame) -> DataFrame:
     unmarked = "string(IF(startswith(content, X'EFBBBF'), substring(content, 4), content))"
-    problem = (
-        F.when(F.expr("text IS NULL"), F.expr("coalesce(failure, 'no_content')"))
-        .when(F.expr("NOT is_valid_utf8(text)"), "not_utf8")
-        .when(ends_inside_quotes("text"), "open_quote")
-    )
+    problem = f"""
+        CASE
+            WHEN text IS NULL THEN coalesce(failure, 'no_content')
+            WHEN NOT is_valid_utf8(text) THEN 'not_utf8'
+            WHEN {ends_inside_quotes("text")} THEN 'open_quote'
+        END
+    """
     return (
         files.selectExpr(*FILE_COLUMNS, failure_of(files), f"{unmarked} AS text")
-        .withColumn("problem", problem)
+        .withColumn("problem", F.expr(problem))
         .withColumn("records", F.when(F.expr("problem IS NULL"), split_records("text")))
         .selectExpr(*FILE_COLUMNS, "problem", "0L AS rows_before", "records", "true AS is_whole")
     )

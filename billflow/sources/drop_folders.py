@@ -93,7 +93,7 @@ def open_files(listed: DataFrame, most_bytes: int) -> DataFrame:
                     )
                     results, held = [], 0
 
-    dealt = listed.repartition(_tasks(listed.sparkSession), "path")
+    dealt = listed.repartition(_tasks(listed.sparkSession), "path") if most_bytes else listed
     return dealt.mapInArrow(read, f"{listed.schema.toDDL()}, content BINARY, failure STRING")
 
 

@@ -145,7 +145,7 @@ class Store:
     def find(
         self, table: Table, wanted: DataFrame, months: Collection[str] | None = None
     ) -> DataFrame:
-        """Join `wanted` to a bucketed table, at a cost that follows `wanted` and not the table.
+        """Join `wanted` to a bucketed table, reading and moving as little of that as can be.
 
         `wanted` is a scan or a materialized table that has each value of the bucket column at most
         once. Few values become a filter with which Parquet skips nearly everything. Many are sent

@@ -113,7 +113,7 @@ def track_night_spending(facts: DataFrame, destination: Destination) -> Streamin
 
 
 def _recall(change: Change, ledger: Table, transactions: DataFrame) -> DataFrame:
-    """A ledger's rows for a batch's transactions, found at a cost that follows the batch."""
+    """A ledger's rows for a batch's transactions, found without shuffling the ledger."""
     return change.store.find(ledger, transactions.select("trans_hash"))
 
 
