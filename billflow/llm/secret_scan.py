@@ -56,19 +56,18 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 20, 3.8),
 )
 
-_SYLLABLES = r"(?=[a-z]{0,4}[aeiouy])[a-z]{2,}+"
-_SHORT_WORD = r"(?:A[st]|By|I[dfns]|No|O[fnr]|To|Up)(?![a-z])"
-_ACRONYM = r"[A-Z]{1,6}(?![a-z])(?=[A-Z][a-z]|[^A-Z]|$)"
-_HUMP = rf"(?:[A-Z]{_SYLLABLES}|{_SHORT_WORD}|{_ACRONYM}|[0-9]{{1,4}}+(?![0-9]))"
+_SHORT_WORD = r"(?:A[st]|By|Db|I[dfnos]|No|O[fnr]|Py|To|Up)(?![a-z])"
+_ACRONYM = r"[A-Z]{2,6}(?![a-z])(?=[A-Z][a-z]|[^A-Z]|$)"
+_HUMP = rf"(?:[A-Z][a-z]{{2,}}+|{_SHORT_WORD}|{_ACRONYM}|V?[0-9]{{1,4}}+(?![0-9]))"
 
 # Stretches of a candidate that are harmless however high their entropy is.
 ALLOW_LIST = (
     # Nothing but words and numbers, joined into slugs, constants and paths.
     r"^[+/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)[0-9]*+(?:[+/_-]++|$))++$",
     # A part between separators that is a word of some length.
-    rf"(?<![^/_-])[A-Z]?(?=[a-z]{{4}}){_SYLLABLES}(?![^/_-])",
+    r"(?<![^/_-])[A-Z]?(?=[a-z]{0,4}[aeiouy])[a-z]{4,}+(?![^/_-])",
     # A part that is an identifier in camel case, with at least two words.
-    rf"(?<![^/_-])(?=(?:[A-Z0-9]*+[a-z]++){{2}})(?:{_SYLLABLES})?+{_HUMP}++(?![^/_-])",
+    rf"(?<![^/_-])(?=(?:[A-Z0-9]*+[a-z]++){{2}})[a-z]*+{_HUMP}++(?![^/_-])",
     # UUIDs.
     r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",
     # Placeholders and spelled-out alphabets.

@@ -117,6 +117,7 @@ def test_the_allow_list_spares_harmless_strings_but_no_known_shape(spark):
         "quickBrownFoxJumpsOverLazyDog",
         "convertUTF8ToBase64String",
         "AFTSurvivalRegressionModel",
+        "BuildHtmlMessageAndEnumDescriptors",
         "org/apache/spark/sql/execution/HashAggregateExec",
         "https://en.example.org/wiki/List_of_iPhone_models_by_McDonald_2nd",
         f"{MIXED[:14]}EXAMPLE{MIXED[14:]}",
