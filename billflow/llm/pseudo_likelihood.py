@@ -2,9 +2,10 @@
 
 Each word is hidden in turn and predicted from both sides, and the log-probabilities are summed
 (Salazar et al., "Masked language model scoring", 2020). A word lies between ASCII white space. The
-commonest words are symbols of the network. The others share its remaining symbols by their form,
-which is their last two characters and whether they start with a capital, so the network still sees
-and predicts their inflection and punctuation. Their corpus counts tell them apart:
+commonest words, about 48,000 by default, are symbols of the network. The first few hundred are its
+singles, and the rest are grouped by their form, which is their last two characters and whether they
+start with a capital. All rarer words share symbols by their form, so the network still sees and
+predicts their inflection and punctuation. Their corpus counts tell them apart:
 P(word | window) = P(symbol | window) * P(word | symbol). So every word of the corpus has a
 probability of its own, and the vocabulary is never cut.
 """
@@ -63,16 +64,24 @@ class Training:
 class Vocabulary:
     """The table `counts` (`word`, `uses`) of all words, and a bounded part of it for the tasks.
 
-    `common` has the hashes of the commonest words, of which the first `own_symbols` have a symbol
-    to themselves. Every other word is looked up in `counts`, so the bound changes no result.
+    `common` has the hashes of the commonest words, and `common_symbols` their symbols. Those from 1
+    to `shared_symbols` stand for forms, and each higher one for one word. Every other word is
+    looked up in `counts`, so the bound changes no result.
     """
 
     counts: DataFrame
     common: np.ndarray
     common_uses: np.ndarray
-    own_symbols: int
+    common_symbols: np.ndarray
+    shared_symbols: int
     symbol_uses: np.ndarray
 
+    @property
+    def coverage(self) -> float:
+        """The share of the corpus's tokens that have a symbol of their own."""
+        own = self.symbol_uses[1 + self.shared_symbols :]
+        return float(own.sum() / max(self.symbol_uses.sum(), 1))
+
 
 @dataclass(frozen=True)
 class MaskedModel:
@@ -87,7 +96,7 @@ def fit_masked_model(
     docs: DataFrame, network: WindowNetwork = WindowNetwork(), training: Training = Training()
 ) -> MaskedModel:
     """Count and learn all words of `docs`, to score other documents with."""
-    vocabulary = count_vocabulary(docs, network.symbols)
+    vocabulary = count_vocabulary(docs, network)
     return _train(materialize(_encode(docs, vocabulary)), vocabulary, network, training)
 
 
@@ -103,7 +112,7 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel | None = None) -
     columns are ignored whatever their names, and an empty table gives no rows.
     """
     network = model.network if model else WindowNetwork()
-    vocabulary = model.vocabulary if model else count_vocabulary(docs, network.symbols)
+    vocabulary = model.vocabulary if model else count_vocabulary(docs, network)
     encoded = materialize(_encode(docs, vocabulary))
     parameters = (model or _train(encoded, vocabulary, network, Training())).parameters
 
@@ -137,7 +146,9 @@ def keyed_words(texts: pa.Array) -> Words:
     return words._replace(hashes=(words.hashes & -FORMS) | (forms & (FORMS - 1)))
 
 
-def count_vocabulary(docs: DataFrame, symbols: int, common_words: int = 1 << 18) -> Vocabulary:
+def count_vocabulary(
+    docs: DataFrame, network: WindowNetwork, common_words: int = 1 << 18
+) -> Vocabulary:
     """Count every word. Only the `common_words` commonest, and a total per symbol, are gathered."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,19 +163,29 @@ def count_vocabulary(docs: DataFrame, symbols: int, common_words: int = 1 << 18)
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"))
     )
-    own_symbols = 3 * symbols // 4
-    top = counts.orderBy(F.desc("uses"), "word").limit(max(common_words, own_symbols)).toArrow()
+    shared_symbols = max(network.singles // 4 - 1, 1)
+    own_symbols = network.symbols - 1 - shared_symbols
+    # Words seen once stay with their forms, from which the network learns about unseen ones.
+    ranked = counts.where("uses > 1").orderBy(F.desc("uses"), "word")
+    top = ranked.limit(max(common_words, own_symbols)).toArrow()
     common, common_uses = np.asarray(top["word"]), np.asarray(top["uses"])
+    common_symbols = _form_symbols(common, shared_symbols)
 
-    shared_symbols = symbols - 1 - own_symbols
-    symbol_uses = np.zeros(symbols, np.int64)
+    symbol_uses = np.zeros(network.symbols, np.int64)
     by_form = counts.groupBy(F.expr(f"pmod(word, {FORMS}) % {shared_symbols:d}"))
     for place, uses in by_form.sum("uses").collect():
-        symbol_uses[1 + own_symbols + place] = uses
-    own, own_uses = common[:own_symbols], common_uses[:own_symbols]
-    np.subtract.at(symbol_uses, 1 + own_symbols + own % FORMS % shared_symbols, own_uses)
-    symbol_uses[1 : 1 + len(own)] = own_uses
-    return Vocabulary(counts, common, common_uses, own_symbols, symbol_uses)
+        symbol_uses[1 + place] = uses
+    forms = common[:own_symbols] % FORMS
+    forms[: network.singles - 1 - shared_symbols] = -1
+    own = np.argsort(forms, kind="stable")
+    np.subtract.at(symbol_uses, common_symbols[own], common_uses[own])
+    common_symbols[own] = 1 + shared_symbols + np.arange(len(own))
+    symbol_uses[common_symbols[own]] = common_uses[own]
+    return Vocabulary(counts, common, common_uses, common_symbols, shared_symbols, symbol_uses)
+
+
+def _form_symbols(words: np.ndarray, shared_symbols: int) -> np.ndarray:
+    return 1 + words % FORMS % shared_symbols
 
 
 def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -172,18 +193,19 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     `common_part` lacks only the logarithms of the counts of the `rare_words`.
     """
-    context = docs.sparkSession.sparkContext
-    common = context.broadcast((vocabulary.common, np.log(np.append(vocabulary.common_uses, 1))))
-    own_symbols, log_totals = vocabulary.own_symbols, np.log(np.maximum(vocabulary.symbol_uses, 1))
-    shared_symbols = len(log_totals) - 1 - own_symbols
+    # The entry at the end, place -1, is for words that are not among the common ones.
+    by_place = np.append(vocabulary.common_symbols, 0), np.log(np.append(vocabulary.common_uses, 1))
+    common = docs.sparkSession.sparkContext.broadcast((vocabulary.common, *by_place))
+    shared_symbols = vocabulary.shared_symbols
+    log_totals = np.log(np.maximum(vocabulary.symbol_uses, 1))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, log_uses = pd.Index(common.value[0]), common.value[1]
+        index, (common_symbols, log_uses) = pd.Index(common.value[0]), common.value[1:]
         for batch in chunked_batches(batches):
             words = keyed_words(batch["text"])
             place = index.get_indexer(words.hashes)
-            shared = own_symbols + words.hashes % FORMS % shared_symbols
-            symbols = 1 + np.where((place >= 0) & (place < own_symbols), place, shared)
+            shared = _form_symbols(words.hashes, shared_symbols)
+            symbols = np.where(place >= 0, common_symbols[place], shared)
             logs = np.bincount(
                 owners(words.bounds), log_uses[place] - log_totals[symbols], len(batch)
             )
@@ -234,26 +256,27 @@ def _train(
 def _mean_of_copies(
     shards: DataFrame, network: WindowNetwork, start: np.ndarray, rate: float, steps: int
 ) -> np.ndarray:
-    """Train a copy per shard. Tasks add up their copies, and Spark adds up the tasks' sums."""
+    """Train a copy per shard. Tasks add up their changes, and Spark adds up the tasks' sums.
+
+    Only parameters that moved are sent. The place after the last one carries the words seen.
+    """
 
     def train_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = np.zeros(len(start)), 0
+        total = np.zeros(len(start) + 1)
         for texts in (shard.as_py() for batch in batches for shard in batch["texts"]):
             words = sum(map(len, texts)) // 2
             batch_words = min(max(words // steps, _SMALLEST_BATCH), _LARGEST_BATCH)
             trained = network.train(start, texts, rate, math.ceil(words / batch_words))
-            total += words * trained.astype(np.float64)
-            seen += words
-        if seen:
-            yield pa.record_batch({"words": [seen], "total": [total]})
-
-    means = (
-        shards.mapInArrow(train_copies, "words long, total array<double>")
-        .select("words", F.posexplode("total").alias("place", "value"))
+            total += words * np.append(trained - start, 1.0)
+        moved = np.flatnonzero(total)
+        yield pa.record_batch({"place": moved, "change": total[moved]})
+
+    sums = (
+        shards.mapInArrow(train_copies, "place long, change double")
         .groupBy("place")
-        .agg((F.sum("value") / F.sum("words")).alias("mean"))
+        .agg(F.sum("change").alias("change"))
         .toArrow()
     )
-    parameters = start.copy()
-    parameters[np.asarray(means["place"])] = means["mean"]
-    return parameters
+    changes = np.zeros(len(start) + 1)
+    changes[np.asarray(sums["place"])] = sums["change"]
+    return (start + changes[:-1] / max(changes[-1], 1)).astype(start.dtype)

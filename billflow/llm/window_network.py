@@ -1,8 +1,11 @@
 """A small network that predicts a symbol from the symbols on both sides of it.
 
-The neighbours' embeddings feed one hidden layer. The output is factored as in Goodman, "Classes
-for fast maximum entropy training" (2001): one softmax picks a class of symbols, and that class's
-own softmax picks the member, so that exact probabilities cost two short rows per prediction.
+The embeddings of the neighbours' groups feed one hidden layer. The output is factored as in
+Goodman, "Classes for fast maximum entropy training" (2001): one softmax picks a class of groups,
+and that class's own softmax picks the member. The first groups are single symbols. In the others a
+third softmax picks a leaf from a narrow projection of the hidden layer, as in Grave et al.,
+"Efficient softmax approximation for GPUs" (2017). Exact probabilities over tens of thousands of
+symbols thus cost two or three short rows per prediction.
 """
 
 from __future__ import annotations
@@ -11,13 +14,16 @@ import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 EDGE = 0
 
-_SCORED_AT_ONCE = 8192
+# Pieces of these sizes stay in the processor's cache.
+_SCORED_AT_ONCE = 4096
+_UPDATED_AT_ONCE = 16_384
 
 
 class Layers(NamedTuple):
@@ -30,6 +36,9 @@ class Layers(NamedTuple):
     class_bias: np.ndarray
     members: np.ndarray
     member_bias: np.ndarray
+    projection: np.ndarray
+    leaves: np.ndarray
+    leaf_bias: np.ndarray
 
 
 class _Pass(NamedTuple):
@@ -43,29 +52,63 @@ class _Pass(NamedTuple):
     spans: list[tuple[int, slice]]
 
 
+class _LeafPass(NamedTuple):
+    """The same for the third softmax, which only the predictions from `first` on reach."""
+
+    first: int
+    tables: np.ndarray
+    own_leaf: np.ndarray
+    vectors: np.ndarray
+    projected: np.ndarray
+    chances: np.ndarray
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The network's shape. It sees `reach` symbols on each side, with `EDGE` beyond a text."""
+    """The network's shape. It sees `reach` symbols on each side, with `EDGE` beyond a text.
+
+    Of its `classes` squared groups, the first `singles` hold one symbol and the others `leaves`.
+    """
 
     reach: int = 2
-    classes: int = 32
+    classes: int = 44
     embedding: int = 12
     hidden: int = 32
+    singles: int = 1024
+    leaves: int = 52
+    projection: int = 4
+
+    def __post_init__(self) -> None:
+        if self.singles > self.groups or self.symbols > 1 << 16:
+            raise ValueError("a network needs a group for each single, and at most 65,536 symbols")
 
     @property
-    def symbols(self) -> int:
+    def groups(self) -> int:
         return self.classes**2
 
+    @property
+    def symbols(self) -> int:
+        return self.singles + (self.groups - self.singles) * self.leaves
+
+    @cached_property
+    def group_of(self) -> np.ndarray:
+        """The group of every symbol."""
+        sizes = np.where(np.arange(self.groups) < self.singles, 1, self.leaves)
+        return np.repeat(np.arange(self.groups, dtype=np.uint16), sizes)
+
     @property
     def _shapes(self) -> list[tuple[int, ...]]:
         return [
-            (self.symbols, self.embedding),
+            (self.groups, self.embedding),
             (self.hidden, 2 * self.reach * self.embedding),
             (self.hidden, 1),
             (self.classes, self.hidden),
             (self.classes, 1),
             (self.classes, self.classes, self.hidden),
             (self.classes, self.classes, 1),
+            (self.projection, self.hidden),
+            (self.groups - self.singles, self.projection, self.leaves),
+            (self.groups - self.singles, self.leaves),
         ]
 
     def layers(self, parameters: np.ndarray) -> Layers:
@@ -78,9 +121,13 @@ class WindowNetwork:
         layers, random = self.layers(parameters), np.random.default_rng(0)
         layers.embeddings[:] = random.normal(0, 0.3, layers.embeddings.shape)
         layers.hidden[:] = random.normal(0, layers.hidden.shape[1] ** -0.5, layers.hidden.shape)
-        table = counts.reshape(self.classes, self.classes, 1) + 0.01
+        layers.projection[:] = random.normal(0, self.hidden**-0.5, layers.projection.shape)
+        counts = counts + 0.01
+        table = np.bincount(self.group_of, counts).reshape(self.classes, self.classes, 1)
         layers.class_bias[:] = np.log(table.sum(axis=1) / table.sum())
         layers.member_bias[:] = np.log(table / table.sum(axis=1, keepdims=True))
+        leaves = counts[self.singles :].reshape(layers.leaf_bias.shape)
+        layers.leaf_bias[:] = np.log(leaves / leaves.sum(axis=1, keepdims=True))
         return parameters
 
     def log_likelihoods(self, parameters: np.ndarray, texts: Sequence[bytes]) -> np.ndarray:
@@ -88,11 +135,13 @@ class WindowNetwork:
         layers, (stream, places) = self.layers(parameters), self._stream(texts)
         logs = np.zeros(len(stream))
         for first in range(0, len(places), _SCORED_AT_ONCE):
-            some = self._by_class(stream, places[first : first + _SCORED_AT_ONCE])
+            some = _by_symbol(stream, places[first : first + _SCORED_AT_ONCE])
             done = self._forward(layers, stream, some)
-            own_class, own_member = np.divmod(stream[some], self.classes)
+            last = self._to_leaves(layers, done.state, stream[some])
+            own_class, own_member = np.divmod(self.group_of.take(stream[some]), self.classes)
             each = np.arange(len(some))
             chances = done.class_chances[own_class, each] * done.member_chances[own_member, each]
+            chances[last.first :] *= last.chances[last.own_leaf, np.arange(len(last.own_leaf))]
             logs[some] = np.log(np.maximum(chances, np.finfo(np.float32).tiny))
         text_no = np.repeat(np.arange(len(texts)), [len(text) // 2 for text in texts])
         return np.bincount(text_no, logs[places], len(texts)).astype(np.float64)
@@ -106,10 +155,12 @@ class WindowNetwork:
         shuffled = np.random.default_rng(0).permutation(places)
         for step, batch in enumerate(filter(len, np.array_split(shuffled, steps)), start=1):
             gradient = self.gradient(parameters, stream, batch)
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient + 1e-12 - square)
             size = rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            parameters -= size * mean / (np.sqrt(square) + 1e-4)
+            for first in range(0, len(parameters), _UPDATED_AT_ONCE):
+                some = slice(first, first + _UPDATED_AT_ONCE)
+                mean[some] += 0.1 * (gradient[some] - mean[some])
+                square[some] += 0.01 * (np.square(gradient[some]) + 1e-12 - square[some])
+                parameters[some] -= size * mean[some] / (np.sqrt(square[some]) + 1e-4)
         return parameters
 
     def gradient(
@@ -118,11 +169,11 @@ class WindowNetwork:
         """The gradient of the mean negative log-probability of the symbols at these places."""
         gradient = np.zeros_like(parameters)
         layers, slopes = self.layers(parameters), self.layers(gradient)
-        places = self._by_class(stream, places)
+        places = _by_symbol(stream, places)
         context, inputs, state, class_error, member_error, spans = self._forward(
             layers, stream, places
         )
-        own_class, own_member = np.divmod(stream[places], self.classes)
+        own_class, own_member = np.divmod(self.group_of.take(stream[places]), self.classes)
         class_error[own_class, np.arange(len(places))] -= 1
         member_error[own_member, np.arange(len(places))] -= 1
 
@@ -133,31 +184,52 @@ class WindowNetwork:
             slopes.members[class_no] = member_error[:, span] @ state[:, span].T
             slopes.member_bias[class_no, :, 0] = member_error[:, span].sum(axis=1)
             state_error[:, span] += layers.members[class_no].T @ member_error[:, span]
+        self._add_leaf_slopes(layers, slopes, state, state_error, stream[places])
         state_error *= state > 0
         slopes.hidden[:] = state_error @ inputs
         slopes.hidden_bias[:, 0] = state_error.sum(axis=1)
         input_error = (layers.hidden.T @ state_error).reshape(-1, self.embedding, len(places))
         for neighbours, errors in zip(context.T.astype(np.intp, order="C"), input_error):
             for column, error in zip(slopes.embeddings.T, errors):
-                column += np.bincount(neighbours, error, self.symbols)
-        return gradient / len(places)
+                column += np.bincount(neighbours, error, self.groups)
+        gradient /= len(places)
+        return gradient
+
+    def _add_leaf_slopes(
+        self,
+        layers: Layers,
+        slopes: Layers,
+        state: np.ndarray,
+        state_error: np.ndarray,
+        symbols: np.ndarray,
+    ) -> None:
+        """The backward pass of the third softmax, into `slopes` and `state_error`."""
+        first, tables, own_leaf, vectors, projected, error = self._to_leaves(layers, state, symbols)
+        error[own_leaf, np.arange(len(own_leaf))] -= 1
+        error = np.ascontiguousarray(error.T)
+        # An indexed sum takes each table once, so a table's predictions are added in turns.
+        turns = np.arange(len(tables)) - tables.searchsorted(tables)
+        for some in np.split(np.argsort(turns), np.cumsum(np.bincount(turns))[:-1]):
+            slopes.leaves[tables[some]] += projected[some, :, None] * error[some, None, :]
+            slopes.leaf_bias[tables[some]] += error[some]
+        projected_error = np.einsum("npl,nl->pn", vectors, error)
+        slopes.projection[:] = projected_error @ state[:, first:].T
+        state_error[:, first:] += layers.projection.T @ projected_error
 
     def _stream(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The texts in a row with edges around each, and the places of their own symbols."""
         stream = np.frombuffer(bytes(2 * self.reach).join([b"", *texts, b""]), "<u2")
         return stream, np.flatnonzero(stream != EDGE)
 
-    def _by_class(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return places[np.argsort(stream[places] // self.classes, kind="stable")]
-
     def _forward(self, layers: Layers, stream: np.ndarray, places: np.ndarray) -> _Pass:
-        """Predict the symbols at places sorted by class, each with itself left out of view."""
+        """Predict the groups at places sorted by symbol, each with itself left out of view."""
         sides = np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
-        context = stream.take(places[:, None] + sides)
+        context = self.group_of.take(stream.take(places[:, None] + sides))
         inputs = layers.embeddings.take(context, axis=0).reshape(len(places), -1)
         state = np.maximum(layers.hidden @ inputs.T + layers.hidden_bias, 0)
 
-        edges = np.searchsorted(stream[places] // self.classes, np.arange(self.classes + 1))
+        own_class = self.group_of.take(stream[places]) // self.classes
+        edges = np.searchsorted(own_class, np.arange(self.classes + 1))
         spans = [(n, slice(a, b)) for n, (a, b) in enumerate(itertools.pairwise(edges)) if a < b]
         members = np.empty((self.classes, len(places)), state.dtype)
         for n, span in spans:
@@ -165,6 +237,19 @@ class WindowNetwork:
         classes = layers.classes @ state + layers.class_bias
         return _Pass(context, inputs, state, _softmax(classes), _softmax(members), spans)
 
+    def _to_leaves(self, layers: Layers, state: np.ndarray, symbols: np.ndarray) -> _LeafPass:
+        """Predict, within their groups, those of the sorted `symbols` that are not singles."""
+        first = int(symbols.searchsorted(self.singles))
+        tables, own_leaf = np.divmod(symbols[first:].astype(np.intp) - self.singles, self.leaves)
+        vectors = layers.leaves.take(tables, axis=0)
+        projected = state[:, first:].T @ layers.projection.T
+        logits = np.einsum("npl,np->nl", vectors, projected) + layers.leaf_bias.take(tables, axis=0)
+        return _LeafPass(first, tables, own_leaf, vectors, projected, _softmax(logits.T.copy()))
+
+
+def _by_symbol(stream: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return places[np.argsort(stream[places], kind="stable")]
+
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
     logits -= logits.max(axis=0)

@@ -22,7 +22,7 @@ from billflow.llm.pseudo_likelihood import (
 from billflow.llm.window_network import WindowNetwork
 from tests.llm.corpora import documents, odd_rows, prose
 
-TINY = WindowNetwork(reach=2, classes=3, embedding=2, hidden=4)
+TINY = WindowNetwork(reach=2, classes=3, embedding=2, hidden=4, singles=5, leaves=3, projection=2)
 
 
 def random_parameters(network):
@@ -30,13 +30,22 @@ def random_parameters(network):
     return np.random.default_rng(0).normal(size=size)
 
 
+def group(symbol):
+    return symbol if symbol < 5 else 5 + (symbol - 5) // 3
+
+
 def plain_log_chance(layers, window, symbol):
-    inputs = np.concatenate([layers.embeddings[neighbour] for neighbour in window])
+    inputs = np.concatenate([layers.embeddings[group(neighbour)] for neighbour in window])
     state = np.maximum(layers.hidden @ inputs + layers.hidden_bias[:, 0], 0)
-    own_class, member = divmod(symbol, TINY.classes)
+    own_class, member = divmod(group(symbol), TINY.classes)
     classes = np.exp(layers.classes @ state + layers.class_bias[:, 0])
     members = np.exp(layers.members[own_class] @ state + layers.member_bias[own_class, :, 0])
-    return math.log(classes[own_class] / classes.sum() * members[member] / members.sum())
+    chance = classes[own_class] / classes.sum() * members[member] / members.sum()
+    if symbol >= 5:
+        table, leaf = divmod(symbol - 5, 3)
+        leaves = np.exp(layers.projection @ state @ layers.leaves[table] + layers.leaf_bias[table])
+        chance *= leaves[leaf] / leaves.sum()
+    return math.log(chance)
 
 
 def phrases(seed):
@@ -50,7 +59,7 @@ def likelihoods(docs, model=None):
 
 
 def test_every_symbol_is_predicted_from_both_sides_of_its_own_text():
-    parameters, texts = random_parameters(TINY), [[1, 8, 3, 3, 5, 2], [], [7], [4, 6]]
+    parameters, texts = random_parameters(TINY), [[1, 8, 3, 3, 16, 5, 9, 2], [], [7], [4, 12]]
     expected = []
     for text in texts:
         padded = [0, 0, *text, 0, 0]
@@ -61,8 +70,14 @@ def test_every_symbol_is_predicted_from_both_sides_of_its_own_text():
     assert TINY.log_likelihoods(parameters, encoded) == pytest.approx(expected)
 
 
-def test_the_gradient_matches_finite_differences():
-    parameters, stream = random_parameters(TINY), np.array([0, 0, 1, 8, 3, 3, 5, 0, 0], "<u2")
+def test_a_network_must_fit_its_symbols():
+    with pytest.raises(ValueError, match="at most 65,536 symbols"):
+        WindowNetwork(leaves=100)
+
+
+@pytest.mark.parametrize("text", [[1, 8, 3, 3, 5], [9, 16, 9, 2, 10], [1, 2, 3, 4, 4]])
+def test_the_gradient_matches_finite_differences(text):
+    parameters, stream = random_parameters(TINY), np.array([0, 0, *text, 0, 0], "<u2")
 
     def loss(shift):
         return -TINY.log_likelihoods(parameters + shift, [stream[2:-2].tobytes()])[0] / 5
@@ -89,7 +104,7 @@ def test_an_untrained_model_gives_corpus_frequencies_whatever_is_broadcast(spark
         n: sum(math.log(corpus.count(word) / len(corpus)) for word in text.split())
         for n, text in enumerate(texts)
     }
-    few_common = dataclasses.replace(model, vocabulary=count_vocabulary(docs, TINY.symbols, 50))
+    few_common = dataclasses.replace(model, vocabulary=count_vocabulary(docs, TINY, 50))
     assert likelihoods(docs, model) == pytest.approx(expected, rel=1e-4)
     assert likelihoods(docs, few_common) == pytest.approx(expected, rel=1e-4)
 
@@ -100,8 +115,9 @@ def test_the_returned_scores_of_a_trained_model_follow_from_its_formulas(spark):
     model, uses = fit_masked_model(docs, TINY), Counter(" ".join(texts).split())
     keys = dict(zip(uses, keyed_words(pa.array(list(uses))).hashes.tolist()))
     forms = {word: key % FORMS for word, key in keys.items()}
-    own = sorted(uses, key=lambda word: (-uses[word], keys[word]))[:6]
-    symbol = {word: 1 + own.index(word) if word in own else 7 + forms[word] % 2 for word in uses}
+    ranked = sorted(uses, key=lambda word: (-uses[word], keys[word]))
+    own = ranked[:3] + sorted(ranked[3:15], key=forms.get)
+    symbol = {word: 2 + own.index(word) if word in own else 1 for word in uses}
     layers, expected = TINY.layers(model.parameters), {}
     for n, words in enumerate(map(str.split, texts)):
         padded, expected[n] = [0, 0, *map(symbol.get, words), 0, 0], 0
@@ -139,6 +155,11 @@ def test_odd_rows_are_scored_alike_in_any_partitioning(spark):
             assert (row.log_likelihood, row.perplexity) == (0, None)
 
 
+def test_most_tokens_of_the_largest_sample_have_a_symbol_of_their_own(spark, samples):
+    docs = queries.read(spark, f"{samples}/sf0.1", "documents")
+    assert count_vocabulary(docs, WindowNetwork()).coverage > 0.8
+
+
 def test_no_documents(spark):
     assert likelihoods(documents(spark, [])) == {}
 
