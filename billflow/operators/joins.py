@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billflow.session import KEYS_PER_FILTER
-from billflow.workspace import estimated_bytes, id_columns
+from billflow.workspace import estimated_bytes, id_columns, materialize
 
 # With 16 / share counters the sketch errs by under a fifth of the share. Spark allows a million.
 _COUNTERS_PER_SHARE = 16
@@ -64,11 +64,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     salted = rows.withColumn("_salt", F.when(is_hot, dealt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def lookup_computed(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """`lookup` for costly rows, which are written down first if it would read them twice."""
+    return lookup(rows if fits_broadcast(table) else materialize(rows), table, key, how)
 
 
 def lookup_in_one_pass(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """`lookup` for rows that are costly to compute. Hot keys are left to Spark's skew join."""
+    """`lookup` without the search for hot keys. Any that occur are left to Spark's skew join."""
     # Spark sizes exploded rows by the rows that they come from, and might broadcast them.
     return rows.join(table.hint("broadcast" if fits_broadcast(table) else "merge"), key, how)
 

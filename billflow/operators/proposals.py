@@ -16,7 +16,7 @@ from billflow.functions.replies import strip_code_fence
 from billflow.functions.text import strip
 from billflow.operators.dimensions import distinct_merchants
 from billflow.operators.inference import Connect, ask
-from billflow.operators.joins import lookup_in_one_pass
+from billflow.operators.joins import lookup_computed
 from billflow.operators.ordering import number_rows
 from billflow.taxonomy import Taxonomy
 
@@ -179,7 +179,7 @@ def ground_keywords(candidates: DataFrame, merchants: DataFrame) -> DataFrame:
     verdict = F.when(is_noise(F.col("keyword")), "noise").otherwise(
         F.expr("IF(is_name, 'kept', 'not_merchant')")
     )
-    grounded = lookup_in_one_pass(candidates, names, "keyword")
+    grounded = lookup_computed(candidates, names, "keyword")
     return grounded.withColumn("verdict", verdict).drop("is_name")
 
 

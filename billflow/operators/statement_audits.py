@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billflow.functions.calendar import day_of, month_of
+from billflow.functions.masking import mask_identifier
 from billflow.functions.money import IS_EXPENSE
 from billflow.functions.text import strip
 from billflow.operators.dimensions import join_categories
 from billflow.operators.facts import facts_met_again
-from billflow.operators.joins import lookup, lookup_in_one_pass
+from billflow.operators.joins import lookup, lookup_computed
 from billflow.operators.ordering import with_previous
 from billflow.operators.records import (
     IS_REJECTED,
@@ -117,23 +118,25 @@ def coverage_gaps(valid: DataFrame) -> DataFrame:
 def masking_leaks(bill: DataFrame) -> DataFrame:
     """The free-text fields that quote a transaction number, which masking leaves readable.
 
-    The numbers themselves appear neither in the result nor in any intermediate table.
+    Numbers are compared by their masks, so none reaches the result, a shuffle or a scratch table.
     """
     numbered = bill.withColumn("own", strip("trans_no"))
     known = numbered.selectExpr("own AS number").where(r"number RLIKE r'\A[0-9]++\z'")
     # Most runs of digits are dates and order numbers, which their length alone rules out.
     lengths = known.selectExpr("collect_set(length(number))").scalar()
+    masked = f"{mask_identifier('number')} AS number"
     quoted = (
         numbered.unpivot(["file_id", "row_no", "own"], list(_FREE_TEXT), "field", "text")
         .selectExpr("* EXCEPT (text)", "explode(regexp_extract_all(text, '[0-9]++', 0)) AS number")
         .where(F.array_contains(lengths, F.length("number")))
+        .selectExpr("file_id", "row_no", "field", masked, "number <=> own AS is_own")
     )
     return (
-        lookup_in_one_pass(quoted, known.distinct(), "number", "inner")
+        lookup_computed(quoted, known.selectExpr(masked).distinct(), "number", "inner")
         .groupBy("file_id", "row_no", "field")
         .agg(
             F.expr("CAST(size(collect_set(number)) AS BIGINT) AS leaks"),
-            F.expr("bool_or(number <=> own) AS own_number"),
+            F.expr("bool_or(is_own) AS own_number"),
         )
     )
 

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billflow.operators.joins import fits_broadcast, lookup, lookup_in_one_pass
+from billflow.operators.joins import fits_broadcast, lookup
 from billflow.workspace import materialize, spread
 
 _ANCHOR_WIDTHS = (1, 2, 4)
@@ -78,7 +78,8 @@ def _promising(hashed: DataFrame, text: str, keywords: DataFrame) -> DataFrame:
     widths = [width for (width,) in index.selectExpr("length(_anchor)").distinct().collect()]
     anchors = _anchors(hashed, text, [width for width in widths if width])
     positions = anchors.select("_row", "_start", "_anchor").where(F.length("_anchor").isin(widths))
-    return lookup_in_one_pass(positions, index, "_anchor", "inner")
+    # Cutting the texts again to find hot anchors is cheaper than writing every position down.
+    return lookup(positions, index, "_anchor", "inner")
 
 
 def _index(keywords: DataFrame) -> DataFrame:

@@ -3,8 +3,11 @@
 import csv
 import io
 import os
+import threading
 import zipfile
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -149,6 +152,29 @@ def plan_nodes(result):
             waiting += ((children.apply(n), [*above, name]) for n in range(children.size()))
 
 
+@contextmanager
+def shuffled_bytes(spark):
+    """The content of the shuffle files that the block writes, read before Spark can remove them."""
+    local, contents = Path(spark.conf.get("spark.local.dir")), {}
+    earlier, done = set(local.rglob("shuffle_*.data")), threading.Event()
+
+    def watch():
+        is_last = False
+        while not is_last:
+            is_last = done.wait(0.2)
+            for file in set(local.rglob("shuffle_*.data")) - earlier - contents.keys():
+                with suppress(FileNotFoundError):
+                    contents[file] = file.read_bytes()
+
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(watch)
+        try:
+            yield contents.values()
+        finally:
+            done.set()
+        watching.result()
+
+
 def fields_by_file(records):
     """Each file's records as lists of values, or None if the file is unreadable."""
     rows = records.select("file_name", "problem", "row_no", split_fields("record"))

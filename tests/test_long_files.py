@@ -1,9 +1,6 @@
 """CSV files that many tasks read. All statements, damaged ones too, are made up for the tests."""
 
 import random
-import threading
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -30,6 +27,7 @@ from tests.helpers import (
     fields_by_file,
     record,
     rules_of,
+    shuffled_bytes,
     tuples,
 )
 
@@ -80,29 +78,6 @@ def test_one_file_is_read_by_several_tasks_even_if_the_settings_change(spark, tm
     assert tasks >= 8 and rows == [26_018] * 3
 
 
-@contextmanager
-def shuffled_bytes(spark):
-    """The content of the shuffle files that the block writes, read before Spark can remove them."""
-    local, contents = Path(spark.conf.get("spark.local.dir")), {}
-    earlier, done = set(local.rglob("shuffle_*.data")), threading.Event()
-
-    def watch():
-        is_last = False
-        while not is_last:
-            is_last = done.wait(0.2)
-            for file in set(local.rglob("shuffle_*.data")) - earlier - contents.keys():
-                with suppress(FileNotFoundError):
-                    contents[file] = file.read_bytes()
-
-    with ThreadPoolExecutor(1) as pool:
-        watching = pool.submit(watch)
-        try:
-            yield contents.values()
-        finally:
-            done.set()
-        watching.result()
-
-
 def test_no_clear_number_of_a_long_file_reaches_a_disk(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Location, "remove", Location.remove_at_exit)
     monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path / "out" / "shared"))
