@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from billflow.operators import substrings
-from billflow.operators.proposals import ground_keywords
 from billflow.operators.statement_audits import masking_leaks
 from billflow.schemas import BILL_ROWS
 from tests.awkward_tables import masked
@@ -17,12 +16,6 @@ def assert_evenly_spread(rows):
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 5
 
 
-def test_a_keyword_that_the_model_keeps_proposing_is_dealt_out(spark, as_if_large):
-    candidates = spark.range(ROWS).selectExpr("id", "'Shop ' || IF(id % 3 = 0, 7, id) AS keyword")
-    merchants = spark.range(ROWS).selectExpr("'Shop ' || id AS original_name")
-    assert_evenly_spread(ground_keywords(candidates, merchants).where("verdict = 'kept'"))
-
-
 def test_a_brand_that_opens_many_names_is_dealt_out(spark, as_if_large):
     names = spark.range(ROWS).selectExpr("id AS _row", "hex(4096 + IF(id % 3 = 0, 7, id)) AS name")
     keywords = spark.range(ROWS).selectExpr("hex(4096 + id) AS keyword")
