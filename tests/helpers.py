@@ -155,14 +155,20 @@ def plan_nodes(result):
 @contextmanager
 def shuffled_bytes(spark):
     """The content of the shuffle files that the block writes, read before Spark can remove them."""
-    local, contents = Path(spark.conf.get("spark.local.dir")), {}
-    earlier, done = set(local.rglob("shuffle_*.data")), threading.Event()
+    # The environment or an earlier session may have overruled `spark.local.dir`.
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    folders, contents = [Path(disk.getPath()) for disk in disks], {}
+
+    def files():
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    earlier, done = files(), threading.Event()
 
     def watch():
         is_last = False
         while not is_last:
             is_last = done.wait(0.2)
-            for file in set(local.rglob("shuffle_*.data")) - earlier - contents.keys():
+            for file in files() - earlier - contents.keys():
                 with suppress(FileNotFoundError):
                     contents[file] = file.read_bytes()
 
