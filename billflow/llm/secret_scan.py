@@ -85,6 +85,7 @@ def scan_secrets(
     shapes: Sequence[Shape] = SHAPES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`: the spans in the whole `text`, by start and then by kind as listed.
 
@@ -93,10 +94,14 @@ def scan_secrets(
     placeholder or within a path. An entropy finding is its whole candidate, and is left out if it
     merely repeats the span of an earlier kind.
 
+    A shape's span is its secret alone, which is what redaction hides. With `whole_matches` it is
+    the whole match, so that an assignment starts at its keyword.
+
     A null or empty text has no spans, and a long one is scanned whole. Each row is scanned on its
     own, an empty table stays empty, and a column named like the result is replaced.
     """
-    return docs.withColumn("secrets", secret_spans(F.col("text"), shapes, classes, allow_list))
+    spans = secret_spans(F.col("text"), shapes, classes, allow_list, whole_matches)
+    return docs.withColumn("secrets", spans)
 
 
 def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", **options: Sequence) -> DataFrame:
@@ -118,13 +123,17 @@ def secret_spans(
     shapes: Sequence[Shape] = SHAPES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> Column:
     """The column behind `scan_secrets`."""
     text = F.coalesce(text, F.lit(""))
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
 
     def shaped(shape: Shape) -> Column:
-        return _spans(text, shape.pattern, shape.group, lambda s: F.length(s) >= shape.min_length)
+        def is_long(secret: Column) -> Column:
+            return F.length(secret) >= shape.min_length
+
+        return _spans(text, shape.pattern, shape.group, is_long, whole_matches)
 
     def random_looking(chars: CharacterClass) -> Column:
         longest = chars.window + _BLOCK_WINDOWS - 1
@@ -229,8 +238,14 @@ def peak_entropy(candidate: Column, alphabet: str, window: int, enough: float =
     return let(symbols, slide)
 
 
-def _spans(text: Column, pattern: str, group: int, is_secret: Callable[[Column], Column]) -> Column:
-    """`start` and `end` of the group of each leftmost match, where that group is a secret.
+def _spans(
+    text: Column,
+    pattern: str,
+    group: int,
+    is_secret: Callable[[Column], Column],
+    whole: bool = False,
+) -> Column:
+    """`start` and `end` of the group, or the `whole`, of each leftmost match that holds a secret.
 
     Spark gives the matches and the stretches between them but not their places, so each end is
     the running total of their lengths.
@@ -248,7 +263,10 @@ def _spans(text: Column, pattern: str, group: int, is_secret: Callable[[Column],
             kept = F.filter(spans, lambda span: span["start"].isNotNull())
             return F.when(F.exists(lengths, lambda n: n.isNotNull()), kept).otherwise(F.array())
 
-        return let(F.transform(secrets, lambda s: F.when(is_secret(s), F.length(s))), accepted)
+        def length(secret: Column, spanned: Column) -> Column:
+            return F.when(is_secret(secret), F.length(spanned))
+
+        return let(F.zip_with(secrets, matches if whole else secrets, length), accepted)
 
     return let(F.regexp_extract_all(text, F.lit(pattern), group), locate)
 

@@ -32,9 +32,9 @@ def plain_peak(candidate, window):
     return max(entropies, default=None)
 
 
-def plain_spans(text, classes=CHARACTER_CLASSES):
+def plain_spans(text, classes=CHARACTER_CLASSES, whole=False):
     spans = [
-        (match.start(group), kind, match.end(group))
+        (match.start(0 if whole else group), kind, match.end(group))
         for kind, pattern, group, shortest in KNOWN
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -151,8 +151,17 @@ def test_sample_documents(spark, sample_dir):
 
     expected = []
     for doc in sample(sample_dir, "documents"):
-        base = plain_spans(doc["text"], classes=())
+        base = plain_spans(doc["text"], classes=(), whole=True)
         counts = [sum(span[1] == kind for span in base) for kind, *_ in KNOWN]
         digest = hashlib.sha256(listed(base).encode()).hexdigest()
-        expected.append((doc["doc_id"], *counts, digest, listed(plain_spans(doc["text"]))))
+        spans = listed(plain_spans(doc["text"], whole=True))
+        expected.append((doc["doc_id"], *counts, digest, spans))
     assert sorted(queries.secret_findings(spark, sample_dir).collect()) == sorted(expected)
+
+
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{HEX}" passwd=1234567 APIKEY:AKIAQ7ZP2LX9VB4K')]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    (found,) = queries.secret_findings(spark, str(tmp_path)).collect()
+    base = b"assign:2:43,hex:11:43,assign:60:83,access:67:83"
+    assert found[:5] == (1, 2, 1, 1, hashlib.sha256(base).hexdigest())
