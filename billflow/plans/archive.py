@@ -9,7 +9,7 @@ from billflow.functions.calendar import UNDATED, month_of
 from billflow.functions.csv_text import split_fields
 from billflow.functions.parsing import parse_time
 from billflow.plans.load import RejectedInput
-from billflow.sources.csv_output import open_copies, write_csv_files
+from billflow.sources.csv_output import open_copies, write_long_csv_files
 from billflow.sources.csv_statements import (
     IS_DATA,
     block_records,
@@ -26,7 +26,7 @@ def archive_export(spark: SparkSession, export_file: str, archive: str) -> DataF
 
     Each has the export's leading records and then the month's own, in their order. Records
     without a valid time, blank ones included, form the statement `undated`; none is dropped.
-    Many tasks read and mask the export, and nothing unmasked is written anywhere.
+    Many tasks read and mask the export and write each month. Nothing unmasked is written anywhere.
 
     The archive is a folder of copies, from which `rebuild_store` can load. Returns its index.
     Raises `RejectedInput` if the export is unreadable.
@@ -50,7 +50,7 @@ def archive_export(spark: SparkSession, export_file: str, archive: str) -> DataF
                 "file_name": F.expr("trade_month || '.csv'"),
             }
         )
-        return write_csv_files(statements, archive)
+        return write_long_csv_files(statements, archive)
 
 
 def archived_records(spark: SparkSession, archive: str) -> DataFrame:

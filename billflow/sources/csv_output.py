@@ -11,6 +11,7 @@ job then moves one folder per task, however many files there are.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from billflow.operators.joins import lookup_in_one_pass
 from billflow.schemas import BILL_FIELDS
 from billflow.sources.export_files import FILE_COLUMNS, FILE_DDL, Inbox, most_whole_bytes
 from billflow.sources.filesystem import Location, literal_path
+from billflow.sources.joined_files import join_parts
+from billflow.workspace import scratch_folder
 
 _WRITING = {
     # On a local disk, Hadoop would otherwise put a checksum file beside every copy.
@@ -29,6 +32,7 @@ _WRITING = {
 }
 
 _INDEX = "batch=index/file=index"
+_ONLY_PART = "part-00000.txt"
 
 
 def write_csv_blocks(blocks: DataFrame, folder: str) -> DataFrame:
@@ -48,11 +52,31 @@ def write_csv_files(records: DataFrame, folder: str) -> DataFrame:
 
     Absent rows become records of empty fields, so that every record keeps its number.
     """
-    padding = F.repeat(F.lit("," * (len(BILL_FIELDS) - 1) + "\n"), "absent_before")
-    text = F.concat(padding, F.expr(as_line("record", "row_no")))
-    rows_before = F.expr("coalesce(row_no - absent_before - 1, 0)")
-    pieces = records.withColumns({"text": text, "rows_before": rows_before})
-    return _publish(_gathered(_outputs(pieces)), folder)
+    return _publish(_gathered(_record_outputs(records)), folder)
+
+
+def write_long_csv_files(records: DataFrame, folder: str) -> DataFrame:
+    """`write_csv_files` for a few files of any length. The records are read more than once.
+
+    They are sorted into ranges, so that many tasks share the writing of each file. That takes a
+    local or mounted disk; elsewhere a file can have only one writer.
+    """
+    spark = records.sparkSession
+    parts, outputs = scratch_folder(spark), _record_outputs(records)
+    if not (Location(spark, folder).mounted and Location(spark, parts).mounted):
+        return write_csv_files(records, folder)
+
+    def fill(draft: str) -> None:
+        texts = outputs.where("text IS NOT NULL").orderBy("file_id", "rows_before")
+        writer = texts.select("file_id", "text").write.options(**_WRITING)
+        writer.partitionBy("file_id").mode("append").text(parts)
+        files = _index(spark, draft).where("path IS NOT NULL AND NOT is_empty").collect()
+        join_parts(
+            spark,
+            {f"{draft}/{f.path}/{_ONLY_PART}": f"{parts}/file_id={f.file_id}" for f in files},
+        )
+
+    return _publish(outputs.where("rows_before = 0 AND entry IS NOT NULL"), folder, fill)
 
 
 def open_copies(spark: SparkSession, folder: str) -> Inbox:
@@ -80,6 +104,13 @@ def open_copies(spark: SparkSession, folder: str) -> Inbox:
     return Inbox(whole.selectExpr("*", "false AS is_long").unionByName(long, True))
 
 
+def _record_outputs(records: DataFrame) -> DataFrame:
+    padding = F.repeat(F.lit("," * (len(BILL_FIELDS) - 1) + "\n"), "absent_before")
+    text = F.concat(padding, F.expr(as_line("record", "row_no")))
+    rows_before = F.expr("coalesce(row_no - absent_before - 1, 0)")
+    return _outputs(records.withColumns({"text": text, "rows_before": rows_before}))
+
+
 def _outputs(pieces: DataFrame) -> DataFrame:
     """A row for each piece's `text`, and for each file's first piece one with its index `entry`."""
     entry = """
@@ -97,7 +128,10 @@ def _gathered(outputs: DataFrame) -> DataFrame:
     return outputs.repartition(tasks, "file_id")
 
 
-def _publish(outputs: DataFrame, folder: str) -> DataFrame:
+def _publish(
+    outputs: DataFrame, folder: str, fill: Callable[[str], None] = lambda draft: None
+) -> DataFrame:
+    """Write the outputs to a draft, let `fill` add any copies that they lack, and rename it."""
     spark, seen = outputs.sparkSession, Observation()
     target = Location(spark, folder)
     if target.exists():
@@ -122,6 +156,7 @@ def _publish(outputs: DataFrame, folder: str) -> DataFrame:
             places = r"regexp_extract(path, r'(\d+)') AS batch", "file_id AS file"
             empty = _index(spark, draft).where("is_empty").selectExpr(*places, "string(NULL) line")
             _writer(empty).csv(draft, "append")
+        fill(draft)
         Location(spark, draft).rename(folder)
     finally:
         Location(spark, draft).remove()

@@ -30,6 +30,12 @@ class Location:
         """The absolute form with its scheme, as Spark's readers take it."""
         return self._fs.makeQualified(self._path).toString()
 
+    @property
+    def mounted(self) -> str | None:
+        """The path for the operating system, if this is on a local or mounted disk."""
+        match = re.fullmatch(r"file:(?://[^/]*)?(/.*)", self.absolute, re.DOTALL)
+        return match[1] if match else None
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

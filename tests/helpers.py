@@ -15,6 +15,7 @@ from xml.sax.saxutils import escape
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from billflow.functions.csv_text import split_fields
 from billflow.schemas import BILL_FIELDS, LEADING_RECORDS, RULES, Table
@@ -133,6 +134,18 @@ def copies_below(folder):
     return [part for part in Path(folder).rglob("part-*") if part.parent.name != "file=index"]
 
 
+def text_part_sizes(monkeypatch):
+    """A list that receives the length of every file that Spark's text writer makes."""
+    sizes, write = [], DataFrameWriter.text
+
+    def text(writer, path, **options):
+        write(writer, path, **options)
+        sizes.extend(part.stat().st_size for part in Path(path).rglob("part-*-*"))
+
+    monkeypatch.setattr(DataFrameWriter, "text", text)
+    return sizes
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -28,6 +28,7 @@ from tests.helpers import (
     record,
     rules_of,
     shuffled_bytes,
+    text_part_sizes,
     tuples,
 )
 
@@ -151,3 +152,17 @@ def test_an_export_without_data_gives_an_empty_archive_and_a_damaged_one_none(sp
     with pytest.raises(RejectedInput, match="open_quote"):
         archive_export(spark, str(tmp_path / "cut"), str(tmp_path / "none"))
     assert not (tmp_path / "none").exists()
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_many_tasks_write_one_month(spark, tmp_path, monkeypatch, as_if_large, is_mounted):
+    def statement(shown):
+        return csv_statement([record(shown(str(n)), raw_note="a\nb") for n in range(2000)])
+
+    if not is_mounted:
+        monkeypatch.setattr(Location, "mounted", None)
+    (tmp_path / "export").write_bytes(statement(str))
+    sizes, archive = text_part_sizes(monkeypatch), str(tmp_path / "archive 100%")
+    ((path,),) = tuples(archive_export(spark, str(tmp_path / "export"), archive), "path")
+    assert copy_at(archive, path) == statement(masked)
+    assert (max(sizes) < sum(sizes) / 4) == is_mounted
