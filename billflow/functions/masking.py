@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from billflow.schemas import WIDTHS
 
+_MASK_BYTES = WIDTHS["trans_hash"] // 2
+
+# Flags and texts take few values. Side by side, they are compressed as one repeated run.
+_FIRST_TYPES = {"binary": -3, "int": -2, "string": -1}
+
 
 def mask_identifier(identifier: str) -> str:
     """SQL for the first 32 hex digits of the SHA-256 of the untrimmed text; null if that is empty.
@@ -17,3 +25,27 @@ def mask_identifier(identifier: str) -> str:
 def transaction_key(masked: str) -> str:
     """SQL for the part of a masked number that the store keeps as `trans_hash`."""
     return f"substring({masked}, 1, {WIDTHS['trans_hash']})"
+
+
+def pack_hashes(rows: DataFrame) -> DataFrame:
+    """Turn the hex digits of `trans_hash`, which a shuffle cannot compress, into half the bytes.
+
+    Any other text is kept behind a padding that is longer than those, so nothing is lost. The
+    columns are also put in the order that compresses best.
+    """
+    if "trans_hash" not in rows.columns:
+        return rows
+    is_mask = rf"trans_hash RLIKE r'\A[0-9a-f]{{{2 * _MASK_BYTES}}}\z'"
+    padded = f"concat(X'{'00' * (_MASK_BYTES + 1)}', binary(trans_hash))"
+    packed = rows.withColumn("trans_hash", F.expr(f"IF({is_mask}, unhex(trans_hash), {padded})"))
+    types = dict(packed.dtypes)
+    return packed.select(*sorted(types, key=lambda name: _FIRST_TYPES.get(types[name], 0)))
+
+
+def unpack_hashes(rows: DataFrame) -> DataFrame:
+    """Undo `pack_hashes`, but for the order of the columns."""
+    if "trans_hash" not in rows.columns:
+        return rows
+    mask, other = "lower(hex(trans_hash))", f"string(substring(trans_hash, {_MASK_BYTES + 2}))"
+    unpacked = f"IF(length(trans_hash) = {_MASK_BYTES}, {mask}, {other})"
+    return rows.withColumn("trans_hash", F.expr(unpacked))

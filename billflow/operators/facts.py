@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billflow.functions.masking import pack_hashes, unpack_hashes
 from billflow.functions.money import IS_EXPENSE, IS_INCOME, total
 from billflow.operators.classify import match_rules
 from billflow.operators.dimensions import join_categories
-from billflow.operators.joins import lookup
+from billflow.operators.joins import lookup, lookup_packed
 from billflow.operators.ordering import number_rows
 from billflow.operators.records import INPUT_ORDER, too_long
 from billflow.workspace import materialize, spread
@@ -35,7 +36,8 @@ def assign_transaction_category(facts: DataFrame, transactions: DataFrame) -> Da
 def append_new_transactions(transactions: DataFrame, stored: DataFrame, after: int) -> DataFrame:
     """The transactions that `stored` lacks, with `trans_id` rising in input order from `after`."""
     unseen = transactions.join(stored.select("trans_hash"), "trans_hash", "anti")
-    return number_rows(unseen, INPUT_ORDER, "trans_id", after)
+    numbered = number_rows(pack_hashes(unseen), INPUT_ORDER, "trans_id", after)
+    return unpack_hashes(numbered).select(*dict.fromkeys([*unseen.columns, "trans_id"]))
 
 
 def merchant_activity(facts: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def reclassified_facts(
 def describe_facts(facts: DataFrame, merchants: DataFrame, categories: DataFrame) -> DataFrame:
     """The facts with their merchant's name and their label in place of ids."""
     names = merchants.selectExpr("peer_id", "original_name AS merchant_name")
-    return join_categories(lookup(facts, names, "peer_id"), categories, how="left").select(
+    return join_categories(lookup_packed(facts, names, "peer_id"), categories, how="left").select(
         "trans_hash",
         "trans_id",
         "trade_time",

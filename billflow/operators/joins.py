@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billflow.functions.masking import pack_hashes, unpack_hashes
 from billflow.session import KEYS_PER_FILTER
 from billflow.workspace import estimated_bytes, id_columns, materialize
 
@@ -18,6 +19,9 @@ SMALLEST_SKETCHED_SHARE = _COUNTERS_PER_SHARE / 1_000_000
 # A scan's filter lists at most this many keys. Parquet tries each on every row group.
 MOST_LISTED_KEYS = 2000
 
+# In a hash table, a partition takes many times the bytes that it has in Parquet files.
+_MOST_HASHED_PARTITION_BYTES = 4 * 2**20
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
@@ -28,6 +32,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
+def join_method(table: DataFrame) -> str:
+    """The cheapest join that the table's size allows. Only a merge has to sort the other side."""
+    if fits_broadcast(table):
+        return "broadcast"
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits = estimated_bytes(table) <= partitions * _MOST_HASHED_PARTITION_BYTES
+    return "shuffle_hash" if fits else "merge"
+
+
 def frequent_keys(rows: DataFrame, key: str, share: float) -> Column | None:
     """A test on `key` for the values that have about `share` of the rows or more, if any do.
 
@@ -41,13 +54,15 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> Column | None:
     return F.expr(f"xxhash64({key}) IN ({hashes})") if hashes else None
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", method: str = "merge"
+) -> DataFrame:
     """Join `rows` to a `table` that has at most a few rows per `key`.
 
     `how` is left, inner, semi or anti. A table that passes the size check is broadcast.
-    Otherwise both sides are shuffled, with the rows of each hot key dealt out over all
-    partitions and only those few table rows repeated. Finding the hot keys takes one more pass
-    over the key column, so `rows` should be a scan or a materialized table.
+    Otherwise both sides are shuffled and joined by `method`, with the rows of each hot key dealt
+    out over all partitions and only those few table rows repeated. Finding the hot keys takes one
+    more pass over the key column, so `rows` should be a scan or a materialized table.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
@@ -56,7 +71,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = frequent_keys(rows, key, max(1 / salts, SMALLEST_SKETCHED_SHARE))
     if is_hot is None:
-        return lookup_in_one_pass(rows, table, key, how)
+        return rows.join(table.hint(method), key, how)
 
     # A task that is run again must deal its rows out the same way, so nothing here is random.
     # The partition separates rows that are exact copies.
@@ -64,7 +79,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     salted = rows.withColumn("_salt", F.when(is_hot, dealt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint(method), [key, "_salt"], how).drop("_salt")
+
+
+def lookup_packed(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """`lookup` for many records or facts. They travel with packed hashes, unsorted if they can."""
+    if (method := join_method(table)) == "broadcast":
+        return lookup(rows, table, key, how)
+    joined = lookup(pack_hashes(rows), pack_hashes(table), key, how, method)
+    return unpack_hashes(joined).select(*rows.join(table, key, how).columns)
 
 
 def lookup_computed(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:

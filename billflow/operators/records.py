@@ -156,5 +156,7 @@ def collapse_transactions(
 
     `label_file_id` is the statement that gave that label.
     """
-    giver = F.expr(f"max(IF(main_cat IS NULL, NULL, {ARRIVAL})).file_id AS label_file_id")
-    return first_record(labelled, [*within, "trans_hash"], columns, last_label(), giver)
+    # Spark keeps one buffer for both uses of this aggregate.
+    last = f"max(IF(main_cat IS NULL, NULL, struct({', '.join(INPUT_ORDER)}, main_cat)))"
+    label = map(F.expr, (f"{last}.main_cat AS main_cat", f"{last}.file_id AS label_file_id"))
+    return first_record(labelled, [*within, "trans_hash"], columns, *label)

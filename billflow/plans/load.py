@@ -23,7 +23,7 @@ from billflow.operators.dimensions import (
     upsert_merchants,
 )
 from billflow.operators.facts import append_new_transactions
-from billflow.operators.joins import lookup, narrowed
+from billflow.operators.joins import fits_broadcast, join_method, lookup_packed, narrowed
 from billflow.operators.records import (
     INPUT_ORDER,
     IS_REJECTED,
@@ -47,6 +47,7 @@ from billflow.schemas import (
     UNDO_LOG,
     Table,
 )
+from billflow.sources.layout import materialize_in_buckets
 from billflow.sources.store import Change, Store
 from billflow.workspace import materialize, measure, run_together, scratch_scope, spread
 
@@ -121,11 +122,11 @@ def merge_records(
         lambda: _quarantine(change, rejected),
     )
     resolved = names.select("counterparty", "peer_id", "main_cat", "source")
-    labelled = lookup(valid, resolved, "counterparty")
+    labelled = lookup_packed(valid, resolved, "counterparty")
     (categories, moved_merchants), (known, unseen) = run_together(
         store.spark,
         lambda: _write_dimensions(change, names, merchants),
-        lambda: _split_transactions(labelled, store),
+        lambda: _split_transactions(labelled, store, fits_broadcast(valid)),
     )
 
     new_facts = with_origin(resolve_category(unseen, categories))
@@ -198,14 +199,16 @@ def _write_dimensions(
     return categories, moved
 
 
-def _split_transactions(labelled: DataFrame, store: Store) -> list[DataFrame]:
+def _split_transactions(labelled: DataFrame, store: Store, is_small: bool) -> list[DataFrame]:
     """The stored facts that the records give a label, and the unseen transactions with their ids.
 
     The table of keys tells which transactions are stored, and under which ids and months. Only
-    those are then looked up among the facts.
+    those are then looked up among the facts. Many transactions stay where grouping put them, both
+    to meet attached keys and to lose the stored ones.
     """
     notes = [field for field in NOTE_FIELDS if field in labelled.columns]
-    transactions = materialize(collapse_transactions(labelled, ["peer_id", *FACT_FIELDS, *notes]))
+    firsts = collapse_transactions(labelled, ["peer_id", *FACT_FIELDS, *notes])
+    transactions = materialize(firsts) if is_small else materialize_in_buckets(firsts, "trans_hash")
     labels = ("main_cat", "label_file_id")
     known, months = find_transactions(store, transactions.select("trans_hash", *labels))
 
@@ -215,7 +218,8 @@ def _split_transactions(labelled: DataFrame, store: Store) -> list[DataFrame]:
         return materialize(facts.select("trans_id", "trade_time", "category_id", *labels))
 
     def unseen() -> DataFrame:
-        return append_new_transactions(transactions, known, store.highest_ids().trans_id)
+        stored = known.hint(join_method(known))
+        return append_new_transactions(transactions, stored, store.highest_ids().trans_id)
 
     return run_together(store.spark, with_stored_category, unseen)
 

@@ -25,10 +25,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from billflow.functions.calendar import UNDATED, month_of
+from billflow.functions.masking import pack_hashes, unpack_hashes
 from billflow.functions.text import NAME_KEY, with_name_key
 from billflow.operators.joins import MOST_LISTED_KEYS, is_among
 from billflow.schemas import Table
-from billflow.sources.filesystem import literal_path
+from billflow.sources.filesystem import Location, literal_path
+from billflow.workspace import DENSE_FILES, scratch_folder
 
 # The one month of a table that is not kept by month.
 WHOLE = ""
@@ -127,7 +129,9 @@ def write_folder(
         places["_bucket"] = F.expr(_bucket_of(table.bucketed_by, buckets))
     if places:
         # Rebalancing gathers a small bucket or month into one file, and splits a large one.
-        rows = rows.withColumns(places).hint("rebalance", *places).drop("_bucket")
+        rows = rows.withColumns(places)
+        placed = unpack_hashes(pack_hashes(rows).hint("rebalance", *places))
+        rows = placed.select(*rows.columns).drop("_bucket")
 
     seen, counts = Observation(), _ROWS_BY_MONTH if table.by_month else f"map('{WHOLE}', count(*))"
     metrics = (f"{counts} AS rows", *(f"max({column}) AS {column}" for column in ids))
@@ -139,11 +143,25 @@ def write_folder(
         with _declared(rows.sparkSession, table, path, buckets, options, months) as name:
             writer.insertInto(name)
     else:
-        writer.parquet(path, partitionBy=list(places))
+        writer.options(**DENSE_FILES).parquet(path, partitionBy=list(places))
     highest = seen.get
     return Written({month: n for month, n in highest.pop("rows").items() if n}, highest)
 
 
+def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """`materialize` for rows just grouped by `key`, so that joins on it need not move them again.
+
+    There is a bucket for each partition of a shuffle, so every task writes buckets of its own.
+    """
+    spark, table = rows.sparkSession, Table("scratch", dict(rows.dtypes), bucketed_by=key)
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_BUCKETS)
+    folder = Location(spark, scratch_folder(spark)).absolute
+    with _declared(spark, table, folder, buckets, {}) as name:
+        rows.write.insertInto(name)
+    with _declared(spark, table, literal_path(folder), buckets, {}) as name:
+        return spark.table(name)
+
+
 def scan_folders(
     spark: SparkSession, table: Table, root: str, folders: Sequence[str], buckets: int | None
 ) -> DataFrame:
@@ -177,7 +195,7 @@ def _declared(
     spark: SparkSession, table: Table, path: str, buckets: int, options: dict, clause: str = ""
 ) -> Iterator[str]:
     name, key = f"billflow_{uuid.uuid4().hex}", table.bucketed_by
-    listed = ", ".join(f"'{option}' '{value}'" for option, value in options.items())
+    listed = ", ".join(f"'{option}' '{value}'" for option, value in (DENSE_FILES | options).items())
     location = re.sub(r"['\\]", r"\\\g<0>", path)
     spark.sql(
         f"""

@@ -157,6 +157,9 @@ class Store:
             stored_rows = _count(parts.folders, months).total()
             listed = listed_keys(wanted.select(key), parts.buckets, stored_rows)
             in_place = listed is None and size > broadcast_limit(self.spark)
+            if in_place and _ATTACHED not in parts.folders:
+                # If `wanted` lay in more buckets than the table, Spark would move the table.
+                wanted = wanted.repartition(parts.buckets, key)
             wanted = wanted.hint("shuffle_hash" if in_place else "broadcast")
 
         pieces = self._pieces(table, table, parts.folders, months, in_place, listed)

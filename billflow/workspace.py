@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 
 from billflow.sources.filesystem import Location
 
+# Options for Parquet. Masks make up much of a statement's bytes, and Snappy cannot shorten them.
+DENSE_FILES = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary#trans_hash": False,
+}
+
 _scope: contextvars.ContextVar[list[Location] | None] = contextvars.ContextVar(
     "scratch_scope", default=None
 )
@@ -69,7 +76,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder, mode="append")
+    options = {} if _scope.get() is None else DENSE_FILES
+    rows.write.options(**options).parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -82,7 +90,7 @@ def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, An
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that long jobs do not pile them up."""
+    """Keep a long job's scratch small: the block's tables are dense, and removed when it ends."""
     made: list[Location] = []
     token = _scope.set(made)
     try:

@@ -12,7 +12,9 @@ from billflow.operators.classify import Classifier
 from billflow.operators.reports import expense_by_category
 from billflow.plans.load import LoadOptions, ingest_bills
 from billflow.schemas import BILL_ROWS, CATEGORIES, CHANGE_LOG, FACT_KEYS, FACTS, MERCHANTS
+from billflow.session import settings
 from billflow.sources.filesystem import Location
+from billflow.sources.layout import materialize_in_buckets
 from billflow.sources.store import Star, Store, write_star
 from billflow.workspace import materialize
 from tests.helpers import bill_rows, frame, physical_plan, plan_nodes, record, rules_of, tuples
@@ -90,6 +92,14 @@ def test_a_large_load_goes_to_the_keys_and_not_they_to_it(spark, store, as_if_la
     assert rows_read(found, store.location) and not is_shuffled(found, store.location)
 
 
+def test_a_load_in_more_buckets_than_the_keys_goes_to_them_too(spark, store, as_if_large):
+    with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        wanted = hashes(spark, STORED - 1000, STORED + 99_000).distinct()
+        found = store.find(FACT_KEYS, materialize_in_buckets(wanted, "trans_hash"))
+        assert len(found.collect()) == 1000
+    assert rows_read(found, store.location) and not is_shuffled(found, store.location)
+
+
 def test_a_hundredth_is_updated_without_rewriting_or_shuffling_facts(store, as_if_large):
     before, change = data_files(store.location, FACTS), store.begin()
     moved = store.read(FACTS).where("trans_id % 100 = 7")
