@@ -113,7 +113,9 @@ def merge_records(
     if options.strict and (count := rejected.count()):
         raise RejectedInput(f"{count} records cannot be loaded")
     if options.carry_direction:
-        records = materialize(carry_direction(drop_blank_rows(records).distinct()))
+        records = _with_carried_directions(records)
+        if options.keep_history:
+            records = materialize(records.distinct())
     valid = records.where(IS_VALID)
 
     (names, merchants), _ = run_together(
@@ -160,6 +162,18 @@ def with_origin(new_facts: DataFrame) -> DataFrame:
     return new_facts.withColumnsRenamed({"file_id": "first_file_id", "row_no": "first_row_no"})
 
 
+def _with_carried_directions(records: DataFrame) -> DataFrame:
+    """The records that are not blank, with directions carried to those that have none.
+
+    Only those are moved whole. The others lend just their place and their direction.
+    """
+    placed = drop_blank_rows(records).where("row_no IS NOT NULL")
+    stated, neutral = placed.where("direction IS NOT NULL"), placed.where("direction IS NULL")
+    lent = stated.select("file_id", "row_no", "direction").distinct()
+    filled = carry_direction(neutral.distinct().unionByName(lent, allowMissingColumns=True))
+    return stated.unionByName(materialize(filled.where("verdict IS NOT NULL").drop("carried")))
+
+
 def _quarantine(change: Change, rejected: DataFrame) -> None:
     """Write those of the rejected records that the quarantine does not list yet."""
     if QUARANTINE.name in change.store.parts:

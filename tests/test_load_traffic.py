@@ -43,3 +43,19 @@ def test_a_load_groups_by_transaction_once(spark, tmp_path, as_if_large):
     assert_same_rows(facts, [(1, masked("1")), (2, masked("2"))])
     assert 0 < shuffled.count(MARK.encode()) <= MOVES
     assert shuffled.count(masked("1").encode()) <= 2
+
+
+def test_carrying_directions_moves_only_the_records_without_one(spark, tmp_path, as_if_large):
+    records = [
+        record("1", direction_raw="/"),
+        record("2", status=MARK),
+        record("3", direction_raw="/"),
+        record("4", direction_raw="收入", amount="none"),
+        record("5", time=""),
+        record("6", direction_raw="/"),
+    ]
+    store, shuffled = load(spark, tmp_path, bill_rows(1, records), carry_direction=True)
+    expected = zip(map(masked, "1236"), [None, 1, 1, 0])
+    assert_same_rows(store.read(FACTS).select("trans_hash", "direction"), expected)
+    assert 0 < shuffled.count(MARK.encode()) <= MOVES
+    assert shuffled.count(masked("2").encode()) <= 2
