@@ -125,6 +125,11 @@ def merge_records(
     )
     resolved = names.select("counterparty", "peer_id", "main_cat", "source")
     labelled = lookup_packed(valid, resolved, "counterparty")
+    load_no = F.lit(store.version + 1)
+    if options.keep_history:
+        # The load goes on from the written history, so that records meet their names only once.
+        kept = change.append_now(LOADED_RECORDS, labelled.withColumn("load_no", load_no))
+        labelled = kept.select(*(name for name in labelled.columns if name in kept.columns))
     (categories, moved_merchants), (known, unseen) = run_together(
         store.spark,
         lambda: _write_dimensions(change, names, merchants),
@@ -145,8 +150,7 @@ def merge_records(
             _undo_entries(MERCHANTS, merchants.where("is_new"), existed=False),
             _undo_entries(CATEGORIES, categories.where("is_new"), existed=False),
         ]
-        for table, rows in [(LOADED_RECORDS, labelled), (UNDO_LOG, reduce(DataFrame.union, undo))]:
-            change.append(table, rows.withColumn("load_no", F.lit(store.version + 1)))
+        change.append(UNDO_LOG, reduce(DataFrame.union, undo).withColumn("load_no", load_no))
     return new_facts
 
 

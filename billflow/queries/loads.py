@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billflow.functions.masking import pack_hashes, unpack_hashes
 from billflow.operators import dimensions, facts
 from billflow.operators.classify import classify_merchants
 from billflow.operators.joins import lookup
@@ -78,10 +79,11 @@ def refresh_rules_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, *locations, inputs.proposals, inputs.pins, inputs.classifier, _WITH_HISTORY
     )
     source = f"coalesce(max_by(source, IF(main_cat IS NULL, NULL, {ARRIVAL})), 'none') AS source"
-    sources = store.read(LOADED_RECORDS).groupBy("trans_hash").agg(F.expr(source))
+    sources = pack_hashes(store.read(LOADED_RECORDS)).groupBy("trans_hash").agg(F.expr(source))
     before = dimensions.join_categories(inputs.facts, inputs.categories, "old_main_cat", "left")
     after = dimensions.join_categories(store.read(FACTS), store.read(CATEGORIES), how="left")
-    return (
+    before, after = pack_hashes(before), pack_hashes(after)
+    return unpack_hashes(
         sources.join(after.select("trans_hash", "main_cat"), "trans_hash")
         .join(before.select("trans_hash", "trans_id", "old_main_cat"), "trans_hash", "left")
         .selectExpr("trans_hash", "isnull(trans_id) is_new", "old_main_cat", "main_cat", "source")

@@ -287,6 +287,13 @@ class Change:
             self._pending.append(lambda: self._add_spending(rows, 1))
             self._extend_trail(rows)
 
+    def append_now(self, table: Table, rows: DataFrame) -> DataFrame:
+        """`append` to a table without buckets, writing at once. Returns the rows as written."""
+        written: Folders = {}
+        self._writing(table, table, written, rows)()
+        self._parts(table).folders.update(written)
+        return self._staged._scan(table, table, written)
+
     def update(self, table: Table, column: str, rows: DataFrame) -> None:
         """Set `column` from `rows`, which hold it and the table's key, each key at most once.
 
@@ -378,6 +385,11 @@ class Change:
         return [(table, self._parts(table).folders), *self._staged._logs(table, None)]
 
     def _queue(self, table: Table, kind: Table, folders: Folders, rows: DataFrame) -> None:
+        self._pending.append(self._writing(table, kind, folders, rows))
+
+    def _writing(
+        self, table: Table, kind: Table, folders: Folders, rows: DataFrame
+    ) -> Callable[[], None]:
         parts, name = self._parts(table), f"write={uuid.uuid4().hex}"
         path = f"{self.store._root}/{kind.name}/{name}"
 
@@ -387,7 +399,7 @@ class Change:
             if written.rows:
                 folders[name] = written.rows
 
-        self._pending.append(write)
+        return write
 
     def _move(
         self,

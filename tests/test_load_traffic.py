@@ -3,7 +3,7 @@
 from billflow.functions.masking import pack_hashes, unpack_hashes
 from billflow.operators.classify import Classifier
 from billflow.plans.load import LoadOptions, ingest_bills
-from billflow.schemas import BILL_ROWS, FACTS
+from billflow.schemas import BILL_ROWS, FACTS, LOADED_RECORDS
 from billflow.sources.store import Store
 from tests.awkward_tables import masked
 from tests.helpers import (
@@ -59,3 +59,12 @@ def test_carrying_directions_moves_only_the_records_without_one(spark, tmp_path,
     assert_same_rows(store.read(FACTS).select("trans_hash", "direction"), expected)
     assert 0 < shuffled.count(MARK.encode()) <= MOVES
     assert shuffled.count(masked("2").encode()) <= 2
+
+
+def test_keeping_the_history_moves_no_record_again(spark, tmp_path, as_if_large):
+    rows = bill_rows(1, [record("1", status=MARK), record("2", "新店")])
+    _, without = load(spark, tmp_path / "without", rows)
+    store, shuffled = load(spark, tmp_path / "with", rows, keep_history=True)
+    history = store.read(LOADED_RECORDS).select("trans_hash", "main_cat", "source", "load_no")
+    assert_same_rows(history, [(masked("1"), "餐饮", "rule", 1), (masked("2"), None, "none", 1)])
+    assert 0 < shuffled.count(MARK.encode()) == without.count(MARK.encode())
