@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from billflow.functions.prompts import label_prompt
 from billflow.functions.replies import sanitize_label, stated_label
 from billflow.operators.inference import Connect, ask
-from billflow.operators.joins import lookup
+from billflow.operators.joins import fits_broadcast, lookup
 from billflow.operators.substrings import find_keywords
 from billflow.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 from billflow.workspace import materialize
@@ -32,11 +32,19 @@ class Classifier:
 
 
 def recorded_model(replies: DataFrame) -> Model:
-    """A model that answers each name with its latest recorded reply."""
-    latest = replies.groupBy(F.expr("merchant_name AS counterparty")).agg(
-        F.expr("max_by(reply, call_id) AS reply")
-    )
-    return lambda names: names.join(latest, "counterparty", "left")
+    """A model that answers each name with its latest recorded reply.
+
+    If the names are few, only their own replies are sorted and shuffled.
+    """
+
+    def answer(names: DataFrame) -> DataFrame:
+        recorded = replies.withColumnRenamed("merchant_name", "counterparty")
+        if fits_broadcast(names):
+            recorded = lookup(recorded, names.select("counterparty"), "counterparty", "semi")
+        latest = recorded.groupBy("counterparty").agg(F.expr("max_by(reply, call_id) AS reply"))
+        return names.join(latest, "counterparty", "left")
+
+    return answer
 
 
 def live_model(connect: Connect, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> Model:

@@ -1,9 +1,9 @@
 """How often the jobs on a store shuffle a record. All records are made up for the tests."""
 
 from billflow.functions.masking import pack_hashes, unpack_hashes
-from billflow.operators.classify import Classifier
+from billflow.operators.classify import Classifier, recorded_model
 from billflow.plans.load import LoadOptions, ingest_bills
-from billflow.schemas import BILL_ROWS, FACTS, LOADED_RECORDS
+from billflow.schemas import BILL_ROWS, FACTS, LOADED_RECORDS, MODEL_REPLIES
 from billflow.sources.store import Store
 from tests.awkward_tables import masked
 from tests.helpers import (
@@ -68,3 +68,13 @@ def test_keeping_the_history_moves_no_record_again(spark, tmp_path, as_if_large)
     history = store.read(LOADED_RECORDS).select("trans_hash", "main_cat", "source", "load_no")
     assert_same_rows(history, [(masked("1"), "餐饮", "rule", 1), (masked("2"), None, "none", 1)])
     assert 0 < shuffled.count(MARK.encode()) == without.count(MARK.encode())
+
+
+def test_a_few_names_do_not_shuffle_the_replies_about_others(spark):
+    replies = [(1, "a", "earlier"), (2, "a", "latest"), (3, "b", MARK), (4, None, MARK)]
+    model = recorded_model(frame(spark, MODEL_REPLIES, replies))
+    with shuffled_bytes(spark) as shuffled:
+        answered = model(frame(spark, "counterparty STRING", zip(["a", "c", None])))
+        assert_same_rows(answered, [("a", "latest"), ("c", None), (None, None)])
+    content = b"".join(shuffled)
+    assert b"latest" in content and MARK.encode() not in content
