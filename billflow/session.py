@@ -32,6 +32,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("billflow").config(map=merged).getOrCreate()
 
 
+def copy_session(spark: SparkSession, changed: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other runtime settings, which hold for the scans that it opens."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in changed.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change a session's runtime settings for the length of a block."""

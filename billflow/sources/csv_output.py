@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from billflow.functions.csv_text import as_line
 from billflow.operators.joins import lookup_in_one_pass
 from billflow.schemas import BILL_FIELDS
+from billflow.session import copy_session
 from billflow.sources.export_files import FILE_COLUMNS, FILE_DDL, Inbox, most_whole_bytes
 from billflow.sources.filesystem import Location, literal_path
 from billflow.sources.joined_files import join_parts
@@ -85,7 +86,8 @@ def open_copies(spark: SparkSession, folder: str) -> Inbox:
         raise FileNotFoundError(f"there are no copies of statements at {folder}")
     as_csv = F.expr("IF(endswith(file_name, '.csv'), file_name, file_name || '.csv')")
     index = _index(spark, folder).withColumn("file_name", as_csv)
-    parts = spark.read.load(f"{literal_path(folder)}/*/*", "binaryFile", recursiveFileLookup=True)
+    reader = _for_small_files(spark).read
+    parts = reader.load(f"{literal_path(folder)}/*/*", "binaryFile", recursiveFileLookup=True)
     # Filters on `_metadata` take effect before a file is opened.
     written = parts.selectExpr(
         "try_cast(substr(split_part(_metadata.file_path, '/', -2), 6) AS BIGINT) AS file_id",
@@ -104,6 +106,16 @@ def open_copies(spark: SparkSession, folder: str) -> Inbox:
     return Inbox(whole.selectExpr("*", "false AS is_long").unionByName(long, True))
 
 
+def _for_small_files(spark: SparkSession) -> SparkSession:
+    """By default Spark starts a task to list each folder, and takes every file for 4 MB or more."""
+    listers = str(4 * spark.sparkContext.defaultParallelism)
+    changed = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listers,
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    return copy_session(spark, changed)
+
+
 def _record_outputs(records: DataFrame) -> DataFrame:
     padding = F.repeat(F.lit("," * (len(BILL_FIELDS) - 1) + "\n"), "absent_before")
     text = F.concat(padding, F.expr(as_line("record", "row_no")))

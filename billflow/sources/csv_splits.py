@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from billflow.functions.csv_text import ends_inside_quotes
 from billflow.functions.sealing import new_key, seal, unseal
+from billflow.session import copy_session
 from billflow.sources.drop_folders import read_lines
 from billflow.sources.export_files import FILE_COLUMNS
 from billflow.sources.filesystem import literal_path
@@ -123,10 +124,9 @@ def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _with_steady_splits(spark: SparkSession) -> SparkSession:
     """A copy of the session whose scans split files alike, even as executors come and go."""
-    steady = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     fewest = "spark.sql.files.minPartitionNum"
-    steady.conf.set(fewest, spark.conf.get(fewest, None) or spark.sparkContext.defaultParallelism)
-    return steady
+    splits = spark.conf.get(fewest, None) or str(spark.sparkContext.defaultParallelism)
+    return copy_session(spark, {fewest: splits})
 
 
 def _plain(path: str) -> str:
