@@ -6,13 +6,17 @@ and its `path` or `problem`.
 
 A batch is the work of one task, which commits all its copies with a single rename. Finishing the
 job then moves one folder per task, however many files there are.
+
+On a local or mounted disk, Hadoop may start a process for every folder and file that it makes.
+There, tasks save short copies themselves, in a draft that becomes the folder once all is written.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +26,7 @@ from billflow.schemas import BILL_FIELDS
 from billflow.session import copy_session
 from billflow.sources.export_files import FILE_COLUMNS, FILE_DDL, Inbox, most_whole_bytes
 from billflow.sources.filesystem import Location, literal_path
-from billflow.sources.joined_files import join_parts
+from billflow.sources.joined_files import join_parts, open_at
 from billflow.workspace import scratch_folder
 
 _WRITING = {
@@ -45,7 +49,8 @@ def write_csv_blocks(blocks: DataFrame, folder: str) -> DataFrame:
     text = F.expr(rf"IF(size(records) > 0, array_join({lines}, '\n'), NULL)")
     pieces = blocks.withColumn("text", text)
     whole, scattered = (_outputs(pieces.where(test)) for test in ("is_whole", "NOT is_whole"))
-    return _publish(whole.union(_gathered(scattered)), folder)
+    gathered = _gathered(scattered).selectExpr("*", "false AS is_whole")
+    return _publish(whole.selectExpr("*", "true AS is_whole").union(gathered), folder)
 
 
 def write_csv_files(records: DataFrame, folder: str) -> DataFrame:
@@ -140,6 +145,25 @@ def _gathered(outputs: DataFrame) -> DataFrame:
     return outputs.repartition(tasks, "file_id")
 
 
+def _left_to_write(outputs: DataFrame, draft: str | None) -> DataFrame:
+    """The outputs with their `task`, but for whole texts that it saves in a mounted `draft`."""
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = zip(batch["task"].to_pylist(), batch["file_id"].to_pylist())
+            for (task, file_id), text in zip(places, batch["text"]):
+                if text.is_valid:
+                    with open_at(f"{draft}/batch={task}/file={file_id}/{_ONLY_PART}") as copy:
+                        copy.writelines([text.as_buffer(), b"\n"])
+            yield batch.filter(batch["text"].is_null())
+
+    task = F.spark_partition_id().alias("task")
+    if not draft or "is_whole" not in outputs.columns:
+        return outputs.select("*", task)
+    whole, rest = (outputs.where(test).select("*", task) for test in ("is_whole", "NOT is_whole"))
+    return whole.mapInArrow(save, whole.schema.toNullable()).union(rest)
+
+
 def _publish(
     outputs: DataFrame, folder: str, fill: Callable[[str], None] = lambda draft: None
 ) -> DataFrame:
@@ -151,8 +175,8 @@ def _publish(
     draft = f"{target.absolute}.draft-{uuid.uuid4().hex}"
     path = F.expr("IF(entry.problem IS NULL, 'batch=' || task || '/file=' || file_id, NULL)")
     lines = (
-        outputs.observe(seen, F.count_if("entry.is_empty").alias("empty"))
-        .withColumn("task", F.spark_partition_id())
+        _left_to_write(outputs, Location(spark, draft).mounted)
+        .observe(seen, F.count_if("entry.is_empty").alias("empty"))
         .select(
             F.expr("IF(entry IS NULL, string(task), 'index') AS batch"),
             F.expr("IF(entry IS NULL, string(file_id), 'index') AS file"),

@@ -1,10 +1,13 @@
 """What each of many small copies costs. The statements are made up for the tests."""
 
+import pytest
+
 from billflow.plans.exports import mask_exports
 from billflow.session import settings
 from billflow.sources.csv_output import open_copies
+from billflow.sources.filesystem import Location
 from tests.awkward_tables import masked
-from tests.helpers import csv_statement, drop_files, record, tuples
+from tests.helpers import copy_at, csv_statement, drop_files, record, text_part_sizes, tuples
 
 
 def statements(shown):
@@ -18,3 +21,14 @@ def test_a_task_reads_many_small_copies(spark, tmp_path):
         files = open_copies(spark, copies).read_all()
         assert dict(tuples(files, "file_name", "content")) == statements(masked)
         assert len(set(tuples(files.selectExpr("spark_partition_id()")))) <= 5
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_short_copies_are_saved_directly_where_possible(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(Location, "mounted", None)
+    copies, by_hadoop = str(tmp_path / "copies"), text_part_sizes(monkeypatch)
+    index = mask_exports(spark, drop_files(tmp_path / "inbox", statements(str)), copies)
+    saved = {name: copy_at(copies, path) for name, path in tuples(index, "file_name", "path")}
+    assert saved == statements(masked)
+    assert (len(by_hadoop) < len(saved) / 2) == is_mounted
