@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billflow.functions.masking import pack_hashes, unpack_hashes
 from billflow.operators.dimensions import join_categories
 from billflow.operators.joins import lookup
 from billflow.operators.ordering import number_rows, with_previous
@@ -89,13 +90,13 @@ def label_periods(trail: DataFrame, categories: DataFrame) -> DataFrame:
     """
     in_order = "OVER (PARTITION BY trans_id ORDER BY commit_no, is_removed DESC)"
     # A fact that a commit removes and supplies anew has not been away.
-    states = join_categories(trail, categories, how="left").selectExpr(
+    states = join_categories(pack_hashes(trail), categories, how="left").selectExpr(
         *("trans_id", "commit_no", "is_removed", "main_cat", "fix_id", "label_file_id"),
         f"max(trans_hash) {in_order} AS trans_hash",
         f"lead(commit_no) {in_order} <=> commit_no AS is_superseded",
     )
     state = "struct(is_removed, main_cat)"
-    return (
+    return unpack_hashes(
         states.where("NOT is_superseded")
         .withColumn("is_change", F.expr(f"NOT {state} <=> lag({state}) {in_order}"))
         .where("is_change")

@@ -2,8 +2,16 @@
 
 from billflow.functions.masking import pack_hashes, unpack_hashes
 from billflow.operators.classify import Classifier, recorded_model
+from billflow.operators.versions import label_periods
 from billflow.plans.load import LoadOptions, ingest_bills
-from billflow.schemas import BILL_ROWS, FACTS, LOADED_RECORDS, MODEL_REPLIES
+from billflow.schemas import (
+    BILL_ROWS,
+    CATEGORIES,
+    CATEGORY_TRAIL,
+    FACTS,
+    LOADED_RECORDS,
+    MODEL_REPLIES,
+)
 from billflow.sources.store import Store
 from tests.awkward_tables import masked
 from tests.helpers import (
@@ -78,3 +86,13 @@ def test_a_few_names_do_not_shuffle_the_replies_about_others(spark):
         assert_same_rows(answered, [("a", "latest"), ("c", None), (None, None)])
     content = b"".join(shuffled)
     assert b"latest" in content and MARK.encode() not in content
+
+
+def test_the_trail_is_shuffled_with_packed_hashes(spark):
+    trail = frame(spark, CATEGORY_TRAIL, [(7, masked("1"), None, 1, 1), (7, None, None, 3, 2)])
+    with shuffled_bytes(spark) as shuffled:
+        periods = label_periods(trail, frame(spark, CATEGORIES, [(1, "餐饮"), (2, "交通")]))
+        expected = [(masked("1"), 1, 3, "餐饮"), (masked("1"), 3, None, "交通")]
+        assert_same_rows(periods.drop("fix_id", "file_id"), expected)
+    content = b"".join(shuffled)
+    assert bytes.fromhex(masked("1")) in content and masked("1").encode() not in content
