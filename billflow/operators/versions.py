@@ -73,9 +73,9 @@ def fact_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """
     shown = ("amount", "merchant_name", "main_cat", "first_file_id")
     former = ("old.amount AS old_amount", "old.main_cat AS old_main_cat")
-    return (
-        before.select("trans_hash", F.struct(*shown).alias("old"))
-        .join(after, "trans_hash", "left")
+    return unpack_hashes(
+        pack_hashes(before.select("trans_hash", F.struct(*shown).alias("old")))
+        .join(pack_hashes(after), "trans_hash", "left")
         .selectExpr("trans_hash", change, *former, *shown)
         .where("change IS NOT NULL")
     )

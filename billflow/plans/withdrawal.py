@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billflow.functions.masking import pack_hashes, unpack_hashes
 from billflow.functions.text import NAME_KEY, with_name_key
 from billflow.operators.dimensions import resolve_category, resolve_merchant
-from billflow.operators.joins import lookup
+from billflow.operators.joins import broadcast_limit, lookup
 from billflow.operators.records import INPUT_ORDER, NOTE_FIELDS
 from billflow.plans.load import FACT_FIELDS, find_transactions
 from billflow.schemas import (
@@ -29,6 +30,7 @@ from billflow.workspace import materialize, run_together, scratch_scope
 
 _LOAD_ORDER = ", ".join(["load_no", *INPUT_ORDER])
 _SUPPLIED = ("counterparty", *FACT_FIELDS, *NOTE_FIELDS)
+_USUAL_KEY_BYTES = 16
 
 # A row keeps its category, even one set by hand, unless its last label is withdrawn.
 _RESTORED_CATEGORY = """
@@ -85,20 +87,26 @@ def _affected(store: Store, history: DataFrame, key: str, values: Sequence[str])
     """For each `key` of a withdrawn record: its first record, the `opener`, and what remains.
 
     `heir` is the first remaining record, and `label_id` the category of the last remaining label.
+    Few keys pick their records out first. For many, that would shuffle the history once more.
     """
-    touched = materialize(history.where("withdrawn").select(key).distinct())
+    withdrawn = history.where("withdrawn")
+    if withdrawn.count() * _USUAL_KEY_BYTES <= broadcast_limit(store.spark):
+        history = lookup(history, materialize(withdrawn.select(key).distinct()), key, "semi")
     labelled_order = f"IF(main_cat IS NULL, NULL, struct({_LOAD_ORDER}))"
     summary = (
-        lookup(history, touched, key, "semi")
+        pack_hashes(history)
         .groupBy(key)
         .agg(
+            F.expr("bool_or(withdrawn) AS is_touched"),
             F.expr(f"min(struct({_LOAD_ORDER}, withdrawn)) AS opener"),
             F.expr(f"min(IF(withdrawn, NULL, struct({_LOAD_ORDER}, {', '.join(values)}))) AS heir"),
             F.expr(f"coalesce(max_by(withdrawn, {labelled_order}), false) AS label_withdrawn"),
             F.expr(f"max_by(main_cat, IF(withdrawn, NULL, {labelled_order})) AS main_cat"),
         )
+        .where("is_touched")
+        .drop("is_touched")
     )
-    resolved = resolve_category(summary, store.read(CATEGORIES))
+    resolved = resolve_category(unpack_hashes(summary), store.read(CATEGORIES))
     return materialize(resolved.withColumnRenamed("category_id", "label_id"))
 
 

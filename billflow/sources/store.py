@@ -19,7 +19,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billflow.functions.money import IS_EXPENSE, MONEY
-from billflow.operators.joins import broadcast_limit, lookup, narrowed
+from billflow.operators.joins import broadcast_limit, lookup_packed, narrowed
 from billflow.schemas import CATEGORIES, CATEGORY_TRAIL, FACT_KEYS, FACTS, MERCHANTS, Table
 from billflow.sources.editions import edition_path, latest_edition, publish_text
 from billflow.sources.filesystem import Location
@@ -429,9 +429,10 @@ class Change:
 
         if folders:
             stored = narrowed(reduce(DataFrame.union, map(located, folders)), keys)
-            hits = lookup(stored, keys, key, "semi").groupBy("name").agg(F.collect_set("month"))
-            if places := dict(hits.collect()):
-                self._move(table, kind, folders, places, lambda old: lookup(old, keys, key, "anti"))
+            hits = lookup_packed(stored, keys, key, "semi")
+            if places := dict(hits.groupBy("name").agg(F.collect_set("month")).collect()):
+                others = partial(lookup_packed, table=keys, key=key, how="anti")
+                self._move(table, kind, folders, places, others)
 
     def _add_spending(self, facts: DataFrame, sign: int) -> list[str]:
         """Add facts to the monthly totals or take them out, and return their months."""

@@ -4,6 +4,7 @@ from billflow.functions.masking import pack_hashes, unpack_hashes
 from billflow.operators.classify import Classifier, recorded_model
 from billflow.operators.versions import label_periods
 from billflow.plans.load import LoadOptions, ingest_bills
+from billflow.plans.withdrawal import withdraw_statements
 from billflow.schemas import (
     BILL_ROWS,
     CATEGORIES,
@@ -96,3 +97,14 @@ def test_the_trail_is_shuffled_with_packed_hashes(spark):
         assert_same_rows(periods.drop("fix_id", "file_id"), expected)
     content = b"".join(shuffled)
     assert bytes.fromhex(masked("1")) in content and masked("1").encode() not in content
+
+
+def test_a_withdrawal_moves_the_other_records_with_packed_hashes(spark, tmp_path, as_if_large):
+    rows = bill_rows(1, [record("1"), record("2")]) + bill_rows(2, [record("2"), record("3")])
+    store, _ = load(spark, tmp_path, rows, keep_history=True)
+    with shuffled_bytes(spark) as shuffled:
+        store = withdraw_statements(spark, store.location, frame(spark, "file_id BIGINT", [(1,)]))
+    facts = store.read(FACTS).select("trans_id", "trans_hash", "first_file_id")
+    assert_same_rows(facts, [(2, masked("2"), 2), (3, masked("3"), 2)])
+    content = b"".join(shuffled)
+    assert bytes.fromhex(masked("3")) in content and masked("3").encode() not in content
