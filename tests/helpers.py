@@ -23,6 +23,7 @@ from billflow.schemas import BILL_FIELDS, LEADING_RECORDS, RULES, Table
 ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "INT": pa.int32(),
+    "BOOLEAN": pa.bool_(),
     "STRING": pa.string(),
     "BINARY": pa.binary(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
@@ -140,7 +141,8 @@ def text_part_sizes(monkeypatch):
 
     def text(writer, path, **options):
         write(writer, path, **options)
-        sizes.extend(part.stat().st_size for part in Path(path).rglob("part-*-*"))
+        parts = Path(path.removeprefix("file:")).rglob("part-*-*")
+        sizes.extend(part.stat().st_size for part in parts)
 
     monkeypatch.setattr(DataFrameWriter, "text", text)
     return sizes
