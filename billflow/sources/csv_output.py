@@ -188,10 +188,7 @@ def _publish(
         _writer(lines.sortWithinPartitions("batch", "file", "rows_before")).text(draft)
         Location(spark, f"{draft}/{_INDEX}").make_folder()
         if seen.get["empty"]:
-            # Only the CSV writer can make an empty file, as it leaves out a row that is all null.
-            places = r"regexp_extract(path, r'(\d+)') AS batch", "file_id AS file"
-            empty = _index(spark, draft).where("is_empty").selectExpr(*places, "string(NULL) line")
-            _writer(empty).csv(draft, "append")
+            _write_empty(_index(spark, draft).where("is_empty"), draft)
         fill(draft)
         Location(spark, draft).rename(folder)
     finally:
@@ -199,6 +196,25 @@ def _publish(
     return _index(spark, folder)
 
 
+def _write_empty(files: DataFrame, draft: str) -> None:
+    """Make an empty copy for each of some `files` in the index of a draft."""
+    root = Location(files.sparkSession, draft).mounted
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                open_at(f"{root}/{path}/{_ONLY_PART}").close()
+            yield batch
+
+    if root:
+        saved = files.select("path").mapInArrow(save, "path STRING")
+        saved.write.format("noop").mode("append").save()
+    else:
+        # Only the CSV writer can make an empty file, as it leaves out a row that is all null.
+        places = r"regexp_extract(path, r'(\d+)') AS batch", "file_id AS file"
+        _writer(files.selectExpr(*places, "string(NULL) line")).csv(draft, "append")
+
+
 def _writer(lines: DataFrame) -> DataFrameWriter:
     writer = lines.select("batch", "file", "line").write.options(**_WRITING)
     return writer.partitionBy("batch", "file")

@@ -41,6 +41,9 @@ _MOST_BUCKETS = 2**16
 _MOST_SCANS = 16
 _ROWS_PER_LISTED_KEY = 100
 
+# Without Bloom filters every key may cost a page, which by Parquet's default has this many rows.
+_ROWS_PER_PAGE = 20_000
+
 # With 64 bits per key, a row group's filter passes one absent key in a million.
 _KEYED_FILES = {
     "parquet.block.row.count.limit": 4096,
@@ -70,7 +73,9 @@ class ListedKeys(NamedTuple):
     values: Sequence[Sequence[str | int]]
 
     def among(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the values."""
+        """The rows that may have one of the values: all, if those are too many to try on each."""
+        if sum(map(len, self.values)) > MOST_LISTED_KEYS:
+            return rows
         return rows.where(is_among(self.key, itertools.chain(*self.values)))
 
     def in_buckets(self, scan: DataFrame) -> DataFrame:
@@ -175,10 +180,13 @@ def scan_folders(
         return spark.table(name)
 
 
-def listed_keys(keys: DataFrame, buckets: int, stored_rows: int) -> ListedKeys | None:
+def listed_keys(
+    keys: DataFrame, buckets: int, stored_rows: int, has_filters: bool
+) -> ListedKeys | None:
     """Gather the values in a frame of a bucket column, if they are few beside the stored rows."""
     (key,), groups = keys.columns, min(buckets, _MOST_SCANS)
-    most = min(groups * MOST_LISTED_KEYS, stored_rows // _ROWS_PER_LISTED_KEY)
+    rows_per_key = _ROWS_PER_LISTED_KEY if has_filters else _ROWS_PER_PAGE
+    most = min(groups * MOST_LISTED_KEYS, stored_rows // rows_per_key)
     found = keys.dropna().selectExpr(key, _bucket_of(key, groups)).limit(most + 1).toArrow()
     values: list[list] = [[] for _ in range(groups)]
     for value, group in zip(*found.to_pydict().values()):

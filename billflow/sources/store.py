@@ -155,7 +155,8 @@ class Store:
         listed, in_place = None, False
         if not self._is_small(parts.folders, months) and size <= parts.buckets * _MOST_HASHED_BYTES:
             stored_rows = _count(parts.folders, months).total()
-            listed = listed_keys(wanted.select(key), parts.buckets, stored_rows)
+            has_filters = not table.by_month and _ATTACHED not in parts.folders
+            listed = listed_keys(wanted.select(key), parts.buckets, stored_rows, has_filters)
             in_place = listed is None and size > broadcast_limit(self.spark)
             if in_place and _ATTACHED not in parts.folders:
                 # If `wanted` lay in more buckets than the table, Spark would move the table.

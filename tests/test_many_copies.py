@@ -1,6 +1,7 @@
 """What each of many small copies costs. The statements are made up for the tests."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from billflow.plans.exports import mask_exports
 from billflow.session import settings
@@ -32,3 +33,11 @@ def test_short_copies_are_saved_directly_where_possible(spark, tmp_path, monkeyp
     saved = {name: copy_at(copies, path) for name, path in tuples(index, "file_name", "path")}
     assert saved == statements(masked)
     assert (len(by_hadoop) < len(saved) / 2) == is_mounted
+
+
+def test_empty_copies_are_saved_directly_too(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "csv")
+    copies, files = str(tmp_path / "copies"), {"a.csv": b"", "_b.csv": b""}
+    index = mask_exports(spark, drop_files(tmp_path / "inbox", files), copies)
+    saved = {name: copy_at(copies, path) for name, path in tuples(index, "file_name", "path")}
+    assert saved == files
