@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from billflow.functions.prompts import label_prompt
 from billflow.functions.replies import sanitize_label, stated_label
 from billflow.operators.inference import Connect, ask
-from billflow.operators.joins import fits_broadcast, lookup
-from billflow.operators.substrings import find_keywords
+from billflow.operators.joins import fits_broadcast, join_method, lookup
+from billflow.operators.substrings import KeywordIndex, find_keywords, index_keywords
+from billflow.sources.layout import materialize_in_buckets
 from billflow.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 from billflow.workspace import materialize
 
@@ -21,6 +22,8 @@ Model = Callable[[DataFrame], DataFrame]
 
 LABEL_TOKENS = 16
 
+_RULE_COLUMNS = ("rule_rank", "keyword", "main_cat")
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -29,6 +32,18 @@ class Classifier:
     rules: DataFrame
     taxonomy: Taxonomy = DEFAULT_TAXONOMY
     model: Model | None = None
+    _indexed: tuple[DataFrame, KeywordIndex] | None = None
+
+    @property
+    def index(self) -> KeywordIndex | None:
+        """The index of the rules, if they have one. A copy with other rules has none."""
+        rules, index = self._indexed or (None, None)
+        return index if rules is self.rules else None
+
+    def with_index(self) -> Classifier:
+        """The same for many loads. The rules are indexed now, in a `scratch_folder`."""
+        index = self.index or index_keywords(first_rules(self.rules.select(*_RULE_COLUMNS)))
+        return replace(self, _indexed=(self.rules, index))
 
 
 def recorded_model(replies: DataFrame) -> Model:
@@ -41,12 +56,34 @@ def recorded_model(replies: DataFrame) -> Model:
         recorded = replies.withColumnRenamed("merchant_name", "counterparty")
         if fits_broadcast(names):
             recorded = lookup(recorded, names.select("counterparty"), "counterparty", "semi")
-        latest = recorded.groupBy("counterparty").agg(F.expr("max_by(reply, call_id) AS reply"))
-        return names.join(latest, "counterparty", "left")
+        return names.join(_latest_replies(recorded), "counterparty", "left")
+
+    return answer
+
+
+def indexed_model(replies: DataFrame) -> Model:
+    """`recorded_model` for many loads, none of which then has to sort or shuffle the replies.
+
+    Each name's latest reply is picked now, and kept in buckets in a `scratch_folder`.
+    """
+    if fits_broadcast(replies):
+        return recorded_model(replies)
+    recorded = replies.withColumnRenamed("merchant_name", "counterparty")
+    index = materialize_in_buckets(_latest_replies(recorded), "counterparty")
+
+    def answer(names: DataFrame) -> DataFrame:
+        latest = index
+        if fits_broadcast(names):
+            latest = lookup(index, names.select("counterparty"), "counterparty", "semi")
+        return names.join(latest.hint(join_method(index)), "counterparty", "left")
 
     return answer
 
 
+def _latest_replies(recorded: DataFrame) -> DataFrame:
+    return recorded.groupBy("counterparty").agg(F.expr("max_by(reply, call_id) AS reply"))
+
+
 def live_model(connect: Connect, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> Model:
     """A model that is sent one short request per name."""
 
@@ -63,13 +100,16 @@ def first_rules(rules: DataFrame) -> DataFrame:
     return rules.groupBy("keyword").agg(F.expr(f"min(struct(rule_rank, {details})) AS rule"))
 
 
-def match_rules(rows: DataFrame, name: str, rules: DataFrame) -> DataFrame:
+def match_rules(
+    rows: DataFrame, name: str, rules: DataFrame, index: KeywordIndex | None = None
+) -> DataFrame:
     """Add to distinct `rows` the struct `rule`: the first rule whose keyword occurs in `name`.
 
     Matching is literal and case-sensitive. The lowest `rule_rank` wins, not the longest keyword.
-    `rule` has the columns of `rules` and is null without a match.
+    `rule` has the columns of `rules` and is null without a match. An `index` of their
+    `first_rules` saves reading them again.
     """
-    found = find_keywords(rows, name, first_rules(rules))
+    found = find_keywords(rows, name, index or first_rules(rules))
     return found.groupBy(*rows.columns).agg(F.expr("min(rule) AS rule"))
 
 
@@ -91,8 +131,9 @@ def classify_by_model(names: DataFrame, model: Model, taxonomy: Taxonomy) -> Dat
 
 def classify_merchants(names: DataFrame, classifier: Classifier) -> DataFrame:
     """Add `main_cat` and its `source` (rule, model or none) to distinct `counterparty` rows."""
-    rules = classifier.rules.select("rule_rank", "keyword", "main_cat")
-    matched = match_rules(names, "counterparty", rules).selectExpr(*names.columns, "rule.main_cat")
+    rules = classifier.rules.select(*_RULE_COLUMNS)
+    matched = match_rules(names, "counterparty", rules, classifier.index)
+    matched = matched.selectExpr(*names.columns, "rule.main_cat")
     if classifier.model is None:
         return _credit(matched, "rule")
 

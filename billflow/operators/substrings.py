@@ -14,6 +14,7 @@ cost no more than one keyword of each length. The result is exact.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,16 +26,43 @@ _ANCHOR_WIDTHS = (1, 2, 4)
 _STRETCH = 32
 
 
-def find_keywords(rows: DataFrame, text: str, keywords: DataFrame) -> DataFrame:
+class _Anchors(NamedTuple):
+    """An `index` that has been written down, and the `widths` of its anchors."""
+
+    index: DataFrame
+    widths: Sequence[int]
+
+
+class KeywordIndex(NamedTuple):
+    """`keywords` as written down and, unless they are to be broadcast, their `anchors`."""
+
+    keywords: DataFrame
+    anchors: Sequence[_Anchors]
+
+
+def index_keywords(keywords: DataFrame) -> KeywordIndex:
+    """Do once, for many calls of `find_keywords`, the work that depends only on the keywords."""
+    written = materialize(keywords)
+    parts = [] if fits_broadcast(keywords) else _short_and_long(written)
+    return KeywordIndex(written, [_written_anchors(part) for part in parts])
+
+
+def find_keywords(rows: DataFrame, text: str, keywords: DataFrame | KeywordIndex) -> DataFrame:
     """Pair distinct `rows` with the `keywords` that occur literally in their `text` column.
 
     `keywords` has one row per `keyword`, and the result has the columns of both. A pair may be
     repeated. Every row also appears once with nulls for a keyword, so that a following
     aggregate sees the rows without a match. An empty keyword occurs in every text.
     """
-    if fits_broadcast(keywords):
+    parts = []
+    if isinstance(keywords, KeywordIndex):
+        keywords, parts = keywords
+    elif not fits_broadcast(keywords):
+        keywords = materialize(keywords)
+        parts = _short_and_long(keywords)
+    if not parts:
         return _find_by_broadcast(rows, text, keywords)
-    return _find_by_shuffle(materialize(rows), text, materialize(keywords))
+    return _find_by_shuffle(materialize(rows), text, keywords, parts)
 
 
 def _find_by_broadcast(rows: DataFrame, text: str, keywords: DataFrame) -> DataFrame:
@@ -50,17 +78,15 @@ def _find_by_broadcast(rows: DataFrame, text: str, keywords: DataFrame) -> DataF
     )
 
 
-def _find_by_shuffle(rows: DataFrame, text: str, keywords: DataFrame) -> DataFrame:
+def _find_by_shuffle(
+    rows: DataFrame, text: str, keywords: DataFrame, parts: Sequence[DataFrame | _Anchors]
+) -> DataFrame:
     """Positions travel with a hash of their row, and only the promising ones get the text back.
 
     A collision of these hashes only adds pieces that the second join rejects.
     """
     hashed = spread(rows).withColumn("_row", F.xxhash64(*rows.columns))
-    # Short keywords are few, so their index can usually be broadcast when the other cannot.
-    short, long = (
-        _promising(hashed, text, keywords.where(f"length(keyword) {test} {_ANCHOR_WIDTHS[-1]}"))
-        for test in ("<", ">=")
-    )
+    short, long = (_promising(hashed, text, part) for part in parts)
     pieces = (
         short.union(long)
         .join(hashed, "_row")
@@ -72,10 +98,20 @@ def _find_by_shuffle(rows: DataFrame, text: str, keywords: DataFrame) -> DataFra
     return rows.unionByName(found, allowMissingColumns=True)
 
 
-def _promising(hashed: DataFrame, text: str, keywords: DataFrame) -> DataFrame:
-    """The positions at which the anchor of any of the keywords stands."""
+def _short_and_long(keywords: DataFrame) -> list[DataFrame]:
+    """Short keywords are few, so their index can usually be broadcast when the other cannot."""
+    return [keywords.where(f"length(keyword) {test} {_ANCHOR_WIDTHS[-1]}") for test in ("<", ">=")]
+
+
+def _written_anchors(keywords: DataFrame) -> _Anchors:
     index = materialize(_index(keywords))
     widths = [width for (width,) in index.selectExpr("length(_anchor)").distinct().collect()]
+    return _Anchors(index, widths)
+
+
+def _promising(hashed: DataFrame, text: str, keywords: DataFrame | _Anchors) -> DataFrame:
+    """The positions at which the anchor of any of the keywords stands."""
+    index, widths = keywords if isinstance(keywords, _Anchors) else _written_anchors(keywords)
     anchors = _anchors(hashed, text, [width for width in widths if width])
     positions = anchors.select("_row", "_start", "_anchor").where(F.length("_anchor").isin(widths))
     # Cutting the texts again to find hot anchors is cheaper than writing every position down.

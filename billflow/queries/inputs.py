@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billflow import schemas
-from billflow.operators.classify import Classifier, recorded_model
+from billflow.operators.classify import Classifier, indexed_model, recorded_model
 from billflow.operators.records import mask_numbers, valid_records
 from billflow.sources.store import Store, attach_star
 from billflow.sources.tables import read_table, table_path
 from billflow.taxonomy import Taxonomy
-from billflow.workspace import new_folder, spread
+from billflow.workspace import new_folder, run_together, spread
 
 
 def _table(table: schemas.Table) -> cached_property[DataFrame]:
@@ -56,6 +57,13 @@ class Inputs:
         """The rules in force, with the recorded replies standing in for the model."""
         return Classifier(self.rules, self.taxonomy, recorded_model(self.replies))
 
+    def indexed_classifier(self) -> Classifier:
+        """`classifier` for many loads, with its rules and replies indexed once for all of them."""
+        classifier, model = run_together(
+            self.spark, self.classifier.with_index, lambda: indexed_model(self.replies)
+        )
+        return replace(classifier, model=model)
+
     def new_store(self, trail: bool = False) -> Store:
         """A store that starts from the folder's star schema."""
         return attach_star(self.spark, self.data_dir, new_folder(self.spark, "store"), trail)
