@@ -124,9 +124,17 @@ def stored_form(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def write_folder(
-    table: Table, rows: DataFrame, path: str, buckets: int, ids: Sequence[str] = ()
+    table: Table,
+    rows: DataFrame,
+    path: str,
+    buckets: int,
+    ids: Sequence[str] = (),
+    writers: int | None = None,
 ) -> Written:
-    """Write a new folder of a table. Its rows and `ids` are counted as they go by."""
+    """Write a new folder of a table. Its rows and `ids` are counted as they go by.
+
+    Its files are shared out by their bytes, or else among a given number of `writers`.
+    """
     rows, places = stored_form(table, rows), {}
     if table.by_month:
         places["trade_month"] = stored_month(table)
@@ -135,8 +143,12 @@ def write_folder(
     if places:
         # Rebalancing gathers a small bucket or month into one file, and splits a large one.
         rows = rows.withColumns(places)
-        placed = unpack_hashes(pack_hashes(rows).hint("rebalance", *places))
-        rows = placed.select(*rows.columns).drop("_bucket")
+        packed = pack_hashes(rows)
+        if writers:
+            placed = packed.repartition(writers, *places)
+        else:
+            placed = packed.hint("rebalance", *places)
+        rows = unpack_hashes(placed).select(*rows.columns).drop("_bucket")
 
     seen, counts = Observation(), _ROWS_BY_MONTH if table.by_month else f"map('{WHOLE}', count(*))"
     metrics = (f"{counts} AS rows", *(f"max({column}) AS {column}" for column in ids))

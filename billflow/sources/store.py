@@ -283,7 +283,7 @@ class Change:
             parts.buckets = max(parts.buckets, buckets)
             if kind.bucketed_by and not kind.by_month and _ATTACHED in parts.folders:
                 self._move(kind, kind, parts.folders, {_ATTACHED: [WHOLE]})
-            self._queue(kind, kind, parts.folders, rows)
+            self._pending.append(self._writing(kind, kind, parts.folders, rows, are_new=True))
         if table == FACTS:
             self._pending.append(lambda: self._add_spending(rows, 1))
             self._extend_trail(rows)
@@ -389,13 +389,14 @@ class Change:
         self._pending.append(self._writing(table, kind, folders, rows))
 
     def _writing(
-        self, table: Table, kind: Table, folders: Folders, rows: DataFrame
+        self, table: Table, kind: Table, folders: Folders, rows: DataFrame, are_new: bool = False
     ) -> Callable[[], None]:
         parts, name = self._parts(table), f"write={uuid.uuid4().hex}"
         path = f"{self.store._root}/{kind.name}/{name}"
 
         def write() -> None:
-            written = write_folder(kind, rows, path, parts.buckets, _id_columns(kind))
+            writers = _writers(kind, rows, parts.buckets, are_new)
+            written = write_folder(kind, rows, path, parts.buckets, _id_columns(kind), writers)
             self._highest.append(written.highest)
             if written.rows:
                 folders[name] = written.rows
@@ -498,6 +499,19 @@ def _retire(folders: Folders, name: str, months: Collection[str]) -> dict[str, i
     return {month: rows - rest[month] for month, rows in held.items()}
 
 
+def _writers(table: Table, rows: DataFrame, buckets: int, are_new: bool) -> int | None:
+    """How many tasks share a write whose time goes by its files rather than by its bytes.
+
+    Even a few rows make a file for each month and bucket. Only new rows can be too many for the
+    buckets, and then it matters more that a large file is split.
+    """
+    if not (table.by_month and table.bucketed_by and buckets > 1):
+        return None
+    if are_new and bucket_count(rows.count()) > buckets:
+        return None
+    return max(buckets, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _with_keys(table: Table) -> tuple[Table, ...]:
     return (FACTS, FACT_KEYS) if table == FACTS else (table,)
 

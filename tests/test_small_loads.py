@@ -36,3 +36,15 @@ def test_no_row_is_tried_against_a_long_list(spark):
     rows = spark.range(10)
     assert_same_rows(ListedKeys("id", [[1], [2, 30]]).among(rows), [(1,), (2,)])
     assert ListedKeys("id", [range(2000), range(2000, 4000)]).among(rows) is rows
+
+
+def test_the_files_of_a_few_facts_and_updates_are_shared_among_tasks(spark, store, tmp_path):
+    change, moved = store.begin(), facts(spark, 300).replace(1, 2, "category_id")
+    change.append(FACTS, facts(spark, STORED, STORED + 300))
+    change.update(FACTS, "category_id", moved)
+    counts = change.commit().read(FACTS).groupBy("category_id").count()
+    assert_same_rows(counts, [(1, STORED), (2, 300)])
+    for table in (FACTS.name, f"{FACTS.name}.category_id"):
+        files = list((tmp_path / "store" / table).rglob("*.parquet"))
+        assert len(files) == 6 * store.parts[FACTS.name].buckets
+        assert len({file.name.split("-")[1] for file in files}) >= 3
