@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billflow.functions.text import NAME_KEY, with_name_key
-from billflow.operators.joins import lookup
+from billflow.operators.joins import lookup, lookup_packed
 from billflow.operators.ordering import highest_id, number_rows
 from billflow.operators.records import ARRIVAL, last_label
 from billflow.workspace import materialize
@@ -36,7 +36,7 @@ def join_categories(
 def resolve_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the lowest `category_id` that has each row's `main_cat`; labels are not unique."""
     ids = categories.groupBy("main_cat").agg(F.expr("min(category_id) AS category_id"))
-    return lookup(rows, ids, "main_cat")
+    return lookup_packed(rows, ids, "main_cat")
 
 
 def resolve_merchant(rows: DataFrame, name: str, merchants: DataFrame) -> DataFrame:
