@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,13 @@ from billflow.operators.records import ARRIVAL, last_label
 from billflow.workspace import materialize
 
 
-def spellings(records: DataFrame) -> DataFrame:
+def spellings(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each exact `counterparty` with its number of `records`, `first_seen` and `last_seen`.
 
     Everything about names is decided on this table, which is far smaller than the records and
     has no hot keys.
     """
-    return records.groupBy("counterparty").agg(
+    return records.groupBy(*within, "counterparty").agg(
         F.expr("count(*) AS records"),
         F.expr(f"min({ARRIVAL}) AS first_seen"),
         F.expr(f"max({ARRIVAL}) AS last_seen"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,18 @@ MOST_LISTED_KEYS = 2000
 _MOST_HASHED_PARTITION_BYTES = 4 * 2**20
 
 
+class KeyCounts(NamedTuple):
+    """A `table` of keys with the number of `records` that have each, and the `total` of those."""
+
+    table: DataFrame
+    total: int
+
+    def frequent(self, key: str, share: float) -> Column | None:
+        """`frequent_keys` without reading the records."""
+        frequent = self.table.where(f"records >= {math.ceil(share * self.total)}")
+        return _has_hash(key, (value for (value,) in frequent.select(F.xxhash64(key)).collect()))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -32,6 +45,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
+def gathered(table: DataFrame) -> DataFrame:
+    """A table that many joins would each read and broadcast, read once. A larger one is left."""
+    if not fits_broadcast(table):
+        return table
+    return table.sparkSession.createDataFrame(table.toArrow(), table.schema).coalesce(1)
+
+
 def join_method(table: DataFrame) -> str:
     """The cheapest join that the table's size allows. Only a merge has to sort the other side."""
     if fits_broadcast(table):
@@ -50,26 +70,37 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> Column | None:
     counters = round(_COUNTERS_PER_SHARE / share)
     sketch = f"approx_top_k(xxhash64({key}), {math.ceil(2 / share)}, {counters})"
     top, count = rows.selectExpr(sketch, "count(*)").first()
-    hashes = ", ".join(f"{value}L" for value, estimate in top if estimate >= share * count)
+    return _has_hash(key, (value for value, estimate in top if estimate >= share * count))
+
+
+def _has_hash(key: str, values: Iterable[int]) -> Column | None:
+    hashes = ", ".join(f"{value}L" for value in values)
     return F.expr(f"xxhash64({key}) IN ({hashes})") if hashes else None
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", method: str = "merge"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    method: str = "merge",
+    counts: KeyCounts | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most a few rows per `key`.
 
     `how` is left, inner, semi or anti. A table that passes the size check is broadcast.
     Otherwise both sides are shuffled and joined by `method`, with the rows of each hot key dealt
     out over all partitions and only those few table rows repeated. Finding the hot keys takes one
-    more pass over the key column, so `rows` should be a scan or a materialized table.
+    more pass over the key column, so `rows` should be a scan or a materialized table, unless the
+    `counts` of its keys are known.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
     # A key is hot if it alone would fill a quarter of a partition.
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = frequent_keys(rows, key, max(1 / salts, SMALLEST_SKETCHED_SHARE))
+    share = max(1 / salts, SMALLEST_SKETCHED_SHARE)
+    is_hot = counts.frequent(key, share) if counts else frequent_keys(rows, key, share)
     if is_hot is None:
         return rows.join(table.hint(method), key, how)
 
@@ -82,11 +113,13 @@ def lookup(
     return salted.join(repeated.hint(method), [key, "_salt"], how).drop("_salt")
 
 
-def lookup_packed(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup_packed(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", counts: KeyCounts | None = None
+) -> DataFrame:
     """`lookup` for many records or facts. They travel with packed hashes, unsorted if they can."""
     if (method := join_method(table)) == "broadcast":
         return lookup(rows, table, key, how)
-    joined = lookup(pack_hashes(rows), pack_hashes(table), key, how, method)
+    joined = lookup(pack_hashes(rows), pack_hashes(table), key, how, method, counts)
     return unpack_hashes(joined).select(*rows.join(table, key, how).columns)
 
 

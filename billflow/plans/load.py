@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billflow.functions.calendar import month_of
-from billflow.functions.money import IS_EXPENSE, total
 from billflow.functions.text import NAME_KEY, with_name_key
 from billflow.operators.classify import Classifier, classify_merchants
 from billflow.operators.dimensions import (
@@ -23,7 +23,14 @@ from billflow.operators.dimensions import (
     upsert_merchants,
 )
 from billflow.operators.facts import append_new_transactions
-from billflow.operators.joins import fits_broadcast, join_method, lookup_packed, narrowed
+from billflow.operators.joins import (
+    KeyCounts,
+    fits_broadcast,
+    gathered,
+    join_method,
+    lookup_packed,
+    narrowed,
+)
 from billflow.operators.records import (
     INPUT_ORDER,
     IS_REJECTED,
@@ -49,7 +56,14 @@ from billflow.schemas import (
 )
 from billflow.sources.layout import materialize_in_buckets
 from billflow.sources.store import Change, Store
-from billflow.workspace import materialize, measure, run_together, scratch_scope, spread
+from billflow.workspace import (
+    materialize,
+    materialize_parts,
+    measure,
+    run_together,
+    scratch_scope,
+    spread,
+)
 
 FACT_FIELDS = ("trade_time", "trade_type", "amount", "direction", "payment_method", "status")
 
@@ -81,32 +95,63 @@ class RejectedInput(ValueError):
     """A strict load met input that it would otherwise have set aside."""
 
 
+class Batch(NamedTuple):
+    """A part of a backlog: its judged `records`, and the `names` of the valid ones with labels."""
+
+    records: DataFrame
+    names: DataFrame
+
+
 def ingest_bills(
-    bill: DataFrame, store: Store, classifier: Classifier, options: LoadOptions = DEFAULT_OPTIONS
+    bill: DataFrame | Batch,
+    store: Store,
+    classifier: Classifier,
+    options: LoadOptions = DEFAULT_OPTIONS,
 ) -> Store:
-    """Mask, validate, classify and load raw records with one commit.
+    """Mask, validate, classify and load raw records with one commit. A `Batch` is only loaded.
 
     Numbers are masked before anything is written, intermediate tables and shuffles included.
     """
-    masked = spread(mask_numbers(project_bill(bill, options.keep_notes)))
     with scratch_scope():
         change = store.begin()
-        judged = materialize(conform_transactions(masked, masked=True))
-        merge_records(change, judged, classifier, options)
+        if isinstance(bill, Batch):
+            merge_records(change, bill.records, classifier, options, bill.names)
+        else:
+            merge_records(change, materialize(_judged(bill, options)), classifier, options)
         return change.commit()
 
 
+def split_backlog(
+    bill: DataFrame, batch_no: str, classifier: Classifier, options: LoadOptions = DEFAULT_OPTIONS
+) -> dict[int, Batch]:
+    """Raw records as batches for successive loads, in order of the SQL expression `batch_no`.
+
+    What does not depend on the store is done once for all of them: the records are read, masked
+    and judged in one pass, and a name is classified once however many batches have it.
+    """
+    numbered = _judged(bill, options).withColumn("batch_no", F.expr(batch_no))
+    judged, records = materialize_parts(numbered, "batch_no")
+    spelled = spellings(judged.where(IS_VALID), within=["batch_no"])
+    spelled = materialize(with_name_key(spelled, "counterparty"))
+    labels = classify_merchants(spelled.select("counterparty").distinct(), classifier)
+    labelled, names = materialize_parts(spelled.join(labels, "counterparty"), "batch_no")
+    no_names = labelled.drop("batch_no").where("false")
+    return {number: Batch(rows, names.get(number, no_names)) for number, rows in records.items()}
+
+
 def merge_records(
     change: Change,
     records: DataFrame,
     classifier: Classifier,
     options: LoadOptions = DEFAULT_OPTIONS,
+    labelled_names: DataFrame | None = None,
 ) -> DataFrame:
     """Add to `change` everything that loading judged `records` does; return the new facts.
 
     A stored transaction keeps its values and a new one takes those of its first record. Both take
     the last label that their records are given, and so does each merchant that the records name.
-    Merging the same records again therefore changes nothing.
+    Merging the same records again therefore changes nothing. The `labelled_names` of a `Batch`
+    save asking the classifier.
     """
     store = change.store
     rejected = records.where(IS_REJECTED).select(*QUARANTINE.columns).distinct()
@@ -118,13 +163,13 @@ def merge_records(
             records = materialize(records.distinct())
     valid = records.where(IS_VALID)
 
-    (names, merchants), _ = run_together(
+    (names, merchants, counts), _ = run_together(
         store.spark,
-        lambda: _resolve_names(valid, store, classifier),
+        lambda: _resolve_names(valid, store, classifier, labelled_names),
         lambda: _quarantine(change, rejected),
     )
     resolved = names.select("counterparty", "peer_id", "main_cat", "source")
-    labelled = lookup_packed(valid, resolved, "counterparty")
+    labelled = lookup_packed(valid, resolved, "counterparty", counts=counts)
     load_no = F.lit(store.version + 1)
     if options.keep_history:
         # The load goes on from the written history, so that records meet their names only once.
@@ -132,16 +177,16 @@ def merge_records(
         labelled = kept.select(*(name for name in labelled.columns if name in kept.columns))
     (categories, moved_merchants), (known, unseen) = run_together(
         store.spark,
-        lambda: _write_dimensions(change, names, merchants),
+        lambda: _write_dimensions(change, names, merchants, options.keep_history),
         lambda: _split_transactions(labelled, store, fits_broadcast(valid)),
     )
 
     new_facts = with_origin(resolve_category(unseen, categories))
     moved_facts = category_changes(known, categories)
-    change.append(FACTS, new_facts)
+    added = change.append_facts(new_facts)
     change.update(FACTS, "category_id", moved_facts)
     if options.name is not None:
-        restated = _restated_months(store, new_facts, moved_facts, categories)
+        restated = _restated_months(store, added, moved_facts, categories)
         change.append(CHANGE_LOG, restated.withColumn("load_name", F.lit(options.name)))
     if options.keep_history:
         undo = [
@@ -166,6 +211,11 @@ def with_origin(new_facts: DataFrame) -> DataFrame:
     return new_facts.withColumnsRenamed({"file_id": "first_file_id", "row_no": "first_row_no"})
 
 
+def _judged(bill: DataFrame, options: LoadOptions) -> DataFrame:
+    masked = spread(mask_numbers(project_bill(bill, options.keep_notes)))
+    return conform_transactions(masked, masked=True)
+
+
 def _with_carried_directions(records: DataFrame) -> DataFrame:
     """The records that are not blank, with directions carried to those that have none.
 
@@ -188,28 +238,36 @@ def _quarantine(change: Change, rejected: DataFrame) -> None:
 
 
 def _resolve_names(
-    valid: DataFrame, store: Store, classifier: Classifier
-) -> tuple[DataFrame, DataFrame]:
-    """Each spelling with its `main_cat` and `peer_id`, and the old and new merchants concerned."""
-    names = materialize(with_name_key(spellings(valid), "counterparty"))
+    valid: DataFrame, store: Store, classifier: Classifier, labelled: DataFrame | None
+) -> tuple[DataFrame, DataFrame, KeyCounts]:
+    """Each spelling with `main_cat` and `peer_id`, the merchants concerned, and the names' counts."""
+    names = labelled
+    if names is None:
+        names = materialize(with_name_key(spellings(valid), "counterparty"))
 
     def merchants_concerned() -> DataFrame:
         stored = materialize(store.find(MERCHANTS, names.select(NAME_KEY).distinct()))
         return upsert_merchants(stored, names, store.highest_ids().peer_id)
 
-    labelled, merchants = run_together(
-        store.spark, lambda: classify_merchants(names, classifier), merchants_concerned
-    )
-    return materialize(resolve_merchant(labelled, "counterparty", merchants)), merchants
+    def with_labels() -> DataFrame:
+        return classify_merchants(names, classifier) if labelled is None else labelled
+
+    classified, merchants = run_together(store.spark, with_labels, merchants_concerned)
+    resolved = resolve_merchant(classified, "counterparty", merchants)
+    resolved, seen = measure(resolved, total="coalesce(sum(records), 0)")
+    return resolved, merchants, KeyCounts(resolved, seen["total"])
 
 
 def _write_dimensions(
-    change: Change, names: DataFrame, merchants: DataFrame
+    change: Change, names: DataFrame, merchants: DataFrame, keep_history: bool
 ) -> tuple[DataFrame, DataFrame]:
     """Write new categories and merchants; return all categories and the relabelled merchants."""
     store = change.store
     categories = upsert_categories(store.read(CATEGORIES), names, store.highest_ids().category_id)
+    categories = gathered(categories)
     moved = category_changes(assign_merchant_category(merchants, names), categories)
+    if keep_history:
+        moved = materialize(moved.select("peer_id", NAME_KEY, "category_id", "stored_id"))
     change.append(CATEGORIES, categories.where("is_new"))
     change.append(MERCHANTS, merchants.where("is_new"))
     change.update(MERCHANTS, "category_id", moved)
@@ -243,22 +301,21 @@ def _split_transactions(labelled: DataFrame, store: Store, is_small: bool) -> li
 
 
 def _restated_months(
-    store: Store, new_facts: DataFrame, moved: DataFrame, categories: DataFrame
+    store: Store, added: DataFrame, moved: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """What a load adds to each month or relabels in it, and the month's totals afterwards."""
     before = moved.selectExpr("trade_time", "main_cat", "stored_id AS category_id")
     compared = join_categories(before, categories, "old_main_cat", "left")
     relabelled = compared.where("NOT main_cat <=> old_main_cat")
-    values = ("trade_time", "amount", "direction")
-    events = new_facts.selectExpr(*values, "'new' AS event").unionByName(
-        relabelled.selectExpr("trade_time", "'relabelled' AS event"), allowMissingColumns=True
+    events = added.unionByName(
+        relabelled.select(month_of("trade_time").alias("trade_month")), allowMissingColumns=True
     )
     return (
-        events.groupBy(month_of("trade_time").alias("trade_month"))
+        events.groupBy("trade_month")
         .agg(
-            F.expr("count_if(event = 'new') AS new_facts"),
-            total(where=IS_EXPENSE).alias("new_expense"),
-            F.expr("count_if(event = 'relabelled') AS relabelled"),
+            F.expr("coalesce(sum(facts), 0) AS new_facts"),
+            F.expr("coalesce(sum(expense), 0) AS new_expense"),
+            F.expr("count_if(facts IS NULL) AS relabelled"),
         )
         .join(store.monthly_totals(), "trade_month", "left")
         .withColumn("facts_after", F.expr("coalesce(facts, 0) + new_facts"))

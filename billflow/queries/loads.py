@@ -58,12 +58,11 @@ def successive_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the backlog a quarter of arrivals at a time, compact, and return the change log."""
     inputs = Inputs(spark, data_dir)
     store, classifier = run_together(spark, inputs.new_store, inputs.indexed_classifier)
-    quarters = inputs.bill.selectExpr("year(arrived_at)", "quarter(arrived_at)").distinct()
-    for year, quarter in sorted(quarters.collect()):
-        start = f"make_timestamp_ntz({year}, {3 * quarter - 2}, 1, 0, 0, 0)"
-        arrived = f"arrived_at >= {start} AND arrived_at < {start} + INTERVAL 3 MONTHS"
-        options = load.LoadOptions(name=f"{year:04d}-Q{quarter}")
-        store = load.ingest_bills(inputs.bill.where(arrived), store, classifier, options)
+    quarter_no = "4 * year(arrived_at) + quarter(arrived_at) - 1"
+    with scratch_scope():
+        for number, batch in load.split_backlog(inputs.bill, quarter_no, classifier).items():
+            options = load.LoadOptions(name=f"{number // 4:04d}-Q{number % 4 + 1}")
+            store = load.ingest_bills(batch, store, classifier, options)
     return store.compact().read(CHANGE_LOG).withColumnRenamed("load_name", "load_quarter")
 
 

@@ -175,12 +175,7 @@ class Store:
 
     def monthly_totals(self) -> DataFrame:
         """Each `trade_month` with its number of `facts` and its `expense`. No fact is read."""
-        facts = _count(self._parts(FACTS).folders)
-        columns = [list(facts), list(facts.values()), [self._cents_spent[m] for m in facts]]
-        schema = pa.schema({"trade_month": pa.string(), "facts": pa.int64(), "cents": pa.int64()})
-        return self.spark.createDataFrame(pa.table(columns, schema=schema)).selectExpr(
-            "trade_month", "facts", f"CAST(cents * 0.01 AS {MONEY}) AS expense"
-        )
+        return _totals_table(self.spark, _count(self._parts(FACTS).folders), self._cents_spent)
 
     def compact(self, *tables: Table) -> Store:
         """Rewrite the tables, by default all, as one folder each, with their updates folded in."""
@@ -276,17 +271,17 @@ class Change:
 
         The first addition to attached keys or merchants also copies those into buckets.
         """
-        is_first = table.bucketed_by and not any(_count(held) for _, held in self._kinds(table))
-        buckets = bucket_count(rows.count()) if is_first else 1
-        for kind in _with_keys(table):
-            parts = self._parts(kind)
-            parts.buckets = max(parts.buckets, buckets)
-            if kind.bucketed_by and not kind.by_month and _ATTACHED in parts.folders:
-                self._move(kind, kind, parts.folders, {_ATTACHED: [WHOLE]})
-            self._pending.append(self._writing(kind, kind, parts.folders, rows, are_new=True))
         if table == FACTS:
-            self._pending.append(lambda: self._add_spending(rows, 1))
-            self._extend_trail(rows)
+            self.append_facts(rows)
+        else:
+            self._append(table, rows, rows.count)
+
+    def append_facts(self, rows: DataFrame) -> DataFrame:
+        """`append` to the facts. Returns the `monthly_totals` of these rows alone."""
+        facts, cents = self._add_spending(rows, 1)
+        self._append(FACTS, rows, facts.total)
+        self._extend_trail(rows)
+        return _totals_table(self.store.spark, facts, cents)
 
     def append_now(self, table: Table, rows: DataFrame) -> DataFrame:
         """`append` to a table without buckets, writing at once. Returns the rows as written."""
@@ -314,7 +309,7 @@ class Change:
         Only the months of the folders that hold such a row are rewritten. Facts must be given
         whole and once each.
         """
-        months = self._add_spending(rows, -1) if table == FACTS else None
+        months = list(self._add_spending(rows, -1)[0]) if table == FACTS else None
         for owner in _with_keys(table):
             keys = materialize(rows.select(owner.key).distinct())
             for kind, folders in self._kinds(owner):
@@ -385,17 +380,32 @@ class Change:
         """The table and each log of its updates, with their folders."""
         return [(table, self._parts(table).folders), *self._staged._logs(table, None)]
 
+    def _append(self, table: Table, rows: DataFrame, count: Callable[[], int]) -> None:
+        is_first = table.bucketed_by and not any(_count(held) for _, held in self._kinds(table))
+        buckets = bucket_count(count()) if is_first else 1
+        for kind in _with_keys(table):
+            parts = self._parts(kind)
+            parts.buckets = max(parts.buckets, buckets)
+            if kind.bucketed_by and not kind.by_month and _ATTACHED in parts.folders:
+                self._move(kind, kind, parts.folders, {_ATTACHED: [WHOLE]})
+            self._pending.append(self._writing(kind, kind, parts.folders, rows, count))
+
     def _queue(self, table: Table, kind: Table, folders: Folders, rows: DataFrame) -> None:
         self._pending.append(self._writing(table, kind, folders, rows))
 
     def _writing(
-        self, table: Table, kind: Table, folders: Folders, rows: DataFrame, are_new: bool = False
+        self,
+        table: Table,
+        kind: Table,
+        folders: Folders,
+        rows: DataFrame,
+        count_new: Callable[[], int] | None = None,
     ) -> Callable[[], None]:
         parts, name = self._parts(table), f"write={uuid.uuid4().hex}"
         path = f"{self.store._root}/{kind.name}/{name}"
 
         def write() -> None:
-            writers = _writers(kind, rows, parts.buckets, are_new)
+            writers = _writers(kind, rows, parts.buckets, count_new)
             written = write_folder(kind, rows, path, parts.buckets, _id_columns(kind), writers)
             self._highest.append(written.highest)
             if written.rows:
@@ -436,12 +446,14 @@ class Change:
                 others = partial(lookup_packed, table=keys, key=key, how="anti")
                 self._move(table, kind, folders, places, others)
 
-    def _add_spending(self, facts: DataFrame, sign: int) -> list[str]:
-        """Add facts to the monthly totals or take them out, and return their months."""
-        spent = stored_form(FACTS, facts).groupBy(stored_month(FACTS)).agg(F.expr(_CENTS_SPENT))
-        increments = {month: sign * cents for month, cents in spent.collect()}
-        self._cents_spent.append(increments)
-        return list(increments)
+    def _add_spending(self, facts: DataFrame, sign: int) -> tuple[Counter[str], Counter[str]]:
+        """Add facts to the monthly totals or take them out; return their rows and cents by month."""
+        by_month = stored_form(FACTS, facts).groupBy(stored_month(FACTS))
+        rows, cents = Counter(), Counter()
+        for month, count, spent in by_month.agg(F.count("*"), F.expr(_CENTS_SPENT)).collect():
+            rows[month], cents[month] = count, sign * spent
+        self._cents_spent.append(cents)
+        return rows, cents
 
     def _extend_trail(self, events: DataFrame) -> None:
         if CATEGORY_TRAIL.name in self._staged.parts:
@@ -487,6 +499,14 @@ def _count(folders: Folders, months: Collection[str] | None = None) -> Counter[s
     return rows if months is None else +Counter({month: rows[month] for month in months})
 
 
+def _totals_table(spark: SparkSession, facts: Counter[str], cents: Counter[str]) -> DataFrame:
+    columns = [list(facts), list(facts.values()), [cents[month] for month in facts]]
+    schema = pa.schema({"trade_month": pa.string(), "facts": pa.int64(), "cents": pa.int64()})
+    return spark.createDataFrame(pa.table(columns, schema=schema)).selectExpr(
+        "trade_month", "facts", f"CAST(cents * 0.01 AS {MONEY}) AS expense"
+    )
+
+
 def _retire(folders: Folders, name: str, months: Collection[str]) -> dict[str, int]:
     """Stop listing some months of a folder, and return the folder's entry for those months alone.
 
@@ -499,7 +519,9 @@ def _retire(folders: Folders, name: str, months: Collection[str]) -> dict[str, i
     return {month: rows - rest[month] for month, rows in held.items()}
 
 
-def _writers(table: Table, rows: DataFrame, buckets: int, are_new: bool) -> int | None:
+def _writers(
+    table: Table, rows: DataFrame, buckets: int, count_new: Callable[[], int] | None
+) -> int | None:
     """How many tasks share a write whose time goes by its files rather than by its bytes.
 
     Even a few rows make a file for each month and bucket. Only new rows can be too many for the
@@ -507,7 +529,7 @@ def _writers(table: Table, rows: DataFrame, buckets: int, are_new: bool) -> int
     """
     if not (table.by_month and table.bucketed_by and buckets > 1):
         return None
-    if are_new and bucket_count(rows.count()) > buckets:
+    if count_new and bucket_count(count_new()) > buckets:
         return None
     return max(buckets, rows.sparkSession.sparkContext.defaultParallelism)
 

@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from billflow.session import copy_session
 from billflow.sources.filesystem import Location
 
 # Options for Parquet. Masks make up much of a statement's bytes, and Snappy cannot shorten them.
@@ -24,6 +25,9 @@ DENSE_FILES = {
     "parquet.enable.dictionary#trans_hash": False,
 }
 
+# A task writes to this many folders side by side. Only for more does it have to sort its rows.
+_UNSORTED_PARTS = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 _scope: contextvars.ContextVar[list[Location] | None] = contextvars.ContextVar(
     "scratch_scope", default=None
 )
@@ -88,6 +92,28 @@ def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, An
     return materialize(rows.observe(seen, *metrics)), seen.get
 
 
+def materialize_parts(rows: DataFrame, column: str) -> tuple[DataFrame, dict[int, DataFrame]]:
+    """`materialize`, and the same rows as a table for each value of an integer column, in order.
+
+    Each part has a folder of its own, so reading it costs nothing for the others.
+    """
+    spark, view = rows.sparkSession, f"billflow_{uuid.uuid4().hex}"
+    # The setting must not reach the writes of other threads, so a copy of the session gets it.
+    rows.createTempView(view)
+    unsorted = copy_session(spark, _UNSORTED_PARTS).table(view)
+    spark.catalog.dropTempView(view)
+
+    folder, seen = scratch_folder(spark), Observation()
+    metrics = (f"collect_set({column}) AS parts", f"count_if({column} IS NULL) AS strays")
+    writer = unsorted.observe(seen, *map(F.expr, metrics)).write.options(**DENSE_FILES)
+    writer.parquet(folder, mode="append", partitionBy=column)
+    if strays := seen.get["strays"]:
+        raise ValueError(f"{strays} rows belong to no part")
+    reader = spark.read.schema(rows.drop(column).schema)
+    parts = {part: reader.parquet(f"{folder}/{column}={part}") for part in sorted(seen.get["parts"])}
+    return spark.read.schema(rows.schema).parquet(folder), parts
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Keep a long job's scratch small: the block's tables are dense, and removed when it ends."""
