successive_loads: stop rereading the same rows in every load

Symptom: Every load scanned all attached facts and their keys again, read all its records to find the few rejected ones, and read its keys just to see whether they were few enough to list.
Evidence: At ten times sf0.1 a load read the 600,000 attached rows twice to find some 12,000 of them. The query had read 33.3 million rows when it ran out of memory in its eighth load.
Fix: split_backlog cuts each batch's attached keys and facts out once and puts rejected records in their own folder. Key counts are taken as the keys are written and handed to Store.find.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3903 -> 3007 s, shuffle 7.78 -> 7.61 GB, spill 0.00 -> 0.00 GB, read 13.41 -> 7.89 GB, longest task 8 -> 18 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 12525 -> 11351 s, shuffle 66.53 -> 55.27 GB, spill 0.00 -> 0.00 GB, read 87.06 -> 47.33 GB, longest task 14 -> 25 s, peak JVM execution memory of a task 340 -> 369 MB; with hot keys, at 1 GB of input CPU 3665 -> 3261 s, shuffle 7.36 -> 7.20 GB, spill 0.00 -> 0.00 GB, read 13.09 -> 7.68 GB, longest task 8 -> 18 s, peak JVM execution memory of a task 203 -> 235 MB.

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from billflow.functions.calendar import month_of
+from billflow.functions.masking import pack_hashes, unpack_hashes
 from billflow.functions.text import NAME_KEY, with_name_key
 from billflow.operators.classify import Classifier, classify_merchants
 from billflow.operators.dimensions import (
@@ -55,7 +57,8 @@ from billflow.schemas import (
     Table,
 )
 from billflow.sources.layout import materialize_in_buckets
-from billflow.sources.store import Change, Store
+from billflow.sources.store import Change, Excerpt, Store
+from billflow.sources.tables import read_parquet
 from billflow.workspace import (
     materialize,
     materialize_parts,
@@ -67,6 +70,11 @@ from billflow.workspace import (
 
 FACT_FIELDS = ("trade_time", "trade_type", "amount", "direction", "payment_method", "status")
 
+# What a load has to know of a stored fact to relabel it.
+_STORED_FIELDS = ("trans_id", "trade_time", "category_id")
+
+_MERCHANT_COUNT = f"approx_count_distinct({NAME_KEY})"
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -96,10 +104,15 @@ class RejectedInput(ValueError):
 
 
 class Batch(NamedTuple):
-    """A part of a backlog: its judged `records`, and the `names` of the valid ones with labels."""
+    """A part of a backlog: its judged `records`, and the `names` of the valid ones with labels.
+
+    Those name about `merchant_count` merchants. `excerpts` has the attached facts that they repeat.
+    """
 
     records: DataFrame
     names: DataFrame
+    merchant_count: int = 0
+    excerpts: Sequence[Excerpt] = ()
 
 
 def ingest_bills(
@@ -113,30 +126,42 @@ def ingest_bills(
     Numbers are masked before anything is written, intermediate tables and shuffles included.
     """
     with scratch_scope():
-        change = store.begin()
         if isinstance(bill, Batch):
-            merge_records(change, bill.records, classifier, options, bill.names)
+            change = store.with_excerpts(bill.excerpts).begin()
+            merge_records(change, bill.records, classifier, options, bill)
         else:
+            change = store.begin()
             merge_records(change, materialize(_judged(bill, options)), classifier, options)
         return change.commit()
 
 
 def split_backlog(
-    bill: DataFrame, batch_no: str, classifier: Classifier, options: LoadOptions = DEFAULT_OPTIONS
+    bill: DataFrame,
+    batch_no: str,
+    classifier: Classifier,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    store: Store | None = None,
 ) -> dict[int, Batch]:
     """Raw records as batches for successive loads, in order of the SQL expression `batch_no`.
 
     What does not depend on the store is done once for all of them: the records are read, masked
-    and judged in one pass, and a name is classified once however many batches have it.
+    and judged in one pass, and a name is classified once however many batches have it. No load
+    alters the files attached to a store, so those of the given `store` are searched once as well.
     """
-    numbered = _judged(bill, options).withColumn("batch_no", F.expr(batch_no))
-    judged, records = materialize_parts(numbered, "batch_no")
-    spelled = spellings(judged.where(IS_VALID), within=["batch_no"])
+    numbered = _flag_rejected(_judged(bill, options)).withColumn("batch_no", F.expr(batch_no))
+    judged, records = materialize_parts(numbered, "batch_no", "is_rejected")
+    valid = _valid(judged)
+    spelled = spellings(valid, within=["batch_no"])
     spelled = materialize(with_name_key(spelled, "counterparty"))
     labels = classify_merchants(spelled.select("counterparty").distinct(), classifier)
     labelled, names = materialize_parts(spelled.join(labels, "counterparty"), "batch_no")
     no_names = labelled.drop("batch_no").where("false")
-    return {number: Batch(rows, names.get(number, no_names)) for number, rows in records.items()}
+    counts = dict(spelled.groupBy("batch_no").agg(F.expr(_MERCHANT_COUNT)).collect())
+    excerpts = _excerpts(store, valid, records) if store else {}
+    return {
+        n: Batch(rows, names.get(n, no_names), counts.get(n, 0), excerpts.get(n, ()))
+        for n, rows in records.items()
+    }
 
 
 def merge_records(
@@ -144,28 +169,28 @@ def merge_records(
     records: DataFrame,
     classifier: Classifier,
     options: LoadOptions = DEFAULT_OPTIONS,
-    labelled_names: DataFrame | None = None,
+    batch: Batch | None = None,
 ) -> DataFrame:
     """Add to `change` everything that loading judged `records` does; return the new facts.
 
     A stored transaction keeps its values and a new one takes those of its first record. Both take
     the last label that their records are given, and so does each merchant that the records name.
-    Merging the same records again therefore changes nothing. The `labelled_names` of a `Batch`
-    save asking the classifier.
+    Merging the same records again therefore changes nothing. If they are those of a `batch`, its
+    names save asking the classifier.
     """
-    store = change.store
-    rejected = records.where(IS_REJECTED).select(*QUARANTINE.columns).distinct()
+    store, records = change.store, _flag_rejected(records)
+    rejected = records.where("is_rejected = 1").select(*QUARANTINE.columns).distinct()
     if options.strict and (count := rejected.count()):
         raise RejectedInput(f"{count} records cannot be loaded")
     if options.carry_direction:
         records = _with_carried_directions(records)
         if options.keep_history:
             records = materialize(records.distinct())
-    valid = records.where(IS_VALID)
+    valid = _valid(records)
 
     (names, merchants, counts), _ = run_together(
         store.spark,
-        lambda: _resolve_names(valid, store, classifier, labelled_names),
+        lambda: _resolve_names(valid, store, classifier, batch),
         lambda: _quarantine(change, rejected),
     )
     resolved = names.select("counterparty", "peer_id", "main_cat", "source")
@@ -199,11 +224,17 @@ def merge_records(
     return new_facts
 
 
-def find_transactions(store: Store, transactions: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The stored ones among distinct `transactions`, with their `trans_id`, and their months."""
-    keys = store.find(FACT_KEYS, transactions).withColumn("trade_month", month_of("trade_time"))
-    known, seen = measure(keys, months="collect_set(trade_month)")
-    return known.select("trans_id", *transactions.columns), seen["months"]
+def find_transactions(
+    store: Store, transactions: DataFrame, count: int = 0, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """The stored ones among distinct `transactions`, with their `trans_id`.
+
+    Also returns their `months` and any other `aggregates` over them. `count` is as in `Store.find`.
+    """
+    keys = store.find(FACT_KEYS, transactions, count=count)
+    keys = keys.withColumn("trade_month", month_of("trade_time"))
+    known, seen = measure(keys, months="collect_set(trade_month)", **aggregates)
+    return known.select("trans_id", *transactions.columns), seen
 
 
 def with_origin(new_facts: DataFrame) -> DataFrame:
@@ -216,6 +247,43 @@ def _judged(bill: DataFrame, options: LoadOptions) -> DataFrame:
     return conform_transactions(masked, masked=True)
 
 
+def _flag_rejected(records: DataFrame) -> DataFrame:
+    """Add `is_rejected`, 1 or 0, unless the judged records already lie in folders by that."""
+    if "is_rejected" in records.columns:
+        return records
+    return records.withColumn("is_rejected", F.expr(f"IF({IS_REJECTED}, 1, 0)"))
+
+
+def _valid(flagged: DataFrame) -> DataFrame:
+    return flagged.where(f"is_rejected = 0 AND {IS_VALID}").drop("is_rejected")
+
+
+def _excerpts(store: Store, valid: DataFrame, batches: Collection[int]) -> dict[int, list[Excerpt]]:
+    """For each batch, the attached keys and facts that its `valid` records repeat."""
+    path = store.attached_path(FACT_KEYS)
+    if path is None or len(batches) < 2:
+        return {}
+    wanted = (
+        pack_hashes(valid.select("trans_hash", "batch_no"))
+        .groupBy("trans_hash")
+        .agg(F.expr("collect_set(batch_no) AS batches"))
+    )
+    repeated = pack_hashes(read_parquet(store.spark, path, FACT_KEYS)).join(wanted, "trans_hash")
+    keys = unpack_hashes(repeated).selectExpr(*FACT_KEYS.columns, "explode(batches) AS batch_no")
+    keys, key_parts = materialize_parts(keys, "batch_no")
+
+    facts = read_parquet(store.spark, path, FACTS).select(*_STORED_FIELDS)
+    ids = keys.select("trans_id", "batch_no").distinct()
+    facts, fact_parts = materialize_parts(facts.join(ids, "trans_id"), "batch_no")
+    return {
+        number: [
+            Excerpt(FACT_KEYS, path, key_parts.get(number, keys.where("false"))),
+            Excerpt(FACTS, path, fact_parts.get(number, facts.where("false"))),
+        ]
+        for number in batches
+    }
+
+
 def _with_carried_directions(records: DataFrame) -> DataFrame:
     """The records that are not blank, with directions carried to those that have none.
 
@@ -238,19 +306,22 @@ def _quarantine(change: Change, rejected: DataFrame) -> None:
 
 
 def _resolve_names(
-    valid: DataFrame, store: Store, classifier: Classifier, labelled: DataFrame | None
+    valid: DataFrame, store: Store, classifier: Classifier, batch: Batch | None
 ) -> tuple[DataFrame, DataFrame, KeyCounts]:
     """Each spelling with `main_cat` and `peer_id`, the merchants concerned, and the names' counts."""
-    names = labelled
-    if names is None:
-        names = materialize(with_name_key(spellings(valid), "counterparty"))
+    if batch:
+        names, count = batch.names, batch.merchant_count
+    else:
+        spelled = with_name_key(spellings(valid), "counterparty")
+        names, seen = measure(spelled, merchants=_MERCHANT_COUNT)
+        count = seen["merchants"]
 
     def merchants_concerned() -> DataFrame:
-        stored = materialize(store.find(MERCHANTS, names.select(NAME_KEY).distinct()))
+        stored = materialize(store.find(MERCHANTS, names.select(NAME_KEY).distinct(), count=count))
         return upsert_merchants(stored, names, store.highest_ids().peer_id)
 
     def with_labels() -> DataFrame:
-        return classify_merchants(names, classifier) if labelled is None else labelled
+        return names if batch else classify_merchants(names, classifier)
 
     classified, merchants = run_together(store.spark, with_labels, merchants_concerned)
     resolved = resolve_merchant(classified, "counterparty", merchants)
@@ -284,14 +355,17 @@ def _split_transactions(labelled: DataFrame, store: Store, is_small: bool) -> li
     """
     notes = [field for field in NOTE_FIELDS if field in labelled.columns]
     firsts = collapse_transactions(labelled, ["peer_id", *FACT_FIELDS, *notes])
+    written = Observation()
+    firsts = firsts.observe(written, F.expr("count(*) AS rows"))
     transactions = materialize(firsts) if is_small else materialize_in_buckets(firsts, "trans_hash")
     labels = ("main_cat", "label_file_id")
-    known, months = find_transactions(store, transactions.select("trans_hash", *labels))
+    wanted = transactions.select("trans_hash", *labels)
+    known, seen = find_transactions(store, wanted, written.get["rows"], labelled="count(main_cat)")
 
     def with_stored_category() -> DataFrame:
         given = known.where("main_cat IS NOT NULL").select("trans_id", *labels)
-        facts = store.find(FACTS, given, months)
-        return materialize(facts.select("trans_id", "trade_time", "category_id", *labels))
+        facts = store.find(FACTS, given, seen["months"], seen["labelled"])
+        return materialize(facts.select(*_STORED_FIELDS, *labels))
 
     def unseen() -> DataFrame:
         stored = known.hint(join_method(known))

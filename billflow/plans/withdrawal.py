@@ -121,8 +121,8 @@ def _originals(store: Store, table: Table) -> DataFrame:
 
 
 def _affected_facts(store: Store, history: DataFrame) -> DataFrame:
-    known, months = find_transactions(store, _affected(store, history, "trans_hash", _SUPPLIED))
-    facts = store.find(FACTS, known.drop("trans_hash"), months)
+    known, seen = find_transactions(store, _affected(store, history, "trans_hash", _SUPPLIED))
+    facts = store.find(FACTS, known.drop("trans_hash"), seen["months"])
     made_by_load = "first_file_id <=> opener.file_id AND first_row_no <=> opener.row_no"
     return _with_restored_category(store, FACTS, facts, made_by_load)
 

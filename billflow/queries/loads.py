@@ -60,7 +60,8 @@ def successive_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     store, classifier = run_together(spark, inputs.new_store, inputs.indexed_classifier)
     quarter_no = "4 * year(arrived_at) + quarter(arrived_at) - 1"
     with scratch_scope():
-        for number, batch in load.split_backlog(inputs.bill, quarter_no, classifier).items():
+        batches = load.split_backlog(inputs.bill, quarter_no, classifier, store=store)
+        for number, batch in batches.items():
             options = load.LoadOptions(name=f"{number // 4:04d}-Q{number % 4 + 1}")
             store = load.ingest_bills(batch, store, classifier, options)
     return store.compact().read(CHANGE_LOG).withColumnRenamed("load_name", "load_quarter")
@@ -104,8 +105,8 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = load.ingest_bills(inputs.bill, inputs.new_store(), inputs.classifier)
     store, replayed = quarantine.replay_quarantine(spark, loaded.location, inputs.classifier)
     replayed = materialize(replayed)
-    known, months = load.find_transactions(store, replayed.select("trans_hash").distinct())
-    found = materialize(store.find(FACTS, known.select("trans_id"), months))
+    known, seen = load.find_transactions(store, replayed.select("trans_hash").distinct())
+    found = materialize(store.find(FACTS, known.select("trans_id"), seen["months"]))
     described = facts.describe_facts(found, store.read(MERCHANTS), store.read(CATEGORIES))
     shown = ("trade_time", "amount", "merchant_name", "main_cat")
     values = materialize(described.select("trans_hash", *shown))

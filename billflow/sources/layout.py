@@ -193,12 +193,17 @@ def scan_folders(
 
 
 def listed_keys(
-    keys: DataFrame, buckets: int, stored_rows: int, has_filters: bool
+    keys: DataFrame, buckets: int, stored_rows: int, has_filters: bool, count: int = 0
 ) -> ListedKeys | None:
-    """Gather the values in a frame of a bucket column, if they are few beside the stored rows."""
+    """Gather the values in a frame of a bucket column, if they are few beside the stored rows.
+
+    They are not read if their `count` is known to be too high.
+    """
     (key,), groups = keys.columns, min(buckets, _MOST_SCANS)
     rows_per_key = _ROWS_PER_LISTED_KEY if has_filters else _ROWS_PER_PAGE
     most = min(groups * MOST_LISTED_KEYS, stored_rows // rows_per_key)
+    if count > most:
+        return None
     found = keys.dropna().selectExpr(key, _bucket_of(key, groups)).limit(most + 1).toArrow()
     values: list[list] = [[] for _ in range(groups)]
     for value, group in zip(*found.to_pydict().values()):

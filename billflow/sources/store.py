@@ -17,7 +17,7 @@ import itertools
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from typing import Any, NamedTuple
@@ -83,6 +83,14 @@ class HighestIds(NamedTuple):
     category_id: int = 0
 
 
+class Excerpt(NamedTuple):
+    """Of the files at `path` that are attached as `table`, all the `rows` that a job will seek."""
+
+    table: Table
+    path: str
+    rows: DataFrame
+
+
 @dataclass
 class _Parts:
     """Where a table's rows are, and its updates by column. One folder may be an `attached` path."""
@@ -113,6 +121,7 @@ class Store:
         self._highest = HighestIds(**listing["highest"])
         self._cents_spent = Counter(listing["cents_spent"])
         self._root = Location(spark, self.location).absolute
+        self._excerpts: dict[str, DataFrame] = {}
 
     def begin(self) -> Change:
         return Change(self)
@@ -120,6 +129,19 @@ class Store:
     def as_of(self, version: int) -> Store:
         return Store(self.spark, self.location, version)
 
+    def attached_path(self, table: Table) -> str | None:
+        """Where the table's attached files are, as long as it takes any rows from them."""
+        parts = self._parts(table)
+        return parts.attached if _ATTACHED in parts.folders else None
+
+    def with_excerpts(self, excerpts: Iterable[Excerpt]) -> Store:
+        """The store for one job, in which `find` reads its excerpts instead of attached files."""
+        store = copy.copy(self)
+        store._excerpts = {
+            table.name: rows for table, path, rows in excerpts if path == self.attached_path(table)
+        }
+        return store
+
     def star(self) -> Star:
         return Star(*(self.read(table) for table in STAR_TABLES))
 
@@ -143,27 +165,32 @@ class Store:
         return reduce(DataFrame.union, (piece.selectExpr(*table.columns) for piece in pieces))
 
     def find(
-        self, table: Table, wanted: DataFrame, months: Collection[str] | None = None
+        self, table: Table, wanted: DataFrame, months: Collection[str] | None = None, count: int = 0
     ) -> DataFrame:
         """Join `wanted` to a bucketed table, reading and moving as little of that as can be.
 
         `wanted` is a scan or a materialized table that has each value of the bucket column at most
         once. Few values become a filter with which Parquet skips nearly everything. Many are sent
-        to their buckets. Only if they outweigh the table are both sides shuffled.
+        to their buckets. Only if they outweigh the table are both sides shuffled. Their `count`,
+        even a rough one, saves reading them to see whether they are few.
         """
         key, parts, size = table.bucketed_by, self._parts(table), estimated_bytes(wanted)
-        listed, in_place = None, False
+        listed, in_place, excerpt = None, False, self._excerpts.get(table.name)
+        is_laid_out = _ATTACHED not in parts.folders or excerpt is not None
         if not self._is_small(parts.folders, months) and size <= parts.buckets * _MOST_HASHED_BYTES:
             stored_rows = _count(parts.folders, months).total()
-            has_filters = not table.by_month and _ATTACHED not in parts.folders
-            listed = listed_keys(wanted.select(key), parts.buckets, stored_rows, has_filters)
+            has_filters = not table.by_month and is_laid_out
+            listed = listed_keys(wanted.select(key), parts.buckets, stored_rows, has_filters, count)
             in_place = listed is None and size > broadcast_limit(self.spark)
-            if in_place and _ATTACHED not in parts.folders:
+            if in_place and is_laid_out:
                 # If `wanted` lay in more buckets than the table, Spark would move the table.
                 wanted = wanted.repartition(parts.buckets, key)
             wanted = wanted.hint("shuffle_hash" if in_place else "broadcast")
 
-        pieces = self._pieces(table, table, parts.folders, months, in_place, listed)
+        pieces = self._pieces(table, table, parts.folders, months, in_place, listed, excerpt)
+        if excerpt is not None:
+            # A union of pieces that lie in the same buckets keeps them, so one join does for all.
+            pieces = [reduce(DataFrame.union, pieces)]
         pieces = [piece.join(wanted, key) for piece in pieces]
         for log, folders in self._logs(table, months):
             updates = self._scan(table, log, folders, months, in_place, listed)
@@ -207,6 +234,7 @@ class Store:
         months: Collection[str] | None = None,
         in_buckets: bool = False,
         listed: ListedKeys | None = None,
+        excerpt: DataFrame | None = None,
     ) -> list[DataFrame]:
         """What some folders of a table, or of a `kind` of its updates, hold as it was written."""
         parts, pieces, paths = self._parts(table), [], []
@@ -216,7 +244,12 @@ class Store:
             if name != _ATTACHED:
                 paths += [name] if is_all else [f"{name}/trade_month={month}" for month in chosen]
             elif chosen:
-                rows = stored_form(kind, read_parquet(self.spark, parts.attached, kind))
+                rows = excerpt
+                if excerpt is None:
+                    rows = read_parquet(self.spark, parts.attached, kind)
+                elif in_buckets:
+                    rows = excerpt.repartition(parts.buckets, kind.bucketed_by)
+                rows = stored_form(kind, rows)
                 rows = rows if is_all else rows.where(stored_month(kind).isin(chosen))
                 pieces.append(listed.among(rows) if listed else rows)
         if paths:
@@ -269,7 +302,8 @@ class Change:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Columns that the table lacks are left out; those that `rows` lacks are null.
 
-        The first addition to attached keys or merchants also copies those into buckets.
+        The first addition to attached keys or merchants also copies those into buckets, unless
+        an excerpt has saved searching them.
         """
         if table == FACTS:
             self.append_facts(rows)
@@ -386,7 +420,8 @@ class Change:
         for kind in _with_keys(table):
             parts = self._parts(kind)
             parts.buckets = max(parts.buckets, buckets)
-            if kind.bucketed_by and not kind.by_month and _ATTACHED in parts.folders:
+            is_searched = _ATTACHED in parts.folders and kind.name not in self.store._excerpts
+            if kind.bucketed_by and not kind.by_month and is_searched:
                 self._move(kind, kind, parts.folders, {_ATTACHED: [WHOLE]})
             self._pending.append(self._writing(kind, kind, parts.folders, rows, count))
 

@@ -26,7 +26,7 @@ DENSE_FILES = {
 }
 
 # A task writes to this many folders side by side. Only for more does it have to sort its rows.
-_UNSORTED_PARTS = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+_UNSORTED_PARTS = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
 
 _scope: contextvars.ContextVar[list[Location] | None] = contextvars.ContextVar(
     "scratch_scope", default=None
@@ -92,10 +92,13 @@ def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, An
     return materialize(rows.observe(seen, *metrics)), seen.get
 
 
-def materialize_parts(rows: DataFrame, column: str) -> tuple[DataFrame, dict[int, DataFrame]]:
+def materialize_parts(
+    rows: DataFrame, column: str, *inner: str
+) -> tuple[DataFrame, dict[int, DataFrame]]:
     """`materialize`, and the same rows as a table for each value of an integer column, in order.
 
-    Each part has a folder of its own, so reading it costs nothing for the others.
+    Each part has a folder of its own, so reading it costs nothing for the others. The `inner`
+    columns divide those folders further, for filters on them.
     """
     spark, view = rows.sparkSession, f"billflow_{uuid.uuid4().hex}"
     # The setting must not reach the writes of other threads, so a copy of the session gets it.
@@ -106,7 +109,7 @@ def materialize_parts(rows: DataFrame, column: str) -> tuple[DataFrame, dict[int
     folder, seen = scratch_folder(spark), Observation()
     metrics = (f"collect_set({column}) AS parts", f"count_if({column} IS NULL) AS strays")
     writer = unsorted.observe(seen, *map(F.expr, metrics)).write.options(**DENSE_FILES)
-    writer.parquet(folder, mode="append", partitionBy=column)
+    writer.parquet(folder, mode="append", partitionBy=[column, *inner])
     if strays := seen.get["strays"]:
         raise ValueError(f"{strays} rows belong to no part")
     reader = spark.read.schema(rows.drop(column).schema)

@@ -148,6 +148,25 @@ def text_part_sizes(monkeypatch):
     return sizes
 
 
+@contextmanager
+def passes_over(spark, monkeypatch):
+    """A function that counts the block's actions that read files with a text in their path."""
+    inputs, frames = [], type(spark.range(0))
+
+    def recording(action, place):
+        def run(*arguments):
+            inputs.append(arguments[place].inputFiles())
+            return action(*arguments)
+
+        return run
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", recording(DataFrameWriter.__init__, 1))
+        for name in ("collect", "count", "toArrow"):
+            patch.setattr(frames, name, recording(getattr(frames, name), 0))
+        yield lambda text: sum(any(text in path for path in paths) for paths in inputs)
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -10,11 +10,28 @@ from billflow.operators import joins
 from billflow.operators.classify import Classifier
 from billflow.operators.facts import describe_facts
 from billflow.plans.load import LoadOptions, ingest_bills, split_backlog
-from billflow.schemas import BILL_ROWS, CHANGE_LOG, FACTS, QUARANTINE
-from billflow.sources.store import Store
+from billflow.schemas import (
+    BILL_ROWS,
+    CATEGORIES,
+    CHANGE_LOG,
+    FACT_KEYS,
+    FACTS,
+    MERCHANTS,
+    QUARANTINE,
+)
+from billflow.sources.store import Store, attach_star
 from billflow.workspace import materialize, scratch_scope
 from tests.awkward_tables import masked
-from tests.helpers import assert_same_rows, bill_rows, frame, record, rules_of, tuples
+from tests.helpers import (
+    assert_same_rows,
+    bill_rows,
+    frame,
+    passes_over,
+    record,
+    rules_of,
+    tuples,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -51,6 +68,31 @@ def test_batches_load_like_their_raw_records(spark, tmp_path, bill, classifier,
     )
 
 
+def test_attached_facts_are_searched_once_for_all_batches(
+    spark, tmp_path, monkeypatch, bill, classifier, any_size
+):
+    # One fact is there twice, one id has two hashes, one hash has two ids, and one hash is null.
+    keys = [(1, masked("2")), (1, masked("2")), (1, masked("8")), (2, masked("2")), (3, None)]
+    facts = [
+        {"trans_id": n, "trans_hash": key, "trade_time": datetime(2026, n, 1), "category_id": 5}
+        for n, key in [*keys, (4, masked("1"))]
+    ]
+    for table, rows in ((FACTS, facts), (MERCHANTS, []), (CATEGORIES, [(5, "交通")])):
+        write_table(tmp_path, table, rows)
+    plain, store = (attach_star(spark, str(tmp_path), str(tmp_path / name)) for name in "ab")
+    batches = split_backlog(bill.where("file_id != 2"), "int(file_id)", classifier, store=store)
+    for number, batch in batches.items():
+        options = LoadOptions(name=str(number))
+        plain = ingest_bills(batch._replace(excerpts=()), plain, classifier, options)
+        with passes_over(spark, monkeypatch) as passes:
+            store = ingest_bills(batch, store, classifier, options)
+        # Only folding updates into their months may read them.
+        assert passes(f"{FACTS.name}.parquet") <= (joins.broadcast_limit(spark) < 0)
+    for table in (FACTS, FACT_KEYS, CHANGE_LOG):
+        assert_same_rows(store.read(table), tuples(plain.read(table)))
+    assert tuples(store.read(FACTS).where("category_id = 5"), "trans_id") == [(3,)]
+
+
 def test_a_batch_reads_only_its_own_masked_records(bill, classifier):
     with scratch_scope():
         batches = split_backlog(bill, "int(file_id)", classifier)

@@ -15,9 +15,18 @@ from billflow.schemas import BILL_ROWS, CATEGORIES, CHANGE_LOG, FACT_KEYS, FACTS
 from billflow.session import settings
 from billflow.sources.filesystem import Location
 from billflow.sources.layout import materialize_in_buckets
-from billflow.sources.store import Star, Store, write_star
+from billflow.sources.store import Excerpt, Star, Store, write_star
 from billflow.workspace import materialize
-from tests.helpers import bill_rows, frame, physical_plan, plan_nodes, record, rules_of, tuples
+from tests.helpers import (
+    bill_rows,
+    frame,
+    passes_over,
+    physical_plan,
+    plan_nodes,
+    record,
+    rules_of,
+    tuples,
+)
 
 STORED = 3_000_000
 MERCHANT_COUNT = 300_000
@@ -100,6 +109,32 @@ def test_a_load_in_more_buckets_than_the_keys_goes_to_them_too(spark, store, as_
     assert rows_read(found, store.location) and not is_shuffled(found, store.location)
 
 
+def test_keys_that_are_known_to_be_many_are_not_read_to_be_listed(spark, store, monkeypatch):
+    wanted = hashes(spark, STORED - 1000, STORED + 99_000)
+    with passes_over(spark, monkeypatch) as passes:
+        assert store.find(FACT_KEYS, wanted, count=100_000).count() == 1000
+    assert passes(wanted.inputFiles()[0]) == 1
+
+
+def test_keys_beside_an_excerpt_stay_in_their_buckets(spark, tmp_path, as_if_large):
+    keys = spark.range(200_000).selectExpr("string(id) AS trans_hash", "id AS trans_id")
+    keys.where("id >= 1000").write.parquet(attached := str(tmp_path / "attached"))
+    change = Store(spark, str(tmp_path / "store")).begin()
+    change.attach(FACT_KEYS, attached)
+    store = change.commit()
+    excerpt = Excerpt(FACT_KEYS, store.attached_path(FACT_KEYS), keys.where("id DIV 1000 = 1"))
+    change = store.with_excerpts([excerpt]).begin()
+    change.append(FACT_KEYS, keys.where("id < 1000"))
+    store, wanted = change.commit(), materialize(keys.where("id < 2000").select("trans_hash"))
+
+    found = store.with_excerpts([excerpt]).find(FACT_KEYS, wanted)
+    assert sorted(row.trans_id for row in found.collect()) == list(range(2000))
+    assert rows_read(found, store.location) and not is_shuffled(found, store.location)
+    assert not rows_read(found, attached)
+    foreign = Excerpt(FACT_KEYS, "elsewhere", keys.where("false"))
+    assert store.with_excerpts([foreign]).find(FACT_KEYS, wanted).count() == 2000
+
+
 def test_a_hundredth_is_updated_without_rewriting_or_shuffling_facts(store, as_if_large):
     before, change = data_files(store.location, FACTS), store.begin()
     moved = store.read(FACTS).where("trans_id % 100 = 7")
