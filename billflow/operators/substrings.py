@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billflow.operators.joins import fits_broadcast, lookup
-from billflow.workspace import materialize, spread
+from billflow.workspace import materialize, measure, spread
 
 _ANCHOR_WIDTHS = (1, 2, 4)
 _STRETCH = 32
@@ -104,9 +104,8 @@ def _short_and_long(keywords: DataFrame) -> list[DataFrame]:
 
 
 def _written_anchors(keywords: DataFrame) -> _Anchors:
-    index = materialize(_index(keywords))
-    widths = [width for (width,) in index.selectExpr("length(_anchor)").distinct().collect()]
-    return _Anchors(index, widths)
+    index, seen = measure(_index(keywords), widths="sort_array(collect_set(length(_anchor)))")
+    return _Anchors(index, seen["widths"])
 
 
 def _promising(hashed: DataFrame, text: str, keywords: DataFrame | _Anchors) -> DataFrame:

@@ -128,11 +128,10 @@ def regenerate_rules(
     with scratch_scope():
         parsed = materialize(parse_proposals(proposals, taxonomy))
         candidates = flatten_proposal(final_proposals(parsed))
-        grounded, (batches, failed_batches), names = run_together(
+        grounded, (batches, failed_batches) = run_together(
             spark,
             lambda: materialize(ground_keywords(candidates, merchants)),
             lambda: _count_batches(parsed),
-            distinct_merchants(merchants).count,
         )
         publishing = batches > 0 and failed_batches == 0
 
@@ -142,17 +141,17 @@ def regenerate_rules(
                 headings = complete_taxonomy(spark, taxonomy)
                 write_rules(rules, dictionary_location, headings, order="keyword")
 
-        dropped = dropped_keywords(grounded)
+        dropped = materialize(dropped_keywords(grounded))
         notes = findings(spark, dictionary_location).begin()
         notes.replace(KNOWN_NAMES, distinct_merchants(merchants))
         notes.replace(UNUSABLE_REPLIES, parsed.where("outcome != 'usable'"))
         notes.replace(DROPPED_KEYWORDS, dropped)
         first_dropped = dropped_keyword_sample(dropped)
-        sample, *_ = run_together(spark, first_dropped.collect, notes.commit, publish)
+        sample, noted, _ = run_together(spark, first_dropped.collect, notes.commit, publish)
 
     result = Regeneration(
         published=publishing,
-        names=names,
+        names=noted.row_count(KNOWN_NAMES),
         failed_batches=failed_batches,
         dropped=sample[0].dropped_total if sample else 0,
         first_dropped=[(row.main_cat, row.keyword) for row in sorted(sample)],

@@ -131,7 +131,8 @@ def ingest_bills(
             merge_records(change, bill.records, classifier, options, bill)
         else:
             change = store.begin()
-            merge_records(change, materialize(_judged(bill, options)), classifier, options)
+            records, _ = materialize_parts(_flag_rejected(_judged(bill, options)), "is_rejected")
+            merge_records(change, records, classifier, options)
         return change.commit()
 
 

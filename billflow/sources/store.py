@@ -197,6 +197,10 @@ class Store:
             pieces = [_updated(piece, log, updates.join(wanted, key, "semi")) for piece in pieces]
         return reduce(DataFrame.union, pieces)
 
+    def row_count(self, table: Table) -> int:
+        """How many rows the table has. None of them is read."""
+        return _count(self._parts(table).folders).total()
+
     def highest_ids(self) -> HighestIds:
         return self._highest
 

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrameWriter
 from billflow.operators.classify import Classifier
 from billflow.operators.reports import expense_by_category
 from billflow.plans.load import LoadOptions, ingest_bills
-from billflow.schemas import BILL_ROWS, CATEGORIES, CHANGE_LOG, FACT_KEYS, FACTS, MERCHANTS
+from billflow.schemas import (
+    BILL_ROWS,
+    CATEGORIES,
+    CHANGE_LOG,
+    FACT_KEYS,
+    FACTS,
+    MERCHANTS,
+    QUARANTINE,
+)
 from billflow.session import settings
 from billflow.sources.filesystem import Location
 from billflow.sources.layout import materialize_in_buckets
@@ -147,6 +155,19 @@ def test_a_hundredth_is_updated_without_rewriting_or_shuffling_facts(store, as_i
     assert "hashpartitioning(trans_id" not in physical_plan(report)
 
 
+def test_the_quarantine_reads_only_the_rejected_records(spark, tmp_path, monkeypatch):
+    # The records are made up for the test.
+    records = [*map(record, "123456"), record(None), record("7", time=None), record("8", None, "")]
+    bill = frame(spark, BILL_ROWS, 2 * bill_rows(1, records))
+    monkeypatch.setattr(Location, "remove", Location.remove_at_exit)
+    with written_frames(monkeypatch) as frames:
+        store = ingest_bills(bill, Store(spark, str(tmp_path)), Classifier(rules_of(spark)))
+    (rejected,) = (rows for rows in frames if rows.columns == list(QUARANTINE.columns))
+    assert sorted(row.verdict for row in rejected.collect()) == ["bad_amount", "no_number"]
+    assert rows_read(rejected, "scratch") == 4
+    assert store.row_count(FACTS) == 6
+
+
 def test_a_load_neither_folds_stored_names_nor_reads_facts_for_its_log(
     spark, store, monkeypatch, as_if_large
 ):
