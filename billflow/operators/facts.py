@@ -9,7 +9,7 @@ from billflow.functions.masking import pack_hashes, unpack_hashes
 from billflow.functions.money import IS_EXPENSE, IS_INCOME, total
 from billflow.operators.classify import match_rules
 from billflow.operators.dimensions import join_categories
-from billflow.operators.joins import lookup, lookup_packed
+from billflow.operators.joins import KeySketch, lookup, lookup_packed
 from billflow.operators.ordering import number_rows
 from billflow.operators.records import INPUT_ORDER, too_long
 from billflow.workspace import materialize, spread
@@ -114,10 +114,16 @@ def reclassified_facts(
     return compared.where("NOT main_cat <=> old_main_cat")
 
 
-def describe_facts(facts: DataFrame, merchants: DataFrame, categories: DataFrame) -> DataFrame:
-    """The facts with their merchant's name and their label in place of ids."""
+def describe_facts(
+    facts: DataFrame, merchants: DataFrame, categories: DataFrame, sketch: KeySketch | None = None
+) -> DataFrame:
+    """The facts with their merchant's name and their label in place of ids.
+
+    A `sketch` of these facts, or of much the same ones, saves searching them for hot merchants.
+    """
     names = merchants.selectExpr("peer_id", "original_name AS merchant_name")
-    return join_categories(lookup_packed(facts, names, "peer_id"), categories, how="left").select(
+    named = lookup_packed(facts, names, "peer_id", counts=sketch)
+    return join_categories(named, categories, how="left").select(
         "trans_hash",
         "trans_id",
         "trade_time",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,13 @@ class KeyCounts(NamedTuple):
         return _has_hash(key, (value for (value,) in frequent.select(F.xxhash64(key)).collect()))
 
 
+class KeySketch:
+    """Stands in for `KeyCounts` in joins of much the same `rows`, which are read once for all."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.frequent = cache(partial(frequent_keys, rows))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -84,7 +92,7 @@ def lookup(
     key: str,
     how: str = "left",
     method: str = "merge",
-    counts: KeyCounts | None = None,
+    counts: KeyCounts | KeySketch | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most a few rows per `key`.
 
@@ -114,7 +122,11 @@ def lookup(
 
 
 def lookup_packed(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", counts: KeyCounts | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    counts: KeyCounts | KeySketch | None = None,
 ) -> DataFrame:
     """`lookup` for many records or facts. They travel with packed hashes, unsorted if they can."""
     if (method := join_method(table)) == "broadcast":
@@ -123,6 +135,14 @@ def lookup_packed(
     return unpack_hashes(joined).select(*rows.join(table, key, how).columns)
 
 
+def lookup_by_id(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """`lookup_packed` by a `key` that identifies the rows, so that there is no hot one to find."""
+    if (method := join_method(table)) == "broadcast":
+        return lookup(rows, table, key, how)
+    joined = pack_hashes(rows).join(pack_hashes(table).hint(method), key, how)
+    return unpack_hashes(joined).select(*rows.join(table, key, how).columns)
+
+
 def lookup_computed(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """`lookup` for costly rows, which are written down first if it would read them twice."""
     return lookup(rows if fits_broadcast(table) else materialize(rows), table, key, how)

@@ -26,7 +26,7 @@ from billflow.schemas import (
     Table,
 )
 from billflow.sources.store import Change, Store, existing_store
-from billflow.workspace import materialize, run_together, scratch_scope
+from billflow.workspace import materialize, measure, run_together, scratch_scope
 
 _LOAD_ORDER = ", ".join(["load_no", *INPUT_ORDER])
 _SUPPLIED = ("counterparty", *FACT_FIELDS, *NOTE_FIELDS)
@@ -57,12 +57,13 @@ def withdraw_statements(spark: SparkSession, store_location: str, statements: Da
     with scratch_scope():
         files = materialize(statements.selectExpr("file_id", "true AS withdrawn").distinct())
         history = lookup(store.read(LOADED_RECORDS), files, "file_id").fillna(False, ["withdrawn"])
+        change = store.begin()
+        is_few = change.remove(LOADED_RECORDS, files) * _USUAL_KEY_BYTES <= broadcast_limit(spark)
         facts, merchants = run_together(
             spark,
-            lambda: _affected_facts(store, history),
-            lambda: _affected_merchants(store, history),
+            lambda: _affected_facts(store, history, is_few),
+            lambda: _affected_merchants(store, history, is_few),
         )
-        change = store.begin()
         facts_after = _restore_facts(change, facts)
         merchants_after = _restore_merchants(change, merchants, facts_after)
         remaining = history.where("NOT withdrawn")
@@ -70,7 +71,6 @@ def withdraw_statements(spark: SparkSession, store_location: str, statements: Da
 
         logged = store.read(LOAD_LOG).where("outcome != 'withdrawn'").join(files, "file_id", "semi")
         change.update(LOAD_LOG, "outcome", logged.withColumn("outcome", F.lit("withdrawn")))
-        change.remove(LOADED_RECORDS, files)
         change.remove(QUARANTINE, files)
         return change.commit()
 
@@ -83,14 +83,17 @@ def store_with_history(spark: SparkSession, location: str) -> Store:
     return store
 
 
-def _affected(store: Store, history: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+def _affected(
+    store: Store, history: DataFrame, key: str, values: Sequence[str], is_few: bool
+) -> tuple[DataFrame, int]:
     """For each `key` of a withdrawn record: its first record, the `opener`, and what remains.
 
     `heir` is the first remaining record, and `label_id` the category of the last remaining label.
     Few keys pick their records out first. For many, that would shuffle the history once more.
+    The number of keys is returned too.
     """
-    withdrawn = history.where("withdrawn")
-    if withdrawn.count() * _USUAL_KEY_BYTES <= broadcast_limit(store.spark):
+    if is_few:
+        withdrawn = history.where("withdrawn")
         history = lookup(history, materialize(withdrawn.select(key).distinct()), key, "semi")
     labelled_order = f"IF(main_cat IS NULL, NULL, struct({_LOAD_ORDER}))"
     summary = (
@@ -107,7 +110,8 @@ def _affected(store: Store, history: DataFrame, key: str, values: Sequence[str])
         .drop("is_touched")
     )
     resolved = resolve_category(unpack_hashes(summary), store.read(CATEGORIES))
-    return materialize(resolved.withColumnRenamed("category_id", "label_id"))
+    affected, seen = measure(resolved.withColumnRenamed("category_id", "label_id"), keys="count(*)")
+    return affected, seen["keys"]
 
 
 def _originals(store: Store, table: Table) -> DataFrame:
@@ -120,16 +124,18 @@ def _originals(store: Store, table: Table) -> DataFrame:
     )
 
 
-def _affected_facts(store: Store, history: DataFrame) -> DataFrame:
-    known, seen = find_transactions(store, _affected(store, history, "trans_hash", _SUPPLIED))
-    facts = store.find(FACTS, known.drop("trans_hash"), seen["months"])
+def _affected_facts(store: Store, history: DataFrame, is_few: bool) -> DataFrame:
+    transactions, count = _affected(store, history, "trans_hash", _SUPPLIED, is_few)
+    known, seen = find_transactions(store, transactions, count)
+    facts = store.find(FACTS, known.drop("trans_hash"), seen["months"], count)
     made_by_load = "first_file_id <=> opener.file_id AND first_row_no <=> opener.row_no"
     return _with_restored_category(store, FACTS, facts, made_by_load)
 
 
-def _affected_merchants(store: Store, history: DataFrame) -> DataFrame:
-    names = _affected(store, with_name_key(history, "counterparty"), NAME_KEY, ["counterparty"])
-    merchants = store.find(MERCHANTS, names)
+def _affected_merchants(store: Store, history: DataFrame, is_few: bool) -> DataFrame:
+    keyed = with_name_key(history, "counterparty")
+    names, count = _affected(store, keyed, NAME_KEY, ["counterparty"], is_few)
+    merchants = store.find(MERCHANTS, names, count=count)
     return _with_restored_category(store, MERCHANTS, merchants, "original.existed <=> false")
 
 
@@ -157,12 +163,15 @@ def _restore_facts(change: Change, affected: DataFrame) -> DataFrame:
 
 def _restore_merchants(change: Change, affected: DataFrame, facts: DataFrame) -> DataFrame:
     """The same for the merchants. One that a fact still refers to is never removed."""
-    unnamed = affected.where("made_by_load AND heir IS NULL").select("peer_id")
-    unused = unnamed.subtract(lookup(facts.select("peer_id"), unnamed, "peer_id", "semi"))
-    judged = materialize(affected.join(unused.selectExpr("*", "true AS unused"), "peer_id", "left"))
+    is_unnamed = "made_by_load AND heir IS NULL"
+    # Facts written before these merchants were made have lower ids, so Parquet skips their files.
+    (lowest,) = affected.where(is_unnamed).selectExpr("min(peer_id)").first()
+    used = facts.where(F.col("peer_id") >= lowest).selectExpr("peer_id", "true AS used").distinct()
+    judged = materialize(affected.join(used, "peer_id", "left"))
     is_respelled = "(made_by_load AND heir.counterparty != original_name) IS TRUE"
     respelled = judged.where(is_respelled).withColumn("original_name", F.col("heir.counterparty"))
-    return _restore(change, MERCHANTS, judged, f"unused IS TRUE OR {is_respelled}", respelled)
+    goes = f"({is_unnamed} AND used IS NULL) OR {is_respelled}"
+    return _restore(change, MERCHANTS, judged, goes, respelled)
 
 
 def _restore(
@@ -181,13 +190,21 @@ def _restore(
 def _drop_unneeded_categories(
     change: Change, records: DataFrame, facts: DataFrame, merchants: DataFrame
 ) -> None:
-    """Remove the categories that a load made and that nothing refers to any longer."""
-    categories = change.store.read(CATEGORIES)
-    users = (facts, merchants, change.store.read(CATEGORY_TRAIL))
-    used = reduce(DataFrame.union, (rows.select("category_id") for rows in users)).distinct()
-    unneeded = (
-        categories.join(_originals(change.store, CATEGORIES), "category_id", "semi")
-        .join(records.select("main_cat").distinct(), "main_cat", "anti")
-        .join(used, "category_id", "anti")
+    """Remove the categories that a load made and that nothing refers to any longer.
+
+    The facts and the records are read only if there is one that no merchant has.
+    """
+    made = _originals(change.store, CATEGORIES)
+    candidates, seen = measure(
+        change.store.read(CATEGORIES)
+        .join(made, "category_id", "semi")
+        .join(merchants.select("category_id").distinct(), "category_id", "anti"),
+        count="count(*)",
     )
+    if not seen["count"]:
+        return
+    users = (facts, change.store.read(CATEGORY_TRAIL))
+    used = reduce(DataFrame.union, (rows.select("category_id") for rows in users)).distinct()
+    labels = records.select("main_cat").distinct()
+    unneeded = candidates.join(labels, "main_cat", "anti").join(used, "category_id", "anti")
     change.remove(CATEGORIES, unneeded)

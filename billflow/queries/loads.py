@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from billflow.functions.masking import pack_hashes, unpack_hashes
 from billflow.operators import dimensions, facts
 from billflow.operators.classify import classify_merchants
-from billflow.operators.joins import lookup
+from billflow.operators.joins import KeySketch, lookup
 from billflow.operators.ordering import highest_id
 from billflow.operators.records import (
     ARRIVAL,
@@ -96,7 +96,9 @@ def withdraw_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = load.ingest_bills(inputs.bill, inputs.new_store(), inputs.classifier, _WITH_HISTORY)
     damaged = loaded.read(QUARANTINE).where("verdict = 'bad_amount'")
     restored = withdrawal.withdraw_statements(spark, loaded.location, damaged)
-    return fact_differences(*(facts.describe_facts(*store.star()) for store in (loaded, restored)))
+    before, after = loaded.star(), restored.star()
+    sketch = KeySketch(before.facts)
+    return fact_differences(*(facts.describe_facts(*star, sketch) for star in (before, after)))
 
 
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billflow.functions.money import IS_EXPENSE, MONEY
-from billflow.operators.joins import broadcast_limit, lookup_packed, narrowed
+from billflow.operators.joins import (
+    MOST_LISTED_KEYS,
+    broadcast_limit,
+    lookup_by_id,
+    lookup_packed,
+    narrowed,
+)
 from billflow.schemas import CATEGORIES, CATEGORY_TRAIL, FACT_KEYS, FACTS, MERCHANTS, Table
 from billflow.sources.editions import edition_path, latest_edition, publish_text
 from billflow.sources.filesystem import Location
@@ -43,7 +49,7 @@ from billflow.sources.layout import (
     write_folder,
 )
 from billflow.sources.tables import empty_table, read_parquet, table_path
-from billflow.workspace import estimated_bytes, materialize, run_together
+from billflow.workspace import estimated_bytes, materialize, measure, run_together
 
 STAR_TABLES = (FACTS, MERCHANTS, CATEGORIES)
 
@@ -91,6 +97,27 @@ class Excerpt(NamedTuple):
     rows: DataFrame
 
 
+class _Keys(NamedTuple):
+    """A materialized `table` of distinct keys, with their `number` and their range."""
+
+    table: DataFrame
+    number: int
+    lowest: int | str | None
+    highest: int | str | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> _Keys:
+        aggregates = {"number": f"count({key})", "lowest": f"min({key})", "highest": f"max({key})"}
+        table, seen = measure(rows.select(key).distinct(), **aggregates)
+        return cls(table, **seen)
+
+    def narrow(self, scan: DataFrame) -> DataFrame:
+        """`narrowed`, or else cut to the range. Ids rise with each load, so others' are skipped."""
+        if self.number <= MOST_LISTED_KEYS:
+            return narrowed(scan, self.table)
+        return scan.where(F.col(*self.table.columns).between(self.lowest, self.highest))
+
+
 @dataclass
 class _Parts:
     """Where a table's rows are, and its updates by column. One folder may be an `attached` path."""
@@ -341,19 +368,21 @@ class Change:
         folders = self._parts(table).updates.setdefault(column, {})
         self._queue(table, _update_log(table, column), folders, stamped)
 
-    def remove(self, table: Table, rows: DataFrame) -> None:
+    def remove(self, table: Table, rows: DataFrame) -> int:
         """Take out the stored rows that have the key of one of `rows`, along with their updates.
 
         Only the months of the folders that hold such a row are rewritten. Facts must be given
-        whole and once each.
+        whole and once each. Returns how many rows the table loses.
         """
         months = list(self._add_spending(rows, -1)[0]) if table == FACTS else None
+        removed = {}
         for owner in _with_keys(table):
-            keys = materialize(rows.select(owner.key).distinct())
+            keys, searched = _Keys.of(rows, owner.key), months if owner.by_month else None
             for kind, folders in self._kinds(owner):
-                self._remove(owner, kind, folders, keys, months if owner.by_month else None)
+                removed[kind.name] = self._remove(owner, kind, folders, keys, searched)
         if table == FACTS:
             self._extend_trail(rows.selectExpr(*_REMOVAL))
+        return removed[table.name]
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         if table == FACTS:
@@ -469,21 +498,25 @@ class Change:
         table: Table,
         kind: Table,
         folders: Folders,
-        keys: DataFrame,
+        keys: _Keys,
         months: Collection[str] | None,
-    ) -> None:
+    ) -> int:
+        if not (folders and keys.number):
+            return 0
         key = table.key
+        join = lookup_by_id if table in (*STAR_TABLES, FACT_KEYS) else lookup_packed
 
         def located(name: str) -> DataFrame:
             rows = self._staged._scan(table, kind, {name: folders[name]}, months)
             return rows.select(key, F.lit(name), stored_month(kind)).toDF(key, "name", "month")
 
-        if folders:
-            stored = narrowed(reduce(DataFrame.union, map(located, folders)), keys)
-            hits = lookup_packed(stored, keys, key, "semi")
-            if places := dict(hits.groupBy("name").agg(F.collect_set("month")).collect()):
-                others = partial(lookup_packed, table=keys, key=key, how="anti")
-                self._move(table, kind, folders, places, others)
+        stored = keys.narrow(reduce(DataFrame.union, map(located, folders)))
+        by_folder = join(stored, keys.table, key, "semi").groupBy("name")
+        hits = by_folder.agg(F.collect_set("month"), F.count("*")).collect()
+        if hits:
+            others = partial(join, table=keys.table, key=key, how="anti")
+            self._move(table, kind, folders, {name: held for name, held, _ in hits}, others)
+        return sum(rows for *_, rows in hits)
 
     def _add_spending(self, facts: DataFrame, sign: int) -> tuple[Counter[str], Counter[str]]:
         """Add facts to the monthly totals or take them out; return their rows and cents by month."""

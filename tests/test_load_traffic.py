@@ -1,7 +1,9 @@
-"""How often the jobs on a store shuffle a record. All records are made up for the tests."""
+"""How often the jobs on a store read or shuffle a record. All records are made up for the tests."""
 
 from billflow.functions.masking import pack_hashes, unpack_hashes
+from billflow.operators import joins
 from billflow.operators.classify import Classifier, recorded_model
+from billflow.operators.facts import describe_facts
 from billflow.operators.versions import label_periods
 from billflow.plans.load import LoadOptions, ingest_bills
 from billflow.plans.withdrawal import withdraw_statements
@@ -9,8 +11,10 @@ from billflow.schemas import (
     BILL_ROWS,
     CATEGORIES,
     CATEGORY_TRAIL,
+    FACT_KEYS,
     FACTS,
     LOADED_RECORDS,
+    MERCHANTS,
     MODEL_REPLIES,
 )
 from billflow.sources.store import Store
@@ -19,9 +23,11 @@ from tests.helpers import (
     assert_same_rows,
     bill_rows,
     frame,
+    passes_over,
     record,
     rules_of,
     shuffled_bytes,
+    tuples,
 )
 
 MARK = "marked status"
@@ -108,3 +114,46 @@ def test_a_withdrawal_moves_the_other_records_with_packed_hashes(spark, tmp_path
     assert_same_rows(facts, [(2, masked("2"), 2), (3, masked("3"), 2)])
     content = b"".join(shuffled)
     assert content.count(masked("3").encode()) < content.count(bytes.fromhex(masked("3")))
+
+
+def test_a_withdrawal_reads_no_table_just_to_count_it(spark, tmp_path, monkeypatch, as_if_large):
+    first = bill_rows(1, [record("1", None), record("2", "新店"), record("4", "旧店")])
+    rows = first + first[:1] + bill_rows(2, [record("2"), record("3")])
+    store, _ = load(spark, tmp_path, rows, keep_history=True)
+    # A fact entered by hand keeps a merchant that only the withdrawn statement names.
+    change = store.begin()
+    change.append(FACTS, frame(spark, FACTS, [{"trans_id": 9, "peer_id": 3}, {"trans_id": 10}]))
+    change.commit()
+    with passes_over(spark, monkeypatch) as passes:
+        statements = frame(spark, "file_id BIGINT", [(1,), (1,), (None,)])
+        store = withdraw_statements(spark, store.location, statements)
+    # Both are searched for the rows to remove and rewritten. The history is also grouped by
+    # transaction and by name, and the keys give the transactions their ids. With nothing at all
+    # broadcast, five joins of the history to statements or categories look for hot keys first.
+    assert (passes(f"/{LOADED_RECORDS.name}/"), passes(f"/{FACT_KEYS.name}/")) == (4 + 5, 3)
+    assert_same_rows(store.read(FACTS).select("trans_id"), zip([2, 4, 9, 10]))
+    assert_same_rows(store.read(MERCHANTS).select("original_name"), zip(["旧店", "北门面馆"]))
+    assert tuples(store.read(CATEGORIES), "main_cat") == [("餐饮",)]
+
+
+def test_many_keys_are_removed_from_their_own_range_alone(spark, tmp_path, as_if_large):
+    count, change = joins.MOST_LISTED_KEYS + 1, Store(spark, str(tmp_path)).begin()
+    ids = spark.range(2 * count).selectExpr("nullif(id, 0) AS category_id")
+    change.append(CATEGORIES, ids.union(ids.where("category_id = 5")))
+    change = change.commit().begin()
+    assert change.remove(CATEGORIES, ids.where("false")) == 0
+    assert change.remove(CATEGORIES, ids.where(f"nvl(category_id, 0) <= {count}")) == count + 1
+    left = change.commit().read(CATEGORIES).select("category_id")
+    assert_same_rows(left, zip([None, *range(count + 1, 2 * count)]))
+
+
+def test_two_states_share_the_search_for_hot_merchants(spark, monkeypatch, as_if_large):
+    rows = [{"trans_id": n, "peer_id": 1 if n else None} for n in range(100)]
+    facts, merchants = frame(spark, FACTS, rows), frame(spark, MERCHANTS, [(1, "面馆")])
+    others = (merchants, frame(spark, CATEGORIES, [(1, "餐饮")]), joins.KeySketch(facts))
+    describe_facts(facts, *others)
+    searched = []
+    monkeypatch.setattr(joins, "frequent_keys", lambda rows, key, share: searched.append(key))
+    later = describe_facts(facts.where("trans_id < 90"), *others)
+    assert "peer_id" not in searched
+    assert_same_rows(later.groupBy("merchant_name").count(), [("面馆", 89), (None, 1)])
